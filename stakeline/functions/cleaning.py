@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept "1d", "NaN" or a time without seconds, so each cast is guarded by the forms that count.
-_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
+_NUMBER_CHARACTERS = r"-+.0123456789eE \t\n\x0B\f\r"
 _DATE = r"^ *(?!0000)\d{4}([-/])\d\d?\1\d\d?"
 _DAY = _DATE + r" *\z"
 _TIME = _DATE + r" +\d\d?:\d\d?:\d\d? *\z"
@@ -30,28 +30,27 @@ def unquote_text(cell: Column) -> Column:
     return F.replace(F.btrim(F.coalesce(cell, F.lit("")), F.lit('"')), F.lit('""'), F.lit('"'))
 
 
-def parse_number(cell: Column) -> Column:
-    """A finite decimal number with optional sign, fraction and exponent."""
-    number = F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+def _finite(text: Column) -> Column:
+    # The remainder leaves a finite number as it is and turns an overflow into NaN, without casting twice.
+    return F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
 
 
 def parse_amount(cell: Column) -> Column:
-    """Money such as ``'1,234.50``. A missing amount is 0, whereas an unreadable one is unknown."""
-    return parse_number(F.replace(clean_id(F.coalesce(cell, F.lit("0"))), F.lit(",")))
+    """Money such as ``'1,234.50`` or ``1.2E+3``. A missing amount is 0, whereas an unreadable one is unknown."""
+    text = F.coalesce(cell, F.lit("0"))
+    return F.when(text.rlike(rf"^[{_NUMBER_CHARACTERS},']*+\z"), _finite(F.replace(clean_id(text), F.lit(","))))
 
 
 def parse_level(cell: Column) -> Column:
     """A whole-number level; fractions go to the nearest one, halves away from zero."""
-    return F.round(parse_number(cell)).try_cast("int")
+    return F.when(cell.rlike(rf"^[{_NUMBER_CHARACTERS}]*+\z"), F.round(cell.try_cast("double")).try_cast("int"))
 
 
 def parse_time(cell: Column) -> Column:
     """A wall-clock time such as ``2026-03-04 05:06:07`` or ``2026/3/4 5:06:07``, untouched by the session zone."""
-    dashed = F.replace(cell, F.lit("/"), F.lit("-"))
-    single_spaced = F.regexp_replace(dashed, " +", " ")
-    parsed = F.coalesce(dashed.try_cast("timestamp_ntz"), single_spaced.try_cast("timestamp_ntz"))
-    return F.when(cell.rlike(_TIME), parsed)
+    day, clock = F.substring_index(F.ltrim(cell), " ", 1), F.substring_index(F.rtrim(cell), " ", -1)
+    standard = F.concat(F.replace(day, F.lit("/"), F.lit("-")), F.lit(" "), clock)
+    return F.when(cell.rlike(_TIME), standard.try_cast("timestamp_ntz"))
 
 
 def parse_day(cell: Column) -> Column:

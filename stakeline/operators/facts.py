@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.ranking import top_rows
+from stakeline.operators.staging import parse_fields, stage
 from stakeline.sources.layouts import USER, Source
 
 
@@ -48,3 +49,10 @@ def current_facts(staged: DataFrame, source: Source) -> DataFrame:
     if source != USER:
         return winners
     return winners.drop("last_login_time").join(latest_logins(staged), "user_id", "left").selectExpr(*staged.columns)
+
+
+def facts_from_raw(raw: DataFrame, source: Source) -> DataFrame:
+    """:func:`current_facts` of raw rows. Most versions lose, so only what decides between them is parsed for all."""
+    deciding = {"user_id", source.day_field, *source.key, *source.version_times}
+    others = [field for field in source.fields if field.name not in deciding]
+    return parse_fields(current_facts(stage(raw, source, postponed=others), source), others)

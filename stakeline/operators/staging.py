@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import cleaning
-from stakeline.sources.layouts import BONUS, Source
+from stakeline.sources.layouts import BONUS, Field, Source
 from stakeline.sources.tables import LINEAGE_COLUMNS
 
 FULL_DAY_BONUS_VARIANT = "bonus_daily"
 
 _READERS = {
-    "text": lambda cell: cell,
     "id": cleaning.clean_id,
     "order_id": cleaning.clean_order_id,
     "quoted": cleaning.unquote_text,
@@ -26,24 +26,25 @@ _READERS = {
 
 
 @cache
-def _typed_columns(source: Source) -> tuple[Column, ...]:
-    typed = {field.name: _READERS[field.kind](F.col(field.name)) for field in source.fields}
-    return (
-        F.col("row_id"),
-        *(typed[field.name].alias(field.name) for field in source.fields if field.kind != "day"),
-        typed[source.day_field].cast("date").alias("biz_date"),
-        *map(F.col, LINEAGE_COLUMNS),
-    )
+def _typed_column(field: Field) -> Column:
+    return _READERS[field.kind](F.col(field.name))
+
+
+def parse_fields(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
+    """Replace the exported text of some columns by their typed values."""
+    return rows.withColumns({field.name: _typed_column(field) for field in fields if field.kind in _READERS})
 
 
-def typed_rows(raw: DataFrame, source: Source) -> DataFrame:
-    """Every raw row with typed columns, its business day ``biz_date`` and its lineage."""
-    return raw.select(*_typed_columns(source))
+def typed_rows(raw: DataFrame, source: Source, postponed: Collection[Field] = ()) -> DataFrame:
+    """Every raw row with its business day ``biz_date``, its lineage, and all but the ``postponed`` columns typed."""
+    parsed = parse_fields(raw, (field for field in source.fields if field not in postponed))
+    kept = (field.name for field in source.fields if field.kind != "day")
+    return parsed.selectExpr("row_id", *kept, f"CAST({source.day_field} AS date) AS biz_date", *LINEAGE_COLUMNS)
 
 
-def stage(raw: DataFrame, source: Source) -> DataFrame:
+def stage(raw: DataFrame, source: Source, postponed: Collection[Field] = ()) -> DataFrame:
     """The typed rows that name a user. Repeats and superseded versions stay."""
-    return typed_rows(raw, source).where("user_id != ''")
+    return typed_rows(raw, source, postponed).where("user_id != ''")
 
 
 def authoritative_bonus_files(ledger: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -83,41 +84,45 @@ def run_daily(
     spark = warehouse.spark
     publishing = target is not None and not options.no_publish
     with recorded_run(warehouse, [dt], "daily", options.describe(), clock) as run:
-        run.step = "archive"
-        if not options.skip_download:
-            archive_exports(warehouse, files.where(F.col("dt") == day_literal(dt)), clock(), options.sources)
-        items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
-        run.details = _delivery_status(items, options)
-        missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))
-        if missing and options.require_core_sources:
-            raise NoExportsError(f"no export of {sorted(missing)} for {dt}")
-
-        run.step = "load"
-        load = load_and_merge if options.incremental else load_items
-        with warehouse.transaction():
-            run_together(spark, [partial(load, warehouse, items, clock()), partial(set_thresholds, warehouse, clock())])
-
-        if options.sync_phones:
-            run.step = "sync_phones"
-            sync_missing_phones(warehouse, dt, clock())
 
+        def run_steps(**steps: Callable[[], object]) -> None:
+            with warehouse.transaction():
+                run_together(spark, [run.step(name)(work) for name, work in steps.items()])
+
+        with run.step("archive"):
+            if not options.skip_download:
+                archive_exports(warehouse, files.where(F.col("dt") == day_literal(dt)), clock(), options.sources)
+            items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
+            run.details = _delivery_status(items, options)
+            missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))
+            if missing and options.require_core_sources:
+                raise NoExportsError(f"no export of {sorted(missing)} for {dt}")
+
+        run_steps(
+            load=partial(load_and_merge if options.incremental else load_items, warehouse, items, clock()),
+            thresholds=partial(set_thresholds, warehouse, clock()),
+        )
+
+        after_load = {}
         if not options.incremental:
-            run.step = "rebuild"
-            rebuild_mart(warehouse)
+            after_load["rebuild"] = partial(rebuild_mart, warehouse)
+        if options.sync_phones:
+            after_load["sync_phones"] = partial(sync_missing_phones, warehouse, dt, clock())
+        run_steps(**after_load)
 
-        run.step = "label"
-        relabel(warehouse, dt)
+        with run.step("label"):
+            relabel(warehouse, dt)
 
-        run.step = "check"
-        mart, overview = StoredMart(warehouse), warehouse.read(OVERVIEW)
-        audits = [load_summary(overview, mart.staged, dt).first]
-        if publishing:
-            audits.append(lambda: enforce(check_day(mart, overview, dt, options.gates()).collect()))
-        summary = run_together(spark, audits)[0]
-        run.message = " ".join(f"{name}={value}" for name, value in summary.asDict().items())
+        with run.step("check"):
+            mart, overview = StoredMart(warehouse), warehouse.read(OVERVIEW)
+            audits = [lambda: load_summary(overview, mart.staged, dt).first()]
+            if publishing:
+                audits.append(lambda: enforce(check_day(mart, overview, dt, options.gates()).collect()))
+            summary = run_together(spark, audits)[0]
+            run.message = " ".join(f"{name}={value}" for name, value in summary.asDict().items())
 
         if publishing:
-            run.step = "publish"
-            write_version(warehouse, target, overview, options.publish_contacts)
+            with run.step("publish"):
+                write_version(warehouse, target, overview, options.publish_contacts)
     log.info("nightly run done: %s", run.message)
     return (target if publishing else warehouse).read(OVERVIEW)

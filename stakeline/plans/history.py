@@ -70,26 +70,24 @@ def catch_up(
         config = {"catch_up_through": through}
         with recorded_run(warehouse, days, "daily", config, clock) as run, scratch(warehouse.spark) as keep:
             if number == 0:
-                run.step = "rebuild"
-                rebuild_mart(warehouse)
-
-            run.step = "check"
-            mart = StoredMart(warehouse, stored_parameters(warehouse))
-            overviews = keep(mart.overview(days))
-            checks = check_days(mart, overviews.withColumn("run_date", F.col("as_of_date")), days, options).collect()
-            refused = [check.run_date for check in checks if check.severity == ERROR and not check.passed]
-            sound = [day for day in days if day < min(refused, default=date.max)]
-
-            if sound:
-                run.step = "label"
-                with warehouse.transaction():
-                    history = partial(write_snapshots, warehouse, overviews.where(F.col("as_of_date") <= sound[-1]), sound)
+                with run.step("rebuild"):
+                    rebuild_mart(warehouse)
+
+            with run.step("check"):
+                mart = StoredMart(warehouse, stored_parameters(warehouse))
+                overviews = keep(mart.overview(days))
+                checks = check_days(mart, overviews.withColumn("run_date", F.col("as_of_date")), days, options).collect()
+                refused = [check.run_date for check in checks if check.severity == ERROR and not check.passed]
+
+            if sound := [day for day in days if day < min(refused, default=date.max)]:
+                with run.step("label"), warehouse.transaction():
+                    history = partial(write_snapshots, warehouse, overviews, sound)
                     live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False)
                     run_together(warehouse.spark, [history, live])
-                run.step = "publish"
-                write_version(warehouse, target, warehouse.read(OVERVIEW))
+                with run.step("publish"):
+                    write_version(warehouse, target, warehouse.read(OVERVIEW))
                 run.completed.update(sound)
 
-            run.step = "check"
-            enforce(checks)
+            with run.step("check"):
+                enforce(checks)
     return pending

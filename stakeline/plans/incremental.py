@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days
-from stakeline.operators.facts import current_facts
+from stakeline.operators.facts import current_facts, facts_from_raw
 from stakeline.operators.profile import PROFILE_KEY, combine_daily_totals, count_measure, daily_totals, measures_of
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
@@ -29,14 +29,14 @@ TouchedDays = set[date | None]
 def merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge account versions. Logins touch users of every registration day, so the table is written whole."""
     stored = [warehouse.read(USER.fact_table)] if warehouse.has(USER.fact_table) else []
-    warehouse.replace(USER.fact_table, current_facts(union_all([*stored, stage(raw, USER)]), USER))
+    warehouse.replace(USER.fact_table, current_facts(union_all([*stored, facts_from_raw(raw, USER)]), USER))
 
 
 def merge_records(warehouse: Warehouse, source: Source, raw: DataFrame) -> TouchedDays:
     """Merge versions of bets or orders and return the business days that were rewritten."""
     table = source.fact_table
     with scratch(warehouse.spark) as keep:
-        incoming = keep(current_facts(stage(raw, source), source))
+        incoming = keep(facts_from_raw(raw, source))
         if not warehouse.has(table):
             days = distinct_days(incoming, "biz_date")
             warehouse.replace_days(table, incoming, "biz_date", days)

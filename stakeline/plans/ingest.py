@@ -83,7 +83,7 @@ def archive_exports(
             .agg(F.sort_array(F.collect_list(F.struct(*items.columns))).alias("items"))
             .select("dt", time_literal(now).alias("generated_at"), "items", F.col("dt").alias("load_date"))
         )
-        warehouse.replace_days(MANIFESTS, manifests, "load_date", items_per_day, file_format="json")
+        warehouse.replace_days(MANIFESTS, manifests, "load_date", items_per_day, always_partition=True, file_format="json")
     return sorted(items_per_day)
 
 

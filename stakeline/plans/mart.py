@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stakeline.operators.as_of import Readings
-from stakeline.operators.facts import current_facts, identified
+from stakeline.operators.facts import facts_from_raw, identified
 from stakeline.operators.features import all_features, recency_features
 from stakeline.operators.labels import with_labels
 from stakeline.operators.overview import overview_table
@@ -36,7 +36,7 @@ class Mart:
         return stage_bonus(self.raw(BONUS), self.ledger()) if source == BONUS else stage(self.raw(source), source)
 
     def fact(self, source: Source) -> DataFrame:
-        return current_facts(self.staged(source), source)
+        return self.staged(BONUS) if source == BONUS else facts_from_raw(self.raw(source), source)
 
     def facts(self, sources: Iterable[Source]) -> dict[Source, DataFrame]:
         return {source: self.fact(source) for source in sources}

@@ -13,27 +13,36 @@ from stakeline.operators.labels import with_labels
 from stakeline.operators.merge import upsert, with_outcome
 from stakeline.operators.overview import overview_table, snapshot_rows, state_table
 from stakeline.operators.profile import daily_profile
+from stakeline.operators.staging import stage
 from stakeline.operators.thresholds import resolve_parameters, threshold_changes
 from stakeline.parameters import SHIPPED, SHIPPED_THRESHOLDS, Parameters
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.runtime import run_together
-from stakeline.sources.layouts import ACTIVITY_SOURCES, SOURCES, Source
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, SOURCES, Source
 from stakeline.sources.tables import FEATURES, OVERVIEW, PROFILE, SNAPSHOTS, STATE, THRESHOLDS
 from stakeline.sources.warehouse import Warehouse
 
-# Below this much raw data, a partition per business day would only make many tiny files.
-DAY_PARTITIONS_FROM_BYTES = 2**30
+# Spark gives a scan task at least this many bytes, however much parsing they take.
+_SMALLEST_SCAN_BYTES = 4 * 2**20
+_WORTH_SPREADING_BYTES = 2**20
 
 
-def _worth_partitioning(warehouse: Warehouse, source: Source) -> bool:
-    return source in ACTIVITY_SOURCES and warehouse.is_larger_than(source.raw_table, DAY_PARTITIONS_FROM_BYTES)
+def _raw_on_all_cores(warehouse: Warehouse, source: Source) -> DataFrame:
+    """The raw table, shuffled only if it is too small for its scan to keep half of the cores busy."""
+    raw, cores = warehouse.read(source.raw_table), warehouse.spark.sparkContext.defaultParallelism
+    exceeds = partial(warehouse.is_larger_than, source.raw_table)
+    if exceeds(_WORTH_SPREADING_BYTES) and not exceeds(cores * _SMALLEST_SCAN_BYTES // 2):
+        return raw.repartition(cores, "row_id")
+    return raw
 
 
 def _rebuild_source(warehouse: Warehouse, source: Source) -> None:
-    staged = Mart(warehouse).staged(source)
-    if source.key:
-        staged = warehouse.replace(source.staged_table, staged)
-    warehouse.replace(source.fact_table, current_facts(staged, source), "biz_date", _worth_partitioning(warehouse, source))
+    if source == BONUS:
+        facts = Mart(warehouse).fact(BONUS)
+    else:
+        staged = warehouse.replace(source.staged_table, stage(_raw_on_all_cores(warehouse, source), source))
+        facts = current_facts(staged, source)
+    warehouse.replace(source.fact_table, facts, "biz_date" if source in ACTIVITY_SOURCES else None)
 
 
 def rebuild_facts(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> None:
@@ -46,13 +55,12 @@ def rebuild_mart(warehouse: Warehouse) -> None:
     """Replace all staged and fact tables and the daily profile."""
     with warehouse.transaction():
         rebuild_facts(warehouse)
-        by_day = any(_worth_partitioning(warehouse, source) for source in ACTIVITY_SOURCES)
-        warehouse.replace(PROFILE, daily_profile(StoredMart(warehouse).facts(ACTIVITY_SOURCES)), "biz_date", by_day)
+        warehouse.replace(PROFILE, daily_profile(StoredMart(warehouse).facts(ACTIVITY_SOURCES)), "biz_date")
 
 
 def write_snapshots(warehouse: Warehouse, overview: DataFrame, days: Collection[date]) -> None:
     """Replace these days of the overview history, also by nothing. Other days keep their rows and load times."""
-    warehouse.replace_days(SNAPSHOTS, snapshot_rows(overview), "as_of_date", days)
+    warehouse.replace_days(SNAPSHOTS, snapshot_rows(overview), "as_of_date", days, always_partition=True)
 
 
 def relabel(warehouse: Warehouse, as_of: date, parameters: Parameters = SHIPPED, snapshot: bool = True) -> None:

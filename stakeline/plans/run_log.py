@@ -24,12 +24,21 @@ _FOLDED_NOTE = "last_folded_event"
 
 @dataclass
 class Progress:
-    """What a running job tells the log: its step, details for the finish event, and days that are already done."""
+    """What a running job tells the log: details for the finish event, and which of its days are already done."""
 
-    step: str = "start"
     message: str = "ok"
     details: dict = field(default_factory=dict)
     completed: set[date] = field(default_factory=set)
+    failed_step: str | None = None
+
+    @contextmanager
+    def step(self, name: str) -> Iterator[None]:
+        """Name a block, or a function that it decorates, so that a failure can be traced to it. Steps may overlap."""
+        try:
+            yield
+        except Exception:
+            self.failed_step = self.failed_step or name
+            raise
 
 
 def _last_event_id(warehouse: Warehouse) -> int | None:
@@ -46,7 +55,7 @@ def _record(warehouse: Warehouse, events: Sequence[dict]) -> None:
 def recorded_run(
     warehouse: Warehouse, days: Sequence[date], mode: str, config: dict, clock: Clock = business_now
 ) -> Iterator[Progress]:
-    """Log a run for each of ``days``: successful if the block completes, else failed in the step it had reached."""
+    """Log a run for each of ``days``: successful if the block completes, else failed, with the step that raised."""
     run_ids = {day: uuid4().hex for day in days}
     start = {"event_kind": "start", "event_time": clock(), "run_mode": mode}
     _record(warehouse, [{"run_id": run_id, "dt": day, **start} for day, run_id in run_ids.items()])
@@ -69,7 +78,7 @@ def recorded_run(
     except Exception as error:
         # The cause may be another writer's commit, which this one must not trip over a second time.
         warehouse.refresh()
-        finish({"run_status": FAILED, "failed_step": progress.step, "run_message": f"{type(error).__name__}: {error}"})
+        finish({"run_status": FAILED, "failed_step": progress.failed_step, "run_message": f"{type(error).__name__}: {error}"})
         raise
     finish({})
 

@@ -18,7 +18,7 @@ from stakeline.sources.tables import PROFILE
 def reconcile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily profile and compare it with the facts, per source and business day."""
     mart = open_mart(spark, data_dir)
-    stored = new_warehouse(spark).replace(PROFILE, mart.profile(), "biz_date")
+    stored = new_warehouse(spark, data_dir).replace(PROFILE, mart.profile(), "biz_date")
     return money_as_double(loads.reconcile_profile(mart.facts(ACTIVITY_SOURCES), stored))
 
 

@@ -1,8 +1,8 @@
-"""The default reporting period of the ready-made queries, and the two ways in which they open a data folder."""
+"""The default reporting period of the ready-made queries, and how they open a data folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -11,7 +11,7 @@ from stakeline.plans.ingest import adopt_tables
 from stakeline.plans.mart import Mart
 from stakeline.runtime import shared_folder
 from stakeline.sources.layouts import SOURCES
-from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.sources.tables import EXPORT_FILES, LEDGER, TableFolder
 from stakeline.sources.warehouse import Warehouse
 
 FIRST_LOAD = date(2026, 2, 1)
@@ -25,6 +25,7 @@ TODAY = date(2026, 3, 29)
 NOW = datetime(2026, 3, 30, 2)
 
 LOADED_TABLES = (*(source.raw_table for source in SOURCES), LEDGER)
+DAY_PARTITIONS_FROM_BYTES = 256 * 2**20
 
 
 def open_mart(spark: SparkSession, data_dir: str) -> Mart:
@@ -32,9 +33,16 @@ def open_mart(spark: SparkSession, data_dir: str) -> Mart:
     return Mart(TableFolder(spark, data_dir))
 
 
-def new_warehouse(spark: SparkSession, data_dir: str | None = None, tables: Iterable[str] = ()) -> Warehouse:
-    """A warehouse of the query's own that starts from some of the folder's tables."""
-    warehouse = Warehouse(spark, shared_folder(spark, "warehouse"))
-    if data_dir is not None:
-        adopt_tables(warehouse, TableFolder(spark, data_dir), tables)
+def new_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Warehouse:
+    """A warehouse of the query's own, laid out for the folder's size, that starts from some of the folder's tables."""
+    folder = TableFolder(spark, data_dir)
+    is_large = folder.size([*LOADED_TABLES, EXPORT_FILES]) >= DAY_PARTITIONS_FROM_BYTES
+    warehouse = Warehouse(spark, shared_folder(spark, "warehouse"), partition_days=is_large)
+    if tables:
+        adopt_tables(warehouse, folder, tables)
     return warehouse
+
+
+def new_target(spark: SparkSession) -> Warehouse:
+    """An empty place to publish to."""
+    return Warehouse(spark, shared_folder(spark, "published"))

@@ -116,7 +116,7 @@ def incremental_profile_refresh(
     spark: SparkSession, data_dir: str, increments_from: Sequence[date] = (date(2026, 3, 27), AS_OF, TODAY)
 ) -> DataFrame:
     """The stored profile after merging the backlog and then, one by one, what arrived from each of some days on."""
-    mart, warehouse = open_mart(spark, data_dir), new_warehouse(spark)
+    mart, warehouse = open_mart(spark, data_dir), new_warehouse(spark, data_dir)
     for start, end in pairwise([None, *increments_from, None]):
         bounds = [f"{{0}} {sign} TIMESTAMP_NTZ '{day}'" for sign, day in ((">=", start), ("<", end)) if day]
         arrived = " AND ".join(bounds) or "true"

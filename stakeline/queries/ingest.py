@@ -35,7 +35,7 @@ def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the delivered exports and return the items of the manifests that describe them."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     ingest.archive_exports(warehouse, _files(spark, data_dir), NOW)
     return ingest.read_manifests(warehouse).select(*exports.ITEM_COLUMNS)
 
@@ -50,12 +50,12 @@ def load_raw_exports(spark: SparkSession, data_dir: str, first: date = date.min,
 def history_bootstrap(spark: SparkSession, data_dir: str, pack: str = HISTORY_PACK) -> DataFrame:
     """Load the history pack into an empty warehouse and return its daily user profile."""
     files = _files(spark, data_dir).where(F.col("file_path").startswith(pack))
-    return money_as_double(history.bootstrap(new_warehouse(spark), files, NOW))
+    return money_as_double(history.bootstrap(new_warehouse(spark, data_dir), files, NOW))
 
 
 def bulk_import_by_name(spark: SparkSession, data_dir: str, pack: str = HISTORY_PACK) -> DataFrame:
     """Load each folder of the history pack as one typed table and describe the columns."""
-    return bulk_import(new_warehouse(spark), _files(spark, data_dir), pack)
+    return bulk_import(new_warehouse(spark, data_dir), _files(spark, data_dir), pack)
 
 
 def extract_windows(

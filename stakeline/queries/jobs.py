@@ -18,7 +18,7 @@ from stakeline.plans.mart import Mart, StoredMart
 from stakeline.plans.publish import PublicationRefused, check_day, publish
 from stakeline.plans.rebuild import rebuild_mart, relabel, write_snapshots
 from stakeline.plans.run_log import refresh_run_ledger
-from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, LOADED_TABLES, NOW, TODAY, new_warehouse, open_mart
+from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, LOADED_TABLES, NOW, TODAY, new_target, new_warehouse, open_mart
 from stakeline.reports.states import replay_effects
 from stakeline.runtime import literal_table, materialize
 from stakeline.sources import tables
@@ -49,7 +49,7 @@ def daily_run(spark: SparkSession, data_dir: str, dt: date = TODAY, options: Dai
     """Run the nightly job on the waiting exports and return the overview that it publishes."""
     adopted = [*LOADED_TABLES, tables.CONTACTS, tables.PHONE_DIRECTORY, tables.THRESHOLDS]
     files = TableFolder(spark, data_dir).read(tables.EXPORT_FILES)
-    return run_daily(new_warehouse(spark, data_dir, adopted), new_warehouse(spark), files, dt, options, lambda: NOW)
+    return run_daily(new_warehouse(spark, data_dir, adopted), new_target(spark), files, dt, options, lambda: NOW)
 
 
 def weekly_replay(
@@ -64,7 +64,7 @@ def weekly_replay(
     folder = TableFolder(spark, data_dir)
     first = corrections.replay_days(end, days)[0]
     replayed = f"dt BETWEEN DATE '{first}' AND DATE '{end}' AND ingested_at >= TIMESTAMP_NTZ '{started}'"
-    warehouse, target = new_warehouse(spark, data_dir, LOADED_TABLES), new_warehouse(spark)
+    warehouse, target = new_warehouse(spark, data_dir, LOADED_TABLES), new_target(spark)
     adopt_tables(warehouse, folder, [source.raw_table for source in sources], f"NOT ({replayed})")
 
     before = Mart(warehouse).overview([end])
@@ -79,7 +79,7 @@ def user_full_backfill(spark: SparkSession, data_dir: str, run_date: date = AS_O
     re_exports = mart.ledger().where(f"source_name = '{USER.name}' AND task_variant = 'user_reg_backfill'")
     raw = mart.raw(USER)
     delivery, earlier = (raw.join(re_exports, ["dt", "file_hash"], how).select(*raw.columns) for how in ("semi", "anti"))
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     warehouse.replace(USER.raw_table, earlier, "dt")
     return corrections.backfill_users(warehouse, delivery, run_date).select(
         "user_id", "outcome", "row_id", "register_time", "last_login_time", "vip_level", "channel_raw", "account_status_raw"
@@ -88,12 +88,12 @@ def user_full_backfill(spark: SparkSession, data_dir: str, run_date: date = AS_O
 
 def backtest_overview(spark: SparkSession, data_dir: str, dates: Sequence[date] = BACKTEST_DATES) -> DataFrame:
     """The overview of several past dates, from today's facts."""
-    return history.backtest(new_warehouse(spark), open_mart(spark, data_dir), dates)
+    return history.backtest(new_warehouse(spark, data_dir), open_mart(spark, data_dir), dates)
 
 
 def backfill_snapshots(spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF) -> DataFrame:
     """Fill the snapshot history for a range of days and return its gaps, labels and totals."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     history.backfill_snapshots(warehouse, open_mart(spark, data_dir), first, last)
     return warehouse.read(SNAPSHOTS).select(*_SNAPSHOT_LABELS)
 
@@ -101,17 +101,17 @@ def backfill_snapshots(spark: SparkSession, data_dir: str, first: date = FIRST_S
 def backfill_from_last_success(spark: SparkSession, data_dir: str, through: date = AS_OF) -> DataFrame:
     """Complete the days since the last successful run and return their snapshots' gaps, labels and totals."""
     warehouse = new_warehouse(spark, data_dir, [*LOADED_TABLES, RUN_EVENTS])
-    if history.catch_up(warehouse, new_warehouse(spark), through, clock=lambda: NOW):
+    if history.catch_up(warehouse, new_target(spark), through, clock=lambda: NOW):
         return warehouse.read(SNAPSHOTS).select(*_SNAPSHOT_LABELS)
     return Mart(warehouse).overview([through]).select(*_SNAPSHOT_LABELS).where("false")
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str, days: Sequence[date] = (DAY_BEFORE, AS_OF, AS_OF)) -> DataFrame:
     """Write the snapshots of some days one after the other, a repeated day replacing itself, and return the history."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     overviews = materialize(open_mart(spark, data_dir).overview(days))
     for day in days:
-        write_snapshots(warehouse, overviews.where(F.col("as_of_date") == day), [day])
+        write_snapshots(warehouse, overviews, [day])
     return warehouse.read(SNAPSHOTS)
 
 
@@ -136,7 +136,7 @@ def publish_version(
     attempts: Sequence[tuple[date, date]] = ((DAY_BEFORE, DAY_BEFORE), (AS_OF, AS_OF), (TODAY, AS_OF)),
 ) -> DataFrame:
     """Try to publish one ``(overview date, run date)`` after the other, and show what readers see after each."""
-    warehouse, target = new_warehouse(spark, data_dir, LOADED_TABLES), new_warehouse(spark)
+    warehouse, target = new_warehouse(spark, data_dir, LOADED_TABLES), new_target(spark)
     rebuild_mart(warehouse)
     seen = []
     for attempt, (as_of, run_date) in enumerate(attempts, start=1):

@@ -24,7 +24,7 @@ def _training_days(held_out: date, count: int, step: int) -> Sequence[date]:
 
 def _validated(spark: SparkSession, data_dir: str, task: predictions.Task, held_out: date) -> DataFrame:
     mart, cutoffs = open_mart(spark, data_dir), _training_days(held_out, count=5, step=3)
-    return predictions.train_and_validate(new_warehouse(spark), task, mart.users(), mart.profile(), cutoffs, held_out)
+    return predictions.train_and_validate(new_warehouse(spark, data_dir), task, mart.users(), mart.profile(), cutoffs, held_out)
 
 
 def churn_model(spark: SparkSession, data_dir: str, held_out: date = JUDGED_DAY) -> DataFrame:
@@ -46,7 +46,7 @@ def behaviour_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """The behavioural segment of each recent player, next to the rule-based churn state."""
     labelled = open_mart(spark, data_dir).labelled([as_of])
     players = materialize(labelled.where("bet_cnt_l > 0").select("user_id", "state_4", *segments.SEGMENT_INPUTS))
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     segments.fit_segments(warehouse, players)
     return segments.assign_segments(warehouse, players).select("user_id", "segment_id", "state_4")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.functions.money import money_as_double
 from stakeline.operators.export_windows import SLICE_MINUTES
 from stakeline.plans.contacts import phone_book_after
-from stakeline.queries.common import LOADED_TABLES, NOW, TODAY, new_warehouse
+from stakeline.queries.common import LOADED_TABLES, NOW, TODAY, new_target, new_warehouse
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER
 from stakeline.sources.tables import CONTACTS, EXPORT_FILES, LEDGER, PHONE_DIRECTORY, STATE, TableFolder
 from stakeline.streaming import exports, facts, phones
@@ -20,11 +20,11 @@ from stakeline.streaming.realtime import Schedule, refresh_from_tables
 
 def realtime_refresh(spark: SparkSession, data_dir: str, today: date = TODAY, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The state table after merging and relabelling batch by batch, the batches counting as half an hour apart."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     ticks = (datetime.combine(today, time(1)) + timedelta(minutes=minutes) for minutes in count(0, SLICE_MINUTES))
     schedule = Schedule(every=None, as_of=today, clock=lambda: next(ticks))
     streams = replay_tables(TableFolder(spark, data_dir), LOADED_TABLES, batches)
-    refresh_from_tables(warehouse, new_warehouse(spark), streams, schedule).awaitTermination()
+    refresh_from_tables(warehouse, new_target(spark), streams, schedule).awaitTermination()
     return warehouse.read(STATE)
 
 
@@ -38,7 +38,7 @@ def stream_export_load(spark: SparkSession, data_dir: str, batches: int = REPLAY
 
 def stream_recharge_facts(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The current state of every deposit order, kept up from versions that arrive late and out of order."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     versions = replay_table(TableFolder(spark, data_dir), RECHARGE.raw_table, batches)
     facts.stream_facts(warehouse, RECHARGE, versions).awaitTermination()
     return warehouse.read(RECHARGE.fact_table)
@@ -46,7 +46,7 @@ def stream_recharge_facts(spark: SparkSession, data_dir: str, batches: int = REP
 
 def stream_bet_totals(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Each user's daily betting totals, kept up from overlapping slices."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     versions = replay_table(TableFolder(spark, data_dir), BET.raw_table, batches)
     facts.stream_bet_totals(warehouse, versions).awaitTermination()
     return money_as_double(warehouse.read(facts.BET_TOTALS))
@@ -54,7 +54,7 @@ def stream_bet_totals(spark: SparkSession, data_dir: str, batches: int = REPLAY_
 
 def stream_bonus_totals(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Daily totals per bonus type, kept up while better files displace earlier ones."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     streams = replay_tables(TableFolder(spark, data_dir), [BONUS.raw_table, LEDGER], batches)
     facts.stream_bonus_totals(warehouse, streams[BONUS.raw_table], streams[LEDGER]).awaitTermination()
     return money_as_double(warehouse.read(facts.BONUS_TOTALS))
@@ -62,7 +62,7 @@ def stream_bonus_totals(spark: SparkSession, data_dir: str, batches: int = REPLA
 
 def stream_payment_windows(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Each payment channel's pending rate per half hour, revised as late statuses arrive."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     versions = replay_table(TableFolder(spark, data_dir), RECHARGE.raw_table, batches)
     facts.stream_payment_windows(warehouse, versions).awaitTermination()
     return warehouse.read(facts.PAYMENT_WINDOWS).drop("biz_date")

@@ -127,7 +127,8 @@ def cell_values(source: Source) -> list[str]:
 
 def read_export_records(files: DataFrame) -> DataFrame:
     """Every data record of every matching export, with exactly as many ``cells`` as its source has columns."""
-    fitted = " ".join(f"WHEN '{source.name}' THEN array({', '.join(cell_values(source))})" for source in SOURCES)
+    widths = " ".join(f"WHEN '{source.name}' THEN {len(source.fields)}" for source in SOURCES)
+    fitted = f"transform(sequence(1, CASE source_name {widths} END), place -> nullif(try_element_at(cells, place), ''))"
     return split_exports(matching_exports(files)).selectExpr(
-        "file_path", "record_no", "source_name", "dt", "file_hash", f"CASE source_name {fitted} END AS cells"
+        "file_path", "record_no", "source_name", "dt", "file_hash", f"{fitted} AS cells"
     )

@@ -6,6 +6,7 @@ before a column existed show that column as null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.runtime import literal_table
 from stakeline.sources.layouts import SOURCES, Source
+from stakeline.sources.storage import Storage
 
 LEDGER = "manifest_files"
 EXPORT_FILES = "export_files"
@@ -84,3 +86,8 @@ class TableFolder:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def size(self, names: Iterable[str]) -> int:
+        """The bytes of those of the tables that the folder has."""
+        storage = Storage(self.spark, str(self.folder))
+        return sum(storage.size(path) for path in map(self.path, names) if storage.exists(path))

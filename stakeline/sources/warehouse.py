@@ -8,6 +8,7 @@ leaves no trace, and of two jobs that start from the same version only the first
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -24,13 +25,16 @@ from stakeline.sources.tables import SCHEMAS, empty_table
 
 KEEP_VERSIONS = 90
 
+# Unpartitioned folders with different replaced days need a scan each, so a table may pile up only this many.
+MAX_PLAIN_FOLDERS = 8
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Collection[date | None]
 
 
-def _day_key(day: date | None) -> str:
-    return day.isoformat() if day else _UNDATED
+def _day_keys(days: Days) -> set[str]:
+    return {day.isoformat() if day else _UNDATED for day in days}
 
 
 def _key_day(key: str) -> date | None:
@@ -38,36 +42,49 @@ def _key_day(key: str) -> date | None:
 
 
 @dataclass
-class _Table:
-    """Where a table's rows are.
+class _Folder:
+    """Files that were written together. ``days`` are those they still count for; if unknown, all but ``replaced``."""
 
-    ``folders`` maps unpartitioned folders to the condition their rows must meet; their rows of ``replaced_days`` no
-    longer count. ``day_folders`` maps a day to the folders that hold a partition for it.
-    """
+    path: str
+    partitioned: bool = False
+    days: list[str] | None = None
+    replaced: list[str] = field(default_factory=list)
+    where: str = "true"
+
+    def may_hold(self, keys: set[str]) -> set[str]:
+        return keys.difference(self.replaced) if self.days is None else keys.intersection(self.days)
 
+    def give_up(self, keys: set[str]) -> None:
+        if not self.partitioned:
+            self.replaced = sorted(self.may_hold(keys).union(self.replaced))
+        if self.days is not None:
+            self.days = sorted(set(self.days) - keys)
+
+
+@dataclass
+class _Table:
     schema: dict
     file_format: str = "parquet"
     day_column: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-    replaced_days: list[str] = field(default_factory=list)
-    day_folders: dict[str, list[str]] = field(default_factory=dict)
-
-    def all_folders(self) -> set[str]:
-        return set(self.folders).union(*self.day_folders.values())
+    folders: list[_Folder] = field(default_factory=list)
 
 
 class Warehouse:
     """The tables below ``root``, as of the version that was newest when the object was made or last committed.
 
+    Tables with a day column get a partition per day. For a deployment of less than some hundred megabytes that only
+    makes tiny files, which ``partition_days=False`` avoids; the two layouts can be mixed freely.
+
     ``notes`` is a small dictionary that is committed with the tables, for high-water marks and the like.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int = KEEP_VERSIONS):
+    def __init__(self, spark: SparkSession, root: str, partition_days: bool = True, keep_versions: int = KEEP_VERSIONS):
         if keep_versions < 1:
             raise ValueError("at least one version must be kept")
         self.spark = spark
         self._storage = Storage(spark, str(root))
         self.root = self._storage.root
+        self._partition_days = partition_days
         self._keep_versions = keep_versions
         self._in_transaction = False
         self.refresh()
@@ -94,19 +111,22 @@ class Warehouse:
                 raise LookupError(f"no table {name} in {self.root}")
             return empty_table(self.spark, name)
         if days is not None:
-            return self._scan(name, {_day_key(day) for day in days}).where(on_days(self._tables[name].day_column, days))
+            return self._scan(name, _day_keys(days)).where(on_days(self._tables[name].day_column, days))
         if name not in self._frames:
             self._frames[name] = self._scan(name, None)
         return self._frames[name]
 
     def day_folders(self, name: str) -> dict[date | None, list[str]]:
-        """The folders behind each separately stored day. A day is unchanged as long as its folders are."""
-        table = self._tables.get(name)
-        return {_key_day(key): list(folders) for key, folders in table.day_folders.items()} if table else {}
+        """The folders behind each day that was stored on its own. A day is unchanged as long as its folders are."""
+        found = defaultdict(list)
+        for folder in self._folders(name):
+            for key in folder.days or ():
+                found[_key_day(key)].append(folder.path)
+        return dict(found)
 
     def is_larger_than(self, name: str, size_in_bytes: int) -> bool:
-        folders = self._tables[name].all_folders() if self.has(name) else ()
-        return any(total > size_in_bytes for total in accumulate(map(self._storage.size, folders)))
+        sizes = (self._storage.size(folder.path) for folder in self._folders(name))
+        return any(total > size_in_bytes for total in accumulate(sizes))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -131,38 +151,46 @@ class Warehouse:
         """Start a base table from existing Parquet data, which is neither copied nor ever changed."""
         with self.transaction():
             schema = StructType.fromDDL(SCHEMAS[name]).jsonValue()
-            self._set(name, _Table(schema, day_column=day_column, folders={path: where}))
+            self._set(name, _Table(schema, day_column=day_column, folders=[_Folder(path, where=where)]))
 
-    def replace(self, name: str, rows: DataFrame, day_column: str | None = None, by_day: bool = False) -> DataFrame:
-        """Make ``rows`` the whole table, with one partition per day if ``by_day``, and return it read back."""
+    def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return it read back."""
         with self.transaction():
-            self._set(name, self._write(name, _Table(rows.schema.jsonValue(), day_column=day_column), rows, by_day))
+            folder = self._write(name, rows, day_column if self._partition_days else None)
+            self._set(name, _Table(rows.schema.jsonValue(), day_column=day_column, folders=[folder]))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Add ``rows``, partitioned by ``day_column`` if there is one, and return just them, read back.
-
-        The rows are not shuffled first, as they come file by file and a file belongs to one day.
-        """
+        """Add ``rows`` and return just them, read back. They are not shuffled, as a file's rows share their day."""
         with self.transaction():
             table = self._tables.get(name) or _Table(rows.schema.jsonValue(), day_column=day_column)
-            before = table.all_folders()
-            self._set(name, self._write(name, table, rows, by_day=bool(day_column), rebalance=False))
-        added = table.all_folders() - before
-        if not added:
-            return literal_table(self.spark, [], rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(*added).select(*rows.columns)
-
-    def replace_days(self, name: str, rows: DataFrame, day_column: str, days: Days, file_format: str = "parquet") -> None:
-        """Make ``rows`` the content of ``days``; such a day without rows becomes empty. Other days stay untouched."""
-        keys = {_day_key(day) for day in days}
+            folder = self._write(name, rows, day_column if self._partition_days else None, rebalance=False)
+            table.folders.append(folder)
+            self._set(name, table)
+        return self.spark.read.schema(rows.schema).parquet(folder.path).selectExpr(*rows.columns)
+
+    def replace_days(
+        self,
+        name: str,
+        rows: DataFrame,
+        day_column: str,
+        days: Days,
+        always_partition: bool = False,
+        file_format: str = "parquet",
+    ) -> None:
+        """Make the ``rows`` of ``days`` those days' content, even if there are none. Other days stay untouched."""
+        keys = _day_keys(days)
+        crowded = sum(not folder.partitioned for folder in self._folders(name)) >= MAX_PLAIN_FOLDERS
+        partition_by = day_column if always_partition or self._partition_days or crowded else None
         with self.transaction():
             table = self._tables.get(name) or _Table(rows.schema.jsonValue(), file_format, day_column)
-            written = self._write(name, _Table(table.schema, file_format, day_column), rows, by_day=True).day_folders
-            if strays := set(written) - keys:
-                raise ValueError(f"rows for {name} fall outside the replaced days: {sorted(strays)}")
-            table.day_folders = {key: kept for key, kept in table.day_folders.items() if key not in keys} | written
-            table.replaced_days = sorted(keys.union(table.replaced_days)) if table.folders else []
+            if keys:
+                written = self._write(name, rows.where(on_days(day_column, days)), partition_by, file_format)
+                if written.days is None:
+                    written.days = sorted(keys)
+                for folder in table.folders:
+                    folder.give_up(keys)
+                table.folders = [folder for folder in table.folders if folder.days != []] + [written]
             self._set(name, table)
 
     def drop(self, name: str) -> None:
@@ -191,45 +219,40 @@ class Warehouse:
         expired = [self._version_file(version) for version in self._stored_versions() if version not in kept]
         return expired + [folder for folder in written if folder not in needed]
 
+    def _folders(self, name: str) -> list[_Folder]:
+        return self._tables[name].folders if self.has(name) else []
+
     def _scan(self, name: str, keys: set[str] | None) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else StructType.fromJson(table.schema)
-
-        def load(paths: list[str], **options: str) -> DataFrame:
-            return self.spark.read.load(paths, table.file_format, schema, **options)
+        partitions, plain = [], defaultdict(list)
+        for folder in table.folders:
+            wanted = folder.days if keys is None else sorted(folder.may_hold(keys))
+            if folder.partitioned:
+                partitions += [f"{folder.path}/{table.day_column}={key}" for key in wanted]
+            elif wanted != []:
+                plain[folder.where, tuple(folder.replaced)].append(folder.path)
 
         scans = []
-        if keys is None or not keys.issubset(table.replaced_days):
-            for condition in sorted(set(table.folders.values())):
-                scan = load([path for path, where in table.folders.items() if where == condition]).where(condition)
-                if table.replaced_days:
-                    scan = scan.where(~on_days(table.day_column, [_key_day(key) for key in table.replaced_days]))
-                scans.append(scan)
-        partitions = [
-            f"{folder}/{table.day_column}={key}"
-            for key, folders in table.day_folders.items()
-            if keys is None or key in keys
-            for folder in folders
-        ]
+        for (where, replaced), paths in plain.items():
+            scan = self.spark.read.load(paths, table.file_format, schema).where(where)
+            scans.append(scan.where(~on_days(table.day_column, list(map(_key_day, replaced)))) if replaced else scan)
         if partitions:
-            scans.append(load(partitions, basePath=f"{self.root}/tables/{name}").selectExpr(*schema.names))
+            scan = self.spark.read.load(partitions, table.file_format, schema, basePath=f"{self.root}/tables/{name}")
+            scans.append(scan.selectExpr(*schema.names))
         return union_all(scans) if scans else literal_table(self.spark, [], schema)
 
-    def _write(self, name: str, table: _Table, rows: DataFrame, by_day: bool, rebalance: bool = True) -> _Table:
-        """Write ``rows`` to a new folder and add it to ``table``."""
-        folder = self._storage.new_folder(f"tables/{name}/write=w")
-        if not by_day:
-            rows.write.save(folder, table.file_format)
-            table.folders[folder] = "true"
-            return table
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, file_format: str = "parquet", rebalance: bool = True
+    ) -> _Folder:
+        path = self._storage.new_folder(f"tables/{name}/write=w")
+        if partition_by is None:
+            rows.write.save(path, file_format)
+            return _Folder(path)
         # Rebalancing splits a heavy day over many tasks and packs light days together.
-        arranged = rows.hint("rebalance", table.day_column) if rebalance else rows
-        arranged.write.save(folder, table.file_format, partitionBy=table.day_column)
-        for entry in self._storage.names(folder):
-            column, _, key = entry.partition("=")
-            if column == table.day_column:
-                table.day_folders.setdefault(key, []).append(folder)
-        return table
+        (rows.hint("rebalance", partition_by) if rebalance else rows).write.save(path, file_format, partitionBy=partition_by)
+        entries = (entry.partition("=") for entry in self._storage.names(path))
+        return _Folder(path, partitioned=True, days=[key for column, _, key in entries if column == partition_by])
 
     def _set(self, name: str, table: _Table) -> None:
         self._tables[name] = table
@@ -244,11 +267,15 @@ class Warehouse:
 
     def _load(self, version: int) -> tuple[dict[str, _Table], dict]:
         content = json.loads(self._storage.read_text(self._version_file(version)))
-        return {name: _Table(**table) for name, table in content["tables"].items()}, content["notes"]
+        tables = {
+            name: _Table(**table | {"folders": [_Folder(**folder) for folder in table["folders"]]})
+            for name, table in content["tables"].items()
+        }
+        return tables, content["notes"]
 
     def _folders_of(self, version: int) -> set[str]:
         tables, _ = self._load(version)
-        return set().union(*(table.all_folders() for table in tables.values()))
+        return {folder.path for table in tables.values() for folder in table.folders}
 
     def _commit(self) -> None:
         content = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "notes": self.notes}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.as_of import Total, users_as_of
-from stakeline.operators.features import GAPS, RECENCY_READINGS, aliased, window_features, window_readings
+from stakeline.operators.features import GAPS, PROFILED, RECENCY_READINGS, aliased, window_features, window_readings
 from stakeline.operators.labels import label_sql, with_labels
 from stakeline.parameters import Parameters
 from stakeline.reports.states import OUTCOME_READINGS
@@ -234,17 +234,17 @@ def tune_parameters(
     spark = users.sparkSession
     grid = {name: sorted({getattr(current, name), *grid.get(name, ())}) for name in Parameters.names()}
     sums = {_sum_column(total): total for total in _candidate_sums(current, grid)}
-    readings = {**RECENCY_READINGS, **OUTCOME_READINGS, **sums}
+    readings = RECENCY_READINGS | PROFILED | OUTCOME_READINGS | sums
     measured = users_as_of(users.select("user_id", "register_time"), profile, [*dates, held_out], readings, True)
 
     tuned, found = current, {}
     with scratch(spark) as keep:
         examples = keep(
             measured.selectExpr(
-                *("as_of_date", "last_bet_day", "last_recharge_day"),
+                *("as_of_date", "last_bet_day", "last_recharge_day", "has_profile"),
                 *(f"double({name}) AS {name}" for name in sums),
                 f"as_of_date = DATE '{held_out}' AS held_out",
-                "int(coalesce(next_bets, 0) > 0) + 2 * int(coalesce(next_deposits, 0) > 0) AS outcome",
+                "int(next_bets > 0) + 2 * int(next_deposits > 0) AS outcome",
             )
         )
         for searches in _STAGES:

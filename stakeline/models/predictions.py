@@ -127,7 +127,7 @@ CHURN = Propensity("churn", "least(b_gap, r_gap) < 28", f"NOT {RETURNED}", "chur
 FIRST_DEPOSIT = Propensity(
     "first_deposit",
     "total_recharge_count = 0 AND reg_gap >= 0",
-    "coalesce(next_deposits > 0, false)",
+    "next_deposits > 0",
     "converted",
     "deposit_probability",
 )

@@ -13,18 +13,19 @@ from stakeline.functions.dates import day_array, day_literal
 
 # No two dates are further apart than this many days, so longer spans need not be told apart.
 _ALL_TIME = (date.max - date.min).days
+_TIMELINE = "PARTITION BY user_id ORDER BY day_no"
 
 REGISTERED = "CAST(register_time AS date) <= as_of_date"
 
 
-def _up_to(offset: int, start: str = "UNBOUNDED PRECEDING") -> str:
+def _up_to(offset: int) -> str:
     end = f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" if offset else "CURRENT ROW"
-    return f"OVER (PARTITION BY user_id ORDER BY day_no RANGE BETWEEN {start} AND {end})"
+    return f"OVER ({_TIMELINE} RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a measure over days ``first`` through ``last``, where the as-of date is day 0."""
+    """The sum of a measure over days ``first`` through ``last``, where the as-of date is day 0. Never null."""
 
     measure: str
     first: int = -_ALL_TIME
@@ -44,8 +45,6 @@ class Total:
         return f"coalesce(sum({self.measure}) FILTER (WHERE day_no BETWEEN {self.first} AND {self.last}), 0)"
 
     def as_window(self) -> str:
-        if self.first == self.last == 0:
-            return f"coalesce(sum({self.measure}) {_up_to(0, 'CURRENT ROW')}, 0)"
         # A difference of running sums costs the same for any window length, and decimals keep it exact.
         through_last = f"coalesce(sum({self.measure}) {_up_to(self.last)}, 0)"
         if self.first == -_ALL_TIME:
@@ -66,7 +65,32 @@ class LastDay:
         return f"max(CASE WHEN {self.condition} THEN biz_date END) {_up_to(0)}"
 
 
-Readings = Mapping[str, Total | LastDay]
+@dataclass(frozen=True)
+class SameDay:
+    """A measure on the as-of date itself; null if the user has no row for it."""
+
+    measure: str
+
+    def as_aggregate(self) -> str:
+        return f"sum({self.measure}) FILTER (WHERE day_no = 0)"
+
+    def as_window(self) -> str:
+        return f"max({self.measure}) OVER ({_TIMELINE} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+
+
+@dataclass(frozen=True)
+class AnyRow:
+    """True if the user has a daily row at all, be it undated or after the as-of date; otherwise null."""
+
+    def as_aggregate(self) -> str:
+        return "max(true)"
+
+    def as_window(self) -> str:
+        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return f"max(CASE WHEN as_of_date IS NULL THEN true END) OVER ({_TIMELINE} {whole})"
+
+
+Readings = Mapping[str, Total | LastDay | SameDay | AnyRow]
 
 
 def readings_on(daily: DataFrame, as_of: date, readings: Readings) -> DataFrame:
@@ -83,16 +107,8 @@ def _readings_at(probes: DataFrame, daily: DataFrame, readings: Readings) -> Dat
     timeline = daily.selectExpr("*", "unix_date(biz_date) AS day_no").unionByName(
         probes.selectExpr("*", "unix_date(as_of_date) AS day_no"), allowMissingColumns=True
     )
-    measured = timeline.selectExpr(
-        "user_id",
-        "as_of_date",
-        "max(as_of_date IS NULL) OVER (PARTITION BY user_id ORDER BY day_no"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS has_rows",
-        *(f"{how.as_window()} AS reading_{name}" for name, how in readings.items()),
-    )
-    return measured.where("as_of_date IS NOT NULL").selectExpr(
-        "user_id", "as_of_date", *(f"CASE WHEN has_rows THEN reading_{name} END AS {name}" for name in readings)
-    )
+    windows = (f"{how.as_window()} AS {name}" for name, how in readings.items())
+    return timeline.selectExpr("user_id", "as_of_date", *windows).where("as_of_date IS NOT NULL")
 
 
 def users_as_of(
@@ -100,13 +116,16 @@ def users_as_of(
 ) -> DataFrame:
     """One row per user and ``as_of_date`` with the user's columns and readings.
 
-    Readings are null for a user without any daily row. For several dates ``daily`` must have one row per user and day.
-    ``registered_only`` leaves out the dates before a user's registration, and users registered at an unknown time.
+    For several dates ``daily`` must have one row per user and day. ``registered_only`` leaves out the dates before a
+    user's registration, and users registered at an unknown time.
     """
     days = sorted(set(dates))
     wanted = REGISTERED if registered_only else "true"
     if len(days) == 1:
         dated_users = users.withColumn("as_of_date", day_literal(days[0])).where(wanted)
-        return dated_users.join(readings_on(daily, days[0], readings), "user_id", "left")
+        joined = dated_users.join(readings_on(daily, days[0], readings).hint("merge"), "user_id", "left")
+        filled = (f"coalesce({name}, 0) AS {name}" if isinstance(how, Total) else name for name, how in readings.items())
+        return joined.selectExpr(*dated_users.columns, *filled)
     probes = users.withColumn("as_of_date", F.explode(day_array(days))).where(wanted).select("user_id", "as_of_date")
-    return users.join(_readings_at(probes, daily, readings), "user_id")
+    # The readings come out partitioned and sorted by user, so merging the users in costs them no further shuffle.
+    return users.join(_readings_at(probes, daily, readings).hint("merge"), "user_id")

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from stakeline.operators.as_of import LastDay, Readings, Total, readings_on, users_as_of
+from stakeline.operators.as_of import AnyRow, LastDay, Readings, SameDay, Total, readings_on, users_as_of
 from stakeline.operators.profile import MEASURES, per_day
 from stakeline.parameters import Parameters
 
@@ -42,14 +42,13 @@ GAPS = {
 }
 
 _REGISTRATION_GAP = "bigint(datediff(as_of_date, CAST(register_time AS date)))"
-_LIFETIME_AMOUNT = "double(coalesce(lifetime_amount, 0))"
 
 RECENCY_FEATURES = {
     **GAPS,
     "reg_gap": _REGISTRATION_GAP,
-    "total_recharge_count": "coalesce(lifetime_count, 0)",
-    "total_recharge_amount": _LIFETIME_AMOUNT,
-    "avg_recharge_per_day": f"{_LIFETIME_AMOUNT} / greatest({_REGISTRATION_GAP} + 1, 1)",
+    "total_recharge_count": "lifetime_count",
+    "total_recharge_amount": "double(lifetime_amount)",
+    "avg_recharge_per_day": f"double(lifetime_amount) / greatest({_REGISTRATION_GAP} + 1, 1)",
 }
 
 REPORTED_SUMS = (
@@ -64,10 +63,9 @@ REPORTED_SUMS = (
     "bonus_amt_l",
 )
 
-_SAME_DAY_READINGS = {
-    "last_active_day": LastDay("true"),
-    **{f"day_{name}": Total.trailing(name, 1) for name in MEASURES},
-}
+PROFILED = {"has_profile": AnyRow()}
+
+_SAME_DAY_READINGS = {f"day_{name}": SameDay(name) for name in MEASURES}
 
 
 def aliased(expressions: dict[str, str]) -> list[str]:
@@ -100,8 +98,9 @@ def window_readings(parameters: Parameters) -> dict[str, Total]:
 
 
 def window_features(parameters: Parameters, columns: Mapping[str, str] | None = None) -> dict[str, str]:
-    """SQL for the ratios and profits over the :func:`window_readings`. Dividing by zero gives null.
+    """SQL for the ratios and profits over the :func:`window_readings` and :data:`PROFILED`.
 
+    Dividing by zero gives null. So do the profits of a user who never had a profile row, while an idle one's are 0.
     ``columns`` says where to find a reading that is not stored under its own name.
     """
 
@@ -123,8 +122,8 @@ def window_features(parameters: Parameters, columns: Mapping[str, str] | None =
         "wd_rate_long": ratio("wd_amt_l", "wd_rech_amt_l"),
         "bonus_rate_rech": ratio("bonus_amt_l", "rech_amt_l"),
         "bonus_rate_bet": ratio("bonus_amt_l", "bet_amt_l"),
-        "p_short": total("profit_s"),
-        "p_long": total("profit_l"),
+        "p_short": f"IF(has_profile, {total('profit_s')}, NULL)",
+        "p_long": f"IF(has_profile, {total('profit_l')}, NULL)",
         "pay_fail_rate_short": ratio("pay_fail_cnt_s", "pay_total_cnt_s"),
         "pay_fail_rate_long": ratio("pay_fail_cnt_l", "pay_total_cnt_l"),
     }
@@ -152,7 +151,7 @@ def window_sums(profile: DataFrame, as_of: date, parameters: Parameters) -> Data
 
 def window_metrics(profile: DataFrame, as_of: date, parameters: Parameters) -> DataFrame:
     """Decline, cash-out, bonus share, profit and payment failure of every id with a profile row."""
-    sums = window_sums(profile, as_of, parameters)
+    sums = readings_on(profile, as_of, window_readings(parameters) | PROFILED)
     return sums.selectExpr("user_id", *aliased(window_features(parameters)), *REPORTED_SUMS)
 
 
@@ -174,6 +173,6 @@ def all_features(
     extra: Readings | None = None,
 ) -> DataFrame:
     """Everything that labels and overview need, per user and date, from one pass over the profile."""
-    readings = {**LAST_DAYS, **RECENCY_READINGS, **window_readings(parameters), **_SAME_DAY_READINGS, **(extra or {})}
+    readings = LAST_DAYS | RECENCY_READINGS | PROFILED | window_readings(parameters) | _SAME_DAY_READINGS | dict(extra or {})
     measured = users_as_of(users.select("user_id", *USER_ATTRIBUTES), profile, dates, readings, registered_only)
     return measured.selectExpr("*", *aliased(RECENCY_FEATURES), *aliased(window_features(parameters)))

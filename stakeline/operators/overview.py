@@ -75,8 +75,7 @@ def state_table(labelled: DataFrame) -> DataFrame:
 
 def _overview_column(name: str) -> str:
     if name in MEASURES:
-        value = f"double(day_{name})" if MEASURES[name].amount else f"day_{name}"
-        return f"CASE WHEN last_active_day = as_of_date THEN {value} END AS {name}"
+        return f"double(day_{name}) AS {name}" if MEASURES[name].amount else f"day_{name} AS {name}"
     if name in RECHARGE_TOTALS:
         return f"CASE WHEN last_recharge_attempt_day IS NOT NULL THEN {name} END AS {name}"
     return name

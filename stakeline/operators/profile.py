@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline import vocabulary as words
+from stakeline.functions.dates import on_days
 from stakeline.functions.money import MONEY
 from stakeline.runtime import union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, WITHDRAW, Source
@@ -73,6 +75,16 @@ def daily_totals(facts: DataFrame, source: Source) -> DataFrame:
     return facts.groupBy(*PROFILE_KEY).agg(*(_total(MEASURES[name].term, name) for name in measures_of(source)))
 
 
+def carried_totals(profile: DataFrame, days: Mapping[Source, Collection[date]]) -> DataFrame:
+    """What a profile already says about each source on some dated days, in place of those :func:`daily_totals`."""
+    flags = {
+        f"has_{source.name}": on_days("biz_date", own_days) & F.expr(f"{count_measure(source)} > 0")
+        for source, own_days in days.items()
+    }
+    measures = (f"IF(has_{source.name}, {name}, NULL) AS {name}" for source in days for name in measures_of(source))
+    return profile.withColumns(flags).where(" OR ".join(flags)).selectExpr(*PROFILE_KEY, *measures)
+
+
 def combine_daily_totals(totals: Iterable[DataFrame]) -> DataFrame:
     """Put the four sources' daily totals side by side, with 0 where a source has none.
 

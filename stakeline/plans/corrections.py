@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.clock import date_range
+from stakeline.functions.dates import on_days
 from stakeline.operators.gates import check_login_freshness
-from stakeline.plans.ingest import append_delivery
+from stakeline.plans.ingest import append_delivery, archive_exports, load_days
 from stakeline.plans.publish import ERROR_CHECKS, publish
 from stakeline.plans.rebuild import rebuild_facts, rebuild_mart, relabel, stored_parameters
 from stakeline.runtime import run_together
@@ -30,18 +31,37 @@ def replay_days(end: date, days: int = REPLAY_DAYS) -> list[date]:
     return date_range(end - timedelta(days=days - 1), end)
 
 
-def replay(
+def republish(warehouse: Warehouse, target: Warehouse, as_of: date) -> None:
+    """Rebuild once from corrected raw tables and publish. The history keeps what was known then, so no snapshot."""
+    rebuild_mart(warehouse)
+    relabel(warehouse, as_of, stored_parameters(warehouse), snapshot=False)
+    publish(warehouse, target, as_of, ERROR_CHECKS)
+
+
+def replay_exports(
     warehouse: Warehouse,
     target: Warehouse,
-    delivery: Mapping[Source, DataFrame],
+    files: DataFrame,
     end: date,
+    now: datetime,
     days: int = REPLAY_DAYS,
     sources: Sequence[Source] = REPLAY_SOURCES,
 ) -> None:
-    """Add the delivery's raw rows of the ``days`` load dates up to ``end``, rebuild once as of ``end`` and publish.
+    """Load the re-exported CSV files of the ``days`` load dates up to ``end``, then :func:`republish`."""
+    load_dates = archive_exports(warehouse, files.where(on_days("dt", replay_days(end, days))), now, sources)
+    load_days(warehouse, load_dates, now, sources)
+    republish(warehouse, target, end)
 
-    The snapshot history keeps what was known on each day, so no snapshot is written.
-    """
+
+def replay_rows(
+    warehouse: Warehouse,
+    target: Warehouse,
+    delivery: Mapping[Source, DataFrame],
+    end: date,
+    days: int = REPLAY_DAYS,
+    sources: Sequence[Source] = REPLAY_SOURCES,
+) -> None:
+    """Like :func:`replay_exports` for a delivery that is already raw rows, with their own row ids and lineage."""
     load_dates = replay_days(end, days)
     delivered = [source for source in sources if source in delivery]
     with warehouse.transaction():
@@ -49,9 +69,7 @@ def replay(
             warehouse.spark,
             [partial(append_delivery, warehouse, source, delivery[source], load_dates) for source in delivered],
         )
-    rebuild_mart(warehouse)
-    relabel(warehouse, end, stored_parameters(warehouse), snapshot=False)
-    publish(warehouse, target, end, ERROR_CHECKS)
+    republish(warehouse, target, end)
 
 
 def backfill_users(warehouse: Warehouse, delivery: DataFrame, run_date: date) -> DataFrame:

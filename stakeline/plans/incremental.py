@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days
 from stakeline.operators.facts import current_facts, facts_from_raw
-from stakeline.operators.profile import PROFILE_KEY, combine_daily_totals, count_measure, daily_totals, measures_of
+from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
-from stakeline.plans.rebuild import rebuild_mart
+from stakeline.plans.rebuild import rebuild_mart, rebuild_profile
 from stakeline.runtime import Keep, distinct_days, materialize, run_together, scratch, union_all
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, USER, Source
 from stakeline.sources.tables import LEDGER, PROFILE, empty_table
@@ -35,13 +35,11 @@ def merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
 def merge_records(warehouse: Warehouse, source: Source, raw: DataFrame) -> TouchedDays:
     """Merge versions of bets or orders and return the business days that were rewritten."""
     table = source.fact_table
+    if not warehouse.has(table):
+        return distinct_days(warehouse.replace(table, facts_from_raw(raw, source), "biz_date"), "biz_date")
+
     with scratch(warehouse.spark) as keep:
         incoming = keep(facts_from_raw(raw, source))
-        if not warehouse.has(table):
-            days = distinct_days(incoming, "biz_date")
-            warehouse.replace_days(table, incoming, "biz_date", days)
-            return days
-
         dated = incoming.select("biz_date")
         if "biz_date" not in source.key:
             # A new version may move its order to another day, which must then lose the old version.
@@ -71,13 +69,11 @@ def merge_bonus(warehouse: Warehouse, raw: DataFrame, entries: DataFrame) -> Tou
         ]
         run_together(warehouse.spark, appends)
         claims = stage_bonus(warehouse.read(BONUS.raw_table, load_dates), warehouse.read(LEDGER))
+        if not warehouse.has(table):
+            return distinct_days(warehouse.replace(table, claims, "biz_date"), "biz_date")
         reloaded = on_days("dt", load_dates)
-        if warehouse.has(table):
-            days = distinct_days(claims.unionByName(warehouse.read(table).where(reloaded)), "biz_date")
-            claims = claims.unionByName(warehouse.read(table, days).where(~reloaded))
-        else:
-            days = distinct_days(claims, "biz_date")
-        warehouse.replace_days(table, claims, "biz_date", days)
+        days = distinct_days(claims.unionByName(warehouse.read(table).where(reloaded)), "biz_date")
+        warehouse.replace_days(table, claims.unionByName(warehouse.read(table, days).where(~reloaded)), "biz_date", days)
     return days
 
 
@@ -87,18 +83,15 @@ def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays])
     On a day that only other sources touched, a source's totals are carried over from the profile, so that corrections
     to old deposits do not make anyone read those days' bets again.
     """
-    days = set().union(*touched.values())
-    if not days and warehouse.has(PROFILE):
-        return
-    totals = []
-    for source in ACTIVITY_SOURCES:
-        # The undated row is all zeros and does not show which source it stands for.
-        carried = days - touched.get(source, set()) - {None} if warehouse.has(PROFILE) else set()
-        totals.append(daily_totals(warehouse.read(source.fact_table, days - carried), source))
-        if carried:
-            earlier = warehouse.read(PROFILE, carried).where(f"{count_measure(source)} > 0")
-            totals.append(earlier.select(*PROFILE_KEY, *measures_of(source)))
-    warehouse.replace_days(PROFILE, combine_daily_totals(totals), "biz_date", days)
+    if not warehouse.has(PROFILE):
+        rebuild_profile(warehouse)
+    elif days := set().union(*touched.values()):
+        # The undated row is all zeros and does not show which source it stands for, so it is never carried over.
+        carried = {source: days - touched[source] - {None} for source in ACTIVITY_SOURCES}
+        totals = [daily_totals(warehouse.read(source.fact_table, days - carried[source]), source) for source in carried]
+        if any(carried.values()):
+            totals.append(carried_totals(warehouse.read(PROFILE, set().union(*carried.values())), carried))
+        warehouse.replace_days(PROFILE, combine_daily_totals(totals), "biz_date", days)
 
 
 def apply_increment(warehouse: Warehouse, increment: Increment) -> None:

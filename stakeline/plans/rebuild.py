@@ -51,11 +51,15 @@ def rebuild_facts(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) ->
         run_together(warehouse.spark, [partial(_rebuild_source, warehouse, source) for source in sources])
 
 
+def rebuild_profile(warehouse: Warehouse) -> None:
+    warehouse.replace(PROFILE, daily_profile(StoredMart(warehouse).facts(ACTIVITY_SOURCES)), "biz_date")
+
+
 def rebuild_mart(warehouse: Warehouse) -> None:
     """Replace all staged and fact tables and the daily profile."""
     with warehouse.transaction():
         rebuild_facts(warehouse)
-        warehouse.replace(PROFILE, daily_profile(StoredMart(warehouse).facts(ACTIVITY_SOURCES)), "biz_date")
+        rebuild_profile(warehouse)
 
 
 def write_snapshots(warehouse: Warehouse, overview: DataFrame, days: Collection[date]) -> None:

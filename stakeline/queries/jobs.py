@@ -69,7 +69,7 @@ def weekly_replay(
 
     before = Mart(warehouse).overview([end])
     delivery = {source: folder.read(source.raw_table).where(replayed) for source in sources}
-    corrections.replay(warehouse, target, delivery, end, days, sources)
+    corrections.replay_rows(warehouse, target, delivery, end, days, sources)
     return replay_effects(target.read(OVERVIEW), before)
 
 

@@ -27,7 +27,7 @@ OUTCOME_READINGS = {
     "next_deposits": Total.upcoming("recharge_cnt_success", OUTCOME_DAYS),
     "next_amount": Total.upcoming("recharge_amt_success", OUTCOME_DAYS),
 }
-RETURNED = "coalesce(next_bets > 0 OR next_deposits > 0, false)"
+RETURNED = "(next_bets > 0 OR next_deposits > 0)"
 
 # The nightly run for a day has finished by this time of the next day.
 NIGHTLY_RUN_DONE = time(2)
@@ -59,7 +59,7 @@ def label_outcomes(labelled: DataFrame) -> DataFrame:
         "user_count": "count(*)",
         "betting_users": "count_if(next_bets > 0)",
         "paying_users": "count_if(next_deposits > 0)",
-        "recharge_amount": "coalesce(sum(next_amount), 0)",
+        "recharge_amount": "sum(next_amount)",
         "returned": f"count_if({RETURNED})",
     }
     combinations = labelled.groupBy(*LABELS).agg(*map(F.expr, aliased(tallies)))

@@ -26,10 +26,16 @@ Keep = Callable[[DataFrame], DataFrame]
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A refresh generates several hundred classes; the default cache of 100 would compile them anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "stakeline", master: str | None = None, **settings: str) -> SparkSession:
     """A session for the jobs of this package. Master and sizing normally come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,13 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        return self._storage.exists(self.path(name))
+
     def size(self, names: Iterable[str]) -> int:
         """The bytes of those of the tables that the folder has."""
-        storage = Storage(self.spark, str(self.folder))
-        return sum(storage.size(path) for path in map(self.path, names) if storage.exists(path))
+        return sum(self._storage.size(self.path(name)) for name in names if self.has(name))
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, str(self.folder))

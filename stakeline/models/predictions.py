@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 SEED = 7
 REGULARISATION = 0.01
 
+_HALF_LIVES = (1, 4, 16)
 _WINDOWS = (3, 7, 14)
 _MEASURES = ("active", "bet_cnt", "bet_amt", "recharge_cnt_success", "recharge_cnt_total", "recharge_amt_success")
 _TOTALS = {
@@ -44,19 +45,17 @@ def _log(value: str) -> str:
     return f"log1p(greatest(double({value}), 0))"
 
 
-def _recency(gap: str, half_life: int) -> str:
-    """1 for today, fading towards the 0 that stands for "never", so that unseen long gaps need no extrapolation."""
-    return f"coalesce(pow(0.5, abs({gap}) / {half_life}), 0)"
+def _inputs() -> str:
+    """SQL for the array of model inputs.
 
-
-_GAPS = ("b_gap", "r_gap", "least(b_gap, r_gap)", "reg_gap", "datediff(as_of_date, last_recharge_attempt_day)")
-INPUTS = (
-    *(_recency(gap, half_life) for gap in _GAPS for half_life in (1, 4, 16)),
-    *map(_log, _TOTALS),
-    _log("try_divide(total_recharge_amount, total_recharge_count)"),
-    *(f"{_log(f'recharge_amt_success_{days}d')} * {_recency('least(b_gap, r_gap)', 4)}" for days in _WINDOWS),
-    "double(coalesce(parent_user_id NOT IN ('', '0'), false))",
-)
+    A gap enters as a recency that is 1 today and fades to the 0 of "never", so that gaps longer than any seen in
+    training need no extrapolation. Totals enter as logarithms.
+    """
+    gaps = "b_gap, r_gap, least(b_gap, r_gap), reg_gap, datediff(as_of_date, last_recharge_attempt_day)"
+    recencies = (f"transform(array({gaps}), gap -> coalesce(pow(0.5D, abs(gap) / {days}), 0))" for days in _HALF_LIVES)
+    totals = ", ".join([*_TOTALS, "try_divide(total_recharge_amount, total_recharge_count)"])
+    invited = "double(coalesce(parent_user_id NOT IN ('', '0'), false))"
+    return f"concat({', '.join(recencies)}, transform(array({totals}), total -> {_log('total')}), array({invited}))"
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class Propensity:
         return f"double({self.outcome})"
 
     def fit(self, examples: DataFrame) -> Model:
-        return LogisticRegression(family="binomial", regParam=REGULARISATION, elasticNetParam=0.2, maxIter=40).fit(examples)
+        return LogisticRegression(family="binomial", regParam=REGULARISATION, tol=0.001).fit(examples)
 
     def predict(self, path: str, examples: DataFrame) -> DataFrame:
         scored = LogisticRegressionModel.load(path).transform(examples)
@@ -147,7 +146,7 @@ def examples(task: Task, users: DataFrame, profile: DataFrame, cutoffs: Collecti
         .select(
             "user_id",
             "as_of_date",
-            array_to_vector(F.expr(f"array({', '.join(INPUTS)})")).alias("features"),
+            array_to_vector(F.expr(_inputs())).alias("features"),
             F.expr(f"{task.outcome} AS {task.actual_column}"),
             F.expr(f"{task.label} AS label"),
         )

@@ -43,7 +43,8 @@ def fit_segments(warehouse: Warehouse, players: DataFrame, segments: int = 7) ->
     centres = [[0.0] * len(SEGMENT_INPUTS)]
     if any(row.deviation for row in scaling):
         points = players.select(array_to_vector(F.expr(f"array({', '.join(_coordinates(scaling))})")).alias("features"))
-        model = KMeans(k=segments, maxIter=40, tol=0.005, seed=SEED).fit(points)
+        # The default block solver fails when there are fewer distinct points than segments.
+        model = KMeans(k=segments, maxIter=40, tol=0.005, seed=SEED, solver="row").fit(points)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     spark = warehouse.spark
     tables = {

@@ -117,8 +117,8 @@ def write_odd_tables(folder, seed=1):
     ledger = _ledger(rng)
 
     def contact():
-        phone = rng.choice([*CELLS["phone"], None, '"5550199.0" ', "　5550198\xa0"])
-        return {"mobile_number": phone, "nick_name": rng.choice([None, "", " ", "Ace　"])}
+        phone = rng.choice([*CELLS["phone"], None, '"5550199.0" ', "\u30005550198\xa0"])
+        return {"mobile_number": phone, "nick_name": rng.choice([None, "", " ", "Ace\u3000"])}
 
     contacts = [
         {"user_id": user_id, "store_name": store, "first_seen_at": rng.choice([None, datetime(2026, 1, 1)]), **contact()}

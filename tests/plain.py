@@ -27,7 +27,7 @@ def csv_records(text, delimiter=","):
 def parse_export(file):
     """The file's source and its records of full width, or ``None`` twice."""
     header, *body = csv_records(text_of(file["file_bytes"])) or [[]]
-    header = [name.replace("﻿", "").strip() for name in header]
+    header = [name.replace("\ufeff", "").strip() for name in header]
     if (file["task_variant"] or "").startswith("bet") and header[:11] == BET.headers[1:]:
         day = file["dt"]
         header, body = BET.headers, [[f"{day.year}/{day.month}/{day.day}", *record] for record in body]

@@ -1,11 +1,12 @@
 """Every query that has a SQL statement returns the statement's rows, on realistic and on hostile data."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stakeline.queries import audits, contacts, facts, ingest, jobs, labels, models, reports, sql, streams
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, records, run_sql
 
 QUERIES = {
     name: function
@@ -15,10 +16,25 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' rows. Small queries mostly wait for planning, so a few run at a time."""
+
+    def run(name, data_dir):
+        return records(QUERIES[name](spark, data_dir))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_the_rows_of_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, sql.statement(name))
+def test_query_returns_the_rows_of_its_statement(results, request, name, data):
+    expected = run_sql(request.getfixturevalue(data), sql.statement(name))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, data].result(), expected)

@@ -7,13 +7,15 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from stakeline.clock import business_now, yesterday
+from stakeline.clock import business_now, date_range, yesterday
+from stakeline.functions.dates import on_days
 from stakeline.operators.contacts import LOOKUP_MODES
 from stakeline.operators.overview import with_display_headers
 from stakeline.operators.runs import recent_runs
 from stakeline.parameters import Parameters
 from stakeline.plans import contacts, corrections, history, ingest, rebuild
 from stakeline.plans.bulk_import import bulk_import
+from stakeline.plans.compaction import compact
 from stakeline.plans.daily import DailyOptions, run_daily
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import GateOptions, PublicationRefused, publish
@@ -51,7 +53,7 @@ _OPTIONS = {
     "settings": {"type": _setting, "nargs": "+", "metavar": "KEY=VALUE"},
     "--inbox": {"help": "folder with the day's CSV exports"},
     "--date": {**_DAY, "help": "business day, or last day of a range; yesterday by default"},
-    "--start": {**_DAY, "required": True, "help": "first day of the range"},
+    "--start": {**_DAY, "help": "first day of a range; the last one by default"},
     "--days": {"type": int, "default": corrections.REPLAY_DAYS, "help": "number of load dates to replay"},
     "--sources": {"type": _sources, "help": "comma-separated choice of user, recharge, bet, withdraw and bonus"},
     "--skip-download": {**_FLAG, "help": "work from the day's existing manifest instead of the inbox"},
@@ -150,6 +152,16 @@ def _bootstrap(warehouse: Warehouse, args: Namespace) -> None:
     history.bootstrap(warehouse, as_exports(read_folder(warehouse.spark, args.folder), args.date), business_now())
 
 
+@_command("load", "--inbox", "--start", "--date", "--sources")
+def _load(warehouse: Warehouse, args: Namespace) -> None:
+    """Append the exports of a range of load dates to the raw tables, from an inbox or from the archive."""
+    days, sources, now = date_range(args.start or args.date, args.date), args.sources or SOURCES, business_now()
+    if args.inbox:
+        files = as_exports(read_folder(warehouse.spark, args.inbox), args.date)
+        ingest.archive_exports(warehouse, files.where(on_days("dt", days)), now, sources)
+    ingest.load_days(warehouse, days, now, sources).items.groupBy("source_name", "outcome").count().show()
+
+
 @_command("adopt", "folder")
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     """Start from a folder of Parquet base tables, which stay where they are."""
@@ -185,7 +197,7 @@ def _backtest(warehouse: Warehouse, args: Namespace) -> None:
 @_command("backfill", "--start", "--date")
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the snapshot history for a range of days."""
-    history.backfill_snapshots(warehouse, _stored_mart(warehouse), args.start, args.date)
+    history.backfill_snapshots(warehouse, _stored_mart(warehouse), args.start or args.date, args.date)
 
 
 @_command("catch-up", "--date", "--sources", "--no-freshness-check", "--no-drift-check")
@@ -247,6 +259,12 @@ def _show(warehouse: Warehouse, args: Namespace) -> None:
     (with_display_headers(rows) if args.display_headers else rows).show(args.rows, truncate=False)
 
 
+@_command("compact")
+def _compact(warehouse: Warehouse, _: Namespace) -> None:
+    """Merge the many small folders that frequent loads leave."""
+    log.info("compacted %s", compact(warehouse) or "nothing")
+
+
 @_command("leftovers")
 def _leftovers(warehouse: Warehouse, _: Namespace) -> None:
     """Print the paths that no kept version needs."""

@@ -10,8 +10,10 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from stakeline.operators.codes import map_code
 from stakeline.runtime import union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER, WITHDRAW, Source
 
@@ -32,6 +34,17 @@ _FEEDS = {
 }
 _ORDER_FEEDS = ("recharge", "withdraw")
 
+# The exports that cover whole days: their variant, their feed and how many days.
+_NIGHTLY = [
+    *((f"{feed}_daily", feed, 1) for feed in _FEEDS if feed not in _ORDER_FEEDS),
+    *((f"{feed}_window_{ORDER_OVERLAP_DAYS}d", feed, ORDER_OVERLAP_DAYS) for feed in _ORDER_FEEDS),
+]
+_WEEKLY = [
+    *((f"{feed}_full_weekly", feed, WEEKLY_ORDER_DAYS) for feed in _ORDER_FEEDS),
+    ("user_full_weekly", "user_reg", WEEKLY_USER_DAYS),
+]
+_REPLAYED = [(f"{feed}_daily", feed, 1) for feed in _FEEDS if feed != "user_login"]
+
 
 class ExportWindow(NamedTuple):
     """One export: the records of a feed from ``start`` through ``end``."""
@@ -55,24 +68,19 @@ class ExportWindow(NamedTuple):
         return f"{column} BETWEEN TIMESTAMP_NTZ '{self.start}' AND TIMESTAMP_NTZ '{self.end}'"
 
 
-def _days_ending(day: date, count: int = 1) -> tuple[datetime, datetime]:
+def _days_ending(day: date, count: int) -> tuple[datetime, datetime]:
     return datetime.combine(day - timedelta(days=count - 1), time.min), datetime.combine(day, time(23, 59, 59))
 
 
 def daily_windows(day: date, weekly_full: bool = False) -> list[ExportWindow]:
     """The nightly exports; with ``weekly_full``, Sundays add long windows that sweep up very late changes."""
-    spans = [(f"{feed}_daily", feed, 1) for feed in _FEEDS if feed not in _ORDER_FEEDS]
-    spans += [(f"{feed}_window_{ORDER_OVERLAP_DAYS}d", feed, ORDER_OVERLAP_DAYS) for feed in _ORDER_FEEDS]
-    if weekly_full and day.weekday() == _SUNDAY:
-        spans += [(f"{feed}_full_weekly", feed, WEEKLY_ORDER_DAYS) for feed in _ORDER_FEEDS]
-        spans += [("user_full_weekly", "user_reg", WEEKLY_USER_DAYS)]
+    spans = _NIGHTLY + _WEEKLY if weekly_full and day.weekday() == _SUNDAY else _NIGHTLY
     return [ExportWindow("daily", variant, feed, *_days_ending(day, days)) for variant, feed, days in spans]
 
 
 def replay_windows(day: date) -> list[ExportWindow]:
     """One day of a replay. Neighbouring days are replayed too, and past logins cannot be asked for."""
-    feeds = [feed for feed in _FEEDS if feed != "user_login"]
-    return [ExportWindow("replay", f"{feed}_daily", feed, *_days_ending(day)) for feed in feeds]
+    return [ExportWindow("replay", variant, feed, *_days_ending(day, days)) for variant, feed, days in _REPLAYED]
 
 
 def realtime_windows(now: datetime, minutes: int = SLICE_MINUTES) -> list[ExportWindow]:
@@ -85,6 +93,14 @@ def backfill_windows(first: date, last: date) -> list[ExportWindow]:
     return [ExportWindow("backfill", "user_reg_backfill", "user_reg", *_days_ending(last, (last - first).days + 1))]
 
 
+def requested_window(variant: Column, dt: Column) -> dict[str, Column]:
+    """The ``window_start`` and ``window_end`` that a kind of export implies; null unless it covers whole days."""
+    lengths = {name: days for name, _, days in _NIGHTLY + _WEEKLY + _REPLAYED}
+    days = map_code(F.substring_index(variant, "__", 1), lengths)
+    last_second = F.date_add(dt, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
+    return {"window_start": F.date_sub(dt, days - 1).cast("timestamp_ntz"), "window_end": F.when(days > 0, last_second)}
+
+
 def extract_windows(facts: Mapping[Source, DataFrame], windows: Sequence[ExportWindow]) -> DataFrame:
     """One row per window and record in it, from a single pass over each source."""
 

@@ -66,6 +66,13 @@ def amount_measure(source: Source) -> str:
     return next(name for name in measures_of(source) if MEASURES[name].amount)
 
 
+def measured_columns(facts: DataFrame, source: Source) -> DataFrame:
+    """Just the columns of a fact table that its measures read."""
+    measures = [MEASURES[name] for name in measures_of(source)]
+    status = ["status_raw"] if any(measure.status for measure in measures) else []
+    return facts.select(*PROFILE_KEY, *status, *(measure.amount for measure in measures if measure.amount))
+
+
 def _total(term: str, name: str) -> Column:
     return F.expr(f"coalesce(sum({term}), 0) AS {name}")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.runtime import literal_table, run_together
-from stakeline.sources.loose_csv import align_by_name, infer_columns, well_formed_records
+from stakeline.sources.loose_csv import align_by_name, infer_columns
 from stakeline.sources.warehouse import Warehouse
 
 _REPORT = """folder_name string, column_name string, inferred_type string,
@@ -28,17 +28,16 @@ def bulk_import(warehouse: Warehouse, files: DataFrame, prefix: str = "") -> Dat
     segments = F.split(F.substr("file_path", F.lit(len(prefix) + 1)), "/")
     path = F.col("file_path")
     in_folders = files.where(path.startswith(prefix) & path.endswith(".csv") & (F.size(segments) == 2))
-    records = well_formed_records(in_folders.select(path, F.get(segments, 0).alias("folder_name"), "file_bytes"))
 
     # Only the schemas are collected: one row per folder and column.
     schemas: dict[str, dict[str, str]] = defaultdict(dict)
-    columns = infer_columns(records, "folder_name").collect()
+    columns = infer_columns(in_folders.withColumn("folder_name", F.get(segments, 0)), "folder_name").collect()
     for column in sorted(columns, key=lambda column: (column.position, column.column_name)):
         schemas[column.folder_name][column.column_name] = column.inferred_type
 
     def load(folder: str, types: dict[str, str]) -> list[tuple]:
-        own_records = records.where(path.startswith(f"{prefix}{folder}/"))
-        table = warehouse.replace(table_name(folder), align_by_name(own_records, types))
+        own_files = in_folders.where(path.startswith(f"{prefix}{folder}/"))
+        table = warehouse.replace(table_name(folder), align_by_name(own_files, types))
         numbered = table.toDF(*(f"column_{position}" for position in range(len(types))))
         rows, *filled = numbered.agg(F.count("*"), *map(F.count, numbered.columns)).first()
         return [(folder, name, types[name], count, rows, len(types)) for name, count in zip(types, filled)]

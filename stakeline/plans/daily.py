@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now
 from stakeline.functions.dates import day_literal
+from stakeline.operators.export_windows import requested_window
 from stakeline.plans.contacts import sync_missing_phones
 from stakeline.plans.incremental import load_and_merge
 from stakeline.plans.ingest import NoExportsError, archive_exports, load_items, read_manifests
@@ -57,14 +58,17 @@ class DailyOptions:
 
 
 def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
-    """Which kinds of export came, for the run's finish event."""
-    kinds = items.groupBy("source_name", "task_variant").count().collect()
+    """Which kinds of export came and what they cover, for the run's finish event."""
+    windowed = items.withColumns(requested_window(F.col("task_variant"), F.col("dt")))
+    kinds = sorted(windowed.groupBy("source_name", "task_variant", "window_start", "window_end").count().collect())
     delivered = sorted({kind.source_name for kind in kinds})
     return {
         "source_success": delivered,
         "source_fail": {name: "no_export" for name in names_of(options.sources) if name not in delivered},
-        "task_variant_success": [dict(zip(("source", "variant", "files"), kind)) for kind in sorted(kinds)],
+        "task_variant_success": [kind.asDict() for kind in kinds],
         "task_variant_fail": [],
+        "window_start": min((kind.window_start for kind in kinds if kind.window_start), default=""),
+        "window_end": max((kind.window_end for kind in kinds if kind.window_end), default=""),
     }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days
-from stakeline.operators.facts import current_facts, facts_from_raw
+from stakeline.operators.facts import current_facts, facts_from_raw, identified
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
@@ -39,41 +39,44 @@ def merge_records(warehouse: Warehouse, source: Source, raw: DataFrame) -> Touch
         return distinct_days(warehouse.replace(table, facts_from_raw(raw, source), "biz_date"), "biz_date")
 
     with scratch(warehouse.spark) as keep:
-        incoming = keep(facts_from_raw(raw, source))
-        dated = incoming.select("biz_date")
-        if "biz_date" not in source.key:
-            # A new version may move its order to another day, which must then lose the old version.
-            dated = dated.union(warehouse.read(table).join(incoming, list(source.key), "left_semi").select("biz_date"))
+        if "biz_date" in source.key:
+            incoming = identified(stage(raw, source), source)
+            dated = incoming
+        else:
+            # A new version may move its order to another day, which must then lose the old version. Storing the
+            # versions first tells Spark their size, so that a few of them are looked up without shuffling the facts.
+            incoming = keep(facts_from_raw(raw, source))
+            dated = incoming.unionByName(warehouse.read(table).join(incoming, list(source.key), "left_semi"))
         if days := distinct_days(dated, "biz_date"):
             merged = current_facts(warehouse.read(table, days).unionByName(incoming), source)
             warehouse.replace_days(table, merged, "biz_date", days)
         return days
 
 
-def merge_bonus(warehouse: Warehouse, raw: DataFrame, entries: DataFrame) -> TouchedDays:
+def merge_bonus(warehouse: Warehouse, increment: Increment) -> TouchedDays:
     """Take in bonus rows and ledger entries in either order and return the business days that were rewritten.
 
     All rows are kept, as a later entry may make their file the one that counts. The claims of each affected load date
     are then chosen afresh, which withdraws those of a displaced file.
     """
-    table = BONUS.fact_table
-    entries = entries.where(F.col("source_name") == BONUS.name)
+    spark, table = warehouse.spark, BONUS.fact_table
+    raw = increment.rows.get(BONUS) or empty_table(spark, BONUS.raw_table)
+    entries = (increment.ledger or empty_table(spark, LEDGER)).where(F.col("source_name") == BONUS.name)
     load_dates = distinct_days(raw.select("dt").union(entries.select("dt")), "dt")
     if not load_dates and warehouse.has(table):
         return set()
 
     with warehouse.transaction():
-        appends = [
-            partial(append_delivery, warehouse, BONUS, raw.dropDuplicates(["row_id"]), load_dates),
-            partial(append_ledger, warehouse, entries.dropDuplicates(FILE_KEY)),
-        ]
-        run_together(warehouse.spark, appends)
+        if not increment.is_stored:
+            keep_rows = partial(append_delivery, warehouse, BONUS, raw.dropDuplicates(["row_id"]), load_dates)
+            run_together(spark, [keep_rows, partial(append_ledger, warehouse, entries.dropDuplicates(FILE_KEY))])
         claims = stage_bonus(warehouse.read(BONUS.raw_table, load_dates), warehouse.read(LEDGER))
         if not warehouse.has(table):
             return distinct_days(warehouse.replace(table, claims, "biz_date"), "biz_date")
         reloaded = on_days("dt", load_dates)
         days = distinct_days(claims.unionByName(warehouse.read(table).where(reloaded)), "biz_date")
-        warehouse.replace_days(table, claims.unionByName(warehouse.read(table, days).where(~reloaded)), "biz_date", days)
+        unaffected = warehouse.read(table, days).where(~reloaded)
+        warehouse.replace_days(table, claims.unionByName(unaffected), "biz_date", days)
     return days
 
 
@@ -99,12 +102,11 @@ def apply_increment(warehouse: Warehouse, increment: Increment) -> None:
     spark = warehouse.spark
 
     def merge(source: Source) -> TouchedDays:
-        raw = increment.rows.get(source) or empty_table(spark, source.raw_table)
         if source == BONUS:
-            return merge_bonus(warehouse, raw, increment.ledger or empty_table(spark, LEDGER))
+            return merge_bonus(warehouse, increment)
         if source not in increment.rows and warehouse.has(source.fact_table):
             return set()
-        return merge_records(warehouse, source, raw)
+        return merge_records(warehouse, source, increment.rows.get(source) or empty_table(spark, source.raw_table))
 
     merges = [partial(merge, source) for source in ACTIVITY_SOURCES]
     if USER in increment.rows:
@@ -123,6 +125,6 @@ def load_and_merge(warehouse: Warehouse, items: DataFrame, now: datetime, keep:
         jobs = [partial(apply_increment, warehouse, load.increment)]
         for source, rows in load.increment.rows.items():
             if source.key:
-                jobs.append(partial(warehouse.append, source.staged_table, stage(rows, source)))
+                jobs.append(partial(warehouse.append, source.staged_table, stage(rows, source), "dt"))
         run_together(warehouse.spark, jobs)
     return load

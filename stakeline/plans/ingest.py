@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days, time_literal
+from stakeline.operators.export_windows import requested_window
 from stakeline.operators.ranking import with_running_totals
 from stakeline.runtime import Keep, distinct_days, literal_table, materialize, run_together, scratch, union_all
 from stakeline.sources.archive import fetch_files, store_files
@@ -37,10 +38,14 @@ class NoExportsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Increment:
-    """Raw rows per source, and ledger entries, that are new to the derived tables."""
+    """Raw rows per source, and ledger entries, that are new to the derived tables.
+
+    ``is_stored`` says that the warehouse's own raw tables and ledger hold them already.
+    """
 
     rows: Mapping[Source, DataFrame]
     ledger: DataFrame | None = None
+    is_stored: bool = False
 
 
 @dataclass(frozen=True)
@@ -135,11 +140,9 @@ def _append_rows(
 
 
 def _append_ledger_entries(warehouse: Warehouse, loaded: DataFrame, start: datetime) -> DataFrame:
-    unknown_time = F.lit(None).cast("timestamp_ntz")
     entries = loaded.withColumns(
         {
-            "window_start": unknown_time,
-            "window_end": unknown_time,
+            **requested_window(F.col("task_variant"), F.col("dt")),
             "created_at": time_literal(start),
             "inserted_at": F.timestamp_add("MICROSECOND", "item_no", time_literal(start)),
         }
@@ -176,7 +179,7 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
             "row_id": last_row_id + max(volume.rows_so_far for volume in volumes),
             "load_time": (start + timedelta(microseconds=max(volume.item_no for volume in volumes))).isoformat(),
         }
-    return Load(planned, Increment(dict(zip(sources, rows)), entries))
+    return Load(planned, Increment(dict(zip(sources, rows)), entries, is_stored=True))
 
 
 def load_days(warehouse: Warehouse, days: Sequence[date], now: datetime, sources: Sequence[Source] = SOURCES) -> Load:

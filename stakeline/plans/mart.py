@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,16 @@ from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, RECHARGE, US
 from stakeline.sources.tables import LEDGER, PROFILE, Tables
 
 
+@dataclass(frozen=True)
 class Mart:
-    """Lazy plans over raw tables. Nothing is stored, and Spark reads only the tables and columns that are used."""
+    """Lazy plans over raw tables. Nothing is stored, and Spark reads only the tables and columns that are used.
 
-    def __init__(self, tables: Tables, parameters: Parameters = SHIPPED):
-        self.tables = tables
-        self.parameters = parameters
+    ``known_facts`` are fact tables that are at hand already and need not be derived again.
+    """
+
+    tables: Tables
+    parameters: Parameters = SHIPPED
+    known_facts: Mapping[Source, DataFrame] = field(default_factory=dict)
 
     def raw(self, source: Source) -> DataFrame:
         return self.tables.read(source.raw_table)
@@ -36,6 +41,8 @@ class Mart:
         return stage_bonus(self.raw(BONUS), self.ledger()) if source == BONUS else stage(self.raw(source), source)
 
     def fact(self, source: Source) -> DataFrame:
+        if source in self.known_facts:
+            return self.known_facts[source]
         return self.staged(BONUS) if source == BONUS else facts_from_raw(self.raw(source), source)
 
     def facts(self, sources: Iterable[Source]) -> dict[Source, DataFrame]:

@@ -22,17 +22,14 @@ from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, SOURCES, Source
 from stakeline.sources.tables import FEATURES, OVERVIEW, PROFILE, SNAPSHOTS, STATE, THRESHOLDS
 from stakeline.sources.warehouse import Warehouse
 
-# Spark gives a scan task at least this many bytes, however much parsing they take.
-_SMALLEST_SCAN_BYTES = 4 * 2**20
 _WORTH_SPREADING_BYTES = 2**20
 
 
 def _raw_on_all_cores(warehouse: Warehouse, source: Source) -> DataFrame:
-    """The raw table, shuffled only if it is too small for its scan to keep half of the cores busy."""
+    """The raw table, shuffled only if its scan would leave most cores idle while a few do all the parsing."""
     raw, cores = warehouse.read(source.raw_table), warehouse.spark.sparkContext.defaultParallelism
-    exceeds = partial(warehouse.is_larger_than, source.raw_table)
-    if exceeds(_WORTH_SPREADING_BYTES) and not exceeds(cores * _SMALLEST_SCAN_BYTES // 2):
-        return raw.repartition(cores, "row_id")
+    if warehouse.is_larger_than(source.raw_table, _WORTH_SPREADING_BYTES) and 4 * raw.rdd.getNumPartitions() <= cores:
+        return raw.repartition(cores, source.record_id)
     return raw
 
 
@@ -40,8 +37,8 @@ def _rebuild_source(warehouse: Warehouse, source: Source) -> None:
     if source == BONUS:
         facts = Mart(warehouse).fact(BONUS)
     else:
-        staged = warehouse.replace(source.staged_table, stage(_raw_on_all_cores(warehouse, source), source))
-        facts = current_facts(staged, source)
+        staged = stage(_raw_on_all_cores(warehouse, source), source)
+        facts = current_facts(warehouse.replace(source.staged_table, staged, "dt", rebalance=False), source)
     warehouse.replace(source.fact_table, facts, "biz_date" if source in ACTIVITY_SOURCES else None)
 
 

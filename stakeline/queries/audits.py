@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.clock import date_range
 from stakeline.functions.money import money_as_double
 from stakeline.operators import gates
+from stakeline.operators.profile import daily_profile, measured_columns
 from stakeline.queries.common import AS_OF, FIRST_LOAD, new_warehouse, open_mart
 from stakeline.reports import loads
+from stakeline.runtime import materialize, run_together
 from stakeline.sources.layouts import ACTIVITY_SOURCES, ORDER_SOURCES, USER
 from stakeline.sources.tables import PROFILE
 
 
 def reconcile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily profile and compare it with the facts, per source and business day."""
-    mart = open_mart(spark, data_dir)
-    stored = new_warehouse(spark, data_dir).replace(PROFILE, mart.profile(), "biz_date")
-    return money_as_double(loads.reconcile_profile(mart.facts(ACTIVITY_SOURCES), stored))
+    mart, warehouse = open_mart(spark, data_dir), new_warehouse(spark, data_dir)
+    narrow = [partial(materialize, measured_columns(mart.fact(source), source)) for source in ACTIVITY_SOURCES]
+    facts = dict(zip(ACTIVITY_SOURCES, run_together(spark, narrow)))
+    stored = warehouse.replace(PROFILE, daily_profile(facts), "biz_date")
+    return money_as_double(loads.reconcile_profile(facts, stored))
 
 
 def status_drift(spark: SparkSession, data_dir: str, first: date = FIRST_LOAD, last: date = AS_OF) -> DataFrame:

@@ -22,7 +22,7 @@ from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, LOADED_TABLES, NOW,
 from stakeline.reports.states import replay_effects
 from stakeline.runtime import literal_table, materialize
 from stakeline.sources import tables
-from stakeline.sources.layouts import USER, Source
+from stakeline.sources.layouts import SOURCES, USER, Source
 from stakeline.sources.tables import OVERVIEW, RUN_EVENTS, RUN_LEDGER, SNAPSHOTS, TableFolder, empty_table
 from stakeline.sources.warehouse import Warehouse
 
@@ -67,10 +67,11 @@ def weekly_replay(
     warehouse, target = new_warehouse(spark, data_dir, LOADED_TABLES), new_target(spark)
     adopt_tables(warehouse, folder, [source.raw_table for source in sources], f"NOT ({replayed})")
 
-    before = Mart(warehouse).overview([end])
+    facts_before = Mart(warehouse).facts(sources)
     delivery = {source: folder.read(source.raw_table).where(replayed) for source in sources}
     corrections.replay_rows(warehouse, target, delivery, end, days, sources)
-    return replay_effects(target.read(OVERVIEW), before)
+    before = Mart(warehouse, known_facts=StoredMart(warehouse).facts(SOURCES) | facts_before)
+    return replay_effects(target.read(OVERVIEW), before.overview([end]))
 
 
 def user_full_backfill(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:

@@ -5,6 +5,7 @@ Spark has no writer for plain files under chosen names, so these two steps use A
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import sys
 from collections.abc import Iterator
@@ -50,9 +51,11 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     file_system, base = _open(root)
     for batch in batches:
         contents, held = [], 0
-        for done, archived_path in enumerate(batch["archived_path"].to_pylist(), start=1):
-            with file_system.open_input_stream(f"{base}/{archived_path}", compression=None) as stream:
+        for done, item in enumerate(batch.select(["archived_path", "file_hash"]).to_pylist(), start=1):
+            with file_system.open_input_stream(f"{base}/{item['archived_path']}", compression=None) as stream:
                 contents.append(stream.read())
+            if hashlib.sha256(contents[-1]).hexdigest() != item["file_hash"]:
+                raise ValueError(f"{item['archived_path']} is not the file that its manifest describes")
             held += len(contents[-1])
             if held >= FETCH_BATCH_BYTES or done == batch.num_rows:
                 items = batch.slice(done - len(contents), len(contents))
@@ -66,5 +69,5 @@ def store_files(items: DataFrame, root: str) -> DataFrame:
 
 
 def fetch_files(items: DataFrame, root: str) -> DataFrame:
-    """The items with the ``file_bytes`` found at ``root/archived_path``."""
+    """The items with the ``file_bytes`` found at ``root/archived_path``, which must match their ``file_hash``."""
     return items.mapInArrow(partial(_fetch, root), StructType([*items.schema, StructField("file_bytes", BinaryType())]))

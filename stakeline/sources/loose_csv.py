@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.delimited import decode_text, header_names, split_cells, split_records
@@ -19,45 +19,48 @@ _TYPES = {
 }
 
 
-def well_formed_records(files: DataFrame) -> DataFrame:
-    """Replace each file's bytes by its records of full width, as ``(header, cells, is_header)``."""
+def _records(files: DataFrame, layout: Column) -> DataFrame:
+    """Each file's records of full width as ``cells``, with a ``layout`` worked out once per file from its ``header``."""
     kept = [name for name in files.columns if name != "file_bytes"]
-    texts = files.select(*kept, decode_text(F.col("file_bytes")).alias("text"))
-    records = texts.withColumn("header", header_names(F.col("text"))).select(
-        *kept, "header", F.posexplode(split_records(F.col("text"))).alias("position", "record")
+    headed = files.withColumn("text", decode_text(F.col("file_bytes"))).withColumn("header", header_names(F.col("text")))
+    records = headed.withColumns({"layout": layout, "width": F.size("header")}).select(
+        *kept, "layout", "width", F.posexplode(split_records(F.col("text"))).alias("position", "record")
     )
     split = records.withColumn("split", split_cells(F.col("record")))
-    full_width = F.expr("explode(CASE WHEN size(split) = size(header) THEN array(split) END) AS cells")
-    return split.select(*kept, "header", full_width, F.expr("position = 0 AS is_header"))
+    # A generator instead of a filter, which Spark would answer by splitting each record a second time.
+    full_width = "explode(CASE WHEN size(split) = width THEN array(split) END) AS cells"
+    return split.selectExpr(*kept, "layout", full_width, "position = 0 AS is_header")
 
 
-def infer_columns(records: DataFrame, table_key: str) -> DataFrame:
+def infer_columns(files: DataFrame, table_key: str) -> DataFrame:
     """``(table_key, column_name, position, inferred_type)`` with the narrowest type that holds every value."""
-    cells = records.selectExpr(table_key, "header", "is_header", "posexplode(cells) AS (position, cell)")
-    values = cells.where("array_position(header, header[position]) = position + 1").selectExpr(
-        table_key, "header[position] AS column_name", "position", "IF(is_header OR cell = '', NULL, cell) AS value"
+    first_of_each_name = F.expr("transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))")
+    cells = _records(files, first_of_each_name).selectExpr("*", "posexplode(cells) AS (position, cell)")
+    values = cells.selectExpr(
+        table_key, "layout[position] AS column_name", "position", "IF(is_header OR cell = '', NULL, cell) AS value"
     )
     choices = " ".join(
         rf"""WHEN bool_and(value RLIKE r'^{pattern}\z' AND try_cast(value AS {name}) IS NOT NULL)
                   FILTER (WHERE value IS NOT NULL) THEN '{name}'"""
         for name, pattern in _TYPES.items()
     )
-    return values.groupBy(table_key, "column_name").agg(
-        F.min("position").alias("position"), F.expr(f"CASE {choices} ELSE 'string' END AS inferred_type")
+    return (
+        values.where("column_name IS NOT NULL")
+        .groupBy(table_key, "column_name")
+        .agg(F.min("position").alias("position"), F.expr(f"CASE {choices} ELSE 'string' END AS inferred_type"))
     )
 
 
-def align_by_name(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The data records as one typed table, null where a file lacks a column or a cell is empty.
+def align_by_name(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The files' data records as one typed table, null where a file lacks a column or a cell is empty.
 
     A name that is empty, or differs from an earlier one only by case, gets a suffix so that Parquet accepts it.
     """
     columns, taken = [], {""}
-    for name, data_type in types.items():
-        stored_name = name
-        while stored_name.lower() in taken:
-            stored_name += "_"
-        taken.add(stored_name.lower())
-        cell = F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-        columns.append(F.nullif(cell, F.lit("")).cast(data_type).alias(stored_name))
-    return records.where("NOT is_header").select(*columns)
+    for number, (name, data_type) in enumerate(types.items()):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(F.expr(f"CAST(nullif(get(cells, layout[{number}]), '') AS {data_type})").alias(name))
+    places = F.transform(F.lit(list(types)), lambda name: F.array_position("header", name).cast("int") - 1)
+    return _records(files, places).where("NOT is_header").select(*columns)

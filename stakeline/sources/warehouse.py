@@ -124,6 +124,13 @@ class Warehouse:
                 found[_key_day(key)].append(folder.path)
         return dict(found)
 
+    def day_column(self, name: str) -> str | None:
+        return self._tables[name].day_column
+
+    def plain_folders(self, name: str) -> list[str]:
+        """The table's folders that are not partitioned by day."""
+        return [folder.path for folder in self._folders(name) if not folder.partitioned]
+
     def is_larger_than(self, name: str, size_in_bytes: int) -> bool:
         sizes = (self._storage.size(folder.path) for folder in self._folders(name))
         return any(total > size_in_bytes for total in accumulate(sizes))
@@ -153,10 +160,10 @@ class Warehouse:
             schema = StructType.fromDDL(SCHEMAS[name]).jsonValue()
             self._set(name, _Table(schema, day_column=day_column, folders=[_Folder(path, where=where)]))
 
-    def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return it read back."""
+    def replace(self, name: str, rows: DataFrame, day_column: str | None = None, rebalance: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table and return it read back. Rows that come day by day need no ``rebalance``."""
         with self.transaction():
-            folder = self._write(name, rows, day_column if self._partition_days else None)
+            folder = self._write(name, rows, day_column if self._partition_days else None, rebalance=rebalance)
             self._set(name, _Table(rows.schema.jsonValue(), day_column=day_column, folders=[folder]))
         return self.read(name)
 
@@ -180,7 +187,7 @@ class Warehouse:
     ) -> None:
         """Make the ``rows`` of ``days`` those days' content, even if there are none. Other days stay untouched."""
         keys = _day_keys(days)
-        crowded = sum(not folder.partitioned for folder in self._folders(name)) >= MAX_PLAIN_FOLDERS
+        crowded = len(self.plain_folders(name)) >= MAX_PLAIN_FOLDERS
         partition_by = day_column if always_partition or self._partition_days or crowded else None
         with self.transaction():
             table = self._tables.get(name) or _Table(rows.schema.jsonValue(), file_format, day_column)

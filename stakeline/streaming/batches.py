@@ -8,20 +8,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from stakeline.runtime import Keep, run_together, scratch, shared_folder, union_all
-from stakeline.sources.tables import SCHEMAS, TableFolder
+from stakeline.sources.tables import TableFolder
 from stakeline.sources.warehouse import Warehouse
 
 HALF_HOURLY = "30 minutes"
 REPLAY_BATCHES = 3
 
+_SMALLEST_FILE_BYTES = 256 * 2**10
+
 
 def start_stream(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Keep], None], every: str | None
@@ -41,27 +43,33 @@ def start_stream(
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """One stream of several base tables' rows, so that they share batches and a single checkpoint."""
-    return union_all(stream.withColumn("table_name", F.lit(name)) for name, stream in streams.items())
+    """One stream of several tables' rows, a struct column per table, so that they share batches and a checkpoint."""
+    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
 
 
-def rows_of(batch: DataFrame, name: str) -> DataFrame:
-    """One table's rows of an interleaved batch."""
-    return batch.where(F.col("table_name") == name).selectExpr(*StructType.fromDDL(SCHEMAS[name]).names)
+@contextmanager
+def separated(batch: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The rows of an interleaved batch by table. The batch is read once and cached until the block ends."""
+    batch.persist()
+    try:
+        yield {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns}
+    finally:
+        batch.unpersist()
 
 
 def replay_table(folder: TableFolder, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for running history through a streaming job.
 
-    A batch is a number of files. A table with too few of them is first copied, row for row, into enough.
+    A batch is a number of files. A table with too few to keep the cores busy is first copied, row for row, into more.
     """
     spark, path, table = folder.spark, folder.path(name), folder.read(name)
+    tasks = min(folder.size([name]) // (batches * _SMALLEST_FILE_BYTES) + 1, spark.sparkContext.defaultParallelism)
     file_count = len(table.inputFiles())
-    if file_count < max(batches, 2):
+    if file_count < max(batches * tasks, 2):
         path = shared_folder(spark, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * tasks))).parquet(path)
         file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files_per_batch = max(1, file_count // batches)
+    files_per_batch = math.ceil(file_count / batches) if file_count >= 2 * batches else 1
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

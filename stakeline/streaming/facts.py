@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.operators.profile import daily_totals
 from stakeline.plans.incremental import TouchedDays, merge_bonus, merge_records
+from stakeline.plans.ingest import Increment
 from stakeline.reports.games import bonus_totals
 from stakeline.reports.payments import payment_windows
 from stakeline.runtime import Keep
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, Source
 from stakeline.sources.tables import LEDGER
 from stakeline.sources.warehouse import Warehouse
-from stakeline.streaming.batches import interleave, rows_of, start_stream
+from stakeline.streaming.batches import interleave, separated, start_stream
 
 BET_TOTALS = "bet_totals"
 BONUS_TOTALS = "bonus_totals"
@@ -65,10 +66,9 @@ def stream_bonus_totals(
 ) -> StreamingQuery:
     """Keep daily bonus totals current while newer slices, and at last the full-day file, displace earlier files."""
 
-    def handle(batch: DataFrame, keep: Keep) -> None:
-        batch = keep(batch)
-        with warehouse.transaction():
-            days = merge_bonus(warehouse, rows_of(batch, BONUS.raw_table), rows_of(batch, LEDGER))
+    def handle(batch: DataFrame, _: Keep) -> None:
+        with separated(batch) as arrived, warehouse.transaction():
+            days = merge_bonus(warehouse, Increment({BONUS: arrived[BONUS.raw_table]}, arrived[LEDGER]))
             _refresh_totals(warehouse, BONUS_TOTALS, BONUS, days, bonus_totals)
 
     return start_stream(interleave({BONUS.raw_table: raw, LEDGER: ledger}), warehouse, BONUS_TOTALS, handle, every)

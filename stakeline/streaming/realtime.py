@@ -19,7 +19,7 @@ from stakeline.runtime import Keep
 from stakeline.sources.layouts import SOURCES
 from stakeline.sources.tables import LEDGER
 from stakeline.sources.warehouse import Warehouse
-from stakeline.streaming.batches import HALF_HOURLY, interleave, rows_of, start_stream
+from stakeline.streaming.batches import HALF_HOURLY, interleave, separated, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +56,10 @@ def refresh_from_tables(
 ) -> StreamingQuery:
     """Follow the five raw tables and the ledger, given as streams by table name, and relabel as of today."""
 
-    def handle(batch: DataFrame, keep: Keep) -> None:
-        batch = keep(batch)
-        rows = {source: rows_of(batch, source.raw_table) for source in SOURCES}
-        apply_increment(warehouse, Increment(rows, rows_of(batch, LEDGER)))
+    def handle(batch: DataFrame, _: Keep) -> None:
+        with separated(batch) as arrived:
+            rows = {source: arrived[source.raw_table] for source in SOURCES}
+            apply_increment(warehouse, Increment(rows, arrived[LEDGER]))
         _relabel_and_publish(warehouse, target, schedule)
 
     return start_stream(interleave(streams), warehouse, "refresh_from_tables", handle, schedule.every)

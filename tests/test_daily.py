@@ -74,6 +74,8 @@ def test_a_stopped_run_publishes_nothing_and_its_restart_loads_nothing_twice(spa
     assert by("threshold_key", warehouse.read(tables.THRESHOLDS), "threshold_value") == SHIPPED_THRESHOLDS
     assert target.table_names() == [tables.OVERVIEW, tables.SNAPSHOTS]
     assert outcomes(warehouse) == [("FAILED", "rebuild"), ("SUCCESS", None)]
+    run = refresh_run_ledger(warehouse).first()
+    assert (str(run.window_start), str(run.window_end), run.variants_ok) == (f"{ago(3)} 00:00:00", f"{ago(1)} 23:59:59", 2)
 
 
 def test_incremental_runs_equal_a_rebuild(warehouse, target, files):

@@ -127,6 +127,15 @@ def test_the_archive_holds_the_files_and_is_never_overwritten(spark, warehouse,
     assert_same_rows(ingest.read_manifests(warehouse), items)
 
 
+def test_an_archived_file_that_was_changed_is_not_loaded(spark, warehouse):
+    ingest.archive_exports(warehouse, export_files(spark, export("a.csv", csv_bytes(USER, [user("1")]))), NOW)
+    (archived,) = Path(warehouse.root.removeprefix("file:")).glob("raw_files/*/*/*")
+    archived.write_bytes(csv_bytes(USER, [user("2")]))
+    with pytest.raises(Exception, match="not the file that its manifest describes"):
+        ingest.load_days(warehouse, [D], NOW)
+    assert not warehouse.has(LEDGER)
+
+
 def test_a_delivery_without_exports_is_refused(spark, warehouse):
     with pytest.raises(ingest.NoExportsError):
         bootstrap(warehouse, export_files(spark, export("notes.csv", b"a,b")), NOW)

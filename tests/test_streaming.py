@@ -12,10 +12,26 @@ from stakeline.queries import streams
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, SOURCES, USER
 from stakeline.sources.tables import EXPORT_FILES, LEDGER, OVERVIEW, SCHEMAS, SNAPSHOTS, STATE, TableFolder
 from stakeline.streaming import facts
-from stakeline.streaming.batches import replay_table
+from stakeline.streaming.batches import REPLAY_BATCHES, replay_table, start_stream
 from stakeline.streaming.realtime import Schedule, refresh_from_exports
 from tests import plain
-from tests.support import D, ago, bet, by, claim, csv_bytes, deposit, entry, export, noon, read_rows, table, user
+from tests.support import (
+    D,
+    ago,
+    assert_same_rows,
+    bet,
+    by,
+    claim,
+    csv_bytes,
+    deposit,
+    entry,
+    export,
+    noon,
+    read_rows,
+    records,
+    table,
+    user,
+)
 
 
 class Landing:
@@ -38,10 +54,10 @@ def landing(spark, tmp_path):
 
 
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, warehouse, tiny_data):
-    query = facts.stream_facts(warehouse, BET, replay_table(TableFolder(spark, tiny_data), BET.raw_table, batches=2))
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) == 2 and sum(sizes) == len(read_rows(tiny_data, BET.raw_table))
+    stream, batches = replay_table(TableFolder(spark, tiny_data), BET.raw_table), []
+    start_stream(stream, warehouse, "any", lambda batch, _: batches.append(records(batch)), None).awaitTermination()
+    assert len(batches) == REPLAY_BATCHES
+    assert_same_rows(sum(batches, []), read_rows(tiny_data, BET.raw_table))
 
 
 def test_a_late_correction_revises_its_window_and_an_emptied_window_goes(warehouse, landing):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stakeline.plans.compaction import compact
 from stakeline.runtime import literal_table, materialize, scratch, shared_folder
 from stakeline.sources.storage import Storage
 from stakeline.sources.tables import LEDGER
@@ -87,6 +88,17 @@ def test_a_run_removes_its_own_expired_versions_and_only_reports_those_of_others
     assert warehouse.read("t").first().value == 4
 
 
+@pytest.mark.parametrize("partition_days", [True, False])
+def test_compaction_merges_folders_and_keeps_the_rows(spark, tmp_path, partition_days):
+    warehouse = Warehouse(spark, tmp_path, partition_days)
+    warehouse.replace("tidy", daily(spark, {D: 0}))
+    for day, value in [(ago(1), 0), (D, 1), (D, 1), (D, 2)]:
+        warehouse.append("t", daily(spark, {day: value}), "day")
+    assert compact(warehouse, max_folders=2) == ["t"]
+    assert sorted(warehouse.read("t").collect()) == [(ago(1), 0), (D, 1), (D, 1), (D, 2)]
+    assert len(warehouse.read("t", [D]).inputFiles()) == 1
+
+
 def test_storage_never_removes_a_path_that_it_was_given(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     storage.discard(storage.root)

@@ -143,7 +143,8 @@ def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Load re-exports of past days, rebuild once and publish."""
     files = as_exports(read_folder(warehouse.spark, args.folder), args.date)
     sources = args.sources or corrections.REPLAY_SOURCES
-    corrections.replay_exports(warehouse, _target(warehouse, args), files, args.date, business_now(), args.days, sources)
+    target = _target(warehouse, args)
+    corrections.replay_exports(warehouse, target, files, args.date, business_now(), args.days, sources)
 
 
 @_command("bootstrap", "folder", "--date")

@@ -21,9 +21,5 @@ def exact_sum(amount: str, where: str | None = None) -> Column:
 
 def money_as_double(rows: DataFrame) -> DataFrame:
     """Show every decimal column as a double. Call it last, once nothing more is added up."""
-    return rows.selectExpr(
-        *(
-            f"double(`{field.name}`) AS `{field.name}`" if isinstance(field.dataType, DecimalType) else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.expressions import aliased, struct_of
 from stakeline.functions.money import exact_sum
-from stakeline.operators.features import aliased
 from stakeline.reports.networks import account_details
 from stakeline.runtime import Keep, materialize, scratch
 
@@ -58,13 +58,14 @@ def unusual_accounts(user_versions: DataFrame, profile: DataFrame, flag_score: f
     by the very accounts being looked for. The score is the length of the vector of excesses, so several mild oddities
     add up. It is a reason for a person to look at an account, not a verdict.
     """
+    amounts = [F.greatest(exact_sum(column), F.lit(0)).cast("double").alias(name) for name, column in _AMOUNTS.items()]
     totals = (
         profile.groupBy("user_id")
         .agg(
             F.count("biz_date").alias("active_days"),
             F.sum("bet_cnt").alias("bets"),
             F.sum("bonus_cnt").alias("claims"),
-            *(F.greatest(exact_sum(measure), F.lit(0)).cast("double").alias(name) for name, measure in _AMOUNTS.items()),
+            *amounts,
         )
         .where("active_days > 0")
     )
@@ -78,7 +79,7 @@ def unusual_accounts(user_versions: DataFrame, profile: DataFrame, flag_score: f
         median, high = found or (0.0, 0.0)
         excesses[name] = f"greatest(({signal} - ({median}D)) / {max((high - median) / _NORMAL_P95, _MIN_SPREAD)}D, 0)"
     score = f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"
-    strongest = ", ".join(f"named_struct('excess', {name}, 'name', '{name}')" for name in SIGNALS)
+    strongest = ", ".join(struct_of(excess=name, name=repr(name)) for name in SIGNALS)
     return accounts.selectExpr("*", *aliased(excesses)).selectExpr(
         "user_id",
         f"{score} AS anomaly_score",

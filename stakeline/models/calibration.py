@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
+from itertools import chain, product, starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.expressions import aliased, array_of, named, rows_of, struct_of
 from stakeline.operators.as_of import Total, users_as_of
-from stakeline.operators.features import GAPS, PROFILED, RECENCY_READINGS, aliased, window_features, window_readings
+from stakeline.operators.features import GAPS, PROFILED, RECENCY_READINGS, window_features, window_readings
 from stakeline.operators.labels import label_sql, with_labels
 from stakeline.parameters import Parameters
 from stakeline.reports.states import OUTCOME_READINGS
@@ -61,20 +63,39 @@ Grid = Mapping[str, Sequence[float]]
 
 def feature_quantiles(features: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Approximate quantiles of the thresholded features, within 0.1% in rank, from one mergeable sketch each."""
-    fractions = ", ".join(f"{point / 100}D" for point in percent_points)
-    summaries = ", ".join(
-        f"""named_struct('feature_name', '{name}', 'value_count', count({name}),
-                         'quantiles', percentile_approx(double({name}), array({fractions}), 2000))"""
+    fractions = array_of(f"{point / 100}D" for point in percent_points)
+    summaries = array_of(
+        struct_of(
+            feature_name=repr(name),
+            value_count=f"count({name})",
+            quantiles=f"percentile_approx(double({name}), {fractions}, 2000)",
+        )
         for name in THRESHOLDED_FEATURES
     )
     return (
-        features.agg(F.expr(f"array({summaries}) AS summaries"))
+        features.agg(F.expr(f"{summaries} AS summaries"))
         .selectExpr("inline(summaries)")
         .select("*", F.posexplode(F.lit(list(percent_points))).alias("position", "percent_point"))
         .selectExpr("feature_name", "percent_point", "value_count", "quantiles[position] AS quantile_value")
     )
 
 
+class _Finding(NamedTuple):
+    threshold_key: str
+    current_value: float
+    tuned_value: float
+    label_name: str
+    candidates: int
+    current_bits: float | None
+    tuned_bits: float | None
+    current_held_out_bits: float | None
+    tuned_held_out_bits: float | None
+
+
+_FINDING_SCHEMA = """threshold_key string, current_value double, tuned_value double, label_name string, candidates int,
+    current_bits double, tuned_bits double, current_held_out_bits double, tuned_held_out_bits double"""
+
+
 @dataclass(frozen=True)
 class _Search:
     """The parameters behind one label: window lengths, and for each input the thresholds it is compared with."""
@@ -87,7 +108,7 @@ class _Search:
 
     @property
     def thresholds(self) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(itertools.chain(*self.inputs.values())))
+        return tuple(dict.fromkeys(chain(*self.inputs.values())))
 
 
 _FAIL_RATE = ("pay_friction_fail_rate_threshold",)
@@ -130,7 +151,7 @@ _STAGES = (
 
 
 def _combinations(names: Sequence[str], grid: Grid) -> list[dict[str, float]]:
-    return [dict(zip(names, values)) for values in itertools.product(*(grid[name] for name in names))]
+    return [dict(zip(names, values)) for values in product(*(grid[name] for name in names))]
 
 
 def _is_ordered(values: Mapping[str, float]) -> bool:
@@ -160,11 +181,6 @@ def _coarsened(value: str, cuts: Collection[float]) -> str:
     return f"CASE {steps} WHEN {value} IS NOT NULL THEN double('-inf') END"
 
 
-def _structs(rows: Sequence[Mapping[str, str]]) -> str:
-    structs = (", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows)
-    return f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))"
-
-
 def _information(counts: DataFrame) -> DataFrame:
     """The mutual information of ``value`` and ``outcome`` in bits, per candidate and part of the dates."""
     group = "windows, thresholds, held_out"
@@ -177,54 +193,80 @@ def _information(counts: DataFrame) -> DataFrame:
     return shares.groupBy(*group.split(", ")).agg(F.expr("sum(joint * log2(given_value / overall)) AS bits"))
 
 
-def _run_search(examples: DataFrame, search: _Search, parameters: Parameters, grid: Grid) -> dict[str, tuple]:
-    """Try all of a label's parameter combinations; per parameter, return the best value and the scores.
+def _label_counts(examples: DataFrame, search: _Search, parameters: Parameters, grid: Grid) -> DataFrame:
+    """The ``users`` per label ``value`` and outcome, for every numbered choice of ``windows`` and ``thresholds``.
 
-    Users are first counted per window choice and coarsened input. Thresholds are tried on those counts, whose number
-    the grid bounds, and only one score per combination is collected.
+    Users are first counted per window choice and coarsened input. Thresholds are then tried on those counts, whose
+    number the grid bounds.
     """
-    windows, thresholds = _combinations(search.windows, grid), _combinations(search.thresholds, grid)
 
-    def inputs(number: int, lengths: Mapping[str, float]) -> dict[str, str]:
+    def inputs(number: int, lengths: Mapping[str, float]) -> str:
         features = _feature_sql(replace(parameters, **lengths))
-        return {"windows": str(number)} | {name: features[search.stand_ins.get(name, name)] for name in search.inputs}
+        return struct_of(windows=number, **{name: features[search.stand_ins.get(name, name)] for name in search.inputs})
+
+    def limits(number: int, values: Mapping[str, float]) -> str:
+        return struct_of(thresholds=number, **{name: f"{value}D" for name, value in values.items()})
 
     if search.other_labels:
         featured = examples.selectExpr("*", *aliased(_feature_sql(parameters)))
-        examples = with_labels(featured, parameters, search.other_labels).drop(*search.inputs)
+        examples = with_labels(featured, parameters, search.other_labels)
     kept = ["held_out", "outcome", *search.other_labels]
     coarse = {
-        name: _coarsened(name, {cut for threshold in names for cut in grid[threshold]})
-        for name, names in search.inputs.items()
+        name: _coarsened(name, {cut for threshold in thresholds for cut in grid[threshold]})
+        for name, thresholds in search.inputs.items()
     }
-    settings = [
-        {"thresholds": str(number)} | {name: f"{value}D" for name, value in values.items()}
-        for number, values in enumerate(thresholds)
-    ]
-    counts = (
-        examples.selectExpr(*kept, _structs([inputs(number, lengths) for number, lengths in enumerate(windows)]))
-        .groupBy(*kept, "windows", *map(F.expr, aliased(coarse)))
+    return (
+        examples.selectExpr(*kept, rows_of(starmap(inputs, enumerate(_combinations(search.windows, grid)))))
+        .groupBy(*kept, "windows", *named(coarse))
         .count()
-        .selectExpr("*", _structs(settings))
-        .groupBy("windows", "thresholds", "held_out", "outcome", F.expr(f"{label_sql(search.label, None)} AS value"))
+        .selectExpr("*", rows_of(starmap(limits, enumerate(_combinations(search.thresholds, grid)))))
+        .groupBy("windows", "thresholds", "held_out", "outcome", F.expr(label_sql(search.label, None)).alias("value"))
         .agg(F.sum("count").alias("users"))
     )
-    bits = {(row.windows, row.thresholds, row.held_out): row.bits for row in _information(counts).collect()}
 
+
+def _run_search(examples: DataFrame, search: _Search, parameters: Parameters, grid: Grid) -> list[_Finding]:
+    """Score all of a label's parameter combinations, collecting one number each. Ties go to the values in force."""
+    scores = _information(_label_counts(examples, search, parameters, grid)).collect()
+    searched = {(row.windows, row.thresholds): row.bits for row in scores if not row.held_out}
+    held_out = {(row.windows, row.thresholds): row.bits for row in scores if row.held_out}
     candidates = {
         (window_no, threshold_no): lengths | values
-        for window_no, lengths in enumerate(windows)
-        for threshold_no, values in enumerate(thresholds)
+        for window_no, lengths in enumerate(_combinations(search.windows, grid))
+        for threshold_no, values in enumerate(_combinations(search.thresholds, grid))
     }
     in_force = next(key for key, values in candidates.items() if replace(parameters, **values) == parameters)
     allowed = [in_force, *(key for key, values in candidates.items() if _is_ordered(values))]
-    best = max(allowed, key=lambda key: round(bits.get((*key, False), 0), 9))
-    scores = tuple(bits.get((*key, held_out)) for held_out in (False, True) for key in (in_force, best))
-    return {name: (value, search.label, len(candidates), *scores) for name, value in candidates[best].items()}
+    best = max(allowed, key=lambda key: round(searched.get(key, 0), 9))
+    bits = searched.get(in_force), searched.get(best), held_out.get(in_force), held_out.get(best)
+    return [
+        _Finding(name, float(getattr(parameters, name)), float(value), search.label, len(candidates), *bits)
+        for name, value in candidates[best].items()
+    ]
+
+
+def _examples(
+    users: DataFrame, profile: DataFrame, totals: Iterable[Total], dates: Collection[date], held_out: date
+) -> DataFrame:
+    """Each registered user on each date, with the sums of every candidate window and one of four outcomes."""
+    sums = {_sum_column(total): total for total in totals}
+    readings = RECENCY_READINGS | PROFILED | OUTCOME_READINGS | sums
+    accounts = users.select("user_id", "register_time")
+    return users_as_of(accounts, profile, [*dates, held_out], readings, registered_only=True).selectExpr(
+        *("as_of_date", "last_bet_day", "last_recharge_day", "has_profile"),
+        *(f"double({name}) AS {name}" for name in sums),
+        f"as_of_date = DATE '{held_out}' AS held_out",
+        "int(next_bets > 0) + 2 * int(next_deposits > 0) AS outcome",
+    )
 
 
 def tune_parameters(
-    users: DataFrame, profile: DataFrame, current: Parameters, dates: Collection[date], held_out: date, grid: Grid = GRID
+    users: DataFrame,
+    profile: DataFrame,
+    current: Parameters,
+    dates: Collection[date],
+    held_out: date,
+    grid: Grid = GRID,
 ) -> DataFrame:
     """Search the label parameters whose labels on ``dates`` say most about who bets and who pays in the next two weeks.
 
@@ -233,27 +275,14 @@ def tune_parameters(
     """
     spark = users.sparkSession
     grid = {name: sorted({getattr(current, name), *grid.get(name, ())}) for name in Parameters.names()}
-    sums = {_sum_column(total): total for total in _candidate_sums(current, grid)}
-    readings = RECENCY_READINGS | PROFILED | OUTCOME_READINGS | sums
-    measured = users_as_of(users.select("user_id", "register_time"), profile, [*dates, held_out], readings, True)
-
-    tuned, found = current, {}
+    tuned, findings = current, {}
     with scratch(spark) as keep:
-        examples = keep(
-            measured.selectExpr(
-                *("as_of_date", "last_bet_day", "last_recharge_day", "has_profile"),
-                *(f"double({name}) AS {name}" for name in sums),
-                f"as_of_date = DATE '{held_out}' AS held_out",
-                "int(next_bets > 0) + 2 * int(next_deposits > 0) AS outcome",
-            )
-        )
-        for searches in _STAGES:
-            for result in run_together(spark, [partial(_run_search, examples, search, tuned, grid) for search in searches]):
-                found = result | found
-            tuned = replace(current, **{name: best for name, (best, *_) in found.items()})
-            grid |= {name: [getattr(tuned, name)] for name in found}
-
-    rows = [(name, float(getattr(current, name)), float(found[name][0]), *found[name][1:]) for name in Parameters.names()]
-    schema = """threshold_key string, current_value double, tuned_value double, label_name string, candidates int,
-                current_bits double, tuned_bits double, current_held_out_bits double, tuned_held_out_bits double"""
-    return literal_table(spark, rows, schema)
+        examples = keep(_examples(users, profile, _candidate_sums(current, grid), dates, held_out))
+        for stage in _STAGES:
+            searches = [partial(_run_search, examples, search, tuned, grid) for search in stage]
+            for finding in chain.from_iterable(run_together(spark, searches)):
+                findings.setdefault(finding.threshold_key, finding)
+            settled = {name: finding.tuned_value for name, finding in findings.items()}
+            tuned = Parameters.from_thresholds(asdict(current) | settled)
+            grid |= {name: [getattr(tuned, name)] for name in settled}
+    return literal_table(spark, [findings[name] for name in Parameters.names()], _FINDING_SCHEMA)

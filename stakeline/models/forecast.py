@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.expressions import array_of, named
 from stakeline.vocabulary import CHURN_STATES
 
 
-def _vector(template: str) -> str:
-    return f"array({', '.join(template.format(state=repr(state)) for state in CHURN_STATES)})"
+def _per_state(value: Callable[[str], str]) -> str:
+    """SQL for an array with one value per churn state, which is passed as a SQL literal."""
+    return array_of(value(repr(state)) for state in CHURN_STATES)
+
+
+def _moves_to(state: str) -> str:
+    return f"sum(IF(state_4 = {state}, day_count - 1, 0) + int(next_state <=> {state}))"
+
+
+def _users_in(state: str) -> str:
+    return f"coalesce(sum(users) FILTER (WHERE state_4 = {state}), 0)"
+
+
+def _shares_from(state: str) -> str:
+    shares = "transform(moves, count -> try_divide(count, all_moves))"
+    staying = _per_state(lambda other: f"double({other} = {state})")
+    return f"coalesce(first({shares}) FILTER (WHERE state_4 = {state} AND all_moves > 0), {staying})"
 
 
 def _next_day(users: Column) -> Column:
@@ -25,18 +43,12 @@ def state_mix_forecast(spells: DataFrame, days: int = 28) -> DataFrame:
     One aggregation yields today's mix and the move counts; the chain then runs on that single 7 x 7 matrix. A state
     that nobody was seen to leave or stay in keeps its users.
     """
-    moves_to = "sum(IF(state_4 = {state}, day_count - 1, 0) + int(next_state <=> {state}))"
     states = spells.groupBy("state_4").agg(
         F.expr("double(count_if(next_state IS NULL)) AS users"),
-        F.expr(f"{_vector(moves_to)} AS moves"),
+        F.expr(f"{_per_state(_moves_to)} AS moves"),
         F.expr("sum(day_count) - count_if(next_state IS NULL) AS all_moves"),
     )
-    observed = "first(transform(moves, n -> try_divide(n, all_moves))) FILTER (WHERE state_4 = {state} AND all_moves > 0)"
-    stay = f"transform({_vector('{state}')}, other -> double(other = {{state}}))"
-    chain = states.agg(
-        F.expr(f"{_vector('coalesce(sum(users) FILTER (WHERE state_4 = {state}), 0)')} AS today"),
-        F.expr(f"{_vector(f'coalesce({observed}, {stay})')} AS shares"),
-    )
+    chain = states.agg(*named({"today": _per_state(_users_in), "shares": _per_state(_shares_from)}))
     mixes = F.aggregate(
         F.array_repeat(F.lit(1), days),
         F.array("today"),

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_literal
+from stakeline.functions.expressions import aliased
 from stakeline.operators.as_of import Total, users_as_of
-from stakeline.operators.features import LAST_DAYS, RECENCY_FEATURES, RECENCY_READINGS, aliased
+from stakeline.operators.features import LAST_DAYS, RECENCY_FEATURES, RECENCY_READINGS
 from stakeline.reports.states import OUTCOME_DAYS, OUTCOME_READINGS, RETURNED
 from stakeline.runtime import literal_table, scratch
 from stakeline.sources.storage import Storage
@@ -86,7 +87,8 @@ class Propensity:
             "-avg(ln(greatest(IF(label = 1, score, 1 - score), 1e-6))) AS log_loss",
             "-coalesce(avg(label) * ln(avg(label)) + avg(1 - label) * ln(avg(1 - label)), 0) AS constant_log_loss",
         )
-        return {**losses.first().asDict(), "roc_area": BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs)}
+        roc_area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs)
+        return {**losses.first().asDict(), "roc_area": roc_area}
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stakeline.functions.expressions import array_of, struct_of
 from stakeline.runtime import literal_table, run_together
 from stakeline.sources.warehouse import Warehouse
 
@@ -34,15 +35,15 @@ def _coordinates(scaling: Sequence[Row]) -> list[str]:
 
 def fit_segments(warehouse: Warehouse, players: DataFrame, segments: int = 7) -> None:
     """Find k-means centres and store them with the scaling. Segments are numbered from light players to heavy ones."""
-    moments = ", ".join(
-        f"named_struct('input', '{name}', 'mean', avg({_log(name)}), 'deviation', stddev_pop({_log(name)}))"
+    moments = array_of(
+        struct_of(input=repr(name), mean=f"avg({_log(name)})", deviation=f"stddev_pop({_log(name)})")
         for name in SEGMENT_INPUTS
     )
-    summary = players.agg(F.expr(f"array({moments}) AS inputs")).selectExpr("inline(inputs)")
+    summary = players.agg(F.expr(f"{moments} AS inputs")).selectExpr("inline(inputs)")
     scaling = summary.collect()
     centres = [[0.0] * len(SEGMENT_INPUTS)]
     if any(row.deviation for row in scaling):
-        points = players.select(array_to_vector(F.expr(f"array({', '.join(_coordinates(scaling))})")).alias("features"))
+        points = players.select(array_to_vector(F.expr(array_of(_coordinates(scaling)))).alias("features"))
         # The default block solver fails when there are fewer distinct points than segments.
         model = KMeans(k=segments, maxIter=40, tol=0.005, seed=SEED, solver="row").fit(points)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
@@ -62,8 +63,6 @@ def assign_segments(warehouse: Warehouse, players: DataFrame) -> DataFrame:
     def distance(centre: Sequence[float]) -> str:
         return " + ".join(f"pow({coordinate} - ({value}D), 2)" for coordinate, value in zip(coordinates, centre))
 
-    choices = ", ".join(
-        f"named_struct('distance', {distance(row.centre)}, 'id', {row.segment_id})"
-        for row in warehouse.read(CENTRES).collect()
-    )
-    return players.selectExpr("*", f"array_min(array({choices})).id AS segment_id")
+    centres = warehouse.read(CENTRES).collect()
+    choices = array_of(struct_of(distance=distance(row.centre), id=row.segment_id) for row in centres)
+    return players.selectExpr("*", f"array_min({choices}).id AS segment_id")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_array, day_literal
+from stakeline.functions.expressions import aliased, named
 
 # No two dates are further apart than this many days, so longer spans need not be told apart.
 _ALL_TIME = (date.max - date.min).days
@@ -96,7 +97,7 @@ Readings = Mapping[str, Total | LastDay | SameDay | AnyRow]
 def readings_on(daily: DataFrame, as_of: date, readings: Readings) -> DataFrame:
     """The readings of every user in ``daily`` for one date, in a single aggregation."""
     numbered = daily.withColumn("day_no", F.datediff("biz_date", day_literal(as_of)))
-    return numbered.groupBy("user_id").agg(*(F.expr(f"{how.as_aggregate()} AS {name}") for name, how in readings.items()))
+    return numbered.groupBy("user_id").agg(*named({name: how.as_aggregate() for name, how in readings.items()}))
 
 
 def _readings_at(probes: DataFrame, daily: DataFrame, readings: Readings) -> DataFrame:
@@ -107,7 +108,7 @@ def _readings_at(probes: DataFrame, daily: DataFrame, readings: Readings) -> Dat
     timeline = daily.selectExpr("*", "unix_date(biz_date) AS day_no").unionByName(
         probes.selectExpr("*", "unix_date(as_of_date) AS day_no"), allowMissingColumns=True
     )
-    windows = (f"{how.as_window()} AS {name}" for name, how in readings.items())
+    windows = aliased({name: how.as_window() for name, how in readings.items()})
     return timeline.selectExpr("user_id", "as_of_date", *windows).where("as_of_date IS NOT NULL")
 
 
@@ -124,8 +125,8 @@ def users_as_of(
     if len(days) == 1:
         dated_users = users.withColumn("as_of_date", day_literal(days[0])).where(wanted)
         joined = dated_users.join(readings_on(daily, days[0], readings).hint("merge"), "user_id", "left")
-        filled = (f"coalesce({name}, 0) AS {name}" if isinstance(how, Total) else name for name, how in readings.items())
-        return joined.selectExpr(*dated_users.columns, *filled)
+        filled = {name: f"coalesce({name}, 0)" if isinstance(how, Total) else name for name, how in readings.items()}
+        return joined.selectExpr(*dated_users.columns, *aliased(filled))
     probes = users.withColumn("as_of_date", F.explode(day_array(days))).where(wanted).select("user_id", "as_of_date")
     # The readings come out partitioned and sorted by user, so merging the users in costs them no further shuffle.
     return users.join(_readings_at(probes, daily, readings).hint("merge"), "user_id")

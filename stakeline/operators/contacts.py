@@ -12,6 +12,7 @@ from stakeline.functions import phones
 from stakeline.functions.cleaning import clean_id
 from stakeline.functions.dates import day_literal, time_literal
 from stakeline.functions.delimited import file_name
+from stakeline.functions.expressions import rows_of, struct_of
 from stakeline.operators.merge import outcome
 from stakeline.operators.ranking import top_rows, with_running_totals
 from stakeline.sources.layouts import USER
@@ -89,12 +90,12 @@ def missing_phone_ids(
 
 def missing_phone_ids_by_setting(raw_users: DataFrame, ledger: DataFrame, dt: date | None) -> DataFrame:
     """:func:`missing_phone_ids` for every mode, with and without masked phones, from one scan."""
-    settings = ", ".join(
-        f"named_struct('lookup_mode', '{mode}', 'include_masked', {masked}, 'wanted', {_needs_lookup(mode, masked)})"
+    settings = (
+        struct_of(lookup_mode=repr(mode), include_masked=masked, wanted=_needs_lookup(mode, masked))
         for mode in LOOKUP_MODES
         for masked in (False, True)
     )
-    rows = _phoneless_rows(raw_users, ledger, dt).selectExpr(f"inline(array({settings}))", "user_id")
+    rows = _phoneless_rows(raw_users, ledger, dt).selectExpr(rows_of(settings), "user_id")
     return rows.where("wanted").drop("wanted").distinct()
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.expressions import array_of, struct_of
 from stakeline.operators.codes import map_code
 from stakeline.runtime import union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER, WITHDRAW, Source
@@ -85,7 +86,8 @@ def replay_windows(day: date) -> list[ExportWindow]:
 
 def realtime_windows(now: datetime, minutes: int = SLICE_MINUTES) -> list[ExportWindow]:
     """The slices that end at ``now``."""
-    return [ExportWindow("realtime", f"{feed}_realtime", feed, now - timedelta(minutes=minutes), now) for feed in _FEEDS]
+    start = now - timedelta(minutes=minutes)
+    return [ExportWindow("realtime", f"{feed}_realtime", feed, start, now) for feed in _FEEDS]
 
 
 def backfill_windows(first: date, last: date) -> list[ExportWindow]:
@@ -105,14 +107,18 @@ def extract_windows(facts: Mapping[Source, DataFrame], windows: Sequence[ExportW
     """One row per window and record in it, from a single pass over each source."""
 
     def tag(window: ExportWindow) -> str:
-        return f"""CASE WHEN {window.condition} THEN named_struct(
-            'run_mode', '{window.run_mode}', 'task_variant', '{window.task_variant}',
-            'window_start', TIMESTAMP_NTZ '{window.start}', 'window_end', TIMESTAMP_NTZ '{window.end}') END"""
+        export = struct_of(
+            run_mode=repr(window.run_mode),
+            task_variant=repr(window.task_variant),
+            window_start=f"TIMESTAMP_NTZ '{window.start}'",
+            window_end=f"TIMESTAMP_NTZ '{window.end}'",
+        )
+        return f"CASE WHEN {window.condition} THEN {export} END"
 
     def extract(source: Source) -> DataFrame:
         own = [window for window in windows if window.source == source]
         inside = facts[source].where(" OR ".join(window.condition for window in own))
-        return inside.selectExpr("row_id", "user_id", f"explode(array({', '.join(map(tag, own))})) AS export")
+        return inside.selectExpr("row_id", "user_id", f"explode({array_of(map(tag, own))}) AS export")
 
     tagged = union_all(map(extract, dict.fromkeys(window.source for window in windows)))
     return tagged.where("export IS NOT NULL").select(

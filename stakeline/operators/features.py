@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stakeline.functions.expressions import aliased
 from stakeline.operators.as_of import AnyRow, LastDay, Readings, SameDay, Total, readings_on, users_as_of
 from stakeline.operators.profile import MEASURES, per_day
 from stakeline.parameters import Parameters
@@ -68,10 +69,6 @@ PROFILED = {"has_profile": AnyRow()}
 _SAME_DAY_READINGS = {f"day_{name}": SameDay(name) for name in MEASURES}
 
 
-def aliased(expressions: dict[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
 def window_readings(parameters: Parameters) -> dict[str, Total]:
     """The trailing sums behind the ratios; ``_s`` is over a short window and ``_l`` over a long one."""
     decline = parameters.bet_drop_short_days, parameters.bet_drop_long_days
@@ -173,6 +170,7 @@ def all_features(
     extra: Readings | None = None,
 ) -> DataFrame:
     """Everything that labels and overview need, per user and date, from one pass over the profile."""
-    readings = LAST_DAYS | RECENCY_READINGS | PROFILED | window_readings(parameters) | _SAME_DAY_READINGS | dict(extra or {})
+    readings = LAST_DAYS | RECENCY_READINGS | PROFILED | window_readings(parameters) | _SAME_DAY_READINGS
+    readings.update(extra or {})
     measured = users_as_of(users.select("user_id", *USER_ATTRIBUTES), profile, dates, readings, registered_only)
     return measured.selectExpr("*", *aliased(RECENCY_FEATURES), *aliased(window_features(parameters)))

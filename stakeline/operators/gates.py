@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_array, day_literal, on_days
+from stakeline.functions.expressions import rows_of, struct_of
 from stakeline.functions.money import MONEY
 from stakeline.operators.export_windows import ORDER_OVERLAP_DAYS
 from stakeline.operators.facts import identified
@@ -58,12 +59,16 @@ def status_drift(
 
 def _verdicts(measured: DataFrame, severity: str, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Unfold each run date's row into one row per check, given as SQL for its value and for passing."""
-    rows = ", ".join(
-        f"""named_struct('check_name', '{name}', 'severity', '{severity}',
-                         'observed', double({observed}), 'passed', coalesce({passed}, false))"""
+    verdicts = (
+        struct_of(
+            check_name=repr(name),
+            severity=repr(severity),
+            observed=f"double({observed})",
+            passed=f"coalesce({passed}, false)",
+        )
         for name, (observed, passed) in checks.items()
     )
-    return measured.selectExpr("run_date", f"inline(array({rows}))")
+    return measured.selectExpr("run_date", rows_of(verdicts))
 
 
 def _sum_per_run_date(rows: DataFrame, run_dates: Collection[date]) -> DataFrame:
@@ -90,12 +95,9 @@ def check_bonus_totals(
     claims: DataFrame, profile: DataFrame, run_dates: Collection[date], tolerance: float = AMOUNT_TOLERANCE
 ) -> DataFrame:
     """Each run date's bonus claims must add up to the same number and amount in the facts and in the profile."""
-    signed = union_all(
-        [
-            claims.selectExpr("biz_date AS run_date", "1L AS claims", f"try_cast(bonus_amt_raw AS {MONEY}) AS amount"),
-            profile.selectExpr("biz_date AS run_date", "-bonus_cnt AS claims", f"-CAST(bonus_amt AS {MONEY}) AS amount"),
-        ]
-    )
+    in_facts = claims.selectExpr("biz_date", "1L", f"try_cast(bonus_amt_raw AS {MONEY})")
+    in_profile = profile.selectExpr("biz_date", "-bonus_cnt", f"-CAST(bonus_amt AS {MONEY})")
+    signed = in_facts.union(in_profile).toDF("run_date", "claims", "amount")
     checks = {
         "bonus_count": ("abs(claims)", "claims = 0"),
         "bonus_amount": ("abs(amount)", f"double(abs(amount)) <= double('{tolerance}')"),

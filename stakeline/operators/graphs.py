@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stakeline.functions.expressions import aliased, named, struct_of, sums
 from stakeline.runtime import Keep, materialize, scratch, union_all
 
 
@@ -51,8 +52,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
                 jumped.selectExpr("node", "next_top AS top", "depth + further AS depth", "next_rooted AS rooted"),
                 "NOT rooted",
             )
-        everyone = union_all([*settled, latest])
-        return materialize(everyone.selectExpr("node", "IF(rooted, top, NULL) AS root", "IF(rooted, depth, NULL) AS depth"))
+        known = {"root": "IF(rooted, top, NULL)", "depth": "IF(rooted, depth, NULL)"}
+        return materialize(union_all([*settled, latest]).selectExpr("node", *aliased(known)))
 
 
 def sum_descendants(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -78,10 +79,7 @@ def sum_descendants(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
             merged = (
                 union_all([state.drop("ancestor"), handed_up, pointers])
                 .groupBy("node")
-                .agg(
-                    *(F.max(name).alias(name) for name in ("ancestor", "levels")),
-                    *(F.sum(name).alias(name) for name in ("children", *totals)),
-                )
+                .agg(*named({"ancestor": "max(ancestor)", "levels": "max(levels)"}), *sums(["children", *totals]))
             )
             reach, open_before = 2 * reach, still_open
             state, still_open = _keep_and_count(keep, merged, "ancestor IS NOT NULL")
@@ -103,7 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         for step in count():
             neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-            draws = [f"named_struct('draw', xxhash64({end}, {step}), 'id', {end})" for end in ("node", "neighbour")]
+            draws = [struct_of(draw=f"xxhash64({end}, {step})", id=end) for end in ("node", "neighbour")]
             merge = keep(neighbours.groupBy("node").agg(F.expr(f"min(least({', '.join(draws)})).id AS component")))
             merges.append(merge)
             contracted = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stakeline import vocabulary as words
 from stakeline.functions.dates import on_days
+from stakeline.functions.expressions import aliased
 from stakeline.functions.money import MONEY
 from stakeline.runtime import union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, WITHDRAW, Source
@@ -119,7 +120,8 @@ def activity(bet_versions: DataFrame, orders: Mapping[Source, DataFrame]) -> Dat
     """
     parts = [bet_versions.selectExpr(*PROFILE_KEY, "1L AS bet_cnt")]
     for source, facts in orders.items():
-        parts.append(facts.selectExpr(*PROFILE_KEY, *(f"{MEASURES[name].term} AS {name}" for name in measures_of(source))))
+        terms = {name: MEASURES[name].term for name in measures_of(source)}
+        parts.append(facts.selectExpr(*PROFILE_KEY, *aliased(terms)))
     return union_all(parts)
 
 

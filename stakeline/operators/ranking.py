@@ -73,10 +73,11 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
         )
         .where("before < high AND before + in_block >= low")
     )
+    middle = "(min(val) FILTER (WHERE reached >= low) + min(val) FILTER (WHERE reached >= high)) / 2"
     return (
         counts.join(middle_blocks, ["grp", "block"])
         .withColumn("reached", F.expr("before + sum(n) OVER (PARTITION BY grp, block ORDER BY val)"))
         .groupBy("grp")
-        .agg(F.expr(f"(min(val) FILTER (WHERE reached >= low) + min(val) FILTER (WHERE reached >= high)) / 2 AS {name}"))
+        .agg(F.expr(middle).alias(name))
         .select("grp.*", name)
     )

@@ -101,7 +101,9 @@ def _import_report(lists: DataFrame, records: DataFrame, cleaned: DataFrame) ->
     return lists.select("file_path").join(counts, "file_path", "left").fillna(0).join(problems, "file_path", "left")
 
 
-def import_contact_lists(warehouse: Warehouse, files: DataFrame, now: datetime, recursive: bool = True) -> ContactImport:
+def import_contact_lists(
+    warehouse: Warehouse, files: DataFrame, now: datetime, recursive: bool = True
+) -> ContactImport:
     """Import text and workbook lists, later paths winning, and store a report per file next to the phone book.
 
     Paths are relative to the imported folder; without ``recursive`` those in subfolders are left out.

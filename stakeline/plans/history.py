@@ -16,7 +16,7 @@ from stakeline.plans.ingest import archive_exports, load_days
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.plans.publish import ALL_CHECKS, GateOptions, check_day, check_days, enforce, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, stored_parameters, write_snapshots
-from stakeline.plans.run_log import recorded_run, refresh_run_ledger
+from stakeline.plans.run_log import Progress, recorded_run, refresh_run_ledger
 from stakeline.runtime import run_together, scratch
 from stakeline.sources.tables import OVERVIEW, PROFILE
 from stakeline.sources.warehouse import Warehouse
@@ -57,37 +57,46 @@ def backfill_snapshots(warehouse: Warehouse, mart: Mart, first: date, last: date
         write_snapshots(warehouse, mart.overview(days, registered_only=True), days)
 
 
+def _complete_days(
+    warehouse: Warehouse, target: Warehouse, days: Sequence[date], options: GateOptions, run: Progress
+) -> None:
+    """Label and check ``days`` together; store and publish those before the first that fails, then raise for it."""
+    with scratch(warehouse.spark) as keep:
+        with run.step("check"):
+            mart = StoredMart(warehouse, stored_parameters(warehouse))
+            overviews = keep(mart.overview(days))
+            checks = check_days(mart, overviews.withColumn("run_date", F.col("as_of_date")), days, options).collect()
+        refused = [check.run_date for check in checks if check.severity == ERROR and not check.passed]
+
+        if sound := [day for day in days if day < min(refused, default=date.max)]:
+            with run.step("label"), warehouse.transaction():
+                history = partial(write_snapshots, warehouse, overviews, sound)
+                live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False)
+                run_together(warehouse.spark, [history, live])
+            with run.step("publish"):
+                write_version(warehouse, target, warehouse.read(OVERVIEW))
+            run.completed.update(sound)
+
+    with run.step("check"):
+        enforce(checks)
+
+
 def catch_up(
-    warehouse: Warehouse, target: Warehouse, through: date, options: GateOptions = ALL_CHECKS, clock: Clock = business_now
+    warehouse: Warehouse,
+    target: Warehouse,
+    through: date,
+    options: GateOptions = ALL_CHECKS,
+    clock: Clock = business_now,
 ) -> list[date]:
     """Complete every day after the last successful run, up to ``through``, and return those days.
 
-    Facts are rebuilt once and the days are labelled and checked together. If a day fails its gates, the days before
-    it are completed and published, and it and all later ones stay pending.
+    Facts are rebuilt once. If a day fails its gates, it and all later days stay pending.
     """
     pending = sorted(day for (day,) in pending_dates(refresh_run_ledger(warehouse), through).collect())
-    for number, days in enumerate(_passes(pending)):
-        config = {"catch_up_through": through}
-        with recorded_run(warehouse, days, "daily", config, clock) as run, scratch(warehouse.spark) as keep:
-            if number == 0:
+    for days in _passes(pending):
+        with recorded_run(warehouse, days, "daily", {"catch_up_through": through}, clock) as run:
+            if days[0] == pending[0]:
                 with run.step("rebuild"):
                     rebuild_mart(warehouse)
-
-            with run.step("check"):
-                mart = StoredMart(warehouse, stored_parameters(warehouse))
-                overviews = keep(mart.overview(days))
-                checks = check_days(mart, overviews.withColumn("run_date", F.col("as_of_date")), days, options).collect()
-                refused = [check.run_date for check in checks if check.severity == ERROR and not check.passed]
-
-            if sound := [day for day in days if day < min(refused, default=date.max)]:
-                with run.step("label"), warehouse.transaction():
-                    history = partial(write_snapshots, warehouse, overviews, sound)
-                    live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False)
-                    run_together(warehouse.spark, [history, live])
-                with run.step("publish"):
-                    write_version(warehouse, target, warehouse.read(OVERVIEW))
-                run.completed.update(sound)
-
-            with run.step("check"):
-                enforce(checks)
+            _complete_days(warehouse, target, days, options, run)
     return pending

@@ -18,7 +18,7 @@ from stakeline.runtime import Keep, distinct_days, literal_table, materialize, r
 from stakeline.sources.archive import fetch_files, store_files
 from stakeline.sources.exports import cell_values, describe_exports, split_exports
 from stakeline.sources.layouts import SOURCES, Source, names_of, sources_named
-from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.sources.tables import LEDGER, LINEAGE_COLUMNS, TableFolder
 from stakeline.sources.warehouse import Warehouse
 
 MANIFESTS = "manifests"
@@ -88,8 +88,9 @@ def archive_exports(
             .agg(F.sort_array(F.collect_list(F.struct(*items.columns))).alias("items"))
             .select("dt", time_literal(now).alias("generated_at"), "items", F.col("dt").alias("load_date"))
         )
-        warehouse.replace_days(MANIFESTS, manifests, "load_date", items_per_day, always_partition=True, file_format="json")
-    return sorted(items_per_day)
+        days = sorted(items_per_day)
+        warehouse.replace_days(MANIFESTS, manifests, "load_date", days, always_partition=True, file_format="json")
+    return days
 
 
 def read_manifests(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
@@ -135,7 +136,7 @@ def _append_rows(
     )
     records = split_exports(fetch_files(files.repartition(math.ceil(size / task_bytes)), warehouse.root))
     cells = (f"{value} AS {field.name}" for value, field in zip(cell_values(source), source.fields))
-    rows = records.selectExpr("row_id_before + record_no AS row_id", *cells, "dt", "source_file", "file_hash", "ingested_at")
+    rows = records.selectExpr("row_id_before + record_no AS row_id", *cells, *LINEAGE_COLUMNS)
     return warehouse.append(source.raw_table, rows, "dt")
 
 
@@ -158,7 +159,8 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
     """
     spark = warehouse.spark
     positions = {"item_no": "1", "rows_so_far": "rows_added"}
-    number = partial(with_running_totals, plan_load(items, warehouse.read(LEDGER)), ["dt", "source_path"], positions, keep)
+    decided = plan_load(items, warehouse.read(LEDGER))
+    number = partial(with_running_totals, decided, ["dt", "source_path"], positions, keep)
     planned, (last_row_id, last_load) = run_together(spark, [number, partial(_high_water_marks, warehouse)])
     loaded = planned.where("outcome = 'loaded'")
     volumes = (
@@ -172,7 +174,9 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
     start = max(now, last_load + timedelta(seconds=1))
     sizes = {volume.source_name: volume.size for volume in volumes}
     sources = sources_named(sizes)
-    appends = [partial(_append_rows, warehouse, source, loaded, sizes[source.name], last_row_id, start) for source in sources]
+    appends = [
+        partial(_append_rows, warehouse, source, loaded, sizes[source.name], last_row_id, start) for source in sources
+    ]
     with warehouse.transaction():
         *rows, entries = run_together(spark, [*appends, partial(_append_ledger_entries, warehouse, loaded, start)])
         warehouse.notes[_MARKS_NOTE] = {

@@ -62,10 +62,14 @@ class Mart:
         features = recency_features(self.users(), self.activity(), dates, extra)
         return with_labels(features, self.parameters, ("state_4", "sub_state", "lifecycle_tag"))
 
-    def features(self, dates: Collection[date], registered_only: bool = False, extra: Readings | None = None) -> DataFrame:
+    def features(
+        self, dates: Collection[date], registered_only: bool = False, extra: Readings | None = None
+    ) -> DataFrame:
         return all_features(self.users(), self.profile(), dates, self.parameters, registered_only, extra)
 
-    def labelled(self, dates: Collection[date], registered_only: bool = False, extra: Readings | None = None) -> DataFrame:
+    def labelled(
+        self, dates: Collection[date], registered_only: bool = False, extra: Readings | None = None
+    ) -> DataFrame:
         return with_labels(self.features(dates, registered_only, extra), self.parameters)
 
     def overview(self, dates: Collection[date], registered_only: bool = False) -> DataFrame:

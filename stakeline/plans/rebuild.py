@@ -73,7 +73,10 @@ def relabel(warehouse: Warehouse, as_of: date, parameters: Parameters = SHIPPED,
         features = warehouse.replace(FEATURES, StoredMart(warehouse, parameters).features([as_of]))
         labelled = with_labels(features, parameters)
         overview = overview_table(labelled)
-        writes = [partial(warehouse.replace, STATE, state_table(labelled)), partial(warehouse.replace, OVERVIEW, overview)]
+        writes = [
+            partial(warehouse.replace, STATE, state_table(labelled)),
+            partial(warehouse.replace, OVERVIEW, overview),
+        ]
         if snapshot:
             writes.append(partial(write_snapshots, warehouse, overview, [as_of]))
         run_together(warehouse.spark, writes)
@@ -83,7 +86,8 @@ def set_thresholds(warehouse: Warehouse, now: datetime, values: Mapping[str, flo
     """Upsert label parameters and return the whole stored table with each row's ``outcome``."""
     stored = warehouse.read(THRESHOLDS)
     changes = threshold_changes(stored, values, now)
-    return with_outcome(warehouse.replace(THRESHOLDS, upsert(stored, changes, "threshold_key")), changes, "threshold_key")
+    merged = warehouse.replace(THRESHOLDS, upsert(stored, changes, "threshold_key"))
+    return with_outcome(merged, changes, "threshold_key")
 
 
 def stored_parameters(warehouse: Warehouse) -> Parameters:

@@ -78,7 +78,8 @@ def recorded_run(
     except Exception as error:
         # The cause may be another writer's commit, which this one must not trip over a second time.
         warehouse.refresh()
-        finish({"run_status": FAILED, "failed_step": progress.failed_step, "run_message": f"{type(error).__name__}: {error}"})
+        message = f"{type(error).__name__}: {error}"
+        finish({"run_status": FAILED, "failed_step": progress.failed_step, "run_message": message})
         raise
     finish({})
 

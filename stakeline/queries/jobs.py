@@ -18,8 +18,18 @@ from stakeline.plans.mart import Mart, StoredMart
 from stakeline.plans.publish import PublicationRefused, check_day, publish
 from stakeline.plans.rebuild import rebuild_mart, relabel, write_snapshots
 from stakeline.plans.run_log import refresh_run_ledger
-from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, LOADED_TABLES, NOW, TODAY, new_target, new_warehouse, open_mart
+from stakeline.queries.common import (
+    AS_OF,
+    FIRST_SNAPSHOT,
+    LOADED_TABLES,
+    NOW,
+    TODAY,
+    new_target,
+    new_warehouse,
+    open_mart,
+)
 from stakeline.reports.states import replay_effects
+from stakeline.reports.users import TRACKED_ATTRIBUTES
 from stakeline.runtime import literal_table, materialize
 from stakeline.sources import tables
 from stakeline.sources.layouts import SOURCES, USER, Source
@@ -45,7 +55,9 @@ def user_overview(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return _rebuilt(spark, data_dir, as_of).read(OVERVIEW)
 
 
-def daily_run(spark: SparkSession, data_dir: str, dt: date = TODAY, options: DailyOptions = DailyOptions()) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, dt: date = TODAY, options: DailyOptions = DailyOptions()
+) -> DataFrame:
     """Run the nightly job on the waiting exports and return the overview that it publishes."""
     adopted = [*LOADED_TABLES, tables.CONTACTS, tables.PHONE_DIRECTORY, tables.THRESHOLDS]
     files = TableFolder(spark, data_dir).read(tables.EXPORT_FILES)
@@ -79,12 +91,10 @@ def user_full_backfill(spark: SparkSession, data_dir: str, run_date: date = AS_O
     mart = open_mart(spark, data_dir)
     re_exports = mart.ledger().where(f"source_name = '{USER.name}' AND task_variant = 'user_reg_backfill'")
     raw = mart.raw(USER)
-    delivery, earlier = (raw.join(re_exports, ["dt", "file_hash"], how).select(*raw.columns) for how in ("semi", "anti"))
     warehouse = new_warehouse(spark, data_dir)
-    warehouse.replace(USER.raw_table, earlier, "dt")
-    return corrections.backfill_users(warehouse, delivery, run_date).select(
-        "user_id", "outcome", "row_id", "register_time", "last_login_time", "vip_level", "channel_raw", "account_status_raw"
-    )
+    warehouse.append(USER.raw_table, raw.join(re_exports, ["dt", "file_hash"], "left_anti"), "dt")
+    users = corrections.backfill_users(warehouse, raw.join(re_exports, ["dt", "file_hash"], "left_semi"), run_date)
+    return users.select("user_id", "outcome", "row_id", "register_time", "last_login_time", *TRACKED_ATTRIBUTES)
 
 
 def backtest_overview(spark: SparkSession, data_dir: str, dates: Sequence[date] = BACKTEST_DATES) -> DataFrame:
@@ -92,7 +102,9 @@ def backtest_overview(spark: SparkSession, data_dir: str, dates: Sequence[date]
     return history.backtest(new_warehouse(spark, data_dir), open_mart(spark, data_dir), dates)
 
 
-def backfill_snapshots(spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF) -> DataFrame:
+def backfill_snapshots(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF
+) -> DataFrame:
     """Fill the snapshot history for a range of days and return its gaps, labels and totals."""
     warehouse = new_warehouse(spark, data_dir)
     history.backfill_snapshots(warehouse, open_mart(spark, data_dir), first, last)

@@ -23,8 +23,9 @@ def _training_days(held_out: date, count: int, step: int) -> Sequence[date]:
 
 
 def _validated(spark: SparkSession, data_dir: str, task: predictions.Task, held_out: date) -> DataFrame:
-    mart, cutoffs = open_mart(spark, data_dir), _training_days(held_out, count=5, step=3)
-    return predictions.train_and_validate(new_warehouse(spark, data_dir), task, mart.users(), mart.profile(), cutoffs, held_out)
+    mart, warehouse = open_mart(spark, data_dir), new_warehouse(spark, data_dir)
+    cutoffs = _training_days(held_out, count=5, step=3)
+    return predictions.train_and_validate(warehouse, task, mart.users(), mart.profile(), cutoffs, held_out)
 
 
 def churn_model(spark: SparkSession, data_dir: str, held_out: date = JUDGED_DAY) -> DataFrame:
@@ -51,7 +52,9 @@ def behaviour_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return segments.assign_segments(warehouse, players).select("user_id", "segment_id", "state_4")
 
 
-def state_mix_forecast(spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF) -> DataFrame:
+def state_mix_forecast(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF
+) -> DataFrame:
     """The expected number of users in each churn state over the four weeks after ``last``."""
     return forecast.state_mix_forecast(state_spells(spark, data_dir, first, last))
 

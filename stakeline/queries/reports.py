@@ -25,7 +25,9 @@ WEEK_BEFORE = AS_OF - timedelta(weeks=1)
 RESTATED_DATES = tuple(AS_OF - timedelta(weeks=weeks) for weeks in (3, 2, 1))
 
 
-def label_distribution(spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF) -> DataFrame:
+def label_distribution(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF
+) -> DataFrame:
     """The number and share of registered users per label value, for every day of a range."""
     return states.label_distribution(open_mart(spark, data_dir).labelled(date_range(first, last), registered_only=True))
 
@@ -62,10 +64,15 @@ def label_outcomes(spark: SparkSession, data_dir: str, as_of: date = JUDGED_DAY)
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, as_of: date = JUDGED_DAY, lost_b: range = range(2, 31), lost_r: range = range(5, 41)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = JUDGED_DAY,
+    lost_b: range = range(2, 31),
+    lost_r: range = range(5, 41),
 ) -> DataFrame:
     """How well each pair of churn thresholds finds the users who really stayed away for two weeks."""
-    return states.threshold_sweep(open_mart(spark, data_dir).churn_states([as_of], states.OUTCOME_READINGS), lost_b, lost_r)
+    features = open_mart(spark, data_dir).churn_states([as_of], states.OUTCOME_READINGS)
+    return states.threshold_sweep(features, lost_b, lost_r)
 
 
 def find_users(
@@ -153,7 +160,8 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_downline_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The users and deposits below every inviter, through all levels."""
     mart = open_mart(spark, data_dir)
-    return networks.referral_downlines(mart.users(), cumulative_recharge(daily_totals(mart.fact(RECHARGE), RECHARGE), as_of))
+    deposits = cumulative_recharge(daily_totals(mart.fact(RECHARGE), RECHARGE), as_of)
+    return networks.referral_downlines(mart.users(), deposits)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

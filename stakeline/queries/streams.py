@@ -18,7 +18,9 @@ from stakeline.streaming.batches import REPLAY_BATCHES, replay_table, replay_tab
 from stakeline.streaming.realtime import Schedule, refresh_from_tables
 
 
-def realtime_refresh(spark: SparkSession, data_dir: str, today: date = TODAY, batches: int = REPLAY_BATCHES) -> DataFrame:
+def realtime_refresh(
+    spark: SparkSession, data_dir: str, today: date = TODAY, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The state table after merging and relabelling batch by batch, the batches counting as half an hour apart."""
     warehouse = new_warehouse(spark, data_dir)
     ticks = (datetime.combine(today, time(1)) + timedelta(minutes=minutes) for minutes in count(0, SLICE_MINUTES))

@@ -25,7 +25,7 @@ _ACTIVE = "bet_cnt > 0 OR recharge_cnt_success > 0"
 
 
 def channel_daily_kpis(users: DataFrame, profile: DataFrame) -> DataFrame:
-    """Registrations, active users and money flows per standard channel and day. Ids without an account have no channel."""
+    """Registrations, active users and money flows per standard channel and day; ids without an account have none."""
     channels = users.select("user_id", standard_channel(F.col("channel_raw")).alias("std_channel"), "biz_date")
     first_payment = "min(IF(recharge_cnt_success > 0, biz_date, NULL)) OVER (PARTITION BY user_id)"
     active_days = profile.selectExpr("*", f"biz_date = {first_payment} AS pays_first").join(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.cleaning import id_as_number
 from stakeline.functions.dates import day_literal
+from stakeline.functions.expressions import array_of, struct_of
 from stakeline.functions.money import MONEY
 from stakeline.operators.facts import identified, version_order
 from stakeline.operators.gates import AMOUNT_TOLERANCE, ERROR, NOTICE
@@ -55,7 +56,8 @@ def lineage_audit(raw: BySource, ledger: DataFrame) -> DataFrame:
     """Each file's raw rows and loads next to its ledger entry, with the first thing that is wrong as ``finding``."""
     key = ["source_name", "dt", "file_hash"]
     rows = union_all(
-        raw(source).selectExpr(f"'{source.name}' AS source_name", "dt", "file_hash", "ingested_at") for source in SOURCES
+        raw(source).select("dt", "file_hash", "ingested_at").withColumn("source_name", F.lit(source.name))
+        for source in SOURCES
     )
     loads = rows.groupBy(*key).agg(F.count("*").alias("raw_rows"), F.count_distinct("ingested_at").alias("load_count"))
     entries = ledger.where(F.col("source_name").isin(names_of(SOURCES)))
@@ -112,19 +114,23 @@ def reconcile_profile(facts: Mapping[Source, DataFrame], profile: DataFrame) ->
         )
         for source, rows in facts.items()
     ]
-    per_source = ", ".join(
-        f"""named_struct('source_name', '{source.name}', 'profile_count', sum({count_measure(source)}),
-                         'profile_amount', sum(CAST({amount_measure(source)} AS {MONEY})))"""
+    per_source = array_of(
+        struct_of(
+            source_name=repr(source.name),
+            profile_count=f"sum({count_measure(source)})",
+            profile_amount=f"sum(CAST({amount_measure(source)} AS {MONEY}))",
+        )
         for source in facts
     )
-    profile_side = profile.groupBy("biz_date").agg(F.expr(f"array({per_source}) AS sources"))
+    profile_side = profile.groupBy("biz_date").agg(F.expr(f"{per_source} AS sources"))
     sides = ("fact_count", "profile_count", "fact_amount", "profile_amount")
+    agree = f"fact_count = profile_count AND abs(fact_amount - profile_amount) <= {AMOUNT_TOLERANCE:f}"
     return (
         union_all([*fact_sides, profile_side.selectExpr("biz_date", "inline(sources)")])
         .groupBy("source_name", "biz_date")
         .agg(*(F.expr(f"coalesce(sum({side}), 0) AS {side}") for side in sides))
         .where("fact_count > 0")
-        .withColumn("passed", F.expr(f"fact_count = profile_count AND abs(fact_amount - profile_amount) <= {AMOUNT_TOLERANCE:f}"))
+        .withColumn("passed", F.expr(agree))
     )
 
 
@@ -146,11 +152,15 @@ def load_summary(overview: DataFrame, staged: BySource, dt: date) -> DataFrame:
     def loaded(source: Source) -> DataFrame:
         return identified(staged(source), source).where(F.col("dt") == day_literal(dt))
 
-    changed_orders = [
-        loaded(source).groupBy(source.record_id).agg(F.expr("min(status_raw) != max(status_raw) AS changed")).select("changed")
-        for source in ORDER_SOURCES
+    def changed_orders(source: Source) -> DataFrame:
+        orders = loaded(source).groupBy(source.record_id)
+        return orders.agg(F.expr("min(status_raw) != max(status_raw) AS changed")).select("changed")
+
+    parts = [
+        overview.selectExpr("true AS listed", "as_of_date"),
+        loaded(USER).select("last_login_time"),
+        *map(changed_orders, ORDER_SOURCES),
     ]
-    parts = [overview.selectExpr("true AS listed", "as_of_date"), loaded(USER).select("last_login_time"), *changed_orders]
     return union_all(parts).agg(
         day_literal(dt).alias("dt"),
         F.count("listed").alias("overview_rows"),
@@ -179,6 +189,5 @@ def late_correction_lag(staged: BySource) -> DataFrame:
 
     counts = union_all(map(lags, ORDER_SOURCES)).groupBy("source_name", "status_raw", "lag_days")
     status = "PARTITION BY source_name, status_raw"
-    return counts.agg(F.count("*").alias("order_count")).selectExpr(
-        "*", f"sum(order_count) OVER ({status} ORDER BY lag_days) / sum(order_count) OVER ({status}) AS cumulative_share"
-    )
+    share = f"sum(order_count) OVER ({status} ORDER BY lag_days) / sum(order_count) OVER ({status})"
+    return counts.agg(F.count("*").alias("order_count")).withColumn("cumulative_share", F.expr(share))

@@ -17,7 +17,7 @@ LINKING_DETAILS = ("bank_card", "phone")
 def referral_roots(users: DataFrame) -> DataFrame:
     """Each user's top-level inviter and distance from them. A user whose inviter is unknown is a root."""
     roots = find_roots(users.selectExpr("user_id AS node", "parent_user_id AS parent"))
-    return roots.selectExpr("node AS user_id", "root AS root_user_id", "depth AS chain_depth", "root IS NULL AS in_loop")
+    return roots.toDF("user_id", "root_user_id", "chain_depth").withColumn("in_loop", F.isnull("root_user_id"))
 
 
 def referral_downlines(users: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def linked_accounts(user_versions: DataFrame, claims: DataFrame) -> DataFrame:
     with scratch(user_versions.sparkSession) as keep:
         details = keep(account_details(user_versions))
         holders = details.groupBy("kind", "detail").agg(F.min("user_id").alias("hub"), F.count("*").alias("holders"))
-        links = details.join(keep(holders.where("holders > 1")), ["kind", "detail"]).selectExpr("user_id AS a", "hub AS b")
+        shared = keep(holders.where("holders > 1"))
+        links = details.join(shared, ["kind", "detail"]).selectExpr("user_id AS a", "hub AS b")
         members = connected_components(links).withColumnRenamed("node", "user_id")
 
     bonuses = claims.groupBy("user_id").agg(exact_sum("bonus_amt_raw").alias("bonus"))

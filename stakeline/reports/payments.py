@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import seconds_between
+from stakeline.functions.expressions import named, sums
 from stakeline.operators.merge import side_by_side
 from stakeline.operators.ranking import exact_medians
 from stakeline.parameters import SHIPPED
@@ -24,10 +25,6 @@ _COUNTS = {
 _PENDING_RATE = "pending_count / order_count AS pending_rate"
 
 
-def _order_counts() -> list[Column]:
-    return [F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()]
-
-
 def payment_channel_health(recharges: DataFrame, retry_seconds: int = RETRY_SECONDS) -> DataFrame:
     """Per channel and day: outcomes, unpaid orders that a quick retry rescued, and the median time to pay.
 
@@ -49,7 +46,7 @@ def payment_channel_health(recharges: DataFrame, retry_seconds: int = RETRY_SECO
         .groupBy("user_id", "slot")
         .agg(F.max("here").alias("last_here"), F.min("in_next").alias("first_in_next"))
     )
-    moments = orders.groupBy("user_id", "pay_channel", "biz_date", "second").agg(*_order_counts())
+    moments = orders.groupBy("user_id", "pay_channel", "biz_date", "second").agg(*named(_COUNTS))
     rescued = f"last_here > second OR first_in_next - second <= {retry_seconds}"
     key = ["pay_channel", "biz_date"]
     days = (
@@ -57,7 +54,7 @@ def payment_channel_health(recharges: DataFrame, retry_seconds: int = RETRY_SECO
         .join(successes, ["user_id", "slot"], "left")
         .groupBy(*key)
         .agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
+            *sums(_COUNTS),
             F.expr(f"sum(IF({rescued}, order_count - success_count, 0)) AS rescued_count"),
         )
         .selectExpr(*key, *_COUNTS, _PENDING_RATE, "rescued_count")
@@ -67,6 +64,6 @@ def payment_channel_health(recharges: DataFrame, retry_seconds: int = RETRY_SECO
 
 def payment_windows(recharges: DataFrame, friction_rate: float = SHIPPED.pay_friction_fail_rate_threshold) -> DataFrame:
     """Each channel's orders and pending rate per half hour of creation time."""
-    windows = recharges.groupBy("biz_date", F.window("created_time", WINDOW), "pay_channel").agg(*_order_counts())
+    windows = recharges.groupBy("biz_date", F.window("created_time", WINDOW), "pay_channel").agg(*named(_COUNTS))
     rated = windows.selectExpr("biz_date", "window.start AS window_start", "pay_channel", *_COUNTS, _PENDING_RATE)
     return rated.withColumn("has_friction", F.col("pending_rate") >= friction_rate)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_literal
+from stakeline.functions.expressions import aliased, array_of, named, rows_of, struct_of, sums
 from stakeline.operators.as_of import Total
 from stakeline.operators.facts import identified, latest_versions
-from stakeline.operators.features import GAPS, aliased
+from stakeline.operators.features import GAPS
 from stakeline.operators.labels import LABELS, label_sql
 from stakeline.parameters import Parameters
 from stakeline.runtime import union_all
@@ -47,7 +48,8 @@ def _with_churn_state(rows: DataFrame, parameters: Parameters) -> DataFrame:
 
 def label_distribution(history: DataFrame) -> DataFrame:
     """The number and share of users per day, label and value. A null label is a value too."""
-    counts = _by_label(history.groupBy("as_of_date", *LABELS).count()).groupBy("as_of_date", "label_name", "label_value")
+    combinations = history.groupBy("as_of_date", *LABELS).count()
+    counts = _by_label(combinations).groupBy("as_of_date", "label_name", "label_value")
     return counts.agg(F.sum("count").alias("user_count")).selectExpr(
         "*", "user_count / sum(user_count) OVER (PARTITION BY as_of_date, label_name) AS user_share"
     )
@@ -62,8 +64,8 @@ def label_outcomes(labelled: DataFrame) -> DataFrame:
         "recharge_amount": "sum(next_amount)",
         "returned": f"count_if({RETURNED})",
     }
-    combinations = labelled.groupBy(*LABELS).agg(*map(F.expr, aliased(tallies)))
-    totals = _by_label(combinations).groupBy("label_name", "label_value").agg(*(F.sum(name).alias(name) for name in tallies))
+    combinations = labelled.groupBy(*LABELS).agg(*named(tallies))
+    totals = _by_label(combinations).groupBy("label_name", "label_value").agg(*sums(tallies))
     return totals.withColumn("return_rate", F.expr("returned / user_count")).drop("returned")
 
 
@@ -169,9 +171,9 @@ def label_restatement(
 
     def last_days(rows: DataFrame, counts_in: str, name: str) -> DataFrame:
         days = (f"max(biz_date) FILTER (WHERE biz_date <= {day} AND {counts_in} {view})" for day, view in cases)
-        return rows.groupBy("user_id").agg(F.expr(f"array({', '.join(days)}) AS {name}"))
+        return rows.groupBy("user_id").agg(F.expr(f"{array_of(days)} AS {name}"))
 
-    in_views = recharges.selectExpr("*", f"explode(array({', '.join(then.values())}, {today})) AS view")
+    in_views = recharges.selectExpr("*", f"explode({array_of([*then.values(), today])}) AS view")
     current = latest_versions(in_views.where("ingested_at < view"), RECHARGE, within=["view"])
     per_user = (
         users.groupBy("user_id")
@@ -179,12 +181,11 @@ def label_restatement(
         .join(last_days(identified(bets, BET), "ingested_at <", "bet_days"), "user_id", "left")
         .join(last_days(current.where(F.col("status_raw") == RECHARGE_PAID), "view =", "paid_days"), "user_id", "left")
     )
-    per_case = ", ".join(
-        f"""named_struct('as_of_date', {day}, 'view', {view},
-                         'last_bet_day', bet_days[{index}], 'last_recharge_day', paid_days[{index}])"""
+    per_case = (
+        struct_of(as_of_date=day, view=view, last_bet_day=f"bet_days[{index}]", last_recharge_day=f"paid_days[{index}]")
         for index, (day, view) in enumerate(cases)
     )
-    known = per_user.selectExpr("user_id", "first_loaded", f"inline(array({per_case}))").where("first_loaded < view")
+    known = per_user.selectExpr("user_id", "first_loaded", rows_of(per_case)).where("first_loaded < view")
     return (
         _with_churn_state(known, parameters)
         .groupBy("user_id", "as_of_date")

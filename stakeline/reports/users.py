@@ -52,7 +52,9 @@ def orphan_activity(profile: DataFrame, users: DataFrame) -> DataFrame:
         F.max("biz_date").alias("last_day"),
         *(exact_sum(name).alias(name) for name in amounts),
     )
-    return totals.join(users.selectExpr("user_id", "true AS known"), "user_id", "left").where("known IS NULL").drop("known")
+    # Spark would move an anti-join below the aggregation and the union, and read the users once per source.
+    accounts = users.selectExpr("user_id", "true AS known")
+    return totals.join(accounts, "user_id", "left").where("known IS NULL").drop("known")
 
 
 def attribute_history(staged_users: DataFrame, attributes: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:

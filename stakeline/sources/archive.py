@@ -64,7 +64,7 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def store_files(items: DataFrame, root: str) -> DataFrame:
-    """The items without their bytes. Computing the result puts each file at ``root/archived_path`` unless it is there."""
+    """The items without their bytes. Computing them puts each file at ``root/archived_path`` unless it is there."""
     return items.mapInArrow(partial(_store, root), items.drop("file_bytes").schema)
 
 

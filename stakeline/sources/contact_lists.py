@@ -28,9 +28,8 @@ def read_delimited(files: DataFrame) -> DataFrame:
     records = texts.withColumn("cell_delimiter", sniff_delimiter(F.col("text"))).select(
         "file_path", delimiter, F.posexplode(split_records(F.col("text"), delimiter)).alias("position", "record")
     )
-    return records.select(
-        "file_path", F.expr("position + 1L AS row_no"), delimiter, split_cells(F.col("record"), delimiter).alias("cells")
-    )
+    cells = split_cells(F.col("record"), delimiter)
+    return records.select("file_path", F.expr("position + 1L AS row_no"), delimiter, cells.alias("cells"))
 
 
 def read_lists(files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.delimited import decode_text, file_name, header_names, split_cells, split_records
+from stakeline.functions.expressions import array_of, rows_of, struct_of
 from stakeline.sources.layouts import BET, SOURCES, Source
 
 HAND_DROPPED_VARIANT = "local_discovered"
@@ -32,7 +33,7 @@ _IS_CSV = "endswith(file_path, '.csv')"
 
 
 def _header_starts_with(headers: list[str]) -> str:
-    return f"slice(header, 1, {len(headers)}) = array({', '.join(map(repr, headers))})"
+    return f"slice(header, 1, {len(headers)}) = {array_of(map(repr, headers))}"
 
 
 @cache
@@ -50,7 +51,7 @@ def _with_layout(files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     layouts = [(source, False, _header_starts_with(source.headers)) for source in SOURCES]
     layouts.append((BET, True, f"startswith(task_variant, '{BET.name}') AND {_header_starts_with(BET.headers[1:])}"))
     branches = " ".join(
-        f"WHEN {matches} THEN array(named_struct('source_name', '{source.name}', 'lacks_date', {lacks_date}))"
+        f"WHEN {matches} THEN array({struct_of(source_name=repr(source.name), lacks_date=lacks_date)})"
         for source, lacks_date, matches in layouts
     )
     # A generator instead of a filter, which Spark would push down and answer by decoding the file once per layout.
@@ -66,13 +67,16 @@ def matching_exports(files: DataFrame) -> DataFrame:
 
 def discover_exports(files: DataFrame) -> DataFrame:
     """Each CSV file under every source that its header or its path points to, marking each source's newest export."""
-    candidates = ", ".join(
-        f"""named_struct('source_name', '{source.name}', 'header_match', source_name <=> '{source.name}',
-            'hint_match', contains(lower(file_path), '{source.name}') OR contains(file_path, '{source.hint}'))"""
+    candidates = (
+        struct_of(
+            source_name=repr(source.name),
+            header_match=f"source_name <=> '{source.name}'",
+            hint_match=f"contains(lower(file_path), '{source.name}') OR contains(file_path, '{source.hint}')",
+        )
         for source in SOURCES
     )
     classified = _with_layout(files, keep_unmatched=True)
-    matches = classified.selectExpr("file_path", f"inline(array({candidates}))").where("header_match OR hint_match")
+    matches = classified.selectExpr("file_path", rows_of(candidates)).where("header_match OR hint_match")
     age = "TIMESTAMP_NTZ '1970-01-01' - modified_at"
     newest = (
         classified.where("source_name IS NOT NULL")
@@ -89,6 +93,7 @@ def describe_exports(files: DataFrame) -> DataFrame:
     """One manifest item per matching export, still with its bytes. The archive name carries part of the hash."""
     name = file_name(F.col("file_path"))
     archive_name = F.concat(F.left(name, F.length(name) - len(".csv")), F.expr("'_' || left(file_hash, 8) || '.csv'"))
+    archive_folder = F.expr("'raw_files/dt=' || string(dt) || '/' || source_name || '/'")
     return matching_exports(files).select(
         F.col("file_path").alias("source_path"),
         "dt",
@@ -96,7 +101,7 @@ def describe_exports(files: DataFrame) -> DataFrame:
         F.coalesce("task_variant", F.lit(HAND_DROPPED_VARIANT)).alias("task_variant"),
         name.alias("original_filename"),
         archive_name.alias("filename"),
-        F.concat(F.expr("'raw_files/dt=' || string(dt) || '/' || source_name || '/'"), archive_name).alias("archived_path"),
+        F.concat(archive_folder, archive_name).alias("archived_path"),
         "file_hash",
         (F.size(split_records(_text())) - 1).cast("bigint").alias("row_count"),
         F.length("file_bytes").cast("bigint").alias("file_size"),

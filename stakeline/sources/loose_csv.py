@@ -20,9 +20,10 @@ _TYPES = {
 
 
 def _records(files: DataFrame, layout: Column) -> DataFrame:
-    """Each file's records of full width as ``cells``, with a ``layout`` worked out once per file from its ``header``."""
+    """Each file's records of full width as ``cells``, with a ``layout`` worked out once from its ``header``."""
     kept = [name for name in files.columns if name != "file_bytes"]
-    headed = files.withColumn("text", decode_text(F.col("file_bytes"))).withColumn("header", header_names(F.col("text")))
+    texts = files.withColumn("text", decode_text(F.col("file_bytes")))
+    headed = texts.withColumn("header", header_names(F.col("text")))
     records = headed.withColumns({"layout": layout, "width": F.size("header")}).select(
         *kept, "layout", "width", F.posexplode(split_records(F.col("text"))).alias("position", "record")
     )
@@ -34,8 +35,8 @@ def _records(files: DataFrame, layout: Column) -> DataFrame:
 
 def infer_columns(files: DataFrame, table_key: str) -> DataFrame:
     """``(table_key, column_name, position, inferred_type)`` with the narrowest type that holds every value."""
-    first_of_each_name = F.expr("transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))")
-    cells = _records(files, first_of_each_name).selectExpr("*", "posexplode(cells) AS (position, cell)")
+    first_of_each_name = "transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))"
+    cells = _records(files, F.expr(first_of_each_name)).selectExpr("*", "posexplode(cells) AS (position, cell)")
     values = cells.selectExpr(
         table_key, "layout[position] AS column_name", "position", "IF(is_header OR cell = '', NULL, cell) AS value"
     )

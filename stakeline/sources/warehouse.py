@@ -257,7 +257,8 @@ class Warehouse:
             rows.write.save(path, file_format)
             return _Folder(path)
         # Rebalancing splits a heavy day over many tasks and packs light days together.
-        (rows.hint("rebalance", partition_by) if rebalance else rows).write.save(path, file_format, partitionBy=partition_by)
+        arranged = rows.hint("rebalance", partition_by) if rebalance else rows
+        arranged.write.save(path, file_format, partitionBy=partition_by)
         entries = (entry.partition("=") for entry in self._storage.names(path))
         return _Folder(path, partitioned=True, days=[key for column, _, key in entries if column == partition_by])
 

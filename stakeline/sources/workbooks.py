@@ -18,11 +18,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 IS_WORKBOOK = "endswith(lower(file_path), '.xlsx')"
 
 _ROWS = pa.schema(
-    {"file_path": pa.string(), "row_no": pa.int64(), "cell_a": pa.string(), "cell_b": pa.string(), "problem": pa.string()}
+    {"file_path": "string", "row_no": "int64", "cell_a": "string", "cell_b": "string", "problem": "string"}
 )
 _SHEET = re.compile(r"xl/worksheets/[^/]*\.xml")
 _SHARED_STRINGS = "xl/sharedStrings.xml"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+# What a file that is cut short, corrupt, encrypted or no workbook at all can raise.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # Tasks get this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,7 @@ and since every merge into them is idempotent, a batch that Spark delivers again
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -74,4 +74,5 @@ def replay_table(folder: TableFolder, name: str, batches: int = REPLAY_BATCHES)
 
 
 def replay_tables(folder: TableFolder, names: Sequence[str], batches: int = REPLAY_BATCHES) -> dict[str, DataFrame]:
-    return dict(zip(names, run_together(folder.spark, [partial(replay_table, folder, name, batches) for name in names])))
+    replays = [partial(replay_table, folder, name, batches) for name in names]
+    return dict(zip(names, run_together(folder.spark, replays)))

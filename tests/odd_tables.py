@@ -9,14 +9,30 @@ from datetime import date, datetime, time, timedelta
 
 from stakeline import vocabulary as words
 from stakeline.sources.layouts import SOURCES
-from tests.support import write_tables
+from tests.support import ago, write_tables
 
-USERS = [str(7000001 + number) for number in range(40)] + ["07000001", "7000001 ", "+7000002", "x", "名", "9" * 20, "null"]
-DAYS = [date(2026, 3, 30) - timedelta(days=back) for back in (0, 1, 2, 2, 2, 3, 4, 6, 8, 9, 15, 16, 22, 23, 29, 30, 45, 58)]
+USERS = [str(7000001 + number) for number in range(40)]
+USERS += ["07000001", "7000001 ", "+7000002", "x", "名", "9" * 20, "null"]
+DAYS = [ago(days) for days in (-2, -1, 0, 0, 0, 1, 2, 4, 6, 7, 13, 14, 20, 21, 27, 28, 43, 56)]
 CLOCKS = ["00:00:00", "02:30:00", "20:30:00", "20:59:59", "21:00:00", "21:00:01", "23:59:59"]
 
 CELLS = {
-    "amount": ["100", "0", "-40.25", "0.1", "0.2", "-0.3", "'1,234.50", "1.2E+3", " 7 ", "9000", "1d", "--", "", "1e999"],
+    "amount": [
+        "100",
+        "0",
+        "-40.25",
+        "0.1",
+        "0.2",
+        "-0.3",
+        "'1,234.50",
+        "1.2E+3",
+        " 7 ",
+        "9000",
+        "1d",
+        "--",
+        "",
+        "1e999",
+    ],
     "level": ["0", "3", "3.0", "2.5", "-2.5", "VIP3", "1e10"],
     "quoted": ['"a ""b"", c\\"', "line\nbreak", '"""', ""],
     "text": ["default", "wheel", "转盘", "Wheel "],
@@ -24,7 +40,10 @@ CELLS = {
     "account_status_raw": [words.ACCOUNT_NORMAL] * 4 + [words.ACCOUNT_FROZEN, words.ACCOUNT_DISABLED, "other"],
 }
 STATUSES = {
-    "recharge": [words.RECHARGE_PAID] * 4 + [words.RECHARGE_PENDING] * 2 + [words.RECHARGE_FAILED, words.RECHARGE_PAID + " "],
+    "recharge": [words.RECHARGE_PAID] * 4 + [words.RECHARGE_PENDING] * 2 + [
+        words.RECHARGE_FAILED,
+        words.RECHARGE_PAID + " ",
+    ],
     "withdraw": [words.WITHDRAW_PAID] * 3 + [words.WITHDRAW_FAILED, words.WITHDRAW_REJECTED, "waiting"],
 }
 
@@ -93,8 +112,19 @@ def _raw_rows(rng, source, ledger):
 
 
 def _run_events(rng):
-    status = {"task_variant_success": [{}, 1], "task_variant_fail": [], "window_start": "2026-03-08 02:30:00", "window_end": ""}
-    texts = [None, json.dumps(status), json.dumps(status)[:-9], '{"task_variant_success": "[1]", "window_start": 5}', "[]"]
+    status = {
+        "task_variant_success": [{}, 1],
+        "task_variant_fail": [],
+        "window_start": "2026-03-08 02:30:00",
+        "window_end": "",
+    }
+    texts = [
+        None,
+        json.dumps(status),
+        json.dumps(status)[:-9],
+        '{"task_variant_success": "[1]", "window_start": 5}',
+        "[]",
+    ]
     events = [
         {
             "event_id": event_id,
@@ -121,13 +151,22 @@ def write_odd_tables(folder, seed=1):
         return {"mobile_number": phone, "nick_name": rng.choice([None, "", " ", "Ace\u3000"])}
 
     contacts = [
-        {"user_id": user_id, "store_name": store, "first_seen_at": rng.choice([None, datetime(2026, 1, 1)]), **contact()}
+        {
+            "user_id": user_id,
+            "store_name": store,
+            "first_seen_at": rng.choice([None, datetime(2026, 1, 1)]),
+            **contact(),
+        }
         for user_id in [*USERS, "", " "]
         for store in ("secure", "legacy", "other")
         if rng.random() < 0.5
     ]
     directory = [
-        {"entry_id": entry_id, "user_id": rng.choice(["{}", "'{}", "{}.0", " {}"]).format(rng.choice(USERS)), **contact()}
+        {
+            "entry_id": entry_id,
+            "user_id": rng.choice(["{}", "'{}", "{}.0", " {}"]).format(rng.choice(USERS)),
+            **contact(),
+        }
         for entry_id in range(120)
     ]
     tuned = {"bet_drop_long_days": 20.5, "p_short_days": 0, "wd_short_days": -2, "stable_b_gap_threshold": 2.5, "x": 1}

@@ -47,7 +47,11 @@ def load(files, tables):
         source, body = parse_export(file)
         if source is None:
             continue
-        key = {"dt": file["dt"], "source_name": source.name, "file_hash": hashlib.sha256(file["file_bytes"]).hexdigest()}
+        key = {
+            "dt": file["dt"],
+            "source_name": source.name,
+            "file_hash": hashlib.sha256(file["file_bytes"]).hexdigest(),
+        }
         outcome = outcomes.get(tuple(key.values()), "loaded")
         rows = tables.setdefault(source.raw_table, [])
         if outcome == "loaded":
@@ -55,10 +59,14 @@ def load(files, tables):
             ledger.append({**key, "task_variant": file["task_variant"], "row_count": len(body), "created_at": start})
             for record in body:
                 cells = dict(zip((field.name for field in source.fields), record))
-                rows.append({**cells, **key, "row_id": 10**9 + len(rows), "ingested_at": start + timedelta(seconds=number)})
+                rows.append(
+                    {**cells, **key, "row_id": 10**9 + len(rows), "ingested_at": start + timedelta(seconds=number)}
+                )
         added = len(body) if outcome == "loaded" else 0
         stored = sum(row["dt"] == key["dt"] and row["file_hash"] == key["file_hash"] for row in rows)
-        report.append({"source_path": file["file_path"], **key, "outcome": outcome, "rows_added": added, "raw_rows": stored})
+        report.append(
+            {"source_path": file["file_path"], **key, "outcome": outcome, "rows_added": added, "raw_rows": stored}
+        )
     return report
 
 

@@ -79,7 +79,13 @@ def csv_bytes(source, rows):
 
 
 def export(path, content, dt=D, task_variant=None, modified_at=NOW):
-    return {"file_path": path, "dt": dt, "task_variant": task_variant, "modified_at": modified_at, "file_bytes": content}
+    return {
+        "file_path": path,
+        "dt": dt,
+        "task_variant": task_variant,
+        "modified_at": modified_at,
+        "file_bytes": content,
+    }
 
 
 def table(spark, name, rows):

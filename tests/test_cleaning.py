@@ -29,7 +29,9 @@ CASES = {
     },
     cleaning.parse_time: {
         **dict.fromkeys(["2026-03-08 02:30:07", "2026/3/8 2:30:7", " 2026/03/08   02:30:07 "], MOMENT),
-        **dict.fromkeys([None, "-", "2026-02-30 00:00:00", "2026-03-08 02:30", "2026-03-08T02:30:07", "2026/3-8 2:30:7"]),
+        **dict.fromkeys(
+            [None, "-", "2026-02-30 00:00:00", "2026-03-08 02:30", "2026-03-08T02:30:07", "2026/3-8 2:30:7"]
+        ),
         **dict.fromkeys(["2026-03-08 24:00:00", "2026-03-08 23:59:60", "0000-01-01 00:00:00", "2026-03-08 02:30:07\n"]),
     },
     cleaning.parse_day: {
@@ -68,14 +70,17 @@ def test_splitting_agrees_with_the_csv_module(spark):
 def test_a_huge_quoted_cell_stays_whole(spark):
     cell = 'a "quote",\n' * 200_000
     text = literal_table(spark, [('x,"' + cell.replace('"', '""') + '"\nlast',)], "text string")
-    found = text.select(F.transform(delimited.split_records(F.col("text")), lambda record: delimited.split_cells(record)))
+    found = text.select(
+        F.transform(delimited.split_records(F.col("text")), lambda record: delimited.split_cells(record))
+    )
     assert found.first()[0] == [["x", cell], ["last"]]
 
 
 def test_only_utf8_is_decoded(spark):
     contents = ["名".encode("utf-8-sig"), b"", "名".encode()[:2], "名".encode("gbk")]
     files = literal_table(spark, [(content,) for content in contents], "content binary")
-    assert [text for (text,) in files.select(delimited.decode_text(F.col("content"))).collect()] == ["名", "", None, None]
+    texts = files.select(delimited.decode_text(F.col("content")))
+    assert [text for (text,) in texts.collect()] == ["名", "", None, None]
 
 
 @pytest.mark.parametrize("days", [set(), {None}, {D}, {D, None}])

@@ -17,7 +17,11 @@ from stakeline.sources.tables import CONTACT_FILES, CONTACTS, LEDGER, PHONE_DIRE
 from tests import plain
 from tests.support import NOW, D, assert_same_rows, by, entry, read_rows, records, table, user
 
-LEDGER_ROWS = [entry("user", "user_login_daily"), entry("user", "user_reg_daily", "b"), entry("user", "user_login_realtime", "c")]
+LEDGER_ROWS = [
+    entry("user", "user_login_daily"),
+    entry("user", "user_reg_daily", "b"),
+    entry("user", "user_login_realtime", "c"),
+]
 USER_ROWS = [
     user(f"'{user_id}", phone=phone, file_hash=file, source_file=f"{file}.csv")
     for user_id, phone, file in [
@@ -56,7 +60,9 @@ def workbook(parts):
     ],
 )
 def test_which_ids_are_looked_up(spark, settings, expected):
-    ids = contacts.missing_phone_ids(table(spark, "raw_user", USER_ROWS), table(spark, LEDGER, LEDGER_ROWS), D, *settings)
+    ids = contacts.missing_phone_ids(
+        table(spark, "raw_user", USER_ROWS), table(spark, LEDGER, LEDGER_ROWS), D, *settings
+    )
     assert sorted(by("user_id", ids)) == expected.split()
 
 
@@ -64,14 +70,21 @@ def test_which_ids_are_looked_up(spark, settings, expected):
 def test_batches_are_full_and_in_text_order(spark, like_a_cluster, size, used):
     ids = spark.range(12_000).selectExpr("string(id) AS user_id")
     batches = records(contacts.lookup_batches(ids, table(spark, PHONE_DIRECTORY, []), size))
-    expected = [(user_id, rank + 1, rank // used, False) for rank, user_id in enumerate(sorted(map(str, range(12_000))))]
+    expected = [
+        (user_id, rank + 1, rank // used, False) for rank, user_id in enumerate(sorted(map(str, range(12_000))))
+    ]
     assert sorted(tuple(row.values()) for row in batches) == expected
 
 
 def test_a_sync_counts_its_work_and_a_dry_run_only_counts(spark, warehouse):
     warehouse.append("raw_user", table(spark, "raw_user", USER_ROWS), "dt")
     warehouse.append(LEDGER, table(spark, LEDGER, LEDGER_ROWS))
-    answers = [(1, "100", "5550101", "Old"), (2, "100.0", "5550102", " Ace "), (3, "100", "--", "No"), (4, "101", "5*", "")]
+    answers = [
+        (1, "100", "5550101", "Old"),
+        (2, "100.0", "5550102", " Ace "),
+        (3, "100", "--", "No"),
+        (4, "101", "5*", ""),
+    ]
     warehouse.append(PHONE_DIRECTORY, table(spark, PHONE_DIRECTORY, answers))
 
     assert jobs.sync_missing_phones(warehouse, D, NOW, dry_run=True) == jobs.PhoneSync(requested=4)
@@ -79,7 +92,9 @@ def test_a_sync_counts_its_work_and_a_dry_run_only_counts(spark, warehouse):
     for _ in range(2):
         sync = jobs.sync_missing_phones(warehouse, D, NOW)
         assert (sync.requested, sync.returned, sync.upserted, sync.skipped) == (4, 1, 1, 3)
-        assert warehouse.read(CONTACTS).collect() == [("100", "secure", "5550102", "Ace", contacts.DIRECTORY_SOURCE, NOW, NOW)]
+        assert warehouse.read(CONTACTS).collect() == [
+            ("100", "secure", "5550102", "Ace", contacts.DIRECTORY_SOURCE, NOW, NOW)
+        ]
 
 
 def test_later_files_win_and_an_empty_nickname_hides_only_within_its_file(spark, warehouse):
@@ -157,7 +172,9 @@ def test_the_import_equals_applying_the_files_one_by_one(spark, small_data):
             batches[record["file_path"]][record["user_id"]] = record
     for path, batch in batches.items():
         for user_id, record in batch.items():
-            old = book.get(user_id, {"user_id": user_id, "nick_name": None, "first_seen_at": IMPORT_TIME, "outcome": "inserted"})
+            old = book.get(
+                user_id, {"user_id": user_id, "nick_name": None, "first_seen_at": IMPORT_TIME, "outcome": "inserted"}
+            )
             book[user_id] = old | {
                 "mobile_number": record["mobile_number"],
                 "nick_name": record["nick_name"] or old["nick_name"],

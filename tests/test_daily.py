@@ -59,7 +59,9 @@ def test_the_published_overview_equals_one_over_plainly_loaded_files(spark, smal
     assert_same_rows(jobs.daily_run(spark, small_data), run_sql(write_tables(tmp_path, **loaded), statement))
 
 
-def test_a_stopped_run_publishes_nothing_and_its_restart_loads_nothing_twice(spark, warehouse, target, files, monkeypatch):
+def test_a_stopped_run_publishes_nothing_and_its_restart_loads_nothing_twice(
+    spark, warehouse, target, files, monkeypatch
+):
     directory = [{"entry_id": 1, "user_id": "1", "mobile_number": "5550100"}]
     warehouse.replace(tables.PHONE_DIRECTORY, table(spark, tables.PHONE_DIRECTORY, directory))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -75,7 +77,9 @@ def test_a_stopped_run_publishes_nothing_and_its_restart_loads_nothing_twice(spa
     assert target.table_names() == [tables.OVERVIEW, tables.SNAPSHOTS]
     assert outcomes(warehouse) == [("FAILED", "rebuild"), ("SUCCESS", None)]
     run = refresh_run_ledger(warehouse).first()
-    assert (str(run.window_start), str(run.window_end), run.variants_ok) == (f"{ago(3)} 00:00:00", f"{ago(1)} 23:59:59", 2)
+    assert (str(run.window_start), str(run.window_end), run.variants_ok) == (
+        f"{ago(3)} 00:00:00", f"{ago(1)} 23:59:59", 2
+    )
 
 
 def test_incremental_runs_equal_a_rebuild(warehouse, target, files):

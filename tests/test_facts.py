@@ -89,4 +89,7 @@ def test_profile_sums_exactly_and_gives_undated_facts_a_row_of_zeros(spark):
     days = by("biz_date", money_as_double(mart.profile()))
     zeros = {"user_id": "1", **dict.fromkeys(MEASURES, 0)}
     deposits = {"recharge_amt_success": 100, "recharge_cnt_success": 1, "recharge_cnt_fail": 1, "recharge_cnt_total": 4}
-    assert days == {None: zeros | {"biz_date": None}, D: zeros | deposits | {"biz_date": D, "bet_cnt": 4, "bet_amt": 40}}
+    assert days == {
+        None: zeros | {"biz_date": None},
+        D: zeros | deposits | {"biz_date": D, "bet_cnt": 4, "bet_amt": 40},
+    }

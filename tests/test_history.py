@@ -88,7 +88,9 @@ def test_a_user_backfill_can_be_repeated(spark, loaded):
 def test_folding_events_in_instalments_equals_folding_them_at_once(spark, warehouse, odd_data):
     events = read_rows(odd_data, RUN_EVENTS)
     for start in range(0, 1000, 250):
-        warehouse.append(RUN_EVENTS, table(spark, RUN_EVENTS, [e for e in events if start <= e["event_id"] < start + 250]))
+        warehouse.append(
+            RUN_EVENTS, table(spark, RUN_EVENTS, [e for e in events if start <= e["event_id"] < start + 250])
+        )
         ledger = refresh_run_ledger(warehouse)
     assert_same_rows(ledger, run_sql(odd_data, sql.statement("run_history")))
 

@@ -16,7 +16,9 @@ LATER = NOW + timedelta(hours=1)
 
 
 def increment(spark, rows):
-    raw = {source: table(spark, source.raw_table, rows[source.raw_table]) for source in SOURCES if source.raw_table in rows}
+    raw = {
+        source: table(spark, source.raw_table, rows[source.raw_table]) for source in SOURCES if source.raw_table in rows
+    }
     return Increment(raw, table(spark, LEDGER, rows[LEDGER]) if LEDGER in rows else None)
 
 

@@ -39,7 +39,9 @@ from tests.support import (
 BONUS_HEADER = ",".join(BONUS.headers)
 UNDATED_BETS = (",".join(BET.headers[1:]) + '\n"7",,1\n').encode()
 MESSY_FILES = [
-    export("a/ragged 100%.csv", f'{BONUS_HEADER},extra\r\n\r\n1\n1,2,3,4,5,6,7,8,9\n" a\r\n""b"" ","",\\,\t\n,\n'.encode()),
+    export(
+        "a/ragged 100%.csv", f'{BONUS_HEADER},extra\r\n\r\n1\n1,2,3,4,5,6,7,8,9\n" a\r\n""b"" ","",\\,\t\n,\n'.encode()
+    ),
     export("padded.csv", (" , ".join(BONUS.headers) + "\n1,2").encode("utf-8-sig")),
     export("_header only.csv", BONUS_HEADER.encode()),
     export("fetched.csv", UNDATED_BETS, dt=ago(24), task_variant="bet_realtime"),
@@ -54,7 +56,11 @@ MESSY_FILES = [
 def expected_records(files):
     for file in files:
         source, body = plain.parse_export(file)
-        lineage = {"file_path": file["file_path"], "dt": file["dt"], "file_hash": hashlib.sha256(file["file_bytes"]).hexdigest()}
+        lineage = {
+            "file_path": file["file_path"],
+            "dt": file["dt"],
+            "file_hash": hashlib.sha256(file["file_bytes"]).hexdigest(),
+        }
         for record_no, cells in enumerate(body or [], start=1):
             yield {**lineage, "record_no": record_no, "source_name": source.name, "cells": cells}
 
@@ -166,7 +172,13 @@ def test_new_rows_follow_old_ones_and_a_restart_adds_nothing_twice(spark, wareho
 
     ingest.load_days(warehouse, [ago(1)], NOW)
     outcomes = by("source_path", ingest.load_days(warehouse, days, NOW).items, "outcome")
-    assert outcomes == {"z.csv": "known", "a.csv": "loaded", "ab.csv": "loaded", "b.csv": "loaded", "c copy.csv": "repeat"}
+    assert outcomes == {
+        "z.csv": "known",
+        "a.csv": "loaded",
+        "ab.csv": "loaded",
+        "b.csv": "loaded",
+        "c copy.csv": "repeat",
+    }
     assert not ingest.load_days(warehouse, days, NOW).increment.rows
 
     rows = records(warehouse.read(USER.raw_table).orderBy("row_id"))
@@ -178,7 +190,9 @@ def test_new_rows_follow_old_ones_and_a_restart_adds_nothing_twice(spark, wareho
 
 def test_bootstrap_gives_the_profile_of_the_pack(spark, tiny_data, tmp_path):
     tables = {}
-    plain.load([file for file in read_rows(tiny_data, EXPORT_FILES) if file["file_path"].startswith("history/")], tables)
+    plain.load(
+        [file for file in read_rows(tiny_data, EXPORT_FILES) if file["file_path"].startswith("history/")], tables
+    )
     expected = run_sql(write_tables(tmp_path, **tables), sql.statement("user_profile_daily"))
     assert_same_rows(queries.history_bootstrap(spark, tiny_data), expected)
 
@@ -194,7 +208,9 @@ def test_bulk_import_counts_like_a_plain_reader(spark, small_data):
             for position, name in enumerate(header):
                 filled[folder][name.strip()] += sum(record[position] != "" for record in kept)
     expected = {
-        (folder, name, count, sizes[folder], len(columns)) for folder, columns in filled.items() for name, count in columns.items()
+        (
+            folder, name, count, sizes[folder], len(columns)
+        ) for folder, columns in filled.items() for name, count in columns.items()
     }
     assert set(queries.bulk_import_by_name(spark, small_data).drop("inferred_type").collect()) == expected
 

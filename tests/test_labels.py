@@ -105,7 +105,10 @@ def test_window_edges_and_the_difference_between_null_and_zero(spark, dates):
         spark,
         raw_user=[user(name) for name in ("edges", "idle", "later", "unseen", "trying")],
         raw_bet=[
-            *(bet("edges", days, "10", profit) for days, profit in {-1: "1", 0: "2", 6: "4", 7: "8", 27: "16", 28: "32"}.items()),
+            *(
+                bet("edges", days, "10", profit)
+                for days, profit in {-1: "1", 0: "2", 6: "4", 7: "8", 27: "16", 28: "32"}.items()
+            ),
             bet("idle", 300, profit="-5"),
             bet("later", -1, profit="-5"),
             bet("orphan", 0),
@@ -113,14 +116,22 @@ def test_window_edges_and_the_difference_between_null_and_zero(spark, dates):
         raw_recharge=[deposit("trying", 0, status=words.RECHARGE_PENDING)],
     )
     rows = by("user_id", mart.overview(dates).where(f"as_of_date = '{D}'"))
-    assert {name: row["p_short"] for name, row in rows.items()} == {"edges": 6, "idle": 0, "later": 0, "unseen": None, "trying": 0}
+    assert {name: row["p_short"] for name, row in rows.items()} == {
+        "edges": 6,
+        "idle": 0,
+        "later": 0,
+        "unseen": None,
+        "trying": 0,
+    }
     assert (rows["edges"]["p_long"], rows["edges"]["b_gap"], rows["edges"]["bet_drop"]) == (30, 0, (10 / 5) / (40 / 28))
     assert (rows["idle"]["bet_drop"], rows["idle"]["bet_cnt"], rows["trying"]["bet_cnt"]) == (None, None, 0)
     assert (rows["edges"]["total_recharge_count"], rows["trying"]["total_recharge_count"]) == (None, 0)
 
 
 def test_a_range_of_dates_equals_one_run_per_date(spark, odd_data):
-    mart = Mart(TableFolder(spark, odd_data), replace(SHIPPED, bet_drop_short_days=0, wd_short_days=-3, p_long_days=10**9))
+    mart = Mart(
+        TableFolder(spark, odd_data), replace(SHIPPED, bet_drop_short_days=0, wd_short_days=-3, p_long_days=10**9)
+    )
     together = records(mart.overview(date_range(ago(30), D)))
     for day in (ago(30), ago(6)):
         assert_same_rows(mart.overview([day]), [row for row in together if row["as_of_date"] == day])

@@ -25,7 +25,9 @@ TRAINING_DAY = date(2026, 2, 28)
 @pytest.fixture(scope="module")
 def truth(small_data):
     recency = sql.statement("dated_recency", as_of_days="judged_day")
-    return pd.DataFrame(run_sql(small_data, f"FROM ({recency}) JOIN ({sql.statement('later_activity')}) USING (user_id)"))
+    return pd.DataFrame(
+        run_sql(small_data, f"FROM ({recency}) JOIN ({sql.statement('later_activity')}) USING (user_id)")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,9 @@ def test_the_churn_model_beats_ranking_by_the_gap(spark, small_data, truth):
 
 
 def test_the_first_deposit_model_beats_ranking_by_registration(spark, small_data, truth):
-    rows = joined(models.first_deposit_model(spark, small_data), truth.query("total_recharge_count == 0 and reg_gap >= 0"))
+    rows = joined(
+        models.first_deposit_model(spark, small_data), truth.query("total_recharge_count == 0 and reg_gap >= 0")
+    )
     assert (rows.converted == rows.has_paid).all()
     assert log_loss(rows.converted, rows.deposit_probability) < log_loss(rows.converted, rows.converted.mean())
     assert roc_area(rows.converted, rows.deposit_probability) > roc_area(rows.converted, -rows.reg_gap)
@@ -66,7 +70,9 @@ def test_the_first_deposit_model_beats_ranking_by_registration(spark, small_data
 
 def test_the_value_model_beats_a_constant_and_repeating_the_past(spark, small_data, truth):
     past = open_mart(spark, small_data).churn_states([JUDGED_DAY], {"past": Total.trailing("recharge_amt_success", 14)})
-    payers = truth.query("total_recharge_count > 0").merge(past.selectExpr("user_id", "double(past) AS past").toPandas())
+    payers = truth.query("total_recharge_count > 0").merge(
+        past.selectExpr("user_id", "double(past) AS past").toPandas()
+    )
     rows = joined(models.deposit_value_model(spark, small_data), payers)
     assert (rows.actual_amount == rows.paid.astype(float).clip(lower=0)).all() and (rows.predicted_amount >= 0).all()
     actual = np.log1p(rows.actual_amount)
@@ -93,7 +99,9 @@ def test_training_outcomes_may_not_overlap_the_held_out_period(warehouse, users_
 
 def test_segments_are_tight_and_users_sit_in_their_nearest(spark, small_data):
     both = f"FROM ({sql.statement('window_metrics')}) JOIN ({sql.statement('label_churn_state')}) USING (user_id)"
-    rows = joined(models.behaviour_segments(spark, small_data), pd.DataFrame(run_sql(small_data, both)).query("bet_cnt_l > 0"))
+    rows = joined(
+        models.behaviour_segments(spark, small_data), pd.DataFrame(run_sql(small_data, both)).query("bet_cnt_l > 0")
+    )
     assert (rows.state_4_x == rows.state_4_y).all() and set(rows.segment_id) == set(range(7))
     points = np.log1p(rows[list(segments.SEGMENT_INPUTS)].clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -145,7 +153,10 @@ def test_planted_accounts_stand_out_for_the_right_reason(spark):
     mart = mart_of(
         spark,
         raw_user=[
-            *(user(name, bank_card=name, phone="555****0100", register_ip="-") for name in [*ordinary, "bot", "hunter"]),
+            *(
+                user(name, bank_card=name, phone="555****0100", register_ip="-")
+                for name in [*ordinary, "bot", "hunter"]
+            ),
             *(user(name, bank_card="4000") for name in ring),
         ],
         raw_bet=[bet(name, 1, "200") for name in [*ordinary, *ordinary[::3], *ring, *["bot"] * 400]],

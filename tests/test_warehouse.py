@@ -70,7 +70,10 @@ def test_an_older_ledger_shows_its_missing_columns_as_null(spark, warehouse, tmp
     pq.write_table(pa.table({"dt": [D], "source_name": ["bet"], "file_hash": ["old"]}), tmp_path / "old.parquet")
     warehouse.attach(LEDGER, str(tmp_path / "old.parquet"))
     warehouse.append(LEDGER, table(spark, LEDGER, [entry("bet", "bet_daily", "new")]))
-    assert dict(warehouse.read(LEDGER).select("file_hash", "task_variant").collect()) == {"old": None, "new": "bet_daily"}
+    assert dict(warehouse.read(LEDGER).select("file_hash", "task_variant").collect()) == {
+        "old": None,
+        "new": "bet_daily",
+    }
 
 
 def test_a_run_removes_its_own_expired_versions_and_only_reports_those_of_others(spark, tmp_path):

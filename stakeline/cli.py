@@ -57,6 +57,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": corrections.REPLAY_DAYS, "help": "number of load dates to replay"},
     "--sources": {"type": _sources, "help": "comma-separated choice of user, recharge, bet, withdraw and bonus"},
     "--skip-download": {**_FLAG, "help": "work from the day's existing manifest instead of the inbox"},
+    "--newest-only": {**_FLAG, "help": "take only the most recently changed file of each source"},
     "--no-publish": {**_FLAG, "help": "stop before the gates"},
     "--incremental": {**_FLAG, "help": "merge the new rows instead of rebuilding all history"},
     "--require-core-sources": {**_FLAG, "help": "fail if a source other than bonus delivered nothing"},
@@ -110,7 +111,7 @@ _GATE_OPTIONS = ("--date", "--sources", "--no-freshness-check", "--no-drift-chec
 _DAILY_OPTIONS = ("--inbox", "--skip-download", "--no-publish", "--incremental", "--require-core-sources")
 
 
-@_command("daily", *_GATE_OPTIONS, *_DAILY_OPTIONS, "--no-phone-sync")
+@_command("daily", *_GATE_OPTIONS, *_DAILY_OPTIONS, "--newest-only", "--no-phone-sync")
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Load a day's exports, label all users, check and publish."""
     if not (args.inbox or args.skip_download):
@@ -118,6 +119,7 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
     options = DailyOptions(
         sources=args.sources or SOURCES,
         skip_download=args.skip_download,
+        newest_only=args.newest_only,
         no_publish=args.no_publish,
         incremental=args.incremental,
         require_core_sources=args.require_core_sources,

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_array, day_literal
@@ -94,6 +94,17 @@ class AnyRow:
 Readings = Mapping[str, Total | LastDay | SameDay | AnyRow]
 
 
+def days_summed(readings: Readings, measures: Collection[str], dates: Collection[date]) -> Column:
+    """Whether a ``biz_date`` is in a span that covers all days over which the readings add up ``measures``."""
+    totals = [how for how in readings.values() if isinstance(how, Total) and how.measure in measures]
+    first = min([0, *(total.first for total in totals)])
+    last = max([0, *(total.last for total in totals)]) + (max(dates) - min(dates)).days
+    middle = (first + last) // 2
+    # One comparison instead of two: Spark pushes the condition down to the raw text and parses the day for each.
+    distance = F.abs(F.datediff("biz_date", day_literal(min(dates))) - middle)
+    return F.coalesce(distance <= last - middle, F.lit(False))
+
+
 def readings_on(daily: DataFrame, as_of: date, readings: Readings) -> DataFrame:
     """The readings of every user in ``daily`` for one date, in a single aggregation."""
     numbered = daily.withColumn("day_no", F.datediff("biz_date", day_literal(as_of)))

@@ -161,16 +161,11 @@ def recency_features(
     return readings.selectExpr("*", *aliased(RECENCY_FEATURES))
 
 
-def all_features(
-    users: DataFrame,
-    profile: DataFrame,
-    dates: Collection[date],
-    parameters: Parameters,
-    registered_only: bool = False,
-    extra: Readings | None = None,
-) -> DataFrame:
-    """Everything that labels and overview need, per user and date, from one pass over the profile."""
-    readings = LAST_DAYS | RECENCY_READINGS | PROFILED | window_readings(parameters) | _SAME_DAY_READINGS
-    readings.update(extra or {})
-    measured = users_as_of(users.select("user_id", *USER_ATTRIBUTES), profile, dates, readings, registered_only)
+def feature_readings(parameters: Parameters) -> Readings:
+    """Everything that labels and overview read from the profile."""
+    return LAST_DAYS | RECENCY_READINGS | PROFILED | window_readings(parameters) | _SAME_DAY_READINGS
+
+
+def with_features(measured: DataFrame, parameters: Parameters) -> DataFrame:
+    """Add gaps, totals and ratios to users who carry the :func:`feature_readings`."""
     return measured.selectExpr("*", *aliased(RECENCY_FEATURES), *aliased(window_features(parameters)))

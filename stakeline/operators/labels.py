@@ -12,6 +12,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from stakeline import vocabulary as words
+from stakeline.functions.expressions import aliased
 from stakeline.parameters import Parameters
 
 _OTHERWISE = "true"
@@ -87,7 +88,5 @@ def label_sql(label: str, parameters: Parameters | None) -> str:
 
 
 def with_labels(features: DataFrame, parameters: Parameters, labels: Iterable[str] = LABELS) -> DataFrame:
-    """Add the given labels, in order, as columns."""
-    for label in labels:
-        features = features.selectExpr("*", f"{label_sql(label, parameters)} AS {label}")
-    return features
+    """Add the given labels as columns. A rule may use the labels before it."""
+    return features.selectExpr("*", *aliased({label: label_sql(label, parameters) for label in labels}))

@@ -107,18 +107,22 @@ def daily_profile(facts: Mapping[Source, DataFrame]) -> DataFrame:
     return combine_daily_totals(daily_totals(rows, source) for source, rows in facts.items())
 
 
+def bet_days(bet_versions: DataFrame) -> DataFrame:
+    """A stand-in for the bets' :func:`daily_totals` in which ``bet_cnt`` shows only *that* a user bet on a day.
+
+    A bet's user and day are part of its key, so any version proves as much and no deduplication is needed.
+    """
+    return bet_versions.groupBy(*PROFILE_KEY).agg(F.lit(1).cast("bigint").alias("bet_cnt"))
+
+
 def activity_days(facts: Iterable[DataFrame]) -> DataFrame:
     """The distinct users and business days that have any fact, the undated day included."""
     return union_all(rows.select(*PROFILE_KEY) for rows in facts).distinct()
 
 
 def activity(bet_versions: DataFrame, orders: Mapping[Source, DataFrame]) -> DataFrame:
-    """A cheap stand-in for the profile when it matters only *whether* a user bet on a day.
-
-    A bet's user and day are part of its key, so any version proves the activity and the largest table is spared its
-    deduplication shuffle. Rows are dated but not yet added up, and ``bet_cnt`` is only meaningful as zero or not.
-    """
-    parts = [bet_versions.selectExpr(*PROFILE_KEY, "1L AS bet_cnt")]
+    """A cheap stand-in for the profile: :func:`bet_days` and what each order adds, not yet summed per day."""
+    parts = [bet_days(bet_versions)]
     for source, facts in orders.items():
         terms = {name: MEASURES[name].term for name in measures_of(source)}
         parts.append(facts.selectExpr(*PROFILE_KEY, *aliased(terms)))

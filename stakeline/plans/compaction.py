@@ -14,7 +14,8 @@ def compact(warehouse: Warehouse, max_folders: int = MAX_PLAIN_FOLDERS) -> list[
         if len(warehouse.plain_folders(name)) > max_folders:
             warehouse.replace(name, warehouse.read(name).hint("rebalance"), day_column)
         elif scattered:
-            warehouse.replace_days(name, warehouse.read(name, scattered), day_column, scattered, always_partition=True)
+            rows = warehouse.read(name, scattered).hint("rebalance", day_column)
+            warehouse.replace_days(name, rows, day_column, scattered, always_partition=True)
         else:
             continue
         compacted.append(name)

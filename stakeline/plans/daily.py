@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from stakeline.plans.rebuild import rebuild_mart, relabel, set_thresholds
 from stakeline.plans.run_log import recorded_run
 from stakeline.reports.loads import OPTIONAL_SOURCES, load_summary
 from stakeline.runtime import run_together
+from stakeline.sources.exports import newest_exports
 from stakeline.sources.layouts import SOURCES, Source, names_of
 from stakeline.sources.tables import OVERVIEW
 from stakeline.sources.warehouse import Warehouse
@@ -34,13 +35,16 @@ log = logging.getLogger(__name__)
 class DailyOptions:
     """How a nightly run differs from the usual one.
 
-    ``sources`` limits what is archived, loaded and checked. ``skip_download`` works from the day's existing manifest
-    and expects no fresh logins or status changes. ``incremental`` merges the new rows into the stored facts instead
-    of rebuilding all history. ``require_core_sources`` fails the run if a selected source other than bonus is missing.
+    - ``sources`` limits what is archived, loaded and checked.
+    - ``skip_download`` works from the day's existing manifest and expects no fresh logins or status changes.
+    - ``newest_only`` takes just the most recently changed file of each source.
+    - ``incremental`` merges the new rows into the stored facts instead of rebuilding all history.
+    - ``require_core_sources`` fails the run if a selected source other than bonus delivered nothing.
     """
 
     sources: tuple[Source, ...] = SOURCES
     skip_download: bool = False
+    newest_only: bool = False
     no_publish: bool = False
     incremental: bool = False
     require_core_sources: bool = False
@@ -57,6 +61,11 @@ class DailyOptions:
         return {"sources": names_of(self.sources), **flags}
 
 
+def _archive_delivery(warehouse: Warehouse, files: DataFrame, dt: date, options: DailyOptions, now: datetime) -> None:
+    delivery = files.where(F.col("dt") == day_literal(dt))
+    archive_exports(warehouse, newest_exports(delivery) if options.newest_only else delivery, now, options.sources)
+
+
 def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
     """Which kinds of export came and what they cover, for the run's finish event."""
     windowed = items.withColumns(requested_window(F.col("task_variant"), F.col("dt")))
@@ -95,7 +104,7 @@ def run_daily(
 
         with run.step("archive"):
             if not options.skip_download:
-                archive_exports(warehouse, files.where(F.col("dt") == day_literal(dt)), clock(), options.sources)
+                _archive_delivery(warehouse, files, dt, options, clock())
             items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
             run.details = _delivery_status(items, options)
             missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stakeline.clock import Clock, business_now, date_range
 from stakeline.operators.gates import ERROR
 from stakeline.operators.runs import pending_dates
-from stakeline.plans.ingest import archive_exports, load_days
+from stakeline.plans.ingest import MANIFESTS, archive_exports, load_days
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.plans.publish import ALL_CHECKS, GateOptions, check_day, check_days, enforce, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, stored_parameters, write_snapshots
@@ -90,12 +90,16 @@ def catch_up(
 ) -> list[date]:
     """Complete every day after the last successful run, up to ``through``, and return those days.
 
-    Facts are rebuilt once. If a day fails its gates, it and all later days stay pending.
+    Exports that were archived for those days but never loaded are loaded, and facts are rebuilt once. If a day fails
+    its gates, it and all later days stay pending.
     """
     pending = sorted(day for (day,) in pending_dates(refresh_run_ledger(warehouse), through).collect())
     for days in _passes(pending):
         with recorded_run(warehouse, days, "daily", {"catch_up_through": through}, clock) as run:
             if days[0] == pending[0]:
+                if warehouse.has(MANIFESTS):
+                    with run.step("load"):
+                        load_days(warehouse, pending, clock())
                 with run.step("rebuild"):
                     rebuild_mart(warehouse)
             _complete_days(warehouse, target, days, options, run)

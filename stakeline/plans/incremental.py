@@ -16,7 +16,7 @@ from stakeline.functions.dates import on_days
 from stakeline.operators.facts import current_facts, facts_from_raw, identified
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
-from stakeline.plans.ingest import FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
+from stakeline.plans.ingest import FACTS_BEHIND, FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
 from stakeline.plans.rebuild import rebuild_mart, rebuild_profile
 from stakeline.runtime import Keep, distinct_days, materialize, run_together, scratch, union_all
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, USER, Source
@@ -116,10 +116,14 @@ def apply_increment(warehouse: Warehouse, increment: Increment) -> None:
 
 
 def load_and_merge(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep = materialize) -> Load:
-    """Load archived files and carry their rows through to the profile, all in one commit."""
+    """Load archived files and carry their rows through to the profile, all in one commit.
+
+    If the facts were already behind the raw tables, merging just these rows would not do, so all is rebuilt.
+    """
     with warehouse.transaction():
+        was_behind = warehouse.notes.get(FACTS_BEHIND, True)
         load = load_items(warehouse, items, now, keep)
-        if not warehouse.has(PROFILE):
+        if was_behind:
             rebuild_mart(warehouse)
             return load
         jobs = [partial(apply_increment, warehouse, load.increment)]
@@ -127,4 +131,5 @@ def load_and_merge(warehouse: Warehouse, items: DataFrame, now: datetime, keep:
             if source.key:
                 jobs.append(partial(warehouse.append, source.staged_table, stage(rows, source), "dt"))
         run_together(warehouse.spark, jobs)
+        warehouse.notes[FACTS_BEHIND] = False
     return load

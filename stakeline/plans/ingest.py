@@ -25,6 +25,9 @@ MANIFESTS = "manifests"
 MANIFEST_PAGE_ITEMS = 20_000
 FILE_KEY = ["dt", "source_name", "file_hash"]
 
+# A warehouse note that is set while the raw tables hold rows that the facts have not taken in.
+FACTS_BEHIND = "facts_behind_raw"
+
 _ITEM_SCHEMA = """source_path string, dt date, source_name string, task_variant string, original_filename string,
     filename string, archived_path string, file_hash string, row_count bigint, file_size bigint, lacks_date boolean"""
 _TASK_BYTES = (2**20, 256 * 2**20)
@@ -56,12 +59,18 @@ class Load:
     increment: Increment
 
 
+def _note_foreign_rows(warehouse: Warehouse) -> None:
+    """Rows that were numbered elsewhere may lie beyond the high-water marks of this warehouse's own loads."""
+    warehouse.notes.pop(_MARKS_NOTE, None)
+    warehouse.notes[FACTS_BEHIND] = True
+
+
 def adopt_tables(warehouse: Warehouse, folder: TableFolder, names: Iterable[str], where: str = "true") -> None:
     """Let a warehouse start from existing base tables, or from their rows that meet a condition, without copying."""
     with warehouse.transaction():
         for name in names:
             warehouse.attach(name, folder.path(name), "dt" if name in _RAW_TABLES else None, where)
-        warehouse.notes.pop(_MARKS_NOTE, None)
+        _note_foreign_rows(warehouse)
 
 
 def archive_files(warehouse: Warehouse, files: DataFrame, keep: Keep, sources: Sequence[Source] = SOURCES) -> DataFrame:
@@ -159,8 +168,11 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
     """
     spark = warehouse.spark
     positions = {"item_no": "1", "rows_so_far": "rows_added"}
-    decided = plan_load(items, warehouse.read(LEDGER))
-    number = partial(with_running_totals, decided, ["dt", "source_path"], positions, keep)
+
+    def number() -> DataFrame:
+        decided = plan_load(items, warehouse.read(LEDGER))
+        return keep(with_running_totals(decided, ["dt", "source_path"], positions, keep))
+
     planned, (last_row_id, last_load) = run_together(spark, [number, partial(_high_water_marks, warehouse)])
     loaded = planned.where("outcome = 'loaded'")
     volumes = (
@@ -179,6 +191,7 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
     ]
     with warehouse.transaction():
         *rows, entries = run_together(spark, [*appends, partial(_append_ledger_entries, warehouse, loaded, start)])
+        warehouse.notes[FACTS_BEHIND] = True
         warehouse.notes[_MARKS_NOTE] = {
             "row_id": last_row_id + max(volume.rows_so_far for volume in volumes),
             "load_time": (start + timedelta(microseconds=max(volume.item_no for volume in volumes))).isoformat(),
@@ -212,7 +225,7 @@ def append_delivery(warehouse: Warehouse, source: Source, rows: DataFrame, days:
     present = warehouse.read(source.raw_table, days).select("row_id")
     with warehouse.transaction():
         warehouse.append(source.raw_table, rows.where(on_days("dt", days)).join(present, "row_id", "left_anti"), "dt")
-        warehouse.notes.pop(_MARKS_NOTE, None)
+        _note_foreign_rows(warehouse)
 
 
 def append_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -220,4 +233,4 @@ def append_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
     ledger = warehouse.read(LEDGER)
     with warehouse.transaction():
         warehouse.append(LEDGER, entries.join(ledger, FILE_KEY, "left_anti").select(*ledger.columns))
-        warehouse.notes.pop(_MARKS_NOTE, None)
+        _note_foreign_rows(warehouse)

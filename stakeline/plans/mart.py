@@ -8,12 +8,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from stakeline.operators.as_of import Readings
+from stakeline.operators.as_of import Readings, days_summed, users_as_of
 from stakeline.operators.facts import facts_from_raw, identified
-from stakeline.operators.features import all_features, recency_features
+from stakeline.operators.features import USER_ATTRIBUTES, feature_readings, recency_features, with_features
 from stakeline.operators.labels import with_labels
 from stakeline.operators.overview import overview_table
-from stakeline.operators.profile import activity, daily_profile
+from stakeline.operators.profile import (
+    activity,
+    bet_days,
+    combine_daily_totals,
+    daily_profile,
+    daily_totals,
+    measures_of,
+)
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.parameters import SHIPPED, Parameters
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, RECHARGE, USER, Source
@@ -54,8 +61,23 @@ class Mart:
     def profile(self) -> DataFrame:
         return daily_profile(self.facts(ACTIVITY_SOURCES))
 
+    def profile_for(self, readings: Readings, dates: Collection[date]) -> DataFrame:
+        """A profile that gives the same readings on ``dates`` as the full one, for much less work.
+
+        Bets outside the readings' windows matter only by having happened, so just those inside are deduplicated.
+        """
+        summed = days_summed(readings, measures_of(BET), dates)
+        facts = self.facts(ACTIVITY_SOURCES)
+        facts[BET] = facts[BET].where(summed)
+        totals = [daily_totals(rows, source) for source, rows in facts.items()]
+        return combine_daily_totals([*totals, bet_days(self.bet_versions().where(~summed))])
+
+    def bet_versions(self) -> DataFrame:
+        """At least one version of every bet, whichever way is cheapest."""
+        return self.known_facts.get(BET) or identified(self.staged(BET), BET)
+
     def activity(self, orders: Iterable[Source] = (RECHARGE,)) -> DataFrame:
-        return activity(identified(self.staged(BET), BET), self.facts(orders))
+        return activity(self.bet_versions(), self.facts(orders))
 
     def churn_states(self, dates: Collection[date], extra: Readings | None = None) -> DataFrame:
         """Each user's columns, gaps, lifetime deposits and the three labels that need nothing more."""
@@ -65,7 +87,11 @@ class Mart:
     def features(
         self, dates: Collection[date], registered_only: bool = False, extra: Readings | None = None
     ) -> DataFrame:
-        return all_features(self.users(), self.profile(), dates, self.parameters, registered_only, extra)
+        """Each user's attributes, features and any ``extra`` readings per date, from one pass over the profile."""
+        readings = {**feature_readings(self.parameters), **(extra or {})}
+        users = self.users().select("user_id", *USER_ATTRIBUTES)
+        measured = users_as_of(users, self.profile_for(readings, dates), dates, readings, registered_only)
+        return with_features(measured, self.parameters)
 
     def labelled(
         self, dates: Collection[date], registered_only: bool = False, extra: Readings | None = None
@@ -88,5 +114,11 @@ class StoredMart(Mart):
     def profile(self) -> DataFrame:
         return self.tables.read(PROFILE)
 
+    def profile_for(self, readings: Readings, dates: Collection[date]) -> DataFrame:
+        return self.profile()
+
+    def bet_versions(self) -> DataFrame:
+        return self.fact(BET)
+
     def activity(self, orders: Iterable[Source] = (RECHARGE,)) -> DataFrame:
         return self.profile()

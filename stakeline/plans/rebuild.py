@@ -16,6 +16,7 @@ from stakeline.operators.profile import daily_profile
 from stakeline.operators.staging import stage
 from stakeline.operators.thresholds import resolve_parameters, threshold_changes
 from stakeline.parameters import SHIPPED, SHIPPED_THRESHOLDS, Parameters
+from stakeline.plans.ingest import FACTS_BEHIND
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.runtime import run_together
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, SOURCES, Source
@@ -57,6 +58,7 @@ def rebuild_mart(warehouse: Warehouse) -> None:
     with warehouse.transaction():
         rebuild_facts(warehouse)
         rebuild_profile(warehouse)
+        warehouse.notes[FACTS_BEHIND] = False
 
 
 def write_snapshots(warehouse: Warehouse, overview: DataFrame, days: Collection[date]) -> None:

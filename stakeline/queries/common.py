@@ -37,7 +37,7 @@ def new_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()
     """A warehouse of the query's own, laid out for the folder's size, that starts from some of the folder's tables."""
     folder = TableFolder(spark, data_dir)
     is_large = folder.size([*LOADED_TABLES, EXPORT_FILES]) >= DAY_PARTITIONS_FROM_BYTES
-    warehouse = Warehouse(spark, shared_folder(spark, "warehouse"), partition_days=is_large)
+    warehouse = Warehouse(spark, shared_folder(spark, "warehouse"), partition_days=is_large, keep_versions=2)
     if tables:
         adopt_tables(warehouse, folder, tables)
     return warehouse

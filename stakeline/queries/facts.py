@@ -80,7 +80,8 @@ def standardise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and business days that have a deposit, withdrawal, bet or bonus."""
-    return profile.activity_days(open_mart(spark, data_dir).facts(ACTIVITY_SOURCES).values())
+    mart = open_mart(spark, data_dir)
+    return profile.activity_days([mart.bet_versions(), *map(mart.fact, (RECHARGE, WITHDRAW, BONUS))])
 
 
 def _daily_totals(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:

@@ -36,14 +36,18 @@ def cumulative_recharge(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return money_as_double(features.cumulative_recharge(deposits, as_of))
 
 
+def _recent_profile(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return open_mart(spark, data_dir).profile_for(features.window_readings(SHIPPED), [as_of])
+
+
 def window_sums(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The trailing sums behind each user's ratios, for explaining why a label was given."""
-    return money_as_double(features.window_sums(open_mart(spark, data_dir).profile(), as_of, SHIPPED))
+    return money_as_double(features.window_sums(_recent_profile(spark, data_dir, as_of), as_of, SHIPPED))
 
 
 def window_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Decline, cash-out, bonus share, profit and payment failure over trailing windows."""
-    return money_as_double(features.window_metrics(open_mart(spark, data_dir).profile(), as_of, SHIPPED))
+    return money_as_double(features.window_metrics(_recent_profile(spark, data_dir, as_of), as_of, SHIPPED))
 
 
 def user_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -134,7 +134,8 @@ def activation_funnel(spark: SparkSession, data_dir: str, since: date = FIRST_LO
 
 def active_users_approx(spark: SparkSession, data_dir: str, first: date = FIRST_LOAD, last: date = AS_OF) -> DataFrame:
     """Estimated daily, weekly and four-week active users for every day."""
-    return growth.active_users(open_mart(spark, data_dir).activity(), first, last)
+    mart = open_mart(spark, data_dir)
+    return growth.active_users(mart.bet_versions(), mart.fact(RECHARGE), first, last)
 
 
 def payment_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:

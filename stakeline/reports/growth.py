@@ -21,8 +21,6 @@ from stakeline.vocabulary import RECHARGE_PAID, WITHDRAW_PAID
 # 2^14 registers give a standard error below 1%.
 SKETCH_PRECISION = 14
 
-_ACTIVE = "bet_cnt > 0 OR recharge_cnt_success > 0"
-
 
 def channel_daily_kpis(users: DataFrame, profile: DataFrame) -> DataFrame:
     """Registrations, active users and money flows per standard channel and day; ids without an account have none."""
@@ -58,7 +56,10 @@ def cohort_retention(users: DataFrame, activity: DataFrame, first: date, last: d
         per_day(activity)
         .join(members, "user_id")
         .groupBy("cohort_day", F.datediff("biz_date", "cohort_day").alias("age_days"))
-        .agg(F.expr(f"count_if({_ACTIVE}) AS active"), F.sum("recharge_amt_success").alias("deposited"))
+        .agg(
+            F.expr("count_if(bet_cnt > 0 OR recharge_cnt_success > 0) AS active"),
+            F.sum("recharge_amt_success").alias("deposited"),
+        )
     )
     ages = (
         members.groupBy("cohort_day")
@@ -121,14 +122,16 @@ def activation_funnel(users: DataFrame, recharges: DataFrame, withdrawals: DataF
     return side_by_side(stages, medians, ["channel_raw"])
 
 
-def active_users(activity: DataFrame, first: date, last: date, window_days: Sequence[int] = (1, 7, 28)) -> DataFrame:
+def active_users(
+    bet_versions: DataFrame, recharges: DataFrame, first: date, last: date, window_days: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
     """Estimate the distinct users who bet or paid in each window that ends on a day from ``first`` to ``last``.
 
     Users are read once into a HyperLogLog sketch per day; only sketches are shuffled and merged into windows.
     """
-    sketches = (
-        activity.where(_ACTIVE).groupBy("biz_date").agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
-    )
+    paid = recharges.where(F.col("status_raw") == RECHARGE_PAID)
+    active = bet_versions.select("user_id", "biz_date").union(paid.select("user_id", "biz_date"))
+    sketches = active.groupBy("biz_date").agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
     in_windows = sketches.withColumn("window_days", F.explode(F.lit(list(window_days)))).selectExpr(
         "explode(sequence(biz_date, date_add(biz_date, window_days - 1))) AS as_of_date", "window_days", "sketch"
     )

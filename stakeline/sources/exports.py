@@ -89,6 +89,13 @@ def discover_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def newest_exports(files: DataFrame) -> DataFrame:
+    """Only each source's most recently changed export, for a drop folder in which older ones pile up."""
+    # One path per source.
+    newest = F.broadcast(discover_exports(files).where("is_newest").select("file_path"))
+    return files.join(newest, "file_path", "left_semi")
+
+
 def describe_exports(files: DataFrame) -> DataFrame:
     """One manifest item per matching export, still with its bytes. The archive name carries part of the hash."""
     name = file_name(F.col("file_path"))

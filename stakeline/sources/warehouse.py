@@ -28,6 +28,9 @@ KEEP_VERSIONS = 90
 # Unpartitioned folders with different replaced days need a scan each, so a table may pile up only this many.
 MAX_PLAIN_FOLDERS = 8
 
+# Every task may write a file for each of this many days; more days are first gathered by a shuffle.
+MAX_DAYS_PER_TASK = 4
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Collection[date | None]
@@ -192,7 +195,8 @@ class Warehouse:
         with self.transaction():
             table = self._tables.get(name) or _Table(rows.schema.jsonValue(), file_format, day_column)
             if keys:
-                written = self._write(name, rows.where(on_days(day_column, days)), partition_by, file_format)
+                own_rows = rows.where(on_days(day_column, days))
+                written = self._write(name, own_rows, partition_by, file_format, len(keys) > MAX_DAYS_PER_TASK)
                 if written.days is None:
                     written.days = sorted(keys)
                 for folder in table.folders:

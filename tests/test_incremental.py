@@ -6,11 +6,28 @@ from datetime import timedelta
 import pytest
 
 from stakeline.plans import incremental
-from stakeline.plans.incremental import apply_increment
-from stakeline.plans.ingest import Increment
+from stakeline.plans.incremental import apply_increment, load_and_merge
+from stakeline.plans.ingest import Increment, archive_files, load_items
+from stakeline.runtime import materialize
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, SOURCES
 from stakeline.sources.tables import LEDGER, PROFILE
-from tests.support import NOW, ago, assert_same_rows, bet, claim, deposit, entry, mart_of, noon, table, withdrawal
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    bet,
+    by,
+    claim,
+    csv_bytes,
+    deposit,
+    entry,
+    export,
+    export_files,
+    mart_of,
+    noon,
+    table,
+    withdrawal,
+)
 
 LATER = NOW + timedelta(hours=1)
 
@@ -69,3 +86,14 @@ def test_a_stop_between_facts_and_profile_loses_nothing(spark, warehouse, monkey
 
     apply_increment(warehouse, increment(spark, {"raw_bet": [second]}))
     assert_same_rows(warehouse.read(PROFILE), mart_of(spark, raw_bet=[first, second]).profile())
+
+
+def test_rows_that_were_loaded_without_a_merge_are_not_skipped_by_the_next_one(spark, warehouse):
+    def items(user_id):
+        files = export_files(spark, export(f"{user_id}.csv", csv_bytes(BET, [bet(user_id, 0)])))
+        return archive_files(warehouse, files, materialize)
+
+    load_and_merge(warehouse, items("1"), NOW)
+    load_items(warehouse, items("2"), NOW)
+    load_and_merge(warehouse, items("3"), NOW)
+    assert by("user_id", warehouse.read(PROFILE), "bet_cnt") == {"1": 1, "2": 1, "3": 1}

@@ -13,7 +13,7 @@ from stakeline.plans.bulk_import import bulk_import, table_name
 from stakeline.plans.history import bootstrap
 from stakeline.queries import ingest as queries
 from stakeline.queries import sql
-from stakeline.sources.exports import discover_exports, read_export_records
+from stakeline.sources.exports import discover_exports, newest_exports, read_export_records
 from stakeline.sources.folders import as_exports, read_folder
 from stakeline.sources.layouts import BET, BONUS, SOURCES, USER
 from stakeline.sources.tables import EXPORT_FILES, LEDGER
@@ -89,6 +89,7 @@ def test_discovery_by_header_and_by_hint(spark):
         ("0 older.csv", "bonus", True, False, False),
         ("bets.csv", "bet", False, True, False),
     }
+    assert list(by("file_path", newest_exports(files))) == ["a.csv"]
 
 
 def test_manifest_items_describe_the_discovered_exports(spark, small_data):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.expressions import aliased, struct_of
 from stakeline.functions.money import exact_sum
+from stakeline.operators.joins import lookup
 from stakeline.reports.networks import account_details
 from stakeline.runtime import Keep, materialize, scratch
 
@@ -42,7 +43,7 @@ def _sharing(user_versions: DataFrame, keep: Keep) -> DataFrame:
     details = keep(account_details(user_versions).union(addresses.where("detail NOT IN ('', '-', '--')").distinct()))
     shared = keep(details.groupBy("kind", "detail").agg(F.expr("count(*) - 1 AS others")).where("others > 0"))
     return (
-        details.join(shared, ["kind", "detail"])
+        lookup(details, shared, ["kind", "detail"])
         .groupBy("user_id")
         .agg(
             F.expr("max(others) FILTER (WHERE kind != 'address') AS sharing_detail"),

@@ -13,6 +13,7 @@ from stakeline.functions.cleaning import clean_id
 from stakeline.functions.dates import day_literal, time_literal
 from stakeline.functions.delimited import file_name
 from stakeline.functions.expressions import rows_of, struct_of
+from stakeline.operators.joins import lookup
 from stakeline.operators.merge import outcome
 from stakeline.operators.ranking import top_rows, with_running_totals
 from stakeline.sources.layouts import USER
@@ -52,19 +53,14 @@ def _phoneless_rows(raw_users: DataFrame, ledger: DataFrame, dt: date | None) ->
     loaded_then = F.lit(True) if dt is None else F.col("dt") == day_literal(dt)
     exports = ledger.where(loaded_then & (F.col("source_name") == USER.name))
     missing = F.trim(F.coalesce("phone", F.lit(""))).isin("", "-")
-    return (
-        raw_users.where(loaded_then & (missing | phones.is_masked(F.col("phone"))))
-        .join(
-            exports.selectExpr("dt", "file_hash", "filename AS source_file", "task_variant"),
-            ["dt", "file_hash", "source_file"],
-        )
-        .select(
-            phones.normalize_contact_id(clean_id(F.col("user_id"))).alias("user_id"),
-            missing.alias("is_missing"),
-            "task_variant",
-        )
-        .where("user_id != ''")
+    file_key = ["dt", "file_hash", "source_file"]
+    phoneless = raw_users.where(loaded_then & (missing | phones.is_masked(F.col("phone")))).select(
+        *("row_id", *file_key),
+        phones.normalize_contact_id(clean_id(F.col("user_id"))).alias("user_id"),
+        missing.alias("is_missing"),
     )
+    variants = exports.withColumnRenamed("filename", "source_file").select(*file_key, "task_variant")
+    return lookup(phoneless.where("user_id != ''"), variants, file_key)
 
 
 def _needs_lookup(mode: str, include_masked: bool) -> str:

@@ -1,18 +1,19 @@
 """Inviter chains and linked groups, in a number of joins that grows with the logarithm of the longest chain.
 
-Each step is written to the shared folder. That cuts the lineage, survives lost executors, and makes every join one
-between plain tables, whose hot keys adaptive execution splits over several tasks.
+Each step works only on what is still open and is written to the shared folder, which cuts the lineage and survives
+lost executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stakeline.functions.expressions import aliased, named, struct_of, sums
+from stakeline.operators.joins import lookup
 from stakeline.runtime import Keep, materialize, scratch, union_all
 
 
@@ -23,11 +24,10 @@ def _keep_and_count(keep: Keep, rows: DataFrame, condition: str = "true") -> tup
     return stored, tally.get["matching"]
 
 
-def _with_parents(nodes: DataFrame) -> DataFrame:
+def _with_known_parents(nodes: DataFrame) -> DataFrame:
     """Null out the ``parent`` values that name no node."""
     known = nodes.selectExpr("node AS parent", "node AS known_parent")
-    named = nodes.where("parent IS NOT NULL").join(known, "parent", "left").drop("parent")
-    return union_all([nodes.where("parent IS NULL"), named.withColumnRenamed("known_parent", "parent")])
+    return lookup(nodes, known, ["parent"], "left").drop("parent").withColumnRenamed("known_parent", "parent")
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -37,57 +37,53 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     shows that the rest never will get there.
     """
     with scratch(nodes.sparkSession) as keep:
-        start = _with_parents(keep(nodes)).selectExpr(
+        start = _with_known_parents(keep(nodes)).selectExpr(
             "node", "coalesce(parent, node) AS top", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS rooted"
         )
         latest, still_open = _keep_and_count(keep, start, "NOT rooted")
         settled, open_before = [], None
         while still_open not in (0, open_before):
             tops = union_all([*settled, latest]).toDF("top", "next_top", "further", "next_rooted")
-            jumped = latest.where("NOT rooted").join(tops, "top")
+            jumped = lookup(latest.where("NOT rooted"), tops, ["top"]).selectExpr(
+                "node", "next_top AS top", "depth + further AS depth", "next_rooted AS rooted"
+            )
             settled.append(latest.where("rooted"))
             open_before = still_open
-            latest, still_open = _keep_and_count(
-                keep,
-                jumped.selectExpr("node", "next_top AS top", "depth + further AS depth", "next_rooted AS rooted"),
-                "NOT rooted",
-            )
+            latest, still_open = _keep_and_count(keep, jumped, "NOT rooted")
         known = {"root": "IF(rooted, top, NULL)", "depth": "IF(rooted, depth, NULL)"}
         return materialize(union_all([*settled, latest]).selectExpr("node", *aliased(known)))
 
 
 def sum_descendants(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Per node of a ``(node, parent, *values)`` forest: ``children``, ``descendants``, ``levels`` and the values' sums
-    over all descendants. Nodes on or below a loop are left out.
+    """``(node, levels, children, descendants, *values)`` with the sums over everyone below each node.
 
-    A node that knows the totals of the ``n`` levels below it hands them, with its own values, to its ancestor ``n``
-    links up, who thereby learns ``2n`` levels. Ancestor-descendant pairs are never listed.
+    The forest is given as ``(node, parent, *values)``; nodes on or below a loop are left out. A node that knows the
+    totals of ``n`` levels from itself down hands them to its ancestor ``n`` links up, who thereby learns ``2n`` levels.
+    Ancestor-descendant pairs are never listed.
     """
-    totals = ["descendants", *values]
+    totals, is_climbing = ["descendants", *values], "ancestor IS NOT NULL"
+    added_up = [*named({"levels": "max(levels)"}), *sums(["children", *totals])]
     with scratch(nodes.sparkSession) as keep:
-        own = keep(nodes.withColumn("descendants", F.lit(1).cast("bigint")))
-        start = _with_parents(own).selectExpr("node", "parent AS ancestor", "0L AS children", "0 AS levels", *totals)
-        state, still_open = _keep_and_count(keep, start, "ancestor IS NOT NULL")
-        reach, open_before = 1, None
+        own = keep(nodes.selectExpr("*", "1L AS descendants"))
+        start = _with_known_parents(own).selectExpr("node", "parent AS ancestor", "0 levels", "0L children", *totals)
+        latest, still_open = _keep_and_count(keep, start, is_climbing)
+        settled, open_before, reach = [], None, 1
         while still_open not in (0, open_before):
-            climbing = state.where("ancestor IS NOT NULL")
+            climbing = latest.where(is_climbing)
             handed_up = climbing.selectExpr(
-                "ancestor AS node", f"{int(reach == 1)}L AS children", f"levels + {reach} AS levels", *totals
-            )
-            higher = climbing.selectExpr("node AS ancestor", "ancestor AS higher")
-            pointers = climbing.join(higher, "ancestor").selectExpr("node", "higher AS ancestor")
-            merged = (
-                union_all([state.drop("ancestor"), handed_up, pointers])
-                .groupBy("node")
-                .agg(*named({"ancestor": "max(ancestor)", "levels": "max(levels)"}), *sums(["children", *totals]))
+                "ancestor AS node", f"levels + {reach} AS levels", f"{int(reach == 1)}L AS children", *totals
             )
-            reach, open_before = 2 * reach, still_open
-            state, still_open = _keep_and_count(keep, merged, "ancestor IS NOT NULL")
-        own_values = own.selectExpr("node", *(f"{name} AS own_{name}" for name in totals))
-        below = state.where("ancestor IS NULL").join(own_values, "node")
-        return materialize(
-            below.selectExpr("node", "children", "levels", *(f"{name} - own_{name} AS {name}" for name in totals))
-        )
+            links = climbing.select("node", "ancestor")
+            jumps = lookup(links, links.toDF("ancestor", "higher"), ["ancestor"])
+            known = union_all([climbing.drop("ancestor"), handed_up, jumps.selectExpr("node", "higher AS ancestor")])
+            merged = known.groupBy("node").agg(F.max("ancestor").alias("ancestor"), *added_up)
+            settled.append(latest)
+            open_before, reach = still_open, 2 * reach
+            latest, still_open = _keep_and_count(keep, merged, is_climbing)
+
+        arrived = union_all([*settled, latest]).where(f"NOT {is_climbing}")
+        minus_own = own.selectExpr("node", *aliased({name: f"-{name}" for name in totals}))
+        return materialize(union_all([arrived, minus_own]).groupBy("node").agg(*added_up).where("levels IS NOT NULL"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -97,25 +93,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash, which shrinks any graph by a constant factor per step, be it a chain or a star.
     """
     with scratch(edges.sparkSession) as keep:
-        edges = keep(edges.where("a != b"))
-        merges = []
+        edges, merges = keep(edges.where("a != b")), []
         for step in count():
             neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
             draws = [struct_of(draw=f"xxhash64({end}, {step})", id=end) for end in ("node", "neighbour")]
             merge = keep(neighbours.groupBy("node").agg(F.expr(f"min(least({', '.join(draws)})).id AS component")))
             merges.append(merge)
-            contracted = (
-                edges.join(merge.toDF("a", "into_a"), "a")
-                .join(merge.toDF("b", "into_b"), "b")
-                .where("into_a != into_b")
-                .selectExpr("least(into_a, into_b) AS a", "greatest(into_a, into_b) AS b")
-            )
-            edges, remaining = _keep_and_count(keep, contracted.distinct())
+            for end in ("a", "b"):
+                edges = lookup(edges, merge.toDF(end, f"into_{end}"), [end])
+            ends = {"a": "least(into_a, into_b)", "b": "greatest(into_a, into_b)"}
+            contracted = edges.where("into_a != into_b").selectExpr(*aliased(ends)).distinct()
+            edges, remaining = _keep_and_count(keep, contracted)
             if not remaining:
                 break
 
-        labels = merges.pop()
-        for merge in reversed(merges):
-            followed = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = merges[-1]
+        for later, merge in pairwise(reversed(merges)):
+            followed = lookup(merge, labels.toDF("component", "final"), ["component"], "left", no_larger_than=later)
             labels = followed.selectExpr("node", "coalesce(final, component) AS component")
         return materialize(labels)

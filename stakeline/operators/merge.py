@@ -1,9 +1,7 @@
-"""Combine keyed tables."""
+"""Upserts into keyed tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +19,3 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def with_outcome(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Say of each row of a merged table whether ``changes`` inserted, updated or kept it."""
     return table.join(changes.select(key, "outcome"), key, "left").fillna({"outcome": "kept"})
-
-
-def side_by_side(groups: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``more`` to the matching ``groups``, where a null key is a group like any other."""
-    renamed = more.withColumnsRenamed({key: f"_{key}" for key in keys})
-    same_group = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-    return groups.join(renamed, same_group, "left").drop(*(f"_{key}" for key in keys))

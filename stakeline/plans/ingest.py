@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days, time_literal
 from stakeline.operators.export_windows import requested_window
+from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
 from stakeline.runtime import Keep, distinct_days, literal_table, materialize, run_together, scratch, union_all
 from stakeline.sources.archive import fetch_files, store_files
@@ -111,13 +112,11 @@ def read_manifests(warehouse: Warehouse, days: Sequence[date] | None = None) ->
 
 def plan_load(items: DataFrame, ledger: DataFrame) -> DataFrame:
     """Decide each item's ``outcome``: ``known`` to the ledger, a ``repeat`` of an earlier item, or ``loaded``."""
-    contents = (
-        items.groupBy(*FILE_KEY)
-        .agg(F.min("source_path").alias("first_path"))
-        .join(ledger.selectExpr(*FILE_KEY, "true AS is_known"), FILE_KEY, "left")
-    )
-    outcome = "CASE WHEN is_known THEN 'known' WHEN source_path = first_path THEN 'loaded' ELSE 'repeat' END"
-    return items.join(contents, FILE_KEY).selectExpr(
+    item_key = [*FILE_KEY, "source_path"]
+    firsts = items.groupBy(*FILE_KEY).agg(F.min("source_path").alias("source_path"), F.lit(True).alias("is_first"))
+    checked = lookup(items, ledger.selectExpr(*FILE_KEY, "true AS is_known"), FILE_KEY, "left")
+    outcome = "CASE WHEN is_known THEN 'known' WHEN is_first THEN 'loaded' ELSE 'repeat' END"
+    return checked.join(firsts, item_key, "left").selectExpr(
         *items.columns, f"{outcome} AS outcome", f"IF({outcome} = 'loaded', row_count, 0) AS rows_added"
     )
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.operators import runs
+from stakeline.operators.joins import lookup
 from stakeline.operators.labels import LABELS
 from stakeline.operators.overview import RECHARGE_TOTALS
 from stakeline.plans import corrections, history
@@ -90,10 +92,11 @@ def user_full_backfill(spark: SparkSession, data_dir: str, run_date: date = AS_O
     """Redo the load of the full user re-export and show which accounts it added or refreshed."""
     mart = open_mart(spark, data_dir)
     re_exports = mart.ledger().where(f"source_name = '{USER.name}' AND task_variant = 'user_reg_backfill'")
-    raw = mart.raw(USER)
+    file_key = ["dt", "file_hash"]
+    rows_by_file = partial(lookup, mart.raw(USER), re_exports.select(*file_key), file_key)
     warehouse = new_warehouse(spark, data_dir)
-    warehouse.append(USER.raw_table, raw.join(re_exports, ["dt", "file_hash"], "left_anti"), "dt")
-    users = corrections.backfill_users(warehouse, raw.join(re_exports, ["dt", "file_hash"], "left_semi"), run_date)
+    warehouse.append(USER.raw_table, rows_by_file("left_anti"), "dt")
+    users = corrections.backfill_users(warehouse, rows_by_file("left_semi"), run_date)
     return users.select("user_id", "outcome", "row_id", "register_time", "last_login_time", *TRACKED_ATTRIBUTES)
 
 

@@ -13,6 +13,7 @@ from stakeline.functions.money import money_as_double
 from stakeline.operators.as_of import REGISTERED
 from stakeline.operators.contacts import phone_book
 from stakeline.operators.features import cumulative_recharge, recency_features
+from stakeline.operators.joins import lookup
 from stakeline.operators.labels import with_labels
 from stakeline.operators.profile import daily_totals
 from stakeline.queries.common import AS_OF, FIRST_LOAD, FIRST_SNAPSHOT, JUDGED_DAY, open_mart
@@ -91,7 +92,8 @@ def find_users(
         "numeric_order": users.greatest_ids(everyone, count, numeric=True),
     }
     listed = materialize(union_all(rows.withColumn("list_name", F.lit(name)) for name, rows in lists.items()))
-    features = recency_features(listed, mart.activity().join(listed, "user_id", "left_semi"), [as_of])
+    their_activity = lookup(mart.activity(), listed.select("user_id"), ["user_id"], "left_semi")
+    features = recency_features(listed, their_activity, [as_of])
     return with_labels(features, mart.parameters, ("state_4", "sub_state")).select(
         "list_name", "list_rank", "user_id", "state_4", "sub_state", "last_bet_day", "last_recharge_day"
     )

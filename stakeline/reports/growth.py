@@ -12,7 +12,7 @@ from stakeline.clock import date_range
 from stakeline.functions.dates import day_literal, seconds_between
 from stakeline.functions.money import exact_sum
 from stakeline.operators.codes import standard_channel
-from stakeline.operators.merge import side_by_side
+from stakeline.operators.joins import lookup, side_by_side
 from stakeline.operators.profile import per_day
 from stakeline.operators.ranking import exact_medians, top_rows
 from stakeline.runtime import literal_table, materialize, union_all
@@ -85,7 +85,7 @@ def _first_two_deposits(newcomers: DataFrame, recharges: DataFrame) -> DataFrame
     """
     paid = recharges.where(F.col("status_raw") == RECHARGE_PAID).select("user_id", "biz_date", "created_time")
     earliest = [F.asc("created_time")]
-    same_day = paid.join(newcomers.withColumnRenamed("register_day", "biz_date"), ["user_id", "biz_date"])
+    same_day = lookup(paid, newcomers.withColumnRenamed("register_day", "biz_date"), ["user_id", "biz_date"])
     later = top_rows(paid, ["user_id", "biz_date"], earliest, 2).join(newcomers, "user_id")
     candidates = union_all([same_day.where("created_time >= register_time"), later.where("biz_date > register_day")])
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.money import exact_sum
 from stakeline.operators.graphs import connected_components, find_roots, sum_descendants
+from stakeline.operators.joins import lookup
 from stakeline.runtime import materialize, scratch
 
 LINKING_DETAILS = ("bank_card", "phone")
@@ -59,7 +60,7 @@ def linked_accounts(user_versions: DataFrame, claims: DataFrame) -> DataFrame:
         details = keep(account_details(user_versions))
         holders = details.groupBy("kind", "detail").agg(F.min("user_id").alias("hub"), F.count("*").alias("holders"))
         shared = keep(holders.where("holders > 1"))
-        links = details.join(shared, ["kind", "detail"]).selectExpr("user_id AS a", "hub AS b")
+        links = lookup(details, shared, ["kind", "detail"]).selectExpr("user_id AS a", "hub AS b")
         members = connected_components(links).withColumnRenamed("node", "user_id")
 
     bonuses = claims.groupBy("user_id").agg(exact_sum("bonus_amt_raw").alias("bonus"))
@@ -72,4 +73,4 @@ def linked_accounts(user_versions: DataFrame, claims: DataFrame) -> DataFrame:
             exact_sum("bonus").cast("double").alias("group_bonus_amount"),
         )
     )
-    return members.join(materialize(groups), "component").drop("component")
+    return lookup(members, materialize(groups), ["component"]).drop("component")

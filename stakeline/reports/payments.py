@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import seconds_between
 from stakeline.functions.expressions import named, sums
-from stakeline.operators.merge import side_by_side
+from stakeline.operators.joins import side_by_side
 from stakeline.operators.ranking import exact_medians
 from stakeline.parameters import SHIPPED
 from stakeline.runtime import materialize

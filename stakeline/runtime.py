@@ -80,6 +80,12 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
         storage.discard(folder)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which for stored rows comes from their files, is within the broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

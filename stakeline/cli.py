@@ -24,7 +24,7 @@ from stakeline.runtime import build_session
 from stakeline.sources.folders import as_exports, read_folder, watch_folder
 from stakeline.sources.layouts import SOURCES, USER, Source, sources_named
 from stakeline.sources.tables import SCHEMAS, TableFolder
-from stakeline.sources.warehouse import KEEP_VERSIONS, Warehouse
+from stakeline.sources.warehouse import KEEP_VERSIONS, MissingTableError, Warehouse
 from stakeline.streaming.batches import HALF_HOURLY
 from stakeline.streaming.realtime import Schedule, refresh_from_exports
 
@@ -32,6 +32,14 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[Warehouse, Namespace], None]
 
+_EXPECTED_FAILURES = (
+    ingest.NoExportsError,
+    contacts.NoListsError,
+    PublicationRefused,
+    MissingTableError,
+    FileExistsError,
+)
+
 
 def _sources(text: str) -> tuple[Source, ...]:
     return sources_named(name.strip() for name in text.split(","))
@@ -291,7 +299,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if there was nothing to load or a gate refused to publish."""
+    """Run one command. The exit code is 1 if input was missing, a gate refused or another writer came first."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -300,7 +308,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.run(Warehouse(build_session(), args.warehouse, partition_days=not args.small), args)
     except UsageError as error:
         parser.error(str(error))
-    except (ingest.NoExportsError, contacts.NoListsError, PublicationRefused) as error:
+    except _EXPECTED_FAILURES as error:
         log.error("%s", error)
         return 1
     return 0

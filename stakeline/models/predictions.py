@@ -10,6 +10,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -25,7 +26,6 @@ from stakeline.operators.as_of import Total, users_as_of
 from stakeline.operators.features import LAST_DAYS, RECENCY_FEATURES, RECENCY_READINGS
 from stakeline.reports.states import OUTCOME_DAYS, OUTCOME_READINGS, RETURNED
 from stakeline.runtime import literal_table, scratch
-from stakeline.sources.storage import Storage
 from stakeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -162,7 +162,7 @@ def train(warehouse: Warehouse, task: Task, training: DataFrame) -> str:
     # A layout that depends on the examples alone makes seeded sampling, and so the model, repeatable.
     tasks = warehouse.spark.sparkContext.defaultParallelism
     arranged = training.repartition(tasks, "user_id").sortWithinPartitions("user_id", "as_of_date")
-    path = Storage(warehouse.spark, warehouse.root).new_folder(f"models/{task.name}/")
+    path = f"{warehouse.root}/models/{task.name}/{uuid4().hex}"
     task.fit(arranged).save(path)
     return path
 

@@ -18,9 +18,9 @@ from stakeline.plans.contacts import sync_missing_phones
 from stakeline.plans.incremental import load_and_merge
 from stakeline.plans.ingest import NoExportsError, archive_exports, load_items, read_manifests
 from stakeline.plans.mart import StoredMart
-from stakeline.plans.publish import ALL_CHECKS, GateOptions, check_day, enforce, write_version
+from stakeline.plans.publish import ALL_CHECKS, GateOptions, enforce_gates, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, set_thresholds
-from stakeline.plans.run_log import recorded_run
+from stakeline.plans.run_log import Progress, recorded_run
 from stakeline.reports.loads import OPTIONAL_SOURCES, load_summary
 from stakeline.runtime import run_together
 from stakeline.sources.exports import newest_exports
@@ -61,11 +61,6 @@ class DailyOptions:
         return {"sources": names_of(self.sources), **flags}
 
 
-def _archive_delivery(warehouse: Warehouse, files: DataFrame, dt: date, options: DailyOptions, now: datetime) -> None:
-    delivery = files.where(F.col("dt") == day_literal(dt))
-    archive_exports(warehouse, newest_exports(delivery) if options.newest_only else delivery, now, options.sources)
-
-
 def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
     """Which kinds of export came and what they cover, for the run's finish event."""
     windowed = items.withColumns(requested_window(F.col("task_variant"), F.col("dt")))
@@ -81,6 +76,26 @@ def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
     }
 
 
+def _take_delivery(
+    warehouse: Warehouse, files: DataFrame | None, dt: date, options: DailyOptions, now: datetime, run: Progress
+) -> DataFrame:
+    """Archive the day's files, unless that was done before, and return the manifest items to load."""
+    if not options.skip_download:
+        delivery = files.where(F.col("dt") == day_literal(dt))
+        archive_exports(warehouse, newest_exports(delivery) if options.newest_only else delivery, now, options.sources)
+    items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
+    run.details = _delivery_status(items, options)
+    missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))
+    if missing and options.require_core_sources:
+        raise NoExportsError(f"no export of {sorted(missing)} for {dt}")
+    return items
+
+
+def _summarise(warehouse: Warehouse, dt: date, run: Progress) -> None:
+    summary = load_summary(warehouse.read(OVERVIEW), StoredMart(warehouse).staged, dt).first()
+    run.message = " ".join(f"{name}={value}" for name, value in summary.asDict().items())
+
+
 def run_daily(
     warehouse: Warehouse,
     target: Warehouse | None,
@@ -91,51 +106,33 @@ def run_daily(
 ) -> DataFrame:
     """Load the ``files`` meant for ``dt``, label every user as of that day and publish to ``target``.
 
-    Returns the published overview, or the stored one if nothing is to be published. Each step commits on its own and
+    Returns the published overview, or the stored one if nothing is to be published. Each stage commits on its own and
     may be repeated, so after a stop the job is simply started again. A failure is logged with its step and raised.
     """
-    spark = warehouse.spark
     publishing = target is not None and not options.no_publish
+    wanted = {"rebuild": not options.incremental, "sync_phones": options.sync_phones, "check": publishing}
+    now = clock()
     with recorded_run(warehouse, [dt], "daily", options.describe(), clock) as run:
 
-        def run_steps(**steps: Callable[[], object]) -> None:
+        def stage(**steps: Callable[[], object]) -> None:
+            chosen = [run.step(name)(work) for name, work in steps.items() if wanted.get(name, True)]
             with warehouse.transaction():
-                run_together(spark, [run.step(name)(work) for name, work in steps.items()])
+                run_together(warehouse.spark, chosen)
 
         with run.step("archive"):
-            if not options.skip_download:
-                _archive_delivery(warehouse, files, dt, options, clock())
-            items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
-            run.details = _delivery_status(items, options)
-            missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))
-            if missing and options.require_core_sources:
-                raise NoExportsError(f"no export of {sorted(missing)} for {dt}")
-
-        run_steps(
-            load=partial(load_and_merge if options.incremental else load_items, warehouse, items, clock()),
-            thresholds=partial(set_thresholds, warehouse, clock()),
+            items = _take_delivery(warehouse, files, dt, options, now, run)
+        stage(
+            load=partial(load_and_merge if options.incremental else load_items, warehouse, items, now),
+            thresholds=partial(set_thresholds, warehouse, now),
+        )
+        stage(rebuild=partial(rebuild_mart, warehouse), sync_phones=partial(sync_missing_phones, warehouse, dt, now))
+        stage(label=partial(relabel, warehouse, dt))
+        stage(
+            check=partial(enforce_gates, warehouse, dt, options.gates()),
+            summarise=partial(_summarise, warehouse, dt, run),
         )
-
-        after_load = {}
-        if not options.incremental:
-            after_load["rebuild"] = partial(rebuild_mart, warehouse)
-        if options.sync_phones:
-            after_load["sync_phones"] = partial(sync_missing_phones, warehouse, dt, clock())
-        run_steps(**after_load)
-
-        with run.step("label"):
-            relabel(warehouse, dt)
-
-        with run.step("check"):
-            mart, overview = StoredMart(warehouse), warehouse.read(OVERVIEW)
-            audits = [lambda: load_summary(overview, mart.staged, dt).first()]
-            if publishing:
-                audits.append(lambda: enforce(check_day(mart, overview, dt, options.gates()).collect()))
-            summary = run_together(spark, audits)[0]
-            run.message = " ".join(f"{name}={value}" for name, value in summary.asDict().items())
-
         if publishing:
             with run.step("publish"):
-                write_version(warehouse, target, overview, options.publish_contacts)
+                write_version(warehouse, target, warehouse.read(OVERVIEW), options.publish_contacts)
     log.info("nightly run done: %s", run.message)
     return (target if publishing else warehouse).read(OVERVIEW)

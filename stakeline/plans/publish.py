@@ -82,6 +82,11 @@ def enforce(checks: Iterable[Row]) -> None:
         raise PublicationRefused("; ".join(errors))
 
 
+def enforce_gates(warehouse: Warehouse, run_date: date, options: GateOptions = ALL_CHECKS) -> None:
+    """:func:`enforce` the checks on the warehouse's stored tables."""
+    enforce(check_day(StoredMart(warehouse), warehouse.read(OVERVIEW), run_date, options).collect())
+
+
 def _copy_changed_snapshots(warehouse: Warehouse, target: Warehouse) -> None:
     """Copy the days of the history that differ from the published ones; the rest is shared with earlier versions."""
     origins = {day.isoformat(): folders for day, folders in warehouse.day_folders(SNAPSHOTS).items()}
@@ -122,6 +127,5 @@ def publish(
     include_contacts: bool = False,
 ) -> None:
     """Check the warehouse's stored tables for ``run_date`` and publish them, or raise and leave the target alone."""
-    overview = warehouse.read(OVERVIEW)
-    enforce(check_day(StoredMart(warehouse), overview, run_date, options).collect())
-    write_version(warehouse, target, overview, include_contacts)
+    enforce_gates(warehouse, run_date, options)
+    write_version(warehouse, target, warehouse.read(OVERVIEW), include_contacts)

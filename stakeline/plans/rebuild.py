@@ -27,10 +27,10 @@ _WORTH_SPREADING_BYTES = 2**20
 
 
 def _raw_on_all_cores(warehouse: Warehouse, source: Source) -> DataFrame:
-    """The raw table, shuffled only if its scan would leave most cores idle while a few do all the parsing."""
-    raw, cores = warehouse.read(source.raw_table), warehouse.spark.sparkContext.defaultParallelism
-    if warehouse.is_larger_than(source.raw_table, _WORTH_SPREADING_BYTES) and 4 * raw.rdd.getNumPartitions() <= cores:
-        return raw.repartition(cores, "row_id")
+    """The raw table, spread by load date only if one or two scan tasks would otherwise do all the parsing."""
+    raw = warehouse.read(source.raw_table)
+    if warehouse.is_larger_than(source.raw_table, _WORTH_SPREADING_BYTES) and raw.rdd.getNumPartitions() <= 2:
+        return raw.repartition(warehouse.spark.sparkContext.defaultParallelism, "dt")
     return raw
 
 

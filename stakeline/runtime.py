@@ -52,7 +52,7 @@ def _shared_storage(spark: SparkSession) -> Storage:
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below ``spark.checkpoint.dir``."""
-    return _shared_storage(spark).new_folder(f"{purpose}-")
+    return _shared_storage(spark).locate(f"{purpose}-{uuid4().hex}")
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
@@ -75,7 +75,7 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
     storage = _shared_storage(spark)
     folder = storage.new_folder("scratch-")
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}", spark)
+        yield lambda rows: _write_and_read(rows, storage.locate(f"{folder}/{uuid4().hex}"), spark)
     finally:
         storage.discard(folder)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,14 @@ from pyspark.sql import functions as F
 from stakeline.clock import BUSINESS_ZONE
 from stakeline.functions.dates import day_literal
 from stakeline.functions.delimited import file_name
+from stakeline.runtime import literal_table
 from stakeline.sources.layouts import SOURCES, names_of
 from stakeline.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
+# By default Spark ignores a file that is a week older than the newest, even if it has only just been moved in.
+_ANY_AGE = "36500d"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _VARIANT = (
     rf"^(?:user_reg|user_login|{'|'.join(names_of(SOURCES))})_(?:daily|realtime|backfill|window_\d+d|full_weekly)"
@@ -20,8 +26,7 @@ _VARIANT = (
 )
 
 
-def _as_file_rows(listing: DataFrame, folder: str) -> DataFrame:
-    root = Storage(listing.sparkSession, folder).root
+def _as_file_rows(listing: DataFrame, root: str) -> DataFrame:
     utc_clock = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
     return listing.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
@@ -31,14 +36,22 @@ def _as_file_rows(listing: DataFrame, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, modified_at, file_bytes)`` of all files below a folder, with paths relative to it."""
-    return _as_file_rows(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+    """``(file_path, modified_at, file_bytes)`` of all files below a folder, with paths relative to it.
+
+    Spark skips empty files and names that start with ``.`` or ``_``. A missing folder is a delivery without files.
+    """
+    storage = Storage(spark, folder)
+    if not storage.exists():
+        log.warning("%s does not exist", storage.root)
+        return _as_file_rows(literal_table(spark, [], _BINARY_FILE), storage.root)
+    return _as_file_rows(spark.read.load(storage.root, "binaryFile", recursiveFileLookup=True), storage.root)
 
 
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_folder` as a stream of the files that land there."""
-    listing = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
-    return _as_file_rows(listing, folder)
+    """:func:`read_folder` as a stream of the files that land there. A file must appear whole, as by a rename."""
+    root = Storage(spark, folder).root
+    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE, **options}
+    return _as_file_rows(spark.readStream.load(root, "binaryFile", _BINARY_FILE, **options), root)
 
 
 def _day_in_path(path: Column) -> Column:

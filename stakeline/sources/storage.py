@@ -4,44 +4,53 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Storage:
-    """A folder on shared storage. It can remove only what this very object has created."""
+    """A folder on shared storage, addressed by relative paths. It can remove only what this very object has created."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_settings = spark._jsc.hadoopConfiguration()
+        given = self._path_type(str(root))
+        self._fs = given.getFileSystem(self._hadoop_settings)
         self._created: set[str] = set()
-        self.root: str = self._fs.makeQualified(self._path(root)).toString()
+        self.root: str = self._fs.makeQualified(given).toString()
+
+    def locate(self, path: str) -> str:
+        """The full form of a path, for Spark to read or write."""
+        return path if ":/" in path else f"{self.root}/{path}"
 
     def new_folder(self, prefix: str) -> str:
-        """A path below the root that nobody has used before."""
-        path = f"{self.root}/{prefix}{uuid4().hex}"
+        """A path that nobody has used before."""
+        path = prefix + uuid4().hex
         self._created.add(path)
         return path
 
     def discard(self, path: str) -> None:
         """Remove a file or folder that this object created; any other path is left alone."""
         if path in self._created:
-            self._fs.delete(self._path(path), True)
+            self._fs.delete(self._at(path), True)
             self._created.remove(path)
 
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+    def exists(self, path: str = ".") -> bool:
+        return self._fs.exists(self._at(path))
 
     def names(self, folder: str) -> list[str]:
         """Sorted names of the entries of a folder; none if it is missing."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(folder)))
 
     def size(self, path: str) -> int:
-        return self._fs.getContentSummary(self._path(path)).getLength()
+        """The bytes below a path, which may also be a full one on another file system."""
+        place = self._at(path)
+        return place.getFileSystem(self._hadoop_settings).getContentSummary(place).getLength()
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
+        stream = self._fs.open(self._at(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -51,13 +60,16 @@ class Storage:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if another writer came first."""
         draft = f"{path}.{uuid4().hex}.draft"
         self._created.add(draft)
-        stream = self._fs.create(self._path(draft), False)
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+        if self.exists(path) or not self._fs.rename(self._at(draft), self._at(path)):
             self.discard(draft)
-            raise FileExistsError(path)
+            raise FileExistsError(f"another writer has already created {self.locate(path)}")
         self._created.remove(draft)
         self._created.add(path)
+
+    def _at(self, path: str) -> JavaObject:
+        return self._path_type(self.locate(path))

@@ -89,12 +89,12 @@ class TableFolder:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def has(self, name: str) -> bool:
-        return self._storage.exists(self.path(name))
+        return self._storage.exists(f"{name}.parquet")
 
     def size(self, names: Iterable[str]) -> int:
         """The bytes of those of the tables that the folder has."""
-        return sum(self._storage.size(self.path(name)) for name in names if self.has(name))
+        return sum(self._storage.size(f"{name}.parquet") for name in names if self.has(name))
 
     @cached_property
     def _storage(self) -> Storage:
-        return Storage(self.spark, str(self.folder))
+        return Storage(self.spark, self.folder)

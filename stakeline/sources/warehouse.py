@@ -2,16 +2,14 @@
 
 Spark writes every change to a new folder. A small numbered JSON file then lists the folders that make up each table,
 and readers follow the newest list. Nothing is overwritten, so a job may read the table it replaces, a stopped job
-leaves no trace, and of two jobs that start from the same version only the first can commit.
+changes no table, and of two jobs that start from the same version only the first can commit.
 """
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import accumulate
 
@@ -22,6 +20,7 @@ from stakeline.functions.dates import on_days
 from stakeline.runtime import literal_table, union_all
 from stakeline.sources.storage import Storage
 from stakeline.sources.tables import SCHEMAS, empty_table
+from stakeline.sources.versions import Folder, Table, Version, Versions
 
 KEEP_VERSIONS = 90
 
@@ -44,32 +43,8 @@ def _key_day(key: str) -> date | None:
     return None if key == _UNDATED else date.fromisoformat(key)
 
 
-@dataclass
-class _Folder:
-    """Files that were written together. ``days`` are those they still count for; if unknown, all but ``replaced``."""
-
-    path: str
-    partitioned: bool = False
-    days: list[str] | None = None
-    replaced: list[str] = field(default_factory=list)
-    where: str = "true"
-
-    def may_hold(self, keys: set[str]) -> set[str]:
-        return keys.difference(self.replaced) if self.days is None else keys.intersection(self.days)
-
-    def give_up(self, keys: set[str]) -> None:
-        if not self.partitioned:
-            self.replaced = sorted(self.may_hold(keys).union(self.replaced))
-        if self.days is not None:
-            self.days = sorted(set(self.days) - keys)
-
-
-@dataclass
-class _Table:
-    schema: dict
-    file_format: str = "parquet"
-    day_column: str | None = None
-    folders: list[_Folder] = field(default_factory=list)
+class MissingTableError(LookupError):
+    """A derived table has not been built yet."""
 
 
 class Warehouse:
@@ -82,20 +57,18 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_days: bool = True, keep_versions: int = KEEP_VERSIONS):
-        if keep_versions < 1:
-            raise ValueError("at least one version must be kept")
         self.spark = spark
-        self._storage = Storage(spark, str(root))
+        self._storage = Storage(spark, root)
         self.root = self._storage.root
         self._partition_days = partition_days
-        self._keep_versions = keep_versions
+        self._versions = Versions(self._storage, keep_versions)
         self._in_transaction = False
         self.refresh()
 
     def refresh(self, version: int | None = None) -> None:
         """Move on to the newest committed version, or go back to an older one in order to read it."""
-        self.version = max(self._stored_versions(), default=0) if version is None else version
-        self._tables, self.notes = self._load(self.version) if self.version else ({}, {})
+        loaded = self._versions.load(max(self.versions(), default=0) if version is None else version)
+        self.version, self._tables, self.notes = loaded.number, loaded.tables, loaded.notes
         self._frames: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
@@ -111,7 +84,7 @@ class Warehouse:
         """
         if name not in self._tables:
             if name not in SCHEMAS:
-                raise LookupError(f"no table {name} in {self.root}")
+                raise MissingTableError(f"no table {name} in {self.root}")
             return empty_table(self.spark, name)
         if days is not None:
             return self._scan(name, _day_keys(days)).where(on_days(self._tables[name].day_column, days))
@@ -161,23 +134,24 @@ class Warehouse:
         """Start a base table from existing Parquet data, which is neither copied nor ever changed."""
         with self.transaction():
             schema = StructType.fromDDL(SCHEMAS[name]).jsonValue()
-            self._set(name, _Table(schema, day_column=day_column, folders=[_Folder(path, where=where)]))
+            folder = Folder(Storage(self.spark, path).root, where=where)
+            self._set(name, Table(schema, day_column=day_column, folders=[folder]))
 
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole table and return it read back. Rows that come day by day need no ``rebalance``."""
         with self.transaction():
             folder = self._write(name, rows, day_column if self._partition_days else None, rebalance=rebalance)
-            self._set(name, _Table(rows.schema.jsonValue(), day_column=day_column, folders=[folder]))
+            self._set(name, Table(rows.schema.jsonValue(), day_column=day_column, folders=[folder]))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Add ``rows`` and return just them, read back. They are not shuffled, as a file's rows share their day."""
         with self.transaction():
-            table = self._tables.get(name) or _Table(rows.schema.jsonValue(), day_column=day_column)
+            table = self._tables.get(name) or Table(rows.schema.jsonValue(), day_column=day_column)
             folder = self._write(name, rows, day_column if self._partition_days else None, rebalance=False)
             table.folders.append(folder)
             self._set(name, table)
-        return self.spark.read.schema(rows.schema).parquet(folder.path).selectExpr(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(self._storage.locate(folder.path)).selectExpr(*rows.columns)
 
     def replace_days(
         self,
@@ -193,7 +167,7 @@ class Warehouse:
         crowded = len(self.plain_folders(name)) >= MAX_PLAIN_FOLDERS
         partition_by = day_column if always_partition or self._partition_days or crowded else None
         with self.transaction():
-            table = self._tables.get(name) or _Table(rows.schema.jsonValue(), file_format, day_column)
+            table = self._tables.get(name) or Table(rows.schema.jsonValue(), file_format, day_column)
             if keys:
                 own_rows = rows.where(on_days(day_column, days))
                 written = self._write(name, own_rows, partition_by, file_format, len(keys) > MAX_DAYS_PER_TASK)
@@ -212,7 +186,7 @@ class Warehouse:
 
     def versions(self) -> list[int]:
         """The versions that are kept for readers, oldest first."""
-        return self._stored_versions()[-self._keep_versions :]
+        return self._versions.kept()
 
     def leftovers(self) -> list[str]:
         """Paths that no kept version needs: older versions and stopped attempts of earlier runs.
@@ -220,17 +194,9 @@ class Warehouse:
         A run removes only what it wrote itself, so these are left to whoever looks after the storage. Ask while no job
         is running, as a job's folders count as unneeded until it commits.
         """
-        kept = self.versions()
-        needed = set().union(*map(self._folders_of, kept))
-        written = [
-            f"{self.root}/tables/{table}/{folder}"
-            for table in self._storage.names(f"{self.root}/tables")
-            for folder in self._storage.names(f"{self.root}/tables/{table}")
-        ]
-        expired = [self._version_file(version) for version in self._stored_versions() if version not in kept]
-        return expired + [folder for folder in written if folder not in needed]
-
-    def _folders(self, name: str) -> list[_Folder]:
+        return [self._storage.locate(path) for path in self._versions.leftovers()]
+
+    def _folders(self, name: str) -> list[Folder]:
         return self._tables[name].folders if self.has(name) else []
 
     def _scan(self, name: str, keys: set[str] | None) -> DataFrame:
@@ -238,11 +204,12 @@ class Warehouse:
         schema = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else StructType.fromJson(table.schema)
         partitions, plain = [], defaultdict(list)
         for folder in table.folders:
+            path = self._storage.locate(folder.path)
             wanted = folder.days if keys is None else sorted(folder.may_hold(keys))
             if folder.partitioned:
-                partitions += [f"{folder.path}/{table.day_column}={key}" for key in wanted]
+                partitions += [f"{path}/{table.day_column}={key}" for key in wanted]
             elif wanted != []:
-                plain[folder.where, tuple(folder.replaced)].append(folder.path)
+                plain[folder.where, tuple(folder.replaced)].append(path)
 
         scans = []
         for (where, replaced), paths in plain.items():
@@ -255,46 +222,21 @@ class Warehouse:
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, file_format: str = "parquet", rebalance: bool = True
-    ) -> _Folder:
+    ) -> Folder:
         path = self._storage.new_folder(f"tables/{name}/write=w")
         if partition_by is None:
-            rows.write.save(path, file_format)
-            return _Folder(path)
+            rows.write.save(self._storage.locate(path), file_format)
+            return Folder(path)
         # Rebalancing splits a heavy day over many tasks and packs light days together.
         arranged = rows.hint("rebalance", partition_by) if rebalance else rows
-        arranged.write.save(path, file_format, partitionBy=partition_by)
+        arranged.write.save(self._storage.locate(path), file_format, partitionBy=partition_by)
         entries = (entry.partition("=") for entry in self._storage.names(path))
-        return _Folder(path, partitioned=True, days=[key for column, _, key in entries if column == partition_by])
+        return Folder(path, partitioned=True, days=[key for column, _, key in entries if column == partition_by])
 
-    def _set(self, name: str, table: _Table) -> None:
+    def _set(self, name: str, table: Table) -> None:
         self._tables[name] = table
         self._frames.pop(name, None)
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.root}/versions/{version:010d}.json"
-
-    def _stored_versions(self) -> list[int]:
-        names = self._storage.names(f"{self.root}/versions")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
-    def _load(self, version: int) -> tuple[dict[str, _Table], dict]:
-        content = json.loads(self._storage.read_text(self._version_file(version)))
-        tables = {
-            name: _Table(**table | {"folders": [_Folder(**folder) for folder in table["folders"]]})
-            for name, table in content["tables"].items()
-        }
-        return tables, content["notes"]
-
-    def _folders_of(self, version: int) -> set[str]:
-        tables, _ = self._load(version)
-        return {folder.path for table in tables.values() for folder in table.folders}
-
     def _commit(self) -> None:
-        content = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "notes": self.notes}
-        self._storage.create_text(self._version_file(self.version + 1), json.dumps(content))
+        self._versions.add(Version(self.version + 1, self._tables, self.notes))
         self.version += 1
-        expired = self.version - self._keep_versions
-        if expired > 0 and self._storage.exists(self._version_file(expired)):
-            unneeded = self._folders_of(expired) - self._folders_of(expired + 1)
-            for path in (self._version_file(expired), *unneeded):
-                self._storage.discard(path)

@@ -1,9 +1,12 @@
 """A deployment's first days, run from the command line on made-up files."""
 
+import os
+
 import pytest
 
 from stakeline import vocabulary as words
 from stakeline.cli import main
+from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.sources.layouts import BET, RECHARGE, USER
 from stakeline.sources.tables import CONTACTS, OVERVIEW, SNAPSHOTS, STATE
 from stakeline.sources.warehouse import Warehouse
@@ -50,6 +53,18 @@ def test_following_a_folder_of_slices(spark, run, tmp_path):
     assert by("user_id", warehouse.read(STATE), "state_4") == {"1": words.NOT_ACTIVATED}
     assert warehouse.read(USER.raw_table).first().source_file.startswith("用户 1%_")
 
+    deliver(tmp_path / "slices", "made long ago.csv", csv_bytes(USER, [user("2")]))
+    os.utime(tmp_path / "slices" / "made long ago.csv", (10**9, 10**9))
+    assert run("realtime", tmp_path / "slices", "--once") == 0
+    warehouse.refresh()
+    assert sorted(by("user_id", warehouse.read(STATE))) == ["1", "2"]
+
+
+def test_missing_input_ends_with_a_message_and_a_failed_run(spark, run, tmp_path, caplog):
+    assert run("daily", "--inbox", tmp_path / "nowhere") == run("backtest", D) == 1
+    assert "nowhere does not exist" in caplog.text and "no table fact_user" in caplog.text
+    assert refresh_run_ledger(Warehouse(spark, tmp_path / "warehouse")).first().failed_step == "archive"
+
 
 def test_contact_commands_on_adopted_tables(spark, run, tmp_path, tiny_data):
     assert run("adopt", tiny_data) == 0

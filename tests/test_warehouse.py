@@ -1,6 +1,7 @@
 """Commits, day replacement and what may be removed."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -104,8 +105,17 @@ def test_compaction_merges_folders_and_keeps_the_rows(spark, tmp_path, partition
 
 def test_storage_never_removes_a_path_that_it_was_given(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
-    storage.discard(storage.root)
-    assert tmp_path.exists()
+    (tmp_path / "there").mkdir()
+    for path in (storage.root, ".", "there"):
+        storage.discard(path)
+    assert (tmp_path / "there").exists()
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path):
+    Warehouse(spark, tmp_path / "first").replace("t", daily(spark, {D: 1}), "day")
+    copy = Warehouse(spark, shutil.copytree(tmp_path / "first", tmp_path / "copy"))
+    assert local(copy.read("t").inputFiles()[0]).is_relative_to(tmp_path / "copy")
+    assert copy.read("t").collect() == [(D, 1)] and copy.leftovers() == []
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections import defaultdict
 from functools import partial
@@ -14,6 +15,8 @@ from stakeline.runtime import literal_table, run_together
 from stakeline.sources.loose_csv import align_by_name, infer_columns
 from stakeline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _REPORT = """folder_name string, column_name string, inferred_type string,
              filled_rows bigint, table_rows bigint, table_columns int"""
 
@@ -34,6 +37,8 @@ def bulk_import(warehouse: Warehouse, files: DataFrame, prefix: str = "") -> Dat
     columns = infer_columns(in_folders.withColumn("folder_name", F.get(segments, 0)), "folder_name").collect()
     for column in sorted(columns, key=lambda column: (column.position, column.column_name)):
         schemas[column.folder_name][column.column_name] = column.inferred_type
+    if not schemas:
+        log.warning("no folder holds a readable .csv file directly")
 
     def load(folder: str, types: dict[str, str]) -> list[tuple]:
         own_files = in_folders.where(path.startswith(f"{prefix}{folder}/"))

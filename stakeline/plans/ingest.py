@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days, time_literal
+from stakeline.functions.expressions import named
 from stakeline.operators.export_windows import requested_window
 from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
@@ -131,19 +132,26 @@ def _high_water_marks(warehouse: Warehouse) -> tuple[int, datetime]:
     return row_id or 0, load_time or datetime.min
 
 
+def _read_archived(warehouse: Warehouse, files: DataFrame, volume: Row) -> DataFrame:
+    """The records of archived files, in as many tasks as their ``size`` and their ``largest`` file call for."""
+    fewest, most = _TASK_BYTES
+    task_bytes = min(max(volume.size / warehouse.spark.sparkContext.defaultParallelism, fewest), most)
+    tasks = math.ceil(volume.size / task_bytes)
+    is_lopsided = volume.largest > 2 * task_bytes
+    return split_exports(fetch_files(files.repartition(tasks), warehouse.root), tasks if is_lopsided else None)
+
+
 def _append_rows(
-    warehouse: Warehouse, source: Source, loaded: DataFrame, size: int, last_row_id: int, start: datetime
+    warehouse: Warehouse, source: Source, loaded: DataFrame, volume: Row, last_row_id: int, start: datetime
 ) -> DataFrame:
-    smallest, largest = _TASK_BYTES
-    task_bytes = min(max(size / warehouse.spark.sparkContext.defaultParallelism, smallest), largest)
     files = loaded.where(F.col("source_name") == source.name).select(
         *("archived_path", "lacks_date", "dt", "file_hash"),
         F.col("filename").alias("source_file"),
         F.expr(f"{last_row_id} + rows_so_far - rows_added AS row_id_before"),
         F.timestamp_add("MICROSECOND", "item_no", time_literal(start)).alias("ingested_at"),
     )
-    records = split_exports(fetch_files(files.repartition(math.ceil(size / task_bytes)), warehouse.root))
     cells = (f"{value} AS {field.name}" for value, field in zip(cell_values(source), source.fields))
+    records = _read_archived(warehouse, files, volume)
     rows = records.selectExpr("row_id_before + record_no AS row_id", *cells, *LINEAGE_COLUMNS)
     return warehouse.append(source.raw_table, rows, "dt")
 
@@ -174,26 +182,23 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
 
     planned, (last_row_id, last_load) = run_together(spark, [number, partial(_high_water_marks, warehouse)])
     loaded = planned.where("outcome = 'loaded'")
-    volumes = (
-        loaded.groupBy("source_name")
-        .agg(F.sum("file_size").alias("size"), *(F.max(name).alias(name) for name in positions))
-        .collect()
-    )
+    extents = {"size": "sum(file_size)", "largest": "max(file_size)", **{name: f"max({name})" for name in positions}}
+    volumes = {row.source_name: row for row in loaded.groupBy("source_name").agg(*named(extents)).collect()}
     if not volumes:
         return Load(planned, Increment({}))
 
     start = max(now, last_load + timedelta(seconds=1))
-    sizes = {volume.source_name: volume.size for volume in volumes}
-    sources = sources_named(sizes)
+    end = start + timedelta(microseconds=max(volume.item_no for volume in volumes.values()))
+    sources = sources_named(volumes)
     appends = [
-        partial(_append_rows, warehouse, source, loaded, sizes[source.name], last_row_id, start) for source in sources
+        partial(_append_rows, warehouse, source, loaded, volumes[source.name], last_row_id, start) for source in sources
     ]
     with warehouse.transaction():
         *rows, entries = run_together(spark, [*appends, partial(_append_ledger_entries, warehouse, loaded, start)])
         warehouse.notes[FACTS_BEHIND] = True
         warehouse.notes[_MARKS_NOTE] = {
-            "row_id": last_row_id + max(volume.rows_so_far for volume in volumes),
-            "load_time": (start + timedelta(microseconds=max(volume.item_no for volume in volumes))).isoformat(),
+            "row_id": last_row_id + max(volume.rows_so_far for volume in volumes.values()),
+            "load_time": end.isoformat(),
         }
     return Load(planned, Increment(dict(zip(sources, rows)), entries, is_stored=True))
 

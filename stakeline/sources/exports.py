@@ -1,7 +1,7 @@
 """Recognise delivered CSV exports by their header and read them by position.
 
-Files come as rows of ``(file_path, dt, task_variant, modified_at, file_bytes)``. Cells may hold line breaks, so a
-file cannot be split; the work is spread over tasks file by file.
+Files come as rows of ``(file_path, dt, task_variant, modified_at, file_bytes)``. Cells may hold line breaks, so one
+task has to find all the record ends of a file; the work is spread file by file.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ ITEM_COLUMNS = (
     "row_count",
 )
 
+_RECORDS_PER_RUN = 4096
 _IS_CSV = "endswith(file_path, '.csv')"
 
 
@@ -123,10 +124,15 @@ def _dated_cells() -> Column:
     return split_cells(F.concat(date_cell, "record"))
 
 
-def split_exports(exports: DataFrame) -> DataFrame:
-    """Replace each export's bytes by one row per data record, with ``record_no`` and its ragged ``cells``."""
+def split_exports(exports: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Replace each export's bytes by one row per data record, with ``record_no`` and its ragged ``cells``.
+
+    With ``tasks``, runs of records are dealt out to that many tasks first, which shares the work of a very large file.
+    """
     kept = [name for name in exports.columns if name != "file_bytes"]
     records = exports.select(*kept, F.posexplode(split_records(_text())).alias("record_no", "record"))
+    if tasks:
+        records = records.repartition(tasks, "file_hash", F.expr(f"record_no DIV {_RECORDS_PER_RUN}"))
     return records.where("record_no > 0").select(
         *kept, F.col("record_no").cast("bigint").alias("record_no"), _dated_cells().alias("cells")
     )
@@ -139,8 +145,10 @@ def cell_values(source: Source) -> list[str]:
 
 def read_export_records(files: DataFrame) -> DataFrame:
     """Every data record of every matching export, with exactly as many ``cells`` as its source has columns."""
-    widths = " ".join(f"WHEN '{source.name}' THEN {len(source.fields)}" for source in SOURCES)
-    fitted = f"transform(sequence(1, CASE source_name {widths} END), place -> nullif(try_element_at(cells, place), ''))"
+    widths = {source.name: len(source.fields) for source in SOURCES}
+    width = "CASE source_name " + " ".join(f"WHEN '{name}' THEN {size}" for name, size in widths.items()) + " END"
+    padded = f"concat(cells, array_repeat('', {max(widths.values())}))"
+    fitted = f"transform(slice({padded}, 1, {width}), cell -> nullif(cell, ''))"
     return split_exports(matching_exports(files)).selectExpr(
         "file_path", "record_no", "source_name", "dt", "file_hash", f"{fitted} AS cells"
     )

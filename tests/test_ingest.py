@@ -189,6 +189,14 @@ def test_new_rows_follow_old_ones_and_a_restart_adds_nothing_twice(spark, wareho
     assert warehouse.read(LEDGER).count() == 4
 
 
+def test_one_very_large_file_is_written_by_several_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "_TASK_BYTES", (1, 2**16))
+    content = csv_bytes(USER, [{"user_id": number} for number in range(1, 20_001)])
+    days = ingest.archive_exports(warehouse, export_files(spark, export("all.csv", content)), NOW)
+    rows = ingest.load_days(warehouse, days, NOW).increment.rows[USER]
+    assert len(rows.inputFiles()) > 1 and rows.count() == rows.where("string(row_id) = user_id").count() == 20_000
+
+
 def test_bootstrap_gives_the_profile_of_the_pack(spark, tiny_data, tmp_path):
     tables = {}
     plain.load(

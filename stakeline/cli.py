@@ -14,6 +14,7 @@ from stakeline.operators.overview import with_display_headers
 from stakeline.operators.runs import recent_runs
 from stakeline.parameters import Parameters
 from stakeline.plans import contacts, corrections, history, ingest, rebuild
+from stakeline.plans.archiving import NoExportsError, archive_exports
 from stakeline.plans.bulk_import import bulk_import
 from stakeline.plans.compaction import compact
 from stakeline.plans.daily import DailyOptions, run_daily
@@ -33,7 +34,7 @@ log = logging.getLogger(__name__)
 Command = Callable[[Warehouse, Namespace], None]
 
 _EXPECTED_FAILURES = (
-    ingest.NoExportsError,
+    NoExportsError,
     contacts.NoListsError,
     PublicationRefused,
     MissingTableError,
@@ -169,7 +170,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     days, sources, now = date_range(args.start or args.date, args.date), args.sources or SOURCES, business_now()
     if args.inbox:
         files = as_exports(read_folder(warehouse.spark, args.inbox), args.date)
-        ingest.archive_exports(warehouse, files.where(on_days("dt", days)), now, sources)
+        archive_exports(warehouse, files.where(on_days("dt", days)), now, sources)
     ingest.load_days(warehouse, days, now, sources).items.groupBy("source_name", "outcome").count().show()
 
 
@@ -185,7 +186,7 @@ def _user_backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Load a full re-export of users and rebuild the user tables."""
     files = as_exports(read_folder(warehouse.spark, args.folder), args.date)
     now = business_now()
-    load = ingest.load_days(warehouse, ingest.archive_exports(warehouse, files, now, [USER]), now, [USER])
+    load = ingest.load_days(warehouse, archive_exports(warehouse, files, now, [USER]), now, [USER])
     if USER in load.increment.rows:
         corrections.backfill_users(warehouse, load.increment.rows[USER], args.date).groupBy("outcome").count().show()
     else:

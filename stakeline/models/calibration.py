@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.expressions import aliased, array_of, named, rows_of, struct_of
 from stakeline.operators.as_of import Total, users_as_of
-from stakeline.operators.features import GAPS, PROFILED, RECENCY_READINGS, window_features, window_readings
+from stakeline.operators.features import (
+    GAPS,
+    OUTCOME_READINGS,
+    PROFILED,
+    RECENCY_READINGS,
+    window_features,
+    window_readings,
+)
 from stakeline.operators.labels import label_sql, with_labels
 from stakeline.parameters import Parameters
-from stakeline.reports.states import OUTCOME_READINGS
 from stakeline.runtime import literal_table, run_together, scratch
 
 THRESHOLDED_FEATURES = (

@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import day_literal
 from stakeline.functions.expressions import aliased
 from stakeline.operators.as_of import Total, users_as_of
-from stakeline.operators.features import LAST_DAYS, RECENCY_FEATURES, RECENCY_READINGS
-from stakeline.reports.states import OUTCOME_DAYS, OUTCOME_READINGS, RETURNED
+from stakeline.operators.features import (
+    LAST_DAYS,
+    OUTCOME_DAYS,
+    OUTCOME_READINGS,
+    RECENCY_FEATURES,
+    RECENCY_READINGS,
+    RETURNED,
+)
 from stakeline.runtime import literal_table, scratch
 from stakeline.sources.warehouse import Warehouse
 

@@ -56,3 +56,9 @@ def facts_from_raw(raw: DataFrame, source: Source) -> DataFrame:
     deciding = {"user_id", source.day_field, *source.key, *source.version_times}
     others = [field for field in source.fields if field.name not in deciding]
     return parse_fields(current_facts(stage(raw, source, postponed=others), source), others)
+
+
+def merged_facts(stored: DataFrame, incoming: DataFrame, source: Source) -> DataFrame:
+    """User or order facts after taking in staged versions. Few versions leave all other facts unshuffled."""
+    challenged, others = (stored.join(incoming, source.record_id, how) for how in ("left_semi", "left_anti"))
+    return current_facts(incoming.unionByName(challenged), source).unionByName(others)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stakeline.clock import date_range
 from stakeline.functions.dates import on_days
 from stakeline.operators.gates import check_login_freshness
-from stakeline.plans.ingest import append_delivery, archive_exports, load_days
+from stakeline.plans.archiving import archive_exports
+from stakeline.plans.ingest import append_delivery, load_days
 from stakeline.plans.publish import ERROR_CHECKS, publish
 from stakeline.plans.rebuild import rebuild_facts, rebuild_mart, relabel, stored_parameters
 from stakeline.runtime import run_together

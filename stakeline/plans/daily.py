@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from stakeline.clock import Clock, business_now
 from stakeline.functions.dates import day_literal
 from stakeline.operators.export_windows import requested_window
+from stakeline.plans.archiving import NoExportsError, archive_exports, read_manifests
 from stakeline.plans.contacts import sync_missing_phones
 from stakeline.plans.incremental import load_and_merge
-from stakeline.plans.ingest import NoExportsError, archive_exports, load_items, read_manifests
+from stakeline.plans.ingest import load_items
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import ALL_CHECKS, GateOptions, enforce_gates, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, set_thresholds

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stakeline.clock import Clock, business_now, date_range
 from stakeline.operators.gates import ERROR
 from stakeline.operators.runs import pending_dates
-from stakeline.plans.ingest import MANIFESTS, archive_exports, load_days
+from stakeline.plans.archiving import MANIFESTS, archive_exports
+from stakeline.plans.ingest import load_days
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.plans.publish import ALL_CHECKS, GateOptions, check_day, check_days, enforce, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, stored_parameters, write_snapshots

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days
-from stakeline.operators.facts import current_facts, facts_from_raw, identified
+from stakeline.operators.facts import current_facts, facts_from_raw, identified, merged_facts
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import FACTS_BEHIND, FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
 from stakeline.plans.rebuild import rebuild_mart, rebuild_profile
-from stakeline.runtime import Keep, distinct_days, materialize, run_together, scratch, union_all
-from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, USER, Source
+from stakeline.runtime import Keep, distinct_days, materialize, run_together, scratch
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, USER, Source
 from stakeline.sources.tables import LEDGER, PROFILE, empty_table
 from stakeline.sources.warehouse import Warehouse
 
@@ -28,29 +28,39 @@ TouchedDays = set[date | None]
 
 def merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge account versions. Logins touch users of every registration day, so the table is written whole."""
-    stored = [warehouse.read(USER.fact_table)] if warehouse.has(USER.fact_table) else []
-    warehouse.replace(USER.fact_table, current_facts(union_all([*stored, facts_from_raw(raw, USER)]), USER))
+    with scratch(warehouse.spark) as keep:
+        users = facts_from_raw(raw, USER)
+        if warehouse.has(USER.fact_table):
+            users = merged_facts(warehouse.read(USER.fact_table), keep(users), USER)
+        warehouse.replace(USER.fact_table, users)
+
+
+def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> TouchedDays:
+    """A bet's day is part of its key, so its other versions can only be on that day."""
+    incoming = identified(stage(raw, BET), BET)
+    days = distinct_days(incoming, "biz_date")
+    merged = current_facts(warehouse.read(BET.fact_table, days).unionByName(incoming), BET)
+    warehouse.replace_days(BET.fact_table, merged, "biz_date", days)
+    return days
+
+
+def _merge_orders(warehouse: Warehouse, source: Source, raw: DataFrame) -> TouchedDays:
+    """A new version may move its order to another day, so the day of the old one is looked up as well."""
+    with scratch(warehouse.spark) as keep:
+        # Once they are stored, Spark knows the versions' size and broadcasts them if they are few.
+        incoming = keep(facts_from_raw(raw, source))
+        challenged = warehouse.read(source.fact_table).join(incoming, source.record_id, "left_semi")
+        days = distinct_days(incoming.unionByName(challenged), "biz_date")
+        merged = merged_facts(warehouse.read(source.fact_table, days), incoming, source)
+        warehouse.replace_days(source.fact_table, merged, "biz_date", days)
+    return days
 
 
 def merge_records(warehouse: Warehouse, source: Source, raw: DataFrame) -> TouchedDays:
     """Merge versions of bets or orders and return the business days that were rewritten."""
-    table = source.fact_table
-    if not warehouse.has(table):
-        return distinct_days(warehouse.replace(table, facts_from_raw(raw, source), "biz_date"), "biz_date")
-
-    with scratch(warehouse.spark) as keep:
-        if "biz_date" in source.key:
-            incoming = identified(stage(raw, source), source)
-            dated = incoming
-        else:
-            # A new version may move its order to another day, which must then lose the old version. Storing the
-            # versions first tells Spark their size, so that a few of them are looked up without shuffling the facts.
-            incoming = keep(facts_from_raw(raw, source))
-            dated = incoming.unionByName(warehouse.read(table).join(incoming, list(source.key), "left_semi"))
-        if days := distinct_days(dated, "biz_date"):
-            merged = current_facts(warehouse.read(table, days).unionByName(incoming), source)
-            warehouse.replace_days(table, merged, "biz_date", days)
-        return days
+    if not warehouse.has(source.fact_table):
+        return distinct_days(warehouse.replace(source.fact_table, facts_from_raw(raw, source), "biz_date"), "biz_date")
+    return _merge_bets(warehouse, raw) if source == BET else _merge_orders(warehouse, source, raw)
 
 
 def merge_bonus(warehouse: Warehouse, increment: Increment) -> TouchedDays:

@@ -1,4 +1,4 @@
-"""Get exports into the raw tables exactly once: archive, manifest, then rows and ledger in one commit."""
+"""Get archived exports, or rows from elsewhere, into the raw tables exactly once."""
 
 from __future__ import annotations
 
@@ -16,31 +16,24 @@ from stakeline.functions.expressions import named
 from stakeline.operators.export_windows import requested_window
 from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
-from stakeline.runtime import Keep, distinct_days, literal_table, materialize, run_together, scratch, union_all
-from stakeline.sources.archive import fetch_files, store_files
-from stakeline.sources.exports import cell_values, describe_exports, split_exports
+from stakeline.plans.archiving import read_manifests
+from stakeline.runtime import Keep, distinct_days, materialize, run_together, union_all
+from stakeline.sources.archive import fetch_files
+from stakeline.sources.exports import cell_values, split_exports
 from stakeline.sources.layouts import SOURCES, Source, names_of, sources_named
 from stakeline.sources.tables import LEDGER, LINEAGE_COLUMNS, TableFolder
 from stakeline.sources.warehouse import Warehouse
 
-MANIFESTS = "manifests"
-MANIFEST_PAGE_ITEMS = 20_000
 FILE_KEY = ["dt", "source_name", "file_hash"]
 
 # A warehouse note that is set while the raw tables hold rows that the facts have not taken in.
 FACTS_BEHIND = "facts_behind_raw"
 
-_ITEM_SCHEMA = """source_path string, dt date, source_name string, task_variant string, original_filename string,
-    filename string, archived_path string, file_hash string, row_count bigint, file_size bigint, lacks_date boolean"""
 _TASK_BYTES = (2**20, 256 * 2**20)
 _MARKS_NOTE = "load_marks"
 _RAW_TABLES = [source.raw_table for source in SOURCES]
 
 
-class NoExportsError(RuntimeError):
-    """A delivery holds no file that could be loaded."""
-
-
 @dataclass(frozen=True)
 class Increment:
     """Raw rows per source, and ledger entries, that are new to the derived tables.
@@ -75,42 +68,6 @@ def adopt_tables(warehouse: Warehouse, folder: TableFolder, names: Iterable[str]
         _note_foreign_rows(warehouse)
 
 
-def archive_files(warehouse: Warehouse, files: DataFrame, keep: Keep, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """Copy the exports among ``files`` to ``raw_files/dt=<date>/<source>/`` and return their manifest items."""
-    items = describe_exports(files).where(F.col("source_name").isin(names_of(sources)))
-    return keep(store_files(items, warehouse.root))
-
-
-def archive_exports(
-    warehouse: Warehouse, files: DataFrame, now: datetime, sources: Sequence[Source] = SOURCES
-) -> list[date]:
-    """Archive a delivery and replace the JSON manifest of each of its load dates, which are returned.
-
-    A manifest is ``{dt, generated_at, items}``. One with very many items continues on further lines of that form.
-    """
-    with scratch(warehouse.spark) as keep:
-        items = archive_files(warehouse, files, keep, sources)
-        items_per_day = dict(items.groupBy("dt").count().collect())
-        if not items_per_day:
-            raise NoExportsError(f"no file has the header of any of {names_of(sources)}")
-        pages = math.ceil(max(items_per_day.values()) / MANIFEST_PAGE_ITEMS)
-        manifests = (
-            items.groupBy("dt", F.pmod(F.xxhash64("source_path"), pages))
-            .agg(F.sort_array(F.collect_list(F.struct(*items.columns))).alias("items"))
-            .select("dt", time_literal(now).alias("generated_at"), "items", F.col("dt").alias("load_date"))
-        )
-        days = sorted(items_per_day)
-        warehouse.replace_days(MANIFESTS, manifests, "load_date", days, always_partition=True, file_format="json")
-    return days
-
-
-def read_manifests(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
-    """The manifest items of some load dates, or of all. A date without a manifest has none."""
-    if not warehouse.has(MANIFESTS):
-        return literal_table(warehouse.spark, [], _ITEM_SCHEMA)
-    return warehouse.read(MANIFESTS, days).select(F.inline("items"))
-
-
 def plan_load(items: DataFrame, ledger: DataFrame) -> DataFrame:
     """Decide each item's ``outcome``: ``known`` to the ledger, a ``repeat`` of an earlier item, or ``loaded``."""
     item_key = [*FILE_KEY, "source_path"]

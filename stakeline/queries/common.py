@@ -25,7 +25,7 @@ TODAY = date(2026, 3, 29)
 NOW = datetime(2026, 3, 30, 2)
 
 LOADED_TABLES = (*(source.raw_table for source in SOURCES), LEDGER)
-DAY_PARTITIONS_FROM_BYTES = 256 * 2**20
+DAY_PARTITIONS_FROM_BYTES = 2 * 2**30
 
 
 def open_mart(spark: SparkSession, data_dir: str) -> Mart:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.money import money_as_double
 from stakeline.operators import export_windows as windows
-from stakeline.plans import history, ingest
+from stakeline.plans import archiving, history, ingest
 from stakeline.plans.bulk_import import bulk_import
 from stakeline.queries.common import FIRST_SNAPSHOT, LOADED_TABLES, NOW, new_warehouse, open_mart
 from stakeline.sources import exports
@@ -36,14 +36,14 @@ def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the delivered exports and return the items of the manifests that describe them."""
     warehouse = new_warehouse(spark, data_dir)
-    ingest.archive_exports(warehouse, _files(spark, data_dir), NOW)
-    return ingest.read_manifests(warehouse).select(*exports.ITEM_COLUMNS)
+    archiving.archive_exports(warehouse, _files(spark, data_dir), NOW)
+    return archiving.read_manifests(warehouse).select(*exports.ITEM_COLUMNS)
 
 
 def load_raw_exports(spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max) -> DataFrame:
     """Load the exports of a range of load dates on top of the raw tables, and tell what became of each file."""
     warehouse = new_warehouse(spark, data_dir, LOADED_TABLES)
-    days = [day for day in ingest.archive_exports(warehouse, _files(spark, data_dir), NOW) if first <= day <= last]
+    days = [day for day in archiving.archive_exports(warehouse, _files(spark, data_dir), NOW) if first <= day <= last]
     return ingest.load_report(warehouse, ingest.load_days(warehouse, days, NOW), days)
 
 

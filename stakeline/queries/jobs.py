@@ -30,7 +30,7 @@ from stakeline.queries.common import (
     new_warehouse,
     open_mart,
 )
-from stakeline.reports.states import replay_effects
+from stakeline.reports.hindsight import replay_effects
 from stakeline.reports.users import TRACKED_ATTRIBUTES
 from stakeline.runtime import literal_table, materialize
 from stakeline.sources import tables

@@ -8,10 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.models import anomalies, calibration, forecast, predictions, segments
+from stakeline.operators.features import OUTCOME_DAYS
 from stakeline.operators.thresholds import resolve_parameters
 from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, JUDGED_DAY, new_warehouse, open_mart
 from stakeline.queries.reports import state_spells
-from stakeline.reports.states import OUTCOME_DAYS
 from stakeline.runtime import materialize
 from stakeline.sources.layouts import USER
 from stakeline.sources.tables import THRESHOLDS

@@ -12,12 +12,12 @@ from stakeline.clock import date_range
 from stakeline.functions.money import money_as_double
 from stakeline.operators.as_of import REGISTERED
 from stakeline.operators.contacts import phone_book
-from stakeline.operators.features import cumulative_recharge, recency_features
+from stakeline.operators.features import OUTCOME_READINGS, cumulative_recharge, recency_features
 from stakeline.operators.joins import lookup
 from stakeline.operators.labels import with_labels
 from stakeline.operators.profile import daily_totals
 from stakeline.queries.common import AS_OF, FIRST_LOAD, FIRST_SNAPSHOT, JUDGED_DAY, open_mart
-from stakeline.reports import games, growth, networks, payments, states, users
+from stakeline.reports import games, growth, hindsight, networks, payments, states, users
 from stakeline.runtime import materialize, union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER, WITHDRAW
 from stakeline.sources.tables import CONTACTS
@@ -55,13 +55,13 @@ def state_transition_matrix(
 def label_restatement(spark: SparkSession, data_dir: str, dates: Sequence[date] = RESTATED_DATES) -> DataFrame:
     """Churn states as they were known at the time against those that today's corrected facts give."""
     mart = open_mart(spark, data_dir)
-    return states.label_restatement(mart.staged(USER), mart.staged(RECHARGE), mart.staged(BET), dates, mart.parameters)
+    return hindsight.label_restatement(*map(mart.staged, (USER, RECHARGE, BET)), dates, mart.parameters)
 
 
 def label_outcomes(spark: SparkSession, data_dir: str, as_of: date = JUDGED_DAY) -> DataFrame:
     """What the users under each label value did in the following two weeks."""
-    labelled = open_mart(spark, data_dir).labelled([as_of], registered_only=True, extra=states.OUTCOME_READINGS)
-    return money_as_double(states.label_outcomes(labelled))
+    labelled = open_mart(spark, data_dir).labelled([as_of], registered_only=True, extra=OUTCOME_READINGS)
+    return money_as_double(hindsight.label_outcomes(labelled))
 
 
 def threshold_sweep(
@@ -72,8 +72,8 @@ def threshold_sweep(
     lost_r: range = range(5, 41),
 ) -> DataFrame:
     """How well each pair of churn thresholds finds the users who really stayed away for two weeks."""
-    features = open_mart(spark, data_dir).churn_states([as_of], states.OUTCOME_READINGS)
-    return states.threshold_sweep(features, lost_b, lost_r)
+    features = open_mart(spark, data_dir).churn_states([as_of], OUTCOME_READINGS)
+    return hindsight.threshold_sweep(features, lost_b, lost_r)
 
 
 def find_users(

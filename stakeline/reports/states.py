@@ -3,72 +3,40 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_literal
-from stakeline.functions.expressions import aliased, array_of, named, rows_of, struct_of, sums
-from stakeline.operators.as_of import Total
-from stakeline.operators.facts import identified, latest_versions
+from stakeline.functions.expressions import aliased, array_of
 from stakeline.operators.features import GAPS
-from stakeline.operators.labels import LABELS, label_sql
+from stakeline.operators.labels import LABELS, with_labels
 from stakeline.parameters import Parameters
 from stakeline.runtime import union_all
-from stakeline.sources.layouts import BET, RECHARGE
-from stakeline.vocabulary import RECHARGE_PAID
 
-OUTCOME_DAYS = 14
 
-# What a user did in the two weeks after the as-of date.
-OUTCOME_READINGS = {
-    "next_bets": Total.upcoming("bet_cnt", OUTCOME_DAYS),
-    "next_deposits": Total.upcoming("recharge_cnt_success", OUTCOME_DAYS),
-    "next_amount": Total.upcoming("recharge_amt_success", OUTCOME_DAYS),
-}
-RETURNED = "(next_bets > 0 OR next_deposits > 0)"
-
-# The nightly run for a day has finished by this time of the next day.
-NIGHTLY_RUN_DONE = time(2)
-
-_REPLAY_COMPARED = ("state_4", "lifecycle_tag", "total_recharge_amount", "wd_rate_long")
-
-
-def _by_label(per_combination: DataFrame) -> DataFrame:
+def by_label(per_combination: DataFrame) -> DataFrame:
     """Turn the seven label columns into rows. Users are counted per combination first, so little is multiplied."""
     others = [name for name in per_combination.columns if name not in LABELS]
     return per_combination.unpivot(others, list(LABELS), "label_name", "label_value")
 
 
-def _with_churn_state(rows: DataFrame, parameters: Parameters) -> DataFrame:
-    return rows.selectExpr("*", *aliased(GAPS)).selectExpr("*", f"{label_sql('state_4', parameters)} AS state_4")
+def with_churn_state(rows: DataFrame, parameters: Parameters) -> DataFrame:
+    """Add gaps and ``state_4`` to rows of ``as_of_date``, ``last_bet_day`` and ``last_recharge_day``."""
+    return with_labels(rows.selectExpr("*", *aliased(GAPS)), parameters, ["state_4"])
 
 
 def label_distribution(history: DataFrame) -> DataFrame:
     """The number and share of users per day, label and value. A null label is a value too."""
     combinations = history.groupBy("as_of_date", *LABELS).count()
-    counts = _by_label(combinations).groupBy("as_of_date", "label_name", "label_value")
+    counts = by_label(combinations).groupBy("as_of_date", "label_name", "label_value")
     return counts.agg(F.sum("count").alias("user_count")).selectExpr(
         "*", "user_count / sum(user_count) OVER (PARTITION BY as_of_date, label_name) AS user_share"
     )
 
 
-def label_outcomes(labelled: DataFrame) -> DataFrame:
-    """Per label and value: how many users bet or paid afterwards. ``labelled`` carries :data:`OUTCOME_READINGS`."""
-    tallies = {
-        "user_count": "count(*)",
-        "betting_users": "count_if(next_bets > 0)",
-        "paying_users": "count_if(next_deposits > 0)",
-        "recharge_amount": "sum(next_amount)",
-        "returned": f"count_if({RETURNED})",
-    }
-    combinations = labelled.groupBy(*LABELS).agg(*named(tallies))
-    totals = _by_label(combinations).groupBy("label_name", "label_value").agg(*sums(tallies))
-    return totals.withColumn("return_rate", F.expr("returned / user_count")).drop("returned")
-
-
 def state_changes(history: DataFrame, earlier: date, later: date) -> DataFrame:
     """The users of both days' snapshots whose churn state differs between them."""
 
@@ -80,20 +48,8 @@ def state_changes(history: DataFrame, earlier: date, later: date) -> DataFrame:
     return pairs.where("from_state != to_state")
 
 
-def replay_effects(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Each user's labels and totals in an overview next to those in the overview before a replay."""
-    earlier = before.selectExpr("user_id", *(f"{name} AS {name}_before" for name in _REPLAY_COMPARED))
-    same_labels = "state_4 <=> state_4_before AND lifecycle_tag <=> lifecycle_tag_before"
-    compared = after.select("user_id", *_REPLAY_COMPARED).join(earlier, "user_id", "left")
-    return compared.withColumn("relabelled", ~F.expr(same_labels))
-
-
-def state_spells(users: DataFrame, activity: DataFrame, first: date, last: date, parameters: Parameters) -> DataFrame:
-    """The runs of days that each registered user spent in one churn state between ``first`` and ``last``.
-
-    A state can change only on a day with activity or when a gap reaches a threshold. Just those days are labelled, so
-    the work follows the activity and not the length of the range.
-    """
+def _quiet_stretches(users: DataFrame, activity: DataFrame, first: date, last: date) -> DataFrame:
+    """Cut each user's days into stretches from ``biz_date`` until ``next_date`` without new bets or deposits."""
     starts = users.where("register_time IS NOT NULL").selectExpr(
         "user_id", f"greatest(CAST(register_time AS date), DATE '{first}') AS biz_date", "true AS starts"
     )
@@ -105,7 +61,7 @@ def state_spells(users: DataFrame, activity: DataFrame, first: date, last: date,
         .where(F.col("biz_date") <= day_literal(last))
     )
     so_far = "OVER (PARTITION BY user_id ORDER BY biz_date)"
-    stretches = days.selectExpr(
+    return days.selectExpr(
         "user_id",
         "biz_date",
         f"lead(biz_date, 1, DATE '{last}' + 1) {so_far} AS next_date",
@@ -114,22 +70,31 @@ def state_spells(users: DataFrame, activity: DataFrame, first: date, last: date,
         f"max(IF(pays, biz_date, NULL)) {so_far} AS last_recharge_day",
     ).where("started")
 
+
+def _turning_points(parameters: Parameters) -> Iterator[str]:
+    """SQL for the days on which a gap reaches a threshold."""
     gap_limits = {
         "last_bet_day": (parameters.stable_b_gap_threshold, parameters.lost_b_gap_threshold),
         "last_recharge_day": (parameters.stable_r_gap_threshold, parameters.lost_r_gap_threshold),
     }
-    turning_points = ["biz_date"] + [
-        f"date_add({since}, {math.ceil(limit)})"
-        for since, limits in gap_limits.items()
-        for limit in limits
-        if 0 < limit <= last.toordinal()
-    ]
-    candidates = stretches.selectExpr("*", f"explode(array({', '.join(turning_points)})) AS as_of_date").where(
-        "as_of_date >= biz_date AND as_of_date < next_date"
+    for since, limits in gap_limits.items():
+        yield from (f"date_add({since}, {math.ceil(limit)})" for limit in limits if 0 < limit < date.max.toordinal())
+
+
+def state_spells(users: DataFrame, activity: DataFrame, first: date, last: date, parameters: Parameters) -> DataFrame:
+    """The runs of days that each registered user spent in one churn state between ``first`` and ``last``.
+
+    A state can change only on a day with activity or when a gap reaches a threshold. Just those days are labelled, so
+    the work follows the activity and not the length of the range.
+    """
+    candidates = (
+        _quiet_stretches(users, activity, first, last)
+        .selectExpr("*", f"explode({array_of(['biz_date', *_turning_points(parameters)])}) AS as_of_date")
+        .where("as_of_date >= biz_date AND as_of_date < next_date")
     )
     in_order = "OVER (PARTITION BY user_id ORDER BY as_of_date)"
     changes = (
-        _with_churn_state(candidates, parameters)
+        with_churn_state(candidates, parameters)
         .selectExpr("user_id", "as_of_date", "state_4", f"lag(state_4) {in_order} AS state_before")
         .where("NOT state_4 <=> state_before")
     )
@@ -155,88 +120,3 @@ def transition_matrix(spells: DataFrame) -> DataFrame:
         .agg(F.sum("moves").alias("move_count"), F.count_distinct("user_id").alias("user_count"))
         .selectExpr("*", "move_count / sum(move_count) OVER (PARTITION BY from_state) AS move_share")
     )
-
-
-def label_restatement(
-    users: DataFrame, recharges: DataFrame, bets: DataFrame, dates: Sequence[date], parameters: Parameters
-) -> DataFrame:
-    """Count users by their churn state as each date's nightly run could know it and as today's facts show it.
-
-    All three inputs are staged versions. A "view" is a moment up to which loads count; today's has no such limit.
-    """
-    moments = {day: datetime.combine(day + timedelta(days=1), NIGHTLY_RUN_DONE) for day in dates}
-    today = f"TIMESTAMP_NTZ '{datetime.max}'"
-    then = {day: f"TIMESTAMP_NTZ '{moment}'" for day, moment in moments.items()}
-    cases = [(f"DATE '{day}'", view) for day in moments for view in (then[day], today)]
-
-    def last_days(rows: DataFrame, counts_in: str, name: str) -> DataFrame:
-        days = (f"max(biz_date) FILTER (WHERE biz_date <= {day} AND {counts_in} {view})" for day, view in cases)
-        return rows.groupBy("user_id").agg(F.expr(f"{array_of(days)} AS {name}"))
-
-    in_views = recharges.selectExpr("*", f"explode({array_of([*then.values(), today])}) AS view")
-    current = latest_versions(in_views.where("ingested_at < view"), RECHARGE, within=["view"])
-    per_user = (
-        users.groupBy("user_id")
-        .agg(F.min("ingested_at").alias("first_loaded"))
-        .join(last_days(identified(bets, BET), "ingested_at <", "bet_days"), "user_id", "left")
-        .join(last_days(current.where(F.col("status_raw") == RECHARGE_PAID), "view =", "paid_days"), "user_id", "left")
-    )
-    per_case = (
-        struct_of(as_of_date=day, view=view, last_bet_day=f"bet_days[{index}]", last_recharge_day=f"paid_days[{index}]")
-        for index, (day, view) in enumerate(cases)
-    )
-    known = per_user.selectExpr("user_id", "first_loaded", rows_of(per_case)).where("first_loaded < view")
-    return (
-        _with_churn_state(known, parameters)
-        .groupBy("user_id", "as_of_date")
-        .agg(
-            F.expr(f"max(state_4) FILTER (WHERE view < {today}) AS state_then"),
-            F.expr(f"max(state_4) FILTER (WHERE view = {today}) AS state_now"),
-        )
-        .groupBy("as_of_date", "state_then", "state_now")
-        .agg(F.count("*").alias("user_count"))
-    )
-
-
-def threshold_sweep(features: DataFrame, lost_b: range, lost_r: range) -> DataFrame:
-    """Precision and recall of every pair of churn thresholds. ``features`` carries gaps and :data:`OUTCOME_READINGS`.
-
-    Users are counted once, in the cell of the strictest pair that flags them; running sums over the grid do the rest.
-    """
-
-    def cell(gap: str, grid: range, name: str) -> str:
-        return f"int(least({gap} - ({gap} - {grid.start}) % {grid.step}, {grid[-1]})) AS {name}"
-
-    # Users below the grid are flagged by no pair and count only towards all who stayed away.
-    users = features.where("b_gap IS NOT NULL AND r_gap IS NOT NULL").selectExpr(
-        cell(f"greatest(b_gap, {lost_b.start})", lost_b, "lost_b"),
-        cell(f"greatest(r_gap, {lost_r.start})", lost_r, "lost_r"),
-        f"b_gap >= {lost_b.start} AND r_gap >= {lost_r.start} AS flagged",
-        f"NOT {RETURNED} AS gone",
-    )
-    grid = features.sparkSession.range(lost_b.start, lost_b.stop, lost_b.step, 1).selectExpr(
-        "int(id) AS lost_b", f"explode(sequence({lost_r.start}, {lost_r[-1]}, {lost_r.step})) AS lost_r"
-    )
-    cells = (
-        union_all([users, grid])
-        .groupBy("lost_b", "lost_r")
-        .agg(
-            F.expr("count_if(flagged) AS flagged_users"),
-            F.expr("count_if(flagged AND gone) AS flagged_gone"),
-            F.expr("count_if(gone) AS all_gone"),
-        )
-    )
-    for fixed, swept in (("lost_b", "lost_r"), ("lost_r", "lost_b")):
-        stricter = f"OVER (PARTITION BY {fixed} ORDER BY {swept} DESC)"
-        cells = cells.selectExpr(
-            "lost_b",
-            "lost_r",
-            f"sum(flagged_users) {stricter} AS flagged_users",
-            f"sum(flagged_gone) {stricter} AS flagged_gone",
-            f"sum(all_gone) OVER (PARTITION BY {fixed}) AS all_gone",
-        )
-    return cells.selectExpr(
-        "* EXCEPT (all_gone)",
-        "try_divide(flagged_gone, flagged_users) AS precision_rate",
-        "try_divide(flagged_gone, all_gone) AS recall_rate",
-    )

@@ -50,7 +50,7 @@ class MissingTableError(LookupError):
 class Warehouse:
     """The tables below ``root``, as of the version that was newest when the object was made or last committed.
 
-    Tables with a day column get a partition per day. For a deployment of less than some hundred megabytes that only
+    Tables with a day column get a partition per day. For a deployment of less than a couple of gigabytes that only
     makes tiny files, which ``partition_days=False`` avoids; the two layouts can be mixed freely.
 
     ``notes`` is a small dictionary that is committed with the tables, for high-water marks and the like.

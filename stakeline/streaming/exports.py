@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.clock import Clock, business_now
 from stakeline.functions.cleaning import clean_id
-from stakeline.plans.ingest import FILE_KEY, archive_files, load_items
+from stakeline.plans.archiving import archive_files
+from stakeline.plans.ingest import FILE_KEY, load_items
 from stakeline.runtime import Keep, union_all
 from stakeline.sources.layouts import SOURCES
 from stakeline.sources.warehouse import Warehouse

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.clock import Clock, business_now
+from stakeline.plans.archiving import archive_files
 from stakeline.plans.incremental import apply_increment, load_and_merge
-from stakeline.plans.ingest import Increment, archive_files
+from stakeline.plans.ingest import Increment
 from stakeline.plans.publish import ERROR_CHECKS, PublicationRefused, publish
 from stakeline.plans.rebuild import relabel, stored_parameters
 from stakeline.runtime import Keep

@@ -7,8 +7,8 @@ import pytest
 from stakeline import vocabulary as words
 from stakeline.parameters import SHIPPED_THRESHOLDS
 from stakeline.plans import daily
+from stakeline.plans.archiving import NoExportsError, archive_exports
 from stakeline.plans.daily import DailyOptions, run_daily
-from stakeline.plans.ingest import NoExportsError
 from stakeline.plans.mart import Mart
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries import jobs, sql
@@ -93,7 +93,7 @@ def test_incremental_runs_equal_a_rebuild(warehouse, target, files):
 
 
 def test_a_run_can_be_limited_to_sources_and_to_the_existing_manifest(warehouse, files):
-    daily.archive_exports(warehouse, files, NOW)
+    archive_exports(warehouse, files, NOW)
     run_daily(warehouse, None, None, ago(1), DailyOptions(sources=(USER,), skip_download=True, sync_phones=False))
     assert by("source_name", warehouse.read(tables.LEDGER), "row_count") == {"user": 2}
 

@@ -6,8 +6,9 @@ from datetime import timedelta
 import pytest
 
 from stakeline.plans import incremental
+from stakeline.plans.archiving import archive_files
 from stakeline.plans.incremental import apply_increment, load_and_merge
-from stakeline.plans.ingest import Increment, archive_files, load_items
+from stakeline.plans.ingest import Increment, load_items
 from stakeline.runtime import materialize
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, SOURCES
 from stakeline.sources.tables import LEDGER, PROFILE

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from stakeline.plans import ingest
+from stakeline.plans import archiving, ingest
 from stakeline.plans.bulk_import import bulk_import, table_name
 from stakeline.plans.history import bootstrap
 from stakeline.queries import ingest as queries
@@ -119,23 +119,23 @@ def test_manifest_items_describe_the_discovered_exports(spark, small_data):
 
 def test_the_archive_holds_the_files_and_is_never_overwritten(spark, warehouse, monkeypatch):
     root, files = Path(warehouse.root.removeprefix("file:")), export_files(spark, *MESSY_FILES)
-    assert ingest.read_manifests(warehouse, [D]).isEmpty()
-    assert ingest.archive_exports(warehouse, files, NOW) == [ago(24), D]
-    items = records(ingest.read_manifests(warehouse))
+    assert archiving.read_manifests(warehouse, [D]).isEmpty()
+    assert archiving.archive_exports(warehouse, files, NOW) == [ago(24), D]
+    items = records(archiving.read_manifests(warehouse))
     contents = by("file_path", MESSY_FILES, "file_bytes")
     assert all((root / item["archived_path"]).read_bytes() == contents[item["source_path"]] for item in items)
     (manifest,) = root.glob(f"tables/manifests/*/load_date={D}/*.json")
     assert list(json.loads(manifest.read_text(encoding="utf-8"))) == ["dt", "generated_at", "items"]
 
     written = {path: path.stat().st_mtime_ns for path in root.glob("raw_files/*/*/*")}
-    monkeypatch.setattr(ingest, "MANIFEST_PAGE_ITEMS", 1)
-    ingest.archive_exports(warehouse, files, NOW)
+    monkeypatch.setattr(archiving, "MANIFEST_PAGE_ITEMS", 1)
+    archiving.archive_exports(warehouse, files, NOW)
     assert {path: path.stat().st_mtime_ns for path in root.glob("raw_files/*/*/*")} == written
-    assert_same_rows(ingest.read_manifests(warehouse), items)
+    assert_same_rows(archiving.read_manifests(warehouse), items)
 
 
 def test_an_archived_file_that_was_changed_is_not_loaded(spark, warehouse):
-    ingest.archive_exports(warehouse, export_files(spark, export("a.csv", csv_bytes(USER, [user("1")]))), NOW)
+    archiving.archive_exports(warehouse, export_files(spark, export("a.csv", csv_bytes(USER, [user("1")]))), NOW)
     (archived,) = Path(warehouse.root.removeprefix("file:")).glob("raw_files/*/*/*")
     archived.write_bytes(csv_bytes(USER, [user("2")]))
     with pytest.raises(Exception, match="not the file that its manifest describes"):
@@ -144,7 +144,7 @@ def test_an_archived_file_that_was_changed_is_not_loaded(spark, warehouse):
 
 
 def test_a_delivery_without_exports_is_refused(spark, warehouse):
-    with pytest.raises(ingest.NoExportsError):
+    with pytest.raises(archiving.NoExportsError):
         bootstrap(warehouse, export_files(spark, export("notes.csv", b"a,b")), NOW)
 
 
@@ -166,7 +166,7 @@ def test_new_rows_follow_old_ones_and_a_restart_adds_nothing_twice(spark, wareho
         export("a.csv", csv_bytes(USER, [user("3")])),
         export("z.csv", csv_bytes(USER, [user("1"), user("2")]), dt=ago(1)),
     )
-    days = ingest.archive_exports(warehouse, files, NOW)
+    days = archiving.archive_exports(warehouse, files, NOW)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ingest, "_append_ledger_entries", lambda *_: 1 / 0)
         ingest.load_days(warehouse, days, NOW)
@@ -192,7 +192,7 @@ def test_new_rows_follow_old_ones_and_a_restart_adds_nothing_twice(spark, wareho
 def test_one_very_large_file_is_written_by_several_tasks(spark, warehouse, monkeypatch):
     monkeypatch.setattr(ingest, "_TASK_BYTES", (1, 2**16))
     content = csv_bytes(USER, [{"user_id": number} for number in range(1, 20_001)])
-    days = ingest.archive_exports(warehouse, export_files(spark, export("all.csv", content)), NOW)
+    days = archiving.archive_exports(warehouse, export_files(spark, export("all.csv", content)), NOW)
     rows = ingest.load_days(warehouse, days, NOW).increment.rows[USER]
     assert len(rows.inputFiles()) > 1 and rows.count() == rows.where("string(row_id) = user_id").count() == 20_000
 

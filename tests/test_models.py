@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from stakeline.models import anomalies, calibration, predictions, segments
 from stakeline.operators.as_of import Total
+from stakeline.operators.features import OUTCOME_READINGS
 from stakeline.parameters import SHIPPED, Parameters
 from stakeline.plans.mart import Mart
 from stakeline.queries import models, sql
 from stakeline.queries.common import JUDGED_DAY, open_mart
-from stakeline.reports.states import OUTCOME_READINGS
 from stakeline.runtime import literal_table, materialize
 from tests.support import bet, by, claim, deposit, entry, mart_of, records, run_sql, user, withdrawal
 

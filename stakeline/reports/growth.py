@@ -139,5 +139,5 @@ def active_users(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_users")
     )
     windows = [(day, days) for day in date_range(first, last) for days in window_days]
-    wanted = literal_table(activity.sparkSession, windows, "as_of_date date, window_days int")
+    wanted = literal_table(active.sparkSession, windows, "as_of_date date, window_days int")
     return wanted.join(estimates, ["as_of_date", "window_days"], "left").fillna(0)

@@ -1,6 +1,6 @@
 """The checks that decide whether an overview may be published.
 
-Each returns rows of ``(run_date, check_name, severity, observed, passed)`` and can judge many dates in one pass.
+Each returns rows of ``(run_date, check_name, severity, observed, passed)`` and covers many dates in one pass.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stakeline import vocabulary as words
 from stakeline.functions.dates import on_days
-from stakeline.functions.expressions import aliased
+from stakeline.functions.expressions import aliased, named
 from stakeline.functions.money import MONEY
 from stakeline.runtime import union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, WITHDRAW, Source
@@ -98,8 +98,9 @@ def combine_daily_totals(totals: Iterable[DataFrame]) -> DataFrame:
 
     Undated facts, such as unfinished withdrawals, give their user a row but enter no measure.
     """
-    dated = (_total(f"CASE WHEN biz_date IS NOT NULL THEN {name} END", name) for name in MEASURES)
-    return union_all(totals).groupBy(*PROFILE_KEY).agg(*dated)
+    # Most measures of a row belong to other sources; the filter spares them the decimal arithmetic.
+    dated = "coalesce(sum({0}) FILTER (WHERE {0} IS NOT NULL AND biz_date IS NOT NULL), 0)"
+    return union_all(totals).groupBy(*PROFILE_KEY).agg(*named({name: dated.format(name) for name in MEASURES}))
 
 
 def daily_profile(facts: Mapping[Source, DataFrame]) -> DataFrame:

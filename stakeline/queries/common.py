@@ -16,8 +16,8 @@ from stakeline.sources.warehouse import Warehouse
 
 FIRST_LOAD = date(2026, 2, 1)
 FIRST_SNAPSHOT = date(2026, 2, 2)
-# The newest day whose following two weeks are known, so that labels and models can be judged.
-JUDGED_DAY = date(2026, 3, 14)
+# The newest day whose following two weeks are known, so that labels and models can be scored.
+HELD_OUT_DAY = date(2026, 3, 14)
 # The last day with complete loads, and the day after it, whose exports are waiting.
 AS_OF = date(2026, 3, 28)
 TODAY = date(2026, 3, 29)

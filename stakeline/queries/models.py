@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.models import anomalies, calibration, forecast, predictions, segments
 from stakeline.operators.features import OUTCOME_DAYS
 from stakeline.operators.thresholds import resolve_parameters
-from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, JUDGED_DAY, new_warehouse, open_mart
+from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, HELD_OUT_DAY, new_warehouse, open_mart
 from stakeline.queries.reports import state_spells
 from stakeline.runtime import materialize
 from stakeline.sources.layouts import USER
@@ -28,17 +28,17 @@ def _validated(spark: SparkSession, data_dir: str, task: predictions.Task, held_
     return predictions.train_and_validate(warehouse, task, mart.users(), mart.profile(), cutoffs, held_out)
 
 
-def churn_model(spark: SparkSession, data_dir: str, held_out: date = JUDGED_DAY) -> DataFrame:
+def churn_model(spark: SparkSession, data_dir: str, held_out: date = HELD_OUT_DAY) -> DataFrame:
     """For recently active users: the probability of staying away for two weeks, and whether they did."""
     return _validated(spark, data_dir, predictions.CHURN, held_out)
 
 
-def first_deposit_model(spark: SparkSession, data_dir: str, held_out: date = JUDGED_DAY) -> DataFrame:
+def first_deposit_model(spark: SparkSession, data_dir: str, held_out: date = HELD_OUT_DAY) -> DataFrame:
     """For users who never paid: the probability of a first deposit within two weeks, and whether it came."""
     return _validated(spark, data_dir, predictions.FIRST_DEPOSIT, held_out)
 
 
-def deposit_value_model(spark: SparkSession, data_dir: str, held_out: date = JUDGED_DAY) -> DataFrame:
+def deposit_value_model(spark: SparkSession, data_dir: str, held_out: date = HELD_OUT_DAY) -> DataFrame:
     """For paying users: predicted and actual deposits of the next two weeks."""
     return _validated(spark, data_dir, predictions.DEPOSIT_VALUE, held_out)
 
@@ -64,7 +64,7 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str, as_of: date = A
     return calibration.feature_quantiles(open_mart(spark, data_dir).features([as_of]))
 
 
-def tune_label_thresholds(spark: SparkSession, data_dir: str, held_out: date = JUDGED_DAY) -> DataFrame:
+def tune_label_thresholds(spark: SparkSession, data_dir: str, held_out: date = HELD_OUT_DAY) -> DataFrame:
     """For each of the sixteen label parameters: the stored value, the best one found, and what each foretells."""
     mart = open_mart(spark, data_dir)
     current = resolve_parameters(mart.tables.read(THRESHOLDS))

@@ -16,7 +16,7 @@ from stakeline.operators.features import OUTCOME_READINGS, cumulative_recharge,
 from stakeline.operators.joins import lookup
 from stakeline.operators.labels import with_labels
 from stakeline.operators.profile import daily_totals
-from stakeline.queries.common import AS_OF, FIRST_LOAD, FIRST_SNAPSHOT, JUDGED_DAY, open_mart
+from stakeline.queries.common import AS_OF, FIRST_LOAD, FIRST_SNAPSHOT, HELD_OUT_DAY, open_mart
 from stakeline.reports import games, growth, hindsight, networks, payments, states, users
 from stakeline.runtime import materialize, union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER, WITHDRAW
@@ -58,7 +58,7 @@ def label_restatement(spark: SparkSession, data_dir: str, dates: Sequence[date]
     return hindsight.label_restatement(*map(mart.staged, (USER, RECHARGE, BET)), dates, mart.parameters)
 
 
-def label_outcomes(spark: SparkSession, data_dir: str, as_of: date = JUDGED_DAY) -> DataFrame:
+def label_outcomes(spark: SparkSession, data_dir: str, as_of: date = HELD_OUT_DAY) -> DataFrame:
     """What the users under each label value did in the following two weeks."""
     labelled = open_mart(spark, data_dir).labelled([as_of], registered_only=True, extra=OUTCOME_READINGS)
     return money_as_double(hindsight.label_outcomes(labelled))
@@ -67,7 +67,7 @@ def label_outcomes(spark: SparkSession, data_dir: str, as_of: date = JUDGED_DAY)
 def threshold_sweep(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = JUDGED_DAY,
+    as_of: date = HELD_OUT_DAY,
     lost_b: range = range(2, 31),
     lost_r: range = range(5, 41),
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH compared AS (
     SELECT r.*, b_gap < limits['stable_b_gap'] AS plays, r_gap < limits['stable_r_gap'] AS pays,
            b_gap >= limits['lost_b_gap'] AND r_gap >= limits['lost_r_gap'] AS gone, least(b_gap, r_gap, 99999) AS idle
     FROM dated_recency r JOIN label_parameters ON true
@@ -12,4 +12,4 @@ SELECT *,
             WHEN total_recharge_count = 1 AND r_gap >= 7 THEN '首充未复充'
             WHEN avg_recharge_per_day >= 400 THEN '高价值用户'
             WHEN idle <= 7 THEN '活跃用户' WHEN idle < 15 THEN '沉默用户' ELSE '流失用户' END AS lifecycle_tag
-FROM judged
+FROM compared

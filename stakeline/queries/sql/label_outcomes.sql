@@ -1,5 +1,5 @@
 WITH labels AS (
-    FROM $query(snapshot_labels, as_of_days=judged_day) UNPIVOT INCLUDE NULLS (label_value FOR label_name IN (
+    FROM $query(snapshot_labels, as_of_days=held_out_day) UNPIVOT INCLUDE NULLS (label_value FOR label_name IN (
         state_4, lifecycle_tag, sub_state, reason_code, funding_type, pay_friction_tag, profit_reason_tag))
 )
 SELECT label_name, label_value, count(*) AS user_count, count(*) FILTER (has_bet) AS betting_users,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH compared AS (
     SELECT *, coalesce(bet_drop < limits['bet_drop'], false) AS bets_less,
            coalesce(rech_drop < limits['rech_drop'], false) AS pays_less,
            coalesce(wd_rate_long >= limits['wd_rate_long'], false) AS cashes_out,
@@ -15,4 +15,4 @@ SELECT user_id, as_of_date, last_bet_day, last_recharge_day, last_withdraw_day,
             WHEN p_short > 0 AND cashes_out THEN '盈利型退出/回收'
             WHEN (p_short < 0) <> (p_long < 0) THEN '高波动型'
             WHEN p_short IS NOT NULL THEN '均衡型自然衰减' END AS profit_reason_tag
-FROM judged
+FROM compared

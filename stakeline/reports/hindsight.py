@@ -1,4 +1,4 @@
-"""Judge past labels by what became known later: what users went on to do, and what corrections changed."""
+"""Assess past labels by what became known later: what users went on to do, and what corrections changed."""
 
 from __future__ import annotations
 

@@ -225,7 +225,8 @@ class Warehouse:
     ) -> Folder:
         path = self._storage.new_folder(f"tables/{name}/write=w")
         if partition_by is None:
-            rows.write.save(self._storage.locate(path), file_format)
+            packed = rows if self._partition_days else rows.coalesce(self.spark.sparkContext.defaultParallelism)
+            packed.write.save(self._storage.locate(path), file_format)
             return Folder(path)
         # Rebalancing splits a heavy day over many tasks and packs light days together.
         arranged = rows.hint("rebalance", partition_by) if rebalance else rows

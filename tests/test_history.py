@@ -7,13 +7,30 @@ from stakeline import vocabulary as words
 from stakeline.operators import export_windows
 from stakeline.operators.runs import pending_dates
 from stakeline.plans import corrections, history
+from stakeline.plans.archiving import archive_exports
 from stakeline.plans.mart import Mart
 from stakeline.plans.publish import PublicationRefused, check_days
 from stakeline.plans.run_log import recorded_run, refresh_run_ledger
 from stakeline.queries import sql
-from stakeline.sources.layouts import RECHARGE, USER
+from stakeline.sources.layouts import BET, RECHARGE, USER
 from stakeline.sources.tables import OVERVIEW, PROFILE, RUN_EVENTS, SNAPSHOTS
-from tests.support import D, ago, assert_same_rows, bet, by, deposit, noon, read_rows, run_sql, table, user
+from tests.support import (
+    NOW,
+    D,
+    ago,
+    assert_same_rows,
+    bet,
+    by,
+    csv_bytes,
+    deposit,
+    export,
+    export_files,
+    noon,
+    read_rows,
+    run_sql,
+    table,
+    user,
+)
 
 
 @pytest.fixture
@@ -52,6 +69,14 @@ def test_catching_up_stops_at_a_bad_day_and_resumes_there(loaded, target, monkey
     assert pending_dates(refresh_run_ledger(loaded), D).isEmpty()
 
 
+def test_catching_up_loads_what_was_archived_but_never_loaded(spark, loaded, target):
+    with recorded_run(loaded, [ago(1)], "daily", {}):
+        pass
+    archive_exports(loaded, export_files(spark, export("bets.csv", csv_bytes(BET, [bet("2", 0)]))), NOW)
+    assert history.catch_up(loaded, target, D) == [D]
+    assert by("user_id", target.read(OVERVIEW), "b_gap") == {"1": 3, "2": 0}
+
+
 def test_overlapping_backfills_leave_one_row_per_day_and_user(loaded, monkeypatch):
     monkeypatch.setattr(history, "DAYS_PER_PASS", 2)
     history.backfill_snapshots(loaded, Mart(loaded), ago(4), ago(2))

@@ -10,7 +10,7 @@ from stakeline.operators.labels import with_labels
 from stakeline.operators.overview import DISPLAY_HEADERS
 from stakeline.parameters import SHIPPED, Parameters
 from stakeline.plans.mart import Mart
-from stakeline.queries import labels, sql
+from stakeline.queries import labels, reports, sql
 from stakeline.runtime import literal_table
 from stakeline.sources.tables import TableFolder
 from tests.support import D, ago, assert_same_rows, bet, by, deposit, mart_of, records, run_sql, user
@@ -141,3 +141,10 @@ def test_the_overview_is_offered_under_its_display_headers(spark, tiny_data):
     shown = labels.overview_display(spark, tiny_data)
     assert shown.columns == list(DISPLAY_HEADERS.values())
     assert_same_rows(shown.toDF(*DISPLAY_HEADERS), run_sql(tiny_data, sql.statement("user_overview")))
+
+
+def test_a_coarser_threshold_grid_gives_the_same_scores(spark, tiny_data):
+    lost_b, lost_r = range(4, 20, 5), range(7, 40, 6)
+    full = run_sql(tiny_data, sql.statement("threshold_sweep"))
+    expected = [row for row in full if row["lost_b"] in lost_b and row["lost_r"] in lost_r]
+    assert_same_rows(reports.threshold_sweep(spark, tiny_data, lost_b=lost_b, lost_r=lost_r), expected)

@@ -15,7 +15,7 @@ from stakeline.operators.features import OUTCOME_READINGS
 from stakeline.parameters import SHIPPED, Parameters
 from stakeline.plans.mart import Mart
 from stakeline.queries import models, sql
-from stakeline.queries.common import JUDGED_DAY, open_mart
+from stakeline.queries.common import HELD_OUT_DAY, open_mart
 from stakeline.runtime import literal_table, materialize
 from tests.support import bet, by, claim, deposit, entry, mart_of, records, run_sql, user, withdrawal
 
@@ -24,7 +24,7 @@ TRAINING_DAY = date(2026, 2, 28)
 
 @pytest.fixture(scope="module")
 def truth(small_data):
-    recency = sql.statement("dated_recency", as_of_days="judged_day")
+    recency = sql.statement("dated_recency", as_of_days="held_out_day")
     return pd.DataFrame(
         run_sql(small_data, f"FROM ({recency}) JOIN ({sql.statement('later_activity')}) USING (user_id)")
     )
@@ -69,7 +69,9 @@ def test_the_first_deposit_model_beats_ranking_by_registration(spark, small_data
 
 
 def test_the_value_model_beats_a_constant_and_repeating_the_past(spark, small_data, truth):
-    past = open_mart(spark, small_data).churn_states([JUDGED_DAY], {"past": Total.trailing("recharge_amt_success", 14)})
+    past = open_mart(spark, small_data).churn_states(
+        [HELD_OUT_DAY], {"past": Total.trailing("recharge_amt_success", 14)}
+    )
     payers = truth.query("total_recharge_count > 0").merge(
         past.selectExpr("user_id", "double(past) AS past").toPandas()
     )
@@ -85,16 +87,18 @@ def test_later_facts_change_no_prediction(warehouse, users_and_profile, task):
     users, profile = users_and_profile
 
     def predicted(known):
-        scores = predictions.train_and_validate(warehouse, task, users, known, [TRAINING_DAY], JUDGED_DAY)
+        scores = predictions.train_and_validate(warehouse, task, users, known, [TRAINING_DAY], HELD_OUT_DAY)
         return by("user_id", scores, task.predicted_column)
 
-    assert predicted(profile.where(F.col("biz_date") <= JUDGED_DAY).repartition(3)) == predicted(profile)
+    assert predicted(profile.where(F.col("biz_date") <= HELD_OUT_DAY).repartition(3)) == predicted(profile)
     assert by("metric", warehouse.read(f"{task.name}_quality"), "value")["users"] > 0
 
 
 def test_training_outcomes_may_not_overlap_the_held_out_period(warehouse, users_and_profile):
     with pytest.raises(ValueError, match="held-out"):
-        predictions.train_and_validate(warehouse, predictions.CHURN, *users_and_profile, [date(2026, 3, 1)], JUDGED_DAY)
+        predictions.train_and_validate(
+            warehouse, predictions.CHURN, *users_and_profile, [date(2026, 3, 1)], HELD_OUT_DAY
+        )
 
 
 def test_segments_are_tight_and_users_sit_in_their_nearest(spark, small_data):
@@ -126,14 +130,14 @@ def information(pairs):
 
 
 def test_tuning_reports_the_scores_that_labelling_with_its_values_gives(spark, small_data, users_and_profile):
-    found = by("threshold_key", calibration.tune_parameters(*users_and_profile, SHIPPED, [TRAINING_DAY], JUDGED_DAY))
+    found = by("threshold_key", calibration.tune_parameters(*users_and_profile, SHIPPED, [TRAINING_DAY], HELD_OUT_DAY))
     assert sum(row["tuned_held_out_bits"] - row["current_held_out_bits"] for row in found.values()) > 0
 
     tuned = Parameters.from_thresholds({name: row["tuned_value"] for name, row in found.items()})
     mart = Mart(open_mart(spark, small_data).tables, tuned)
-    labelled = records(mart.labelled([TRAINING_DAY, JUDGED_DAY], registered_only=True, extra=OUTCOME_READINGS))
+    labelled = records(mart.labelled([TRAINING_DAY, HELD_OUT_DAY], registered_only=True, extra=OUTCOME_READINGS))
     for row in (row for name, row in found.items() if name != "wd_short_days"):
-        for day, score in ((TRAINING_DAY, "tuned_bits"), (JUDGED_DAY, "tuned_held_out_bits")):
+        for day, score in ((TRAINING_DAY, "tuned_bits"), (HELD_OUT_DAY, "tuned_held_out_bits")):
             pairs = [
                 (user[row["label_name"]], (user["next_bets"] > 0, user["next_deposits"] > 0))
                 for user in labelled

@@ -3,6 +3,7 @@
 import random
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -126,3 +127,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
         lasting = local(materialize(spark.range(1)).inputFiles()[0])
         assert passing.is_relative_to(local(named)) and passing.exists()
     assert lasting.exists() and not passing.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context), "any")

@@ -45,7 +45,7 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 # In texts longer than this, terms count for less, since any word turns up in a long enough text.
 _USUAL_WORDS = 500
-_MIN_ASSOCIATION = 10
+_MIN_ASSOCIATION = 8
 _SWEEPS = 60
 
 
@@ -56,8 +56,7 @@ class Training:
     max_examples: int = 20_000
     max_terms: int = 1024
     counterfactual_weight: float = 1.0
-    sparsity: float = 0.05
-    smoothness: float = 0.02
+    weight_decay: float = 0.05
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -214,8 +213,8 @@ def _fit(examples: pa.Table, n_terms: int, settings: Training) -> tuple[np.ndarr
             chances = _logistic(bias + evidence[at])
             slopes = np.where(is_labelled[at], chances - toxic[at], settings.counterfactual_weight * evidence[at])
             curves = np.where(is_labelled[at], chances * (1 - chances), settings.counterfactual_weight)
-            slope = slopes @ value + settings.sparsity + settings.smoothness * weights[term]
-            step = max(min(-slope / (curves @ value**2 + settings.smoothness), 1), -1, -weights[term])
+            slope = slopes @ value + settings.weight_decay * weights[term]
+            step = max(min(-slope / (curves @ value**2 + settings.weight_decay), 1), -1, -weights[term])
             weights[term] += step
             evidence[at] += step * value
     return weights, float(bias)

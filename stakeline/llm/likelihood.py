@@ -43,7 +43,7 @@ class ModelSize:
     common_words: int = 1 << 18
     rounds: int = 4
     shard_tokens: int = 1 << 20
-    rate: float = 0.03
+    rate: float = 0.06
     seed: int = 0
 
 

@@ -13,6 +13,7 @@ from stakeline.functions.phones import is_usable_phone
 from stakeline.operators.facts import latest_versions, version_order
 from stakeline.operators.labels import AT_RISK
 from stakeline.operators.ranking import leaders, top_rows
+from stakeline.runtime import materialize
 from stakeline.sources.layouts import USER
 from stakeline.vocabulary import ACCOUNT_NORMAL
 
@@ -60,14 +61,25 @@ def orphan_activity(profile: DataFrame, users: DataFrame) -> DataFrame:
 def attribute_history(staged_users: DataFrame, attributes: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """The periods during which the warehouse knew each user with the same attributes.
 
-    Each load is first reduced to its best version of the user, so a user's timeline has at most one row per load.
+    A user may be listed in every file, so the timeline is never sorted whole. Changes are found within each load day,
+    starting from the best version of the days before, and only the changes are then put in order.
     """
-    by_load = "OVER (PARTITION BY user_id ORDER BY ingested_at)"
-    version = f"struct({', '.join(version_order(USER))}, struct({', '.join(attributes)}) AS attributes)"
-    known = latest_versions(staged_users, USER, within=["ingested_at"]).selectExpr(
-        "user_id", "ingested_at", f"(max({version}) {by_load}).attributes AS known"
+    user_day = ["user_id", "load_day"]
+    version = f"struct({', '.join(version_order(USER))}, struct({', '.join(attributes)}) AS attributes) AS version"
+    loads = latest_versions(staged_users, USER, within=["ingested_at"])
+    loads = materialize(loads.selectExpr("user_id", "CAST(ingested_at AS date) AS load_day", "ingested_at", version))
+    days_before = "OVER (PARTITION BY user_id ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    winners = loads.groupBy(*user_day).agg(F.max("version").alias("winner"))
+    openings = winners.selectExpr(*user_day, f"max(winner) {days_before} AS opening")
+
+    in_day = "OVER (PARTITION BY user_id, load_day ORDER BY ingested_at)"
+    changes = (
+        loads.join(openings, user_day)
+        .withColumn("known", F.expr(f"greatest(opening, max(version) {in_day}).attributes"))
+        .withColumn("before", F.expr(f"coalesce(lag(known) {in_day}, opening.attributes)"))
+        .where("NOT known <=> before")
     )
-    changes = known.selectExpr("*", f"lag(known) {by_load} AS before").where("NOT known <=> before")
+    by_load = "OVER (PARTITION BY user_id ORDER BY ingested_at)"
     return changes.selectExpr(
         "user_id",
         f"row_number() {by_load} AS period_no",

@@ -36,6 +36,8 @@ from stakeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+EXAMPLES_PER_TASK = 250_000
+MIN_TRAINING_TASKS = 8
 SEED = 7
 REGULARISATION = 0.01
 
@@ -163,10 +165,10 @@ def examples(task: Task, users: DataFrame, profile: DataFrame, cutoffs: Collecti
 
 def train(warehouse: Warehouse, task: Task, training: DataFrame) -> str:
     """Fit a model and save it in a new folder, whose path is returned."""
-    if training.isEmpty():
+    if not (count := training.count()):
         raise ValueError(f"nobody is in the population of {task.name} at the training cut-offs")
     # A layout that depends on the examples alone makes seeded sampling, and so the model, repeatable.
-    tasks = warehouse.spark.sparkContext.defaultParallelism
+    tasks = max(MIN_TRAINING_TASKS, count // EXAMPLES_PER_TASK)
     arranged = training.repartition(tasks, "user_id").sortWithinPartitions("user_id", "as_of_date")
     path = f"{warehouse.root}/models/{task.name}/{uuid4().hex}"
     task.fit(arranged).save(path)

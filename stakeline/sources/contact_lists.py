@@ -13,7 +13,6 @@ from stakeline.sources.workbooks import IS_WORKBOOK, read_workbooks
 
 log = logging.getLogger(__name__)
 
-LOGGED_PROBLEMS = 20
 IS_TEXT_LIST = "right(lower(file_path), 4) IN ('.csv', '.txt', '.tsv')"
 
 
@@ -50,8 +49,6 @@ def readable(records: DataFrame) -> DataFrame:
 
 
 def warn_of_unreadable(records: DataFrame) -> None:
-    """Log how many files were unreadable, and the first few by name. ``records`` should be stored, as it is scanned."""
-    problems = records.where("problem IS NOT NULL").select("file_path", "problem")
-    if named := problems.orderBy("file_path").limit(LOGGED_PROBLEMS).collect():
-        total = len(named) if len(named) < LOGGED_PROBLEMS else problems.count()
-        log.warning("%d unreadable phone lists: %s", total, "; ".join(f"{path} ({problem})" for path, problem in named))
+    """Log every unreadable file by name. ``records`` should be stored, as it is scanned."""
+    for path, problem in records.where("problem IS NOT NULL").select("file_path", "problem").toLocalIterator():
+        log.warning("unreadable phone list %s: %s", path, problem)

@@ -7,7 +7,8 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_ROWS_PER_BATCH = 8192
 
 # Tasks get this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,14 +77,20 @@ def _sheet_rows(content: bytes) -> Iterator[dict]:
             yield {"row_no": row_no, **{f"cell_{name.lower()}": _cell_text(cells.get(name), shared) for name in "AB"}}
 
 
+def _as_batches(path: str, rows: Iterable[dict]) -> list[pa.RecordBatch]:
+    named = ({"file_path": path, **row} for row in rows)
+    return [pa.RecordBatch.from_pylist(list(some), _ROWS) for some in batched(named, _ROWS_PER_BATCH)]
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A workbook counts whole or not at all, so its rows wait in columnar form. A sheet has about a million at most."""
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             try:
-                rows = list(_sheet_rows(content.as_py()))
+                sheet = _as_batches(path, _sheet_rows(content.as_py()))
             except _DAMAGE as error:
-                rows = [{"problem": f"{type(error).__name__}: {error}"}]
-            yield pa.RecordBatch.from_pylist([{"file_path": path, **row} for row in rows], _ROWS)
+                sheet = _as_batches(path, [{"problem": f"{type(error).__name__}: {error}"}])
+            yield from sheet
 
 
 def read_workbooks(files: DataFrame) -> DataFrame:

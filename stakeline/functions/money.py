@@ -1,7 +1,8 @@
 """Exact money arithmetic.
 
 Floating-point sums depend on the order of their terms, which changes from run to run on a cluster and can flip a
-label that sits on a threshold. Amounts are therefore added as decimals and only shown as doubles.
+label that sits on a threshold. Amounts are therefore added as decimals and only shown as doubles. An amount of 1e32
+or more does not fit and adds nothing, like an unreadable one; ``reports.totals.unsummed_amounts`` counts both kinds.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from stakeline.functions.money import money_as_double
 from stakeline.operators import gates
 from stakeline.operators.profile import daily_profile, measured_columns
 from stakeline.queries.common import AS_OF, FIRST_LOAD, new_warehouse, open_mart
-from stakeline.reports import loads
+from stakeline.reports import loads, totals
 from stakeline.runtime import materialize, run_together
 from stakeline.sources.layouts import ACTIVITY_SOURCES, ORDER_SOURCES, USER
 from stakeline.sources.tables import PROFILE
@@ -27,6 +27,17 @@ def reconcile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(loads.reconcile_profile(facts, stored))
 
 
+def reconcile_platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and periods whose deposits or withdrawals disagree with the platform's totals, and so need a replay."""
+    mart = open_mart(spark, data_dir)
+    return money_as_double(totals.reconcile_platform_totals(mart.raw(USER), mart.facts(ORDER_SOURCES)))
+
+
+def unsummed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells of each amount column enter no sum, because they are unreadable or absurdly large."""
+    return totals.unsummed_amounts(open_mart(spark, data_dir).staged)
+
+
 def status_drift(spark: SparkSession, data_dir: str, first: date = FIRST_LOAD, last: date = AS_OF) -> DataFrame:
     """For each day: whether the overlapping exports brought status changes of recent orders."""
     mart = open_mart(spark, data_dir)

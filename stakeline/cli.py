@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from stakeline.clock import business_now, date_range, yesterday
 from stakeline.functions.dates import on_days
 from stakeline.operators.contacts import LOOKUP_MODES
+from stakeline.operators.export_windows import as_export_of, backfill_windows
 from stakeline.operators.overview import with_display_headers
 from stakeline.operators.runs import recent_runs
-from stakeline.parameters import Parameters
-from stakeline.plans import contacts, corrections, history, ingest, rebuild
+from stakeline.parameters import SHIPPED_THRESHOLDS, Parameters, read_thresholds
+from stakeline.plans import cold_storage, contacts, corrections, history, ingest, rebuild, schedule
 from stakeline.plans.archiving import NoExportsError, archive_exports
 from stakeline.plans.bulk_import import bulk_import
 from stakeline.plans.compaction import compact
 from stakeline.plans.daily import DailyOptions, run_daily
+from stakeline.plans.incremental import update_facts
 from stakeline.plans.mart import StoredMart
-from stakeline.plans.publish import GateOptions, PublicationRefused, publish
+from stakeline.plans.publish import DisplayTarget, GateOptions, PublicationRefused, publish, snapshot_history
 from stakeline.plans.run_log import refresh_run_ledger
-from stakeline.runtime import build_session
-from stakeline.sources.folders import as_exports, read_folder, watch_folder
+from stakeline.reports import states
+from stakeline.runtime import build_session, scratch
+from stakeline.sources.folders import HiddenFilesError, as_exports, read_folder, watch_folder
 from stakeline.sources.layouts import SOURCES, USER, Source, sources_named
-from stakeline.sources.tables import SCHEMAS, TableFolder
-from stakeline.sources.warehouse import KEEP_VERSIONS, MissingTableError, Warehouse
-from stakeline.streaming.batches import HALF_HOURLY
+from stakeline.sources.tables import CONTACTS, SCHEMAS, TableFolder
+from stakeline.sources.warehouse import KEEP_VERSIONS, KEEP_WORKING_VERSIONS, MissingTableError, Warehouse
 from stakeline.streaming.realtime import Schedule, refresh_from_exports
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,7 @@ Command = Callable[[Warehouse, Namespace], None]
 
 _EXPECTED_FAILURES = (
     NoExportsError,
+    HiddenFilesError,
     contacts.NoListsError,
     PublicationRefused,
     MissingTableError,
@@ -53,6 +56,13 @@ def _setting(text: str) -> tuple[str, float]:
     return key, float(value)
 
 
+def _thresholds(path: str) -> dict[str, float]:
+    try:
+        return read_thresholds(path)
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 _FLAG = {"action": "store_true"}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
@@ -60,6 +70,10 @@ _OPTIONS = {
     "table": {"help": "name of a warehouse table"},
     "dates": {**_DAY, "nargs": "+"},
     "settings": {"type": _setting, "nargs": "+", "metavar": "KEY=VALUE"},
+    "job": {"choices": schedule.MODES},
+    "day": _DAY,
+    "--at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "local time of the run; now by default"},
+    "--thresholds": {"type": _thresholds, "default": SHIPPED_THRESHOLDS, "metavar": "FILE", "help": "tuned parameters"},
     "--inbox": {"help": "folder with the day's CSV exports"},
     "--date": {**_DAY, "help": "business day, or last day of a range; yesterday by default"},
     "--start": {**_DAY, "help": "first day of a range; the last one by default"},
@@ -76,7 +90,7 @@ _OPTIONS = {
     "--with-contacts": {**_FLAG, "help": "publish the phone book too"},
     "--publish": {**_FLAG, "help": "publish the newest date if it passes the gates"},
     "--once": {**_FLAG, "help": "work through what has arrived, then stop"},
-    "--force-publish": {**_FLAG, "help": "publish after every batch, not only in even hours"},
+    "--force-publish": {**_FLAG, "help": "publish after every refresh, not only in even hours"},
     "--mode": {"choices": list(LOOKUP_MODES), "default": "daily", "help": "which exports to search"},
     "--include-masked": {**_FLAG, "help": "also look up the masked phones of login exports"},
     "--limit": {"type": int, "default": 0, "help": "look up only the first ids"},
@@ -105,7 +119,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 def _target(warehouse: Warehouse, args: Namespace) -> Warehouse:
     if not args.target:
         raise UsageError("publishing needs --target")
-    return Warehouse(warehouse.spark, args.target, keep_versions=args.keep_versions)
+    return (DisplayTarget if args.display_target else Warehouse)(warehouse.spark, args.target, args.keep_versions)
 
 
 def _gates(args: Namespace) -> GateOptions:
@@ -120,7 +134,7 @@ _GATE_OPTIONS = ("--date", "--sources", "--no-freshness-check", "--no-drift-chec
 _DAILY_OPTIONS = ("--inbox", "--skip-download", "--no-publish", "--incremental", "--require-core-sources")
 
 
-@_command("daily", *_GATE_OPTIONS, *_DAILY_OPTIONS, "--newest-only", "--no-phone-sync")
+@_command("daily", *_GATE_OPTIONS, *_DAILY_OPTIONS, "--newest-only", "--no-phone-sync", "--thresholds")
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Load a day's exports, label all users, check and publish."""
     if not (args.inbox or args.skip_download):
@@ -135,18 +149,31 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
         sync_phones=not args.no_phone_sync,
         publish_contacts=args.with_contacts,
         checks=_gates(args),
+        thresholds=args.thresholds,
     )
     files = None if args.skip_download else as_exports(read_folder(warehouse.spark, args.inbox), args.date)
     run_daily(warehouse, None if args.no_publish else _target(warehouse, args), files, args.date, options)
 
 
-@_command("realtime", "folder", "--once", "--force-publish")
+@_command("realtime", "folder", "--once", "--force-publish", "--sources", "--no-phone-sync")
 def _realtime(warehouse: Warehouse, args: Namespace) -> None:
     """Follow a folder of half-hourly slices and keep today's labels current."""
     target = _target(warehouse, args) if args.target or args.force_publish else None
-    schedule = Schedule(None if args.once else HALF_HOURLY, args.force_publish)
-    files = as_exports(watch_folder(warehouse.spark, args.folder))
-    refresh_from_exports(warehouse, target, files, schedule).awaitTermination()
+    choices = Schedule(
+        every=None if args.once else Schedule.every,
+        force_publish=args.force_publish,
+        sources=args.sources or SOURCES,
+        sync_phones=not args.no_phone_sync,
+    )
+    refresh_from_exports(warehouse, target, as_exports(watch_folder(warehouse.spark, args.folder)), choices)
+
+
+@_command("scheduled", "job", "folder", "--at", "--sources", "--force-publish", "--thresholds")
+def _scheduled(warehouse: Warehouse, args: Namespace) -> None:
+    """Take new rows from a folder of Parquet base tables and run the half-hourly, nightly or replay job."""
+    feed, now = TableFolder(warehouse.spark, args.folder), args.at or business_now()
+    choices = args.sources or SOURCES, args.force_publish, args.thresholds
+    schedule.run_scheduled(warehouse, _target(warehouse, args), feed, args.job, now, *choices)
 
 
 @_command("replay", "folder", "--date", "--days", "--sources")
@@ -171,7 +198,8 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     if args.inbox:
         files = as_exports(read_folder(warehouse.spark, args.inbox), args.date)
         archive_exports(warehouse, files.where(on_days("dt", days)), now, sources)
-    ingest.load_days(warehouse, days, now, sources).items.groupBy("source_name", "outcome").count().show()
+    with scratch(warehouse.spark) as keep:
+        ingest.load_days(warehouse, days, now, sources, keep).items.groupBy("source_name", "outcome").count().show()
 
 
 @_command("adopt", "folder")
@@ -181,16 +209,18 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     ingest.adopt_tables(warehouse, folder, [name for name in SCHEMAS if folder.has(name) and not warehouse.has(name)])
 
 
-@_command("user-backfill", "folder", "--date")
+@_command("user-backfill", "folder", "--start", "--date")
 def _user_backfill(warehouse: Warehouse, args: Namespace) -> None:
-    """Load a full re-export of users and rebuild the user tables."""
-    files = as_exports(read_folder(warehouse.spark, args.folder), args.date)
-    now = business_now()
-    load = ingest.load_days(warehouse, archive_exports(warehouse, files, now, [USER]), now, [USER])
-    if USER in load.increment.rows:
-        corrections.backfill_users(warehouse, load.increment.rows[USER], args.date).groupBy("outcome").count().show()
+    """Load a re-export of users and update their tables; with --start, the ledger records the registration range."""
+    files, now = as_exports(read_folder(warehouse.spark, args.folder), args.date), business_now()
+    if args.start:
+        files = as_export_of(files, *backfill_windows(args.start, args.date))
+    with scratch(warehouse.spark) as keep:
+        added = ingest.load_days(warehouse, archive_exports(warehouse, files, now, [USER]), now, [USER], keep).increment
+    if USER in added.rows:
+        corrections.backfill_users(warehouse, added.rows[USER], args.date).groupBy("outcome").count().show()
     else:
-        rebuild.rebuild_facts(warehouse, [USER])
+        update_facts(warehouse, [USER])
 
 
 @_command("rebuild", "--date")
@@ -227,7 +257,7 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
 
 @_command("set-thresholds", "settings")
 def _set_thresholds(warehouse: Warehouse, args: Namespace) -> None:
-    """Change label parameters until the next nightly run restores the shipped ones."""
+    """Change label parameters until the next nightly run sets its own; see daily --thresholds."""
     rebuild.set_thresholds(warehouse, business_now(), dict(args.settings))
 
 
@@ -242,8 +272,8 @@ def _sync_phones(warehouse: Warehouse, args: Namespace) -> None:
 def _import_contacts(warehouse: Warehouse, args: Namespace) -> None:
     """Import a folder of phone lists."""
     files = read_folder(warehouse.spark, args.folder)
-    done = contacts.import_contact_lists(warehouse, files, business_now(), not args.no_recursive)
-    done.report.orderBy("file_path").show(args.rows, truncate=False)
+    report = contacts.import_contact_lists(warehouse, files, business_now(), not args.no_recursive)
+    report.orderBy("file_path").show(args.rows, truncate=False)
 
 
 @_command("merge-legacy-contacts")
@@ -267,10 +297,37 @@ def _runs(warehouse: Warehouse, args: Namespace) -> None:
 @_command("show", "table", "--where", "--rows", "--display-headers")
 def _show(warehouse: Warehouse, args: Namespace) -> None:
     """Print rows of a table."""
-    rows = warehouse.read(args.table).where(args.where)
+    table = contacts.stored_contacts(warehouse) if args.table == CONTACTS else warehouse.read(args.table)
+    rows = table.where(args.where)
     (with_display_headers(rows) if args.display_headers else rows).show(args.rows, truncate=False)
 
 
+@_command("label-distribution", "--start", "--date", "--rows")
+def _label_distribution(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the users per label value on the stored snapshots of a range of days."""
+    counts = states.label_distribution(snapshot_history(warehouse, date_range(args.start or args.date, args.date)))
+    counts.orderBy("as_of_date", "label_name", "label_value").show(args.rows, truncate=False)
+
+
+@_command("state-changes", "day", "--date", "--rows")
+def _state_changes(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the users whose churn state differs between the stored snapshots of an earlier day and of --date."""
+    changes = states.state_changes(snapshot_history(warehouse, [args.day, args.date]), args.day, args.date)
+    changes.orderBy("user_id").show(args.rows, truncate=False)
+
+
+@_command("archive-raw", "day", "--sources")
+def _archive_raw(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the raw rows of load dates before a day that no fact needs to the cold archive."""
+    cold_storage.archive_raw_history(warehouse, args.day, args.sources or SOURCES)
+
+
+@_command("restore-raw", "day", "--sources")
+def _restore_raw(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring back the archived raw rows of the month that a day lies in."""
+    cold_storage.restore_month(warehouse, args.day, args.sources or SOURCES)
+
+
 @_command("compact")
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Merge the many small folders that frequent loads leave."""
@@ -289,7 +346,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
     parser.add_argument("--target", help="folder that versions are published to")
     parser.add_argument("--keep-versions", type=int, default=KEEP_VERSIONS, help="published versions to keep")
-    parser.add_argument("--small", action="store_true", help="do not partition tables by day")
+    parser.add_argument("--display-target", action="store_true", help="publish under Chinese headers from now on")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -300,13 +357,13 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if input was missing, a gate refused or another writer came first."""
+    """Run one command. The exit code is 1 if input was missing, a gate refused or other jobs kept interfering."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stakeline").setLevel(logging.INFO)
     try:
-        args.run(Warehouse(build_session(), args.warehouse, partition_days=not args.small), args)
+        args.run(Warehouse(build_session(), args.warehouse, KEEP_WORKING_VERSIONS), args)
     except UsageError as error:
         parser.error(str(error))
     except _EXPECTED_FAILURES as error:

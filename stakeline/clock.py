@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -15,6 +16,12 @@ def business_now() -> datetime:
     return datetime.now(BUSINESS_ZONE).replace(tzinfo=None)
 
 
+def clock_from(start: datetime) -> Clock:
+    """A clock that shows ``start`` now and runs on from there."""
+    began = time.monotonic()
+    return lambda: start + timedelta(seconds=time.monotonic() - began)
+
+
 def yesterday() -> date:
     """The last complete business day, which the nightly job works on by default."""
     return business_now().date() - timedelta(days=1)

@@ -19,6 +19,9 @@ _RECORD = rf'(?:(?<![^§\n])"{_INSIDE_QUOTES}"?|[^"\r\n]++|"|\r(?!\n))++'
 _CELL = rf'[§]((?:"{_INSIDE_QUOTES}"?)?+[^§]*+)'
 _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
+# One comma-separated record. Java and Python read this pattern alike.
+CSV_RECORD = _RECORD.replace("§", ",")
+
 
 def _pattern(template: str, delimiter: Column | str) -> Column:
     return F.replace(F.lit(template), F.lit("§"), F.lit(delimiter))
@@ -43,7 +46,7 @@ def split_records(text: Column, delimiter: Column | str = ",") -> Column:
 
 def first_record(text: Column) -> Column:
     """The first record of a comma-separated text; empty if it has none."""
-    return F.regexp_extract(text, _RECORD.replace("§", ","), 0)
+    return F.regexp_extract(text, CSV_RECORD, 0)
 
 
 def _unquote(cell: Column) -> Column:

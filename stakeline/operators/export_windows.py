@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.dates import time_literal
 from stakeline.functions.expressions import array_of, struct_of
 from stakeline.operators.codes import map_code
 from stakeline.runtime import union_all
@@ -103,6 +104,27 @@ def requested_window(variant: Column, dt: Column) -> dict[str, Column]:
     return {"window_start": F.date_sub(dt, days - 1).cast("timestamp_ntz"), "window_end": F.when(days > 0, last_second)}
 
 
+def with_export_window(files: DataFrame) -> DataFrame:
+    """Give delivered files the span they were exported for, unless they have a ``window_start`` and ``window_end``.
+
+    A slice covers the half hour up to the moment it was written. A backfill's range is known only to whoever asked.
+    """
+    variant, written = F.col("task_variant"), F.col("modified_at")
+    is_slice = F.substring_index(variant, "__", 1).endswith("_realtime")
+    of_slice = {"window_start": written - F.expr(f"INTERVAL {SLICE_MINUTES} MINUTES"), "window_end": written}
+    implied = {
+        name: F.when(is_slice, of_slice[name]).otherwise(of_whole_days)
+        for name, of_whole_days in requested_window(variant, F.col("dt")).items()
+    }
+    return files.withColumns({n: F.coalesce(n, value) if n in files.columns else value for n, value in implied.items()})
+
+
+def as_export_of(files: DataFrame, window: ExportWindow) -> DataFrame:
+    """Mark delivered files as the answer to one request."""
+    span = {"window_start": time_literal(window.start), "window_end": time_literal(window.end)}
+    return files.withColumns({"task_variant": F.lit(window.task_variant), **span})
+
+
 def extract_windows(facts: Mapping[Source, DataFrame], windows: Sequence[ExportWindow]) -> DataFrame:
     """One row per window and record in it, from a single pass over each source."""
 

@@ -94,6 +94,11 @@ def snapshot_rows(overview: DataFrame) -> DataFrame:
     return overview.where(REGISTERED).withColumn("loaded_at", F.current_timestamp())
 
 
+def with_plain_headers(overview: DataFrame) -> DataFrame:
+    """Undo :func:`with_display_headers`."""
+    return overview.withColumnsRenamed({header: name for name, header in (DISPLAY_HEADERS | LOAD_TIME_HEADER).items()})
+
+
 def with_display_headers(overview: DataFrame) -> DataFrame:
     """An overview or snapshot under its Chinese headers."""
     return overview.withColumnsRenamed(DISPLAY_HEADERS | LOAD_TIME_HEADER)

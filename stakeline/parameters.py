@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from pathlib import Path
 
-# The values that every nightly run writes into the threshold table.
+# The values that a nightly run writes into the threshold table unless it is given others.
 SHIPPED_THRESHOLDS = {
     "stable_b_gap_threshold": 2,
     "stable_r_gap_threshold": 5,
@@ -72,3 +74,16 @@ class Parameters:
 
 
 SHIPPED = Parameters.from_thresholds(SHIPPED_THRESHOLDS)
+
+
+def read_thresholds(path: str) -> dict[str, float]:
+    """The shipped thresholds with the changes in a file of ``key: value`` or ``key = value`` lines.
+
+    Comments after ``#`` and a heading ``thresholds:`` are passed over, so a flat YAML file will do.
+    """
+    lines = (line.partition("#")[0].strip() for line in Path(path).read_text(encoding="utf-8-sig").splitlines())
+    settings = (re.split(r"\s*[:=]\s*", line) for line in lines if line not in ("", "thresholds:"))
+    values = {key: float(value) for key, value in settings}
+    if unknown := sorted(values.keys() - SHIPPED_THRESHOLDS.keys()):
+        raise ValueError(f"{path} sets unknown thresholds: {', '.join(unknown)}")
+    return SHIPPED_THRESHOLDS | values

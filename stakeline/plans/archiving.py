@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stakeline.functions.dates import time_literal
-from stakeline.runtime import Keep, literal_table, scratch
+from stakeline.operators.export_windows import with_export_window
+from stakeline.runtime import Keep, distinct_days, literal_table, scratch
 from stakeline.sources.archive import store_files
 from stakeline.sources.exports import describe_exports
 from stakeline.sources.layouts import SOURCES, Source, names_of
 from stakeline.sources.warehouse import Warehouse
 
 MANIFESTS = "manifests"
-MANIFEST_PAGE_ITEMS = 20_000
 
 _ITEM_SCHEMA = """source_path string, dt date, source_name string, task_variant string, original_filename string,
-    filename string, archived_path string, file_hash string, row_count bigint, file_size bigint, lacks_date boolean"""
+    filename string, archived_path string, file_hash string, row_count bigint, file_size bigint, lacks_date boolean,
+    window_start timestamp_ntz, window_end timestamp_ntz"""
 
 
 class NoExportsError(RuntimeError):
@@ -30,7 +31,7 @@ class NoExportsError(RuntimeError):
 def archive_files(warehouse: Warehouse, files: DataFrame, keep: Keep, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Copy the exports among ``files`` to ``raw_files/dt=<date>/<source>/`` and return their manifest items."""
     items = describe_exports(files).where(F.col("source_name").isin(names_of(sources)))
-    return keep(store_files(items, warehouse.root))
+    return keep(with_export_window(store_files(items, warehouse.root)).select(*StructType.fromDDL(_ITEM_SCHEMA).names))
 
 
 def archive_exports(
@@ -38,21 +39,18 @@ def archive_exports(
 ) -> list[date]:
     """Archive a delivery and replace the JSON manifest of each of its load dates, which are returned.
 
-    A manifest is ``{dt, generated_at, items}``. One with very many items continues on further lines of that form.
+    A manifest is ``{dt, generated_at, items}``. It is one document, so a task holds a day's items, some 500 bytes each.
     """
     with scratch(warehouse.spark) as keep:
         items = archive_files(warehouse, files, keep, sources)
-        items_per_day = dict(items.groupBy("dt").count().collect())
-        if not items_per_day:
+        if not (days := sorted(distinct_days(items, "dt"))):
             raise NoExportsError(f"no file has the header of any of {names_of(sources)}")
-        pages = math.ceil(max(items_per_day.values()) / MANIFEST_PAGE_ITEMS)
         manifests = (
-            items.groupBy("dt", F.pmod(F.xxhash64("source_path"), pages))
+            items.groupBy("dt")
             .agg(F.sort_array(F.collect_list(F.struct(*items.columns))).alias("items"))
             .select("dt", time_literal(now).alias("generated_at"), "items", F.col("dt").alias("load_date"))
         )
-        days = sorted(items_per_day)
-        warehouse.replace_days(MANIFESTS, manifests, "load_date", days, always_partition=True, file_format="json")
+        warehouse.replace_days(MANIFESTS, manifests, "load_date", days, as_format="json")
     return days
 
 

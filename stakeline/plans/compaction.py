@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from stakeline.sources.warehouse import MAX_PLAIN_FOLDERS, Warehouse
+from functools import partial
 
+from stakeline.plans.contacts import fold_contact_updates
+from stakeline.plans.rebuild import is_current, note_current
+from stakeline.sources.layouts import SOURCES
+from stakeline.sources.warehouse import Warehouse
 
-def compact(warehouse: Warehouse, max_folders: int = MAX_PLAIN_FOLDERS) -> list[str]:
+MAX_FOLDERS = 8
+
+
+def _compact_table(warehouse: Warehouse, name: str, max_folders: int) -> bool:
+    current = [source for source in SOURCES if is_current(warehouse, source)]
+    day_column = warehouse.day_column(name)
+    if scattered := [day for day, folders in warehouse.day_folders(name).items() if len(folders) > max_folders]:
+        rows = warehouse.read(name, scattered).hint("rebalance", day_column)
+        warehouse.replace_days(name, rows, day_column, scattered)
+    elif day_column is None and warehouse.folder_count(name) > max_folders:
+        # Such tables are searched by their first column, and sorted files let a scan skip most of them.
+        rows = warehouse.read(name)
+        warehouse.replace(name, rows.orderBy(rows.columns[0]))
+    else:
+        return False
+    # The rows are the same as before, so facts that were up to date still are.
+    for source in current:
+        note_current(warehouse, source)
+    return True
+
+
+def compact(warehouse: Warehouse, max_folders: int = MAX_FOLDERS) -> list[str]:
     """Rewrite each day, or each unpartitioned table, that lies in more than ``max_folders``; return the tables."""
-    compacted = []
-    for name in warehouse.table_names():
-        day_column = warehouse.day_column(name)
-        scattered = [day for day, folders in warehouse.day_folders(name).items() if len(folders) > max_folders]
-        if len(warehouse.plain_folders(name)) > max_folders:
-            warehouse.replace(name, warehouse.read(name).hint("rebalance"), day_column)
-        elif scattered:
-            rows = warehouse.read(name, scattered).hint("rebalance", day_column)
-            warehouse.replace_days(name, rows, day_column, scattered, always_partition=True)
-        else:
-            continue
-        compacted.append(name)
-    return compacted
+    warehouse.commit(partial(fold_contact_updates, warehouse))
+    names = warehouse.table_names()
+    return [name for name in names if warehouse.commit(partial(_compact_table, warehouse, name, max_folders))]

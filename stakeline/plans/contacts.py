@@ -1,10 +1,15 @@
-"""Jobs that fill the phone book. Each commits the whole merged table or nothing."""
+"""Jobs that fill the phone book. Each commits all of its changes or none, and leaves no phone number in scratch space.
+
+Half-hourly lookups only append to a small table of updates, which :func:`stored_contacts` lays over the phone book and
+which every other job folds into it.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +17,19 @@ from pyspark.sql import functions as F
 from stakeline.operators import contacts
 from stakeline.operators.contacts import LEGACY_STORE, LIVE_STORE, phone_book
 from stakeline.operators.merge import upsert, with_outcome
-from stakeline.runtime import Keep, materialize, run_together
+from stakeline.operators.ranking import top_rows
+from stakeline.runtime import Keep, run_together, scratch
 from stakeline.sources.contact_lists import read_lists, readable, supported_lists, warn_of_unreadable
 from stakeline.sources.layouts import USER
-from stakeline.sources.tables import CONTACTS, LEDGER, PHONE_DIRECTORY
+from stakeline.sources.tables import CONTACTS, LEDGER, PHONE_DIRECTORY, Tables
 from stakeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 IMPORT_REPORT = "contact_import_report"
+UPDATES = "contact_updates"
+# The ids that the last job wrote, and whether it inserted or updated each.
+OUTCOMES = "contact_outcomes"
 
 
 class NoListsError(RuntimeError):
@@ -29,41 +38,57 @@ class NoListsError(RuntimeError):
 
 @dataclass(frozen=True)
 class PhoneSync:
-    """How many ids a sync asked for, got a usable phone for, wrote and skipped. A dry run has no ``changes``."""
+    """How many ids a sync asked for, got a usable phone for, wrote and skipped."""
 
     requested: int
     returned: int = 0
     upserted: int = 0
     skipped: int = 0
-    changes: DataFrame | None = None
 
 
-@dataclass(frozen=True)
-class ContactImport:
-    """The phone book rows that an import wrote, and its counts per file."""
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    live = upsert(phone_book(stored), changes, "user_id").withColumn("store_name", F.lit(LIVE_STORE))
+    return stored.where(F.col("store_name") != LIVE_STORE).unionByName(live)
 
-    changes: DataFrame
-    report: DataFrame
 
+def stored_contacts(tables: Tables) -> DataFrame:
+    """The contact table with the updates that have not been folded into it yet."""
+    if not tables.has(UPDATES):
+        return tables.read(CONTACTS)
+    return _with_changes(tables.read(CONTACTS), top_rows(tables.read(UPDATES), ["user_id"], [F.desc("version")]))
 
-def _store(warehouse: Warehouse, changes: DataFrame, retire_legacy: bool = False) -> None:
-    stored = warehouse.read(CONTACTS)
-    rewritten = [LIVE_STORE, LEGACY_STORE] if retire_legacy else [LIVE_STORE]
-    live = upsert(phone_book(stored), changes, "user_id").withColumn("store_name", F.lit(LIVE_STORE))
-    warehouse.replace(CONTACTS, stored.where(~F.col("store_name").isin(rewritten)).unionByName(live))
+
+def _rewrite(warehouse: Warehouse, rows: DataFrame) -> None:
+    with warehouse.transaction():
+        warehouse.replace(CONTACTS, rows)
+        warehouse.drop(UPDATES)
+
+
+def fold_contact_updates(warehouse: Warehouse) -> None:
+    if warehouse.has(UPDATES):
+        _rewrite(warehouse, stored_contacts(warehouse))
 
 
-def phone_book_after(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """The stored phone book, with what ``changes`` did to each row as its ``outcome``."""
-    return with_outcome(phone_book(warehouse.read(CONTACTS)), changes, "user_id")
+def _store(warehouse: Warehouse, stored: DataFrame, changes: DataFrame) -> None:
+    outcomes = partial(warehouse.replace, OUTCOMES, changes.select("user_id", "outcome"))
+    with warehouse.transaction():
+        run_together(warehouse.spark, [partial(_rewrite, warehouse, _with_changes(stored, changes)), outcomes])
+
 
+def phone_book_after(warehouse: Warehouse, changes: DataFrame | None = None) -> DataFrame:
+    """The stored phone book, with what ``changes``, by default the last job's, did to each row as its ``outcome``."""
+    return with_outcome(phone_book(stored_contacts(warehouse)), changes or warehouse.read(OUTCOMES), "user_id")
 
-def look_up_phones(warehouse: Warehouse, ids: DataFrame, now: datetime, keep: Keep = materialize) -> DataFrame:
-    """Upsert the directory's answers for ``ids`` and return the changed rows."""
+
+def look_up_phones(warehouse: Warehouse, ids: DataFrame, now: datetime, keep: Keep, as_update: bool) -> DataFrame:
+    """Upsert the directory's answers for ``ids``, or append them ``as_update``, and return the changed rows."""
     found = contacts.directory_answers(warehouse.read(PHONE_DIRECTORY)).join(ids, "user_id", "left_semi")
-    changes = keep(contacts.contact_changes(phone_book(warehouse.read(CONTACTS)), found, now))
-    if not changes.isEmpty():
-        _store(warehouse, changes)
+    stored = stored_contacts(warehouse)
+    changes = keep(contacts.contact_changes(phone_book(stored).join(ids, "user_id", "left_semi"), found, now))
+    if not as_update:
+        _store(warehouse, stored, changes)
+    elif not changes.isEmpty():
+        warehouse.append(UPDATES, changes.withColumn("version", F.lit(warehouse.version)))
     return changes
 
 
@@ -77,15 +102,19 @@ def sync_missing_phones(
     dry_run: bool = False,
 ) -> PhoneSync:
     """Look up the users whom a load date's exports show without a usable phone, known to the phone book or not."""
-    raw_users, ledger = warehouse.read(USER.raw_table, [dt]), warehouse.read(LEDGER)
-    ids = contacts.missing_phone_ids(raw_users, ledger, dt, mode, include_masked, limit)
-    if dry_run:
-        sync = PhoneSync(requested=ids.count())
-    else:
-        ids = materialize(ids)
-        changes = look_up_phones(warehouse, ids, now)
+
+    def look_up(keep: Keep) -> PhoneSync:
+        raw_users, ledger = warehouse.read(USER.raw_table, [dt]), warehouse.read(LEDGER)
+        ids = contacts.missing_phone_ids(raw_users, ledger, dt, mode, include_masked, limit)
+        if dry_run:
+            return PhoneSync(requested=ids.count())
+        ids = keep(ids)
+        changes = look_up_phones(warehouse, ids, now, keep, as_update=mode == "realtime")
         requested, returned = run_together(warehouse.spark, [ids.count, changes.count])
-        sync = PhoneSync(requested, returned, returned, requested - returned, changes)
+        return PhoneSync(requested, returned, returned, requested - returned)
+
+    with scratch(warehouse.spark) as keep:
+        sync = warehouse.commit(partial(look_up, keep))
     counts = sync.requested, sync.returned, sync.upserted, sync.skipped
     log.info("phone sync for %s: %d requested, %d returned, %d upserted, %d skipped", dt, *counts)
     return sync
@@ -101,37 +130,36 @@ def _import_report(lists: DataFrame, records: DataFrame, cleaned: DataFrame) ->
     return lists.select("file_path").join(counts, "file_path", "left").fillna(0).join(problems, "file_path", "left")
 
 
-def import_contact_lists(
-    warehouse: Warehouse, files: DataFrame, now: datetime, recursive: bool = True
-) -> ContactImport:
-    """Import text and workbook lists, later paths winning, and store a report per file next to the phone book.
+def import_contact_lists(warehouse: Warehouse, files: DataFrame, now: datetime, recursive: bool = True) -> DataFrame:
+    """Import text and workbook lists, later paths winning, and store and return a report per file.
 
     Paths are relative to the imported folder; without ``recursive`` those in subfolders are left out.
     """
     lists = supported_lists(files if recursive else files.where("NOT contains(file_path, '/')"))
     if lists.isEmpty():
         raise NoListsError("no .csv, .txt, .tsv or .xlsx file to import")
-    records = materialize(read_lists(lists))
-    cleaned = contacts.clean_records(readable(records))
 
-    def merge() -> DataFrame:
-        book = phone_book(warehouse.read(CONTACTS))
-        changes = materialize(contacts.contact_changes(book, contacts.imported_contacts(cleaned), now))
-        _store(warehouse, changes)
-        return changes
+    def merge() -> None:
+        stored = stored_contacts(warehouse)
+        changes = contacts.contact_changes(phone_book(stored), contacts.imported_contacts(cleaned), now)
+        _store(warehouse, stored, keep(changes))
 
-    def report() -> DataFrame:
-        per_file = warehouse.replace(IMPORT_REPORT, _import_report(lists, records, cleaned))
-        warn_of_unreadable(per_file)
-        return per_file
+    with scratch(warehouse.spark) as keep:
+        records = keep(read_lists(lists))
+        cleaned = contacts.clean_records(readable(records))
+        report = partial(warehouse.replace, IMPORT_REPORT, _import_report(lists, records, cleaned))
+        warehouse.commit(partial(run_together, warehouse.spark, [merge, report]))
+    warn_of_unreadable(warehouse.read(IMPORT_REPORT))
+    return warehouse.read(IMPORT_REPORT)
 
-    with warehouse.transaction():
-        return ContactImport(*run_together(warehouse.spark, [merge, report]))
 
+def merge_legacy_contacts(warehouse: Warehouse, now: datetime) -> None:
+    """Fold the legacy store into the live one, which leaves no legacy rows."""
 
-def merge_legacy_contacts(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Fold the legacy store into the live one, which leaves no legacy rows, and return the changed rows."""
-    stored = warehouse.read(CONTACTS)
-    changes = materialize(contacts.legacy_changes(phone_book(stored), phone_book(stored, LEGACY_STORE), now))
-    _store(warehouse, changes, retire_legacy=True)
-    return changes
+    def merge(keep: Keep) -> None:
+        stored = stored_contacts(warehouse)
+        changes = keep(contacts.legacy_changes(phone_book(stored), phone_book(stored, LEGACY_STORE), now))
+        _store(warehouse, stored.where(F.col("store_name") != LEGACY_STORE), changes)
+
+    with scratch(warehouse.spark) as keep:
+        warehouse.commit(partial(merge, keep))

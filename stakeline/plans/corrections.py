@@ -14,10 +14,12 @@ from stakeline.clock import date_range
 from stakeline.functions.dates import on_days
 from stakeline.operators.gates import check_login_freshness
 from stakeline.plans.archiving import archive_exports
+from stakeline.plans.incremental import update_facts, update_mart
 from stakeline.plans.ingest import append_delivery, load_days
+from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import ERROR_CHECKS, publish
-from stakeline.plans.rebuild import rebuild_facts, rebuild_mart, relabel, stored_parameters
-from stakeline.runtime import run_together
+from stakeline.plans.rebuild import relabel, stored_parameters
+from stakeline.runtime import run_together, scratch
 from stakeline.sources.layouts import RECHARGE, USER, WITHDRAW, Source
 from stakeline.sources.warehouse import Warehouse
 
@@ -33,9 +35,12 @@ def replay_days(end: date, days: int = REPLAY_DAYS) -> list[date]:
 
 
 def republish(warehouse: Warehouse, target: Warehouse, as_of: date) -> None:
-    """Rebuild once from corrected raw tables and publish. The history keeps what was known then, so no snapshot."""
-    rebuild_mart(warehouse)
-    relabel(warehouse, as_of, stored_parameters(warehouse), snapshot=False)
+    """Bring the derived tables in line with corrected raw tables, once, and publish.
+
+    Only the corrected sources and days are read. The history keeps what was known then, so no snapshot is written.
+    """
+    warehouse.commit(partial(update_mart, warehouse))
+    warehouse.commit(lambda: relabel(warehouse, as_of, stored_parameters(warehouse), snapshot=False))
     publish(warehouse, target, as_of, ERROR_CHECKS)
 
 
@@ -50,7 +55,8 @@ def replay_exports(
 ) -> None:
     """Load the re-exported CSV files of the ``days`` load dates up to ``end``, then :func:`republish`."""
     load_dates = archive_exports(warehouse, files.where(on_days("dt", replay_days(end, days))), now, sources)
-    load_days(warehouse, load_dates, now, sources)
+    with scratch(warehouse.spark) as keep:
+        load_days(warehouse, load_dates, now, sources, keep)
     republish(warehouse, target, end)
 
 
@@ -65,29 +71,27 @@ def replay_rows(
     """Like :func:`replay_exports` for a delivery that is already raw rows, with their own row ids and lineage."""
     load_dates = replay_days(end, days)
     delivered = [source for source in sources if source in delivery]
-    with warehouse.transaction():
-        run_together(
-            warehouse.spark,
-            [partial(append_delivery, warehouse, source, delivery[source], load_dates) for source in delivered],
-        )
+    appends = [partial(append_delivery, warehouse, source, delivery[source], load_dates) for source in delivered]
+    warehouse.commit(partial(run_together, warehouse.spark, appends))
     republish(warehouse, target, end)
 
 
 def backfill_users(warehouse: Warehouse, delivery: DataFrame, run_date: date) -> DataFrame:
-    """Add re-exported raw user rows, rebuild the user tables and return the users with the delivery's ``outcome``.
+    """Add re-exported raw user rows, update the user tables and return the users with the delivery's ``outcome``.
 
     A user is ``untouched`` without a delivered row, ``added`` without any other row, ``replaced`` if a delivered
     version is now the current one, and ``kept`` otherwise.
     """
-    append_delivery(warehouse, USER, delivery)
-    rebuild_facts(warehouse, [USER])
+    warehouse.commit(partial(append_delivery, warehouse, USER, delivery))
+    warehouse.commit(partial(update_facts, warehouse, [USER]))
     users = warehouse.read(USER.fact_table)
     freshness = check_login_freshness(users, [run_date]).first()
     log.log(logging.INFO if freshness.passed else logging.WARNING, "newest login is %s days old", freshness.observed)
 
     delivered = delivery.selectExpr("row_id", "true AS delivered")
     origins = (
-        warehouse.read(USER.staged_table)
+        StoredMart(warehouse)
+        .staged(USER)
         .join(delivered, "row_id", "left")
         .groupBy("user_id")
         .agg(F.count("delivered").alias("delivered_versions"), F.count("*").alias("versions"))

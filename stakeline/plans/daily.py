@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now
 from stakeline.functions.dates import day_literal
-from stakeline.operators.export_windows import requested_window
+from stakeline.parameters import SHIPPED_THRESHOLDS, Parameters
 from stakeline.plans.archiving import NoExportsError, archive_exports, read_manifests
 from stakeline.plans.contacts import sync_missing_phones
-from stakeline.plans.incremental import load_and_merge
+from stakeline.plans.incremental import index_orders, update_mart
 from stakeline.plans.ingest import load_items
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import ALL_CHECKS, GateOptions, enforce_gates, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, set_thresholds
 from stakeline.plans.run_log import Progress, recorded_run
+from stakeline.plans.summary import SUMMARY, summarise_history
 from stakeline.reports.loads import OPTIONAL_SOURCES, load_summary
-from stakeline.runtime import run_together
+from stakeline.runtime import run_together, scratch
 from stakeline.sources.exports import newest_exports
-from stakeline.sources.layouts import SOURCES, Source, names_of
-from stakeline.sources.tables import OVERVIEW
+from stakeline.sources.layouts import ORDER_SOURCES, SOURCES, Source, names_of
+from stakeline.sources.tables import OVERVIEW, PROFILE
 from stakeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ class DailyOptions:
     - ``newest_only`` takes just the most recently changed file of each source.
     - ``incremental`` merges the new rows into the stored facts instead of rebuilding all history.
     - ``require_core_sources`` fails the run if a selected source other than bonus delivered nothing.
+    - ``thresholds`` replace the shipped label parameters of the same keys, in this run and in the threshold table.
     """
 
     sources: tuple[Source, ...] = SOURCES
@@ -52,6 +54,7 @@ class DailyOptions:
     sync_phones: bool = True
     publish_contacts: bool = False
     checks: GateOptions = ALL_CHECKS
+    thresholds: Mapping[str, float] = field(default_factory=dict)
 
     def gates(self) -> GateOptions:
         selected = replace(self.checks, sources=self.sources)
@@ -59,13 +62,15 @@ class DailyOptions:
 
     def describe(self) -> dict:
         flags = {name: value for name, value in vars(self).items() if isinstance(value, bool)}
-        return {"sources": names_of(self.sources), **flags}
+        return {"sources": names_of(self.sources), "thresholds": dict(self.thresholds), **flags}
 
 
 def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
     """Which kinds of export came and what they cover, for the run's finish event."""
-    windowed = items.withColumns(requested_window(F.col("task_variant"), F.col("dt")))
-    kinds = sorted(windowed.groupBy("source_name", "task_variant", "window_start", "window_end").count().collect())
+    kinds = items.groupBy("source_name", "task_variant").agg(
+        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"), F.expr("count(*) AS files")
+    )
+    kinds = sorted(kinds.collect())
     delivered = sorted({kind.source_name for kind in kinds})
     return {
         "source_success": delivered,
@@ -86,6 +91,8 @@ def _take_delivery(
         archive_exports(warehouse, newest_exports(delivery) if options.newest_only else delivery, now, options.sources)
     items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
     run.details = _delivery_status(items, options)
+    if not run.details["source_success"]:
+        raise NoExportsError(f"the manifest of {dt} lists no export of {names_of(options.sources)}")
     missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))
     if missing and options.require_core_sources:
         raise NoExportsError(f"no export of {sorted(missing)} for {dt}")
@@ -97,6 +104,45 @@ def _summarise(warehouse: Warehouse, dt: date, run: Progress) -> None:
     run.message = " ".join(f"{name}={value}" for name, value in summary.asDict().items())
 
 
+def _prepare_refreshes(warehouse: Warehouse, dt: date, parameters: Parameters) -> None:
+    """Renew what spares the half-hourly job a pass over history, so that its first run after a rebuild is quick too."""
+    indexes = [partial(index_orders, warehouse, source) for source in ORDER_SOURCES]
+    run_together(warehouse.spark, [*indexes, partial(summarise_history, warehouse, dt, parameters)])
+
+
+def complete_night(
+    warehouse: Warehouse,
+    target: Warehouse | None,
+    load: Callable[[], object],
+    dt: date,
+    now: datetime,
+    options: DailyOptions,
+    run: Progress,
+) -> None:
+    """The nightly steps from ``load``, which appends to the raw tables, to publication if there is a ``target``."""
+    thresholds = SHIPPED_THRESHOLDS | dict(options.thresholds)
+    parameters = Parameters.from_thresholds(thresholds)
+    run.commit(warehouse, load=load, thresholds=partial(set_thresholds, warehouse, now, thresholds))
+    run.commit(
+        warehouse,
+        rebuild=partial(update_mart if options.incremental and warehouse.has(PROFILE) else rebuild_mart, warehouse),
+        sync_phones=partial(sync_missing_phones, warehouse, dt, now) if options.sync_phones else None,
+    )
+    run.commit(
+        warehouse,
+        label=partial(relabel, warehouse, dt, parameters),
+        prepare_refreshes=partial(_prepare_refreshes, warehouse, dt, parameters) if warehouse.has(SUMMARY) else None,
+    )
+    # From here on the job stays on the version that it has just written, whatever other jobs commit.
+    reviews = [run.step("summarise")(partial(_summarise, warehouse, dt, run))]
+    if target is not None:
+        reviews.append(run.step("check")(partial(enforce_gates, warehouse, dt, options.gates())))
+    run_together(warehouse.spark, reviews)
+    if target is not None:
+        with run.step("publish"):
+            write_version(warehouse, target, warehouse.read(OVERVIEW), options.publish_contacts)
+
+
 def run_daily(
     warehouse: Warehouse,
     target: Warehouse | None,
@@ -108,32 +154,14 @@ def run_daily(
     """Load the ``files`` meant for ``dt``, label every user as of that day and publish to ``target``.
 
     Returns the published overview, or the stored one if nothing is to be published. Each stage commits on its own and
-    may be repeated, so after a stop the job is simply started again. A failure is logged with its step and raised.
+    may be repeated, so after a stop the job is simply started again. A failure, such as a day without any export, is
+    logged with its step and raised.
     """
-    publishing = target is not None and not options.no_publish
-    wanted = {"rebuild": not options.incremental, "sync_phones": options.sync_phones, "check": publishing}
-    now = clock()
-    with recorded_run(warehouse, [dt], "daily", options.describe(), clock) as run:
-
-        def stage(**steps: Callable[[], object]) -> None:
-            chosen = [run.step(name)(work) for name, work in steps.items() if wanted.get(name, True)]
-            with warehouse.transaction():
-                run_together(warehouse.spark, chosen)
-
+    target, now = None if options.no_publish else target, clock()
+    with recorded_run(warehouse, [dt], "daily", options.describe(), clock) as run, scratch(warehouse.spark) as keep:
         with run.step("archive"):
             items = _take_delivery(warehouse, files, dt, options, now, run)
-        stage(
-            load=partial(load_and_merge if options.incremental else load_items, warehouse, items, now),
-            thresholds=partial(set_thresholds, warehouse, now),
-        )
-        stage(rebuild=partial(rebuild_mart, warehouse), sync_phones=partial(sync_missing_phones, warehouse, dt, now))
-        stage(label=partial(relabel, warehouse, dt))
-        stage(
-            check=partial(enforce_gates, warehouse, dt, options.gates()),
-            summarise=partial(_summarise, warehouse, dt, run),
-        )
-        if publishing:
-            with run.step("publish"):
-                write_version(warehouse, target, warehouse.read(OVERVIEW), options.publish_contacts)
+        complete_night(warehouse, target, partial(load_items, warehouse, items, now, keep), dt, now, options, run)
+        overview = (target or warehouse).read(OVERVIEW)
     log.info("nightly run done: %s", run.message)
-    return (target if publishing else warehouse).read(OVERVIEW)
+    return overview

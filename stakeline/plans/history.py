@@ -34,7 +34,8 @@ def _passes(days: Sequence[date]) -> Iterator[Sequence[date]]:
 
 def bootstrap(warehouse: Warehouse, files: DataFrame, now: datetime) -> DataFrame:
     """Load a history pack, each file under its own date, and return the daily profile. Nobody is labelled yet."""
-    load_days(warehouse, archive_exports(warehouse, files, now), now)
+    with scratch(warehouse.spark) as keep:
+        load_days(warehouse, archive_exports(warehouse, files, now), now, keep=keep)
     rebuild_mart(warehouse)
     return warehouse.read(PROFILE)
 
@@ -70,10 +71,9 @@ def _complete_days(
         refused = [check.run_date for check in checks if check.severity == ERROR and not check.passed]
 
         if sound := [day for day in days if day < min(refused, default=date.max)]:
-            with run.step("label"), warehouse.transaction():
-                history = partial(write_snapshots, warehouse, overviews, sound)
-                live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False)
-                run_together(warehouse.spark, [history, live])
+            history = partial(write_snapshots, warehouse, overviews, sound)
+            live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False)
+            run.commit(warehouse, label=live, snapshot=history)
             with run.step("publish"):
                 write_version(warehouse, target, warehouse.read(OVERVIEW))
             run.completed.update(sound)
@@ -88,19 +88,21 @@ def catch_up(
     through: date,
     options: GateOptions = ALL_CHECKS,
     clock: Clock = business_now,
+    nightly_only: bool = False,
 ) -> list[date]:
     """Complete every day after the last successful run, up to ``through``, and return those days.
 
     Exports that were archived for those days but never loaded are loaded, and facts are rebuilt once. If a day fails
-    its gates, it and all later days stay pending.
+    its gates, it and all later days stay pending. With ``nightly_only``, a refresh or replay completes no day.
     """
-    pending = sorted(day for (day,) in pending_dates(refresh_run_ledger(warehouse), through).collect())
+    runs = refresh_run_ledger(warehouse).where("run_mode = 'daily'" if nightly_only else "true")
+    pending = sorted(day for (day,) in pending_dates(runs, through).collect())
     for days in _passes(pending):
         with recorded_run(warehouse, days, "daily", {"catch_up_through": through}, clock) as run:
             if days[0] == pending[0]:
                 if warehouse.has(MANIFESTS):
-                    with run.step("load"):
-                        load_days(warehouse, pending, clock())
+                    with run.step("load"), scratch(warehouse.spark) as keep:
+                        load_days(warehouse, pending, clock(), keep=keep)
                 with run.step("rebuild"):
                     rebuild_mart(warehouse)
             _complete_days(warehouse, target, days, options, run)

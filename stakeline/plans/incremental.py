@@ -1,12 +1,13 @@
 """Merge new raw rows into the stored facts and profile, rewriting only the business days that they touch.
 
-Every merge is idempotent and indifferent to order, so the tables always equal a full rebuild over the rows so far.
+Rows always reach the raw tables first, and each fact table remembers how much of its raw table it has seen. Every merge
+is idempotent and indifferent to order, so the tables equal a full rebuild, and a rebuild loses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,78 +17,103 @@ from stakeline.functions.dates import on_days
 from stakeline.operators.facts import current_facts, facts_from_raw, identified, merged_facts
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
-from stakeline.plans.ingest import FACTS_BEHIND, FILE_KEY, Increment, Load, append_delivery, append_ledger, load_items
-from stakeline.plans.rebuild import rebuild_mart, rebuild_profile
-from stakeline.runtime import Keep, distinct_days, materialize, run_together, scratch
-from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, USER, Source
-from stakeline.sources.tables import LEDGER, PROFILE, empty_table
+from stakeline.plans.ingest import Increment, append_increment
+from stakeline.plans.rebuild import built_from, is_current, note_current, rebuild_profile, rebuild_source
+from stakeline.runtime import distinct_days, run_together, scratch
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, ORDER_SOURCES, SOURCES, USER, Source
+from stakeline.sources.tables import LEDGER, PROFILE
 from stakeline.sources.warehouse import Warehouse
 
 TouchedDays = set[date | None]
 
 
-def merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Merge account versions. Logins touch users of every registration day, so the table is written whole."""
+def _merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Logins touch users of every registration day, so the table is written whole."""
     with scratch(warehouse.spark) as keep:
-        users = facts_from_raw(raw, USER)
-        if warehouse.has(USER.fact_table):
-            users = merged_facts(warehouse.read(USER.fact_table), keep(users), USER)
-        warehouse.replace(USER.fact_table, users)
+        incoming = keep(facts_from_raw(raw, USER))
+        warehouse.replace(USER.fact_table, merged_facts(warehouse.read(USER.fact_table), incoming, USER))
 
 
-def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> TouchedDays:
+def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> None:
     """A bet's day is part of its key, so its other versions can only be on that day."""
     incoming = identified(stage(raw, BET), BET)
     days = distinct_days(incoming, "biz_date")
     merged = current_facts(warehouse.read(BET.fact_table, days).unionByName(incoming), BET)
     warehouse.replace_days(BET.fact_table, merged, "biz_date", days)
-    return days
 
 
-def _merge_orders(warehouse: Warehouse, source: Source, raw: DataFrame) -> TouchedDays:
-    """A new version may move its order to another day, so the day of the old one is looked up as well."""
-    with scratch(warehouse.spark) as keep:
-        # Once they are stored, Spark knows the versions' size and broadcasts them if they are few.
-        incoming = keep(facts_from_raw(raw, source))
-        challenged = warehouse.read(source.fact_table).join(incoming, source.record_id, "left_semi")
-        days = distinct_days(incoming.unionByName(challenged), "biz_date")
-        merged = merged_facts(warehouse.read(source.fact_table, days), incoming, source)
-        warehouse.replace_days(source.fact_table, merged, "biz_date", days)
-    return days
-
-
-def merge_records(warehouse: Warehouse, source: Source, raw: DataFrame) -> TouchedDays:
-    """Merge versions of bets or orders and return the business days that were rewritten."""
-    if not warehouse.has(source.fact_table):
-        return distinct_days(warehouse.replace(source.fact_table, facts_from_raw(raw, source), "biz_date"), "biz_date")
-    return _merge_bets(warehouse, raw) if source == BET else _merge_orders(warehouse, source, raw)
+def index_orders(warehouse: Warehouse, source: Source) -> str:
+    """The name of a narrow table, sorted by id, of every day on which each order has been.
 
+    Merges add to it; it is made anew if anything else has written the facts.
+    """
+    index, key = f"days_of_{source.fact_table}", source.record_id
+    if warehouse.notes.get(index) != warehouse.mark(source.fact_table):
+        with warehouse.transaction():
+            warehouse.replace(index, warehouse.read(source.fact_table).select(key, "biz_date").orderBy(key))
+            warehouse.notes[index] = warehouse.mark(source.fact_table)
+    return index
 
-def merge_bonus(warehouse: Warehouse, increment: Increment) -> TouchedDays:
-    """Take in bonus rows and ledger entries in either order and return the business days that were rewritten.
 
-    All rows are kept, as a later entry may make their file the one that counts. The claims of each affected load date
-    are then chosen afresh, which withdraws those of a displaced file.
-    """
-    spark, table = warehouse.spark, BONUS.fact_table
-    raw = increment.rows.get(BONUS) or empty_table(spark, BONUS.raw_table)
-    entries = (increment.ledger or empty_table(spark, LEDGER)).where(F.col("source_name") == BONUS.name)
-    load_dates = distinct_days(raw.select("dt").union(entries.select("dt")), "dt")
-    if not load_dates and warehouse.has(table):
+def _merge_orders(warehouse: Warehouse, source: Source, raw: DataFrame) -> None:
+    """A new version may move its order to another day, so the old day is looked up, in the ids' range of the index."""
+    facts, index, key = source.fact_table, index_orders(warehouse, source), source.record_id
+    with scratch(warehouse.spark) as keep:
+        # Once they are stored, Spark knows the versions' size and broadcasts them if they are few.
+        incoming = keep(facts_from_raw(raw, source))
+        in_range = F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first())
+        places = incoming.select(key, "biz_date")
+        days = distinct_days(places.union(warehouse.read(index).where(in_range).join(places, key, "semi")), "biz_date")
+        merged = merged_facts(warehouse.read(facts, days), incoming, source)
+        writes = [
+            partial(warehouse.replace_days, facts, merged, "biz_date", days),
+            partial(warehouse.append, index, places.sortWithinPartitions(key)),
+        ]
+        run_together(warehouse.spark, writes)
+    warehouse.notes[index] = warehouse.mark(facts)
+
+
+def _merge_bonus(warehouse: Warehouse, raw: DataFrame, ledger_entries: DataFrame) -> None:
+    """Choose the claims of each load date with new rows or entries afresh, which withdraws those of a displaced file."""
+    entries = ledger_entries.where(F.col("source_name") == BONUS.name)
+    if load_dates := distinct_days(raw.select("dt").union(entries.select("dt")), "dt"):
+        candidates = warehouse.read(BONUS.raw_table, load_dates)
+        days = distinct_days(stage(candidates, BONUS), "biz_date")
+        unaffected = warehouse.read(BONUS.fact_table, days).where(~on_days("dt", load_dates))
+        claims = stage_bonus(candidates, warehouse.read(LEDGER).where(on_days("dt", load_dates)))
+        warehouse.replace_days(BONUS.fact_table, claims.unionByName(unaffected), "biz_date", days)
+
+
+def _merge(warehouse: Warehouse, source: Source, arrived: Mapping[str, DataFrame]) -> None:
+    raw = arrived[source.raw_table]
+    if source == USER:
+        _merge_users(warehouse, raw)
+    elif source == BET:
+        _merge_bets(warehouse, raw)
+    elif source == BONUS:
+        _merge_bonus(warehouse, raw, arrived[LEDGER])
+    else:
+        _merge_orders(warehouse, source, raw)
+    if warehouse.has(source.staged_table):
+        warehouse.append(source.staged_table, stage(raw, source), "dt")
+    note_current(warehouse, source)
+
+
+def _update_source(warehouse: Warehouse, source: Source) -> TouchedDays:
+    """Merge what was appended to a source's base tables; rebuild it if they changed otherwise or it was never built."""
+    if is_current(warehouse, source):
         return set()
-
-    with warehouse.transaction():
-        if not increment.is_stored:
-            keep_rows = partial(append_delivery, warehouse, BONUS, raw.dropDuplicates(["row_id"]), load_dates)
-            run_together(spark, [keep_rows, partial(append_ledger, warehouse, entries.dropDuplicates(FILE_KEY))])
-        claims = stage_bonus(warehouse.read(BONUS.raw_table, load_dates), warehouse.read(LEDGER))
-        if not warehouse.has(table):
-            return distinct_days(warehouse.replace(table, claims, "biz_date"), "biz_date")
-        reloaded = on_days("dt", load_dates)
-        days = distinct_days(claims.unionByName(warehouse.read(table).where(reloaded)), "biz_date")
-        unaffected = warehouse.read(table, days).where(~reloaded)
-        warehouse.replace_days(table, claims.unionByName(unaffected), "biz_date", days)
-    return days
+    before = warehouse.day_folders(source.fact_table)
+    marks = built_from(warehouse, source) or {}
+    arrived = {name: warehouse.appended_since(name, mark) for name, mark in marks.items()}
+    if arrived and all(rows is not None for rows in arrived.values()):
+        _merge(warehouse, source, arrived)
+    else:
+        rebuild_source(warehouse, source, store_staged=warehouse.has(source.staged_table))
+        if source in ORDER_SOURCES:
+            index_orders(warehouse, source)
+    after = warehouse.day_folders(source.fact_table)
+    return {day for day in before | after if before.get(day) != after.get(day)}
 
 
 def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays]) -> None:
@@ -96,50 +122,38 @@ def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays])
     On a day that only other sources touched, a source's totals are carried over from the profile, so that corrections
     to old deposits do not make anyone read those days' bets again.
     """
-    if not warehouse.has(PROFILE):
-        rebuild_profile(warehouse)
-    elif days := set().union(*touched.values()):
+    if days := set().union(*touched.values()):
         # The undated row is all zeros and does not show which source it stands for, so it is never carried over.
-        carried = {source: days - touched[source] - {None} for source in ACTIVITY_SOURCES}
+        carried = {source: days - touched.get(source, set()) - {None} for source in ACTIVITY_SOURCES}
         totals = [daily_totals(warehouse.read(source.fact_table, days - carried[source]), source) for source in carried]
         if any(carried.values()):
             totals.append(carried_totals(warehouse.read(PROFILE, set().union(*carried.values())), carried))
         warehouse.replace_days(PROFILE, combine_daily_totals(totals), "biz_date", days)
 
 
-def apply_increment(warehouse: Warehouse, increment: Increment) -> None:
-    """Bring facts and profile up to date in one commit, so that a stop between the two leaves both as they were."""
-    spark = warehouse.spark
-
-    def merge(source: Source) -> TouchedDays:
-        if source == BONUS:
-            return merge_bonus(warehouse, increment)
-        if source not in increment.rows and warehouse.has(source.fact_table):
-            return set()
-        return merge_records(warehouse, source, increment.rows.get(source) or empty_table(spark, source.raw_table))
-
-    merges = [partial(merge, source) for source in ACTIVITY_SOURCES]
-    if USER in increment.rows:
-        merges.append(partial(merge_users, warehouse, increment.rows[USER]))
+def update_facts(warehouse: Warehouse, sources: Sequence[Source]) -> dict[Source, TouchedDays]:
+    """Bring some sources' facts, and the profile if there is one, up to date, and return the days that were rewritten.
+
+    It is one commit, so a stop between facts and profile leaves both as they were. A source without news is not read.
+    """
     with warehouse.transaction():
-        refresh_profile(warehouse, dict(zip(ACTIVITY_SOURCES, run_together(spark, merges))))
+        updates = [partial(_update_source, warehouse, source) for source in sources]
+        touched = dict(zip(sources, run_together(warehouse.spark, updates)))
+        if warehouse.has(PROFILE):
+            refresh_profile(warehouse, touched)
+    return touched
 
 
-def load_and_merge(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep = materialize) -> Load:
-    """Load archived files and carry their rows through to the profile, all in one commit.
+def update_mart(warehouse: Warehouse) -> None:
+    """Bring all facts and the profile up to date with the raw tables, building those that are missing."""
+    with warehouse.transaction():
+        update_facts(warehouse, SOURCES)
+        if not warehouse.has(PROFILE):
+            rebuild_profile(warehouse)
 
-    If the facts were already behind the raw tables, merging just these rows would not do, so all is rebuilt.
-    """
+
+def apply_increment(warehouse: Warehouse, increment: Increment) -> None:
+    """Store an increment and carry it through to the profile, all in one commit."""
     with warehouse.transaction():
-        was_behind = warehouse.notes.get(FACTS_BEHIND, True)
-        load = load_items(warehouse, items, now, keep)
-        if was_behind:
-            rebuild_mart(warehouse)
-            return load
-        jobs = [partial(apply_increment, warehouse, load.increment)]
-        for source, rows in load.increment.rows.items():
-            if source.key:
-                jobs.append(partial(warehouse.append, source.staged_table, stage(rows, source), "dt"))
-        run_together(warehouse.spark, jobs)
-        warehouse.notes[FACTS_BEHIND] = False
-    return load
+        append_increment(warehouse, increment)
+        update_mart(warehouse)

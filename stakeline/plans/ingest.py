@@ -13,22 +13,17 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days, time_literal
 from stakeline.functions.expressions import named
-from stakeline.operators.export_windows import requested_window
 from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
 from stakeline.plans.archiving import read_manifests
 from stakeline.runtime import Keep, distinct_days, materialize, run_together, union_all
-from stakeline.sources.archive import fetch_files
-from stakeline.sources.exports import cell_values, split_exports
+from stakeline.sources.exports import archived_records, cell_values
 from stakeline.sources.layouts import SOURCES, Source, names_of, sources_named
 from stakeline.sources.tables import LEDGER, LINEAGE_COLUMNS, TableFolder
 from stakeline.sources.warehouse import Warehouse
 
 FILE_KEY = ["dt", "source_name", "file_hash"]
 
-# A warehouse note that is set while the raw tables hold rows that the facts have not taken in.
-FACTS_BEHIND = "facts_behind_raw"
-
 _TASK_BYTES = (2**20, 256 * 2**20)
 _MARKS_NOTE = "load_marks"
 _RAW_TABLES = [source.raw_table for source in SOURCES]
@@ -36,14 +31,10 @@ _RAW_TABLES = [source.raw_table for source in SOURCES]
 
 @dataclass(frozen=True)
 class Increment:
-    """Raw rows per source, and ledger entries, that are new to the derived tables.
-
-    ``is_stored`` says that the warehouse's own raw tables and ledger hold them already.
-    """
+    """Raw rows per source, with their ``row_id`` and lineage, and ledger entries."""
 
     rows: Mapping[Source, DataFrame]
     ledger: DataFrame | None = None
-    is_stored: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,7 +48,6 @@ class Load:
 def _note_foreign_rows(warehouse: Warehouse) -> None:
     """Rows that were numbered elsewhere may lie beyond the high-water marks of this warehouse's own loads."""
     warehouse.notes.pop(_MARKS_NOTE, None)
-    warehouse.notes[FACTS_BEHIND] = True
 
 
 def adopt_tables(warehouse: Warehouse, folder: TableFolder, names: Iterable[str], where: str = "true") -> None:
@@ -83,7 +73,8 @@ def _high_water_marks(warehouse: Warehouse) -> tuple[int, datetime]:
     """The greatest row id and load time so far. Loads keep a note of them; only rows from elsewhere force a scan."""
     if note := warehouse.notes.get(_MARKS_NOTE):
         return note["row_id"], datetime.fromisoformat(note["load_time"])
-    stamps = [warehouse.read(name).select("row_id", "ingested_at") for name in _RAW_TABLES if warehouse.has(name)]
+    stores = filter(warehouse.has, [*_RAW_TABLES, *(source.cold_table for source in SOURCES)])
+    stamps = [warehouse.read(name).select("row_id", "ingested_at") for name in stores]
     stamps.append(warehouse.read(LEDGER).selectExpr("0L AS row_id", "greatest(created_at, inserted_at) AS ingested_at"))
     row_id, load_time = union_all(stamps).agg(F.max("row_id"), F.max("ingested_at")).first()
     return row_id or 0, load_time or datetime.min
@@ -95,7 +86,7 @@ def _read_archived(warehouse: Warehouse, files: DataFrame, volume: Row) -> DataF
     task_bytes = min(max(volume.size / warehouse.spark.sparkContext.defaultParallelism, fewest), most)
     tasks = math.ceil(volume.size / task_bytes)
     is_lopsided = volume.largest > 2 * task_bytes
-    return split_exports(fetch_files(files.repartition(tasks), warehouse.root), tasks if is_lopsided else None)
+    return archived_records(files.repartition(tasks), warehouse.root, tasks if is_lopsided else None)
 
 
 def _append_rows(
@@ -114,13 +105,8 @@ def _append_rows(
 
 
 def _append_ledger_entries(warehouse: Warehouse, loaded: DataFrame, start: datetime) -> DataFrame:
-    entries = loaded.withColumns(
-        {
-            **requested_window(F.col("task_variant"), F.col("dt")),
-            "created_at": time_literal(start),
-            "inserted_at": F.timestamp_add("MICROSECOND", "item_no", time_literal(start)),
-        }
-    )
+    inserted_at = F.timestamp_add("MICROSECOND", "item_no", time_literal(start))
+    entries = loaded.withColumns({"created_at": time_literal(start), "inserted_at": inserted_at})
     return warehouse.append(LEDGER, entries.select(*warehouse.read(LEDGER).columns))
 
 
@@ -152,18 +138,23 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
     ]
     with warehouse.transaction():
         *rows, entries = run_together(spark, [*appends, partial(_append_ledger_entries, warehouse, loaded, start)])
-        warehouse.notes[FACTS_BEHIND] = True
         warehouse.notes[_MARKS_NOTE] = {
             "row_id": last_row_id + max(volume.rows_so_far for volume in volumes.values()),
             "load_time": end.isoformat(),
         }
-    return Load(planned, Increment(dict(zip(sources, rows)), entries, is_stored=True))
+    return Load(planned, Increment(dict(zip(sources, rows)), entries))
 
 
-def load_days(warehouse: Warehouse, days: Sequence[date], now: datetime, sources: Sequence[Source] = SOURCES) -> Load:
+def load_days(
+    warehouse: Warehouse,
+    days: Sequence[date],
+    now: datetime,
+    sources: Sequence[Source] = SOURCES,
+    keep: Keep = materialize,
+) -> Load:
     """Load what the manifests of these dates list."""
     items = read_manifests(warehouse, days).where(F.col("source_name").isin(names_of(sources)))
-    return load_items(warehouse, items, now)
+    return warehouse.commit(partial(load_items, warehouse, items, now, keep))
 
 
 def load_report(warehouse: Warehouse, load: Load, days: Sequence[date]) -> DataFrame:
@@ -182,16 +173,28 @@ def append_delivery(warehouse: Warehouse, source: Source, rows: DataFrame, days:
 
     Only the delivery's load dates are searched; pass them as ``days`` if they are known.
     """
-    days = distinct_days(rows, "dt") if days is None else set(days)
-    present = warehouse.read(source.raw_table, days).select("row_id")
-    with warehouse.transaction():
-        warehouse.append(source.raw_table, rows.where(on_days("dt", days)).join(present, "row_id", "left_anti"), "dt")
-        _note_foreign_rows(warehouse)
+    if days := distinct_days(rows, "dt") if days is None else set(days):
+        present = warehouse.read(source.raw_table, days).select("row_id")
+        new = rows.where(on_days("dt", days)).join(present, "row_id", "left_anti").dropDuplicates(["row_id"])
+        with warehouse.transaction():
+            warehouse.append(source.raw_table, new, "dt", rebalance=True)
+            _note_foreign_rows(warehouse)
 
 
 def append_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
     """Append the ledger entries of files that the ledger does not know yet."""
     ledger = warehouse.read(LEDGER)
+    new = entries.join(ledger, FILE_KEY, "left_anti")
+    if not new.isEmpty():
+        with warehouse.transaction():
+            warehouse.append(LEDGER, new.dropDuplicates(FILE_KEY).select(*ledger.columns))
+            _note_foreign_rows(warehouse)
+
+
+def append_increment(warehouse: Warehouse, increment: Increment) -> None:
+    """Append what the raw tables and the ledger lack of an increment, in one commit."""
+    appends = [partial(append_delivery, warehouse, source, rows) for source, rows in increment.rows.items()]
+    if increment.ledger is not None:
+        appends.append(partial(append_ledger, warehouse, increment.ledger))
     with warehouse.transaction():
-        warehouse.append(LEDGER, entries.join(ledger, FILE_KEY, "left_anti").select(*ledger.columns))
-        _note_foreign_rows(warehouse)
+        run_together(warehouse.spark, appends)

@@ -106,7 +106,8 @@ class StoredMart(Mart):
     """A mart that starts from the staged, fact and profile tables that a rebuild or merge has stored."""
 
     def staged(self, source: Source) -> DataFrame:
-        return self.tables.read(source.fact_table if source == BONUS else source.staged_table)
+        name = source.fact_table if source == BONUS else source.staged_table
+        return self.tables.read(name) if self.tables.has(name) else super().staged(source)
 
     def fact(self, source: Source) -> DataFrame:
         return self.tables.read(source.fact_table)

@@ -9,14 +9,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_literal
 from stakeline.operators import gates
-from stakeline.operators.contacts import phone_book
+from stakeline.operators.contacts import contact_view, phone_book
+from stakeline.operators.overview import DISPLAY_HEADERS, with_display_headers, with_plain_headers
+from stakeline.plans.contacts import stored_contacts
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.runtime import run_together, union_all
 from stakeline.sources.layouts import BONUS, ORDER_SOURCES, SOURCES, USER, Source
-from stakeline.sources.tables import CONTACTS, OVERVIEW, SNAPSHOTS
+from stakeline.sources.tables import OVERVIEW, SNAPSHOTS
 from stakeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,12 +27,17 @@ log = logging.getLogger(__name__)
 PHONE_BOOK = "phone_book"
 
 _ORIGINS_NOTE = "snapshot_origins"
+_HEADERS_NOTE = "display_headers"
 
 
 class PublicationRefused(RuntimeError):
     """An error check failed, so nothing was published."""
 
 
+class DisplayTarget(Warehouse):
+    """A target whose tables get the Chinese display headers. It keeps them, whichever job publishes to it later."""
+
+
 @dataclass(frozen=True)
 class GateOptions:
     """Which checks run. The login, bonus and drift checks apply only to the selected ``sources``."""
@@ -87,13 +95,22 @@ def enforce_gates(warehouse: Warehouse, run_date: date, options: GateOptions = A
     enforce(check_day(StoredMart(warehouse), warehouse.read(OVERVIEW), run_date, options).collect())
 
 
+def snapshot_history(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """Some days of the stored or published snapshots, under the usual column names."""
+    return with_plain_headers(warehouse.read(SNAPSHOTS, days).drop(DISPLAY_HEADERS["as_of_date"]))
+
+
 def _copy_changed_snapshots(warehouse: Warehouse, target: Warehouse) -> None:
     """Copy the days of the history that differ from the published ones; the rest is shared with earlier versions."""
     origins = {day.isoformat(): folders for day, folders in warehouse.day_folders(SNAPSHOTS).items()}
     published = target.notes.get(_ORIGINS_NOTE, {})
     changed = [date.fromisoformat(day) for day in origins | published if origins.get(day) != published.get(day)]
     if changed or not target.has(SNAPSHOTS):
-        target.replace_days(SNAPSHOTS, warehouse.read(SNAPSHOTS, changed), "as_of_date", changed)
+        rows = warehouse.read(SNAPSHOTS, changed)
+        if target.notes.get(_HEADERS_NOTE):
+            # The day's folder keeps its plain name; the files in it hold only the display columns.
+            rows = with_display_headers(rows).withColumn("as_of_date", F.col(DISPLAY_HEADERS["as_of_date"]))
+        target.replace_days(SNAPSHOTS, rows, "as_of_date", changed)
     target.notes[_ORIGINS_NOTE] = origins
 
 
@@ -103,19 +120,26 @@ def write_version(warehouse: Warehouse, target: Warehouse, overview: DataFrame,
     Phone numbers are personal data and go out only with ``include_contacts``.
     """
 
-    def write_overview() -> None:
-        if target.replace(OVERVIEW, overview).isEmpty():
+    def write_overview(rows: DataFrame) -> None:
+        if target.replace(OVERVIEW, rows).isEmpty():
             raise PublicationRefused("the written overview is empty")
 
-    with target.transaction():
-        writes = [write_overview]
+    def write_tables() -> None:
+        if isinstance(target, DisplayTarget) and not target.notes.get(_HEADERS_NOTE):
+            target.notes.update({_HEADERS_NOTE: True, _ORIGINS_NOTE: {}})
+            target.drop(SNAPSHOTS)
+        for_display = target.notes.get(_HEADERS_NOTE)
+        writes = [partial(write_overview, with_display_headers(overview) if for_display else overview)]
         if warehouse.has(SNAPSHOTS):
             writes.append(partial(_copy_changed_snapshots, warehouse, target))
         if include_contacts:
-            writes.append(partial(target.replace, PHONE_BOOK, phone_book(warehouse.read(CONTACTS))))
+            book = (contact_view if for_display else phone_book)(stored_contacts(warehouse))
+            writes.append(partial(target.replace, PHONE_BOOK, book))
         else:
             target.drop(PHONE_BOOK)
         run_together(target.spark, writes)
+
+    target.commit(write_tables)
     log.info("published version %d to %s", target.version, target.root)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -11,42 +11,49 @@ from pyspark.sql import DataFrame
 from stakeline.operators.facts import current_facts
 from stakeline.operators.labels import with_labels
 from stakeline.operators.merge import upsert, with_outcome
-from stakeline.operators.overview import overview_table, snapshot_rows, state_table
+from stakeline.operators.overview import STATE_COLUMNS, overview_table, snapshot_rows
 from stakeline.operators.profile import daily_profile
-from stakeline.operators.staging import stage
 from stakeline.operators.thresholds import resolve_parameters, threshold_changes
 from stakeline.parameters import SHIPPED, SHIPPED_THRESHOLDS, Parameters
-from stakeline.plans.ingest import FACTS_BEHIND
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.runtime import run_together
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, SOURCES, Source
-from stakeline.sources.tables import FEATURES, OVERVIEW, PROFILE, SNAPSHOTS, STATE, THRESHOLDS
+from stakeline.sources.tables import FEATURES, LEDGER, OVERVIEW, PROFILE, SNAPSHOTS, STATE, THRESHOLDS
 from stakeline.sources.warehouse import Warehouse
 
-_WORTH_SPREADING_BYTES = 2**20
 
+def _inputs_note(source: Source) -> str:
+    return f"inputs_of_{source.fact_table}"
 
-def _raw_on_all_cores(warehouse: Warehouse, source: Source) -> DataFrame:
-    """The raw table, spread by load date only if one or two scan tasks would otherwise do all the parsing."""
-    raw = warehouse.read(source.raw_table)
-    if warehouse.is_larger_than(source.raw_table, _WORTH_SPREADING_BYTES) and raw.rdd.getNumPartitions() <= 2:
-        return raw.repartition(warehouse.spark.sparkContext.defaultParallelism, "dt")
-    return raw
 
+def _present_inputs(warehouse: Warehouse, source: Source) -> dict[str, str]:
+    inputs = [source.raw_table, LEDGER] if source == BONUS else [source.raw_table]
+    return {name: warehouse.mark(name) for name in inputs}
 
-def _rebuild_source(warehouse: Warehouse, source: Source) -> None:
-    if source == BONUS:
-        facts = Mart(warehouse).fact(BONUS)
-    else:
-        staged = stage(_raw_on_all_cores(warehouse, source), source)
-        facts = current_facts(warehouse.replace(source.staged_table, staged, "dt", rebalance=False), source)
-    warehouse.replace(source.fact_table, facts, "biz_date" if source in ACTIVITY_SOURCES else None)
 
+def built_from(warehouse: Warehouse, source: Source) -> dict[str, str] | None:
+    """The marks that a source's base tables had when its facts last took them in; ``None`` if they never did."""
+    return warehouse.notes.get(_inputs_note(source))
 
-def rebuild_facts(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> None:
-    """Replace staged and fact tables. Staged bonus claims are their own facts and are stored once."""
+
+def is_current(warehouse: Warehouse, source: Source) -> bool:
+    return built_from(warehouse, source) == _present_inputs(warehouse, source)
+
+
+def note_current(warehouse: Warehouse, source: Source) -> None:
+    warehouse.notes[_inputs_note(source)] = _present_inputs(warehouse, source)
+
+
+def rebuild_source(warehouse: Warehouse, source: Source, store_staged: bool = True) -> None:
+    """Replace a source's staged and fact tables. Staged bonus claims are their own facts and are stored once."""
     with warehouse.transaction():
-        run_together(warehouse.spark, [partial(_rebuild_source, warehouse, source) for source in sources])
+        if store_staged and source != BONUS:
+            staged = warehouse.replace(source.staged_table, Mart(warehouse).staged(source), "dt", rebalance=False)
+            facts = current_facts(staged, source)
+        else:
+            facts = Mart(warehouse).fact(source)
+        warehouse.replace(source.fact_table, facts, "biz_date" if source in ACTIVITY_SOURCES else None)
+        note_current(warehouse, source)
 
 
 def rebuild_profile(warehouse: Warehouse) -> None:
@@ -54,16 +61,27 @@ def rebuild_profile(warehouse: Warehouse) -> None:
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:
-    """Replace all staged and fact tables and the daily profile."""
-    with warehouse.transaction():
-        rebuild_facts(warehouse)
+    """Replace all staged and fact tables and the daily profile.
+
+    A rebuild may outlast several half-hourly merges, so it overrules them instead of starting again. Their rows are in
+    the raw tables, and the next merge finds them there.
+    """
+    derived = [name for source in SOURCES for name in (source.staged_table, source.fact_table, _inputs_note(source))]
+    with warehouse.transaction(overruling=[*derived, PROFILE]):
+        run_together(warehouse.spark, [partial(rebuild_source, warehouse, source) for source in SOURCES])
         rebuild_profile(warehouse)
-        warehouse.notes[FACTS_BEHIND] = False
 
 
 def write_snapshots(warehouse: Warehouse, overview: DataFrame, days: Collection[date]) -> None:
     """Replace these days of the overview history, also by nothing. Other days keep their rows and load times."""
-    warehouse.replace_days(SNAPSHOTS, snapshot_rows(overview), "as_of_date", days, always_partition=True)
+    warehouse.replace_days(SNAPSHOTS, snapshot_rows(overview), "as_of_date", days)
+
+
+def write_overview(warehouse: Warehouse, overview: DataFrame) -> None:
+    """Replace the overview, and the state table, which is some of its columns and needs no files of its own."""
+    with warehouse.transaction():
+        warehouse.replace(OVERVIEW, overview)
+        warehouse.project(STATE, OVERVIEW, STATE_COLUMNS)
 
 
 def relabel(warehouse: Warehouse, as_of: date, parameters: Parameters = SHIPPED, snapshot: bool = True) -> None:
@@ -73,12 +91,8 @@ def relabel(warehouse: Warehouse, as_of: date, parameters: Parameters = SHIPPED,
     """
     with warehouse.transaction():
         features = warehouse.replace(FEATURES, StoredMart(warehouse, parameters).features([as_of]))
-        labelled = with_labels(features, parameters)
-        overview = overview_table(labelled)
-        writes = [
-            partial(warehouse.replace, STATE, state_table(labelled)),
-            partial(warehouse.replace, OVERVIEW, overview),
-        ]
+        overview = overview_table(with_labels(features, parameters))
+        writes = [partial(write_overview, warehouse, overview)]
         if snapshot:
             writes.append(partial(write_snapshots, warehouse, overview, [as_of]))
         run_together(warehouse.spark, writes)
@@ -95,3 +109,9 @@ def set_thresholds(warehouse: Warehouse, now: datetime, values: Mapping[str, flo
 def stored_parameters(warehouse: Warehouse) -> Parameters:
     """The parameters of the threshold table, or the shipped ones in a warehouse that has no such table yet."""
     return resolve_parameters(warehouse.read(THRESHOLDS)) if warehouse.has(THRESHOLDS) else SHIPPED
+
+
+def current_mart(warehouse: Warehouse) -> Mart:
+    """A mart under the stored parameters: of the stored facts if they are up to date, else of the raw tables."""
+    is_built = warehouse.has(PROFILE) and all(is_current(warehouse, source) for source in SOURCES)
+    return (StoredMart if is_built else Mart)(warehouse, stored_parameters(warehouse))

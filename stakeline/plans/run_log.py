@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from stakeline.clock import Clock, business_now
 from stakeline.operators.merge import upsert
 from stakeline.operators.runs import FAILED, SUCCESS, run_changes
-from stakeline.runtime import literal_table
+from stakeline.runtime import literal_table, run_together
 from stakeline.sources.tables import RUN_EVENTS, RUN_LEDGER, SCHEMAS
 from stakeline.sources.warehouse import Warehouse
 
-_FOLDED_NOTE = "last_folded_event"
+_FOLDED_NOTE = "folded_events"
 
 
 @dataclass
@@ -40,15 +40,24 @@ class Progress:
             self.failed_step = self.failed_step or name
             raise
 
+    def commit(self, warehouse: Warehouse, **steps: Callable[[], object] | None) -> None:
+        """Do the named steps side by side as one commit, leaving out those that are ``None``."""
+        if chosen := {name: self.step(name)(work) for name, work in steps.items() if work}:
+            with self.step(next(iter(chosen))):
+                warehouse.commit(lambda: run_together(warehouse.spark, chosen.values()))
+
 
 def _last_event_id(warehouse: Warehouse) -> int | None:
     return warehouse.read(RUN_EVENTS).agg(F.max("event_id")).first()[0] if warehouse.has(RUN_EVENTS) else None
 
 
 def _record(warehouse: Warehouse, events: Sequence[dict]) -> None:
-    first_id = (_last_event_id(warehouse) or 0) + 1
-    numbered = [{"event_id": event_id, **event} for event_id, event in enumerate(events, start=first_id)]
-    warehouse.append(RUN_EVENTS, literal_table(warehouse.spark, numbered, SCHEMAS[RUN_EVENTS]))
+    def append() -> None:
+        first_id = (_last_event_id(warehouse) or 0) + 1
+        numbered = [{"event_id": event_id, **event} for event_id, event in enumerate(events, start=first_id)]
+        warehouse.append(RUN_EVENTS, literal_table(warehouse.spark, numbered, SCHEMAS[RUN_EVENTS]))
+
+    warehouse.commit(append)
 
 
 @contextmanager
@@ -76,8 +85,6 @@ def recorded_run(
     try:
         yield progress
     except Exception as error:
-        # The cause may be another writer's commit, which this one must not trip over a second time.
-        warehouse.refresh()
         message = f"{type(error).__name__}: {error}"
         finish({"run_status": FAILED, "failed_step": progress.failed_step, "run_message": message})
         raise
@@ -85,12 +92,17 @@ def recorded_run(
 
 
 def refresh_run_ledger(warehouse: Warehouse) -> DataFrame:
-    """Upsert the events that the stored run ledger has not seen yet, and return the ledger."""
-    folded, newest = warehouse.notes.get(_FOLDED_NOTE), _last_event_id(warehouse)
-    if newest != folded:
-        ledger, events = warehouse.read(RUN_LEDGER), warehouse.read(RUN_EVENTS)
-        unseen = events if folded is None else events.where(F.col("event_id") > folded)
-        with warehouse.transaction():
-            warehouse.replace(RUN_LEDGER, upsert(ledger, run_changes(ledger, unseen), "run_id"))
-            warehouse.notes[_FOLDED_NOTE] = newest
+    """Bring the stored run ledger up to date and return it.
+
+    Events may come late and out of order, so all are folded again whenever there are new ones. They are few.
+    """
+
+    def fold() -> None:
+        if warehouse.has(RUN_EVENTS) and warehouse.notes.get(_FOLDED_NOTE) != warehouse.mark(RUN_EVENTS):
+            events = warehouse.read(RUN_EVENTS)
+            adopted = warehouse.read(RUN_LEDGER).join(events.where("event_kind = 'start'"), "run_id", "left_anti")
+            warehouse.replace(RUN_LEDGER, upsert(adopted, run_changes(adopted, events), "run_id"))
+            warehouse.notes[_FOLDED_NOTE] = warehouse.mark(RUN_EVENTS)
+
+    warehouse.commit(fold)
     return warehouse.read(RUN_LEDGER)

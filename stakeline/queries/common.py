@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 from stakeline.plans.ingest import adopt_tables
 from stakeline.plans.mart import Mart
+from stakeline.plans.rebuild import current_mart
 from stakeline.runtime import shared_folder
 from stakeline.sources.layouts import SOURCES
-from stakeline.sources.tables import EXPORT_FILES, LEDGER, TableFolder
-from stakeline.sources.warehouse import Warehouse
+from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.sources.warehouse import KEEP_WORKING_VERSIONS, Warehouse
 
 FIRST_LOAD = date(2026, 2, 1)
 FIRST_SNAPSHOT = date(2026, 2, 2)
@@ -25,21 +26,18 @@ TODAY = date(2026, 3, 29)
 NOW = datetime(2026, 3, 30, 2)
 
 LOADED_TABLES = (*(source.raw_table for source in SOURCES), LEDGER)
-DAY_PARTITIONS_FROM_BYTES = 2 * 2**30
 
 
 def open_mart(spark: SparkSession, data_dir: str) -> Mart:
-    """Lazy plans over the folder's raw tables, under the shipped label parameters."""
-    return Mart(TableFolder(spark, data_dir))
+    """Lazy plans over a folder of base tables under the shipped label parameters, or over a warehouse under its own."""
+    warehouse = Warehouse(spark, data_dir)
+    return current_mart(warehouse) if warehouse.version else Mart(TableFolder(spark, data_dir))
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Warehouse:
-    """A warehouse of the query's own, laid out for the folder's size, that starts from some of the folder's tables."""
-    folder = TableFolder(spark, data_dir)
-    is_large = folder.size([*LOADED_TABLES, EXPORT_FILES]) >= DAY_PARTITIONS_FROM_BYTES
-    warehouse = Warehouse(spark, shared_folder(spark, "warehouse"), partition_days=is_large, keep_versions=2)
-    if tables:
-        adopt_tables(warehouse, folder, tables)
+    """A warehouse of the query's own that starts from some of the folder's tables."""
+    warehouse = Warehouse(spark, shared_folder(spark, "warehouse"), KEEP_WORKING_VERSIONS)
+    adopt_tables(warehouse, TableFolder(spark, data_dir), tables)
     return warehouse
 
 

@@ -26,7 +26,7 @@ def read_delimited_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_workbook_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first two columns of each workbook's first sheet. Unreadable workbooks are logged."""
+    """The first two columns of each workbook's first sheet. Every unreadable workbook is logged by name."""
     rows = materialize(read_workbooks(_lists(spark, data_dir)))
     warn_of_unreadable(rows)
     return readable(rows)
@@ -53,24 +53,27 @@ def lookup_batches(spark: SparkSession, data_dir: str, size: int = contacts.MAX_
 def sync_missing_phones(spark: SparkSession, data_dir: str, dt: date = AS_OF) -> DataFrame:
     """The phone book after looking up the users whom a day's exports show without a phone."""
     warehouse = new_warehouse(spark, data_dir, [USER.raw_table, LEDGER, PHONE_DIRECTORY, CONTACTS])
-    return jobs.phone_book_after(warehouse, jobs.sync_missing_phones(warehouse, dt, NOW).changes)
+    jobs.sync_missing_phones(warehouse, dt, NOW)
+    return jobs.phone_book_after(warehouse)
 
 
 def import_contact_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone book after importing all phone lists."""
     warehouse = new_warehouse(spark, data_dir, [CONTACTS])
-    return jobs.phone_book_after(warehouse, jobs.import_contact_lists(warehouse, _lists(spark, data_dir), NOW).changes)
+    jobs.import_contact_lists(warehouse, _lists(spark, data_dir), NOW)
+    return jobs.phone_book_after(warehouse)
 
 
 def contact_import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all phone lists and return each file's valid, skipped and upserted rows, or why it was unreadable."""
-    return jobs.import_contact_lists(new_warehouse(spark, data_dir, [CONTACTS]), _lists(spark, data_dir), NOW).report
+    return jobs.import_contact_lists(new_warehouse(spark, data_dir, [CONTACTS]), _lists(spark, data_dir), NOW)
 
 
 def merge_legacy_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone book after folding the legacy store into it."""
     warehouse = new_warehouse(spark, data_dir, [CONTACTS])
-    return jobs.phone_book_after(warehouse, jobs.merge_legacy_contacts(warehouse, NOW))
+    jobs.merge_legacy_contacts(warehouse, NOW)
+    return jobs.phone_book_after(warehouse)
 
 
 def contact_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.functions.money import money_as_double
 from stakeline.operators import codes, profile, staging
 from stakeline.operators.facts import latest_logins
-from stakeline.plans.incremental import apply_increment
-from stakeline.plans.ingest import Increment
+from stakeline.plans.incremental import update_mart
+from stakeline.plans.schedule import start_following, take_arrivals
 from stakeline.queries.common import AS_OF, TODAY, new_warehouse, open_mart
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, RECHARGE, USER, WITHDRAW, Source
-from stakeline.sources.tables import PROFILE
+from stakeline.sources.tables import PROFILE, TableFolder
 
 
 def stage_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +116,11 @@ def incremental_profile_refresh(
     spark: SparkSession, data_dir: str, increments_from: Sequence[date] = (date(2026, 3, 27), AS_OF, TODAY)
 ) -> DataFrame:
     """The stored profile after merging the backlog and then, one by one, what arrived from each of some days on."""
-    mart, warehouse = open_mart(spark, data_dir), new_warehouse(spark, data_dir)
-    for start, end in pairwise([None, *increments_from, None]):
-        bounds = [f"{{0}} {sign} TIMESTAMP_NTZ '{day}'" for sign, day in ((">=", start), ("<", end)) if day]
-        arrived = " AND ".join(bounds) or "true"
-        rows = {source: mart.raw(source).where(arrived.format("ingested_at")) for source in ACTIVITY_SOURCES}
-        apply_increment(warehouse, Increment(rows, mart.ledger().where(arrived.format("inserted_at"))))
+    feed, warehouse = TableFolder(spark, data_dir), new_warehouse(spark, data_dir)
+    backlog_end, *increment_ends = [*(datetime.combine(day, time.min) for day in increments_from), datetime.max]
+    start_following(warehouse, feed, backlog_end, ACTIVITY_SOURCES)
+    update_mart(warehouse)
+    for end in increment_ends:
+        take_arrivals(warehouse, feed, end, ACTIVITY_SOURCES)
+        update_mart(warehouse)
     return money_as_double(warehouse.read(PROFILE))

@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.functions.dates import day_literal
 from stakeline.functions.money import money_as_double
 from stakeline.operators import export_windows as windows
 from stakeline.plans import archiving, history, ingest
@@ -43,7 +44,8 @@ def archive_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_exports(spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max) -> DataFrame:
     """Load the exports of a range of load dates on top of the raw tables, and tell what became of each file."""
     warehouse = new_warehouse(spark, data_dir, LOADED_TABLES)
-    days = [day for day in archiving.archive_exports(warehouse, _files(spark, data_dir), NOW) if first <= day <= last]
+    wanted = _files(spark, data_dir).where(F.col("dt").between(day_literal(first), day_literal(last)))
+    days = archiving.archive_exports(warehouse, wanted, NOW)
     return ingest.load_report(warehouse, ingest.load_days(warehouse, days, NOW), days)
 
 

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from contextlib import suppress
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.functions.money import exact_sum
 from stakeline.operators import runs
+from stakeline.operators.contacts import LIVE_STORE
 from stakeline.operators.joins import lookup
 from stakeline.operators.labels import LABELS
-from stakeline.operators.overview import RECHARGE_TOTALS
-from stakeline.plans import corrections, history
+from stakeline.operators.overview import RECHARGE_TOTALS, with_plain_headers
+from stakeline.plans import cold_storage, corrections, history, schedule
+from stakeline.plans.contacts import stored_contacts
 from stakeline.plans.daily import DailyOptions, run_daily
 from stakeline.plans.ingest import adopt_tables
 from stakeline.plans.mart import Mart, StoredMart
-from stakeline.plans.publish import PublicationRefused, check_day, publish
+from stakeline.plans.publish import DisplayTarget, PublicationRefused, check_day, publish
 from stakeline.plans.rebuild import rebuild_mart, relabel, write_snapshots
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries.common import (
@@ -32,15 +36,25 @@ from stakeline.queries.common import (
 )
 from stakeline.reports.hindsight import replay_effects
 from stakeline.reports.users import TRACKED_ATTRIBUTES
-from stakeline.runtime import literal_table, materialize
+from stakeline.runtime import literal_table, materialize, run_together, shared_folder, union_all
 from stakeline.sources import tables
 from stakeline.sources.layouts import SOURCES, USER, Source
 from stakeline.sources.tables import OVERVIEW, RUN_EVENTS, RUN_LEDGER, SNAPSHOTS, TableFolder, empty_table
 from stakeline.sources.warehouse import Warehouse
+from stakeline.vocabulary import HEALTHY
 
 DAY_BEFORE = AS_OF - timedelta(days=1)
 BACKTEST_DATES = tuple(AS_OF - timedelta(weeks=weeks) for weeks in (4, 3, 2, 1))
 REPLAY_STARTED = datetime(2026, 3, 29, 2, 10)
+# The first load date that a replay may still correct.
+LIVE_FROM = corrections.replay_days(AS_OF)[0]
+NIGHT_SCHEDULE = (
+    (time(0, 5), "realtime"),
+    (time(1, 5), "daily"),
+    (time(1, 35), "realtime"),
+    (time(2, 20), "replay"),
+    (time(2, 35), "realtime"),
+)
 
 _SNAPSHOT_LABELS = ("as_of_date", "user_id", "b_gap", "r_gap", *LABELS, *RECHARGE_TOTALS)
 
@@ -142,7 +156,8 @@ def _reader_view(spark: SparkSession, root: str) -> tuple:
     reader = Warehouse(spark, root)
     if not reader.has(OVERVIEW):
         return None, 0, 0, 0
-    visible_date, overview_rows = reader.read(OVERVIEW).agg(F.max("as_of_date"), F.count("*")).first()
+    overview = with_plain_headers(reader.read(OVERVIEW))
+    visible_date, overview_rows = overview.agg(F.max("as_of_date"), F.count("*")).first()
     return visible_date, overview_rows, reader.read(SNAPSHOTS).count(), len(reader.versions())
 
 
@@ -168,6 +183,45 @@ def publish_version(
     return literal_table(spark, seen, schema)
 
 
+def _figures_after_run(warehouse: Warehouse, target: Warehouse, marks_before: dict[str, str]) -> tuple:
+    spark = warehouse.spark
+    added = union_all(warehouse.appended_since(name, mark).select("row_id") for name, mark in marks_before.items())
+    healthy, amount = F.count_if(F.col("state_4") == HEALTHY), exact_sum("total_recharge_amount").cast("double")
+    totals = warehouse.read(OVERVIEW).agg(healthy, amount)
+    counts = [added.count, stored_contacts(warehouse).count, totals.first, partial(_reader_view, spark, target.root)]
+    rows_added, contact_rows, overview, (visible_date, _, snapshot_rows, _) = run_together(spark, counts)
+    return rows_added, contact_rows, *overview, visible_date, snapshot_rows
+
+
+def scheduled_night(
+    spark: SparkSession, data_dir: str, day: date = TODAY, night: Sequence[tuple[time, str]] = NIGHT_SCHEDULE
+) -> DataFrame:
+    """Run the jobs of a night, each going on from the last, and show what is stored and published after each."""
+    feed, warehouse = TableFolder(spark, data_dir), new_warehouse(spark, data_dir, [tables.PHONE_DIRECTORY])
+    adopt_tables(warehouse, feed, [tables.CONTACTS], f"store_name = '{LIVE_STORE}'")
+    schedule.start_following(warehouse, feed, datetime.combine(day, time.min))
+    target, seen = DisplayTarget(spark, shared_folder(spark, "published")), []
+    for run_no, (start, mode) in enumerate(night, start=1):
+        now = datetime.combine(day, start)
+        marks = {source.raw_table: warehouse.mark(source.raw_table) for source in SOURCES}
+        # A refused publication is in the run ledger and does not stop the schedule.
+        with suppress(PublicationRefused):
+            schedule.run_scheduled(warehouse, target, feed, mode, now)
+        seen.append((run_no, schedule.as_of_date(mode, now), *_figures_after_run(warehouse, target, marks)))
+    schema = """run_no int, as_of_date date, rows_added bigint, contact_rows bigint, healthy_users bigint,
+                recharge_amount double, visible_date date, snapshot_rows bigint"""
+    return literal_table(spark, seen, schema)
+
+
+def archive_raw_history(
+    spark: SparkSession, data_dir: str, cutoff: date = LIVE_FROM, sources: Sequence[Source] = SOURCES
+) -> DataFrame:
+    """Move the old raw rows that no fact needs to the cold archive, and list every row with the store it is in."""
+    warehouse = new_warehouse(spark, data_dir, LOADED_TABLES)
+    cold_storage.archive_raw_history(warehouse, cutoff, sources)
+    return cold_storage.row_tiers(warehouse)
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run ledger: one row per started run, with its outcome and details."""
     return refresh_run_ledger(new_warehouse(spark, data_dir, [RUN_EVENTS]))

@@ -16,26 +16,38 @@ from stakeline.operators.features import OUTCOME_READINGS, cumulative_recharge,
 from stakeline.operators.joins import lookup
 from stakeline.operators.labels import with_labels
 from stakeline.operators.profile import daily_totals
+from stakeline.plans.contacts import stored_contacts
+from stakeline.plans.publish import snapshot_history
 from stakeline.queries.common import AS_OF, FIRST_LOAD, FIRST_SNAPSHOT, HELD_OUT_DAY, open_mart
 from stakeline.reports import games, growth, hindsight, networks, payments, states, users
 from stakeline.runtime import materialize, union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER, WITHDRAW
-from stakeline.sources.tables import CONTACTS
+from stakeline.sources.tables import SNAPSHOTS
+from stakeline.sources.warehouse import Warehouse
 
 WEEK_BEFORE = AS_OF - timedelta(weeks=1)
 RESTATED_DATES = tuple(AS_OF - timedelta(weeks=weeks) for weeks in (3, 2, 1))
 
 
+def _stored_history(spark: SparkSession, data_dir: str, days: Sequence[date]) -> DataFrame | None:
+    """The days' snapshots if the folder is a warehouse or a published target that keeps a history."""
+    warehouse = Warehouse(spark, data_dir)
+    return snapshot_history(warehouse, days) if warehouse.has(SNAPSHOTS) else None
+
+
 def label_distribution(
     spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = AS_OF
 ) -> DataFrame:
     """The number and share of registered users per label value, for every day of a range."""
-    return states.label_distribution(open_mart(spark, data_dir).labelled(date_range(first, last), registered_only=True))
+    days = date_range(first, last)
+    stored = _stored_history(spark, data_dir, days)
+    return states.label_distribution(stored or open_mart(spark, data_dir).labelled(days, registered_only=True))
 
 
 def state_changes(spark: SparkSession, data_dir: str, earlier: date = WEEK_BEFORE, later: date = AS_OF) -> DataFrame:
     """The users whose churn state differs between two days."""
-    history = open_mart(spark, data_dir).churn_states([earlier, later]).where(REGISTERED)
+    stored = _stored_history(spark, data_dir, [earlier, later])
+    history = stored or open_mart(spark, data_dir).churn_states([earlier, later]).where(REGISTERED)
     return states.state_changes(history, earlier, later)
 
 
@@ -102,7 +114,7 @@ def find_users(
 def top_users_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF, per_channel: int = 20) -> DataFrame:
     """A call list: each channel's biggest depositors who are slowing down or about to churn."""
     mart = open_mart(spark, data_dir)
-    return users.top_users_at_risk(mart.churn_states([as_of]), phone_book(mart.tables.read(CONTACTS)), per_channel)
+    return users.top_users_at_risk(mart.churn_states([as_of]), phone_book(stored_contacts(mart.tables)), per_channel)
 
 
 def orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def realtime_refresh(
     ticks = (datetime.combine(today, time(1)) + timedelta(minutes=minutes) for minutes in count(0, SLICE_MINUTES))
     schedule = Schedule(every=None, as_of=today, clock=lambda: next(ticks))
     streams = replay_tables(TableFolder(spark, data_dir), LOADED_TABLES, batches)
-    refresh_from_tables(warehouse, new_target(spark), streams, schedule).awaitTermination()
+    refresh_from_tables(warehouse, new_target(spark), streams, schedule)
     return warehouse.read(STATE)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
+from tempfile import TemporaryDirectory
 from typing import TypeVar
 from uuid import uuid4
 
@@ -30,6 +31,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh generates several hundred classes; the default cache of 100 would compile them anew for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few months of day partitions takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 
@@ -39,15 +42,17 @@ def build_session(app_name: str = "stakeline", master: str | None = None, **sett
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """Stands in for the shared folder when all of Spark runs in one process, and goes when that process ends."""
+    return TemporaryDirectory(prefix="stakeline-", ignore_cleanup_errors=True)
+
+
 def _shared_storage(spark: SparkSession) -> Storage:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stakeline-"))
-        root = context.getCheckpointDir()
-    return Storage(spark, root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not (root or re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return Storage(spark, root or _local_folder().name)
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:

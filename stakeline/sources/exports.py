@@ -1,7 +1,8 @@
 """Recognise delivered CSV exports by their header and read them by position.
 
 Files come as rows of ``(file_path, dt, task_variant, modified_at, file_bytes)``. Cells may hold line breaks, so one
-task has to find all the record ends of a file; the work is spread file by file.
+task has to find all the record ends of a file; the work is spread file by file. Archiving and loading also take a
+``location`` in place of the bytes, and then never hold a whole file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.delimited import decode_text, file_name, header_names, split_cells, split_records
 from stakeline.functions.expressions import array_of, rows_of, struct_of
+from stakeline.runtime import materialize
+from stakeline.sources.archive import fetch_records, survey_files
 from stakeline.sources.layouts import BET, SOURCES, Source
 
 HAND_DROPPED_VARIANT = "local_discovered"
@@ -29,7 +32,6 @@ ITEM_COLUMNS = (
     "row_count",
 )
 
-_RECORDS_PER_RUN = 4096
 _IS_CSV = "endswith(file_path, '.csv')"
 
 
@@ -43,8 +45,8 @@ def _text() -> Column:
 
 
 @cache
-def _header() -> Column:
-    return header_names(_text())
+def _header(is_surveyed: bool) -> Column:
+    return header_names(F.col("head") if is_surveyed else _text())
 
 
 def _with_layout(files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -57,7 +59,7 @@ def _with_layout(files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     )
     # A generator instead of a filter, which Spark would push down and answer by decoding the file once per layout.
     generator = "inline_outer" if keep_unmatched else "inline"
-    with_header = files.where(_IS_CSV).withColumn("header", _header())
+    with_header = files.where(_IS_CSV).withColumn("header", _header("head" in files.columns))
     return with_header.selectExpr(*files.columns, f"{generator}(CASE {branches} END)")
 
 
@@ -66,6 +68,13 @@ def matching_exports(files: DataFrame) -> DataFrame:
     return _with_layout(files).withColumn("file_hash", F.sha2("file_bytes", 256))
 
 
+def _newest_paths(classified: DataFrame) -> DataFrame:
+    age = "TIMESTAMP_NTZ '1970-01-01' - modified_at"
+    by_source = classified.where("source_name IS NOT NULL").groupBy("source_name")
+    # One row per source.
+    return F.broadcast(by_source.agg(F.expr(f"min_by(file_path, struct({age}, file_path)) AS newest_path")))
+
+
 def discover_exports(files: DataFrame) -> DataFrame:
     """Each CSV file under every source that its header or its path points to, marking each source's newest export."""
     candidates = (
@@ -76,45 +85,32 @@ def discover_exports(files: DataFrame) -> DataFrame:
         )
         for source in SOURCES
     )
-    classified = _with_layout(files, keep_unmatched=True)
+    classified = materialize(_with_layout(files, keep_unmatched=True).select("file_path", "modified_at", "source_name"))
     matches = classified.selectExpr("file_path", rows_of(candidates)).where("header_match OR hint_match")
-    age = "TIMESTAMP_NTZ '1970-01-01' - modified_at"
-    newest = (
-        classified.where("source_name IS NOT NULL")
-        .groupBy("source_name")
-        .agg(F.expr(f"min_by(file_path, struct({age}, file_path)) AS newest_path"))
-    )
-    # One row per source.
-    return matches.join(F.broadcast(newest), "source_name", "left").selectExpr(
+    return matches.join(_newest_paths(classified), "source_name", "left").selectExpr(
         "file_path", "source_name", "header_match", "hint_match", "file_path <=> newest_path AS is_newest"
     )
 
 
 def newest_exports(files: DataFrame) -> DataFrame:
     """Only each source's most recently changed export, for a drop folder in which older ones pile up."""
-    # One path per source.
-    newest = F.broadcast(discover_exports(files).where("is_newest").select("file_path"))
-    return files.join(newest, "file_path", "left_semi")
+    newest = _newest_paths(_with_layout(survey_files(files.where(_IS_CSV))))
+    return files.join(newest, F.expr("file_path = newest_path"), "left_semi")
 
 
 def describe_exports(files: DataFrame) -> DataFrame:
-    """One manifest item per matching export, still with its bytes. The archive name carries part of the hash."""
+    """The matching exports with the columns of a manifest item. The archive name carries part of the hash."""
     name = file_name(F.col("file_path"))
     archive_name = F.concat(F.left(name, F.length(name) - len(".csv")), F.expr("'_' || left(file_hash, 8) || '.csv'"))
     archive_folder = F.expr("'raw_files/dt=' || string(dt) || '/' || source_name || '/'")
-    return matching_exports(files).select(
-        F.col("file_path").alias("source_path"),
-        "dt",
-        "source_name",
-        F.coalesce("task_variant", F.lit(HAND_DROPPED_VARIANT)).alias("task_variant"),
-        name.alias("original_filename"),
-        archive_name.alias("filename"),
-        F.concat(archive_folder, archive_name).alias("archived_path"),
-        "file_hash",
-        (F.size(split_records(_text())) - 1).cast("bigint").alias("row_count"),
-        F.length("file_bytes").cast("bigint").alias("file_size"),
-        "lacks_date",
-        "file_bytes",
+    return _with_layout(survey_files(files.where(_IS_CSV))).withColumns(
+        {
+            "source_path": F.col("file_path"),
+            "task_variant": F.coalesce("task_variant", F.lit(HAND_DROPPED_VARIANT)),
+            "original_filename": name,
+            "filename": archive_name,
+            "archived_path": F.concat(archive_folder, archive_name),
+        }
     )
 
 
@@ -124,18 +120,20 @@ def _dated_cells() -> Column:
     return split_cells(F.concat(date_cell, "record"))
 
 
-def split_exports(exports: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Replace each export's bytes by one row per data record, with ``record_no`` and its ragged ``cells``.
+def _data_records(exports: DataFrame, records: Column, records_before: str) -> DataFrame:
+    numbered = exports.select("*", F.posexplode(records).alias("position", "record"))
+    cells = {"record_no": F.expr(f"{records_before} + position + 1L"), "cells": _dated_cells()}
+    return numbered.withColumns(cells).where("record_no > 0")
+
+
+def archived_records(items: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
+    """One row per data record of the items' archived files, with ``record_no`` and its ragged ``cells``.
 
     With ``tasks``, runs of records are dealt out to that many tasks first, which shares the work of a very large file.
     """
-    kept = [name for name in exports.columns if name != "file_bytes"]
-    records = exports.select(*kept, F.posexplode(split_records(_text())).alias("record_no", "record"))
-    if tasks:
-        records = records.repartition(tasks, "file_hash", F.expr(f"record_no DIV {_RECORDS_PER_RUN}"))
-    return records.where("record_no > 0").select(
-        *kept, F.col("record_no").cast("bigint").alias("record_no"), _dated_cells().alias("cells")
-    )
+    runs = fetch_records(items, root)
+    dealt = runs.repartition(tasks, "file_hash", "records_before") if tasks else runs
+    return _data_records(dealt, F.col("records"), "records_before")
 
 
 def cell_values(source: Source) -> list[str]:
@@ -149,6 +147,6 @@ def read_export_records(files: DataFrame) -> DataFrame:
     width = "CASE source_name " + " ".join(f"WHEN '{name}' THEN {size}" for name, size in widths.items()) + " END"
     padded = f"concat(cells, array_repeat('', {max(widths.values())}))"
     fitted = f"transform(slice({padded}, 1, {width}), cell -> nullif(cell, ''))"
-    return split_exports(matching_exports(files)).selectExpr(
+    return _data_records(matching_exports(files), split_records(_text()), records_before="-1").selectExpr(
         "file_path", "record_no", "source_name", "dt", "file_hash", f"{fitted} AS cells"
     )

@@ -25,33 +25,51 @@ _VARIANT = (
     r"(?:__[A-Za-z]+(?:_[A-Za-z]+)*)?"
 )
 
+_DELIVERED_KINDS = (".csv", ".tsv", ".txt", ".xlsx")
+
+
+class HiddenFilesError(RuntimeError):
+    """A delivery holds files that Spark would pass over because of their names."""
+
+
+def _refuse_hidden_files(folder: Storage) -> None:
+    if hidden := sorted({path for path in folder.hidden_files() if path.lower().endswith(_DELIVERED_KINDS)}):
+        raise HiddenFilesError(f"no name in {folder.root} may start with _ or a dot; rename {', '.join(hidden)}")
+
 
 def _as_file_rows(listing: DataFrame, root: str) -> DataFrame:
     utc_clock = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
     return listing.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.convert_timezone(F.lit("UTC"), F.lit(BUSINESS_ZONE.key), utc_clock).alias("modified_at"),
+        F.col("path").alias("location"),
         F.col("content").alias("file_bytes"),
     )
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, modified_at, file_bytes)`` of all files below a folder, with paths relative to it.
+    """``(file_path, modified_at, location, file_bytes)`` of the non-empty files below a folder.
 
-    Spark skips empty files and names that start with ``.`` or ``_``. A missing folder is a delivery without files.
+    Paths are relative to it, and a missing folder is a delivery without files. Spark cannot read names that start with
+    ``_`` or ``.``, so exports and lists under such names are refused with a :class:`HiddenFilesError` that names them.
     """
     storage = Storage(spark, folder)
     if not storage.exists():
         log.warning("%s does not exist", storage.root)
         return _as_file_rows(literal_table(spark, [], _BINARY_FILE), storage.root)
+    _refuse_hidden_files(storage)
     return _as_file_rows(spark.read.load(storage.root, "binaryFile", recursiveFileLookup=True), storage.root)
 
 
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_folder` as a stream of the files that land there. A file must appear whole, as by a rename."""
-    root = Storage(spark, folder).root
+    """:func:`read_folder` as a stream of the files that land there.
+
+    A file must appear whole, as by a rename. Hidden files are refused at the start; later ones count as unfinished.
+    """
+    storage = Storage(spark, folder)
+    _refuse_hidden_files(storage)
     options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE, **options}
-    return _as_file_rows(spark.readStream.load(root, "binaryFile", _BINARY_FILE, **options), root)
+    return _as_file_rows(spark.readStream.load(storage.root, "binaryFile", _BINARY_FILE, **options), storage.root)
 
 
 def _day_in_path(path: Column) -> Column:

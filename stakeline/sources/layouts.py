@@ -43,6 +43,10 @@ class Source:
     def raw_table(self) -> str:
         return f"raw_{self.name}"
 
+    @property
+    def cold_table(self) -> str:
+        return f"cold_raw_{self.name}"
+
     @property
     def staged_table(self) -> str:
         return f"stage_{self.name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -44,10 +46,15 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(folder)))
 
-    def size(self, path: str) -> int:
-        """The bytes below a path, which may also be a full one on another file system."""
-        place = self._at(path)
-        return place.getFileSystem(self._hadoop_settings).getContentSummary(place).getLength()
+    def hidden_files(self) -> Iterator[str]:
+        """The files that Spark's readers pass over because their name, or a folder's, starts with ``_`` or ``.``."""
+        level = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)
+        while self._fs.globStatus(self._path_type(f"{level}/*")):
+            for entry in self._fs.globStatus(self._path_type(f"{level}/[._]*")):
+                files = self._fs.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    yield files.next().getPath().toString().removeprefix(f"{self.root}/")
+            level += "/*"
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._at(path))

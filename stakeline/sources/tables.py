@@ -6,7 +6,6 @@ before a column existed show that column as null.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -25,6 +24,7 @@ PHONE_DIRECTORY = "phone_directory"
 RUN_EVENTS = "run_events"
 RUN_LEDGER = "run_history"
 THRESHOLDS = "thresholds"
+REVIEWS = "account_reviews"
 
 PROFILE = "user_profile_daily"
 FEATURES = "user_features"
@@ -60,6 +60,7 @@ SCHEMAS = {
         failed_step string, run_message string, config_json string, window_start timestamp_ntz,
         window_end timestamp_ntz, variants_ok int, variants_failed int""",
     THRESHOLDS: "threshold_key string, threshold_value double, updated_at timestamp_ntz",
+    REVIEWS: "review_id bigint, user_id string, reviewed_at timestamp_ntz, verdict string",
 }
 
 
@@ -74,6 +75,8 @@ class Tables(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def has(self, name: str) -> bool: ...
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -91,10 +94,6 @@ class TableFolder:
     def has(self, name: str) -> bool:
         return self._storage.exists(f"{name}.parquet")
 
-    def size(self, names: Iterable[str]) -> int:
-        """The bytes of those of the tables that the folder has."""
-        return sum(self._storage.size(f"{name}.parquet") for name in names if self.has(name))
-
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark, self.folder)

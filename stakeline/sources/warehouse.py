@@ -1,17 +1,19 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every change to a new folder. A small numbered JSON file then lists the folders that make up each table,
-and readers follow the newest list. Nothing is overwritten, so a job may read the table it replaces, a stopped job
-changes no table, and of two jobs that start from the same version only the first can commit.
+and readers follow the newest list. Nothing is overwritten, so a job may read the table it replaces and a stopped job
+changes no table. Jobs may overlap: of two that change the same table, the second must do its work again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import replace
 from datetime import date
-from itertools import accumulate
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,12 +22,14 @@ from stakeline.functions.dates import on_days
 from stakeline.runtime import literal_table, union_all
 from stakeline.sources.storage import Storage
 from stakeline.sources.tables import SCHEMAS, empty_table
-from stakeline.sources.versions import Folder, Table, Version, Versions
+from stakeline.sources.versions import Folder, Table, Version, Versions, WriteConflict
 
-KEEP_VERSIONS = 90
+T = TypeVar("T")
 
-# Unpartitioned folders with different replaced days need a scan each, so a table may pile up only this many.
-MAX_PLAIN_FOLDERS = 8
+KEEP_VERSIONS = 90
+# Jobs commit a few times each, so this spans two nightly runs, or two hours of refreshes beside a job that still reads.
+KEEP_WORKING_VERSIONS = 16
+COMMIT_ATTEMPTS = 5
 
 # Every task may write a file for each of this many days; more days are first gathered by a shuffle.
 MAX_DAYS_PER_TASK = 4
@@ -43,6 +47,10 @@ def _key_day(key: str) -> date | None:
     return None if key == _UNDATED else date.fromisoformat(key)
 
 
+def _mark_of(folders: Sequence[Folder]) -> str:
+    return f"{len(folders)}:{hashlib.sha256(repr(folders).encode()).hexdigest()}"
+
+
 class MissingTableError(LookupError):
     """A derived table has not been built yet."""
 
@@ -50,26 +58,24 @@ class MissingTableError(LookupError):
 class Warehouse:
     """The tables below ``root``, as of the version that was newest when the object was made or last committed.
 
-    Tables with a day column get a partition per day. For a deployment of less than a couple of gigabytes that only
-    makes tiny files, which ``partition_days=False`` avoids; the two layouts can be mixed freely.
-
-    ``notes`` is a small dictionary that is committed with the tables, for high-water marks and the like.
+    Tables with a day column get a partition per day. ``notes`` is a small dictionary that is committed with the tables,
+    for high-water marks and the like; its values are replaced, never changed in place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_days: bool = True, keep_versions: int = KEEP_VERSIONS):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = KEEP_VERSIONS):
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.root
-        self._partition_days = partition_days
         self._versions = Versions(self._storage, keep_versions)
+        self._tables: dict[str, Table] = {}
+        self._frames: dict[str, tuple[Table, DataFrame]] = {}
+        self._overruling: set[str] = set()
         self._in_transaction = False
         self.refresh()
 
     def refresh(self, version: int | None = None) -> None:
         """Move on to the newest committed version, or go back to an older one in order to read it."""
-        loaded = self._versions.load(max(self.versions(), default=0) if version is None else version)
-        self.version, self._tables, self.notes = loaded.number, loaded.tables, loaded.notes
-        self._frames: dict[str, DataFrame] = {}
+        self._move_to(self._versions.load(version))
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -82,18 +88,29 @@ class Warehouse:
 
         A base table that was never written is empty.
         """
-        if name not in self._tables:
+        if not (table := self._tables.get(name)):
             if name not in SCHEMAS:
                 raise MissingTableError(f"no table {name} in {self.root}")
             return empty_table(self.spark, name)
         if days is not None:
-            return self._scan(name, _day_keys(days)).where(on_days(self._tables[name].day_column, days))
-        if name not in self._frames:
-            self._frames[name] = self._scan(name, None)
-        return self._frames[name]
+            return self._scan(name, table.folders, _day_keys(days)).where(on_days(table.day_column, days))
+        if name not in self._frames or self._frames[name][0] != table:
+            self._frames[name] = table, self._scan(name, table.folders)
+        return self._frames[name][1]
+
+    def mark(self, name: str) -> str:
+        """A short text that stands for the table's present content."""
+        return _mark_of(self._folders(name))
+
+    def appended_since(self, name: str, mark: str) -> DataFrame | None:
+        """The rows that were added since the table had a :meth:`mark`; ``None`` if it has changed in another way."""
+        folders, count = self._folders(name), int(mark.partition(":")[0])
+        if _mark_of(folders[:count]) != mark:
+            return None
+        return self._scan(name, folders[count:]) if count else self.read(name)
 
     def day_folders(self, name: str) -> dict[date | None, list[str]]:
-        """The folders behind each day that was stored on its own. A day is unchanged as long as its folders are."""
+        """The folders behind each partition. A day is unchanged as long as its folders are."""
         found = defaultdict(list)
         for folder in self._folders(name):
             for key in folder.days or ():
@@ -103,20 +120,18 @@ class Warehouse:
     def day_column(self, name: str) -> str | None:
         return self._tables[name].day_column
 
-    def plain_folders(self, name: str) -> list[str]:
-        """The table's folders that are not partitioned by day."""
-        return [folder.path for folder in self._folders(name) if not folder.partitioned]
-
-    def is_larger_than(self, name: str, size_in_bytes: int) -> bool:
-        sizes = (self._storage.size(folder.path) for folder in self._folders(name))
-        return any(total > size_in_bytes for total in accumulate(sizes))
+    def folder_count(self, name: str) -> int:
+        return len(self._folders(name))
 
     @contextmanager
-    def transaction(self) -> Iterator[None]:
+    def transaction(self, overruling: Iterable[str] = ()) -> Iterator[None]:
         """Commit all changes of the block as one version, or none if it raises. Inner blocks join the outer one.
 
-        Reads within the block see its changes, and its threads may write different tables at the same time.
+        Reads within the block see its changes, and its threads may write different tables at the same time. If another
+        job has meanwhile changed one of the same tables or notes, :class:`WriteConflict` is raised, except for those
+        named as ``overruling``: they become what this block has, whatever the other job did to them.
         """
+        self._overruling.update(overruling)
         if self._in_transaction:
             yield
             return
@@ -124,72 +139,65 @@ class Warehouse:
         try:
             yield
             self._commit()
-        except BaseException:
-            self.refresh(self.version)
-            raise
         finally:
             self._in_transaction = False
+            self._move_to(self._base)
+
+    def commit(self, work: Callable[[], T]) -> T:
+        """Do ``work`` as a transaction on the newest version, and again if another job's commit gets in its way."""
+        if self._in_transaction:
+            return work()
+
+        def attempt() -> T:
+            self.refresh()
+            with self.transaction():
+                return work()
+
+        for _ in range(COMMIT_ATTEMPTS - 1):
+            with suppress(WriteConflict):
+                return attempt()
+        return attempt()
 
     def attach(self, name: str, path: str, day_column: str | None = None, where: str = "true") -> None:
         """Start a base table from existing Parquet data, which is neither copied nor ever changed."""
-        with self.transaction():
-            schema = StructType.fromDDL(SCHEMAS[name]).jsonValue()
-            folder = Folder(Storage(self.spark, path).root, where=where)
-            self._set(name, Table(schema, day_column=day_column, folders=[folder]))
+        folder = Folder(Storage(self.spark, path).root, where=where)
+        self._set(name, StructType.fromDDL(SCHEMAS[name]), day_column, [folder])
 
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole table and return it read back. Rows that come day by day need no ``rebalance``."""
-        with self.transaction():
-            folder = self._write(name, rows, day_column if self._partition_days else None, rebalance=rebalance)
-            self._set(name, Table(rows.schema.jsonValue(), day_column=day_column, folders=[folder]))
+        self._set(name, rows.schema, day_column, [self._write(name, rows, day_column, rebalance)])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Add ``rows`` and return just them, read back. They are not shuffled, as a file's rows share their day."""
-        with self.transaction():
-            table = self._tables.get(name) or Table(rows.schema.jsonValue(), day_column=day_column)
-            folder = self._write(name, rows, day_column if self._partition_days else None, rebalance=False)
-            table.folders.append(folder)
-            self._set(name, table)
-        return self.spark.read.schema(rows.schema).parquet(self._storage.locate(folder.path)).selectExpr(*rows.columns)
-
-    def replace_days(
-        self,
-        name: str,
-        rows: DataFrame,
-        day_column: str,
-        days: Days,
-        always_partition: bool = False,
-        file_format: str = "parquet",
-    ) -> None:
+    def append(self, name: str, rows: DataFrame, day_column: str | None = None, rebalance: bool = False) -> DataFrame:
+        """Add ``rows`` and return just them, read back. Rows of many days in no order need a ``rebalance``."""
+        folder = self._write(name, rows, day_column, rebalance)
+        self._set(name, rows.schema, day_column, [*self._folders(name), folder])
+        return self._scan(name, [folder])
+
+    def replace_days(self, name: str, rows: DataFrame, day_column: str, days: Days, as_format: str = "parquet") -> None:
         """Make the ``rows`` of ``days`` those days' content, even if there are none. Other days stay untouched."""
-        keys = _day_keys(days)
-        crowded = len(self.plain_folders(name)) >= MAX_PLAIN_FOLDERS
-        partition_by = day_column if always_partition or self._partition_days or crowded else None
-        with self.transaction():
-            table = self._tables.get(name) or Table(rows.schema.jsonValue(), file_format, day_column)
-            if keys:
-                own_rows = rows.where(on_days(day_column, days))
-                written = self._write(name, own_rows, partition_by, file_format, len(keys) > MAX_DAYS_PER_TASK)
-                if written.days is None:
-                    written.days = sorted(keys)
-                for folder in table.folders:
-                    folder.give_up(keys)
-                table.folders = [folder for folder in table.folders if folder.days != []] + [written]
-            self._set(name, table)
+        folders = [folder.without(_day_keys(days)) for folder in self._folders(name)]
+        if days:
+            own_rows = rows.where(on_days(day_column, days))
+            folders.append(self._write(name, own_rows, day_column, len(days) > MAX_DAYS_PER_TASK, as_format))
+        self._set(name, rows.schema, day_column, folders, as_format)
+
+    def project(self, name: str, source: str, columns: Iterable[str]) -> None:
+        """Make a table of some columns of an unpartitioned one as it is now. The two share their files."""
+        schema = self.read(source).schema
+        self._set(name, StructType([schema[column] for column in columns]), None, self._folders(source))
 
     def drop(self, name: str) -> None:
         """Leave a table out of the next version."""
         with self.transaction():
             self._tables.pop(name, None)
-            self._frames.pop(name, None)
 
     def versions(self) -> list[int]:
-        """The versions that are kept for readers, oldest first."""
-        return self._versions.kept()
+        """All versions in storage, oldest first: the kept ones, and the expired ones that earlier runs have left."""
+        return self._versions.stored()
 
     def leftovers(self) -> list[str]:
-        """Paths that no kept version needs: older versions and stopped attempts of earlier runs.
+        """Paths that no kept version needs: expired versions and stopped attempts of earlier runs.
 
         A run removes only what it wrote itself, so these are left to whoever looks after the storage. Ask while no job
         is running, as a job's folders count as unneeded until it commits.
@@ -199,14 +207,14 @@ class Warehouse:
     def _folders(self, name: str) -> list[Folder]:
         return self._tables[name].folders if self.has(name) else []
 
-    def _scan(self, name: str, keys: set[str] | None) -> DataFrame:
+    def _scan(self, name: str, folders: Sequence[Folder], keys: set[str] | None = None) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else StructType.fromJson(table.schema)
         partitions, plain = [], defaultdict(list)
-        for folder in table.folders:
+        for folder in folders:
             path = self._storage.locate(folder.path)
             wanted = folder.days if keys is None else sorted(folder.may_hold(keys))
-            if folder.partitioned:
+            if folder.days is not None:
                 partitions += [f"{path}/{table.day_column}={key}" for key in wanted]
             elif wanted != []:
                 plain[folder.where, tuple(folder.replaced)].append(path)
@@ -217,27 +225,32 @@ class Warehouse:
             scans.append(scan.where(~on_days(table.day_column, list(map(_key_day, replaced)))) if replaced else scan)
         if partitions:
             scan = self.spark.read.load(partitions, table.file_format, schema, basePath=f"{self.root}/tables/{name}")
-            scans.append(scan.selectExpr(*schema.names))
+            scans.append(scan.selectExpr(*(f"`{column}`" for column in schema.names)))
         return union_all(scans) if scans else literal_table(self.spark, [], schema)
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, file_format: str = "parquet", rebalance: bool = True
+        self, name: str, rows: DataFrame, day_column: str | None, rebalance: bool, as_format: str = "parquet"
     ) -> Folder:
-        path = self._storage.new_folder(f"tables/{name}/write=w")
-        if partition_by is None:
-            packed = rows if self._partition_days else rows.coalesce(self.spark.sparkContext.defaultParallelism)
-            packed.write.save(self._storage.locate(path), file_format)
-            return Folder(path)
+        folder = Folder(self._versions.new_folder(name))
         # Rebalancing splits a heavy day over many tasks and packs light days together.
-        arranged = rows.hint("rebalance", partition_by) if rebalance else rows
-        arranged.write.save(self._storage.locate(path), file_format, partitionBy=partition_by)
-        entries = (entry.partition("=") for entry in self._storage.names(path))
-        return Folder(path, partitioned=True, days=[key for column, _, key in entries if column == partition_by])
+        arranged = rows.hint("rebalance", day_column) if day_column and rebalance else rows
+        arranged.write.save(self._storage.locate(folder.path), as_format, partitionBy=day_column)
+        if day_column is None:
+            return folder
+        entries = (entry.partition("=") for entry in self._storage.names(folder.path))
+        return replace(folder, days=[key for column, _, key in entries if column == day_column])
+
+    def _set(
+        self, name: str, schema: StructType, day_column: str | None, folders: list[Folder], as_format: str = "parquet"
+    ) -> None:
+        with self.transaction():
+            used = [folder for folder in folders if folder.days != []]
+            self._tables[name] = Table(schema.jsonValue(), as_format, day_column, used)
 
-    def _set(self, name: str, table: Table) -> None:
-        self._tables[name] = table
-        self._frames.pop(name, None)
+    def _move_to(self, version: Version) -> None:
+        self._base, self.version = version, version.number
+        self._tables, self.notes, self._overruling = dict(version.tables), dict(version.notes), set()
 
     def _commit(self) -> None:
-        self._versions.add(Version(self.version + 1, self._tables, self.notes))
-        self.version += 1
+        if (self._tables, self.notes) != (self._base.tables, self._base.notes):
+            self._base = self._versions.add(self._base, self._tables, self.notes, self._overruling)

@@ -19,14 +19,14 @@ from stakeline.runtime import Keep, run_together, scratch, shared_folder, union_
 from stakeline.sources.tables import TableFolder
 from stakeline.sources.warehouse import Warehouse
 
-HALF_HOURLY = "30 minutes"
 REPLAY_BATCHES = 3
+REPLAY_FILE_ROWS = 2**20
 
-_SMALLEST_FILE_BYTES = 256 * 2**10
+BatchHandler = Callable[[DataFrame, Keep], None]
 
 
-def start_stream(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Keep], None], every: str | None
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None
 ) -> StreamingQuery:
     """Call ``handle(batch, keep)`` at an interval such as ``"30 minutes"``, or else once over all that has arrived.
 
@@ -34,7 +34,6 @@ def start_stream(
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        warehouse.refresh()
         with scratch(warehouse.spark) as keep:
             handle(batch, keep)
 
@@ -42,6 +41,17 @@ def start_stream(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def start_stream(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None
+) -> StreamingQuery:
+    """:func:`for_each_batch` with each batch as one commit, which is done again if another job gets in its way."""
+
+    def commit(batch: DataFrame, keep: Keep) -> None:
+        warehouse.commit(partial(handle, batch, keep))
+
+    return for_each_batch(stream, warehouse, name, commit, every)
+
+
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
     """One stream of several tables' rows, a struct column per table, so that they share batches and a checkpoint."""
     return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
@@ -60,16 +70,11 @@ def separated(batch: DataFrame) -> Iterator[dict[str, DataFrame]]:
 def replay_table(folder: TableFolder, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for running history through a streaming job.
 
-    A batch is a number of files. A table with too few to keep the cores busy is first copied, row for row, into more.
+    Spark cuts streams only between files, so the table is first copied, row for row, into files of equal length.
     """
-    spark, path, table = folder.spark, folder.path(name), folder.read(name)
-    tasks = min(folder.size([name]) // (batches * _SMALLEST_FILE_BYTES) + 1, spark.sparkContext.defaultParallelism)
-    file_count = len(table.inputFiles())
-    if file_count < max(batches * tasks, 2):
-        path = shared_folder(spark, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * tasks))).parquet(path)
-        file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files_per_batch = math.ceil(file_count / batches) if file_count >= 2 * batches else 1
+    spark, table, path = folder.spark, folder.read(name), shared_folder(folder.spark, "arrivals")
+    table.write.option("maxRecordsPerFile", min(math.ceil(table.count() / batches), REPLAY_FILE_ROWS)).parquet(path)
+    files_per_batch = math.ceil(len(spark.read.schema(table.schema).parquet(path).inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

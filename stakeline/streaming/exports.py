@@ -11,6 +11,7 @@ from stakeline.functions.cleaning import clean_id
 from stakeline.plans.archiving import archive_files
 from stakeline.plans.ingest import FILE_KEY, load_items
 from stakeline.runtime import Keep, union_all
+from stakeline.sources.archive import by_location
 from stakeline.sources.layouts import SOURCES
 from stakeline.sources.warehouse import Warehouse
 from stakeline.streaming.batches import start_stream
@@ -25,13 +26,12 @@ def stream_export_load(
 
     def handle(batch: DataFrame, keep: Keep) -> None:
         items = archive_files(warehouse, batch, keep)
-        with warehouse.transaction():
-            arrivals = load_items(warehouse, items, clock(), keep).items.select("source_path", *FILE_KEY, "outcome")
-            if warehouse.has(ARRIVALS):
-                arrivals = arrivals.join(warehouse.read(ARRIVALS), ["source_path", *FILE_KEY], "left_anti")
-            warehouse.append(ARRIVALS, arrivals)
+        arrivals = load_items(warehouse, items, clock(), keep).items.select("source_path", *FILE_KEY, "outcome")
+        if warehouse.has(ARRIVALS):
+            arrivals = arrivals.join(warehouse.read(ARRIVALS), ["source_path", *FILE_KEY], "left_anti")
+        warehouse.append(ARRIVALS, arrivals)
 
-    return start_stream(files, warehouse, ARRIVALS, handle, every)
+    return start_stream(by_location(files), warehouse, ARRIVALS, handle, every)
 
 
 def arrival_summary(warehouse: Warehouse) -> DataFrame:

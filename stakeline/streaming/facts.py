@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.operators.profile import daily_totals
-from stakeline.plans.incremental import TouchedDays, merge_bonus, merge_records
-from stakeline.plans.ingest import Increment
+from stakeline.plans.incremental import TouchedDays, update_facts
+from stakeline.plans.ingest import Increment, append_increment
 from stakeline.reports.games import bonus_totals
 from stakeline.reports.payments import payment_windows
 from stakeline.runtime import Keep
@@ -23,6 +23,12 @@ BONUS_TOTALS = "bonus_totals"
 PAYMENT_WINDOWS = "payment_windows"
 
 
+def _take_in(warehouse: Warehouse, source: Source, rows: DataFrame, ledger: DataFrame | None = None) -> TouchedDays:
+    """Append a batch to its raw table, so that a later rebuild has it too, and merge it into the facts."""
+    append_increment(warehouse, Increment({source: rows}, ledger))
+    return update_facts(warehouse, [source])[source]
+
+
 def _refresh_totals(
     warehouse: Warehouse, table: str, source: Source, days: TouchedDays, summarise: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -34,7 +40,7 @@ def stream_facts(warehouse: Warehouse, source: Source, raw: DataFrame, every: st
     """Keep the fact table of deposits, withdrawals or bets current from a stream of raw rows."""
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        merge_records(warehouse, source, batch)
+        _take_in(warehouse, source, batch)
 
     return start_stream(raw, warehouse, source.fact_table, handle, every)
 
@@ -43,9 +49,8 @@ def stream_bet_totals(warehouse: Warehouse, raw: DataFrame, every: str | None =
     """Keep each user's daily betting totals current. A re-exported or corrected bet counts once."""
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        with warehouse.transaction():
-            days = merge_records(warehouse, BET, batch) - {None}
-            _refresh_totals(warehouse, BET_TOTALS, BET, days, lambda bets: daily_totals(bets, BET))
+        days = _take_in(warehouse, BET, batch) - {None}
+        _refresh_totals(warehouse, BET_TOTALS, BET, days, lambda bets: daily_totals(bets, BET))
 
     return start_stream(raw, warehouse, BET_TOTALS, handle, every)
 
@@ -54,9 +59,8 @@ def stream_payment_windows(warehouse: Warehouse, raw: DataFrame, every: str | No
     """Keep each payment channel's half-hour windows current, revising them however late a status changes."""
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        with warehouse.transaction():
-            days = merge_records(warehouse, RECHARGE, batch) - {None}
-            _refresh_totals(warehouse, PAYMENT_WINDOWS, RECHARGE, days, payment_windows)
+        days = _take_in(warehouse, RECHARGE, batch) - {None}
+        _refresh_totals(warehouse, PAYMENT_WINDOWS, RECHARGE, days, payment_windows)
 
     return start_stream(raw, warehouse, PAYMENT_WINDOWS, handle, every)
 
@@ -67,8 +71,9 @@ def stream_bonus_totals(
     """Keep daily bonus totals current while newer slices, and at last the full-day file, displace earlier files."""
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        with separated(batch) as arrived, warehouse.transaction():
-            days = merge_bonus(warehouse, Increment({BONUS: arrived[BONUS.raw_table]}, arrived[LEDGER]))
-            _refresh_totals(warehouse, BONUS_TOTALS, BONUS, days, bonus_totals)
+        with separated(batch) as arrived:
+            entries = arrived[LEDGER].where(f"source_name = '{BONUS.name}'")
+            days = _take_in(warehouse, BONUS, arrived[BONUS.raw_table], entries)
+        _refresh_totals(warehouse, BONUS_TOTALS, BONUS, days, bonus_totals)
 
     return start_stream(interleave({BONUS.raw_table: raw, LEDGER: ledger}), warehouse, BONUS_TOTALS, handle, every)

@@ -31,9 +31,8 @@ def stream_phone_sync(
         ids = keep(missing_phone_ids(batch, warehouse.read(LEDGER), None, "realtime", include_masked))
         if ids.isEmpty() and warehouse.has(LOOKUPS):
             return
-        with warehouse.transaction():
-            changes = look_up_phones(warehouse, ids, clock(), keep)
-            warehouse.append(LOOKUPS, changes.select("user_id", "updated_at", "outcome"))
+        changes = look_up_phones(warehouse, ids, clock(), keep, as_update=True)
+        warehouse.append(LOOKUPS, changes.select("user_id", "updated_at", "outcome"))
 
     return start_stream(raw_users, warehouse, LOOKUPS, handle, every)
 

@@ -1,78 +1,83 @@
-"""Keep facts and labels current through the day, and publish every other hour."""
+"""Run the half-hourly job on streams, by the clock: gaps grow and even hours come whether or not anything arrives."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now
+from stakeline.operators.export_windows import SLICE_MINUTES
 from stakeline.plans.archiving import archive_files
-from stakeline.plans.incremental import apply_increment, load_and_merge
-from stakeline.plans.ingest import Increment
-from stakeline.plans.publish import ERROR_CHECKS, PublicationRefused, publish
-from stakeline.plans.rebuild import relabel, stored_parameters
+from stakeline.plans.ingest import Increment, append_increment, load_items
+from stakeline.plans.refresh import RefreshOptions, run_refresh
 from stakeline.runtime import Keep
-from stakeline.sources.layouts import SOURCES
+from stakeline.sources.archive import by_location
+from stakeline.sources.layouts import names_of
 from stakeline.sources.tables import LEDGER
 from stakeline.sources.warehouse import Warehouse
-from stakeline.streaming.batches import HALF_HOURLY, interleave, separated, start_stream
+from stakeline.streaming.batches import BatchHandler, for_each_batch, interleave, separated
 
-log = logging.getLogger(__name__)
 
+@dataclass(frozen=True, kw_only=True)
+class Schedule(RefreshOptions):
+    """Refresh at once and then whenever the clock shows a multiple of ``every``; with ``None``, just once."""
 
-@dataclass(frozen=True)
-class Schedule:
-    """When to refresh and publish.
+    every: timedelta | None = timedelta(minutes=SLICE_MINUTES)
+    clock: Clock = business_now
+    sleep: Callable[[float], None] = time.sleep
 
-    ``every=None`` works once through all that has arrived and then stops. Labels are as of the clock's day unless
-    ``as_of`` fixes one.
-    """
 
-    every: str | None = HALF_HOURLY
-    force_publish: bool = False
-    as_of: date | None = None
-    clock: Clock = business_now
+def _refresh_once(
+    warehouse: Warehouse, target: Warehouse | None, stream: DataFrame, name: str, load: BatchHandler, schedule: Schedule
+) -> None:
+    """One refresh for each batch of what has arrived since last time, or a single one if nothing has."""
+    handled = []
+
+    def handle(batch: DataFrame, keep: Keep) -> None:
+        run_refresh(warehouse, target, partial(load, batch, keep), schedule.clock(), schedule)
+        handled.append(batch)
+
+    # Each choice of sources has its own position, so what one passes over is still there for another.
+    position = "-".join([name, *names_of(schedule.sources)])
+    for_each_batch(stream, warehouse, position, handle, every=None).awaitTermination()
+    if not handled:
+        run_refresh(warehouse, target, None, schedule.clock(), schedule)
 
 
-def _relabel_and_publish(warehouse: Warehouse, target: Warehouse | None, schedule: Schedule) -> None:
-    now = schedule.clock()
-    today = schedule.as_of or now.date()
-    relabel(warehouse, today, stored_parameters(warehouse))
-    if target is None or not (schedule.force_publish or now.hour % 2 == 0):
-        return
-    try:
-        publish(warehouse, target, today, ERROR_CHECKS)
-    except PublicationRefused as refusal:
-        # Readers keep the previous version, and later slices may well mend what the gates found.
-        log.error("not published: %s", refusal)
+def _follow(refresh: Callable[[Schedule], None], schedule: Schedule) -> None:
+    refresh(schedule)
+    while schedule.every:
+        schedule.sleep((schedule.every - (schedule.clock() - datetime.min) % schedule.every).total_seconds())
+        refresh(schedule)
 
 
 def refresh_from_tables(
     warehouse: Warehouse, target: Warehouse | None, streams: Mapping[str, DataFrame], schedule: Schedule = Schedule()
-) -> StreamingQuery:
-    """Follow the five raw tables and the ledger, given as streams by table name, and relabel as of today."""
+) -> None:
+    """Follow the raw tables and the ledger, given as streams by table name, for as long as the schedule says."""
 
-    def handle(batch: DataFrame, _: Keep) -> None:
+    def load(batch: DataFrame, _: Keep) -> None:
         with separated(batch) as arrived:
-            rows = {source: arrived[source.raw_table] for source in SOURCES}
-            apply_increment(warehouse, Increment(rows, arrived[LEDGER]))
-        _relabel_and_publish(warehouse, target, schedule)
+            rows = {source: arrived[source.raw_table] for source in schedule.sources}
+            entries = arrived[LEDGER].where(F.col("source_name").isin(names_of(schedule.sources)))
+            append_increment(warehouse, Increment(rows, entries))
 
-    return start_stream(interleave(streams), warehouse, "refresh_from_tables", handle, schedule.every)
+    stream = interleave({name: streams[name] for name in (*(source.raw_table for source in schedule.sources), LEDGER)})
+    _follow(partial(_refresh_once, warehouse, target, stream, "tables", load), schedule)
 
 
 def refresh_from_exports(
     warehouse: Warehouse, target: Warehouse | None, files: DataFrame, schedule: Schedule = Schedule()
-) -> StreamingQuery:
-    """Follow a stream of arriving CSV slices: archive, load and merge them, and relabel as of today."""
+) -> None:
+    """Follow a stream of arriving CSV slices, which are archived and loaded, for as long as the schedule says."""
 
-    def handle(batch: DataFrame, keep: Keep) -> None:
-        load_and_merge(warehouse, archive_files(warehouse, batch, keep), schedule.clock(), keep)
-        _relabel_and_publish(warehouse, target, schedule)
+    def load(batch: DataFrame, keep: Keep) -> None:
+        load_items(warehouse, archive_files(warehouse, batch, keep, schedule.sources), schedule.clock(), keep)
 
-    return start_stream(files, warehouse, "refresh_from_exports", handle, schedule.every)
+    _follow(partial(_refresh_once, warehouse, target, by_location(files), "exports", load), schedule)

@@ -7,8 +7,9 @@ import pytest
 from stakeline import vocabulary as words
 from stakeline.cli import main
 from stakeline.plans.run_log import refresh_run_ledger
+from stakeline.queries import reports
 from stakeline.sources.layouts import BET, RECHARGE, USER
-from stakeline.sources.tables import CONTACTS, OVERVIEW, SNAPSHOTS, STATE
+from stakeline.sources.tables import CONTACTS, LEDGER, OVERVIEW, SNAPSHOTS, STATE
 from stakeline.sources.warehouse import Warehouse
 from tests.support import D, ago, bet, by, csv_bytes, deposit, read_rows, user
 
@@ -16,7 +17,7 @@ from tests.support import D, ago, bet, by, csv_bytes, deposit, read_rows, user
 @pytest.fixture
 def run(spark, tmp_path):
     def run_command(*arguments):
-        places = ["--warehouse", tmp_path / "warehouse", "--target", tmp_path / "target", "--small"]
+        places = ["--warehouse", tmp_path / "warehouse", "--target", tmp_path / "target"]
         return main([str(argument) for argument in [*places, *arguments]])
 
     return run_command
@@ -30,7 +31,8 @@ def deliver(folder, name, content):
 
 def test_from_a_history_pack_to_a_replayed_publication(spark, run, tmp_path, capsys):
     assert run("bootstrap", deliver(tmp_path / "pack", f"dt={ago(9)}/users.csv", csv_bytes(USER, [user("1")]))) == 0
-    assert run("user-backfill", deliver(tmp_path / "all", "users.csv", csv_bytes(USER, [user("2")])), "--date", D) == 0
+    everyone = deliver(tmp_path / "all", "users.csv", csv_bytes(USER, [user("2")]))
+    assert run("user-backfill", everyone, "--start", ago(200), "--date", D) == 0
     inbox = deliver(tmp_path / "inbox", "bet_daily_1.csv", csv_bytes(BET, [bet("1", 0)]))
     assert run("daily", "--inbox", inbox, "--date", D) == 0
     assert run("backfill", "--start", ago(2), "--date", ago(1)) == 0
@@ -46,6 +48,17 @@ def test_from_a_history_pack_to_a_replayed_publication(spark, run, tmp_path, cap
     printed = capsys.readouterr().out
     assert "SUCCESS" in printed and "用户状态" in printed and words.HEALTHY in printed
 
+    backfill = Warehouse(spark, tmp_path / "warehouse").read(LEDGER).where("task_variant = 'user_reg_backfill'").first()
+    assert (str(backfill.window_start), str(backfill.window_end)) == (f"{ago(200)} 00:00:00", f"{D} 23:59:59")
+    # The stored history shows what was known before the replay, and the other reports what is known now.
+    for place in ("warehouse", "target"):
+        changes = reports.state_changes(spark, str(tmp_path / place), ago(1), D).collect()
+        assert changes == [("1", words.NOT_ACTIVATED, words.PLAYS_ONLY)]
+    spells = reports.state_spells(spark, str(tmp_path / "warehouse"), D, D)
+    assert by("user_id", spells, "state_4") == {"1": words.HEALTHY, "2": words.NOT_ACTIVATED}
+    assert run("label-distribution", "--date", D) == run("state-changes", ago(1), "--date", D) == 0
+    assert capsys.readouterr().out.count(words.PLAYS_ONLY) == 2
+
 
 def test_following_a_folder_of_slices(spark, run, tmp_path):
     assert run("realtime", deliver(tmp_path / "slices", "用户 1%.csv", csv_bytes(USER, [user("1")])), "--once") == 0
@@ -76,7 +89,10 @@ def test_contact_commands_on_adopted_tables(spark, run, tmp_path, tiny_data):
     assert by("user_id", Warehouse(spark, tmp_path / "warehouse").read(CONTACTS), "mobile_number")["new"] == "5550100"
 
 
-@pytest.mark.parametrize("arguments", [["daily"], ["publish", "--sources", "bets"], ["set-thresholds", "unknown=1"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["daily"], ["publish", "--sources", "bets"], ["set-thresholds", "unknown=1"], ["daily", "--thresholds", "no file"]],
+)
 def test_wrong_arguments_are_explained(run, arguments):
     with pytest.raises(SystemExit, match="2"):
         run(*arguments)

@@ -105,7 +105,7 @@ def test_later_files_win_and_an_empty_nickname_hides_only_within_its_file(spark,
         "a-b.txt": b"id;phone\n1;5550104\n2;5550105;\n4;--\nshort",
         "ignored.bak": b"1,5550199",
     }
-    report = jobs.import_contact_lists(warehouse, lists(spark, files), later).report
+    report = jobs.import_contact_lists(warehouse, lists(spark, files), later)
     assert sorted(contacts.phone_book(warehouse.read(CONTACTS)).collect()) == [
         ("1", "5550104", "Stored", "import_dir:a-b.txt", NOW, later),
         ("2", "5550105", "Kept", "import_dir:a-b.txt", later, later),

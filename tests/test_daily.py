@@ -1,11 +1,13 @@
 """The nightly job end to end."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from stakeline import vocabulary as words
-from stakeline.parameters import SHIPPED_THRESHOLDS
+from stakeline.functions.dates import day_literal
+from stakeline.parameters import SHIPPED_THRESHOLDS, read_thresholds
 from stakeline.plans import daily
 from stakeline.plans.archiving import NoExportsError, archive_exports
 from stakeline.plans.daily import DailyOptions, run_daily
@@ -13,6 +15,7 @@ from stakeline.plans.mart import Mart
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries import jobs, sql
 from stakeline.queries.common import LOADED_TABLES
+from stakeline.runtime import shared_folder
 from stakeline.sources import tables
 from stakeline.sources.layouts import BET, RECHARGE, USER
 from tests import plain
@@ -92,13 +95,28 @@ def test_incremental_runs_equal_a_rebuild(warehouse, target, files):
     assert target.versions() == []
 
 
-def test_a_run_can_be_limited_to_sources_and_to_the_existing_manifest(warehouse, files):
+def test_a_run_can_be_limited_to_sources_and_to_the_existing_manifest(spark, warehouse, files):
+    scratch = Path(shared_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
     archive_exports(warehouse, files, NOW)
-    run_daily(warehouse, None, None, ago(1), DailyOptions(sources=(USER,), skip_download=True, sync_phones=False))
+    run_daily(warehouse, None, None, ago(1), DailyOptions(sources=(USER,), skip_download=True))
     assert by("source_name", warehouse.read(tables.LEDGER), "row_count") == {"user": 2}
+    assert set(scratch.glob("*")) == before
 
 
-@pytest.mark.parametrize(("day", "options"), [(ago(9), DailyOptions()), (D, DailyOptions(require_core_sources=True))])
+def test_tuned_thresholds_last_through_a_run(warehouse, files, tmp_path):
+    (tmp_path / "tuned.yaml").write_text("thresholds:\n  # stricter\n  stable_r_gap_threshold: 1\n\n")
+    options = DailyOptions(sync_phones=False, thresholds=read_thresholds(tmp_path / "tuned.yaml"))
+    overview = run_daily(warehouse, None, files.withColumn("dt", day_literal(D)), D, options)
+    assert by("user_id", overview, "state_4")["1"] == words.SLOWING
+    stored = by("threshold_key", warehouse.read(tables.THRESHOLDS), "threshold_value")
+    assert stored == SHIPPED_THRESHOLDS | {"stable_r_gap_threshold": 1}
+
+
+@pytest.mark.parametrize(
+    ("day", "options"),
+    [(ago(9), DailyOptions()), (ago(9), DailyOptions(skip_download=True)), (D, DailyOptions(require_core_sources=True))],
+)
 def test_missing_exports_fail_the_run(warehouse, target, files, day, options):
     with pytest.raises(NoExportsError):
         run_daily(warehouse, target, files, day, options)

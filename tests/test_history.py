@@ -110,9 +110,9 @@ def test_a_user_backfill_can_be_repeated(spark, loaded):
     assert loaded.read(USER.raw_table).count() == 4
 
 
-def test_folding_events_in_instalments_equals_folding_them_at_once(spark, warehouse, odd_data):
+def test_folding_events_in_instalments_of_any_order_equals_folding_them_at_once(spark, warehouse, odd_data):
     events = read_rows(odd_data, RUN_EVENTS)
-    for start in range(0, 1000, 250):
+    for start in (750, 0, 500, 250):
         warehouse.append(
             RUN_EVENTS, table(spark, RUN_EVENTS, [e for e in events if start <= e["event_id"] < start + 250])
         )

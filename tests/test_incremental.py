@@ -1,19 +1,26 @@
 """Merging increments equals rebuilding, and touches no more than it must."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 
-from stakeline.plans import incremental
+from stakeline.parameters import SHIPPED
+from stakeline.plans import corrections, incremental
 from stakeline.plans.archiving import archive_files
-from stakeline.plans.incremental import apply_increment, load_and_merge
+from stakeline.plans.incremental import apply_increment, update_mart
 from stakeline.plans.ingest import Increment, load_items
+from stakeline.plans.mart import Mart
+from stakeline.plans.rebuild import rebuild_mart
+from stakeline.plans.summary import relabel_from_summary
 from stakeline.runtime import materialize
-from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, SOURCES
-from stakeline.sources.tables import LEDGER, PROFILE
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, RECHARGE, SOURCES
+from stakeline.sources.tables import LEDGER, OVERVIEW, PROFILE
+from stakeline.sources.warehouse import Warehouse
 from tests.support import (
     NOW,
+    D,
     ago,
     assert_same_rows,
     bet,
@@ -27,6 +34,7 @@ from tests.support import (
     mart_of,
     noon,
     table,
+    user,
     withdrawal,
 )
 
@@ -94,7 +102,60 @@ def test_rows_that_were_loaded_without_a_merge_are_not_skipped_by_the_next_one(s
         files = export_files(spark, export(f"{user_id}.csv", csv_bytes(BET, [bet(user_id, 0)])))
         return archive_files(warehouse, files, materialize)
 
-    load_and_merge(warehouse, items("1"), NOW)
-    load_items(warehouse, items("2"), NOW)
-    load_and_merge(warehouse, items("3"), NOW)
+    for user_id in "123":
+        load_items(warehouse, items(user_id), NOW)
+        if user_id != "2":
+            update_mart(warehouse)
     assert by("user_id", warehouse.read(PROFILE), "bet_cnt") == {"1": 1, "2": 1, "3": 1}
+
+
+def test_a_rebuild_keeps_merged_rows_even_if_they_are_merged_while_it_runs(spark, warehouse):
+    apply_increment(warehouse, increment(spark, {"raw_bet": [bet("before", 0)]}))
+    with warehouse.transaction():
+        rebuild_mart(warehouse)
+        apply_increment(Warehouse(spark, warehouse.root), increment(spark, {"raw_bet": [bet("meanwhile", 0)]}))
+    assert by("user_id", warehouse.read(PROFILE), "bet_cnt") == {"before": 1}
+    update_mart(warehouse)
+    assert by("user_id", warehouse.read(PROFILE), "bet_cnt") == {"before": 1, "meanwhile": 1}
+
+
+class WatchedWarehouse(Warehouse):
+    """Notes the table and day of every file that a read lists."""
+
+    def __init__(self, warehouse):
+        self.opened = set()
+        super().__init__(warehouse.spark, warehouse.root)
+
+    def _scan(self, name, *selection):
+        rows = super()._scan(name, *selection)
+        self.opened |= {(name, *re.findall(r"=(\d{4}-\d\d-\d\d)/", file)) for file in rows.inputFiles()}
+        return rows
+
+
+def test_slices_and_replays_open_no_history_and_still_equal_a_rebuild(spark, warehouse, target):
+    history = {
+        "raw_user": [user(name, 400, dt=ago(400)) for name in ("old", "edge", "undated", "idle")],
+        "raw_bet": [bet("old", 300, dt=ago(300)), bet("edge", 28, dt=ago(28)), bet("edge", 27, dt=ago(27))],
+        "raw_recharge": [deposit("old", n, dt=ago(n), order_id=f"day {n}") for n in (300, 200, 28)],
+        "raw_withdraw": [withdrawal("old", 250, dt=ago(250)), withdrawal("undated", None, dt=ago(250))],
+        "raw_bonus": [claim("old", 300, dt=ago(300))],
+        LEDGER: [entry("bonus", "bonus_daily", dt=ago(300))],
+    }
+    apply_increment(warehouse, increment(spark, history))
+    relabel_from_summary(warehouse, ago(1), SHIPPED)
+
+    watched = WatchedWarehouse(warehouse)
+    today = {"raw_recharge": [deposit("old", 0)], "raw_bonus": [claim("old", 0)], LEDGER: [entry("bonus", "bonus_daily")]}
+    apply_increment(watched, increment(spark, today))
+    relabel_from_summary(watched, D, SHIPPED)
+    assert {day for _, *days in watched.opened for day in days} == {str(D), str(ago(27)), str(ago(28))}
+    assert watched.mark("fact_user") == warehouse.mark("fact_user")
+    assert_same_rows(watched.read(OVERVIEW), Mart(watched).overview([D]))
+
+    watched = WatchedWarehouse(warehouse)
+    failed_after_all = deposit("old", 200, order_id="day 200", status="failed", ingested_at=LATER)
+    corrections.replay_rows(watched, target, {RECHARGE: table(spark, RECHARGE.raw_table, [failed_after_all])}, D)
+    assert not {BET.raw_table, BET.fact_table} & {name for name, *_ in watched.opened}
+    relabel_from_summary(watched, D, SHIPPED)
+    assert by("user_id", watched.read(OVERVIEW), "total_recharge_count")["old"] == 3
+    assert_same_rows(watched.read(OVERVIEW), target.read(OVERVIEW))

@@ -3,7 +3,7 @@
 import hashlib
 import json
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,8 +13,9 @@ from stakeline.plans.bulk_import import bulk_import, table_name
 from stakeline.plans.history import bootstrap
 from stakeline.queries import ingest as queries
 from stakeline.queries import sql
+from stakeline.sources import archive
 from stakeline.sources.exports import discover_exports, newest_exports, read_export_records
-from stakeline.sources.folders import as_exports, read_folder
+from stakeline.sources.folders import HiddenFilesError, as_exports, read_folder
 from stakeline.sources.layouts import BET, BONUS, SOURCES, USER
 from stakeline.sources.tables import EXPORT_FILES, LEDGER
 from tests import plain
@@ -117,7 +118,7 @@ def test_manifest_items_describe_the_discovered_exports(spark, small_data):
     assert by("file_path", discovered, "source_name") == by("source_path", expected, "source_name")
 
 
-def test_the_archive_holds_the_files_and_is_never_overwritten(spark, warehouse, monkeypatch):
+def test_the_archive_holds_the_files_and_is_never_overwritten(spark, warehouse):
     root, files = Path(warehouse.root.removeprefix("file:")), export_files(spark, *MESSY_FILES)
     assert archiving.read_manifests(warehouse, [D]).isEmpty()
     assert archiving.archive_exports(warehouse, files, NOW) == [ago(24), D]
@@ -128,12 +129,25 @@ def test_the_archive_holds_the_files_and_is_never_overwritten(spark, warehouse,
     assert list(json.loads(manifest.read_text(encoding="utf-8"))) == ["dt", "generated_at", "items"]
 
     written = {path: path.stat().st_mtime_ns for path in root.glob("raw_files/*/*/*")}
-    monkeypatch.setattr(archiving, "MANIFEST_PAGE_ITEMS", 1)
     archiving.archive_exports(warehouse, files, NOW)
     assert {path: path.stat().st_mtime_ns for path in root.glob("raw_files/*/*/*")} == written
     assert_same_rows(archiving.read_manifests(warehouse), items)
 
 
+def test_files_that_are_read_a_few_bytes_at_a_time_load_like_whole_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(archive, "BLOCK_BYTES", 2)
+    monkeypatch.setattr(archive, "RECORDS_PER_RUN", 3)
+    ingest.load_days(warehouse, archiving.archive_exports(warehouse, export_files(spark, *MESSY_FILES), NOW), NOW)
+
+    plain.load(MESSY_FILES, expected := {})
+    for source in (BET, BONUS):
+        columns = ["file_hash", *(field.name for field in source.fields)]
+        loaded = records(warehouse.read(source.raw_table).orderBy("row_id").select(*columns))
+        assert loaded == [{name: row[name] for name in columns} for row in expected[source.raw_table]]
+    windows = warehouse.read(LEDGER).select("task_variant", "window_start", "window_end")
+    assert set(windows.collect()) == {("bet_realtime", NOW - timedelta(minutes=30), NOW), ("local_discovered", None, None)}
+
+
 def test_an_archived_file_that_was_changed_is_not_loaded(spark, warehouse):
     archiving.archive_exports(warehouse, export_files(spark, export("a.csv", csv_bytes(USER, [user("1")]))), NOW)
     (archived,) = Path(warehouse.root.removeprefix("file:")).glob("raw_files/*/*/*")
@@ -250,3 +264,11 @@ def test_a_folder_becomes_file_rows_with_dates_and_variants(spark, tmp_path):
         names[1]: (D, None),
         names[2]: (D, "user_login_realtime__fallback_day"),
     }
+
+
+def test_exports_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", "x/_late/c.csv", "x/_SUCCESS", ".a.csv.crc"):
+        (tmp_path / "in [box]" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in [box]" / name).write_bytes(b"content")
+    with pytest.raises(HiddenFilesError, match="rename _b.csv, x/_late/c.csv$"):
+        read_folder(spark, str(tmp_path / "in [box]"))

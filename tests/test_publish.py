@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeline import vocabulary as words
+from stakeline.operators.overview import DISPLAY_HEADERS
 from stakeline.plans import publish as publishing
 from stakeline.plans.mart import StoredMart
-from stakeline.plans.publish import ERROR_CHECKS, GateOptions, PublicationRefused, check_day, publish
+from stakeline.plans.publish import ERROR_CHECKS, DisplayTarget, GateOptions, PublicationRefused, check_day, publish
 from stakeline.plans.rebuild import rebuild_mart, relabel, write_snapshots
 from stakeline.queries import jobs, sql
 from stakeline.sources.layouts import BET, BONUS, RECHARGE
@@ -108,6 +109,14 @@ def test_a_version_copies_only_changed_days_and_has_contacts_only_on_request(war
     assert_same_rows(target.read(SNAPSHOTS), warehouse.read(SNAPSHOTS))
 
 
+def test_a_target_switches_to_display_headers_and_keeps_them(spark, warehouse, target):
+    for view in (target, DisplayTarget(spark, target.root), target):
+        publishing.write_version(warehouse, view, warehouse.read(OVERVIEW))
+    assert target.read(OVERVIEW).columns == list(DISPLAY_HEADERS.values())
+    assert spark.read.parquet(*target.read(SNAPSHOTS).inputFiles()).columns == [*DISPLAY_HEADERS.values(), "入库时间"]
+    assert_same_rows(publishing.snapshot_history(target, [ago(1), D]), warehouse.read(SNAPSHOTS))
+
+
 @pytest.fixture(scope="module")
 def two_overviews(tiny_data):
     days = "(SELECT unnest([DATE '2026-03-27', DATE '2026-03-28']) AS as_of_date)"

@@ -1,19 +1,25 @@
 """Streams across restarts, repeated batches and late corrections."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stakeline import vocabulary as words
+from stakeline.plans.contacts import fold_contact_updates, stored_contacts
+from stakeline.plans.mart import Mart
+from stakeline.plans.rebuild import rebuild_source
+from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries import streams
+from stakeline.sources import tables as names
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, SOURCES, USER
 from stakeline.sources.tables import EXPORT_FILES, LEDGER, OVERVIEW, SCHEMAS, SNAPSHOTS, STATE, TableFolder
-from stakeline.streaming import facts
+from stakeline.sources.warehouse import Warehouse
+from stakeline.streaming import exports, facts, phones, realtime
 from stakeline.streaming.batches import REPLAY_BATCHES, replay_table, start_stream
-from stakeline.streaming.realtime import Schedule, refresh_from_exports
+from stakeline.streaming.realtime import Schedule, refresh_from_exports, refresh_from_tables
 from tests import plain
 from tests.support import (
     D,
@@ -53,6 +59,26 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
+@pytest.fixture
+def stop_and_restart(warehouse, monkeypatch):
+    """Run a stream that is stopped between storing a table and acknowledging the batch, and then run it again."""
+
+    def run_twice(run, table_name):
+        def commit_and_crash():
+            Warehouse._commit(warehouse)
+            if warehouse.has(table_name):
+                patch.undo()
+                raise ZeroDivisionError
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(warehouse, "_commit", commit_and_crash)
+            run()
+        assert warehouse.has(table_name)
+        return run()
+
+    return run_twice
+
+
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, warehouse, tiny_data):
     stream, batches = replay_table(TableFolder(spark, tiny_data), BET.raw_table), []
     start_stream(stream, warehouse, "any", lambda batch, _: batches.append(records(batch)), None).awaitTermination()
@@ -74,31 +100,114 @@ def test_a_late_correction_revises_its_window_and_an_emptied_window_goes(warehou
     assert run() == [(datetime(2026, 3, 9, 12), "gate", False)]
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(warehouse, landing, monkeypatch):
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(warehouse, landing, stop_and_restart):
     def run():
         facts.stream_bonus_totals(warehouse, landing.stream(BONUS.raw_table), landing.stream(LEDGER)).awaitTermination()
         return by("biz_date", warehouse.read(facts.BONUS_TOTALS), "bonus_cnt")
 
-    def commit_and_crash():
-        type(warehouse)._commit(warehouse)
-        raise ZeroDivisionError
-
     landing.add(BONUS.raw_table, claim("1", 1, file_hash="slice"), claim("1", 1, file_hash="slice"), claim("1", 0))
     landing.add(LEDGER, entry("bonus", "bonus_realtime", "slice"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(warehouse, "_commit", commit_and_crash)
-        run()
-    assert warehouse.has(facts.BONUS_TOTALS)
-    assert run() == {ago(1): 2}
+    assert stop_and_restart(run, facts.BONUS_TOTALS) == {ago(1): 2}
 
     landing.add(LEDGER, entry("bonus", "bonus_daily"))
     assert run() == {D: 1}
 
 
+def test_order_facts_resume_after_a_stop_and_survive_a_rebuild(warehouse, landing, stop_and_restart):
+    def run():
+        facts.stream_facts(warehouse, RECHARGE, landing.stream(RECHARGE.raw_table)).awaitTermination()
+        return by("order_id", warehouse.read(RECHARGE.fact_table), "biz_date")
+
+    landing.add(RECHARGE.raw_table, deposit("1", 3, order_id="moves"), deposit("1", 3, order_id="stays"))
+    assert stop_and_restart(run, RECHARGE.fact_table) == {"moves": ago(3), "stays": ago(3)}
+    landing.add(RECHARGE.raw_table, deposit("1", 1, order_id="moves"))
+    assert run() == {"moves": ago(1), "stays": ago(3)}
+    assert warehouse.read(RECHARGE.raw_table).count() == 3
+    assert_same_rows(warehouse.read(RECHARGE.fact_table), Mart(warehouse).fact(RECHARGE))
+
+
+def test_bet_totals_resume_after_a_stop_and_outlive_another_jobs_commit(
+    spark, warehouse, landing, stop_and_restart, monkeypatch
+):
+    def run():
+        facts.stream_bet_totals(warehouse, landing.stream(BET.raw_table)).awaitTermination()
+        return by("user_id", warehouse.read(facts.BET_TOTALS), "bet_amt")
+
+    def commit_after_a_rival():
+        monkeypatch.undo()
+        rebuild_source(Warehouse(spark, warehouse.root), BET)
+        Warehouse._commit(warehouse)
+
+    landing.add(BET.raw_table, bet("1", 0), bet("1", 0))
+    assert stop_and_restart(run, facts.BET_TOTALS) == {"1": 20}
+    landing.add(BET.raw_table, bet("1", 0, "5"))
+    monkeypatch.setattr(warehouse, "_commit", commit_after_a_rival)
+    assert run() == {"1": 25}
+    assert warehouse.read(BET.raw_table).count() == warehouse.read(BET.staged_table).count() == 3
+
+
+def test_the_phone_sync_resumes_after_a_stop_and_leaves_the_book_itself_alone(
+    spark, warehouse, landing, stop_and_restart
+):
+    def run():
+        phones.stream_phone_sync(warehouse, landing.stream(USER.raw_table)).awaitTermination()
+        return by("user_id", stored_contacts(warehouse), "mobile_number")
+
+    warehouse.append(LEDGER, table(spark, LEDGER, [entry("user", "user_reg_realtime")]))
+    warehouse.append(names.PHONE_DIRECTORY, table(spark, names.PHONE_DIRECTORY, [(1, "1", "5550100", None)]))
+    landing.add(USER.raw_table, user("1"), user("2"))
+    assert stop_and_restart(run, phones.LOOKUPS) == {"1": "5550100"}
+    assert phones.net_changes(warehouse).collect() == [("1", "inserted")] and not warehouse.has(names.CONTACTS)
+    fold_contact_updates(warehouse)
+    assert by("user_id", warehouse.read(names.CONTACTS), "mobile_number") == {"1": "5550100"}
+
+
+def test_the_export_load_resumes_after_a_stop(warehouse, landing, stop_and_restart):
+    def run():
+        exports.stream_export_load(warehouse, landing.stream(EXPORT_FILES)).awaitTermination()
+        return exports.arrival_summary(warehouse).collect()
+
+    content = csv_bytes(USER, [user("1"), user("1"), user("2")])
+    landing.add(EXPORT_FILES, export("a.csv", content), export("copy.csv", content))
+    assert stop_and_restart(run, exports.ARRIVALS) == [(D, "user", 2, 1, 3, 2)]
+
+
+def test_a_refresh_resumes_syncs_phones_records_its_runs_and_keeps_to_its_sources(
+    spark, warehouse, landing, stop_and_restart
+):
+    def run():
+        arriving = {name: landing.stream(name) for name in (LEDGER, *(source.raw_table for source in SOURCES))}
+        refresh_from_tables(warehouse, None, arriving, Schedule(every=None, as_of=D, sources=(USER, BET)))
+        return by("user_id", warehouse.read(STATE), "state_4")
+
+    warehouse.append(names.PHONE_DIRECTORY, table(spark, names.PHONE_DIRECTORY, [(1, "1", "5550100", None)]))
+    landing.add(LEDGER, entry("user", "user_reg_realtime"))
+    for source, row in {USER: user("1"), BET: bet("1", 0), RECHARGE: deposit("1", 0)}.items():
+        landing.add(source.raw_table, row)
+    assert stop_and_restart(run, BET.raw_table) == {"1": words.PLAYS_ONLY}
+    assert warehouse.read(BET.raw_table).count() == 1
+    assert by("user_id", stored_contacts(warehouse), "mobile_number") == {"1": "5550100"}
+    assert by("run_status", refresh_run_ledger(warehouse), "failed_step") == {"FAILED": "load", "SUCCESS": None}
+
+
+def test_refreshes_come_on_every_half_hour_without_any_arrival(warehouse, landing, monkeypatch):
+    times, refreshed = [datetime(2026, 3, 28, 23, 12)], []
+
+    def sleep(seconds):
+        if len(times) == 3:
+            raise KeyboardInterrupt
+        times.append(times[-1] + timedelta(seconds=seconds))
+
+    monkeypatch.setattr(realtime, "run_refresh", lambda *arguments: refreshed.append(f"{arguments[3]:%H:%M}"))
+    with pytest.raises(KeyboardInterrupt):
+        refresh_from_exports(warehouse, None, landing.stream(EXPORT_FILES), Schedule(clock=lambda: times[-1], sleep=sleep))
+    assert refreshed == ["23:12", "23:30", "00:00"]
+
+
 def test_slices_refresh_the_labels_and_are_published_in_even_hours_or_by_force(warehouse, target, landing):
     def run(now, force=False):
         schedule = Schedule(every=None, force_publish=force, clock=lambda: now)
-        refresh_from_exports(warehouse, target, landing.stream(EXPORT_FILES), schedule).awaitTermination()
+        refresh_from_exports(warehouse, target, landing.stream(EXPORT_FILES), schedule)
         return by("user_id", warehouse.read(STATE), "b_gap"), len(target.versions())
 
     landing.add(EXPORT_FILES, export("1.csv", csv_bytes(USER, [user("1"), user("2")])))
@@ -109,6 +218,8 @@ def test_slices_refresh_the_labels_and_are_published_in_even_hours_or_by_force(w
     assert run(datetime(2026, 3, 29, 1), force=True) == ({"1": 1, "2": None}, 2)
     assert target.read(OVERVIEW).first().as_of_date == ago(-1)
     assert set(target.day_folders(SNAPSHOTS)) == {D, ago(-1)}
+    # Nothing arrives before the next midnight.
+    assert run(datetime(2026, 3, 30)) == ({"1": 2, "2": None}, 3)
 
 
 def test_streamed_exports_equal_a_plain_load(spark, tiny_data):

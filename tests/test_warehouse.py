@@ -13,7 +13,8 @@ from stakeline.plans.compaction import compact
 from stakeline.runtime import literal_table, materialize, scratch, shared_folder
 from stakeline.sources.storage import Storage
 from stakeline.sources.tables import LEDGER
-from stakeline.sources.warehouse import MAX_PLAIN_FOLDERS, Warehouse
+from stakeline.sources.versions import WriteConflict
+from stakeline.sources.warehouse import Warehouse
 from tests.support import D, ago, entry, table
 
 
@@ -47,13 +48,46 @@ def test_of_two_writers_only_the_first_commits(spark, warehouse):
     assert rival.read("a").first().value == 1
 
 
-@pytest.mark.parametrize("layouts", [[True], [False], [True, False]], ids=["partitioned", "plain", "mixed"])
-def test_replacing_days_behaves_like_a_dictionary(spark, tmp_path, layouts):
+def test_a_stale_writer_is_refused_even_after_its_successor_has_expired(spark, tmp_path):
+    stale, busy = Warehouse(spark, tmp_path, keep_versions=2), Warehouse(spark, tmp_path, keep_versions=2)
+    for value in range(4):
+        busy.replace("a", daily(spark, {D: value}))
+    with pytest.raises(WriteConflict):
+        stale.replace("a", daily(spark, {D: -1}))
+
+    stale.replace("b", daily(spark, {D: 9}))
+    reader = Warehouse(spark, tmp_path)
+    assert [reader.read(name).first().value for name in reader.table_names()] == [3, 9]
+
+
+def test_work_that_another_job_got_in_the_way_of_is_done_again(spark, warehouse):
+    interruptions = [lambda: Warehouse(spark, warehouse.root).append("t", daily(spark, {D: 1}), "day")]
+
+    def work():
+        warehouse.append("t", daily(spark, {D: 2}), "day")
+        if interruptions:
+            interruptions.pop()()
+
+    warehouse.commit(work)
+    assert sorted(warehouse.read("t").collect()) == [(D, 1), (D, 2)]
+
+
+def test_appended_rows_can_be_told_from_rewritten_ones(spark, warehouse):
+    warehouse.append("t", daily(spark, {D: 1}), "day")
+    mark = warehouse.mark("t")
+    assert warehouse.appended_since("t", mark).collect() == []
+    warehouse.append("t", daily(spark, {D: 2}), "day")
+    assert warehouse.appended_since("t", mark).collect() == [(D, 2)]
+    warehouse.replace_days("t", daily(spark, {}), "day", [D])
+    assert warehouse.appended_since("t", mark) is None
+
+
+def test_replacing_days_behaves_like_a_dictionary(spark, tmp_path):
     rng, calendar = random.Random(5), [None, *map(ago, range(30))]
     expected = dict.fromkeys(calendar[:4], -1)
-    Warehouse(spark, tmp_path, layouts[0]).replace("t", daily(spark, expected), "day")
-    for step in range(MAX_PLAIN_FOLDERS + 3):
-        warehouse = Warehouse(spark, tmp_path, layouts[step % len(layouts)])
+    Warehouse(spark, tmp_path).replace("t", daily(spark, expected), "day")
+    for step in range(11):
+        warehouse = Warehouse(spark, tmp_path)
         days = [*rng.sample(calendar[:5], 2), calendar[5 + step]]
         written = {day: step for day in days if rng.random() < 0.7}
         warehouse.replace_days("t", daily(spark, written), "day", days)
@@ -85,7 +119,7 @@ def test_a_run_removes_its_own_expired_versions_and_only_reports_those_of_others
     for value in range(2, 6):
         warehouse.replace("t", daily(spark, {D: value}))
 
-    assert warehouse.versions() == [4, 5]
+    assert warehouse.versions() == [1, 4, 5]
     assert len(list((tmp_path / "tables" / "t").iterdir())) == 3
     assert all(path.exists() for path in earlier_run)
     assert [local(path).parent.name for path in warehouse.leftovers()] == ["versions", "t"]
@@ -93,15 +127,15 @@ def test_a_run_removes_its_own_expired_versions_and_only_reports_those_of_others
     assert warehouse.read("t").first().value == 4
 
 
-@pytest.mark.parametrize("partition_days", [True, False])
-def test_compaction_merges_folders_and_keeps_the_rows(spark, tmp_path, partition_days):
-    warehouse = Warehouse(spark, tmp_path, partition_days)
+def test_compaction_merges_folders_and_keeps_the_rows(spark, warehouse):
     warehouse.replace("tidy", daily(spark, {D: 0}))
     for day, value in [(ago(1), 0), (D, 1), (D, 1), (D, 2)]:
         warehouse.append("t", daily(spark, {day: value}), "day")
-    assert compact(warehouse, max_folders=2) == ["t"]
-    assert sorted(warehouse.read("t").collect()) == [(ago(1), 0), (D, 1), (D, 1), (D, 2)]
-    assert len(warehouse.read("t", [D]).inputFiles()) == 1
+        warehouse.append("undated", daily(spark, {day: value}))
+    assert compact(warehouse, max_folders=2) == ["t", "undated"]
+    for name in ("t", "undated"):
+        assert sorted(warehouse.read(name).collect()) == [(ago(1), 0), (D, 1), (D, 1), (D, 2)]
+    assert len(warehouse.read("t", [D]).inputFiles()) == warehouse.folder_count("undated") == 1
 
 
 def test_storage_never_removes_a_path_that_it_was_given(spark, tmp_path):

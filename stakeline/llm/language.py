@@ -24,7 +24,7 @@ from stakeline.llm.texts import map_texts, numbered, owners_of, record, slices
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1024
-MIN_SCORE = 0.02
+MIN_SCORE = 0.07
 
 _LETTER_BITS = 21
 _SPACE = ord(" ")
@@ -99,7 +99,7 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in a ``wanted`` language (by default any learned one) with ``min_score`` or more.
 
-    The default score is about what unrelated profiles reach by chance, so even texts of a few words stay.
+    The default is three standard deviations above the cosine of unrelated profiles; texts of two or three words pass.
     """
     found = _prediction(profiles)
     names = [name for name in (profiles.languages if wanted is None else wanted) if name != UNDETERMINED]

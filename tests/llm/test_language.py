@@ -50,8 +50,8 @@ def test_filtering_keeps_wanted_languages_with_all_columns(spark, profiles):
     texts = [prose(1, 5, "en"), prose(2, 50, "de"), prose(3, 50, "fr"), "1234 ***", None, "ξψω ζθλ"]
     docs = frame(spark, [document(n, text) for n, text in enumerate(texts)])
     assert keep_languages(docs, profiles).columns == docs.columns
-    assert set(bag(keep_languages(docs, profiles, min_score=0.1), "doc_id")) == {(0,), (1,), (2,)}
-    assert set(bag(keep_languages(docs, profiles, wanted=["de"], min_score=0.1), "doc_id")) == {(1,)}
+    assert set(bag(keep_languages(docs, profiles), "doc_id")) == {(0,), (1,), (2,)}
+    assert set(bag(keep_languages(docs, profiles, wanted=["de"]), "doc_id")) == {(1,)}
 
 
 def test_too_many_languages_are_refused(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stakeline.llm.rows import doc_id, row_hash
 from stakeline.llm.texts import map_texts, record, slices
-from stakeline.llm.tokenizer import TaskTokenizer
+from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer
 from stakeline.operators.ranking import with_running_totals
 from stakeline.runtime import materialize
 
@@ -48,7 +48,7 @@ def pack_documents(
     if not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"the curve needs 2 to {_KEY_BITS} dimensions")
     encoder = _Encoder(TaskTokenizer(docs.sparkSession, tokenizer_path), end_id, dimensions, seed)
-    encoding = map_texts(encoder.encode, "curve_key long, doc_tokens long, ids binary")
+    encoding = map_texts(encoder.encode, "curve_key long, doc_tokens long, ids binary", TOKENIZER_SLICE_BYTES)
     encoded = docs.select(doc_id(), row_hash(), encoding.alias("encoding")).select("doc_id", "row_hash", "encoding.*")
     stored = materialize(encoded.withColumn("key", F.monotonically_increasing_id()))
     # Only narrow rows are range-sorted; the ids move once, to meet their place.

@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from stakeline.llm.rows import doc_id
 from stakeline.llm.texts import map_texts, slices
-from stakeline.llm.tokenizer import TaskTokenizer
+from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer
 from stakeline.runtime import materialize, scratch, union_all
 
 CHUNK_CHARS = 32_768
@@ -56,7 +56,7 @@ def count_tokens(
         raise ValueError("the overlap must be positive and at most half a chunk")
     tokenizer = TaskTokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(doc_id(), F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"), "text")
-    n_tokens = map_texts(lambda some: pa.array(map(len, tokenizer.ids(some)), pa.int64()), "long")
+    n_tokens = map_texts(lambda some: pa.array(list(map(len, tokenizer.ids(some)))), "long", TOKENIZER_SLICE_BYTES)
     uncut = texts.where(f"n_bytes <= {chunk_chars}").withColumn("n_tokens", n_tokens)
     counted = [uncut.selectExpr("doc_id", "n_bytes", "n_tokens", "1L AS n_chunks", "0L AS overlap_chars")]
 

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+import string
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from stakeline.llm.texts import as_bytes
+from stakeline.llm.texts import numbered, offsets_of, split_words
 
 MAX_FILE_BYTES = 64 << 20
-CACHED_WORDS = 1 << 20
-_LONGEST_CACHED_WORD = 40
+# Each distinct word of a slice is encoded once, so slices are large.
+TOKENIZER_SLICE_BYTES = 16 << 20
 
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_MARKS = '.,;:!?#$%&*")'
 # Shows whether a tokenizer ignores case and white space and separates letters from punctuation.
-_PROBE = "The  quick\tFOX, isn't\nthere... Déjà vu? Größe: 1234! antidisestablishmentarianism. 東京 "
+_PROBE = "The  quick\tFOX, isn't\nthere... Déjà vu? Größe: 1234! antidisestablishmentarianism. 東京 " + _LETTERS
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,47 +53,49 @@ class TaskTokenizer:
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text."""
-        if self._words is None:
-            return [np.array(self.with_offsets(text).ids, np.uint32) for text in texts.to_pylist()]
-        return [self._words.encode(text) for text in as_bytes(texts)]
+        if self._encodes_words_alone:
+            return self._ids_by_word(texts)
+        return [np.array(self.with_offsets(text).ids, np.uint32) for text in texts.to_pylist()]
 
     @cached_property
-    def _words(self) -> _WordIds | None:
-        words = _WordIds(self.library)
+    def _encodes_words_alone(self) -> bool:
         added = self.library.get_added_tokens_decoder().values()
         adds_only_markup = all(re.fullmatch(r"<\S+>|\[\S+\]", token.content) for token in added)
         if not (self.library.pre_tokenizer and adds_only_markup):
-            return None
-        return words if words.encode(_PROBE.encode()).tolist() == self.with_offsets(_PROBE).ids else None
-
-
-class _WordIds(dict):
-    """The packed ids of each word, for tokenizers that encode a word alike wherever it stands.
-
-    Nearly all words of a text have been seen before, which makes this several times faster than encoding the text.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._model, self._splitter = tokenizer, tokenizer.model, tokenizer.pre_tokenizer
-
-    def encode(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.uint32)
-
-    def __missing__(self, key: bytes) -> bytes:
-        word = key.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        elif word.isascii():
-            ids = array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
-        else:
-            pieces = self._splitter.pre_tokenize_str(word)
-            ids = array("I", [token.id for piece, _ in pieces for token in self._model.tokenize(piece)]).tobytes()
-        if len(key) <= _LONGEST_CACHED_WORD:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[key] = ids
-        return ids
+            return False
+        return self._ids_by_word(pa.array([_PROBE]))[0].tolist() == self.with_offsets(_PROBE).ids
+
+    def _ids_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        """For tokenizers that encode a word alike wherever it stands. Most words recur, which makes this much faster.
+
+        Words of Latin letters and closing marks share the work further: their two parts are encoded on their own.
+        """
+        words, owners = split_words(texts)
+        distinct, codes = numbered(words)
+        marks = pc.utf8_ltrim(distinct, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
+        stems, stem_codes = numbered(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), ""))
+        rests, rest_codes = numbered(pc.if_else(is_plain, marks, distinct))
+
+        stem_ids = _packed(self._merged(stems.to_pylist())).take(stem_codes)
+        rest_ids = _packed(self.with_offsets(rest).ids for rest in rests.to_pylist()).take(rest_codes)
+        _, offsets, data = pc.binary_join_element_wise(stem_ids, rest_ids, _packed([[]])[0]).take(codes).buffers()
+        starts = np.frombuffer(offsets, np.int64)[offsets_of(np.bincount(owners, minlength=len(texts)))]
+        return [np.frombuffer(data[start:stop], np.uint32) for start, stop in pairwise(starts.tolist())]
+
+    def _merged(self, stems: list[str]) -> Iterable[list[int]]:
+        """Lower-case letters are one finished pre-token, so they go straight to the model, spelled in its alphabet."""
+        split, tokenize = self.library.pre_tokenizer.pre_tokenize_str, self.library.model.tokenize
+        alphabet = str.maketrans({letter: "".join(piece for piece, _ in split(letter)) for letter in _LETTERS})
+        spelled = (stem if stem.isascii() else stem.translate(alphabet) for stem in stems)
+        return ([token.id for token in tokenize(stem)] for stem in spelled)
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    """Each list as the bytes of its unsigned 32-bit numbers."""
+    ids, ends = [], [0]
+    for some in id_lists:
+        ids += some
+        ends.append(4 * len(ids))
+    buffers = [None, pa.py_buffer(np.array(ends, np.int64)), pa.py_buffer(np.array(ids, np.uint32))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)

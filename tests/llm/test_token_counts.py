@@ -42,7 +42,8 @@ def test_spliced_chunks_count_exactly_and_overlaps_widen_where_they_must(spark,
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(spark, name):
-    texts = [jumble(seed, 30) for seed in range(3000)]
+def test_encoding_word_by_word_changes_no_id(spark, name):
     tokenizer = TaskTokenizer(spark, tokenizer_file(name))
-    assert [ids.tolist() for ids in tokenizer.ids(pa.array(texts))] == [tokenizer.with_offsets(t).ids for t in texts]
+    for texts in ([jumble(seed, 30) for seed in range(3000)], ["", " "], ["A#$", "it's*", 'b")']):
+        expected = [tokenizer.with_offsets(text).ids for text in texts]
+        assert [ids.tolist() for ids in tokenizer.ids(pa.array(texts))] == expected

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import corpus_pipeline
@@ -18,8 +20,15 @@ LEADING_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_folder):
+    """Without rows the queries mostly wait for planning, so a few run at a time."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark, empty_folder) for query in reversed(LEADING_COLUMNS)}
+
+
 @pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
-def test_no_documents_give_no_rows_with_the_usual_columns(spark, empty_folder, query):
-    result = query(spark, empty_folder)
+def test_no_documents_give_no_rows_with_the_usual_columns(results, query):
+    result = results[query].result()
     assert result.schema.simpleString().startswith(f"struct<{LEADING_COLUMNS[query]}")
     assert result.collect() == []

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.expressions import aliased, struct_of
+from stakeline.functions.cleaning import clean_id
+from stakeline.functions.expressions import aliased, named, struct_of
 from stakeline.functions.money import exact_sum
 from stakeline.operators.joins import lookup
 from stakeline.reports.networks import account_details
 from stakeline.runtime import Keep, materialize, scratch
+from stakeline.vocabulary import REVIEW_ABUSES, REVIEW_CLEAN
 
 FLAG_SCORE = 4.0
 
@@ -88,3 +90,25 @@ def unusual_accounts(user_versions: DataFrame, profile: DataFrame, flag_score: f
         f"IF({score} > 0, greatest({strongest}).name, NULL) AS main_signal",
         *accounts.columns[1:],
     )
+
+
+def review_hit_rates(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each whole-number ``min_score``: the accounts that reach it, and what the risk team found among them.
+
+    An account's last decided review counts. ``hit_rate`` is the share of abusers among the reviewed accounts at or
+    above the score, and ``recall`` the share of all scored abusers that are. Reviews follow tips more often than
+    chance, so unreviewed accounts with the same score are less likely to be abusers.
+    """
+    decided = reviews.where(F.col("verdict").isin(REVIEW_CLEAN, *REVIEW_ABUSES))
+    verdicts = decided.groupBy(clean_id(F.col("user_id")).alias("user_id")).agg(
+        (F.max_by("verdict", "review_id") != REVIEW_CLEAN).alias("is_abuser")
+    )
+    tallies = {"accounts": "count(*)", "reviewed": "count(is_abuser)", "abusers": "count_if(is_abuser)"}
+    bands = scores.join(verdicts, "user_id", "left").groupBy(F.expr("int(anomaly_score) AS min_score"))
+    # There are a few dozen bands at most.
+    reaching = bands.agg(*named(tallies)).selectExpr(
+        "min_score", *(f"sum({name}) OVER (ORDER BY min_score DESC) AS {name}" for name in tallies)
+    )
+    return reaching.selectExpr(
+        "*", "try_divide(abusers, reviewed) AS hit_rate", "try_divide(abusers, max(abusers) OVER ()) AS recall"
+    )

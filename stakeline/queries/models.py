@@ -14,7 +14,7 @@ from stakeline.queries.common import AS_OF, FIRST_SNAPSHOT, HELD_OUT_DAY, new_wa
 from stakeline.queries.reports import state_spells
 from stakeline.runtime import materialize
 from stakeline.sources.layouts import USER
-from stakeline.sources.tables import THRESHOLDS
+from stakeline.sources.tables import REVIEWS, THRESHOLDS
 
 
 def _training_days(held_out: date, count: int, step: int) -> Sequence[date]:
@@ -76,3 +76,9 @@ def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An anomaly score for every active account, with the signal that contributes most."""
     mart = open_mart(spark, data_dir)
     return anomalies.unusual_accounts(mart.staged(USER), mart.profile())
+
+
+def anomaly_review_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the anomaly score agrees with the risk team's reviews, for choosing from which score to flag."""
+    reviews = open_mart(spark, data_dir).tables.read(REVIEWS)
+    return anomalies.review_hit_rates(unusual_accounts(spark, data_dir), reviews)

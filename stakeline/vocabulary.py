@@ -15,6 +15,10 @@ ACCOUNT_NORMAL = "正常"
 ACCOUNT_FROZEN = "冻结"
 ACCOUNT_DISABLED = "停用"
 
+# The verdicts of the risk team's reviews.
+REVIEW_CLEAN = "clean"
+REVIEW_ABUSES = ("bot", "bonus_hunter", "ring")
+
 # Values of state_4, the churn state.
 NOT_ACTIVATED = "未激活"
 PAYS_ONLY = "只充不玩"

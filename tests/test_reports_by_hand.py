@@ -5,9 +5,12 @@ from datetime import datetime, time, timedelta
 import pytest
 
 from stakeline import vocabulary as words
+from stakeline.models.anomalies import review_hit_rates
 from stakeline.queries import audits, facts, models, reports
+from stakeline.runtime import literal_table
+from stakeline.sources.tables import REVIEWS
 from stakeline.vocabulary import HEALTHY, HIGH_RISK, NOT_ACTIVATED, PAYS_ONLY, PLAYS_ONLY, SLOWING
-from tests.support import NOW, D, ago, bet, claim, deposit, entry, noon, user, withdrawal, write_tables
+from tests.support import NOW, D, ago, bet, claim, deposit, entry, noon, table, user, withdrawal, write_tables
 
 PENDING = words.RECHARGE_PENDING
 
@@ -67,7 +70,8 @@ def test_payment_channel_health(report):
 def test_cohort_retention(report):
     users = [user("1", 2), user("2", 2), user("early", 56), user("late", -1)]
     deposits = [deposit("1", 2, "30"), deposit("2", 3, "999"), deposit("2", 0, "10"), deposit("2", 1, status=PENDING)]
-    assert report(reports.cohort_retention, raw_user=users, raw_bet=[bet("1", 2), bet("1", 0)], raw_recharge=deposits) == {
+    bets = [bet("1", 2), bet("1", 0)]
+    assert report(reports.cohort_retention, raw_user=users, raw_bet=bets, raw_recharge=deposits) == {
         (ago(2), 0, 2, 1, 0.5, 15.0),
         (ago(2), 1, 2, 0, 0.0, 15.0),
         (ago(2), 2, 2, 2, 1.0, 20.0),
@@ -338,8 +342,8 @@ def test_reconcile_platform_totals(report):
     readings = [(9, 12, "100"), (7, 12, "999"), (7, 12, "110"), (7, 12, "junk"), (6, 12, None), (5, 12, "160")]
     readings += [(5, 14, "150")]
     users = [user("1", lifetime_recharge_amt_raw=total, ingested_at=moment(*when)) for *when, total in readings]
-    payments = {"1000": moment(9), "10": moment(7), "20": moment(7, 13), "7": moment(6), "3": moment(5), "1": moment(5, 13)}
-    deposits = [deposit("1", 9, amount, pay_time=str(when)) for amount, when in payments.items()]
+    payments = {"1000": (9, 12), "10": (7, 12), "20": (7, 13), "7": (6, 12), "3": (5, 12), "1": (5, 13)}
+    deposits = [deposit("1", 9, amount, pay_time=str(moment(*when))) for amount, when in payments.items()]
     deposits += [deposit("1", 6), deposit("1", 6, status=PENDING, pay_time=noon(6))]
     assert report(audits.reconcile_platform_totals, raw_user=users, raw_recharge=deposits) == {
         ("1", "recharge", moment(7), moment(5), 50, 30, 3),
@@ -350,3 +354,10 @@ def test_reconcile_platform_totals(report):
 def test_unsummed_amounts(report):
     rows = report(audits.unsummed_amounts, raw_bet=[bet("1", 0, amount) for amount in ("1E+33", "5", "N/A", None)])
     assert {row for row in rows if row.unreadable or row.too_large} == {("bet", "bet_amt_raw", 4, 1, 1)}
+
+
+def test_review_hit_rates(spark):
+    scores = literal_table(spark, zip("1234", [0.5, 0.9, 4.0, 4.9]), "user_id string, anomaly_score double")
+    verdicts = [("1", "bot"), ("'3", "ring"), ("3", None), ("4", "bot"), ("4", "clean"), ("unscored", "bot")]
+    reviews = table(spark, REVIEWS, [(n, user_id, NOW, verdict) for n, (user_id, verdict) in enumerate(verdicts)])
+    assert set(review_hit_rates(scores, reviews).collect()) == {(4, 2, 2, 1, 0.5, 0.5), (0, 4, 3, 2, 2 / 3, 1.0)}

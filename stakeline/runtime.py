@@ -33,6 +33,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a few months of day partitions takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Every start of a stream clones the session, and an isolated clone gets its own class loader and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

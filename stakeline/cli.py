@@ -244,8 +244,8 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 @_command("catch-up", "--date", "--sources", "--no-freshness-check", "--no-drift-check")
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
-    """Complete the days since the last successful run."""
-    days = history.catch_up(warehouse, _target(warehouse, args), args.date, _gates(args))
+    """Complete the days since the last successful nightly run."""
+    days = history.catch_up(warehouse, _target(warehouse, args), args.date, _gates(args), nightly_only=True)
     log.info("completed %d days", len(days))
 
 

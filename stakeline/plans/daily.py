@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now
 from stakeline.functions.dates import day_literal
+from stakeline.functions.expressions import named
 from stakeline.parameters import SHIPPED_THRESHOLDS, Parameters
 from stakeline.plans.archiving import NoExportsError, archive_exports, read_manifests
 from stakeline.plans.contacts import sync_missing_phones
@@ -67,10 +68,8 @@ class DailyOptions:
 
 def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
     """Which kinds of export came and what they cover, for the run's finish event."""
-    kinds = items.groupBy("source_name", "task_variant").agg(
-        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"), F.expr("count(*) AS files")
-    )
-    kinds = sorted(kinds.collect())
+    extent = named({"window_start": "min(window_start)", "window_end": "max(window_end)", "files": "count(*)"})
+    kinds = sorted(items.groupBy("source_name", "task_variant").agg(*extent).collect())
     delivered = sorted({kind.source_name for kind in kinds})
     return {
         "source_success": delivered,

@@ -74,7 +74,7 @@ def _merge_orders(warehouse: Warehouse, source: Source, raw: DataFrame) -> None:
 
 
 def _merge_bonus(warehouse: Warehouse, raw: DataFrame, ledger_entries: DataFrame) -> None:
-    """Choose the claims of each load date with new rows or entries afresh, which withdraws those of a displaced file."""
+    """Choose the claims of each load date with new rows or entries afresh, withdrawing those of a displaced file."""
     entries = ledger_entries.where(F.col("source_name") == BONUS.name)
     if load_dates := distinct_days(raw.select("dt").union(entries.select("dt")), "dt"):
         candidates = warehouse.read(BONUS.raw_table, load_dates)

@@ -91,7 +91,7 @@ def test_contact_commands_on_adopted_tables(spark, run, tmp_path, tiny_data):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["daily"], ["publish", "--sources", "bets"], ["set-thresholds", "unknown=1"], ["daily", "--thresholds", "no file"]],
+    [["daily"], ["publish", "--sources", "bets"], ["set-thresholds", "unknown=1"], ["daily", "--thresholds", "lost"]],
 )
 def test_wrong_arguments_are_explained(run, arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -115,7 +115,11 @@ def test_tuned_thresholds_last_through_a_run(warehouse, files, tmp_path):
 
 @pytest.mark.parametrize(
     ("day", "options"),
-    [(ago(9), DailyOptions()), (ago(9), DailyOptions(skip_download=True)), (D, DailyOptions(require_core_sources=True))],
+    [
+        (ago(9), DailyOptions()),
+        (ago(9), DailyOptions(skip_download=True)),
+        (D, DailyOptions(require_core_sources=True)),
+    ],
 )
 def test_missing_exports_fail_the_run(warehouse, target, files, day, options):
     with pytest.raises(NoExportsError):

@@ -145,8 +145,8 @@ def test_slices_and_replays_open_no_history_and_still_equal_a_rebuild(spark, war
     relabel_from_summary(warehouse, ago(1), SHIPPED)
 
     watched = WatchedWarehouse(warehouse)
-    today = {"raw_recharge": [deposit("old", 0)], "raw_bonus": [claim("old", 0)], LEDGER: [entry("bonus", "bonus_daily")]}
-    apply_increment(watched, increment(spark, today))
+    today = {"raw_recharge": [deposit("old", 0)], "raw_bonus": [claim("old", 0)]}
+    apply_increment(watched, increment(spark, today | {LEDGER: [entry("bonus", "bonus_daily")]}))
     relabel_from_summary(watched, D, SHIPPED)
     assert {day for _, *days in watched.opened for day in days} == {str(D), str(ago(27)), str(ago(28))}
     assert watched.mark("fact_user") == warehouse.mark("fact_user")

@@ -145,7 +145,10 @@ def test_files_that_are_read_a_few_bytes_at_a_time_load_like_whole_ones(spark, w
         loaded = records(warehouse.read(source.raw_table).orderBy("row_id").select(*columns))
         assert loaded == [{name: row[name] for name in columns} for row in expected[source.raw_table]]
     windows = warehouse.read(LEDGER).select("task_variant", "window_start", "window_end")
-    assert set(windows.collect()) == {("bet_realtime", NOW - timedelta(minutes=30), NOW), ("local_discovered", None, None)}
+    assert set(windows.collect()) == {
+        ("bet_realtime", NOW - timedelta(minutes=30), NOW),
+        ("local_discovered", None, None),
+    }
 
 
 def test_an_archived_file_that_was_changed_is_not_loaded(spark, warehouse):

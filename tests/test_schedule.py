@@ -23,7 +23,11 @@ def test_each_job_of_the_night_goes_on_from_the_last(spark, tmp_path):
     slice_file = {"dt": TODAY, "file_hash": "slice", "source_file": "slice.csv"}
     folder = write_tables(
         tmp_path,
-        raw_user=[user("1", phone="5550100", **at(-5, 0)), user("2", 0, **at(1, 0)), user("3", -1, **slice_file, **at(0, 0))],
+        raw_user=[
+            user("1", phone="5550100", **at(-5, 0)),
+            user("2", 0, **at(1, 0)),
+            user("3", -1, **slice_file, **at(0, 0)),
+        ],
         raw_bet=[bet("1", 0, **at(-1, 0)), bet("2", 1, **at(1, 5))],
         raw_recharge=[deposit("1", 4, **at(-1, 0)), deposit("2", 0, "7", **at(2, 15)), deposit("1", 0, **at(2, 35))],
         contacts=[{"user_id": "9", "store_name": store} for store in ("secure", "legacy")],

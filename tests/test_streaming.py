@@ -199,8 +199,9 @@ def test_refreshes_come_on_every_half_hour_without_any_arrival(warehouse, landin
         times.append(times[-1] + timedelta(seconds=seconds))
 
     monkeypatch.setattr(realtime, "run_refresh", lambda *arguments: refreshed.append(f"{arguments[3]:%H:%M}"))
+    schedule = Schedule(clock=lambda: times[-1], sleep=sleep)
     with pytest.raises(KeyboardInterrupt):
-        refresh_from_exports(warehouse, None, landing.stream(EXPORT_FILES), Schedule(clock=lambda: times[-1], sleep=sleep))
+        refresh_from_exports(warehouse, None, landing.stream(EXPORT_FILES), schedule)
     assert refreshed == ["23:12", "23:30", "00:00"]
 
 

@@ -46,6 +46,9 @@ _WORD = re.compile(r"[^\W_]+")
 # In texts longer than this, terms count for less, since any word turns up in a long enough text.
 _USUAL_WORDS = 500
 _MIN_ASSOCIATION = 8
+_MIN_LIFT = 5
+_MAX_EMPHASIS = 4
+_TERMS_PER_TEXT = 32
 _SWEEPS = 60
 
 
@@ -86,7 +89,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
     with scratch(docs.sparkSession) as keep:
         labelled = texts.join(F.broadcast(sample), "doc_id")
         examples = keep(labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")))
-        terms = _telling_terms(examples, settings.max_terms)
+        terms = _choose_terms(examples, settings.max_terms)
         featurise = partial(_training_rows, terms=terms, groups=settings.identity_terms)
         rows = keep(examples.mapInArrow(featurise, "draw long, toxic double, columns array<int>, values array<float>"))
         parts = [_sample(rows.where(kind), "draw", settings) for kind in ("toxic IS NOT NULL", "toxic IS NULL")]
@@ -145,23 +148,44 @@ def _sample(rows: DataFrame, key: str, settings: Training) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), *rows.columns).limit(settings.max_examples)
 
 
+def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+    """Each toxic text puts forward only its most telling terms, so many near copies of one cannot take every place."""
+    candidates = _telling_terms(examples, _TERMS_PER_TEXT * max_terms)
+
+    def put_forward(texts: pa.Array) -> pa.Array:
+        _, rows, ranks, _ = term_matrix(texts, candidates)
+        is_leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < _TERMS_PER_TEXT
+        offsets = offsets_of(np.bincount(rows[is_leading], minlength=len(texts)))
+        return pa.ListArray.from_arrays(offsets, ranks[is_leading])
+
+    ranks = examples.where("toxic > 0").select(F.explode(map_texts(put_forward, "array<long>")).alias("rank"))
+    return candidates.take(pa.array([row.rank for row in ranks.distinct().orderBy("rank").take(max_terms)], pa.int64()))
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose presence goes most clearly with the label, by the G-test."""
+    """The terms that go most clearly with the label, by the G-test; the clearest comes first.
+
+    A term's texts must be toxic several times as often as others, or lie halfway from the usual share to always.
+    ``texts`` counts a text up to four times if it uses a term repeatedly, which chance seldom does.
+    """
     (share,) = examples.agg(F.expr("(coalesce(sum(toxic), 0) + 0.5) / (count(*) + 1)")).first()
-    counts = examples.mapInArrow(_count_terms, "term string, toxic double, texts long").groupBy("term").sum()
+    counts = examples.mapInArrow(_count_terms, "term string, toxic double, texts double").groupBy("term").sum()
     toxic, texts = F.col("sum(toxic)"), F.col("sum(texts)")
     cells = [(toxic, texts * share), (texts - toxic, texts * (1 - share))]
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.where((toxic > texts * share) & (association >= _MIN_ASSOCIATION))
+    least_share = min(_MIN_LIFT * share, (1 + share) / 2)
+    telling = counts.where((toxic > texts * least_share) & (association >= _MIN_ASSOCIATION))
     return pa.array([row.term for row in telling.orderBy(association.desc(), "term").take(max_terms)], pa.string())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in slices(batch["text"]):
-            terms, rows, columns, _ = term_matrix(batch["text"][some])
-            toxic = np.bincount(columns, batch["toxic"][some].to_numpy()[rows], len(terms)).astype(float)
-            yield pa.record_batch({"term": terms, "toxic": toxic, "texts": np.bincount(columns, minlength=len(terms))})
+            terms, rows, columns, values = term_matrix(batch["text"][some])
+            emphasis = np.minimum((values / np.log(2)) ** 2, _MAX_EMPHASIS)
+            weights = {"toxic": emphasis * batch["toxic"][some].to_numpy()[rows], "texts": emphasis}
+            sums = {name: np.bincount(columns, weight, len(terms)).astype(float) for name, weight in weights.items()}
+            yield pa.record_batch({"term": terms, **sums})
 
 
 def _training_rows(

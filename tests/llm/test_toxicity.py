@@ -50,6 +50,15 @@ def test_counterfactuals_stop_false_alarms_on_neutral_mentions(spark):
     assert paired[2] > 0.5
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark):
+    rant = " ".join(f"{n}rant" for n in range(200))
+    texts = [f"{rant} {n}" for n in range(100)] + [f"{prose(n, 20)} idiot" for n in range(20)]
+    docs = [document(n, text) for n, text in enumerate(texts + [prose(n, 20) for n in range(100, 400)])]
+    labels = literal_table(spark, [(n, int(n < len(texts))) for n in range(len(docs))], "doc_id long, toxic int")
+    model = train_toxicity(frame(spark, docs), labels, Training(max_terms=64))
+    assert model.scores(pa.array(["You idiot."]))[0].as_py() > 0.5
+
+
 def test_only_sentences_with_an_identity_term_get_a_twin():
     twins = counterfactuals(["No mention here. The Women's team won!"], [("men", "women")])
     assert twins == {" the women's team won": " the men's team won"}

@@ -29,8 +29,8 @@ ODD_TEXTS = [
     "Two  words",
     "two\twords\n",
     "12345 !!! ???",
-    "no break em\u0085next\x1cfile",
-    "İstanbul ΣΊΣΥΦΟΣ Straße é J̌. 😀😀 東京タワー \x00 end",
+    "no\u00a0break\u2003em\u0085next\x1cfile",
+    "İstanbul ΣΊΣΥΦΟΣ Straße e\u0301 J\u030c. 😀😀 東京タワー \x00 end",
     "<|endoftext|> <|ENDOFTEXT|> it's<|startoftext|>Done. DÉJÀ, vu!?",
     "# a * b $ c % d & e | f < g > h",
 ]

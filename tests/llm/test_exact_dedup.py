@@ -18,7 +18,7 @@ def test_groups_match_their_sql(spark, request, corpus):
 
 
 def test_only_runs_of_ascii_white_space_are_ignored(spark):
-    texts = ["a b", "a \t\r\n b", "a\x0bb", " a b", "A b", "a b", None, "", "\n", "  "]
+    texts = ["a b", "a \t\r\n b", "a\x0bb", " a b", "A b", "a\u00a0b", None, "", "\n", "  "]
     found = exact_duplicates(frame(spark, [document(n, text) for n, text in enumerate(texts)]))
     assert [row.keep_id for row in found.orderBy("doc_id").collect()] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 8]
 

@@ -33,7 +33,8 @@ def test_held_out_samples_are_recognised(spark, small_data):
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     is_held_out = {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in range(40)}
-    docs = [document(n, prose(n, 50, "ru" if held else "en"), "ru" if held else "en") for n, held in is_held_out.items()]
+    languages = {n: "ru" if held else "en" for n, held in is_held_out.items()}
+    docs = [document(n, prose(n, 50, language), language) for n, language in languages.items()]
     found = document_languages(spark, write_corpus(tmp_path, docs))
     assert set(bag(found, "doc_id", "held_out", "lang_pred")) == {(n, held, "en") for n, held in is_held_out.items()}
 
@@ -60,7 +61,7 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_trigram_vectors_are_nearly_orthogonal_even_with_the_same_letters():
-    trigrams = np.array([ord(a) << 42 | ord(b) << 21 | ord(c) for a, b, c in ["abc", "cba", "bac", "aab", "abb", "aaa"]])
+    trigrams = np.array([ord(a) << 42 | ord(b) << 21 | ord(c) for a, b, c in "abc cba bac aab abb aaa".split()])
     vectors = bundle(trigrams, np.eye(6), 2048)
     assert set(vectors.ravel()) == {-1, 1}
     assert vectors @ vectors.T / 2048 == pytest.approx(np.eye(6), abs=0.1)

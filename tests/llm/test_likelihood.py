@@ -98,9 +98,11 @@ def test_gradients_equal_finite_differences(network):
     gradient, _ = network.gradient(np.roll(targets, 1).T, targets.T, np.zeros((network.hidden, 2)))
 
     def loss(change):
-        return -sum(stepwise_likelihood(replace(network, parameters=network.parameters + change), text) for text in texts)
+        changed = replace(network, parameters=network.parameters + change)
+        return -sum(stepwise_likelihood(changed, text) for text in texts)
 
-    assert gradient == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(gradient))], abs=1e-6)
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(gradient))]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
 def test_training_learns_what_only_memory_can_predict():

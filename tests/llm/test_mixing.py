@@ -51,7 +51,8 @@ def test_a_hot_source_is_balanced_through_several_levels_of_blocks(spark, like_a
     draw = random.Random(1)
     docs = [document(n, "w " * draw.randint(0, 200), source="hot" if n % 3 else f"s{n % 4}") for n in range(600)]
     docs += [document(7, "the same row", source="hot")] * 100
-    plans = [plan_mix(frame(spark, rows, parts), (1, 3), 0.8, block_documents=16) for rows, parts in [(docs, 4), (docs[::-1], 1)]]
+    arrangements = [frame(spark, docs, partitions=4), frame(spark, docs[::-1], partitions=1)]
+    plans = [plan_mix(rows, (1, 3), 0.8, block_documents=16) for rows in arrangements]
 
     assert bag(plans[0]) == bag(plans[1])
     for own in by_source(plans[0].collect()).values():

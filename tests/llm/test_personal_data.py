@@ -47,8 +47,9 @@ def learned(spark, texts, **options):
 
 
 def test_fixed_formats_equal_plain_regular_expressions(spark, tmp_path, odd_docs):
-    parts = ["a@b.example", "@", "x_", ".", "-", "+", " ", "(", ") ", "😀", "é", "\n", "0", "7", "255", "256", "10.0.0.1"]
-    parts += ["4111 1111 1111 1111", "4111111111111112", "+1 202 555 0143", "+378282246310005", "000000000000000000001."]
+    parts = ["a@b.example", "@", "x_", ".", "-", "+", " ", "(", ") ", "😀", "é", "\n", "0", "7", "255", "256"]
+    parts += ["4111 1111 1111 1111", "4111111111111112", "+1 202 555 0143", "+378282246310005", "10.0.0.1"]
+    parts += ["000000000000000000001."]
     draw = random.Random(0)
     docs = odd_docs + [document(500 + n, "".join(draw.choices(parts, k=draw.randint(1, 25)))) for n in range(400)]
     docs += [document(None, "a@b.example_c@d.example"), docs[-1], document(500, "same id, 10.0.0.1")]

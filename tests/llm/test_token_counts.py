@@ -11,8 +11,9 @@ from stakeline.llm.tokenizer import TaskTokenizer, tokenizer_file
 from tests.llm.corpora import bag, document, frame, prose
 
 # Made up for the test: fragments that are easy to cut or split wrongly.
-FRAGMENTS = ["the", "Tion", "ÉTÉ", "ß", "İ", "J", "'s", "'", "ll", ".", "!?", ",", "7", "😀", "東京", "́", "̌"]
-FRAGMENTS += ["ᄀ", "ᅡ", " ", " ", "  ", "\n", " ", " ", "<|endoftext|>", "<|", "|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = ["the", "Tion", "ÉTÉ", "ß", "İ", "J", "'s", "'", "ll", ".", "!?", ",", "7", "😀", "東京", "\u0301", "\u030c"]
+FRAGMENTS += ["\u1100", "\u1161", " ", " ", "  ", "\n", "\u00a0", "\u2003", "<|endoftext|>"]
+FRAGMENTS += ["<|", "|>", "<|ENDOFTEXT|>"]
 
 
 def jumble(seed, n_fragments):
@@ -29,7 +30,7 @@ def test_odd_rows_count_as_the_library_does(spark, odd_folder, odd_docs, token_i
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_spliced_chunks_count_exactly_and_overlaps_widen_where_they_must(spark, name):
     texts = [jumble(seed, 600) for seed in range(60)] + [prose(1, 2000), "x" * 257, "é" * 200]
-    texts += [prose(2, 100) + "abc" * 400 + prose(3, 100), "a" + " " * 900 + "b", "e" + "́" * 700 + " end"]
+    texts += [prose(2, 100) + "abc" * 400 + prose(3, 100), "a" + " " * 900 + "b", "e" + "\u0301" * 700 + " end"]
     docs = [document(n, text) for n, text in enumerate(texts)] + [document(60, texts[60]), document(None, texts[0])]
     counts = count_tokens(frame(spark, docs), tokenizer_file(name), chunk_chars=256, overlap_chars=80).collect()
 

@@ -36,12 +36,12 @@ _FIXED_POINT = 1 << 24
 
 @dataclass(frozen=True)
 class ModelSize:
-    """Training goes through the corpus once, in ``rounds``; a task learns from about ``shard_tokens`` at a time."""
+    """Training goes through the corpus once, in ``phases``; a task learns from about ``shard_tokens`` at a time."""
 
     hidden: int = 16
     network_words: int = 3583
     common_words: int = 1 << 18
-    rounds: int = 4
+    phases: int = 4
     shard_tokens: int = 1 << 20
     rate: float = 0.06
     seed: int = 0
@@ -109,7 +109,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, size: ModelSize = ModelSize()) -> LanguageModel:
     """Count every word, then train the network on every token.
 
-    Documents are dealt at random into shards. In each round, every shard of that round trains its own copy of the
+    Documents are dealt at random into shards. In each phase, every shard of that phase trains its own copy of the
     network, and the copies are averaged. The model does not depend on the order or partitioning of the rows. A null
     text is empty, repeated rows count as often as they occur, and no rows give a model that knows no token.
     """
@@ -201,13 +201,13 @@ def _vocabulary(counts: DataFrame, common: DataFrame, size: ModelSize) -> Vocabu
 
 def _train(docs: DataFrame, vocabulary: Vocabulary, size: ModelSize) -> GatedNetwork:
     network = GatedNetwork.start(vocabulary.symbol_counts(), size.hidden, size.seed)
-    shards = max(1, -(-int(vocabulary.symbol_counts().sum()) // (size.rounds * size.shard_tokens)))
+    shards = max(1, -(-int(vocabulary.symbol_counts().sum()) // (size.phases * size.shard_tokens)))
     with scratch(docs.sparkSession) as keep:
         drawn = with_draw(docs.select(map_texts(vocabulary.symbols, "binary").alias("symbols")), size.seed)
-        dealt = keep(drawn.withColumn("shard", F.pmod("draw", F.lit(size.rounds * shards))))
-        for turn in range(size.rounds):
-            trainer = _shard_trainer(network, size.rate * (1 - turn / size.rounds))
-            due = dealt.where(F.col("shard").between(turn * shards, (turn + 1) * shards - 1))
+        dealt = keep(drawn.withColumn("shard", F.pmod("draw", F.lit(size.phases * shards))))
+        for phase in range(size.phases):
+            trainer = _shard_trainer(network, size.rate * (1 - phase / size.phases))
+            due = dealt.where(F.col("shard").between(phase * shards, (phase + 1) * shards - 1))
             copies = due.groupBy("shard").applyInArrow(trainer, "place long, value long")
             # Sums of whole numbers come out the same in any order.
             mean = copies.groupBy("place").agg((F.sum("value") / F.count("*")).alias("value")).toArrow()

@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their usual formats are the seeds. The words around a
 seed make lexical patterns such as ``call me on <number>``. Patterns and the values seen in them form a graph that is
-scored in rounds, in the manner of Snowball (Agichtein and Gravano, 2000): a pattern is trusted as far as its values are
+scored iteratively, as in Snowball (Agichtein and Gravano, 2000): a pattern is trusted as far as its values are
 known to be of one kind, and the values of trusted patterns become known, whatever their format.
 """
 
@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.rows import doc_id
+from stakeline.llm.rows import doc_id, row_hash
 from stakeline.operators.joins import lookup
 from stakeline.runtime import Keep, materialize, scratch
 
-ROUNDS = 3
+ITERATIONS = 3
 MIN_CONFIDENCE = 0.7
 
 
@@ -52,6 +52,9 @@ _CANDIDATE = Format(None, rf"(?<![\w.%+-])(?:{_ADDRESS}|{_NUMBER}|{_CODE})", "le
 _FORMATS = (*SEED_FORMATS, _CANDIDATE)
 _ANY_FORMAT_NEEDS = r"[0-9@\[(]"
 _CONTEXT_CHARS = 48
+# ``key`` tells repeated rows apart. It may differ when a task is run again, so only the other two decide where rows go.
+_ROW = ("doc_id", "row_hash", "key")
+_IN_ROW = f"PARTITION BY {', '.join(_ROW)}"
 
 # A pattern's confidence starts from this many imaginary misses, and a value of unknown kind is a part of a miss.
 _PRIOR_MISSES = 2
@@ -59,7 +62,10 @@ _UNKNOWN_MISS = 0.5
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE
+    docs: DataFrame,
+    seeds: DataFrame | None = None,
+    iterations: int = ITERATIONS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """``doc_id, spans`` for every row; a span is ``kind, start, end, confidence, is_learned``.
 
@@ -76,12 +82,12 @@ def find_personal_data(
         if seeds is not None:
             known = known.unionByName(seeds.select(F.lower("value").alias("value"), "kind").dropna())
         graph = keep(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
-        values = _bootstrap(graph, known, rounds, min_confidence, keep)
+        values = _bootstrap(graph, known, iterations, min_confidence, keep)
         judged = lookup(mentions.drop("patterns"), values.withColumnRenamed("kind", "known_kind"), ["value"], "left")
         span = """if(known_kind IS NULL, NULL, struct(start, format, struct(
             coalesce(kind, known_kind) AS kind, start, end, confidence, kind IS NULL AS is_learned) AS span))"""
-        spans = judged.groupBy("key", "doc_id").agg(F.expr(f"sort_array(collect_list({span})).span AS spans"))
-        return materialize(spans.drop("key"))
+        spans = judged.groupBy(*_ROW).agg(F.expr(f"sort_array(collect_list({span})).span AS spans"))
+        return materialize(spans.select("doc_id", "spans"))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -101,23 +107,23 @@ def _mentions(docs: DataFrame) -> DataFrame:
         nth, get(found, nth) AS value, length(gap) AS skipped,
         right(gap, {_CONTEXT_CHARS}) AS before, left(get(gaps, nth + 1), {_CONTEXT_CHARS}) AS after)))"""
     matches = (
-        docs.select(F.monotonically_increasing_id().alias("key"), doc_id(), text.alias("text"))
-        .select("key", "doc_id", F.inline(F.array(*searches)))
-        .selectExpr("key", "doc_id", "format", "kind", f"{described} AS (nth, value, skipped, before, after)")
+        docs.select(F.monotonically_increasing_id().alias("key"), doc_id(), row_hash(), text.alias("text"))
+        .select(*_ROW, F.inline(F.array(*searches)))
+        .selectExpr(*_ROW, "format", "kind", f"{described} AS (nth, value, skipped, before, after)")
         .where("value IS NOT NULL OR format = 0")
-        .repartition("key")
-        .withColumn("end", F.expr("sum(skipped + length(value)) OVER (PARTITION BY key, format ORDER BY nth)"))
+        .repartition("doc_id", "row_hash")
+        .withColumn("end", F.expr(f"sum(skipped + length(value)) OVER ({_IN_ROW}, format ORDER BY nth)"))
         .withColumn("start", F.expr("end - length(value)"))
     )
     checks = " ".join(f"WHEN {number} THEN {check}" for number, (_, _, check) in enumerate(_FORMATS))
-    overlaps_seed = """
-        max(if(kind IS NULL, NULL, end)) OVER (PARTITION BY key ORDER BY start NULLS LAST) > start
-        OR min(if(kind IS NULL, NULL, start)) OVER (PARTITION BY key ORDER BY start DESC NULLS LAST) < end"""
+    overlaps_seed = f"""
+        max(if(kind IS NULL, NULL, end)) OVER ({_IN_ROW} ORDER BY start NULLS LAST) > start
+        OR min(if(kind IS NULL, NULL, start)) OVER ({_IN_ROW} ORDER BY start DESC NULLS LAST) < end"""
     return (
         matches.where(f"value IS NULL OR CASE format {checks} END")
         .withColumn("is_covered", F.expr(f"kind IS NULL AND ({overlaps_seed})"))
         .where("is_covered IS NOT TRUE")
-        .select("key", "doc_id", "format", "kind", "start", "end", F.lower("value").alias("value"), _patterns())
+        .select(*_ROW, "format", "kind", "start", "end", F.lower("value").alias("value"), _patterns())
     )
 
 
@@ -135,11 +141,11 @@ def _patterns() -> Column:
     return F.when(value.isNotNull(), F.filter(patterns, lambda pattern: pattern.rlike(has_a_word))).alias("patterns")
 
 
-def _bootstrap(graph: DataFrame, seeds: DataFrame, rounds: int, min_confidence: float, keep: Keep) -> DataFrame:
-    """``value, kind, confidence`` of the seeds and of what is learned, in ``rounds`` or until nothing new turns up."""
+def _bootstrap(graph: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float, keep: Keep) -> DataFrame:
+    """``value, kind, confidence`` of the seeds and of what is learned, in ``iterations`` or until nothing is new."""
     known = keep(_best_kind(seeds.withColumn("confidence", F.lit(1.0))))
     n_known = known.count()
-    for _ in range(rounds):
+    for _ in range(iterations):
         trusted = keep(_score_patterns(graph, known).where(F.col("confidence") >= min_confidence))
         known = keep(_best_kind(known.unionByName(lookup(graph, trusted, ["pattern"]).drop("pattern"))))
         n_before, n_known = n_known, known.count()

@@ -107,7 +107,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, max_bucket: int, keep
         links.append(_verified(shared.where(f"members <= {limit}"), max_distance))
         crowded = shared.where(f"members > {limit}")
         if crowded.isEmpty():
-            return union_all(links).mapInArrow(_spanning_forest, "a long, b long").distinct()
+            # A task that is run again may choose another forest, so none is shuffled before it is stored.
+            return keep(union_all(links).mapInArrow(_spanning_forest, "a long, b long")).distinct()
         entries = keep(_split(crowded, max_distance))
 
 

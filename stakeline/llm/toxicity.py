@@ -182,7 +182,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in slices(batch["text"]):
             terms, rows, columns, values = term_matrix(batch["text"][some])
-            emphasis = np.minimum((values / np.log(2)) ** 2, _MAX_EMPHASIS)
+            # Multiples of 1/64 add up alike in any order.
+            emphasis = np.ceil(64 * np.minimum((values / np.log(2)) ** 2, _MAX_EMPHASIS)) / 64
             weights = {"toxic": emphasis * batch["toxic"][some].to_numpy()[rows], "texts": emphasis}
             sums = {name: np.bincount(columns, weight, len(terms)).astype(float) for name, weight in weights.items()}
             yield pa.record_batch({"term": terms, **sums})

@@ -66,7 +66,7 @@ def test_scores_do_not_depend_on_how_many_words_are_common_or_on_partitioning(sp
     docs = [document(n, prose(n, 60, "de" if n % 2 else "en")) for n in range(60)] + [document(60, "never seen")]
     scores = []
     for common_words, partitions in [(40, 4), (5000, 1)]:
-        size = ModelSize(network_words=20, common_words=common_words, rounds=2, shard_tokens=500)
+        size = ModelSize(network_words=20, common_words=common_words, phases=2, shard_tokens=500)
         model = train_language_model(frame(spark, docs[:50], partitions), size)
         rows = score_documents(frame(spark, docs), model).orderBy("doc_id").collect()
         assert_equal_to_plain_counts(rows, docs, docs[:50])
@@ -76,7 +76,7 @@ def test_scores_do_not_depend_on_how_many_words_are_common_or_on_partitioning(sp
 
 def test_a_model_of_nothing_still_scores(spark):
     docs = [document(1, "a b"), document(2, None)]
-    model = train_language_model(frame(spark, []), ModelSize(rounds=1))
+    model = train_language_model(frame(spark, []), ModelSize(phases=1))
     assert_equal_to_plain_counts(score_documents(frame(spark, docs), model).collect(), docs, [])
 
 

@@ -62,7 +62,7 @@ def test_fixed_formats_equal_plain_regular_expressions(spark, tmp_path, odd_docs
 
 def test_very_long_runs_and_many_matches(spark):
     texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 100_000 + "c", "at 10.0.0.1, " * 20_000]
-    found = find_personal_data(frame(spark, [document(n, text) for n, text in enumerate(texts)]), rounds=0)
+    found = find_personal_data(frame(spark, [document(n, text) for n, text in enumerate(texts)]), iterations=0)
     assert bag(found.selectExpr("doc_id", "size(spans)")) == Counter(enumerate([0, 0, 0, 1, 20_000]))
 
 
@@ -73,9 +73,9 @@ def test_contexts_lead_from_seeds_to_other_formats_and_on_to_new_contexts(spark,
     texts += [f"write to user{n}@mail.example" for n in range(10)] + ["write to kim [at] mail [dot] example"]
     texts += ["order 1234567 has left", "Please ring again today"]
 
-    first_round = {("phone", number) for number in local} | {("email", "kim [at] mail [dot] example")}
-    assert learned(spark, texts, rounds=1) == first_round
-    assert learned(spark, texts) == first_round | {("phone", "(020) 7946 0018")}
+    at_first = {("phone", number) for number in local} | {("email", "kim [at] mail [dot] example")}
+    assert learned(spark, texts, iterations=1) == at_first
+    assert learned(spark, texts) == at_first | {("phone", "(020) 7946 0018")}
 
 
 def test_own_seeds_teach_a_new_kind_but_one_repeated_value_teaches_nothing(spark):

@@ -133,10 +133,10 @@ def complete_night(
         prepare_refreshes=partial(_prepare_refreshes, warehouse, dt, parameters) if warehouse.has(SUMMARY) else None,
     )
     # From here on the job stays on the version that it has just written, whatever other jobs commit.
-    reviews = [run.step("summarise")(partial(_summarise, warehouse, dt, run))]
+    inspections = [run.step("summarise")(partial(_summarise, warehouse, dt, run))]
     if target is not None:
-        reviews.append(run.step("check")(partial(enforce_gates, warehouse, dt, options.gates())))
-    run_together(warehouse.spark, reviews)
+        inspections.append(run.step("check")(partial(enforce_gates, warehouse, dt, options.gates())))
+    run_together(warehouse.spark, inspections)
     if target is not None:
         with run.step("publish"):
             write_version(warehouse, target, warehouse.read(OVERVIEW), options.publish_contacts)

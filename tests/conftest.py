@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from stakeline.runtime import build_session
+from stakeline.runtime import build_session, shared_folder
 from stakeline.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -52,6 +52,15 @@ def target(spark, tmp_path):
     return Warehouse(spark, tmp_path / "published")
 
 
+@pytest.fixture
+def leaves_no_scratch(spark):
+    """Fails a test whose jobs leave intermediate results in the shared folder."""
+    folder = Path(shared_folder(spark, "any").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
+    yield
+    assert set(folder.glob("*")) == before
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     """Keep small inputs spread over several tasks and joined by shuffle, as large ones would be."""

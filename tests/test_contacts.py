@@ -76,7 +76,7 @@ def test_batches_are_full_and_in_text_order(spark, like_a_cluster, size, used):
     assert sorted(tuple(row.values()) for row in batches) == expected
 
 
-def test_a_sync_counts_its_work_and_a_dry_run_only_counts(spark, warehouse):
+def test_a_sync_counts_its_work_and_a_dry_run_only_counts(spark, warehouse, leaves_no_scratch):
     warehouse.append("raw_user", table(spark, "raw_user", USER_ROWS), "dt")
     warehouse.append(LEDGER, table(spark, LEDGER, LEDGER_ROWS))
     answers = [
@@ -97,7 +97,7 @@ def test_a_sync_counts_its_work_and_a_dry_run_only_counts(spark, warehouse):
         ]
 
 
-def test_later_files_win_and_an_empty_nickname_hides_only_within_its_file(spark, warehouse):
+def test_later_files_win_and_an_empty_nickname_hides_only_within_its_file(spark, warehouse, leaves_no_scratch):
     later = NOW + timedelta(days=1)
     jobs.import_contact_lists(warehouse, lists(spark, {"first.csv": b"1,5550100,Stored"}), NOW)
     files = {
@@ -119,7 +119,7 @@ def test_a_folder_without_supported_lists_is_refused(spark, warehouse):
         jobs.import_contact_lists(warehouse, lists(spark, {"a.bak": b"1,2", "sub/a.csv": b"1,2"}), NOW, recursive=False)
 
 
-def test_merging_the_legacy_store_retires_it_and_spares_other_stores(spark, warehouse):
+def test_merging_the_legacy_store_retires_it_and_spares_other_stores(spark, warehouse, leaves_no_scratch):
     stored = [{"user_id": "1", "store_name": store} for store in ("legacy", "archive")]
     warehouse.replace(CONTACTS, table(spark, CONTACTS, stored))
     jobs.merge_legacy_contacts(warehouse, NOW)

@@ -1,7 +1,6 @@
 """The nightly job end to end."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -15,7 +14,6 @@ from stakeline.plans.mart import Mart
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries import jobs, sql
 from stakeline.queries.common import LOADED_TABLES
-from stakeline.runtime import shared_folder
 from stakeline.sources import tables
 from stakeline.sources.layouts import BET, RECHARGE, USER
 from tests import plain
@@ -95,13 +93,10 @@ def test_incremental_runs_equal_a_rebuild(warehouse, target, files):
     assert target.versions() == []
 
 
-def test_a_run_can_be_limited_to_sources_and_to_the_existing_manifest(spark, warehouse, files):
-    scratch = Path(shared_folder(spark, "any").removeprefix("file:")).parent
-    before = set(scratch.glob("*"))
+def test_a_run_can_be_limited_to_sources_and_to_the_existing_manifest(warehouse, files, leaves_no_scratch):
     archive_exports(warehouse, files, NOW)
     run_daily(warehouse, None, None, ago(1), DailyOptions(sources=(USER,), skip_download=True))
     assert by("source_name", warehouse.read(tables.LEDGER), "row_count") == {"user": 2}
-    assert set(scratch.glob("*")) == before
 
 
 def test_tuned_thresholds_last_through_a_run(warehouse, files, tmp_path):

@@ -100,7 +100,10 @@ def keep_languages(
     """The rows, unchanged, that are in a ``wanted`` language (by default any learned one) with ``min_score`` or more.
 
     The default is three standard deviations above the cosine of unrelated profiles; texts of two or three words pass.
+    Texts without a letter always go. If no language was learned and none is asked for, all other texts stay.
     """
+    if wanted is None and not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _prediction(profiles)
     names = [name for name in (profiles.languages if wanted is None else wanted) if name != UNDETERMINED]
     return docs.where(found["lang_pred"].isin(names) & (found["score"] >= min_score))

@@ -55,6 +55,13 @@ def test_filtering_keeps_wanted_languages_with_all_columns(spark, profiles):
     assert set(bag(keep_languages(docs, profiles, wanted=["de"]), "doc_id")) == {(1,)}
 
 
+def test_a_corpus_without_any_label_loses_only_texts_without_letters(spark):
+    docs = frame(spark, [document(n, text, lang=None) for n, text in enumerate(["words", "123", None])])
+    unlearned = learn_languages(docs)
+    assert bag(identify_languages(docs, unlearned), "lang_pred", "score") == {("und", 0): 3}
+    assert bag(keep_languages(docs, unlearned), "doc_id") == {(0,): 1}
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         learn_languages(frame(spark, [document(n, "text", f"l{n}") for n in range(3)]), max_languages=2)

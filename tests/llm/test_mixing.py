@@ -71,6 +71,11 @@ def test_the_mixed_corpus_repeats_and_drops_whole_rows(spark):
     assert set(bag(mixed)) <= set(bag(given))
 
 
+def test_odd_rows_keep_their_number_when_everything_is_taken_twice(spark, odd_docs):
+    given = frame(spark, odd_docs)
+    assert bag(mix_sources(given, [1], budget=2)) == bag(given) + bag(given)
+
+
 @pytest.mark.parametrize("sizes", [[900, 60, 50, 30, 20, 10, 5, 0], [7] * 8, [500] + [7] * 7])
 def test_the_flight_keeps_both_totals_and_every_probability(sizes):
     sizes, chances, random = np.array(sizes, float), np.linspace(0.1, 0.8, 8), np.random.default_rng(0)

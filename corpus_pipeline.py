@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. All but the last
 return documents with their columns unchanged, and every result is stored before the next stage reads it.
+
+Every stage takes null and repeated ids, texts of any length and extra columns of any name, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -19,27 +21,30 @@ from stakeline.runtime import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages which the corpus is labelled with."""
+    """Drop the documents that resemble none of the languages which the corpus is labelled with.
+
+    Null, empty and letterless texts go. A document's own ``lang`` may be null; if all are, nothing else goes.
+    """
     return keep_languages(docs, learn_languages(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the one with the smallest id."""
+    """Of texts that differ only in white space, keep one row with the smallest id. A null text is an empty one."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints of three-word shingles link at up to three bits."""
+    """Keep one row of each group whose fingerprints link at up to three bits. All wordless texts are in one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, until every source has its share of the words."""
+    """Leave documents out or repeat them, until every source, null being one, has its share of the words."""
     return mix_sources(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids."""
+    """The pieces of the training sequences, with their token ids. Every row is packed, a null text as empty."""
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -103,10 +103,10 @@ def _summarise(warehouse: Warehouse, dt: date, run: Progress) -> None:
     run.message = " ".join(f"{name}={value}" for name, value in summary.asDict().items())
 
 
-def _prepare_refreshes(warehouse: Warehouse, dt: date, parameters: Parameters) -> None:
+def _prepare_refreshes(warehouse: Warehouse, today: date, parameters: Parameters) -> None:
     """Renew what spares the half-hourly job a pass over history, so that its first run after a rebuild is quick too."""
     indexes = [partial(index_orders, warehouse, source) for source in ORDER_SOURCES]
-    run_together(warehouse.spark, [*indexes, partial(summarise_history, warehouse, dt, parameters)])
+    run_together(warehouse.spark, [*indexes, partial(summarise_history, warehouse, today, parameters)])
 
 
 def complete_night(
@@ -127,10 +127,11 @@ def complete_night(
         rebuild=partial(update_mart if options.incremental and warehouse.has(PROFILE) else rebuild_mart, warehouse),
         sync_phones=partial(sync_missing_phones, warehouse, dt, now) if options.sync_phones else None,
     )
+    prepare = partial(_prepare_refreshes, warehouse, dt + timedelta(days=1), parameters)
     run.commit(
         warehouse,
         label=partial(relabel, warehouse, dt, parameters),
-        prepare_refreshes=partial(_prepare_refreshes, warehouse, dt, parameters) if warehouse.has(SUMMARY) else None,
+        prepare_refreshes=prepare if warehouse.has(SUMMARY) else None,
     )
     # From here on the job stays on the version that it has just written, whatever other jobs commit.
     inspections = [run.step("summarise")(partial(_summarise, warehouse, dt, run))]

@@ -103,7 +103,7 @@ def _update_source(warehouse: Warehouse, source: Source) -> TouchedDays:
     """Merge what was appended to a source's base tables; rebuild it if they changed otherwise or it was never built."""
     if is_current(warehouse, source):
         return set()
-    before = warehouse.day_folders(source.fact_table)
+    before = warehouse.day_marks(source.fact_table)
     marks = built_from(warehouse, source) or {}
     arrived = {name: warehouse.appended_since(name, mark) for name, mark in marks.items()}
     if arrived and all(rows is not None for rows in arrived.values()):
@@ -112,8 +112,7 @@ def _update_source(warehouse: Warehouse, source: Source) -> TouchedDays:
         rebuild_source(warehouse, source, store_staged=warehouse.has(source.staged_table))
         if source in ORDER_SOURCES:
             index_orders(warehouse, source)
-    after = warehouse.day_folders(source.fact_table)
-    return {day for day in before | after if before.get(day) != after.get(day)}
+    return warehouse.days_changed_since(source.fact_table, before)
 
 
 def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays]) -> None:
@@ -131,8 +130,8 @@ def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays])
         warehouse.replace_days(PROFILE, combine_daily_totals(totals), "biz_date", days)
 
 
-def update_facts(warehouse: Warehouse, sources: Sequence[Source]) -> dict[Source, TouchedDays]:
-    """Bring some sources' facts, and the profile if there is one, up to date, and return the days that were rewritten.
+def update_facts(warehouse: Warehouse, sources: Sequence[Source]) -> None:
+    """Bring some sources' facts, and the profile if there is one, up to date with the raw tables.
 
     It is one commit, so a stop between facts and profile leaves both as they were. A source without news is not read.
     """
@@ -141,7 +140,6 @@ def update_facts(warehouse: Warehouse, sources: Sequence[Source]) -> dict[Source
         touched = dict(zip(sources, run_together(warehouse.spark, updates)))
         if warehouse.has(PROFILE):
             refresh_profile(warehouse, touched)
-    return touched
 
 
 def update_mart(warehouse: Warehouse) -> None:

@@ -102,16 +102,14 @@ def snapshot_history(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
 
 def _copy_changed_snapshots(warehouse: Warehouse, target: Warehouse) -> None:
     """Copy the days of the history that differ from the published ones; the rest is shared with earlier versions."""
-    origins = {day.isoformat(): folders for day, folders in warehouse.day_folders(SNAPSHOTS).items()}
-    published = target.notes.get(_ORIGINS_NOTE, {})
-    changed = [date.fromisoformat(day) for day in origins | published if origins.get(day) != published.get(day)]
+    changed = warehouse.days_changed_since(SNAPSHOTS, target.notes.get(_ORIGINS_NOTE, {}))
     if changed or not target.has(SNAPSHOTS):
         rows = warehouse.read(SNAPSHOTS, changed)
         if target.notes.get(_HEADERS_NOTE):
             # The day's folder keeps its plain name; the files in it hold only the display columns.
             rows = with_display_headers(rows).withColumn("as_of_date", F.col(DISPLAY_HEADERS["as_of_date"]))
         target.replace_days(SNAPSHOTS, rows, "as_of_date", changed)
-    target.notes[_ORIGINS_NOTE] = origins
+    target.notes[_ORIGINS_NOTE] = warehouse.day_marks(SNAPSHOTS)
 
 
 def write_version(warehouse: Warehouse, target: Warehouse, overview: DataFrame, include_contacts: bool = False) -> None:

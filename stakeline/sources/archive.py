@@ -1,4 +1,4 @@
-"""Survey export files, copy them into the archive and read them back, on the executors and a block at a time.
+"""Inspect export files, copy them into the archive and read them back, on the executors and a block at a time.
 
 Spark has no writer for plain files under chosen names, and its file reader holds a whole file in one value. So these
 steps use Arrow's file systems inside tasks. A delivered file is a row with its ``file_bytes`` or its ``location``.
@@ -30,7 +30,7 @@ BLOCK_BYTES = 4 * 2**20
 RECORDS_PER_RUN = 4096
 
 _RECORD = re.compile(CSV_RECORD)
-_SURVEY = pa.schema({"file_hash": pa.string(), "file_size": pa.int64(), "row_count": pa.int64(), "head": pa.string()})
+_FINDINGS = pa.schema({"file_hash": pa.string(), "file_size": pa.int64(), "row_count": pa.int64(), "head": pa.string()})
 _RUN = pa.schema({"records_before": pa.int64(), "records": pa.list_(pa.string())})
 
 # Tasks get this module's code with them, so the package need not be installed on the executors.
@@ -74,7 +74,7 @@ def _records(blocks: Iterable[bytes]) -> Iterator[str]:
     yield from _RECORD.findall(held + decoder.decode(b"", final=True))
 
 
-def _survey_one(blocks: _Blocks) -> dict:
+def _inspect_one(blocks: _Blocks) -> dict:
     records = _records(blocks)
     try:
         head, row_count = next(records, None), sum(1 for _ in records)
@@ -88,9 +88,9 @@ def _beside(rows: pa.RecordBatch, more: list[dict], schema: pa.Schema) -> pa.Rec
     return pa.record_batch(columns, rows.schema.names + schema.names)
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        yield _beside(files, [_survey_one(_delivered(files, row)) for row in range(len(files))], _SURVEY)
+        yield _beside(files, [_inspect_one(_delivered(files, row)) for row in range(len(files))], _FINDINGS)
 
 
 def _store(root: str, kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +128,13 @@ def by_location(files: DataFrame) -> DataFrame:
     return files.drop("file_bytes") if "location" in files.columns else files
 
 
-def survey_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame) -> DataFrame:
     """Add ``file_hash``, ``file_size``, the first record as ``head`` and the ``row_count`` of the others.
 
     All four are null for a file that is not UTF-8.
     """
     files = by_location(files)
-    return files.mapInArrow(_survey, StructType([*files.schema, *from_arrow_schema(_SURVEY)]))
+    return files.mapInArrow(_inspect, StructType([*files.schema, *from_arrow_schema(_FINDINGS)]))
 
 
 def store_files(items: DataFrame, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.delimited import decode_text, file_name, header_names, split_cells, split_records
 from stakeline.functions.expressions import array_of, rows_of, struct_of
 from stakeline.runtime import materialize
-from stakeline.sources.archive import fetch_records, survey_files
+from stakeline.sources.archive import fetch_records, inspect_files
 from stakeline.sources.layouts import BET, SOURCES, Source
 
 HAND_DROPPED_VARIANT = "local_discovered"
@@ -45,8 +45,8 @@ def _text() -> Column:
 
 
 @cache
-def _header(is_surveyed: bool) -> Column:
-    return header_names(F.col("head") if is_surveyed else _text())
+def _header(is_inspected: bool) -> Column:
+    return header_names(F.col("head") if is_inspected else _text())
 
 
 def _with_layout(files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -94,7 +94,7 @@ def discover_exports(files: DataFrame) -> DataFrame:
 
 def newest_exports(files: DataFrame) -> DataFrame:
     """Only each source's most recently changed export, for a drop folder in which older ones pile up."""
-    newest = _newest_paths(_with_layout(survey_files(files.where(_IS_CSV))))
+    newest = _newest_paths(_with_layout(inspect_files(files.where(_IS_CSV))))
     return files.join(newest, F.expr("file_path = newest_path"), "left_semi")
 
 
@@ -103,7 +103,7 @@ def describe_exports(files: DataFrame) -> DataFrame:
     name = file_name(F.col("file_path"))
     archive_name = F.concat(F.left(name, F.length(name) - len(".csv")), F.expr("'_' || left(file_hash, 8) || '.csv'"))
     archive_folder = F.expr("'raw_files/dt=' || string(dt) || '/' || source_name || '/'")
-    return _with_layout(survey_files(files.where(_IS_CSV))).withColumns(
+    return _with_layout(inspect_files(files.where(_IS_CSV))).withColumns(
         {
             "source_path": F.col("file_path"),
             "task_variant": F.coalesce("task_variant", F.lit(HAND_DROPPED_VARIANT)),

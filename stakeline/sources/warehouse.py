@@ -109,14 +109,21 @@ class Warehouse:
             return None
         return self._scan(name, folders[count:]) if count else self.read(name)
 
-    def day_folders(self, name: str) -> dict[date | None, list[str]]:
-        """The folders behind each partition. A day is unchanged as long as its folders are."""
+    def day_marks(self, name: str) -> dict[str, list[str]]:
+        """The folders behind each partition, in a form fit for ``notes``. A day is unchanged as long as they are."""
         found = defaultdict(list)
         for folder in self._folders(name):
             for key in folder.days or ():
-                found[_key_day(key)].append(folder.path)
+                found[key].append(folder.path)
         return dict(found)
 
+    def days_changed_since(self, name: str, day_marks: dict[str, list[str]]) -> set[date | None]:
+        present = self.day_marks(name)
+        return {_key_day(key) for key in present | day_marks if present.get(key) != day_marks.get(key)}
+
+    def day_folders(self, name: str) -> dict[date | None, list[str]]:
+        return {_key_day(key): folders for key, folders in self.day_marks(name).items()}
+
     def day_column(self, name: str) -> str | None:
         return self._tables[name].day_column
 

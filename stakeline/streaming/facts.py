@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.operators.profile import daily_totals
-from stakeline.plans.incremental import TouchedDays, update_facts
+from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import Increment, append_increment
 from stakeline.reports.games import bonus_totals
 from stakeline.reports.payments import payment_windows
@@ -23,17 +23,20 @@ BONUS_TOTALS = "bonus_totals"
 PAYMENT_WINDOWS = "payment_windows"
 
 
-def _take_in(warehouse: Warehouse, source: Source, rows: DataFrame, ledger: DataFrame | None = None) -> TouchedDays:
+def _take_in(warehouse: Warehouse, source: Source, rows: DataFrame, ledger: DataFrame | None = None) -> None:
     """Append a batch to its raw table, so that a later rebuild has it too, and merge it into the facts."""
     append_increment(warehouse, Increment({source: rows}, ledger))
-    return update_facts(warehouse, [source])[source]
+    update_facts(warehouse, [source])
 
 
 def _refresh_totals(
-    warehouse: Warehouse, table: str, source: Source, days: TouchedDays, summarise: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, table: str, source: Source, summarise: Callable[[DataFrame], DataFrame], undated: bool = False
 ) -> None:
-    """Recompute a table's touched days from the facts, which also removes the groups that have lost their last fact."""
+    """Recompute the days whose facts any job has changed, which also removes groups that have lost their last fact."""
+    days = warehouse.days_changed_since(source.fact_table, warehouse.notes.get(table, {}))
+    days = days if undated else days - {None}
     warehouse.replace_days(table, summarise(warehouse.read(source.fact_table, days)), "biz_date", days)
+    warehouse.notes[table] = warehouse.day_marks(source.fact_table)
 
 
 def stream_facts(warehouse: Warehouse, source: Source, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -49,8 +52,8 @@ def stream_bet_totals(warehouse: Warehouse, raw: DataFrame, every: str | None =
     """Keep each user's daily betting totals current. A re-exported or corrected bet counts once."""
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        days = _take_in(warehouse, BET, batch) - {None}
-        _refresh_totals(warehouse, BET_TOTALS, BET, days, lambda bets: daily_totals(bets, BET))
+        _take_in(warehouse, BET, batch)
+        _refresh_totals(warehouse, BET_TOTALS, BET, lambda bets: daily_totals(bets, BET))
 
     return start_stream(raw, warehouse, BET_TOTALS, handle, every)
 
@@ -59,8 +62,8 @@ def stream_payment_windows(warehouse: Warehouse, raw: DataFrame, every: str | No
     """Keep each payment channel's half-hour windows current, revising them however late a status changes."""
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        days = _take_in(warehouse, RECHARGE, batch) - {None}
-        _refresh_totals(warehouse, PAYMENT_WINDOWS, RECHARGE, days, payment_windows)
+        _take_in(warehouse, RECHARGE, batch)
+        _refresh_totals(warehouse, PAYMENT_WINDOWS, RECHARGE, payment_windows)
 
     return start_stream(raw, warehouse, PAYMENT_WINDOWS, handle, every)
 
@@ -73,7 +76,7 @@ def stream_bonus_totals(
     def handle(batch: DataFrame, _: Keep) -> None:
         with separated(batch) as arrived:
             entries = arrived[LEDGER].where(f"source_name = '{BONUS.name}'")
-            days = _take_in(warehouse, BONUS, arrived[BONUS.raw_table], entries)
-        _refresh_totals(warehouse, BONUS_TOTALS, BONUS, days, bonus_totals)
+            _take_in(warehouse, BONUS, arrived[BONUS.raw_table], entries)
+        _refresh_totals(warehouse, BONUS_TOTALS, BONUS, bonus_totals, undated=True)
 
     return start_stream(interleave({BONUS.raw_table: raw, LEDGER: ledger}), warehouse, BONUS_TOTALS, handle, every)

@@ -34,13 +34,18 @@ def with_draw(rows: DataFrame, seed: int) -> DataFrame:
     return repeats.withColumn("draw", F.xxhash64(*repeats.columns, F.lit(seed)))
 
 
+def _row_key(content_hash: Column) -> Column:
+    """A text rather than a struct, which a join would cast and so shuffle the documents a second time."""
+    return F.concat_ws(" ", content_hash, doc_id()).alias("key")
+
+
 def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column, content: Sequence[str] = ("text",)) -> DataFrame:
     """The documents with all their columns, each as many times as the expression ``copies`` says in ``decisions``.
 
     Decisions name their document by ``doc_id`` and the :func:`row_hash` of ``content``. Rows that agree in both stand
     in for each other: one of them is taken as often as all of them together.
     """
-    wanted = decisions.groupBy(F.struct("doc_id", "row_hash").alias("key")).agg(F.sum(copies).alias("copies"))
-    keyed = docs.select(F.struct(doc_id(), row_hash(content)).alias("key"), F.struct("*").alias("doc"))
+    wanted = decisions.groupBy(_row_key(F.col("row_hash"))).agg(F.sum(copies).alias("copies"))
+    keyed = docs.select(_row_key(row_hash(content)), F.struct("*").alias("doc"))
     unique = top_rows(keyed, ["key"], [F.xxhash64(F.to_json(F.col("doc").dropFields("text")))])
     return repeat_rows(unique.join(wanted.where("copies > 0"), "key"), "copies", "copy").select("doc.*")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import duckdb
@@ -32,9 +33,13 @@ def test_a_huge_group_is_joined_across_ranges_and_batches(spark, like_a_cluster,
     )
 
 
-def test_dropping_leaves_one_whole_row_of_each_text(spark):
+def test_dropping_leaves_one_whole_row_of_each_text(spark, like_a_cluster, capsys):
     rows = [(5, "x  y"), (5, "x  y"), (5, "x y z"), (9, "x y"), (None, "x y"), (None, "alone"), (None, "alone")]
     docs = frame(spark, [document(*row) for row in rows])
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == {(5, "x  y"): 1, (5, "x y z"): 1, (None, "alone"): 1}
+
+    # Applying the decisions shuffles the documents just once.
+    kept.explain()
+    assert len(re.findall(r"Exchange .*\bkey#", capsys.readouterr().out)) == 1

@@ -122,15 +122,14 @@ def complete_night(
     thresholds = SHIPPED_THRESHOLDS | dict(options.thresholds)
     parameters = Parameters.from_thresholds(thresholds)
     run.commit(warehouse, load=load, thresholds=partial(set_thresholds, warehouse, now, thresholds))
-    run.commit(
-        warehouse,
-        rebuild=partial(update_mart if options.incremental and warehouse.has(PROFILE) else rebuild_mart, warehouse),
-        sync_phones=partial(sync_missing_phones, warehouse, dt, now) if options.sync_phones else None,
-    )
+    # The rebuild commits alone, so that no other step's conflict with a refresh can make it start again.
+    rebuild = update_mart if options.incremental and warehouse.has(PROFILE) else rebuild_mart
+    run.commit(warehouse, rebuild=partial(rebuild, warehouse))
     prepare = partial(_prepare_refreshes, warehouse, dt + timedelta(days=1), parameters)
     run.commit(
         warehouse,
         label=partial(relabel, warehouse, dt, parameters),
+        sync_phones=partial(sync_missing_phones, warehouse, dt, now) if options.sync_phones else None,
         prepare_refreshes=prepare if warehouse.has(SUMMARY) else None,
     )
     # From here on the job stays on the version that it has just written, whatever other jobs commit.

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from stakeline.runtime import build_session, shared_folder
+from stakeline.sources.storage import Storage
 from stakeline.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -53,12 +54,12 @@ def target(spark, tmp_path):
 
 
 @pytest.fixture
-def leaves_no_scratch(spark):
-    """Fails a test whose jobs leave intermediate results in the shared folder."""
-    folder = Path(shared_folder(spark, "any").removeprefix("file:")).parent
-    before = set(folder.glob("*"))
+def leaves_no_scratch(spark, monkeypatch):
+    """Gives a test its own part of the shared folder, and fails it if its jobs leave anything there."""
+    folder = Storage(spark, shared_folder(spark, "test"))
+    monkeypatch.setattr("stakeline.runtime._shared_storage", lambda _: folder)
     yield
-    assert set(folder.glob("*")) == before
+    assert folder.exists() and folder.names(".") == []
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ from stakeline.queries import reports
 from stakeline.sources.layouts import BET, RECHARGE, USER
 from stakeline.sources.tables import CONTACTS, LEDGER, OVERVIEW, SNAPSHOTS, STATE
 from stakeline.sources.warehouse import Warehouse
-from tests.support import D, ago, bet, by, csv_bytes, deposit, read_rows, user
+from tests.support import D, ago, bet, by, csv_bytes, deposit, read_rows, user, write_tables
 
 
 @pytest.fixture
@@ -79,6 +79,16 @@ def test_missing_input_ends_with_a_message_and_a_failed_run(spark, run, tmp_path
     assert refresh_run_ledger(Warehouse(spark, tmp_path / "warehouse")).first().failed_step == "archive"
 
 
+def test_a_scheduled_refresh_and_upkeep_on_a_feed_of_tables(spark, run, tmp_path):
+    feed = write_tables(tmp_path / "feed", raw_user=[user("1", dt=ago(60)), user("1", dt=ago(50))])
+    assert run("--display-target", "scheduled", "realtime", feed, "--at", "2026-03-29 04:05", "--sources", "user") == 0
+    assert by("用户ID", Warehouse(spark, tmp_path / "target").read(OVERVIEW), "统计日期") == {"1": ago(-1)}
+    for command, day, live_rows in [("archive-raw", D, 1), ("restore-raw", ago(60), 2)]:
+        assert run(command, day, "--sources", "user") == 0
+        assert Warehouse(spark, tmp_path / "warehouse").read(USER.raw_table).count() == live_rows
+    assert run("compact") == run("leftovers") == 0
+
+
 def test_contact_commands_on_adopted_tables(spark, run, tmp_path, tiny_data):
     assert run("adopt", tiny_data) == 0
     assert Warehouse(spark, tmp_path / "warehouse").read(CONTACTS).count() == len(read_rows(tiny_data, CONTACTS))

@@ -4,7 +4,8 @@ Tokens are the words of a text, with A-Z in lower case, and then one end. The ne
 the most frequent words, and buckets that group all other words by how they begin. Within its bucket a word's
 probability follows from its count in the corpus, so every word that was ever seen has a probability of its own.
 
-The word counts stay a table. Only a bounded number of common words travel to the tasks; the rest are joined.
+The word counts stay a table. Only a bounded number of common words travel to the tasks; the rest are joined. That join
+is salted, as a word that is too long to be common, or was never seen in training, may still be in most scored texts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from stakeline.llm.gru import END, GatedNetwork
 from stakeline.llm.rows import doc_id, with_draw
 from stakeline.llm.texts import map_texts, offsets_of, record, slices, split_words
+from stakeline.operators.joins import lookup
 from stakeline.runtime import materialize, scratch
 
 BUCKETS = 512
@@ -137,8 +139,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = docs.select(doc_id(), map_texts(work, f"{fields}, network double", _WIDE_SLICE_BYTES).alias("found"))
     stored = materialize(scored.select("doc_id", "found.*", F.monotonically_increasing_id().alias("key")))
     rare = (
-        stored.select("key", F.explode("rare_words").alias("word"))
-        .join(model.rare_counts, "word", "left")
+        lookup(stored.select("key", F.explode("rare_words").alias("word")), model.rare_counts, ["word"], "left")
         .groupBy("key")
         .agg(F.count("n").alias("n_rare"), F.expr(f"sum(log10(coalesce(n, 0) + {_SMOOTHING}D)) AS log_rare"))
     )

@@ -74,6 +74,13 @@ def test_scores_do_not_depend_on_how_many_words_are_common_or_on_partitioning(sp
     assert scores[0] == pytest.approx(scores[1], rel=1e-6)
 
 
+def test_a_long_word_and_an_unseen_one_in_most_texts_are_counted_exactly(spark, like_a_cluster):
+    link = "https://example.com/" + "page/" * 20
+    docs = [document(n, f"{link} {prose(n, 5)} {link}" + " unseen" * (n >= 30)) for n in range(90)]
+    model = train_language_model(frame(spark, docs[:30]), ModelSize(phases=1))
+    assert_equal_to_plain_counts(score_documents(frame(spark, docs), model).collect(), docs, docs[:30])
+
+
 def test_a_model_of_nothing_still_scores(spark):
     docs = [document(1, "a b"), document(2, None)]
     model = train_language_model(frame(spark, []), ModelSize(phases=1))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.rows import doc_id, row_hash
+from stakeline.llm.rows import doc_id
 from stakeline.operators.joins import lookup
 from stakeline.runtime import Keep, materialize, scratch
 
@@ -52,9 +52,9 @@ _CANDIDATE = Format(None, rf"(?<![\w.%+-])(?:{_ADDRESS}|{_NUMBER}|{_CODE})", "le
 _FORMATS = (*SEED_FORMATS, _CANDIDATE)
 _ANY_FORMAT_NEEDS = r"[0-9@\[(]"
 _CONTEXT_CHARS = 48
-# ``key`` tells repeated rows apart. It may differ when a task is run again, so only the other two decide where rows go.
-_ROW = ("doc_id", "row_hash", "key")
-_IN_ROW = f"PARTITION BY {', '.join(_ROW)}"
+# ``key`` tells repeated rows apart. It may differ when a task is run again, so it is stored before any shuffle.
+_ROW = ("key", "doc_id")
+_IN_ROW = "PARTITION BY key"
 
 # A pattern's confidence starts from this many imaginary misses, and a value of unknown kind is a part of a miss.
 _PRIOR_MISSES = 2
@@ -77,7 +77,7 @@ def find_personal_data(
     often it occurs. A value that fits two kinds equally takes the last by name. No rows give no rows.
     """
     with scratch(docs.sparkSession) as keep:
-        mentions = keep(_mentions(docs))
+        mentions = keep(_mentions(keep(_matches(docs))))
         known = mentions.where("kind IS NOT NULL").select("value", "kind")
         if seeds is not None:
             known = known.unionByName(seeds.select(F.lower("value").alias("value"), "kind").dropna())
@@ -90,8 +90,8 @@ def find_personal_data(
         return materialize(spans.select("doc_id", "spans"))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """The seeds, and with a null kind the candidates beside them. Each document also has one row without a value."""
+def _matches(docs: DataFrame) -> DataFrame:
+    """Every format's unchecked matches with the text around them. Each document also has one row without a value."""
     text = F.when(F.col("text").rlike(_ANY_FORMAT_NEEDS), F.col("text"))
     searches = [
         F.struct(
@@ -106,21 +106,24 @@ def _mentions(docs: DataFrame) -> DataFrame:
     described = f"""inline_outer(transform(gaps, (gap, nth) -> struct(
         nth, get(found, nth) AS value, length(gap) AS skipped,
         right(gap, {_CONTEXT_CHARS}) AS before, left(get(gaps, nth + 1), {_CONTEXT_CHARS}) AS after)))"""
-    matches = (
-        docs.select(F.monotonically_increasing_id().alias("key"), doc_id(), row_hash(), text.alias("text"))
+    return (
+        docs.select(F.monotonically_increasing_id().alias("key"), doc_id(), text.alias("text"))
         .select(*_ROW, F.inline(F.array(*searches)))
         .selectExpr(*_ROW, "format", "kind", f"{described} AS (nth, value, skipped, before, after)")
         .where("value IS NOT NULL OR format = 0")
-        .repartition("doc_id", "row_hash")
-        .withColumn("end", F.expr(f"sum(skipped + length(value)) OVER ({_IN_ROW}, format ORDER BY nth)"))
-        .withColumn("start", F.expr("end - length(value)"))
     )
+
+
+def _mentions(matches: DataFrame) -> DataFrame:
+    """The seeds, and with a null kind the candidates beside them, with their offsets and patterns."""
+    end = F.expr(f"sum(skipped + length(value)) OVER ({_IN_ROW}, format ORDER BY nth)")
+    placed = matches.repartition("key").withColumn("end", end).withColumn("start", F.expr("end - length(value)"))
     checks = " ".join(f"WHEN {number} THEN {check}" for number, (_, _, check) in enumerate(_FORMATS))
     overlaps_seed = f"""
         max(if(kind IS NULL, NULL, end)) OVER ({_IN_ROW} ORDER BY start NULLS LAST) > start
         OR min(if(kind IS NULL, NULL, start)) OVER ({_IN_ROW} ORDER BY start DESC NULLS LAST) < end"""
     return (
-        matches.where(f"value IS NULL OR CASE format {checks} END")
+        placed.where(f"value IS NULL OR CASE format {checks} END")
         .withColumn("is_covered", F.expr(f"kind IS NULL AND ({overlaps_seed})"))
         .where("is_covered IS NOT TRUE")
         .select(*_ROW, "format", "kind", "start", "end", F.lower("value").alias("value"), _patterns())

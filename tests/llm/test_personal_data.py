@@ -85,5 +85,12 @@ def test_own_seeds_teach_a_new_kind_but_one_repeated_value_teaches_nothing(spark
 
 
 def test_the_search_stays_in_the_jvm(spark):
-    plan = personal_data._mentions(frame(spark, [document(1, "x")]))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Arrow", plan)
+    mentions = personal_data._mentions(personal_data._matches(frame(spark, [document(1, "x")])))
+    assert not re.search("Python|Pandas|Arrow", mentions._jdf.queryExecution().executedPlan().toString())
+
+
+def test_copies_without_an_id_are_spread_over_the_tasks(spark, like_a_cluster):
+    copies = frame(spark, [document(None, "ping 10.0.0.1")] * 400)
+    mentions = personal_data._mentions(personal_data._matches(copies)).where("kind = 'ip'")
+    per_task = bag(mentions.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 400 and max(per_task.values()) < 100

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stakeline.llm.rows import doc_id, row_hash
 from stakeline.llm.texts import map_texts, record, slices
-from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer
+from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer, load_tokenizer
 from stakeline.operators.ranking import with_running_totals
 from stakeline.runtime import materialize
 
@@ -47,7 +47,7 @@ def pack_documents(
     """
     if not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"the curve needs 2 to {_KEY_BITS} dimensions")
-    encoder = _Encoder(TaskTokenizer(docs.sparkSession, tokenizer_path), end_id, dimensions, seed)
+    encoder = _Encoder(load_tokenizer(docs.sparkSession, tokenizer_path), end_id, dimensions, seed)
     encoding = map_texts(encoder.encode, "curve_key long, doc_tokens long, ids binary", TOKENIZER_SLICE_BYTES)
     encoded = docs.select(doc_id(), row_hash(), encoding.alias("encoding")).select("doc_id", "row_hash", "encoding.*")
     stored = materialize(encoded.withColumn("key", F.monotonically_increasing_id()))
@@ -96,7 +96,7 @@ class _Encoder:
     @cached_property
     def _directions(self) -> np.ndarray:
         """What each token id is hashed to."""
-        n_ids = max(self.tokenizer.library.get_vocab_size(), self.end_id + 1)
+        n_ids = max(self.tokenizer.vocabulary_size(), self.end_id + 1)
         return np.random.default_rng(self.seed).standard_normal((n_ids, self.dimensions))
 
     def encode(self, texts: pa.Array) -> pa.Array:

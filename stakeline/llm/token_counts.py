@@ -5,7 +5,7 @@ into overlapping chunks that different tasks encode. Near its cut ends a chunk's
 therefore spliced inside their overlap, at a boundary that is stable:
 
 - Both start a pre-token at that offset. No merge crosses a pre-token boundary, and a pre-tokenizer that has reached the
-  same offset in the same text goes on alike.
+  same offset in the same text goes on alike. For SentencePiece, no piece joins the characters on either side of it.
 - It is further from either cut than a special token or the pre-tokenizer's look-ahead can reach.
 - Both have the same ids on either side of it, which rules out a cut that changed how characters were normalised.
 
@@ -23,12 +23,11 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 from xxhash import xxh64_intdigest
 
 from stakeline.llm.rows import doc_id
 from stakeline.llm.texts import map_texts, slices
-from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer
+from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer, Tokens, load_tokenizer
 from stakeline.runtime import materialize, scratch, union_all
 
 CHUNK_CHARS = 32_768
@@ -48,13 +47,13 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, n_chunks, overlap_chars`` for every row.
 
-    ``n_tokens`` is what the ``tokenizers`` file gives for the whole text without added tokens; special strings in a
-    text count as their token. The last two columns say what it took: a text that fits in one chunk has no overlap.
+    ``n_tokens`` is what the vocabulary file's library gives for the whole text without added tokens, special strings
+    being read as by default. The last two columns say what it took: a text that fits in one chunk has no overlap.
     A null text is empty, repeated rows and ids are counted separately, and no rows give no rows.
     """
     if not 0 < 2 * overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and at most half a chunk")
-    tokenizer = TaskTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(doc_id(), F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"), "text")
     n_tokens = map_texts(lambda some: pa.array(list(map(len, tokenizer.ids(some)))), "long", TOKENIZER_SLICE_BYTES)
     uncut = texts.where(f"n_bytes <= {chunk_chars}").withColumn("n_tokens", n_tokens)
@@ -112,29 +111,28 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: TaskTokenizer, overlap
     boundaries = pa.map_(pa.int64(), pa.int64())
     schema = pa.schema([*_PLACE_FIELDS, ("tokens", pa.int64()), ("head", boundaries), ("tail", boundaries)])
     for batch in batches:
-        added = tokenizer.library.get_added_tokens_decoder().values()
-        guard = _LOOK_AHEAD + max((len(token.content) for token in added), default=0)
+        guard = _LOOK_AHEAD + tokenizer.longest_special()
         for rows in slices(batch["text"]):
             chunks = batch[rows].to_pylist()
             for chunk in chunks:
-                encoding, end = tokenizer.with_offsets(chunk["text"]), len(chunk["text"])
+                tokens, end = tokenizer.with_offsets(chunk["text"]), len(chunk["text"])
                 spans = [(guard, overlap - guard), (end - overlap + guard, end - guard)]
-                chunk["tokens"], (chunk["head"], chunk["tail"]) = len(encoding), _stable_boundaries(encoding, spans)
+                chunk["tokens"], (chunk["head"], chunk["tail"]) = len(tokens.ids), _stable_boundaries(tokens, spans)
             yield pa.RecordBatch.from_pylist(chunks, schema)
 
 
-def _stable_boundaries(encoding: Encoding, spans: list[tuple[int, int]]) -> Iterator[dict[int, int]]:
-    """Per span of characters, the number of tokens before each pre-token that starts in it.
+def _stable_boundaries(tokens: Tokens, spans: list[tuple[int, int]]) -> Iterator[dict[int, int]]:
+    """Per span of characters, the number of tokens before each unit that starts in it.
 
     A boundary's key is a hash of its offset in the span and of the ids around it, so neighbours share only the keys of
     boundaries on which they agree.
     """
-    ids, offsets, words = encoding.ids, encoding.offsets, encoding.word_ids
+    ids, offsets, starts_unit = tokens
     for low, high in spans:
         found = {}
         for token in range(max(bisect_left(offsets, (low, 0)), _AGREEING_TOKENS), bisect_left(offsets, (high, 0))):
             start = offsets[token][0]
-            if words[token] != words[token - 1] and max(low, offsets[token - 1][1]) <= start < high:
+            if starts_unit(token) and max(low, offsets[token - 1][1]) <= start < high:
                 evidence = array("q", [start - low, *ids[token - _AGREEING_TOKENS : token + _AGREEING_TOKENS]])
                 found[xxh64_intdigest(evidence) >> 1] = token
         yield found

@@ -1,19 +1,22 @@
-"""A ``tokenizers`` vocabulary file as used inside tasks."""
+"""Vocabulary files as used inside tasks: ``.json`` files of ``tokenizers`` and ``.model`` files of SentencePiece."""
 
 from __future__ import annotations
 
 import os
 import re
 import string
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Encoding, Tokenizer
 
 from stakeline.llm.texts import numbered, offsets_of, split_words
@@ -33,29 +36,101 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TaskTokenizer:
+def load_tokenizer(spark: SparkSession, path: str) -> TaskTokenizer:
+    return (PieceTokenizer if Path(path).suffix == ".model" else JsonTokenizer)(spark, path)
+
+
+class Tokens(NamedTuple):
+    """A text's ids and their spans of characters. ``starts_unit`` tells if no merge can cross a token's start."""
+
+    ids: list[int]
+    offsets: list[tuple[int, int]]
+    starts_unit: Callable[[int], bool]
+
+
+class TaskTokenizer(ABC):
     """Encodes texts without added tokens, truncation or padding. The file is read here and broadcast to the tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
         if os.path.getsize(path) > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be a vocabulary file")
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        self._definition = spark.sparkContext.broadcast(Path(path).read_bytes())
+
+    @abstractmethod
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """The unsigned 32-bit ids of each text."""
+
+    @abstractmethod
+    def with_offsets(self, text: str) -> Tokens:
+        """One text's tokens and where they are."""
+
+    @abstractmethod
+    def vocabulary_size(self) -> int:
+        """One more than the greatest id."""
+
+    @abstractmethod
+    def longest_special(self) -> int:
+        """A bound on the characters of a string that is recognised as a whole before anything else."""
+
+
+class PieceTokenizer(TaskTokenizer):
+    """A SentencePiece model has no pre-tokens. Its units end between two characters that no piece has side by side."""
+
+    @cached_property
+    def library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._definition.value)
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        return [np.array(self.library.encode(text), np.uint32) for text in texts.to_pylist()]
+
+    def with_offsets(self, text: str) -> Tokens:
+        found = self.library.encode_as_offset_mapping(text)
+        pieces, joined = found["pieces"], self._joined_characters
+        return Tokens(found["ids"], found["offsets"], lambda n: (pieces[n - 1][-1], pieces[n][0]) not in joined)
+
+    def vocabulary_size(self) -> int:
+        return self.library.vocab_size()
+
+    def longest_special(self) -> int:
+        return max(map(len, self._pieces))
+
+    @cached_property
+    def _pieces(self) -> list[str]:
+        return [self.library.id_to_piece(n) for n in range(self.vocabulary_size())]
+
+    @cached_property
+    def _joined_characters(self) -> set[tuple[str, str]]:
+        return {pair for piece in self._pieces for pair in pairwise(piece)}
+
+
+class JsonTokenizer(TaskTokenizer):
+    """A ``tokenizers`` file, whose units are its pre-tokens."""
 
     @cached_property
     def library(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer = Tokenizer.from_buffer(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def with_offsets(self, text: str) -> Encoding:
-        return self.library.encode(text, add_special_tokens=False)
-
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
-        """The unsigned 32-bit ids of each text."""
         if self._encodes_words_alone:
             return self._ids_by_word(texts)
-        return [np.array(self.with_offsets(text).ids, np.uint32) for text in texts.to_pylist()]
+        return [np.array(self._encode(text).ids, np.uint32) for text in texts.to_pylist()]
+
+    def with_offsets(self, text: str) -> Tokens:
+        encoding = self._encode(text)
+        words = encoding.word_ids
+        return Tokens(encoding.ids, encoding.offsets, lambda n: words[n - 1] != words[n])
+
+    def vocabulary_size(self) -> int:
+        return self.library.get_vocab_size()
+
+    def longest_special(self) -> int:
+        return max((len(token.content) for token in self.library.get_added_tokens_decoder().values()), default=0)
+
+    def _encode(self, text: str) -> Encoding:
+        return self.library.encode(text, add_special_tokens=False)
 
     @cached_property
     def _encodes_words_alone(self) -> bool:
@@ -63,7 +138,7 @@ class TaskTokenizer:
         adds_only_markup = all(re.fullmatch(r"<\S+>|\[\S+\]", token.content) for token in added)
         if not (self.library.pre_tokenizer and adds_only_markup):
             return False
-        return self._ids_by_word(pa.array([_PROBE]))[0].tolist() == self.with_offsets(_PROBE).ids
+        return self._ids_by_word(pa.array([_PROBE]))[0].tolist() == self._encode(_PROBE).ids
 
     def _ids_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         """For tokenizers that encode a word alike wherever it stands. Most words recur, which makes this much faster.
@@ -78,7 +153,7 @@ class TaskTokenizer:
         rests, rest_codes = numbered(pc.if_else(is_plain, marks, distinct))
 
         stem_ids = _packed(self._merged(stems.to_pylist())).take(stem_codes)
-        rest_ids = _packed(self.with_offsets(rest).ids for rest in rests.to_pylist()).take(rest_codes)
+        rest_ids = _packed(self._encode(rest).ids for rest in rests.to_pylist()).take(rest_codes)
         _, offsets, data = pc.binary_join_element_wise(stem_ids, rest_ids, _packed([[]])[0]).take(codes).buffers()
         starts = np.frombuffer(offsets, np.int64)[offsets_of(np.bincount(owners, minlength=len(texts)))]
         return [np.frombuffer(data[start:stop], np.uint32) for start, stop in pairwise(starts.tolist())]

@@ -1,9 +1,7 @@
 import pytest
-from tokenizers import Tokenizer
 
 from stakeline.llm.queries import TOKENIZER
-from stakeline.llm.tokenizer import tokenizer_file
-from tests.llm.corpora import odd_corpus, write_corpus
+from tests.llm.corpora import odd_corpus, plain_encoder, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +22,7 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def token_ids():
-    library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
-    return lambda text: library.encode(text or "", add_special_tokens=False).ids
+    return plain_encoder(TOKENIZER)
 
 
 @pytest.fixture

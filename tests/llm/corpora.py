@@ -6,6 +6,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from stakeline.llm.tokenizer import tokenizer_file
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha ing tion ly wh".split(),
@@ -44,6 +50,14 @@ def ascii_lower(text):
     return (text or "").encode().lower().decode()
 
 
+def plain_encoder(name):
+    """From a text to its ids, by one call of the vocabulary file's own library."""
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    library = Tokenizer.from_file(tokenizer_file(name))
+    return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
 def prose(seed, n_words, language="en"):
     """Sentences of invented words with a skewed vocabulary, in lines."""
     spelling, draw = random.Random(language), random.Random(seed)

@@ -9,7 +9,7 @@ from stakeline.llm.packing import assemble_sequences, hilbert_keys, pack_documen
 from stakeline.llm.queries import TOKENIZER, packed_pieces
 from stakeline.llm.tokenizer import tokenizer_file
 from stakeline.runtime import literal_table
-from tests.llm.corpora import SYLLABLES, document, frame, prose
+from tests.llm.corpora import ODD_TEXTS, PIECE_MODEL, SYLLABLES, document, frame, plain_encoder, prose
 
 
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, odd_folder, odd_docs, token_ids):
@@ -43,6 +43,15 @@ def test_neighbours_are_alike_and_sequences_hold_their_documents(spark, like_a_c
     assert np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist() == stream + [9] * (-len(stream) % 1000)
 
 
+def test_pieces_of_a_sentencepiece_model_join_to_each_documents_ids(spark):
+    texts, encode = [*ODD_TEXTS, prose(1, 300, "ru")], plain_encoder(PIECE_MODEL)
+    docs = frame(spark, [document(n, text) for n, text in enumerate(texts)])
+    found = defaultdict(list)
+    for piece in pack_documents(docs, tokenizer_file(PIECE_MODEL), 2, sequence_length=64).orderBy("start").collect():
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == {n: [*encode(text or ""), 2] for n, text in enumerate(texts)}
+
+
 def test_a_power_of_two_is_not_padded(spark):
     rows = [(0, 1, 3, bytes(12)), (0, 0, 1, bytes(4)), (1, 0, 3, bytes(12))]
     pieces = literal_table(spark, rows, "sequence_id long, offset long, length long, ids binary")

@@ -3,12 +3,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from stakeline.llm.queries import TOKENIZER, token_counts
 from stakeline.llm.token_counts import count_tokens
-from stakeline.llm.tokenizer import TaskTokenizer, tokenizer_file
-from tests.llm.corpora import bag, document, frame, prose
+from stakeline.llm.tokenizer import load_tokenizer, tokenizer_file
+from tests.llm.corpora import PIECE_MODEL, bag, document, frame, plain_encoder, prose
 
 # Made up for the test: fragments that are easy to cut or split wrongly.
 FRAGMENTS = ["the", "Tion", "ÉTÉ", "ß", "İ", "J", "'s", "'", "ll", ".", "!?", ",", "7", "😀", "東京", "\u0301", "\u030c"]
@@ -27,16 +26,17 @@ def test_odd_rows_count_as_the_library_does(spark, odd_folder, odd_docs, token_i
     assert counts.where("doc_id = 200").first().n_chunks > 1
 
 
-@pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json", PIECE_MODEL])
 def test_spliced_chunks_count_exactly_and_overlaps_widen_where_they_must(spark, name):
     texts = [jumble(seed, 600) for seed in range(60)] + [prose(1, 2000), "x" * 257, "é" * 200]
     texts += [prose(2, 100) + "abc" * 400 + prose(3, 100), "a" + " " * 900 + "b", "e" + "\u0301" * 700 + " end"]
+    texts += ["\U00020000\u0e5b" * 300, "=" * 1001 + "-" * 999]
     docs = [document(n, text) for n, text in enumerate(texts)] + [document(60, texts[60]), document(None, texts[0])]
     counts = count_tokens(frame(spark, docs), tokenizer_file(name), chunk_chars=256, overlap_chars=80).collect()
 
-    library = Tokenizer.from_file(tokenizer_file(name))
+    encode = plain_encoder(name)
     assert Counter((row.doc_id, row.n_tokens) for row in counts) == Counter(
-        (doc["doc_id"], len(library.encode(doc["text"], add_special_tokens=False))) for doc in docs
+        (doc["doc_id"], len(encode(doc["text"]))) for doc in docs
     )
     overlaps = {row.doc_id: row.overlap_chars for row in counts}
     assert overlaps[60] == 80 and overlaps[63] > 80
@@ -44,7 +44,7 @@ def test_spliced_chunks_count_exactly_and_overlaps_widen_where_they_must(spark,
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_word_by_word_changes_no_id(spark, name):
-    tokenizer = TaskTokenizer(spark, tokenizer_file(name))
+    tokenizer = load_tokenizer(spark, tokenizer_file(name))
     for texts in ([jumble(seed, 30) for seed in range(3000)], ["", " "], ["A#$", "it's*", 'b")']):
         expected = [tokenizer.with_offsets(text).ids for text in texts]
         assert [ids.tolist() for ids in tokenizer.ids(pa.array(texts))] == expected

@@ -1,7 +1,8 @@
 """Label users from a per-user summary of the past and the profile's last weeks, however long the history is.
 
 Of the days before their longest window, the labels need only each user's last active days and lifetime deposits. The
-summary holds these. It moves on by one day of the profile at a time, and is made anew only if one of its days changes.
+summary holds these, and moves on by one day of the profile at a time. When a correction changes one of its days, it is
+made again from a second summary of the days that have long been settled. Only a change to those reads all history.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from stakeline.sources.tables import OVERVIEW, PROFILE
 from stakeline.sources.warehouse import Warehouse
 
 SUMMARY = "user_history_summary"
+SETTLED_SUMMARY = "user_settled_summary"
+# How far the settled summary stays behind the other: well beyond the reach of a replay.
+SETTLING_DAYS = 62
 
-_COVERAGE_NOTE = "history_summary_covers"
+_COVERAGE_NOTES = {SUMMARY: "history_summary_covers", SETTLED_SUMMARY: "settled_summary_covers"}
 
 # Four profile rows that give a user the same last days and lifetime deposits as all the rows that were summed up.
 _AS_PROFILE_ROWS = """stack(4,
@@ -40,37 +44,55 @@ def _coverage(warehouse: Warehouse, before: date) -> dict[str, str]:
     return {"before": before.isoformat(), "content": hashlib.sha256(repr(folders).encode()).hexdigest()}
 
 
-def _summarised_before(warehouse: Warehouse) -> date | None:
-    """The first day that the stored summary does not cover; ``None`` if there is none or it is out of date."""
-    if not (note := warehouse.notes.get(_COVERAGE_NOTE)):
+def _summarised_before(warehouse: Warehouse, summary: str) -> date | None:
+    """The first day that a stored summary does not cover; ``None`` if there is none or it is out of date."""
+    if not (note := warehouse.notes.get(_COVERAGE_NOTES[summary])):
         return None
     before = date.fromisoformat(note["before"])
     return before if note == _coverage(warehouse, before) else None
 
 
-def _condensed(warehouse: Warehouse, summarised_before: date | None, days: Collection[date | None]) -> DataFrame:
-    """The profile on ``days``, with the summary in place of those that it covers."""
-    if summarised_before is None:
-        return warehouse.read(PROFILE, days)
-    recent = warehouse.read(PROFILE, [day for day in days if day is None or day >= summarised_before])
-    return union_all([recent, warehouse.read(SUMMARY).selectExpr("user_id", _AS_PROFILE_ROWS)])
+def _can_extend(warehouse: Warehouse, summary: str, before: date) -> bool:
+    reached = _summarised_before(warehouse, summary)
+    return reached is not None and reached <= before
+
+
+def _condensed(warehouse: Warehouse, summary: str, days: Collection[date | None]) -> DataFrame:
+    """The profile on ``days``, with an up-to-date summary in place of those that it covers."""
+    reached = _summarised_before(warehouse, summary)
+    recent = warehouse.read(PROFILE, [day for day in days if day is None or day >= reached])
+    return union_all([recent, warehouse.read(summary).selectExpr("user_id", _AS_PROFILE_ROWS)])
+
+
+def _summarise(warehouse: Warehouse, summary: str, before: date, start: str) -> None:
+    """Make ``summary`` cover the days before one, going on from the summary ``start`` if that is of use."""
+    if _summarised_before(warehouse, summary) != before:
+        past = [day for day in warehouse.day_folders(PROFILE) if day and day < before]
+        goes_on = _can_extend(warehouse, start, before)
+        rows = _condensed(warehouse, start, past) if goes_on else warehouse.read(PROFILE, past)
+        warehouse.replace(summary, readings_on(rows, before, LAST_DAYS | RECENCY_READINGS))
+        warehouse.notes[_COVERAGE_NOTES[summary]] = _coverage(warehouse, before)
+
+
+def _days_earlier(day: date, days: int) -> date:
+    return date.fromordinal(max(day.toordinal() - days, 1))
 
 
 def summarise_history(warehouse: Warehouse, as_of: date, parameters: Parameters) -> None:
     """Make the summary cover the days before the longest window that ends on ``as_of``."""
     window_start = min(0, *(total.first for total in window_readings(parameters).values()))
-    before, reached = date.fromordinal(max(as_of.toordinal() + window_start, 1)), _summarised_before(warehouse)
-    if reached != before:
-        past = [day for day in warehouse.day_folders(PROFILE) if day and day < before]
-        rows = _condensed(warehouse, reached if reached and reached < before else None, past)
-        with warehouse.transaction():
-            warehouse.replace(SUMMARY, readings_on(rows, before, LAST_DAYS | RECENCY_READINGS))
-            warehouse.notes[_COVERAGE_NOTE] = _coverage(warehouse, before)
+    before = _days_earlier(as_of, -window_start)
+    with warehouse.transaction():
+        if _can_extend(warehouse, SUMMARY, before):
+            _summarise(warehouse, SUMMARY, before, start=SUMMARY)
+        else:
+            _summarise(warehouse, SETTLED_SUMMARY, _days_earlier(before, SETTLING_DAYS), start=SETTLED_SUMMARY)
+            _summarise(warehouse, SUMMARY, before, start=SETTLED_SUMMARY)
 
 
 class _SummarisedMart(StoredMart):
     def profile_for(self, readings: Readings, dates: Collection[date]) -> DataFrame:
-        return _condensed(self.tables, _summarised_before(self.tables), list(self.tables.day_folders(PROFILE)))
+        return _condensed(self.tables, SUMMARY, list(self.tables.day_folders(PROFILE)))
 
 
 def relabel_from_summary(warehouse: Warehouse, as_of: date, parameters: Parameters) -> None:

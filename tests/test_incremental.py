@@ -159,3 +159,21 @@ def test_slices_and_replays_open_no_history_and_still_equal_a_rebuild(spark, war
     relabel_from_summary(watched, D, SHIPPED)
     assert by("user_id", watched.read(OVERVIEW), "total_recharge_count")["old"] == 3
     assert_same_rows(watched.read(OVERVIEW), target.read(OVERVIEW))
+
+
+def test_a_correction_before_the_longest_window_opens_no_settled_day(spark, warehouse):
+    history = {
+        "raw_user": [user(name, 400, dt=ago(400)) for name in ("payer", "player")],
+        "raw_bet": [bet("player", n, dt=ago(n)) for n in (300, 90)],
+        "raw_recharge": [deposit("payer", n, dt=ago(n), order_id=f"day {n}") for n in (300, 200, 34)],
+    }
+    apply_increment(warehouse, increment(spark, history))
+    relabel_from_summary(warehouse, D, SHIPPED)
+
+    watched = WatchedWarehouse(warehouse)
+    failed_after_all = deposit("payer", 34, order_id="day 34", status="failed", ingested_at=LATER)
+    apply_increment(watched, increment(spark, {"raw_recharge": [failed_after_all]}))
+    relabel_from_summary(watched, D, SHIPPED)
+    assert {day for _, *days in watched.opened for day in days} == {str(D), str(ago(34))}
+    assert by("user_id", watched.read(OVERVIEW), "r_gap") == {"payer": 200, "player": None}
+    assert_same_rows(watched.read(OVERVIEW), Mart(watched).overview([D]))

@@ -4,8 +4,7 @@ Tokens are the words of a text, with A-Z in lower case, and then one end. The ne
 the most frequent words, and buckets that group all other words by how they begin. Within its bucket a word's
 probability follows from its count in the corpus, so every word that was ever seen has a probability of its own.
 
-The word counts stay a table. Only a bounded number of common words travel to the tasks; the rest are joined. That join
-is salted, as a word that is too long to be common, or was never seen in training, may still be in most scored texts.
+The word counts stay a table. Only a bounded number of common words travel to the tasks; the rest are joined.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from stakeline.llm.gru import END, GatedNetwork
 from stakeline.llm.rows import doc_id, with_draw
 from stakeline.llm.texts import map_texts, offsets_of, record, slices, split_words
-from stakeline.operators.joins import lookup
 from stakeline.runtime import materialize, scratch
 
 BUCKETS = 512
@@ -34,6 +32,9 @@ _LONGEST_COMMON_WORD = 64
 _WIDE_SLICE_BYTES = 16 << 20
 _UPDATES_PER_SHARD = 128
 _FIXED_POINT = 1 << 24
+_SALTS = 1024
+_MAX_SALTED_WORDS = 1024
+_SAMPLED_SHARE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = docs.select(doc_id(), map_texts(work, f"{fields}, network double", _WIDE_SLICE_BYTES).alias("found"))
     stored = materialize(scored.select("doc_id", "found.*", F.monotonically_increasing_id().alias("key")))
     rare = (
-        lookup(stored.select("key", F.explode("rare_words").alias("word")), model.rare_counts, ["word"], "left")
+        _with_counts(stored.select("key", F.explode("rare_words").alias("word")), model.rare_counts)
         .groupBy("key")
         .agg(F.count("n").alias("n_rare"), F.expr(f"sum(log10(coalesce(n, 0) + {_SMOOTHING}D)) AS log_rare"))
     )
@@ -159,6 +160,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_counts(uses: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the training count ``n`` to every use of a word by a document ``key``.
+
+    A word that is too long to be common, or that training never saw, may still be in most texts. The most used words
+    are therefore salted. A sample finds them; it decides only which task gets a row, never what the row gets.
+    """
+    word_hash = F.xxhash64("word")
+    sampled = uses.sample(_SAMPLED_SHARE, seed=0).groupBy(word_hash).count()
+    hot = sampled.where(F.col("count") >= _SALTS * _SAMPLED_SHARE).orderBy(F.desc("count")).take(_MAX_SALTED_WORDS)
+    salts = F.when(word_hash.isin([hashed for hashed, _ in hot]), _SALTS).otherwise(1)
+    copies = counts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return uses.withColumn("salt", F.pmod(F.hash("key"), salts)).join(copies, ["word", "salt"], "left").drop("salt")
+
+
 def _buckets(words: pa.Array) -> np.ndarray:
     """A hash of each word's first three bytes, which tell much about its language and kind."""
     if not len(words):

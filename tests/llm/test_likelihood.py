@@ -6,10 +6,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from stakeline.llm import likelihood
 from stakeline.llm.gru import END, GatedNetwork
 from stakeline.llm.likelihood import ModelSize, score_documents, train_language_model
 from stakeline.llm.queries import document_likelihoods
-from tests.llm.corpora import ascii_lower, document, frame, prose, words_of
+from tests.llm.corpora import ascii_lower, bag, document, frame, prose, words_of
 
 
 def tokens(doc):
@@ -76,11 +77,18 @@ def test_scores_do_not_depend_on_how_many_words_are_common_or_on_partitioning(sp
 
 def test_a_long_word_and_an_unseen_one_in_most_texts_are_counted_exactly(spark, like_a_cluster):
     link = "https://example.com/" + "page/" * 20
-    docs = [document(n, f"{link} {prose(n, 5)} {link}" + " unseen" * (n >= 30)) for n in range(90)]
+    docs = [document(n, f"{link} " * 40 + prose(n, 5) + " unseen" * 60 * (n >= 30)) for n in range(90)]
     model = train_language_model(frame(spark, docs[:30]), ModelSize(phases=1))
     assert_equal_to_plain_counts(score_documents(frame(spark, docs), model).collect(), docs, docs[:30])
 
 
+def test_a_word_with_a_third_of_all_uses_is_spread_over_the_tasks(spark, like_a_cluster):
+    uses = spark.range(9000).selectExpr("id AS key", "string(if(id % 3 = 0, 0, id)) AS word")
+    counted = likelihood._with_counts(uses, spark.range(5000).selectExpr("string(id) AS word", "id + 1 AS n"))
+    assert bag(counted, "key", "n") == {(n, 1 if n % 3 == 0 else n + 1 if n < 5000 else None): 1 for n in range(9000)}
+    assert max(bag(counted.selectExpr("spark_partition_id()")).values()) < 1500
+
+
 def test_a_model_of_nothing_still_scores(spark):
     docs = [document(1, "a b"), document(2, None)]
     model = train_language_model(frame(spark, []), ModelSize(phases=1))

@@ -107,6 +107,15 @@ def test_lanes_and_windows_give_each_text_its_own_likelihood(network):
     assert found == pytest.approx([stepwise_likelihood(network, text) for text in texts])
 
 
+def test_huge_output_weights_do_not_overflow(network):
+    single = replace(network, parameters=network.parameters.astype(np.float32))
+    parts, text = single._parts(single.parameters), np.array([3, 29, 7, 12, END])
+    parts.classes[:] *= 100
+    parts.members[:] *= 100
+    expected = stepwise_likelihood(single, text)
+    assert single.log_likelihoods(text, np.array([len(text)])) == pytest.approx([expected], rel=1e-4)
+
+
 def test_gradients_equal_finite_differences(network):
     texts = [[3, 29, END], [7, 7, 12, END], [1, 2, 20, 4, 28, 9, END]]
     targets = np.array([texts[0] + texts[1], texts[2]])

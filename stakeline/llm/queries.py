@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.llm.clustering import cluster_vectors, with_cluster_figures
+from stakeline.llm.divergence import source_divergences
 from stakeline.llm.exact_dedup import exact_duplicates
 from stakeline.llm.language import identify_languages, learn_languages
 from stakeline.llm.likelihood import score_documents, train_language_model
 from stakeline.llm.mixing import plan_mix
 from stakeline.llm.packing import pack_documents
+from stakeline.llm.passages import repeated_passages
 from stakeline.llm.personal_data import SEED_FORMATS, find_personal_data
 from stakeline.llm.quality import MEASURES, judge_quality
 from stakeline.llm.simhash import near_duplicates
@@ -27,6 +30,9 @@ TOXIC_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 TOKEN_LIMIT = 2048
+DIMENSIONS = 64
+CLUSTERS = 16
+CLUSTER_ROUNDS = 3
 
 # What :func:`exact_duplicate_groups` returns, in DuckDB's SQL.
 EXACT_DUPLICATE_GROUPS_SQL = r"""
@@ -36,6 +42,38 @@ EXACT_DUPLICATE_GROUPS_SQL = r"""
     WINDOW same AS (PARTITION BY content)
 """
 
+# What :func:`source_divergence_audit` returns, in DuckDB's SQL.
+SOURCE_DIVERGENCE_AUDIT_SQL = r"""
+    WITH docs AS MATERIALIZED (
+        SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        FROM documents
+    ), uses AS (
+        SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+    ), kept AS (
+        SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+    ), counts AS (
+        SELECT lang, source, term, count(doc)::HUGEINT AS n
+        FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang)
+            LEFT JOIN uses USING (lang, source, term)
+        GROUP BY ALL
+    ), shares AS (
+        SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER own AS p,
+            1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 2)
+                // (sum(n) OVER (PARTITION BY lang) + 2 * count(*) OVER own) AS q
+        FROM counts WINDOW own AS (PARTITION BY lang, source)
+    ), findings AS (
+        SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS f
+        FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+        GROUP BY ALL
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+    )
+    SELECT lang, source, part, item, f::BIGINT AS value,
+        (row_number() OVER (PARTITION BY lang, source, part ORDER BY f DESC, item))::INT AS rank
+    FROM findings QUALIFY part = 'pair' OR rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -119,3 +157,25 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all with the same text apart from white space."""
     return exact_duplicates(read_table(spark, folder)).drop("row_hash")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector of the table ``embeddings``, with its distance, the inertias and a centroid digest."""
+    vectors = read_table(spark, folder, "embeddings")
+    return with_cluster_figures(cluster_vectors(vectors, DIMENSIONS, CLUSTERS, CLUSTER_ROUNDS))
+
+
+def repeated_passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400 bytes that occur twice in the corpus, and a digest of the rest."""
+    return repeated_passages(read_table(spark, folder)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of each language, its distance from every other source and its ten most distinctive terms."""
+    return source_divergences(read_table(spark, folder))

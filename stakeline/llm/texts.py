@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ SLICE_BYTES = 2 << 20
 # What a row counts for at least, so that slices of very short texts stay small too.
 ROW_BYTES = 1024
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with at most ``max_bytes``; a longer text is a run of its own."""
@@ -42,6 +45,27 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls laid end to end, not copied, and the :func:`offsets_of` the texts in them."""
+    _, offsets, data = texts.buffers()
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
+    bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def word_windows(text: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """One text in consecutive parts, at least one, that end with the first white space after ``max_bytes``."""
+    data, start = flat_bytes(text)[0], 0
+    while (space := _SPACE.search(data, start + max_bytes)) and space.end() < len(data):
+        yield _as_text(data[start : space.end()])
+        start = space.end()
+    yield _as_text(data[start:])
+
+
+def _as_text(data: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, len(data)], np.int32)), pa.py_buffer(data))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters other than ASCII white space, in order, and the number of the text that each is from."""
     lists = pc.ascii_split_whitespace(texts)

@@ -23,7 +23,8 @@ SYLLABLES = {
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "key doc copies copy row_hash size stratum block draw content position fingerprint first host failed kept found "
-    "score value kind start end ids toxic held_out n_tokens n_bytes _position _salt _range"
+    "score value kind start end ids toxic held_out n_tokens n_bytes _position _salt _range "
+    "row whole spans stop term part item"
 ).split()
 
 ODD_TEXTS = [

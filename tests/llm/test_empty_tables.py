@@ -16,6 +16,8 @@ LEADING_COLUMNS = {
     queries.packed_pieces: "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint",
     queries.token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
     queries.exact_duplicate_groups: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
+    queries.repeated_passage_removals: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256",
+    queries.source_divergence_audit: "lang:string,source:string,part:string,item:string,value:bigint,rank:int",
     corpus_pipeline.run: "doc_id:bigint",
 }
 

@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Set to true, this promises that no two jobs ever write to one warehouse at a time, which makes any file system safe.
+SINGLE_WRITER = "spark.stakeline.singleWriter"
+
+# The file systems on which a rename is atomic and fails if its destination exists.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+# Hadoop's option, and capability, of an upload that succeeds only if the object does not exist. S3A has it.
+_CONDITIONAL_UPLOAD = "fs.option.create.conditional.overwrite"
+
+
+class UnsafeStorageError(RuntimeError):
+    """A file system would let two writers both believe that they created a file."""
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
 
 class Storage:
     """A folder on shared storage, addressed by relative paths. It can remove only what this very object has created."""
@@ -18,6 +40,7 @@ class Storage:
         self._hadoop_settings = spark._jsc.hadoopConfiguration()
         given = self._path_type(str(root))
         self._fs = given.getFileSystem(self._hadoop_settings)
+        self._settings = spark.conf
         self._created: set[str] = set()
         self.root: str = self._fs.makeQualified(given).toString()
 
@@ -40,6 +63,9 @@ class Storage:
     def exists(self, path: str = ".") -> bool:
         return self._fs.exists(self._at(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._at(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of the entries of a folder; none if it is missing."""
         if not self.exists(folder):
@@ -48,7 +74,7 @@ class Storage:
 
     def hidden_files(self) -> Iterator[str]:
         """The files that Spark's readers pass over because their name, or a folder's, starts with ``_`` or ``.``."""
-        level = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)
+        level = literal_path(self.root)
         while self._fs.globStatus(self._path_type(f"{level}/*")):
             for entry in self._fs.globStatus(self._path_type(f"{level}/[._]*")):
                 files = self._fs.listFiles(entry.getPath(), True)
@@ -63,20 +89,72 @@ class Storage:
         finally:
             stream.close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._fs.rename(self._at(path), self._at(new_path)):
+            raise OSError(f"could not rename {self.locate(path)}")
+
     def create_text(self, path: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises ``FileExistsError`` if another writer came first."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        self._created.add(draft)
-        stream = self._fs.create(self._at(draft), False)
+        """Make a file appear whole, if it is absent. Of racing writers all but one get a ``FileExistsError``."""
+        self.require_exclusive_creation()
+        if not self._create_if_absent(path, text):
+            raise FileExistsError(f"another writer has already created {self.locate(path)}")
+        self._created.add(path)
+
+    def require_exclusive_creation(self) -> None:
+        """Raise :class:`UnsafeStorageError` unless the file system can keep the promise of :meth:`create_text`."""
+        if self._create_if_absent is None:
+            raise UnsafeStorageError(f"{self.root} cannot tell writers apart; for a lone one, set {SINGLE_WRITER}")
+
+    @cached_property
+    def _create_if_absent(self) -> Callable[[str, str], bool] | None:
+        root = self._at(self.root)
+        if (scheme := root.toUri().getScheme()) == "viewfs" and self._fs.mkdirs(root):
+            scheme = self._fs.resolvePath(root).toUri().getScheme()
+        if scheme in _EXCLUSIVE_RENAME or self._settings.get(SINGLE_WRITER, "false").lower() == "true":
+            return self._create_by_rename
+        if scheme == "file":
+            return self._create_by_link
+        return self._create_by_upload if self._fs.hasPathCapability(root, _CONDITIONAL_UPLOAD) else None
+
+    def _create_by_link(self, path: str, text: str) -> bool:
+        """On a local or mounted disk a rename would overwrite, but a hard link does not."""
+        with self._draft(path, text) as draft:
+            written = Path(self._fs.resolvePath(draft).toUri().getPath())
+            try:
+                os.link(written, written.with_name(self._at(path).getName()))
+            except FileExistsError:
+                return False
+            return True
+
+    def _create_by_rename(self, path: str, text: str) -> bool:
+        with self._draft(path, text) as draft:
+            return not self.exists(path) and self._fs.rename(draft, self._at(path))
+
+    def _create_by_upload(self, path: str, text: str) -> bool:
+        try:
+            self._fill(self._fs.createFile(self._at(path)).recursive().must(_CONDITIONAL_UPLOAD, True).build(), text)
+        except Py4JJavaError:
+            if not self.exists(path):
+                raise
+            # An upload whose answer was lost is sent again, and then fails on the file that it made itself.
+            return self.read_text(path) == text
+        return True
+
+    @contextmanager
+    def _draft(self, path: str, text: str) -> Iterator[JavaObject]:
+        draft = self.new_folder(f"{path}.draft-")
+        try:
+            self._fill(self._fs.create(self._at(draft), False), text)
+            yield self._at(draft)
+        finally:
+            self.discard(draft)
+
+    @staticmethod
+    def _fill(stream: JavaObject, text: str) -> None:
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(self._at(draft), self._at(path)):
-            self.discard(draft)
-            raise FileExistsError(f"another writer has already created {self.locate(path)}")
-        self._created.remove(draft)
-        self._created.add(path)
 
     def _at(self, path: str) -> JavaObject:
         return self._path_type(self.locate(path))

@@ -2,7 +2,9 @@
 
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 
 from stakeline.plans.compaction import compact
 from stakeline.runtime import literal_table, materialize, scratch, shared_folder
-from stakeline.sources.storage import Storage
+from stakeline.sources.storage import SINGLE_WRITER, Storage, UnsafeStorageError
 from stakeline.sources.tables import LEDGER
 from stakeline.sources.versions import WriteConflict
 from stakeline.sources.warehouse import Warehouse
@@ -48,6 +50,47 @@ def test_of_two_writers_only_the_first_commits(spark, warehouse):
     assert rival.read("a").first().value == 1
 
 
+def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
+    writers = [Storage(spark, str(tmp_path)) for _ in range(8)]
+    start = Barrier(len(writers))
+
+    def create(path, number):
+        start.wait()
+        writers[number].create_text(path, str(number))
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for path in (f"versions/{race}.json" for race in range(10)):
+            outcomes = [pool.submit(create, path, number) for number in range(len(writers))]
+            errors = [type(outcome.exception()) for outcome in outcomes]
+            assert errors.pop(int(writers[0].read_text(path))) is type(None) and set(errors) == {FileExistsError}
+    assert len(list((tmp_path / "versions").iterdir())) == 10
+
+
+def test_racing_jobs_each_get_a_version_number_of_their_own(spark, warehouse):
+    def note(number):
+        job = Warehouse(spark, warehouse.root)
+        job.commit(lambda: job.notes.update({str(number): True}))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(note, range(16)))
+    warehouse.refresh()
+    assert (warehouse.versions(), len(warehouse.notes)) == (list(range(1, 17)), 16)
+
+
+def test_a_file_system_that_cannot_tell_writers_apart_is_refused_unless_there_is_only_one(spark, tmp_path):
+    # Nothing is ever sent to this made-up address.
+    with pytest.raises(UnsafeStorageError, match=SINGLE_WRITER):
+        Storage(spark, "http://storage.invalid/warehouse").create_text("versions/1.json", "{}")
+
+    session = spark.newSession()
+    session.conf.set(SINGLE_WRITER, "true")
+    Storage(session, "http://storage.invalid/warehouse").require_exclusive_creation()
+    Storage(session, str(tmp_path)).create_text("1.json", "first")
+    with pytest.raises(FileExistsError):
+        Storage(session, str(tmp_path)).create_text("1.json", "second")
+    assert (tmp_path / "1.json").read_text() == "first"
+
+
 def test_a_stale_writer_is_refused_even_after_its_successor_has_expired(spark, tmp_path):
     stale, busy = Warehouse(spark, tmp_path, keep_versions=2), Warehouse(spark, tmp_path, keep_versions=2)
     for value in range(4):

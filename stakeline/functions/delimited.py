@@ -19,8 +19,8 @@ _RECORD = rf'(?:(?<![^§\n])"{_INSIDE_QUOTES}"?|[^"\r\n]++|"|\r(?!\n))++'
 _CELL = rf'[§]((?:"{_INSIDE_QUOTES}"?)?+[^§]*+)'
 _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
-# One comma-separated record. Java and Python read this pattern alike.
-CSV_RECORD = _RECORD.replace("§", ",")
+# What a record's pattern takes for a quoted run, the only place where a line break ends no record.
+QUOTED_RUN = rf'"(?<![^§\n]"){_INSIDE_QUOTES}"?'
 
 
 def _pattern(template: str, delimiter: Column | str) -> Column:
@@ -32,13 +32,6 @@ def strip_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def decode_text(content: Column) -> Column:
-    """UTF-8 bytes as text without a leading byte-order mark; null if they are not UTF-8."""
-    mark = F.lit(BOM.encode())
-    body = F.when(F.substring(content, 1, 3) == mark, F.substr(content, F.lit(4))).otherwise(content)
-    return F.try_validate_utf8(body.cast("string"))
-
-
 def split_records(text: Column, delimiter: Column | str = ",") -> Column:
     """The records of a text in order. Empty lines are none, and a quoted line break starts none."""
     return F.regexp_extract_all(text, _pattern(_RECORD, delimiter), 0)
@@ -46,7 +39,7 @@ def split_records(text: Column, delimiter: Column | str = ",") -> Column:
 
 def first_record(text: Column) -> Column:
     """The first record of a comma-separated text; empty if it has none."""
-    return F.regexp_extract(text, CSV_RECORD, 0)
+    return F.regexp_extract(text, _RECORD.replace("§", ","), 0)
 
 
 def _unquote(cell: Column) -> Column:
@@ -66,20 +59,6 @@ def header_names(text: Column) -> Column:
     return F.transform(split_cells(F.replace(first_record(text), F.lit(BOM))), strip_space)
 
 
-def sniff_delimiter(text: Column, candidates: str = ",\t;|", sample_chars: int = 4096) -> Column:
-    """The candidate that occurs most often at the start of the text; ties go to the earlier candidate."""
-    sample = F.substring(text, 1, sample_chars)
-    remainders = [
-        F.struct(
-            F.length(F.replace(sample, F.lit(candidate))).alias("other_chars"),
-            F.lit(position).alias("position"),
-            F.lit(candidate).alias("delimiter"),
-        )
-        for position, candidate in enumerate(candidates)
-    ]
-    return F.array_min(F.array(*remainders))["delimiter"]
-
-
 def file_name(path: Column) -> Column:
     """The part of a path after its last slash."""
     return F.substring_index(path, "/", -1)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakeline.functions.dates import time_literal
 from stakeline.operators.export_windows import with_export_window
 from stakeline.runtime import Keep, distinct_days, literal_table, scratch
 from stakeline.sources.archive import store_files
@@ -21,7 +20,8 @@ MANIFESTS = "manifests"
 
 _ITEM_SCHEMA = """source_path string, dt date, source_name string, task_variant string, original_filename string,
     filename string, archived_path string, file_hash string, row_count bigint, file_size bigint, lacks_date boolean,
-    window_start timestamp_ntz, window_end timestamp_ntz"""
+    window_start timestamp_ntz, window_end timestamp_ntz,
+    blocks array<struct<start: bigint, length: bigint, records_before: bigint, digest: string>>"""
 
 
 class NoExportsError(RuntimeError):
@@ -34,28 +34,41 @@ def archive_files(warehouse: Warehouse, files: DataFrame, keep: Keep, sources: S
     return keep(with_export_window(store_files(items, warehouse.root)).select(*StructType.fromDDL(_ITEM_SCHEMA).names))
 
 
+def _manifest_lines(items: DataFrame, now: datetime) -> DataFrame:
+    """The lines of each load date's manifest, in order: its opening, an item per line, and its close."""
+    in_order = "OVER (PARTITION BY dt ORDER BY source_path)"
+    opening = f"""printf('{{"dt":"%s","generated_at":"{now.isoformat()}","items":[', string(dt))"""
+    placed = items.selectExpr(
+        "dt",
+        "to_json(struct(*)) AS item",
+        f"row_number() {in_order} AS item_no",
+        f"lead(true) {in_order} IS NULL AS is_last",
+    )
+    line = f"concat(IF(item_no = 1, {opening} || '\\n ', ','), item, IF(is_last, '\\n]}}', ''))"
+    lines = placed.selectExpr(f"{line} AS value", "dt AS load_date", "item_no")
+    return lines.sortWithinPartitions("load_date", "item_no").drop("item_no")
+
+
 def archive_exports(
     warehouse: Warehouse, files: DataFrame, now: datetime, sources: Sequence[Source] = SOURCES
 ) -> list[date]:
     """Archive a delivery and replace the JSON manifest of each of its load dates, which are returned.
 
-    A manifest is ``{dt, generated_at, items}``. It is one document, so a task holds a day's items, some 500 bytes each.
+    A manifest is one document, ``{dt, generated_at, items}``, with each item on a line of its own. So it is written and
+    read as a stream of lines, and no value ever holds more than one item.
     """
     with scratch(warehouse.spark) as keep:
         items = archive_files(warehouse, files, keep, sources)
         if not (days := sorted(distinct_days(items, "dt"))):
             raise NoExportsError(f"no file has the header of any of {names_of(sources)}")
-        manifests = (
-            items.groupBy("dt")
-            .agg(F.sort_array(F.collect_list(F.struct(*items.columns))).alias("items"))
-            .select("dt", time_literal(now).alias("generated_at"), "items", F.col("dt").alias("load_date"))
-        )
-        warehouse.replace_days(MANIFESTS, manifests, "load_date", days, as_format="json")
+        warehouse.replace_documents(MANIFESTS, _manifest_lines(items, now), "load_date", "manifest.json")
     return days
 
 
 def read_manifests(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
-    """The manifest items of some load dates, or of all. A date without a manifest has none."""
+    """The manifest items of some load dates, or of all. A date without a manifest has none; a damaged item raises."""
     if not warehouse.has(MANIFESTS):
         return literal_table(warehouse.spark, [], _ITEM_SCHEMA)
-    return warehouse.read(MANIFESTS, days).select(F.inline("items"))
+    item_lines = warehouse.read(MANIFESTS, days).where("left(value, 1) IN (' ', ',')")
+    item = F.from_json(F.substr("value", F.lit(2)), _ITEM_SCHEMA, {"mode": "FAILFAST"})
+    return item_lines.select(F.inline(F.array(item)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -17,7 +17,8 @@ from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
 from stakeline.plans.archiving import read_manifests
 from stakeline.runtime import Keep, distinct_days, materialize, run_together, union_all
-from stakeline.sources.exports import archived_records, cell_values
+from stakeline.sources.archive import archived_blocks
+from stakeline.sources.exports import cell_values, data_records
 from stakeline.sources.layouts import SOURCES, Source, names_of, sources_named
 from stakeline.sources.tables import LEDGER, LINEAGE_COLUMNS, TableFolder
 from stakeline.sources.warehouse import Warehouse
@@ -73,7 +74,8 @@ def _high_water_marks(warehouse: Warehouse) -> tuple[int, datetime]:
     """The greatest row id and load time so far. Loads keep a note of them; only rows from elsewhere force a scan."""
     if note := warehouse.notes.get(_MARKS_NOTE):
         return note["row_id"], datetime.fromisoformat(note["load_time"])
-    stores = filter(warehouse.has, [*_RAW_TABLES, *(source.cold_table for source in SOURCES)])
+    set_aside = [name for source in SOURCES for name in (source.cold_table, source.quarantine_table)]
+    stores = filter(warehouse.has, [*_RAW_TABLES, *set_aside])
     stamps = [warehouse.read(name).select("row_id", "ingested_at") for name in stores]
     stamps.append(warehouse.read(LEDGER).selectExpr("0L AS row_id", "greatest(created_at, inserted_at) AS ingested_at"))
     row_id, load_time = union_all(stamps).agg(F.max("row_id"), F.max("ingested_at")).first()
@@ -81,19 +83,18 @@ def _high_water_marks(warehouse: Warehouse) -> tuple[int, datetime]:
 
 
 def _read_archived(warehouse: Warehouse, files: DataFrame, volume: Row) -> DataFrame:
-    """The records of archived files, in as many tasks as their ``size`` and their ``largest`` file call for."""
+    """The records of archived files, read by byte range in as many tasks as their ``size`` and ``blocks`` allow."""
     fewest, most = _TASK_BYTES
     task_bytes = min(max(volume.size / warehouse.spark.sparkContext.defaultParallelism, fewest), most)
-    tasks = math.ceil(volume.size / task_bytes)
-    is_lopsided = volume.largest > 2 * task_bytes
-    return archived_records(files.repartition(tasks), warehouse.root, tasks if is_lopsided else None)
+    tasks = min(math.ceil(volume.size / task_bytes), volume.blocks)
+    return data_records(archived_blocks(files, warehouse.root, tasks))
 
 
 def _append_rows(
     warehouse: Warehouse, source: Source, loaded: DataFrame, volume: Row, last_row_id: int, start: datetime
 ) -> DataFrame:
     files = loaded.where(F.col("source_name") == source.name).select(
-        *("archived_path", "lacks_date", "dt", "file_hash"),
+        *("archived_path", "file_size", "blocks", "lacks_date", "dt", "file_hash"),
         F.col("filename").alias("source_file"),
         F.expr(f"{last_row_id} + rows_so_far - rows_added AS row_id_before"),
         F.timestamp_add("MICROSECOND", "item_no", time_literal(start)).alias("ingested_at"),
@@ -125,7 +126,7 @@ def load_items(warehouse: Warehouse, items: DataFrame, now: datetime, keep: Keep
 
     planned, (last_row_id, last_load) = run_together(spark, [number, partial(_high_water_marks, warehouse)])
     loaded = planned.where("outcome = 'loaded'")
-    extents = {"size": "sum(file_size)", "largest": "max(file_size)", **{name: f"max({name})" for name in positions}}
+    extents = {"size": "sum(file_size)", "blocks": "sum(size(blocks))", **{name: f"max({name})" for name in positions}}
     volumes = {row.source_name: row for row in loaded.groupBy("source_name").agg(*named(extents)).collect()}
     if not volumes:
         return Load(planned, Increment({}))
@@ -168,13 +169,20 @@ def load_report(warehouse: Warehouse, load: Load, days: Sequence[date]) -> DataF
     )
 
 
+def _known_row_ids(warehouse: Warehouse, source: Source, days: Collection[date]) -> DataFrame:
+    """The ids of some load dates' rows, be they live, in the cold archive or in quarantine."""
+    set_aside = {source.cold_table: {day.replace(day=1) for day in days if day}, source.quarantine_table: days}
+    stores = {source.raw_table: days} | {name: parts for name, parts in set_aside.items() if warehouse.has(name)}
+    return union_all(warehouse.read(name, parts).select("row_id") for name, parts in stores.items())
+
+
 def append_delivery(warehouse: Warehouse, source: Source, rows: DataFrame, days: Iterable[date] | None = None) -> None:
-    """Append rows that already have their ``row_id`` and lineage, leaving out those the raw table holds.
+    """Append rows that already have their ``row_id`` and lineage, leaving out those the warehouse knows.
 
     Only the delivery's load dates are searched; pass them as ``days`` if they are known.
     """
     if days := distinct_days(rows, "dt") if days is None else set(days):
-        present = warehouse.read(source.raw_table, days).select("row_id")
+        present = _known_row_ids(warehouse, source, days)
         new = rows.where(on_days("dt", days)).join(present, "row_id", "left_anti").dropDuplicates(["row_id"])
         with warehouse.transaction():
             warehouse.append(source.raw_table, new, "dt", rebalance=True)

@@ -1,151 +1,69 @@
-"""Inspect export files, copy them into the archive and read them back, on the executors and a block at a time.
+"""Copy export files into the archive, and read them back by byte range.
 
-Spark has no writer for plain files under chosen names, and its file reader holds a whole file in one value. So these
-steps use Arrow's file systems inside tasks. A delivered file is a row with its ``file_bytes`` or its ``location``.
+Spark has no writer for plain files under chosen names, so tasks use Arrow's file systems. A file is hashed, counted,
+indexed and copied in a single pass; after that, any number of tasks share its blocks.
 """
 
 from __future__ import annotations
 
-import codecs
-import hashlib
-import posixpath
-import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import batched, islice
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from stakeline.functions.delimited import CSV_RECORD
+from stakeline.sources.blocks import BLOCK, file_system_of, map_files, open_delivered, read_blocks, survey
 
-BLOCK_BYTES = 4 * 2**20
-RECORDS_PER_RUN = 4096
-
-_RECORD = re.compile(CSV_RECORD)
-_FINDINGS = pa.schema({"file_hash": pa.string(), "file_size": pa.int64(), "row_count": pa.int64(), "head": pa.string()})
-_RUN = pa.schema({"records_before": pa.int64(), "records": pa.list_(pa.string())})
+_STORED = pa.schema(
+    {
+        "filename": pa.string(),
+        "archived_path": pa.string(),
+        "file_hash": pa.string(),
+        "file_size": pa.int64(),
+        "row_count": pa.int64(),
+        "blocks": pa.list_(pa.struct(BLOCK)),
+    }
+)
 
 # Tasks get this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _open(location: str) -> tuple[FileSystem, str]:
-    scheme, _, path = location.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
-
-
-class _Blocks:
-    """One pass over a file, which adds up its hash and size on the way."""
-
-    def __init__(self, stream: pa.NativeFile):
-        self._stream, self.hash, self.size = stream, hashlib.sha256(), 0
-
-    def __iter__(self) -> Iterator[bytes]:
-        with self._stream:
-            while block := self._stream.read(BLOCK_BYTES):
-                self.hash.update(block)
-                self.size += len(block)
-                yield block
-
-
-def _delivered(files: pa.RecordBatch, row: int) -> _Blocks:
-    if "file_bytes" in files.schema.names:
-        return _Blocks(pa.BufferReader(files["file_bytes"][row].as_buffer() or b""))
-    file_system, path = _open(files["location"][row].as_py())
-    return _Blocks(file_system.open_input_stream(path, compression=None))
-
-
-def _records(blocks: Iterable[bytes]) -> Iterator[str]:
-    """The CSV records of UTF-8 bytes. A block's last record may go on in the next, so it is held back."""
-    decoder, held = codecs.getincrementaldecoder("utf-8-sig")(), ""
-    for block in blocks:
-        text = held + decoder.decode(block)
-        found = list(_RECORD.finditer(text))
-        yield from (record[0] for record in found[:-1])
-        held = text[found[-1].start() :] if found else ""
-    yield from _RECORD.findall(held + decoder.decode(b"", final=True))
-
-
-def _inspect_one(blocks: _Blocks) -> dict:
-    records = _records(blocks)
+def _store(root: str, files: pa.RecordBatch, row: int) -> Iterator[dict]:
+    (file_system, base), folder = file_system_of(root), files["archive_folder"][row].as_py()
+    # The name depends on the hash, so the copy starts as a hidden draft. Racing attempts move in the same bytes.
+    draft = f"{base}/{folder}/.{uuid4().hex}"
+    file_system.create_dir(f"{base}/{folder}")
     try:
-        head, row_count = next(records, None), sum(1 for _ in records)
-    except UnicodeDecodeError:
-        return {}
-    return {"file_hash": blocks.hash.hexdigest(), "file_size": blocks.size, "row_count": row_count, "head": head}
-
-
-def _beside(rows: pa.RecordBatch, more: list[dict], schema: pa.Schema) -> pa.RecordBatch:
-    columns = rows.columns + pa.RecordBatch.from_pylist(more, schema).columns
-    return pa.record_batch(columns, rows.schema.names + schema.names)
-
-
-def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        yield _beside(files, [_inspect_one(_delivered(files, row)) for row in range(len(files))], _FINDINGS)
-
-
-def _store(root: str, kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(root)
-    for files in batches:
-        for row, archived_path in enumerate(files["archived_path"].to_pylist()):
-            target = f"{base}/{archived_path}"
-            if file_system.get_file_info(target).type != FileType.NotFound:
-                continue
-            # A task that dies leaves a hidden draft at worst, and racing attempts move in the same bytes.
-            folder, blocks = posixpath.dirname(target), _delivered(files, row)
-            draft = f"{folder}/.{uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.writelines(blocks)
-            if blocks.hash.hexdigest() != files["file_hash"][row].as_py():
-                raise ValueError(f"the file for {archived_path} changed while it was being archived")
-            file_system.move(draft, target)
-        yield files.select(kept)
-
-
-def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(root)
-    for items in batches:
-        for row, item in enumerate(items.select(["archived_path", "file_hash"]).to_pylist()):
-            blocks = _Blocks(file_system.open_input_stream(f"{base}/{item['archived_path']}", compression=None))
-            for run, records in enumerate(batched(islice(_records(blocks), 1, None), RECORDS_PER_RUN)):
-                yield _beside(items.take([row]), [{"records_before": run * RECORDS_PER_RUN, "records": records}], _RUN)
-            if blocks.hash.hexdigest() != item["file_hash"]:
-                raise ValueError(f"{item['archived_path']} is not the file that its manifest describes")
-
-
-def by_location(files: DataFrame) -> DataFrame:
-    """Leave out the bytes of files that have a ``location``, so that Spark never loads them whole."""
-    return files.drop("file_bytes") if "location" in files.columns else files
-
-
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add ``file_hash``, ``file_size``, the first record as ``head`` and the ``row_count`` of the others.
-
-    All four are null for a file that is not UTF-8.
+        with open_delivered(files, row) as file, file_system.open_output_stream(draft, compression=None) as copy:
+            found = survey(file, copy=copy.write)
+        if not found:
+            return
+        filename = f"{files['original_filename'][row].as_py().removesuffix('.csv')}_{found.file_hash[:8]}.csv"
+        archived_path = f"{folder}/{filename}"
+        if file_system.get_file_info(f"{base}/{archived_path}").type == FileType.NotFound:
+            file_system.move(draft, f"{base}/{archived_path}")
+    finally:
+        if file_system.get_file_info(draft).type != FileType.NotFound:
+            file_system.delete_file(draft)
+    yield found._asdict() | {"filename": filename, "archived_path": archived_path, "row_count": found.records - 1}
+
+
+def store_files(exports: DataFrame, root: str) -> DataFrame:
+    """The exports that are UTF-8, with ``filename, archived_path, file_hash, file_size, row_count, blocks``.
+
+    Computing them puts each into its ``archive_folder`` below ``root``, under its ``original_filename`` with part of
+    its hash, unless it is there already.
     """
-    files = by_location(files)
-    return files.mapInArrow(_inspect, StructType([*files.schema, *from_arrow_schema(_FINDINGS)]))
-
+    return map_files(exports, partial(_store, root), _STORED, without=["file_bytes", "location", "archive_folder"])
 
-def store_files(items: DataFrame, root: str) -> DataFrame:
-    """The items without their content. Computing them puts each file at ``root/archived_path`` unless it is there."""
-    described = items.drop("file_bytes", "location").schema
-    return items.mapInArrow(partial(_store, root, described.names), described)
 
-
-def fetch_records(items: DataFrame, root: str) -> DataFrame:
-    """The data ``records`` found at ``root/archived_path`` in runs, each with the number of ``records_before`` it.
-
-    The task fails if a file does not match its ``file_hash``.
-    """
-    return items.mapInArrow(partial(_fetch, root), StructType([*items.schema, *from_arrow_schema(_RUN)]))
+def archived_blocks(items: DataFrame, root: str, tasks: int) -> DataFrame:
+    """The ``text`` and ``records_before`` of all ``blocks`` of archived files, however few, read by ``tasks`` tasks."""
+    located = items.withColumn("location", F.concat(F.lit(f"{root}/"), "archived_path"))
+    return read_blocks(located.select("*", F.inline("blocks")).drop("blocks"), tasks)

@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.delimited import decode_text, sniff_delimiter, split_cells, split_records
-from stakeline.runtime import union_all
+from stakeline.functions.delimited import split_cells, split_records
+from stakeline.sources.blocks import text_blocks
 from stakeline.sources.workbooks import IS_WORKBOOK, read_workbooks
 
 log = logging.getLogger(__name__)
 
+DELIMITERS = ",\t;|"
 IS_TEXT_LIST = "right(lower(file_path), 4) IN ('.csv', '.txt', '.tsv')"
 
 
@@ -20,27 +21,31 @@ def supported_lists(files: DataFrame) -> DataFrame:
     return files.where(f"{IS_TEXT_LIST} OR {IS_WORKBOOK}")
 
 
+def _text_records(files: DataFrame) -> DataFrame:
+    """The records of the text lists, and one row with a ``problem`` for each list that cannot be decoded."""
+    delimiter = F.col("delimiter")
+    records = text_blocks(files.where(IS_TEXT_LIST), DELIMITERS).select(
+        *("file_path", "records_before", delimiter),
+        F.posexplode_outer(split_records(F.col("text"), delimiter)).alias("position", "record"),
+    )
+    return records.select(
+        "file_path",
+        F.expr("records_before + position + 1 AS row_no"),
+        delimiter.alias("cell_delimiter"),
+        split_cells(F.col("record"), delimiter).alias("cells"),
+        F.when(F.isnull("record"), "not UTF-8").alias("problem"),
+    )
+
+
 def read_delimited(files: DataFrame) -> DataFrame:
     """``(file_path, row_no, cell_delimiter, cells)`` for the text lists. The content decides the delimiter."""
-    texts = files.where(IS_TEXT_LIST).select("file_path", decode_text(F.col("file_bytes")).alias("text"))
-    delimiter = F.col("cell_delimiter")
-    records = texts.withColumn("cell_delimiter", sniff_delimiter(F.col("text"))).select(
-        "file_path", delimiter, F.posexplode(split_records(F.col("text"), delimiter)).alias("position", "record")
-    )
-    cells = split_cells(F.col("record"), delimiter)
-    return records.select("file_path", F.expr("position + 1L AS row_no"), delimiter, cells.alias("cells"))
+    return readable(_text_records(files))
 
 
 def read_lists(files: DataFrame) -> DataFrame:
     """``(file_path, row_no, cells, problem)`` for all lists. An unreadable file gives one row with only ``problem``."""
-    undecodable = files.where(IS_TEXT_LIST).where(decode_text(F.col("file_bytes")).isNull())
-    return union_all(
-        [
-            read_delimited(files).drop("cell_delimiter"),
-            read_workbooks(files).selectExpr("file_path", "row_no", "array(cell_a, cell_b) AS cells", "problem"),
-            undecodable.selectExpr("file_path", "'not UTF-8' AS problem"),
-        ]
-    )
+    sheets = read_workbooks(files).selectExpr("file_path", "row_no", "array(cell_a, cell_b) AS cells", "problem")
+    return _text_records(files).drop("cell_delimiter").unionByName(sheets)
 
 
 def readable(records: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Recognise delivered CSV exports by their header and read them by position.
 
-Files come as rows of ``(file_path, dt, task_variant, modified_at, file_bytes)``. Cells may hold line breaks, so one
-task has to find all the record ends of a file; the work is spread file by file. Archiving and loading also take a
-``location`` in place of the bytes, and then never hold a whole file.
+Files come as rows of ``(file_path, dt, task_variant, modified_at)`` with their ``file_bytes`` or their ``location``.
+Either way they are decoded and split a block of records at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +11,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.delimited import decode_text, file_name, header_names, split_cells, split_records
+from stakeline.functions.delimited import file_name, header_names, split_cells, split_records
 from stakeline.functions.expressions import array_of, rows_of, struct_of
 from stakeline.runtime import materialize
-from stakeline.sources.archive import fetch_records, inspect_files
+from stakeline.sources.blocks import list_blocks, text_blocks, with_heads
 from stakeline.sources.layouts import BET, SOURCES, Source
 
 HAND_DROPPED_VARIANT = "local_discovered"
@@ -32,6 +31,9 @@ ITEM_COLUMNS = (
     "row_count",
 )
 
+# SQL for where the archive keeps the files of a ``dt`` and ``source_name``.
+ARCHIVE_FOLDER = "'raw_files/dt=' || string(dt) || '/' || source_name"
+
 _IS_CSV = "endswith(file_path, '.csv')"
 
 
@@ -40,37 +42,32 @@ def _header_starts_with(headers: list[str]) -> str:
 
 
 @cache
-def _text() -> Column:
-    return decode_text(F.col("file_bytes"))
-
-
-@cache
-def _header(is_inspected: bool) -> Column:
-    return header_names(F.col("head") if is_inspected else _text())
+def _header() -> Column:
+    return header_names(F.col("head"))
 
 
-def _with_layout(files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """The CSV files with the ``source_name`` that their header shows. Fetched bet exports may lack the date column."""
+def _with_layout(files: DataFrame) -> DataFrame:
+    """The files with the ``source_name`` that their ``head`` shows. Fetched bet exports may lack the date column."""
     layouts = [(source, False, _header_starts_with(source.headers)) for source in SOURCES]
     layouts.append((BET, True, f"startswith(task_variant, '{BET.name}') AND {_header_starts_with(BET.headers[1:])}"))
     branches = " ".join(
         f"WHEN {matches} THEN array({struct_of(source_name=repr(source.name), lacks_date=lacks_date)})"
         for source, lacks_date, matches in layouts
     )
-    # A generator instead of a filter, which Spark would push down and answer by decoding the file once per layout.
-    generator = "inline_outer" if keep_unmatched else "inline"
-    with_header = files.where(_IS_CSV).withColumn("header", _header("head" in files.columns))
-    return with_header.selectExpr(*files.columns, f"{generator}(CASE {branches} END)")
+    # A generator instead of a filter, which Spark would push down and answer by splitting the header once per layout.
+    with_header = files.withColumn("header", _header())
+    return with_header.selectExpr(*files.columns, f"inline(CASE {branches} END)")
 
 
-def matching_exports(files: DataFrame) -> DataFrame:
-    """The files whose header starts with a source's columns, with ``source_name``, ``lacks_date`` and ``file_hash``."""
-    return _with_layout(files).withColumn("file_hash", F.sha2("file_bytes", 256))
+def _recognised(files: DataFrame) -> DataFrame:
+    """``file_path, modified_at, source_name`` of the CSV files that are UTF-8 and start with a source's header."""
+    first_blocks = list_blocks(files.where(_IS_CSV)).where("records_before = 0")
+    return _with_layout(first_blocks).select("file_path", "modified_at", "source_name")
 
 
-def _newest_paths(classified: DataFrame) -> DataFrame:
+def _newest_paths(recognised: DataFrame) -> DataFrame:
     age = "TIMESTAMP_NTZ '1970-01-01' - modified_at"
-    by_source = classified.where("source_name IS NOT NULL").groupBy("source_name")
+    by_source = recognised.groupBy("source_name")
     # One row per source.
     return F.broadcast(by_source.agg(F.expr(f"min_by(file_path, struct({age}, file_path)) AS newest_path")))
 
@@ -85,31 +82,28 @@ def discover_exports(files: DataFrame) -> DataFrame:
         )
         for source in SOURCES
     )
-    classified = materialize(_with_layout(files, keep_unmatched=True).select("file_path", "modified_at", "source_name"))
+    recognised = materialize(_recognised(files))
+    classified = files.where(_IS_CSV).select("file_path").join(recognised, "file_path", "left")
     matches = classified.selectExpr("file_path", rows_of(candidates)).where("header_match OR hint_match")
-    return matches.join(_newest_paths(classified), "source_name", "left").selectExpr(
+    return matches.join(_newest_paths(recognised), "source_name", "left").selectExpr(
         "file_path", "source_name", "header_match", "hint_match", "file_path <=> newest_path AS is_newest"
     )
 
 
 def newest_exports(files: DataFrame) -> DataFrame:
     """Only each source's most recently changed export, for a drop folder in which older ones pile up."""
-    newest = _newest_paths(_with_layout(inspect_files(files.where(_IS_CSV))))
+    newest = _newest_paths(_recognised(files))
     return files.join(newest, F.expr("file_path = newest_path"), "left_semi")
 
 
 def describe_exports(files: DataFrame) -> DataFrame:
-    """The matching exports with the columns of a manifest item. The archive name carries part of the hash."""
-    name = file_name(F.col("file_path"))
-    archive_name = F.concat(F.left(name, F.length(name) - len(".csv")), F.expr("'_' || left(file_hash, 8) || '.csv'"))
-    archive_folder = F.expr("'raw_files/dt=' || string(dt) || '/' || source_name || '/'")
-    return _with_layout(inspect_files(files.where(_IS_CSV))).withColumns(
+    """The files whose header is a source's, with the columns of a manifest item that need no more of their content."""
+    return _with_layout(with_heads(files.where(_IS_CSV))).withColumns(
         {
             "source_path": F.col("file_path"),
             "task_variant": F.coalesce("task_variant", F.lit(HAND_DROPPED_VARIANT)),
-            "original_filename": name,
-            "filename": archive_name,
-            "archived_path": F.concat(archive_folder, archive_name),
+            "original_filename": file_name(F.col("file_path")),
+            "archive_folder": F.expr(ARCHIVE_FOLDER),
         }
     )
 
@@ -120,20 +114,11 @@ def _dated_cells() -> Column:
     return split_cells(F.concat(date_cell, "record"))
 
 
-def _data_records(exports: DataFrame, records: Column, records_before: str) -> DataFrame:
-    numbered = exports.select("*", F.posexplode(records).alias("position", "record"))
-    cells = {"record_no": F.expr(f"{records_before} + position + 1L"), "cells": _dated_cells()}
-    return numbered.withColumns(cells).where("record_no > 0")
-
-
-def archived_records(items: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
-    """One row per data record of the items' archived files, with ``record_no`` and its ragged ``cells``.
-
-    With ``tasks``, runs of records are dealt out to that many tasks first, which shares the work of a very large file.
-    """
-    runs = fetch_records(items, root)
-    dealt = runs.repartition(tasks, "file_hash", "records_before") if tasks else runs
-    return _data_records(dealt, F.col("records"), "records_before")
+def data_records(blocks: DataFrame) -> DataFrame:
+    """One row per data record in the ``text`` of blocks of exports, with ``record_no`` and its ragged ``cells``."""
+    records = blocks.select("*", F.posexplode(split_records(F.col("text"))).alias("position", "record")).drop("text")
+    cells = {"record_no": F.expr("records_before + position"), "cells": _dated_cells()}
+    return records.withColumns(cells).where("record_no > 0")
 
 
 def cell_values(source: Source) -> list[str]:
@@ -147,6 +132,6 @@ def read_export_records(files: DataFrame) -> DataFrame:
     width = "CASE source_name " + " ".join(f"WHEN '{name}' THEN {size}" for name, size in widths.items()) + " END"
     padded = f"concat(cells, array_repeat('', {max(widths.values())}))"
     fitted = f"transform(slice({padded}, 1, {width}), cell -> nullif(cell, ''))"
-    return _data_records(matching_exports(files), split_records(_text()), records_before="-1").selectExpr(
+    return data_records(_with_layout(text_blocks(files.where(_IS_CSV)))).selectExpr(
         "file_path", "record_no", "source_name", "dt", "file_hash", f"{fitted} AS cells"
     )

@@ -47,6 +47,10 @@ class Source:
     def cold_table(self) -> str:
         return f"cold_raw_{self.name}"
 
+    @property
+    def quarantine_table(self) -> str:
+        return f"quarantined_raw_{self.name}"
+
     @property
     def staged_table(self) -> str:
         return f"stage_{self.name}"
@@ -182,6 +186,8 @@ BONUS = Source(
 SOURCES = (USER, RECHARGE, BET, WITHDRAW, BONUS)
 ACTIVITY_SOURCES = (RECHARGE, WITHDRAW, BET, BONUS)
 ORDER_SOURCES = (RECHARGE, WITHDRAW)
+# The sources without which labels would mislead.
+CORE_SOURCES = (USER, RECHARGE, BET, WITHDRAW)
 
 
 def names_of(sources: Iterable[Source]) -> list[str]:

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.delimited import decode_text, header_names, split_cells, split_records
+from stakeline.functions.delimited import header_names, split_cells, split_records
+from stakeline.sources.blocks import text_blocks
 
 # Candidate types from narrow to wide, each with the text it holds without loss. Leading zeros and more digits than
 # a double keeps leave a column as text, since such values are ids rather than quantities.
@@ -18,35 +19,45 @@ _TYPES = {
     "timestamp_ntz": r"[1-9]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
+# A column's flags have a bit for each type that some value rules out, and one that says it has a value at all.
+_RULED_OUT = {name: 1 << place for place, name in enumerate(_TYPES)}
+_HAS_VALUE = 1 << len(_TYPES)
 
-def _records(files: DataFrame, layout: Column) -> DataFrame:
-    """Each file's records of full width as ``cells``, with a ``layout`` worked out once from its ``header``."""
-    kept = [name for name in files.columns if name != "file_bytes"]
-    texts = files.withColumn("text", decode_text(F.col("file_bytes")))
-    headed = texts.withColumn("header", header_names(F.col("text")))
-    records = headed.withColumns({"layout": layout, "width": F.size("header")}).select(
-        *kept, "layout", "width", F.posexplode(split_records(F.col("text"))).alias("position", "record")
-    )
-    split = records.withColumn("split", split_cells(F.col("record")))
-    # A generator instead of a filter, which Spark would answer by splitting each record a second time.
-    full_width = "explode(CASE WHEN size(split) = width THEN array(split) END) AS cells"
-    return split.selectExpr(*kept, "layout", full_width, "position = 0 AS is_header")
+
+def _headed_blocks(files: DataFrame) -> DataFrame:
+    """The files' blocks, each with its file's ``header`` and with its data ``records``."""
+    blocks = text_blocks(files).withColumn("header", header_names(F.col("head")))
+    records = F.filter(split_records(F.col("text")), lambda _, position: F.col("records_before") + position > 0)
+    return blocks.withColumn("records", records).drop("text")
+
+
+def _with_cell(flags: Column, cell: Column) -> Column:
+    """A column's flags after one more cell. A type that is ruled out already is not tried again."""
+    found = F.lit(_HAS_VALUE)
+    for name, pattern in _TYPES.items():
+        holds = (flags.bitwiseAND(_RULED_OUT[name]) == 0) & cell.rlike(rf"^{pattern}\z")
+        found += F.when(holds & cell.try_cast(name).isNotNull(), 0).otherwise(_RULED_OUT[name])
+    return F.when(cell == "", flags).otherwise(found)
 
 
 def infer_columns(files: DataFrame, table_key: str) -> DataFrame:
-    """``(table_key, column_name, position, inferred_type)`` with the narrowest type that holds every value."""
-    first_of_each_name = "transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))"
-    cells = _records(files, F.expr(first_of_each_name)).selectExpr("*", "posexplode(cells) AS (position, cell)")
-    values = cells.selectExpr(
-        table_key, "layout[position] AS column_name", "position", "IF(is_header OR cell = '', NULL, cell) AS value"
-    )
+    """``(table_key, column_name, position, inferred_type)`` with the narrowest type that holds every value.
+
+    Each block of records is folded into one set of flags per column, and only those are merged.
+    """
+
+    def with_record(flags: Column, cells: Column) -> Column:
+        return F.when(F.size(cells) == F.size(flags), F.zip_with(flags, cells, _with_cell)).otherwise(flags)
+
+    rows = F.transform("records", lambda record: split_cells(record))
+    folded = F.aggregate(rows, F.array_repeat(F.lit(0), F.size("header")), with_record)
+    per_block = _headed_blocks(files).select(table_key, "header", F.posexplode(folded).alias("position", "flags"))
     choices = " ".join(
-        rf"""WHEN bool_and(value RLIKE r'^{pattern}\z' AND try_cast(value AS {name}) IS NOT NULL)
-                  FILTER (WHERE value IS NOT NULL) THEN '{name}'"""
-        for name, pattern in _TYPES.items()
+        f"WHEN bit_or(flags) & {_HAS_VALUE | bit} = {_HAS_VALUE} THEN '{name}'" for name, bit in _RULED_OUT.items()
     )
     return (
-        values.where("column_name IS NOT NULL")
+        per_block.withColumn("column_name", F.expr("header[position]"))
+        .where("array_position(header, column_name) = position + 1")
         .groupBy(table_key, "column_name")
         .agg(F.min("position").alias("position"), F.expr(f"CASE {choices} ELSE 'string' END AS inferred_type"))
     )
@@ -64,4 +75,8 @@ def align_by_name(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
         taken.add(name.lower())
         columns.append(F.expr(f"CAST(nullif(get(cells, layout[{number}]), '') AS {data_type})").alias(name))
     places = F.transform(F.lit(list(types)), lambda name: F.array_position("header", name).cast("int") - 1)
-    return _records(files, places).where("NOT is_header").select(*columns)
+    blocks = _headed_blocks(files).select(places.alias("layout"), F.size("header").alias("width"), "records")
+    records = blocks.select("layout", "width", F.explode("records").alias("record"))
+    # A generator instead of a filter, which Spark would answer by splitting each record a second time.
+    full_width = "explode(CASE WHEN size(split) = width THEN array(split) END) AS cells"
+    return records.withColumn("split", split_cells(F.col("record"))).selectExpr("layout", full_width).select(*columns)

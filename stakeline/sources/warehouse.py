@@ -15,7 +15,8 @@ from dataclasses import replace
 from datetime import date
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakeline.functions.dates import on_days
@@ -36,15 +37,20 @@ MAX_DAYS_PER_TASK = 4
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-Days = Collection[date | None]
+# Partitions are days, except in keyed tables, which have numbered buckets in their place.
+Days = Collection[date | None] | Collection[int]
 
 
 def _day_keys(days: Days) -> set[str]:
-    return {day.isoformat() if day else _UNDATED for day in days}
+    return {_UNDATED if day is None else str(day) for day in days}
 
 
-def _key_day(key: str) -> date | None:
-    return None if key == _UNDATED else date.fromisoformat(key)
+def _key_day(key: str) -> date | int | None:
+    return None if key == _UNDATED else int(key) if key.isdigit() else date.fromisoformat(key)
+
+
+def _within(column: str, days: Days) -> Column:
+    return F.col(column).isin(*days) if any(isinstance(day, int) for day in days) else on_days(column, days)
 
 
 def _mark_of(folders: Sequence[Folder]) -> str:
@@ -93,7 +99,7 @@ class Warehouse:
                 raise MissingTableError(f"no table {name} in {self.root}")
             return empty_table(self.spark, name)
         if days is not None:
-            return self._scan(name, table.folders, _day_keys(days)).where(on_days(table.day_column, days))
+            return self._scan(name, table.folders, _day_keys(days)).where(_within(table.day_column, days))
         if name not in self._frames or self._frames[name][0] != table:
             self._frames[name] = table, self._scan(name, table.folders)
         return self._frames[name][1]
@@ -181,13 +187,22 @@ class Warehouse:
         self._set(name, rows.schema, day_column, [*self._folders(name), folder])
         return self._scan(name, [folder])
 
-    def replace_days(self, name: str, rows: DataFrame, day_column: str, days: Days, as_format: str = "parquet") -> None:
+    def replace_days(self, name: str, rows: DataFrame, day_column: str, days: Days, rebalance: bool = True) -> None:
         """Make the ``rows`` of ``days`` those days' content, even if there are none. Other days stay untouched."""
         folders = [folder.without(_day_keys(days)) for folder in self._folders(name)]
         if days:
-            own_rows = rows.where(on_days(day_column, days))
-            folders.append(self._write(name, own_rows, day_column, len(days) > MAX_DAYS_PER_TASK, as_format))
-        self._set(name, rows.schema, day_column, folders, as_format)
+            own_rows = rows.where(_within(day_column, days))
+            folders.append(self._write(name, own_rows, day_column, rebalance and len(days) > MAX_DAYS_PER_TASK))
+        self._set(name, rows.schema, day_column, folders)
+
+    def replace_documents(self, name: str, lines: DataFrame, day_column: str, file_name: str) -> None:
+        """Give each day of ``lines`` one text file instead of its last. One task must hold a day's lines, in order."""
+        written = self._write(name, lines, day_column, rebalance=False, as_format="text")
+        for path in (f"{written.path}/{day_column}={key}" for key in written.days):
+            (part,) = self._storage.names(path)
+            self._storage.rename(f"{path}/{part}", f"{path}/{file_name}")
+        others = [folder.without(set(written.days)) for folder in self._folders(name)]
+        self._set(name, lines.schema, day_column, [*others, written], "text")
 
     def project(self, name: str, source: str, columns: Iterable[str]) -> None:
         """Make a table of some columns of an unpartitioned one as it is now. The two share their files."""
@@ -203,13 +218,14 @@ class Warehouse:
         """All versions in storage, oldest first: the kept ones, and the expired ones that earlier runs have left."""
         return self._versions.stored()
 
-    def leftovers(self) -> list[str]:
+    def leftovers(self, keep_versions: int | None = None) -> list[str]:
         """Paths that no kept version needs: expired versions and stopped attempts of earlier runs.
 
+        By default as many versions are kept as the newest one was written under, whatever this object was opened with.
         A run removes only what it wrote itself, so these are left to whoever looks after the storage. Ask while no job
         is running, as a job's folders count as unneeded until it commits.
         """
-        return [self._storage.locate(path) for path in self._versions.leftovers()]
+        return [self._storage.locate(path) for path in self._versions.leftovers(keep_versions)]
 
     def _folders(self, name: str) -> list[Folder]:
         return self._tables[name].folders if self.has(name) else []

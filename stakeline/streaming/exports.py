@@ -11,7 +11,7 @@ from stakeline.functions.cleaning import clean_id
 from stakeline.plans.archiving import archive_files
 from stakeline.plans.ingest import FILE_KEY, load_items
 from stakeline.runtime import Keep, union_all
-from stakeline.sources.archive import by_location
+from stakeline.sources.blocks import by_location
 from stakeline.sources.layouts import SOURCES
 from stakeline.sources.warehouse import Warehouse
 from stakeline.streaming.batches import start_stream

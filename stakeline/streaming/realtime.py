@@ -17,11 +17,14 @@ from stakeline.plans.archiving import archive_files
 from stakeline.plans.ingest import Increment, append_increment, load_items
 from stakeline.plans.refresh import RefreshOptions, run_refresh
 from stakeline.runtime import Keep
-from stakeline.sources.archive import by_location
+from stakeline.sources.blocks import by_location
 from stakeline.sources.layouts import names_of
 from stakeline.sources.tables import LEDGER
 from stakeline.sources.warehouse import Warehouse
-from stakeline.streaming.batches import BatchHandler, for_each_batch, interleave, separated
+from stakeline.streaming.batches import for_each_batch, interleave, separated
+
+# Appends a batch to the raw tables and returns its manifest items or ledger entries.
+Loader = Callable[[DataFrame, Keep], DataFrame]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,9 +35,15 @@ class Schedule(RefreshOptions):
     clock: Clock = business_now
     sleep: Callable[[float], None] = time.sleep
 
+    def repeat(self, job: Callable[[], None]) -> None:
+        job()
+        while self.every:
+            self.sleep((self.every - (self.clock() - datetime.min) % self.every).total_seconds())
+            job()
+
 
 def _refresh_once(
-    warehouse: Warehouse, target: Warehouse | None, stream: DataFrame, name: str, load: BatchHandler, schedule: Schedule
+    warehouse: Warehouse, target: Warehouse | None, stream: DataFrame, name: str, load: Loader, schedule: Schedule
 ) -> None:
     """One refresh for each batch of what has arrived since last time, or a single one if nothing has."""
     handled = []
@@ -50,26 +59,20 @@ def _refresh_once(
         run_refresh(warehouse, target, None, schedule.clock(), schedule)
 
 
-def _follow(refresh: Callable[[Schedule], None], schedule: Schedule) -> None:
-    refresh(schedule)
-    while schedule.every:
-        schedule.sleep((schedule.every - (schedule.clock() - datetime.min) % schedule.every).total_seconds())
-        refresh(schedule)
-
-
 def refresh_from_tables(
     warehouse: Warehouse, target: Warehouse | None, streams: Mapping[str, DataFrame], schedule: Schedule = Schedule()
 ) -> None:
     """Follow the raw tables and the ledger, given as streams by table name, for as long as the schedule says."""
 
-    def load(batch: DataFrame, _: Keep) -> None:
+    def load(batch: DataFrame, keep: Keep) -> DataFrame:
         with separated(batch) as arrived:
             rows = {source: arrived[source.raw_table] for source in schedule.sources}
-            entries = arrived[LEDGER].where(F.col("source_name").isin(names_of(schedule.sources)))
+            entries = keep(arrived[LEDGER].where(F.col("source_name").isin(names_of(schedule.sources))))
             append_increment(warehouse, Increment(rows, entries))
+        return entries
 
     stream = interleave({name: streams[name] for name in (*(source.raw_table for source in schedule.sources), LEDGER)})
-    _follow(partial(_refresh_once, warehouse, target, stream, "tables", load), schedule)
+    schedule.repeat(partial(_refresh_once, warehouse, target, stream, "tables", load, schedule))
 
 
 def refresh_from_exports(
@@ -77,7 +80,8 @@ def refresh_from_exports(
 ) -> None:
     """Follow a stream of arriving CSV slices, which are archived and loaded, for as long as the schedule says."""
 
-    def load(batch: DataFrame, keep: Keep) -> None:
-        load_items(warehouse, archive_files(warehouse, batch, keep, schedule.sources), schedule.clock(), keep)
+    def load(batch: DataFrame, keep: Keep) -> DataFrame:
+        items = archive_files(warehouse, batch, keep, schedule.sources)
+        return load_items(warehouse, items, schedule.clock(), keep).items
 
-    _follow(partial(_refresh_once, warehouse, target, by_location(files), "exports", load), schedule)
+    schedule.repeat(partial(_refresh_once, warehouse, target, by_location(files), "exports", load, schedule))

@@ -42,7 +42,6 @@ CASES = {
     phones.normalize_phone: {"\xa0\"'5550100.0 '\"": "5550100", ".0": ".0", "1.00": "1.00", "'\"1\"'": '"1"', None: ""},
     phones.normalize_contact_id: {"None": "", "'-": "", "none": "none", "007.0": "007"},
     phones.is_usable_phone: {"5550100": True, "555*100": False, "--": False, "-": False, "": False, None: False},
-    delimited.sniff_delimiter: {"": ",", "a;b,c": ",", "a|b;c": ";", "a\tb\tc,d": "\t", "x" * 4096 + "|": ","},
 }
 
 
@@ -76,13 +75,6 @@ def test_a_huge_quoted_cell_stays_whole(spark):
     assert found.first()[0] == [["x", cell], ["last"]]
 
 
-def test_only_utf8_is_decoded(spark):
-    contents = ["名".encode("utf-8-sig"), b"", "名".encode()[:2], "名".encode("gbk")]
-    files = literal_table(spark, [(content,) for content in contents], "content binary")
-    texts = files.select(delimited.decode_text(F.col("content")))
-    assert [text for (text,) in texts.collect()] == ["名", "", None, None]
-
-
 @pytest.mark.parametrize("days", [set(), {None}, {D}, {D, None}])
 def test_on_days_and_its_negation_cover_all_rows(spark, days):
     rows = literal_table(spark, [(D,), (ago(1),), (None,)], "day date")

@@ -13,7 +13,7 @@ from stakeline.plans.bulk_import import bulk_import, table_name
 from stakeline.plans.history import bootstrap
 from stakeline.queries import ingest as queries
 from stakeline.queries import sql
-from stakeline.sources import archive
+from stakeline.sources import blocks
 from stakeline.sources.exports import discover_exports, newest_exports, read_export_records
 from stakeline.sources.folders import HiddenFilesError, as_exports, read_folder
 from stakeline.sources.layouts import BET, BONUS, SOURCES, USER
@@ -134,9 +134,25 @@ def test_the_archive_holds_the_files_and_is_never_overwritten(spark, warehouse):
     assert_same_rows(archiving.read_manifests(warehouse), items)
 
 
+def test_a_manifest_is_one_document_with_an_item_per_line(spark, warehouse, like_a_cluster, capsys):
+    names = [f'{number:03} "a"\n.csv' for number in range(60)]
+    files = [export(name, BONUS_HEADER.encode(), dt=ago(number % 2)) for number, name in enumerate(names)]
+    archiving.archive_exports(warehouse, export_files(spark, *files).repartition(5), NOW)
+    (manifest,) = Path(warehouse.root.removeprefix("file:")).glob(f"tables/manifests/*/load_date={D}/[!.]*")
+    document = json.loads(manifest.read_text(encoding="utf-8"))
+    assert (document["dt"], document["generated_at"]) == (str(D), NOW.isoformat())
+    assert [item["source_path"] for item in document["items"]] == names[::2]
+    assert len(manifest.read_bytes().splitlines()) == len(document["items"]) + 2
+    archiving._manifest_lines(archiving.read_manifests(warehouse), NOW).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+    archiving.archive_exports(warehouse, export_files(spark, files[0]), NOW)
+    assert sorted(by("source_path", archiving.read_manifests(warehouse))) == [names[0], *names[1::2]]
+
+
 def test_files_that_are_read_a_few_bytes_at_a_time_load_like_whole_ones(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(archive, "BLOCK_BYTES", 2)
-    monkeypatch.setattr(archive, "RECORDS_PER_RUN", 3)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2)
+    assert_same_rows(read_export_records(export_files(spark, *MESSY_FILES)), list(expected_records(MESSY_FILES)))
     ingest.load_days(warehouse, archiving.archive_exports(warehouse, export_files(spark, *MESSY_FILES), NOW), NOW)
 
     plain.load(MESSY_FILES, expected := {})
@@ -206,12 +222,20 @@ def test_new_rows_follow_old_ones_and_a_restart_adds_nothing_twice(spark, wareho
     assert warehouse.read(LEDGER).count() == 4
 
 
-def test_one_very_large_file_is_written_by_several_tasks(spark, warehouse, monkeypatch):
+def test_one_very_large_file_is_read_by_byte_range_in_several_tasks(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "_TASK_BYTES", (1, 2**16))
-    content = csv_bytes(USER, [{"user_id": number} for number in range(1, 20_001)])
-    days = archiving.archive_exports(warehouse, export_files(spark, export("all.csv", content)), NOW)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2**14)
+    name = 'line\r\n"break"\n' * 3
+    (tmp_path / "inbox").mkdir()
+    content = csv_bytes(USER, [{"user_id": number, "user_name": name} for number in range(1, 20_001)])
+    (tmp_path / "inbox" / "all.csv").write_bytes(content)
+    days = archiving.archive_exports(warehouse, as_exports(read_folder(spark, str(tmp_path / "inbox")), D), NOW)
+    ranges = archiving.read_manifests(warehouse).first().blocks
+    assert len(ranges) > 50 and max(block.length for block in ranges) < 2**14 + 100
+
     rows = ingest.load_days(warehouse, days, NOW).increment.rows[USER]
     assert len(rows.inputFiles()) > 1 and rows.count() == rows.where("string(row_id) = user_id").count() == 20_000
+    assert rows.select("user_name").distinct().collect() == [(name,)]
 
 
 def test_bootstrap_gives_the_profile_of_the_pack(spark, tiny_data, tmp_path):

@@ -19,7 +19,6 @@ def plan_of(spark, tiny_data, capsys):
 @pytest.mark.parametrize(
     "query",
     [
-        ingest.read_export_records,
         ingest.extract_windows,
         labels.overview_display,
         audits.status_drift,
@@ -37,6 +36,13 @@ def test_no_product_no_python_and_no_window_over_everything(plan_of, query):
     assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
 
 
+@pytest.mark.parametrize("query", [ingest.read_export_records, contacts.read_delimited_contacts])
+def test_python_only_cuts_files_into_blocks_and_spark_splits_them(plan_of, query):
+    tree, _, details = plan_of(query).partition("\n\n")
+    assert tree.count("MapInArrow") == 1 and not re.search("Cartesian|NestedLoop|EvalPython|Window", tree)
+    assert details.count("regexp_extract_all(text") == 1
+
+
 @pytest.mark.parametrize("query", [facts.stage_user, ingest.read_export_records, contacts.read_delimited_contacts])
 def test_parsing_does_not_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)

@@ -1,8 +1,11 @@
 """Exact money arithmetic.
 
 Floating-point sums depend on the order of their terms, which changes from run to run on a cluster and can flip a
-label that sits on a threshold. Amounts are therefore added as decimals and only shown as doubles. An amount of 1e32
-or more does not fit and adds nothing, like an unreadable one; ``reports.totals.unsummed_amounts`` counts both kinds.
+label that sits on a threshold. Amounts are therefore added as decimals and only shown as doubles.
+
+No amount is ever left out for its size. Sums that are stored or added up further have 38 digits, of which six are room
+to grow; sums that are only shown are made in two parts and have 58. An amount that is too large for its sum is a
+corrupt cell, and fails the job at the ``amount_range`` gate with a message that names it.
 """
 
 from __future__ import annotations
@@ -12,12 +15,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = "decimal(38,6)"
+# One term of such a sum: an amount below 1e26.
+TERM = "decimal(32,6)"
+AMOUNT_GATE = "amount_range"
+
+# The lower part of a wide sum has the last twenty digits before the point, and the upper one the digits before them.
+_LOW_DIGITS = 20
+_UNIT = f"{10**_LOW_DIGITS}BD"
+
+
+def _gate(amount: str, origin: str | None) -> str:
+    message = f"concat_ws(' ', '{AMOUNT_GATE}: {amount} is', string({amount}), 'in ' || {origin or 'NULL'})"
+    return f"raise_error({message})"
+
+
+def as_money(amount: str, origin: str | None = None) -> str:
+    """SQL for an amount column as a decimal. ``origin`` is SQL for a text by which the gate names the row."""
+    too_large = f"IF({amount} IS NULL, NULL, {_gate(amount, origin)})"
+    return f"CAST(coalesce(try_cast({amount} AS {TERM}), {too_large}) AS {MONEY})"
 
 
 def exact_sum(amount: str, where: str | None = None) -> Column:
     """The decimal sum of an amount column, optionally over the rows that meet a SQL condition; 0 if there is none."""
     only = f" FILTER (WHERE {where})" if where else ""
-    return F.expr(f"coalesce(sum(try_cast({amount} AS {MONEY})){only}, 0)")
+    return F.expr(f"coalesce(sum({as_money(amount)}){only}, 0)")
+
+
+def wide_sum(amount: str, where: str = "true", origin: str | None = None) -> Column:
+    """The double nearest to the exact sum of a column of doubles below 1e46; 0 if there is none."""
+    is_large, digits = f"abs({amount}) >= 1e{_LOW_DIGITS}", f"printf('%.0f', {amount})"
+    last_digits = f"IF({amount} < 0, '-', '') || right({digits}, {_LOW_DIGITS})"
+    first_digits = f"left({digits}, length({digits}) - {_LOW_DIGITS})"
+    low_term = f"IF({is_large}, CAST({last_digits} AS {MONEY}), CAST({amount} AS {MONEY}))"
+    high_term = f"coalesce(try_cast({first_digits} AS decimal(26,0)), {_gate(amount, origin)})"
+    low = f"coalesce(sum(IF({where}, {low_term}, NULL)), 0)"
+    high = f"sum(IF({where} AND {is_large}, {high_term}, NULL))"
+
+    def carried(sign: str) -> tuple[str, str]:
+        """Both parts of the sum or of its negative, with the lower one from 0 up to the unit."""
+        rest = f"pmod({sign}{low}, {_UNIT})"
+        return f"({sign}{high} + ({sign}{low} - {rest}) DIV {_UNIT})", f"lpad(string({rest}), {_LOW_DIGITS + 7}, '0')"
+
+    (upper, lower), (upper_of_negative, lower_of_negative) = carried("+"), carried("-")
+    return F.expr(
+        f"""CASE WHEN {high} IS NULL THEN double({low}) WHEN {upper} >= 0 THEN double({upper} || {lower})
+                 ELSE -double({upper_of_negative} || {lower_of_negative}) END"""
+    )
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_array, day_literal, on_days
 from stakeline.functions.expressions import rows_of, struct_of
-from stakeline.functions.money import MONEY
+from stakeline.functions.money import MONEY, as_money
 from stakeline.operators.export_windows import ORDER_OVERLAP_DAYS
 from stakeline.operators.facts import identified
 from stakeline.runtime import literal_table, union_all
@@ -95,7 +95,7 @@ def check_bonus_totals(
     claims: DataFrame, profile: DataFrame, run_dates: Collection[date], tolerance: float = AMOUNT_TOLERANCE
 ) -> DataFrame:
     """Each run date's bonus claims must add up to the same number and amount in the facts and in the profile."""
-    in_facts = claims.selectExpr("biz_date", "1L", f"try_cast(bonus_amt_raw AS {MONEY})")
+    in_facts = claims.selectExpr("biz_date", "1L", as_money("bonus_amt_raw"))
     in_profile = profile.selectExpr("biz_date", "-bonus_cnt", f"-CAST(bonus_amt AS {MONEY})")
     signed = in_facts.union(in_profile).toDF("run_date", "claims", "amount")
     checks = {

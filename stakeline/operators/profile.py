@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stakeline import vocabulary as words
 from stakeline.functions.dates import on_days
 from stakeline.functions.expressions import aliased, named
-from stakeline.functions.money import MONEY
+from stakeline.functions.money import as_money, wide_sum
 from stakeline.runtime import union_all
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, WITHDRAW, Source
 
@@ -29,8 +29,18 @@ class Measure(NamedTuple):
     @property
     def term(self) -> str:
         """SQL for what one fact adds to the measure; null adds nothing."""
-        value = f"try_cast({self.amount} AS {MONEY})" if self.amount else "1L"
-        return f"CASE WHEN status_raw = '{self.status}' THEN {value} END" if self.status else value
+        value = as_money(self.amount, self.origin) if self.amount else "1L"
+        return f"CASE WHEN {self.applies} THEN {value} END" if self.status else value
+
+    @property
+    def applies(self) -> str:
+        """SQL for whether a fact has the measure's status."""
+        return f"status_raw = '{self.status}'" if self.status else "true"
+
+    @property
+    def origin(self) -> str:
+        """SQL for a text that names the raw row behind a fact."""
+        return f"'row ' || row_id || ' of {self.source.raw_table}'"
 
 
 # A deposit counts as failed while it hangs in payment; one that the platform marks as failed is only in the total.
@@ -71,7 +81,7 @@ def measured_columns(facts: DataFrame, source: Source) -> DataFrame:
     """Just the columns of a fact table that its measures read."""
     measures = [MEASURES[name] for name in measures_of(source)]
     status = ["status_raw"] if any(measure.status for measure in measures) else []
-    return facts.select(*PROFILE_KEY, *status, *(measure.amount for measure in measures if measure.amount))
+    return facts.select("row_id", *PROFILE_KEY, *status, *(measure.amount for measure in measures if measure.amount))
 
 
 def _total(term: str, name: str) -> Column:
@@ -83,6 +93,18 @@ def daily_totals(facts: DataFrame, source: Source) -> DataFrame:
     return facts.groupBy(*PROFILE_KEY).agg(*(_total(MEASURES[name].term, name) for name in measures_of(source)))
 
 
+def shown_daily_totals(facts: DataFrame, source: Source) -> DataFrame:
+    """:func:`daily_totals` that are not added up any further, so that their money can be doubles of wide sums."""
+
+    def total(name: str) -> Column:
+        measure = MEASURES[name]
+        if measure.amount:
+            return wide_sum(measure.amount, measure.applies, measure.origin).alias(name)
+        return _total(measure.term, name)
+
+    return facts.groupBy(*PROFILE_KEY).agg(*map(total, measures_of(source)))
+
+
 def carried_totals(profile: DataFrame, days: Mapping[Source, Collection[date]]) -> DataFrame:
     """What a profile already says about each source on some dated days, in place of those :func:`daily_totals`."""
     flags = {
@@ -108,6 +130,11 @@ def daily_profile(facts: Mapping[Source, DataFrame]) -> DataFrame:
     return combine_daily_totals(daily_totals(rows, source) for source, rows in facts.items())
 
 
+def shown_daily_profile(facts: Mapping[Source, DataFrame]) -> DataFrame:
+    """The :func:`daily_profile` of :func:`shown_daily_totals`. No double is added to another."""
+    return combine_daily_totals(shown_daily_totals(rows, source) for source, rows in facts.items())
+
+
 def bet_days(bet_versions: DataFrame) -> DataFrame:
     """A stand-in for the bets' :func:`daily_totals` in which ``bet_cnt`` shows only *that* a user bet on a day.
 

@@ -34,7 +34,7 @@ def reconcile_platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsummed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cells of each amount column enter no sum, because they are unreadable or absurdly large."""
+    """How many cells of each amount column cannot be summed, because they are unreadable or absurdly large."""
     return totals.unsummed_amounts(open_mart(spark, data_dir).staged)
 
 

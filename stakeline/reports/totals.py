@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.cleaning import parse_amount
 from stakeline.functions.expressions import rows_of, struct_of, sums
-from stakeline.functions.money import MONEY
+from stakeline.functions.money import TERM, as_money
 from stakeline.operators.gates import AMOUNT_TOLERANCE
 from stakeline.operators.profile import MEASURES, amount_measure
 from stakeline.operators.staging import stage
@@ -30,7 +30,8 @@ def _readings(raw_users: DataFrame) -> DataFrame:
     versions = stage(raw_users, USER, postponed=[field for field in USER.fields if field.name in cells.values()])
     by_source = rows_of(struct_of(source_name=repr(source.name), cell=column) for source, column in cells.items())
     given = versions.selectExpr("user_id", "ingested_at AS moment", "row_id", by_source).where("cell IS NOT NULL")
-    return given.withColumn("total", parse_amount(F.col("cell")).try_cast(MONEY)).where("total IS NOT NULL")
+    readable = given.withColumn("total", parse_amount(F.col("cell"))).where("total IS NOT NULL")
+    return readable.withColumn("total", F.expr(as_money("total", f"'row ' || row_id || ' of {USER.raw_table}'")))
 
 
 def _paid_orders(facts: DataFrame, source: Source) -> DataFrame:
@@ -85,7 +86,7 @@ def reconcile_platform_totals(raw_users: DataFrame, facts: Mapping[Source, DataF
 
 
 def unsummed_amounts(staged: Callable[[Source], DataFrame]) -> DataFrame:
-    """Per source and amount column, the staged cells that enter no sum: unreadable ones, and those of 1e32 or more."""
+    """Per source and amount column, the staged cells that are unreadable, or too large to pass the amount gate."""
 
     def tally(source: Source) -> DataFrame:
         columns = (
@@ -94,7 +95,7 @@ def unsummed_amounts(staged: Callable[[Source], DataFrame]) -> DataFrame:
                 column_name=repr(name),
                 staged_rows="count(*)",
                 unreadable=f"count(*) - count({name})",
-                too_large=f"count({name}) - count(try_cast({name} AS {MONEY}))",
+                too_large=f"count({name}) - count(try_cast({name} AS {TERM}))",
             )
             for name, _, kind in source.fields
             if kind == "amount"

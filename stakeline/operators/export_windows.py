@@ -6,7 +6,7 @@ half-hourly slices use narrower windows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
@@ -91,6 +91,11 @@ def realtime_windows(now: datetime, minutes: int = SLICE_MINUTES) -> list[Export
     return [ExportWindow("realtime", f"{feed}_realtime", feed, start, now) for feed in _FEEDS]
 
 
+def slice_variants(sources: Collection[Source]) -> list[str]:
+    """The kinds of half-hourly slice that these sources deliver."""
+    return [f"{feed}_realtime" for feed, (source, _) in _FEEDS.items() if source in sources]
+
+
 def backfill_windows(first: date, last: date) -> list[ExportWindow]:
     """A re-export of everyone who registered in a range of days."""
     return [ExportWindow("backfill", "user_reg_backfill", "user_reg", *_days_ending(last, (last - first).days + 1))]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_literal
 from stakeline.operators.ranking import top_rows
+from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.mart import Mart
+from stakeline.plans.rebuild import built_from, is_current, note_current
 from stakeline.runtime import Keep, distinct_days, run_together, scratch, union_all
 from stakeline.sources.layouts import SOURCES, USER, Source
 from stakeline.sources.warehouse import Warehouse
@@ -47,27 +49,27 @@ def _archive_source(warehouse: Warehouse, source: Source, cutoff: date, keep: Ke
     if not (days := distinct_days(unneeded, "dt")):
         return
 
-    if warehouse.has(source.cold_table):
-        # A row that was delivered again after it had been archived is there already.
-        months = {day.replace(day=1) for day in days}
-        unneeded = unneeded.join(warehouse.read(source.cold_table, months), "row_id", "anti")
+    def trim(name: str) -> None:
+        warehouse.replace_days(name, warehouse.read(name, days).join(needed, "row_id", "semi"), "dt", days)
+
+    was_current = is_current(warehouse, source)
     cold = unneeded.withColumn(_MONTH, F.trunc("dt", "month"))
-    live = warehouse.read(source.raw_table, days).join(needed, "row_id", "semi")
-    writes = [
-        partial(warehouse.append, source.cold_table, cold, _MONTH, rebalance=True),
-        partial(warehouse.replace_days, source.raw_table, live, "dt", days),
-    ]
-    run_together(warehouse.spark, writes)
+    writes = [partial(trim, name) for name in (source.raw_table, source.staged_table) if warehouse.has(name)]
+    run_together(warehouse.spark, [*writes, partial(warehouse.append, source.cold_table, cold, _MONTH, rebalance=True)])
     if _checksum(_fact_digests(warehouse, source)) != _checksum(facts):
         raise FactsChangedError(f"archiving would change {source.fact_table}")
+    if was_current:
+        note_current(warehouse, source)
 
 
 def archive_raw_history(warehouse: Warehouse, cutoff: date, sources: Sequence[Source] = SOURCES) -> None:
     """Move the rows of load dates before ``cutoff`` that no fact rests on, whole, to ``cold_raw_<source>``.
 
-    The facts are derived again from what stays and must be the same; then all sources switch in one commit. Attached
-    files are never changed. Reports on superseded versions, such as attribute history, see only live rows afterwards.
+    The facts are derived again from what stays and must be the same; then all sources switch in one commit. Stored
+    facts are brought up to date first and still count as such, so the next merge reads no history. Attached files are
+    never changed. Reports on superseded versions, such as attribute history, see only live rows afterwards.
     """
+    warehouse.commit(lambda: update_facts(warehouse, [source for source in sources if built_from(warehouse, source)]))
     with scratch(warehouse.spark) as keep:
         moves = [partial(_archive_source, warehouse, source, cutoff, keep) for source in sources]
         warehouse.commit(partial(run_together, warehouse.spark, moves))
@@ -80,8 +82,8 @@ def restore_month(warehouse: Warehouse, month: date, sources: Sequence[Source] =
     def restore(source: Source) -> None:
         if months[0] in warehouse.day_folders(source.cold_table):
             cold = warehouse.read(source.cold_table, months)
-            append_delivery(warehouse, source, cold.drop(_MONTH))
             warehouse.replace_days(source.cold_table, cold.limit(0), _MONTH, months)
+            append_delivery(warehouse, source, cold.drop(_MONTH))
 
     warehouse.commit(partial(run_together, warehouse.spark, [partial(restore, source) for source in sources]))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from stakeline.plans.contacts import fold_contact_updates
+from stakeline.plans.incremental import fold_deltas
 from stakeline.plans.rebuild import is_current, note_current
 from stakeline.sources.layouts import SOURCES
 from stakeline.sources.warehouse import Warehouse
@@ -33,5 +34,6 @@ def _compact_table(warehouse: Warehouse, name: str, max_folders: int) -> bool:
 def compact(warehouse: Warehouse, max_folders: int = MAX_FOLDERS) -> list[str]:
     """Rewrite each day, or each unpartitioned table, that lies in more than ``max_folders``; return the tables."""
     warehouse.commit(partial(fold_contact_updates, warehouse))
+    warehouse.commit(partial(fold_deltas, warehouse))
     names = warehouse.table_names()
     return [name for name in names if warehouse.commit(partial(_compact_table, warehouse, name, max_folders))]

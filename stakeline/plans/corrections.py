@@ -10,17 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.clock import date_range
+from stakeline.clock import clock_from, date_range
 from stakeline.functions.dates import on_days
 from stakeline.operators.gates import check_login_freshness
 from stakeline.plans.archiving import archive_exports
+from stakeline.plans.deliveries import delivery_status
 from stakeline.plans.incremental import update_facts, update_mart
 from stakeline.plans.ingest import append_delivery, load_days
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import ERROR_CHECKS, publish
-from stakeline.plans.rebuild import relabel, stored_parameters
+from stakeline.plans.rebuild import relabel, set_thresholds, stored_parameters
+from stakeline.plans.run_log import recorded_run
 from stakeline.runtime import run_together, scratch
-from stakeline.sources.layouts import RECHARGE, USER, WITHDRAW, Source
+from stakeline.sources.layouts import RECHARGE, USER, WITHDRAW, Source, names_of
 from stakeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,12 +54,21 @@ def replay_exports(
     now: datetime,
     days: int = REPLAY_DAYS,
     sources: Sequence[Source] = REPLAY_SOURCES,
+    thresholds: Mapping[str, float] | None = None,
 ) -> None:
-    """Load the re-exported CSV files of the ``days`` load dates up to ``end``, then :func:`republish`."""
-    load_dates = archive_exports(warehouse, files.where(on_days("dt", replay_days(end, days))), now, sources)
-    with scratch(warehouse.spark) as keep:
-        load_days(warehouse, load_dates, now, sources, keep)
-    republish(warehouse, target, end)
+    """Load the re-exported CSV files of the ``days`` load dates up to ``end``, then :func:`republish`.
+
+    The run is recorded. It labels under the stored thresholds, into which any given ones are upserted first.
+    """
+    config = {"sources": names_of(sources), "days": days}
+    with recorded_run(warehouse, [end], "replay", config, clock_from(now)) as run, scratch(warehouse.spark) as keep:
+        with run.step("archive"):
+            load_dates = archive_exports(warehouse, files.where(on_days("dt", replay_days(end, days))), now, sources)
+        with run.step("load"):
+            run.details = delivery_status(load_days(warehouse, load_dates, now, sources, keep).items, sources)
+        run.commit(warehouse, thresholds=partial(set_thresholds, warehouse, now, thresholds) if thresholds else None)
+        with run.step("republish"):
+            republish(warehouse, target, end)
 
 
 def replay_rows(
@@ -84,7 +95,7 @@ def backfill_users(warehouse: Warehouse, delivery: DataFrame, run_date: date) ->
     """
     warehouse.commit(partial(append_delivery, warehouse, USER, delivery))
     warehouse.commit(partial(update_facts, warehouse, [USER]))
-    users = warehouse.read(USER.fact_table)
+    users = StoredMart(warehouse).users()
     freshness = check_login_freshness(users, [run_date]).first()
     log.log(logging.INFO if freshness.passed else logging.WARNING, "newest login is %s days old", freshness.observed)
 

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now
 from stakeline.functions.dates import day_literal
-from stakeline.functions.expressions import named
 from stakeline.parameters import SHIPPED_THRESHOLDS, Parameters
 from stakeline.plans.archiving import NoExportsError, archive_exports, read_manifests
 from stakeline.plans.contacts import sync_missing_phones
-from stakeline.plans.incremental import index_orders, update_mart
+from stakeline.plans.deliveries import delivery_status, require_sources
+from stakeline.plans.incremental import fold_deltas, index_orders, update_mart
 from stakeline.plans.ingest import load_items
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import ALL_CHECKS, GateOptions, enforce_gates, write_version
 from stakeline.plans.rebuild import rebuild_mart, relabel, set_thresholds
 from stakeline.plans.run_log import Progress, recorded_run
 from stakeline.plans.summary import SUMMARY, summarise_history
-from stakeline.reports.loads import OPTIONAL_SOURCES, load_summary
+from stakeline.reports.loads import load_summary
 from stakeline.runtime import run_together, scratch
 from stakeline.sources.exports import newest_exports
-from stakeline.sources.layouts import ORDER_SOURCES, SOURCES, Source, names_of
+from stakeline.sources.layouts import CORE_SOURCES, ORDER_SOURCES, SOURCES, Source, names_of
 from stakeline.sources.tables import OVERVIEW, PROFILE
 from stakeline.sources.warehouse import Warehouse
 
@@ -66,21 +66,6 @@ class DailyOptions:
         return {"sources": names_of(self.sources), "thresholds": dict(self.thresholds), **flags}
 
 
-def _delivery_status(items: DataFrame, options: DailyOptions) -> dict:
-    """Which kinds of export came and what they cover, for the run's finish event."""
-    extent = named({"window_start": "min(window_start)", "window_end": "max(window_end)", "files": "count(*)"})
-    kinds = sorted(items.groupBy("source_name", "task_variant").agg(*extent).collect())
-    delivered = sorted({kind.source_name for kind in kinds})
-    return {
-        "source_success": delivered,
-        "source_fail": {name: "no_export" for name in names_of(options.sources) if name not in delivered},
-        "task_variant_success": [kind.asDict() for kind in kinds],
-        "task_variant_fail": [],
-        "window_start": min((kind.window_start for kind in kinds if kind.window_start), default=""),
-        "window_end": max((kind.window_end for kind in kinds if kind.window_end), default=""),
-    }
-
-
 def _take_delivery(
     warehouse: Warehouse, files: DataFrame | None, dt: date, options: DailyOptions, now: datetime, run: Progress
 ) -> DataFrame:
@@ -89,12 +74,10 @@ def _take_delivery(
         delivery = files.where(F.col("dt") == day_literal(dt))
         archive_exports(warehouse, newest_exports(delivery) if options.newest_only else delivery, now, options.sources)
     items = read_manifests(warehouse, [dt]).where(F.col("source_name").isin(names_of(options.sources)))
-    run.details = _delivery_status(items, options)
+    run.details = delivery_status(items, options.sources)
     if not run.details["source_success"]:
         raise NoExportsError(f"the manifest of {dt} lists no export of {names_of(options.sources)}")
-    missing = set(run.details["source_fail"]) - set(names_of(OPTIONAL_SOURCES))
-    if missing and options.require_core_sources:
-        raise NoExportsError(f"no export of {sorted(missing)} for {dt}")
+    require_sources(run.details, CORE_SOURCES if options.require_core_sources else ())
     return items
 
 
@@ -125,6 +108,7 @@ def complete_night(
     # The rebuild commits alone, so that no other step's conflict with a refresh can make it start again.
     rebuild = update_mart if options.incremental and warehouse.has(PROFILE) else rebuild_mart
     run.commit(warehouse, rebuild=partial(rebuild, warehouse))
+    run.commit(warehouse, fold_deltas=partial(fold_deltas, warehouse) if rebuild is update_mart else None)
     prepare = partial(_prepare_refreshes, warehouse, dt + timedelta(days=1), parameters)
     run.commit(
         warehouse,

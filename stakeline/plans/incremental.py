@@ -18,8 +18,11 @@ from stakeline.operators.facts import current_facts, facts_from_raw, identified,
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import Increment, append_increment
+from stakeline.plans.mart import user_table
 from stakeline.plans.rebuild import built_from, is_current, note_current, rebuild_profile, rebuild_source
+from stakeline.plans.summary import SETTLED_SUMMARY, SUMMARY, repairing_summaries, summary_table
 from stakeline.runtime import distinct_days, run_together, scratch
+from stakeline.sources.keyed import KeyedTable
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, ORDER_SOURCES, SOURCES, USER, Source
 from stakeline.sources.tables import LEDGER, PROFILE
 from stakeline.sources.warehouse import Warehouse
@@ -28,10 +31,11 @@ TouchedDays = set[date | None]
 
 
 def _merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Logins touch users of every registration day, so the table is written whole."""
+    """Only the users who have a new version are looked up, and only they are written."""
+    users = user_table(warehouse)
     with scratch(warehouse.spark) as keep:
         incoming = keep(facts_from_raw(raw, USER))
-        warehouse.replace(USER.fact_table, merged_facts(warehouse.read(USER.fact_table), incoming, USER))
+        users.put(current_facts(incoming.unionByName(users.find(incoming)), USER))
 
 
 def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -42,35 +46,42 @@ def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.replace_days(BET.fact_table, merged, "biz_date", days)
 
 
-def index_orders(warehouse: Warehouse, source: Source) -> str:
-    """The name of a narrow table, sorted by id, of every day on which each order has been.
+def _order_index(warehouse: Warehouse, source: Source) -> KeyedTable:
+    return KeyedTable(warehouse, f"day_of_{source.fact_table}", source.record_id)
 
-    Merges add to it; it is made anew if anything else has written the facts.
-    """
-    index, key = f"days_of_{source.fact_table}", source.record_id
-    if warehouse.notes.get(index) != warehouse.mark(source.fact_table):
+
+def index_orders(warehouse: Warehouse, source: Source) -> KeyedTable:
+    """A narrow table of each order's business day. Merges keep it up; it is made anew if anything else wrote facts."""
+    index = _order_index(warehouse, source)
+    if warehouse.notes.get(index.name) != warehouse.mark(source.fact_table):
+        days = warehouse.read(source.fact_table).select(index.key, "biz_date")
         with warehouse.transaction():
-            warehouse.replace(index, warehouse.read(source.fact_table).select(key, "biz_date").orderBy(key))
-            warehouse.notes[index] = warehouse.mark(source.fact_table)
+            index.replace(days, about_as_large_as=days)
+            warehouse.notes[index.name] = warehouse.mark(source.fact_table)
     return index
 
 
 def _merge_orders(warehouse: Warehouse, source: Source, raw: DataFrame) -> None:
-    """A new version may move its order to another day, so the old day is looked up, in the ids' range of the index."""
-    facts, index, key = source.fact_table, index_orders(warehouse, source), source.record_id
+    """A new version may move its order to another day, so the old day is looked up in the ids' buckets of the index."""
+    facts, index = source.fact_table, index_orders(warehouse, source)
     with scratch(warehouse.spark) as keep:
         # Once they are stored, Spark knows the versions' size and broadcasts them if they are few.
         incoming = keep(facts_from_raw(raw, source))
-        in_range = F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first())
-        places = incoming.select(key, "biz_date")
-        days = distinct_days(places.union(warehouse.read(index).where(in_range).join(places, key, "semi")), "biz_date")
-        merged = merged_facts(warehouse.read(facts, days), incoming, source)
-        writes = [
-            partial(warehouse.replace_days, facts, merged, "biz_date", days),
-            partial(warehouse.append, index, places.sortWithinPartitions(key)),
-        ]
-        run_together(warehouse.spark, writes)
-    warehouse.notes[index] = warehouse.mark(facts)
+        days = distinct_days(incoming.select(index.key, "biz_date").union(index.find(incoming)), "biz_date")
+        warehouse.replace_days(facts, merged_facts(warehouse.read(facts, days), incoming, source), "biz_date", days)
+        index.put(warehouse.read(facts, days).join(incoming, index.key, "left_semi").select(index.key, "biz_date"))
+    warehouse.notes[index.name] = warehouse.mark(facts)
+
+
+def fold_deltas(warehouse: Warehouse) -> None:
+    """Fold the deltas that merges have left into the users, the order indexes and the summaries."""
+    tables = [
+        user_table(warehouse),
+        *(_order_index(warehouse, source) for source in ORDER_SOURCES),
+        *(summary_table(warehouse, summary) for summary in (SUMMARY, SETTLED_SUMMARY)),
+    ]
+    with warehouse.transaction():
+        run_together(warehouse.spark, [table.fold for table in tables])
 
 
 def _merge_bonus(warehouse: Warehouse, raw: DataFrame, ledger_entries: DataFrame) -> None:
@@ -116,7 +127,7 @@ def _update_source(warehouse: Warehouse, source: Source) -> TouchedDays:
 
 
 def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays]) -> None:
-    """Rewrite the profile's touched days.
+    """Rewrite the profile's touched days, and put the users whom that changes right in the summaries.
 
     On a day that only other sources touched, a source's totals are carried over from the profile, so that corrections
     to old deposits do not make anyone read those days' bets again.
@@ -127,7 +138,8 @@ def refresh_profile(warehouse: Warehouse, touched: Mapping[Source, TouchedDays])
         totals = [daily_totals(warehouse.read(source.fact_table, days - carried[source]), source) for source in carried]
         if any(carried.values()):
             totals.append(carried_totals(warehouse.read(PROFILE, set().union(*carried.values())), carried))
-        warehouse.replace_days(PROFILE, combine_daily_totals(totals), "biz_date", days)
+        with repairing_summaries(warehouse, days):
+            warehouse.replace_days(PROFILE, combine_daily_totals(totals), "biz_date", days)
 
 
 def update_facts(warehouse: Warehouse, sources: Sequence[Source]) -> None:

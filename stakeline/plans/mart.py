@@ -23,8 +23,15 @@ from stakeline.operators.profile import (
 )
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.parameters import SHIPPED, Parameters
+from stakeline.sources.keyed import KeyedTable
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, RECHARGE, USER, Source
 from stakeline.sources.tables import LEDGER, PROFILE, Tables
+from stakeline.sources.warehouse import Warehouse
+
+
+def user_table(warehouse: Warehouse) -> KeyedTable:
+    """The stored user facts. Logins touch users of every registration day, so they are kept by id and not by day."""
+    return KeyedTable(warehouse, USER.fact_table, USER.record_id)
 
 
 @dataclass(frozen=True)
@@ -110,7 +117,7 @@ class StoredMart(Mart):
         return self.tables.read(name) if self.tables.has(name) else super().staged(source)
 
     def fact(self, source: Source) -> DataFrame:
-        return self.tables.read(source.fact_table)
+        return user_table(self.tables).read() if source == USER else self.tables.read(source.fact_table)
 
     def profile(self) -> DataFrame:
         return self.tables.read(PROFILE)

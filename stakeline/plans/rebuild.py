@@ -15,9 +15,9 @@ from stakeline.operators.overview import STATE_COLUMNS, overview_table, snapshot
 from stakeline.operators.profile import daily_profile
 from stakeline.operators.thresholds import resolve_parameters, threshold_changes
 from stakeline.parameters import SHIPPED, SHIPPED_THRESHOLDS, Parameters
-from stakeline.plans.mart import Mart, StoredMart
+from stakeline.plans.mart import Mart, StoredMart, user_table
 from stakeline.runtime import run_together
-from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, SOURCES, Source
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BONUS, SOURCES, USER, Source
 from stakeline.sources.tables import FEATURES, LEDGER, OVERVIEW, PROFILE, SNAPSHOTS, STATE, THRESHOLDS
 from stakeline.sources.warehouse import Warehouse
 
@@ -52,7 +52,10 @@ def rebuild_source(warehouse: Warehouse, source: Source, store_staged: bool = Tr
             facts = current_facts(staged, source)
         else:
             facts = Mart(warehouse).fact(source)
-        warehouse.replace(source.fact_table, facts, "biz_date" if source in ACTIVITY_SOURCES else None)
+        if source == USER:
+            user_table(warehouse).replace(facts, warehouse.read(USER.raw_table))
+        else:
+            warehouse.replace(source.fact_table, facts, "biz_date")
         note_current(warehouse, source)
 
 
@@ -67,7 +70,7 @@ def rebuild_mart(warehouse: Warehouse) -> None:
     the raw tables, and the next merge finds them there.
     """
     derived = [name for source in SOURCES for name in (source.staged_table, source.fact_table, _inputs_note(source))]
-    with warehouse.transaction(overruling=[*derived, PROFILE]):
+    with warehouse.transaction(overruling=[*derived, user_table(warehouse).deltas, PROFILE]):
         run_together(warehouse.spark, [partial(rebuild_source, warehouse, source) for source in SOURCES])
         rebuild_profile(warehouse)
 

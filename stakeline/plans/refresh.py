@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from stakeline.clock import clock_from
+from stakeline.operators.export_windows import slice_variants
 from stakeline.plans.contacts import sync_missing_phones
+from stakeline.plans.deliveries import MissingSourcesError, delivery_status, require_sources
 from stakeline.plans.incremental import update_mart
 from stakeline.plans.publish import GateOptions, PublicationRefused, enforce_gates, write_version
-from stakeline.plans.rebuild import stored_parameters
+from stakeline.plans.rebuild import set_thresholds, stored_parameters
 from stakeline.plans.run_log import recorded_run
 from stakeline.plans.summary import relabel_from_summary
 from stakeline.sources.layouts import SOURCES, USER, Source, names_of
@@ -23,9 +27,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, kw_only=True)
 class RefreshOptions:
-    """``sources`` limits what is taken in and checked. Labels are as of the clock's day unless ``as_of`` fixes one."""
+    """How a refresh differs from the usual one.
+
+    - ``sources`` limits what is taken in and checked.
+    - ``core_sources`` fail the run if they deliver nothing. What did come is stored, for the next whole run to merge.
+    - ``thresholds`` is asked in every run for label parameters to upsert, so that it can read a file that people edit.
+    - ``as_of`` fixes the day of the labels, which otherwise is the clock's.
+    """
 
     sources: tuple[Source, ...] = SOURCES
+    core_sources: tuple[Source, ...] = ()
+    thresholds: Callable[[], Mapping[str, float]] | None = None
     force_publish: bool = False
     sync_phones: bool = True
     as_of: date | None = None
@@ -34,22 +46,35 @@ class RefreshOptions:
 def run_refresh(
     warehouse: Warehouse,
     target: Warehouse | None,
-    load: Callable[[], object] | None,
+    load: Callable[[], DataFrame] | None,
     now: datetime,
     options: RefreshOptions = RefreshOptions(),
 ) -> None:
-    """One recorded refresh. ``load`` appends what has arrived to the raw tables; without it only time has moved on.
+    """One recorded refresh. Without ``load`` only time has moved on.
 
-    A refusal by the gates fails the run but is not raised: readers keep the previous version, and later slices may well
-    mend what was found.
+    ``load`` appends what has arrived to the raw tables and returns its manifest items or ledger entries, whose window,
+    sources and variants are recorded with the run. A missing core source or a refusal by the gates fails the run but is
+    not raised: readers keep the previous version, and later slices may well mend what was found.
     """
     today = options.as_of or now.date()
     publishing = target is not None and (options.force_publish or now.hour % 2 == 0)
     syncing = options.sync_phones and USER in options.sources and warehouse.has(PHONE_DIRECTORY)
-    config = {"sources": names_of(options.sources), "publish": publishing, "sync_phones": syncing}
+    config = {
+        "sources": names_of(options.sources),
+        "core_sources": names_of(options.core_sources),
+        "publish": publishing,
+        "sync_phones": syncing,
+    }
+
+    def take_delivery() -> None:
+        run.details = delivery_status(load() if load else None, options.sources, slice_variants(options.sources))
+
     try:
         with recorded_run(warehouse, [today], "realtime", config, clock_from(now)) as run:
-            run.commit(warehouse, load=load)
+            tune = (lambda: set_thresholds(warehouse, now, options.thresholds())) if options.thresholds else None
+            run.commit(warehouse, load=take_delivery, thresholds=tune)
+            with run.step("coverage"):
+                require_sources(run.details, options.core_sources)
             run.commit(
                 warehouse,
                 merge=lambda: update_mart(warehouse),
@@ -62,5 +87,5 @@ def run_refresh(
                     enforce_gates(warehouse, today, checks)
                 with run.step("publish"):
                     write_version(warehouse, target, warehouse.read(OVERVIEW))
-    except PublicationRefused as refusal:
+    except (MissingSourcesError, PublicationRefused) as refusal:
         log.error("not published: %s", refusal)

@@ -2,59 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from stakeline.clock import clock_from
 from stakeline.parameters import SHIPPED_THRESHOLDS
 from stakeline.plans.corrections import republish
 from stakeline.plans.daily import DailyOptions, complete_night
-from stakeline.plans.ingest import Increment, adopt_tables, append_increment
+from stakeline.plans.deliveries import delivery_status
+from stakeline.plans.feed import take_arrivals
 from stakeline.plans.rebuild import set_thresholds
 from stakeline.plans.refresh import RefreshOptions, run_refresh
-from stakeline.plans.run_log import recorded_run
+from stakeline.plans.run_log import Progress, recorded_run
 from stakeline.sources.layouts import SOURCES, Source, names_of
-from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.sources.tables import TableFolder
 from stakeline.sources.warehouse import Warehouse
 
 MODES = ("realtime", "daily", "replay")
 
-_FOLLOWED_NOTE = "feed_followed_until"
-
-
-def start_following(
-    warehouse: Warehouse, feed: TableFolder, since: datetime, sources: Sequence[Source] = SOURCES
-) -> None:
-    """Let a warehouse start from the feed's raw rows and ledger entries before a time, without copying them."""
-    with warehouse.transaction():
-        adopt_tables(warehouse, feed, [source.raw_table for source in sources], _timed("ingested_at", None, since))
-        adopt_tables(warehouse, feed, [LEDGER], _timed("inserted_at", None, since))
-        warehouse.notes[_FOLLOWED_NOTE] = dict.fromkeys(names_of(sources), str(since))
-
-
-def _timed(column: str, start: str | None, end: datetime) -> str:
-    return f"{column} < TIMESTAMP_NTZ '{end}'" + (f" AND {column} >= TIMESTAMP_NTZ '{start}'" if start else "")
-
-
-def take_arrivals(warehouse: Warehouse, feed: TableFolder, now: datetime, sources: Sequence[Source]) -> None:
-    """Append the rows and ledger entries that are timed between the last run that took in their source and now."""
-    followed = warehouse.notes.get(_FOLLOWED_NOTE, {})
-
-    def rows(source: Source) -> DataFrame:
-        return feed.read(source.raw_table).where(_timed("ingested_at", followed.get(source.name), now))
-
-    def is_entry_of(name: str) -> str:
-        return f"source_name = '{name}' AND {_timed('inserted_at', followed.get(name), now)}"
-
-    entries = feed.read(LEDGER).where(" OR ".join(map(is_entry_of, names_of(sources))))
-    reached = {name: max(followed.get(name, ""), str(now)) for name in names_of(sources)}
-    with warehouse.transaction():
-        append_increment(warehouse, Increment({source: rows(source) for source in sources}, entries))
-        warehouse.notes[_FOLLOWED_NOTE] = followed | reached
-
 
 def as_of_date(mode: str, now: datetime) -> date:
     return now.date() if mode == "realtime" else now.date() - timedelta(days=1)
@@ -69,29 +35,34 @@ def run_scheduled(
     sources: tuple[Source, ...] = SOURCES,
     force_publish: bool = False,
     thresholds: Mapping[str, float] = SHIPPED_THRESHOLDS,
+    core_sources: tuple[Source, ...] = (),
 ) -> None:
-    """Add what reached the ``feed`` before ``now`` and run one recorded job, even if nothing did.
+    """Add what the ``feed`` holds from before ``now`` and run one recorded job, even if nothing is new.
 
-    ``realtime`` labels as of today and publishes in even hours or when forced. ``daily`` rebuilds and labels as of
-    yesterday, and ``replay`` relabels yesterday without a snapshot or a phone sync; these two always publish, or raise
-    :class:`PublicationRefused`. Runs may overlap or be repeated.
+    ``realtime`` labels as of today and publishes in even hours or when forced, unless one of the ``core_sources``
+    delivered nothing. ``daily`` rebuilds and labels as of yesterday, and ``replay`` relabels yesterday without a
+    snapshot or a phone sync; these two always publish, or raise :class:`PublicationRefused`. Runs may overlap or be
+    repeated.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode}; choose from {MODES}")
-    day, add_rows = as_of_date(mode, now), partial(take_arrivals, warehouse, feed, now, sources)
+    day, arrivals = as_of_date(mode, now), partial(take_arrivals, warehouse, feed, now, sources)
 
-    def load() -> None:
-        add_rows()
-        set_thresholds(warehouse, now, thresholds)
+    def load(run: Progress) -> None:
+        run.details = delivery_status(arrivals(), sources)
 
     if mode == "realtime":
-        run_refresh(warehouse, target, load, now, RefreshOptions(sources=sources, force_publish=force_publish))
+        choices = RefreshOptions(
+            sources=sources, core_sources=core_sources, thresholds=lambda: thresholds, force_publish=force_publish
+        )
+        run_refresh(warehouse, target, arrivals, now, choices)
     elif mode == "daily":
         options = DailyOptions(sources=sources, thresholds=thresholds)
         with recorded_run(warehouse, [day], mode, options.describe(), clock_from(now)) as run:
-            complete_night(warehouse, target, add_rows, day, now, options, run)
+            complete_night(warehouse, target, partial(load, run), day, now, options, run)
     else:
         with recorded_run(warehouse, [day], mode, {"sources": names_of(sources)}, clock_from(now)) as run:
-            run.commit(warehouse, load=load)
+            tune = partial(set_thresholds, warehouse, now, thresholds)
+            run.commit(warehouse, load=partial(load, run), thresholds=tune)
             with run.step("republish"):
                 republish(warehouse, target, day)

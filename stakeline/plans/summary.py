@@ -1,24 +1,34 @@
 """Label users from a per-user summary of the past and the profile's last weeks, however long the history is.
 
 Of the days before their longest window, the labels need only each user's last active days and lifetime deposits. The
-summary holds these, and moves on by one day of the profile at a time. When a correction changes one of its days, it is
-made again from a second summary of the days that have long been settled. Only a change to those reads all history.
+summary holds these, and moves on by one day of the profile at a time.
+
+A merge that corrects one of its days hands over what changed for whom, and only those users are put right. Mostly that
+is an addition to their row. A user who loses their last bet, deposit or withdrawal is summed up again, from a second
+summary of the days that have long been settled; only such a loss on a settled day searches the whole profile for them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stakeline.operators.as_of import Readings, readings_on
+from stakeline.functions.dates import day_literal
+from stakeline.functions.expressions import aliased, named
+from stakeline.operators.as_of import LastDay, Readings, Total, readings_on
 from stakeline.operators.features import LAST_DAYS, RECENCY_READINGS, window_readings
+from stakeline.operators.profile import PROFILE_KEY
 from stakeline.parameters import Parameters
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.rebuild import write_overview, write_snapshots
-from stakeline.runtime import union_all
+from stakeline.runtime import Keep, scratch, union_all
+from stakeline.sources.keyed import KeyedTable
+from stakeline.sources.layouts import USER
 from stakeline.sources.tables import OVERVIEW, PROFILE
 from stakeline.sources.warehouse import Warehouse
 
@@ -27,7 +37,8 @@ SETTLED_SUMMARY = "user_settled_summary"
 # How far the settled summary stays behind the other: well beyond the reach of a replay.
 SETTLING_DAYS = 62
 
-_COVERAGE_NOTES = {SUMMARY: "history_summary_covers", SETTLED_SUMMARY: "settled_summary_covers"}
+_LAST_DAYS = LAST_DAYS | {"last_active_day": LastDay("true")}
+_TOTALS = {name: how for name, how in RECENCY_READINGS.items() if isinstance(how, Total)}
 
 # Four profile rows that give a user the same last days and lifetime deposits as all the rows that were summed up.
 _AS_PROFILE_ROWS = """stack(4,
@@ -38,6 +49,10 @@ _AS_PROFILE_ROWS = """stack(4,
 ) AS (biz_date, bet_cnt, recharge_cnt_success, recharge_amt_success, recharge_cnt_total, withdraw_cnt_success)"""
 
 
+def summary_table(warehouse: Warehouse, summary: str) -> KeyedTable:
+    return KeyedTable(warehouse, summary, "user_id")
+
+
 def _coverage(warehouse: Warehouse, before: date) -> dict[str, str]:
     """Names the profile's content before a day."""
     folders = sorted((day, paths) for day, paths in warehouse.day_folders(PROFILE).items() if day and day < before)
@@ -46,7 +61,7 @@ def _coverage(warehouse: Warehouse, before: date) -> dict[str, str]:
 
 def _summarised_before(warehouse: Warehouse, summary: str) -> date | None:
     """The first day that a stored summary does not cover; ``None`` if there is none or it is out of date."""
-    if not (note := warehouse.notes.get(_COVERAGE_NOTES[summary])):
+    if not (note := warehouse.notes.get(summary)):
         return None
     before = date.fromisoformat(note["before"])
     return before if note == _coverage(warehouse, before) else None
@@ -61,17 +76,24 @@ def _condensed(warehouse: Warehouse, summary: str, days: Collection[date | None]
     """The profile on ``days``, with an up-to-date summary in place of those that it covers."""
     reached = _summarised_before(warehouse, summary)
     recent = warehouse.read(PROFILE, [day for day in days if day is None or day >= reached])
-    return union_all([recent, warehouse.read(summary).selectExpr("user_id", _AS_PROFILE_ROWS)])
+    # A user whose only facts were corrected away keeps a row, but without an active day.
+    active = summary_table(warehouse, summary).read().where("last_active_day IS NOT NULL")
+    return union_all([recent, active.selectExpr("user_id", _AS_PROFILE_ROWS)])
+
+
+def _past(warehouse: Warehouse, before: date, start: str) -> DataFrame:
+    """The profile before a day, condensed by the summary ``start`` if that is of use."""
+    days = [day for day in warehouse.day_folders(PROFILE) if day and day < before]
+    if _can_extend(warehouse, start, before):
+        return _condensed(warehouse, start, days)
+    return warehouse.read(PROFILE, days)
 
 
 def _summarise(warehouse: Warehouse, summary: str, before: date, start: str) -> None:
-    """Make ``summary`` cover the days before one, going on from the summary ``start`` if that is of use."""
     if _summarised_before(warehouse, summary) != before:
-        past = [day for day in warehouse.day_folders(PROFILE) if day and day < before]
-        goes_on = _can_extend(warehouse, start, before)
-        rows = _condensed(warehouse, start, past) if goes_on else warehouse.read(PROFILE, past)
-        warehouse.replace(summary, readings_on(rows, before, LAST_DAYS | RECENCY_READINGS))
-        warehouse.notes[_COVERAGE_NOTES[summary]] = _coverage(warehouse, before)
+        rows = readings_on(_past(warehouse, before, start), before, _LAST_DAYS | _TOTALS)
+        summary_table(warehouse, summary).replace(rows, warehouse.read(USER.fact_table))
+        warehouse.notes[summary] = _coverage(warehouse, before)
 
 
 def _days_earlier(day: date, days: int) -> date:
@@ -83,11 +105,64 @@ def summarise_history(warehouse: Warehouse, as_of: date, parameters: Parameters)
     window_start = min(0, *(total.first for total in window_readings(parameters).values()))
     before = _days_earlier(as_of, -window_start)
     with warehouse.transaction():
-        if _can_extend(warehouse, SUMMARY, before):
-            _summarise(warehouse, SUMMARY, before, start=SUMMARY)
-        else:
+        settled = _summarised_before(warehouse, SETTLED_SUMMARY)
+        if settled is None or not _days_earlier(before, 2 * SETTLING_DAYS) <= settled <= before:
             _summarise(warehouse, SETTLED_SUMMARY, _days_earlier(before, SETTLING_DAYS), start=SETTLED_SUMMARY)
-            _summarise(warehouse, SUMMARY, before, start=SETTLED_SUMMARY)
+        _summarise(warehouse, SUMMARY, before, SUMMARY if _can_extend(warehouse, SUMMARY, before) else SETTLED_SUMMARY)
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The users and days on which two states of the profile would be summarised differently.
+
+    Under each reading's name is what its total gains, or for a last day 1 if the day now counts and -1 if no longer.
+    """
+    terms = {name: f"int({how.condition})" for name, how in _LAST_DAYS.items()}
+    terms |= {name: how.measure for name, how in _TOTALS.items()}
+    signed = union_all(
+        rows.selectExpr(*PROFILE_KEY, *(f"{sign}{term} AS {name}" for name, term in terms.items()))
+        for sign, rows in (("-", old), ("+", new))
+    )
+    net = signed.groupBy(*PROFILE_KEY).agg(*named({name: f"sum({name})" for name in terms}))
+    return net.where(" OR ".join(f"{name} != 0" for name in terms))
+
+
+def _repair(warehouse: Warehouse, summary: str, before: date, changes: DataFrame, keep: Keep) -> None:
+    table = summary_table(warehouse, summary)
+    by_user = changes.groupBy("user_id").agg(
+        *named({f"gained_{name}": f"max(biz_date) FILTER (WHERE {name} > 0)" for name in _LAST_DAYS}),
+        *named({f"lost_{name}": f"max(biz_date) FILTER (WHERE {name} < 0)" for name in _LAST_DAYS}),
+        *named({f"gained_{name}": f"sum({name})" for name in _TOTALS}),
+    )
+    readings = {name: f"greatest({name}, gained_{name})" for name in _LAST_DAYS}
+    lost_last = " OR ".join(f"lost_{name} = {last}" for name, last in readings.items())
+    readings |= {name: f"coalesce({name}, 0) + gained_{name}" for name in _TOTALS}
+    with_stored = by_user.join(table.find(changes), "user_id", "left")
+    adjusted = keep(with_stored.selectExpr("user_id", *aliased(readings), f"({lost_last}) <=> true AS lost_last"))
+
+    rows, unsure = [adjusted.where("NOT lost_last").drop("lost_last")], adjusted.where("lost_last").select("user_id")
+    if not unsure.isEmpty():
+        own_past = _past(warehouse, before, SETTLED_SUMMARY).join(unsure, "user_id", "left_semi")
+        rows.append(unsure.join(readings_on(own_past, before, _LAST_DAYS | _TOTALS), "user_id", "left"))
+    table.put(union_all(rows))
+
+
+@contextmanager
+def repairing_summaries(warehouse: Warehouse, days: Collection[date | None]) -> Iterator[None]:
+    """Keep the summaries right while the block rewrites ``days`` of the profile, by changing only the users it does."""
+    reach = {summary: _summarised_before(warehouse, summary) or date.min for summary in (SETTLED_SUMMARY, SUMMARY)}
+    if not (covered := [day for day in days if day and day < max(reach.values())]):
+        yield
+        return
+    with warehouse.transaction(), scratch(warehouse.spark) as keep:
+        old = warehouse.read(PROFILE, covered)
+        yield
+        changes = keep(_changes(old, warehouse.read(PROFILE, covered)))
+        earliest = changes.agg(F.min("biz_date")).first()[0] or date.max
+        for summary, before in reach.items():
+            if earliest < before:
+                _repair(warehouse, summary, before, changes.where(F.col("biz_date") < day_literal(before)), keep)
+            if min(covered) < before:
+                warehouse.notes[summary] = _coverage(warehouse, before)
 
 
 class _SummarisedMart(StoredMart):

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.functions.money import money_as_double
 from stakeline.operators import codes, profile, staging
 from stakeline.operators.facts import latest_logins
+from stakeline.plans.feed import take_arrivals
 from stakeline.plans.incremental import update_mart
-from stakeline.plans.schedule import start_following, take_arrivals
 from stakeline.queries.common import AS_OF, TODAY, new_warehouse, open_mart
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, RECHARGE, USER, WITHDRAW, Source
 from stakeline.sources.tables import PROFILE, TableFolder
@@ -84,7 +84,7 @@ def activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_totals(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    return money_as_double(profile.daily_totals(open_mart(spark, data_dir).fact(source), source))
+    return profile.shown_daily_totals(open_mart(spark, data_dir).fact(source), source)
 
 
 def recharge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def bonus_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fifteen measures per user and business day."""
-    return money_as_double(open_mart(spark, data_dir).profile())
+    return profile.shown_daily_profile(open_mart(spark, data_dir).facts(ACTIVITY_SOURCES))
 
 
 def incremental_profile_refresh(
@@ -117,10 +117,7 @@ def incremental_profile_refresh(
 ) -> DataFrame:
     """The stored profile after merging the backlog and then, one by one, what arrived from each of some days on."""
     feed, warehouse = TableFolder(spark, data_dir), new_warehouse(spark, data_dir)
-    backlog_end, *increment_ends = [*(datetime.combine(day, time.min) for day in increments_from), datetime.max]
-    start_following(warehouse, feed, backlog_end, ACTIVITY_SOURCES)
-    update_mart(warehouse)
-    for end in increment_ends:
+    for end in [*(datetime.combine(day, time.min) for day in increments_from), datetime.max]:
         take_arrivals(warehouse, feed, end, ACTIVITY_SOURCES)
         update_mart(warehouse)
     return money_as_double(warehouse.read(PROFILE))

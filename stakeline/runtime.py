@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 from functools import cache, reduce
 from tempfile import TemporaryDirectory
@@ -27,6 +28,8 @@ Keep = Callable[[DataFrame], DataFrame]
 
 MAX_CONCURRENT_JOBS = 8
 
+_DIVERSION: ContextVar[Keep | None] = ContextVar("diversion", default=None)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh generates several hundred classes; the default cache of 100 would compile them anew for every batch.
@@ -62,8 +65,8 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return _shared_storage(spark).locate(f"{purpose}-{uuid4().hex}")
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -72,25 +75,46 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives lost executors, and Spark knows its true size when it chooses between broadcast and shuffle.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, shared_folder(spark, "step"), spark)
+    spark, keep = rows.sparkSession, _DIVERSION.get()
+    return keep(rows) if keep else _write_and_read(rows, shared_folder(spark, "step"), spark)
+
+
+@contextmanager
+def materializing_with(keep: Keep) -> Iterator[None]:
+    """Let this thread's calls of :func:`materialize` use scratch space, for a job that stores its own result."""
+    token = _DIVERSION.set(keep)
+    try:
+        yield
+    finally:
+        _DIVERSION.reset(token)
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
-    """Yield a function like :func:`materialize` whose files are removed when the block ends."""
+    """Yield a function like :func:`materialize` whose files are removed when the block ends.
+
+    It also takes a column to ``partition_by``.
+    """
     storage = _shared_storage(spark)
     folder = storage.new_folder("scratch-")
+
+    def keep(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return _write_and_read(rows, storage.locate(f"{folder}/{uuid4().hex}"), spark, partition_by)
+
     try:
-        yield lambda rows: _write_and_read(rows, storage.locate(f"{folder}/{uuid4().hex}"), spark)
+        yield keep
     finally:
         storage.discard(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for stored rows comes from their files. It takes no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which for stored rows comes from their files, is within the broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the :func:`estimated_bytes` are within the broadcast limit."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

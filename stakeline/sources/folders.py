@@ -14,11 +14,10 @@ from stakeline.functions.delimited import file_name
 from stakeline.runtime import literal_table
 from stakeline.sources.layouts import SOURCES, names_of
 from stakeline.sources.storage import Storage
+from stakeline.sources.tables import ANY_FILE_AGE
 
 log = logging.getLogger(__name__)
 
-# By default Spark ignores a file that is a week older than the newest, even if it has only just been moved in.
-_ANY_AGE = "36500d"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _VARIANT = (
     rf"^(?:user_reg|user_login|{'|'.join(names_of(SOURCES))})_(?:daily|realtime|backfill|window_\d+d|full_weekly)"
@@ -68,7 +67,7 @@ def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """
     storage = Storage(spark, folder)
     _refuse_hidden_files(storage)
-    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE, **options}
+    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, **options}
     return _as_file_rows(spark.readStream.load(storage.root, "binaryFile", _BINARY_FILE, **options), storage.root)
 
 

@@ -6,15 +6,17 @@ before a column existed show that column as null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.runtime import literal_table
 from stakeline.sources.layouts import SOURCES, Source
-from stakeline.sources.storage import Storage
+from stakeline.sources.storage import Storage, literal_path
 
 LEDGER = "manifest_files"
 EXPORT_FILES = "export_files"
@@ -32,6 +34,9 @@ STATE = "user_state"
 OVERVIEW = "user_overview"
 SNAPSHOTS = "user_overview_daily"
 
+# By default a stream ignores a file that is a week older than the newest, even if it has only just been moved in.
+ANY_FILE_AGE = "36500d"
+
 LINEAGE_COLUMNS = ("dt", "source_file", "file_hash", "ingested_at")
 
 
@@ -91,9 +96,30 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files. Spark streams a lone file only if a pattern names it."""
+        path = self.path(name if self._is_folder(name) else f"{{{name}}}")
+        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE).parquet(path)
+
+    def files(self, name: str) -> DataFrame:
+        """``file_uri, file_size, modified_micros`` of a table's files as they are now. None is opened."""
+        return self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_uri", "length AS file_size", "unix_micros(modificationTime) AS modified_micros"
+        )
+
+    def read_files(self, name: str, uris: Iterable[str]) -> DataFrame:
+        """The rows of some of a table's :meth:`files`, each with its ``file_uri``."""
+        partitioned_below = {"basePath": self.path(name)} if self._is_folder(name) else {}
+        reader = self.spark.read.schema(SCHEMAS[name]).options(**partitioned_below)
+        rows = reader.parquet(*(literal_path(unquote(uri)) for uri in uris))
+        return rows.selectExpr("*", "_metadata.file_path AS file_uri")
+
     def has(self, name: str) -> bool:
         return self._storage.exists(f"{name}.parquet")
 
+    def _is_folder(self, name: str) -> bool:
+        return self._storage.is_folder(f"{name}.parquet")
+
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark, self.folder)

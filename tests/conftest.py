@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stakeline.runtime import build_session, shared_folder
 from stakeline.sources.storage import Storage
 from stakeline.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import Landing
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +73,35 @@ def like_a_cluster(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def eight_buckets(monkeypatch):
+    """Spread small keyed tables over buckets, as large ones would be."""
+    monkeypatch.setattr("stakeline.sources.keyed.BUCKET_BYTES", 1)
+    monkeypatch.setattr("stakeline.sources.keyed.MAX_BUCKETS", 8)
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    return Landing(spark, tmp_path / "landing")
+
+
+@pytest.fixture
+def stop_and_restart(warehouse, monkeypatch):
+    """Run a stream that is stopped between storing a table and acknowledging the batch, and then run it again."""
+
+    def run_twice(run, table_name):
+        def commit_and_crash():
+            Warehouse._commit(warehouse)
+            if warehouse.has(table_name):
+                patch.undo()
+                raise ZeroDivisionError
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(warehouse, "_commit", commit_and_crash)
+            run()
+        assert warehouse.has(table_name)
+        return run()
+
+    return run_twice

@@ -110,12 +110,30 @@ def mart_of(spark, **rows):
     return Mart(GivenTables(spark, **rows))
 
 
+def arrow_table(name, rows):
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(","))})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+class Landing:
+    """A folder per table in which rows arrive."""
+
+    def __init__(self, spark, root):
+        self.spark, self.root = spark, Path(root)
+
+    def add(self, name, *rows):
+        table(self.spark, name, rows).coalesce(1).write.mode("append").parquet(str(self.root / name))
+
+    def stream(self, name):
+        (self.root / name).mkdir(parents=True, exist_ok=True)
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(str(self.root / name))
+
+
 def write_tables(folder, **rows):
     """Write a data folder in which the tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
-    for name, columns in SCHEMAS.items():
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, columns.split(","))})
-        pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), Path(folder) / f"{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, rows.get(name, [])), Path(folder) / f"{name}.parquet")
     return str(folder)
 
 

@@ -9,13 +9,14 @@ import pytest
 from stakeline.parameters import SHIPPED
 from stakeline.plans import corrections, incremental
 from stakeline.plans.archiving import archive_files
-from stakeline.plans.incremental import apply_increment, update_mart
+from stakeline.plans.cold_storage import archive_raw_history
+from stakeline.plans.incremental import apply_increment, fold_deltas, index_orders, update_mart
 from stakeline.plans.ingest import Increment, load_items
-from stakeline.plans.mart import Mart
+from stakeline.plans.mart import Mart, user_table
 from stakeline.plans.rebuild import rebuild_mart
-from stakeline.plans.summary import relabel_from_summary
+from stakeline.plans.summary import SETTLED_SUMMARY, SUMMARY, relabel_from_summary, summary_table
 from stakeline.runtime import materialize
-from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, RECHARGE, SOURCES
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, RECHARGE, SOURCES, USER
 from stakeline.sources.tables import LEDGER, OVERVIEW, PROFILE
 from stakeline.sources.warehouse import Warehouse
 from tests.support import (
@@ -120,15 +121,16 @@ def test_a_rebuild_keeps_merged_rows_even_if_they_are_merged_while_it_runs(spark
 
 
 class WatchedWarehouse(Warehouse):
-    """Notes the table and day of every file that a read lists."""
+    """Notes the table and day, or bucket, of every file that a read lists."""
 
     def __init__(self, warehouse):
-        self.opened = set()
+        self.opened, self.buckets = set(), defaultdict(set)
         super().__init__(warehouse.spark, warehouse.root)
 
     def _scan(self, name, *selection):
         rows = super()._scan(name, *selection)
         self.opened |= {(name, *re.findall(r"=(\d{4}-\d\d-\d\d)/", file)) for file in rows.inputFiles()}
+        self.buckets[name].update(re.findall(r"bucket_of_\d+=(\d+)/", " ".join(rows.inputFiles())))
         return rows
 
 
@@ -177,3 +179,73 @@ def test_a_correction_before_the_longest_window_opens_no_settled_day(spark, ware
     assert {day for _, *days in watched.opened for day in days} == {str(D), str(ago(34))}
     assert by("user_id", watched.read(OVERVIEW), "r_gap") == {"payer": 200, "player": None}
     assert_same_rows(watched.read(OVERVIEW), Mart(watched).overview([D]))
+
+
+def test_a_slice_of_ten_users_writes_ten_rows_and_equals_a_rebuild(spark, warehouse, eight_buckets):
+    everyone = [user(str(number), last_login_time=noon(9)) for number in range(300)]
+    apply_increment(warehouse, increment(spark, {"raw_user": everyone}))
+    users, stored = user_table(warehouse), warehouse.mark(USER.fact_table)
+
+    logins = [user(str(number), last_login_time=noon(0)) for number in range(7)]
+    stale, without_login = user("7", last_login_time=noon(20), phone="stale"), user("8", 1, phone="newer")
+    apply_increment(warehouse, increment(spark, {"raw_user": [*logins, stale, without_login, user("new")]}))
+    assert (warehouse.mark(USER.fact_table), warehouse.read(users.deltas).count()) == (stored, 10)
+    apply_increment(warehouse, increment(spark, {"raw_user": [user("0", last_login_time=noon(5)), user("new", 0)]}))
+    assert_same_rows(users.read(), Mart(warehouse).users())
+
+    fold_deltas(warehouse)
+    assert not warehouse.has(users.deltas)
+    assert_same_rows(users.read(), Mart(warehouse).users())
+
+
+def test_the_least_and_greatest_order_open_two_buckets_of_the_index(spark, warehouse, eight_buckets):
+    orders = [deposit("1", 5 + number % 3, order_id=f"{number:03}") for number in range(300)]
+    apply_increment(warehouse, increment(spark, {"raw_recharge": orders}))
+    for day, touched in [(3, {ago(3), ago(5), ago(7)}), (2, {ago(2), ago(3)})]:
+        watched = WatchedWarehouse(warehouse)
+        before, moved = watched.day_marks(RECHARGE.fact_table), [deposit("1", day, order_id=n) for n in ("000", "299")]
+        apply_increment(watched, increment(spark, {"raw_recharge": moved}))
+        assert 1 <= len(watched.buckets[index_orders(watched, RECHARGE).name]) <= 2
+        assert watched.days_changed_since(RECHARGE.fact_table, before) == touched
+    assert_same_rows(watched.read(RECHARGE.fact_table), Mart(watched).fact(RECHARGE))
+
+
+def test_old_corrections_put_only_their_users_right(spark, warehouse):
+    names = ["pays late", "takes back", "loses all", "gains first", "bystander"]
+    history = {
+        "raw_user": [user(name, 400, dt=ago(400)) for name in names],
+        "raw_bet": [bet("bystander", 100, dt=ago(100))],
+        "raw_recharge": [
+            deposit("pays late", 100, status="unpaid", order_id="late", dt=ago(100)),
+            deposit("loses all", 100, order_id="moves", dt=ago(100)),
+            *(deposit(name, n, order_id=f"{name} {n}", dt=ago(n)) for name in names[:2] for n in (300, 150)),
+        ],
+    }
+    apply_increment(warehouse, increment(spark, history))
+    relabel_from_summary(warehouse, D, SHIPPED)
+
+    def correct(*orders):
+        watched = WatchedWarehouse(warehouse)
+        apply_increment(watched, increment(spark, {"raw_recharge": orders}))
+        relabel_from_summary(watched, D, SHIPPED)
+        days = {day for _, *days in watched.opened for day in days}
+        assert all(watched.mark(summary) == warehouse.mark(summary) for summary in (SUMMARY, SETTLED_SUMMARY))
+        assert_same_rows(watched.read(OVERVIEW), Mart(watched).overview([D]))
+        return days, {row.user_id for row in watched.read(summary_table(watched, SUMMARY).deltas).collect()}
+
+    assert correct(deposit("pays late", 100, order_id="late")) == ({str(D), str(ago(100))}, {"pays late"})
+    failed = deposit("takes back", 150, status="failed", order_id="takes back 150")
+    assert correct(failed, deposit("gains first", 100, order_id="moves"))[1] == set(names) - {"bystander"}
+
+
+def test_a_merge_after_archiving_opens_no_old_bet(spark, warehouse):
+    versions = [bet("1", 50, amount, bet_id="7", dt=ago(50)) for amount in "12"]
+    apply_increment(warehouse, increment(spark, {"raw_bet": versions}))
+    rebuild_mart(warehouse)
+    archive_raw_history(warehouse, D, [BET])
+    assert_same_rows(warehouse.read(BET.staged_table), Mart(warehouse).staged(BET))
+
+    watched = WatchedWarehouse(warehouse)
+    apply_increment(watched, increment(spark, {"raw_bet": [bet("1", 0)]}))
+    assert {day for _, *days in watched.opened for day in days} == {str(D)}
+    assert by("biz_date", watched.read(PROFILE), "bet_amt") == {ago(50): 2, D: 10}

@@ -2,10 +2,8 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from stakeline import vocabulary as words
 from stakeline.plans.contacts import fold_contact_updates, stored_contacts
@@ -15,7 +13,7 @@ from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries import streams
 from stakeline.sources import tables as names
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, SOURCES, USER
-from stakeline.sources.tables import EXPORT_FILES, LEDGER, OVERVIEW, SCHEMAS, SNAPSHOTS, STATE, TableFolder
+from stakeline.sources.tables import EXPORT_FILES, LEDGER, OVERVIEW, SNAPSHOTS, STATE, TableFolder
 from stakeline.sources.warehouse import Warehouse
 from stakeline.streaming import exports, facts, phones, realtime
 from stakeline.streaming.batches import REPLAY_BATCHES, replay_table, start_stream
@@ -40,45 +38,6 @@ from tests.support import (
 )
 
 
-class Landing:
-    """A folder per table in which rows arrive."""
-
-    def __init__(self, spark, root):
-        self.spark, self.root = spark, Path(root)
-
-    def add(self, name, *rows):
-        table(self.spark, name, rows).coalesce(1).write.mode("append").parquet(str(self.root / name))
-
-    def stream(self, name):
-        (self.root / name).mkdir(parents=True, exist_ok=True)
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(str(self.root / name))
-
-
-@pytest.fixture
-def landing(spark, tmp_path):
-    return Landing(spark, tmp_path / "landing")
-
-
-@pytest.fixture
-def stop_and_restart(warehouse, monkeypatch):
-    """Run a stream that is stopped between storing a table and acknowledging the batch, and then run it again."""
-
-    def run_twice(run, table_name):
-        def commit_and_crash():
-            Warehouse._commit(warehouse)
-            if warehouse.has(table_name):
-                patch.undo()
-                raise ZeroDivisionError
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(warehouse, "_commit", commit_and_crash)
-            run()
-        assert warehouse.has(table_name)
-        return run()
-
-    return run_twice
-
-
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, warehouse, tiny_data):
     stream, batches = replay_table(TableFolder(spark, tiny_data), BET.raw_table), []
     start_stream(stream, warehouse, "any", lambda batch, _: batches.append(records(batch)), None).awaitTermination()

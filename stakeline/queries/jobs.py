@@ -16,9 +16,10 @@ from stakeline.operators.contacts import LIVE_STORE
 from stakeline.operators.joins import lookup
 from stakeline.operators.labels import LABELS
 from stakeline.operators.overview import RECHARGE_TOTALS, with_plain_headers
-from stakeline.plans import cold_storage, corrections, history, schedule
+from stakeline.plans import cold_storage, corrections, history, repair, schedule
 from stakeline.plans.contacts import stored_contacts
 from stakeline.plans.daily import DailyOptions, run_daily
+from stakeline.plans.feed import take_arrivals
 from stakeline.plans.ingest import adopt_tables
 from stakeline.plans.mart import Mart, StoredMart
 from stakeline.plans.publish import DisplayTarget, PublicationRefused, check_day, publish
@@ -38,7 +39,7 @@ from stakeline.reports.hindsight import replay_effects
 from stakeline.reports.users import TRACKED_ATTRIBUTES
 from stakeline.runtime import literal_table, materialize, run_together, shared_folder, union_all
 from stakeline.sources import tables
-from stakeline.sources.layouts import SOURCES, USER, Source
+from stakeline.sources.layouts import BONUS, SOURCES, USER, Source
 from stakeline.sources.tables import OVERVIEW, RUN_EVENTS, RUN_LEDGER, SNAPSHOTS, TableFolder, empty_table
 from stakeline.sources.warehouse import Warehouse
 from stakeline.vocabulary import HEALTHY
@@ -199,7 +200,7 @@ def scheduled_night(
     """Run the jobs of a night, each going on from the last, and show what is stored and published after each."""
     feed, warehouse = TableFolder(spark, data_dir), new_warehouse(spark, data_dir, [tables.PHONE_DIRECTORY])
     adopt_tables(warehouse, feed, [tables.CONTACTS], f"store_name = '{LIVE_STORE}'")
-    schedule.start_following(warehouse, feed, datetime.combine(day, time.min))
+    take_arrivals(warehouse, feed, datetime.combine(day, time.min), SOURCES)
     target, seen = DisplayTarget(spark, shared_folder(spark, "published")), []
     for run_no, (start, mode) in enumerate(night, start=1):
         now = datetime.combine(day, start)
@@ -222,6 +223,13 @@ def archive_raw_history(
     return cold_storage.row_tiers(warehouse)
 
 
+def repair_raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine doubled loads, correct the ledger and rebuild; per file, what was wrong and what is stored now."""
+    warehouse = new_warehouse(spark, data_dir, LOADED_TABLES)
+    claims_before = Mart(warehouse).fact(BONUS)
+    return repair.repair_report(warehouse, repair.repair_loads(warehouse, NOW), claims_before)
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run ledger: one row per started run, with its outcome and details."""
     return refresh_run_ledger(new_warehouse(spark, data_dir, [RUN_EVENTS]))

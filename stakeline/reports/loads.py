@@ -17,9 +17,18 @@ from stakeline.operators.gates import AMOUNT_TOLERANCE, ERROR, NOTICE
 from stakeline.operators.profile import MEASURES, amount_measure, count_measure
 from stakeline.operators.staging import typed_rows
 from stakeline.runtime import union_all
-from stakeline.sources.layouts import BONUS, ORDER_SOURCES, RECHARGE, SOURCES, USER, WITHDRAW, Source, names_of
-
-OPTIONAL_SOURCES = (BONUS,)
+from stakeline.sources.layouts import (
+    BONUS,
+    CORE_SOURCES,
+    ORDER_SOURCES,
+    RECHARGE,
+    SOURCES,
+    USER,
+    WITHDRAW,
+    Source,
+    names_of,
+)
+from stakeline.sources.tables import LINEAGE_COLUMNS
 
 # When an order was placed, which is what its export window goes by.
 _ORDER_START = {RECHARGE: "created_time", WITHDRAW: "apply_time"}
@@ -42,7 +51,7 @@ def source_coverage(ledger: DataFrame) -> DataFrame:
             F.max("window_end").alias("window_end"),
         )
     )
-    optional = F.col("source_name").isin(names_of(OPTIONAL_SOURCES))
+    optional = ~F.col("source_name").isin(names_of(CORE_SOURCES))
     return delivered.withColumns(
         {
             "day_window_start": F.expr("min(window_start) OVER (PARTITION BY dt)"),
@@ -52,14 +61,26 @@ def source_coverage(ledger: DataFrame) -> DataFrame:
     )
 
 
-def lineage_audit(raw: BySource, ledger: DataFrame) -> DataFrame:
-    """Each file's raw rows and loads next to its ledger entry, with the first thing that is wrong as ``finding``."""
+def audit_files(raw: BySource, ledger: DataFrame) -> DataFrame:
+    """Each file's raw rows and loads next to its ledger entry, with the first thing that is wrong as ``finding``.
+
+    ``main_load``, ``main_rows`` and ``source_file`` describe its longest load, or the latest of equally long ones.
+    """
     key = ["source_name", "dt", "file_hash"]
-    rows = union_all(
-        raw(source).select("dt", "file_hash", "ingested_at").withColumn("source_name", F.lit(source.name))
-        for source in SOURCES
+    counts = union_all(
+        raw(source).groupBy(F.lit(source.name).alias("source_name"), *LINEAGE_COLUMNS).count() for source in SOURCES
+    )
+    loads = (
+        counts.groupBy(*key, F.col("ingested_at").alias("main_load"))
+        .agg(F.sum("count").alias("main_rows"), F.max("source_file").alias("source_file"))
+        .groupBy(*key)
+        .agg(
+            F.sum("main_rows").alias("raw_rows"),
+            F.count("main_load").alias("load_count"),
+            F.max(F.struct("main_rows", "main_load", "source_file")).alias("main"),
+        )
+        .select(*key, "raw_rows", "load_count", "main.*")
     )
-    loads = rows.groupBy(*key).agg(F.count("*").alias("raw_rows"), F.count_distinct("ingested_at").alias("load_count"))
     entries = ledger.where(F.col("source_name").isin(names_of(SOURCES)))
     finding = """CASE WHEN recorded IS NULL THEN 'no_ledger_entry'
                       WHEN load_count > 1 THEN 'loaded_twice'
@@ -68,11 +89,16 @@ def lineage_audit(raw: BySource, ledger: DataFrame) -> DataFrame:
                       ELSE 'ok' END AS finding"""
     return (
         loads.join(entries.selectExpr(*key, "row_count AS ledger_rows", "true AS recorded"), key, "full")
-        .fillna(0, ["raw_rows", "load_count"])
-        .selectExpr(*key, "raw_rows", "load_count", "ledger_rows", finding)
+        .fillna(0, ["raw_rows", "load_count", "main_rows"])
+        .selectExpr(*key, "raw_rows", "load_count", "ledger_rows", finding, "main_load", "main_rows", "source_file")
     )
 
 
+def lineage_audit(raw: BySource, ledger: DataFrame) -> DataFrame:
+    """:func:`audit_files` without the main load."""
+    return audit_files(raw, ledger).drop("main_load", "main_rows", "source_file")
+
+
 def staging_losses(raw: BySource, fact: BySource) -> DataFrame:
     """Per source and load date: how many raw rows were dropped and why, were superseded, or became facts."""
 

@@ -9,14 +9,14 @@ from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now
 from stakeline.operators.merge import upsert
 from stakeline.operators.runs import FAILED, SUCCESS, run_changes
-from stakeline.runtime import literal_table, run_together
-from stakeline.sources.tables import RUN_EVENTS, RUN_LEDGER, SCHEMAS
+from stakeline.runtime import literal_table, run_together, union_all
+from stakeline.sources.tables import RUN_EVENTS, RUN_LEDGER, SCHEMAS, empty_table
 from stakeline.sources.warehouse import Warehouse
 
 _FOLDED_NOTE = "folded_events"
@@ -60,6 +60,13 @@ def _record(warehouse: Warehouse, events: Sequence[dict]) -> None:
     warehouse.commit(append)
 
 
+def append_events(warehouse: Warehouse, events: DataFrame, order: Sequence[Column]) -> None:
+    """Log a few computed events, numbered in the given order. The columns that they lack are null."""
+    event_id = F.row_number().over(Window.orderBy(*order)).cast("bigint") + (_last_event_id(warehouse) or 0)
+    shape = empty_table(warehouse.spark, RUN_EVENTS)
+    warehouse.append(RUN_EVENTS, union_all([shape, events.withColumn("event_id", event_id)]).select(*shape.columns))
+
+
 @contextmanager
 def recorded_run(
     warehouse: Warehouse, days: Sequence[date], mode: str, config: dict, clock: Clock = business_now

@@ -6,17 +6,24 @@ from datetime import date, datetime, time, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stakeline.functions.dates import time_literal
 from stakeline.functions.money import money_as_double
 from stakeline.operators.export_windows import SLICE_MINUTES
+from stakeline.operators.slices import run_report
+from stakeline.plans.admission import RUNS, Admission
 from stakeline.plans.contacts import phone_book_after
 from stakeline.queries.common import LOADED_TABLES, NOW, TODAY, new_target, new_warehouse
 from stakeline.sources.layouts import BET, BONUS, RECHARGE, USER
 from stakeline.sources.tables import CONTACTS, EXPORT_FILES, LEDGER, PHONE_DIRECTORY, STATE, TableFolder
-from stakeline.streaming import exports, facts, phones
+from stakeline.streaming import exports, facts, phones, slices
 from stakeline.streaming.batches import REPLAY_BATCHES, replay_table, replay_tables
 from stakeline.streaming.realtime import Schedule, refresh_from_tables
 
+FIRST_SLICE_RUN = datetime(2026, 3, 24, 0, 30)
+LAST_SLICE_RUN = datetime(2026, 3, 29, 3)
+
 
 def realtime_refresh(
     spark: SparkSession, data_dir: str, today: date = TODAY, batches: int = REPLAY_BATCHES
@@ -30,6 +37,20 @@ def realtime_refresh(
     return warehouse.read(STATE)
 
 
+def stream_slice_runs(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime = FIRST_SLICE_RUN,
+    last: datetime = LAST_SLICE_RUN,
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
+    """Admit slices run by run; per half hour, whether all core exports came, what they covered and the rows stored."""
+    warehouse = new_warehouse(spark, data_dir)
+    streams = replay_tables(TableFolder(spark, data_dir), LOADED_TABLES, batches)
+    slices.admit_arrivals(warehouse, streams, Admission(since=first), clock=lambda: last)
+    return run_report(warehouse.read(RUNS).where(F.col("run_time").between(time_literal(first), time_literal(last))))
+
+
 def stream_export_load(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Load exports as they arrive, and count the files, rows and users per load date and source."""
     warehouse = new_warehouse(spark, data_dir, [LEDGER])

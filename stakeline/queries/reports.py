@@ -157,6 +157,11 @@ def payment_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_channel_health(open_mart(spark, data_dir).fact(RECHARGE))
 
 
+def withdrawal_backlog(spark: SparkSession, data_dir: str, first: date = FIRST_LOAD, last: date = AS_OF) -> DataFrame:
+    """How much money waited for review or payout at the end of each day, per channel, and for how long."""
+    return money_as_double(payments.withdrawal_backlog(open_mart(spark, data_dir).fact(WITHDRAW), first, last))
+
+
 def game_margin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stakes, payouts, players and house margin per game, with subtotals."""
     return money_as_double(games.game_margin_totals(open_mart(spark, data_dir).fact(BET)))

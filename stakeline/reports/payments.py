@@ -1,17 +1,21 @@
-"""Trace payment friction to the channels that cause it."""
+"""Trace payment friction, on the way in and on the way out, to the channels that cause it."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import seconds_between
 from stakeline.functions.expressions import named, sums
+from stakeline.functions.money import exact_sum
+from stakeline.operators.export_windows import ORDER_OVERLAP_DAYS
 from stakeline.operators.joins import side_by_side
 from stakeline.operators.ranking import exact_medians
 from stakeline.parameters import SHIPPED
 from stakeline.runtime import materialize
-from stakeline.vocabulary import RECHARGE_PAID, RECHARGE_PENDING
+from stakeline.vocabulary import RECHARGE_PAID, RECHARGE_PENDING, WITHDRAW_FAILED, WITHDRAW_PAID, WITHDRAW_REJECTED
 
 RETRY_SECONDS = 1800
 WINDOW = "30 minutes"
@@ -67,3 +71,36 @@ def payment_windows(recharges: DataFrame, friction_rate: float = SHIPPED.pay_fri
     windows = recharges.groupBy("biz_date", F.window("created_time", WINDOW), "pay_channel").agg(*named(_COUNTS))
     rated = windows.selectExpr("biz_date", "window.start AS window_start", "pay_channel", *_COUNTS, _PENDING_RATE)
     return rated.withColumn("has_friction", F.col("pending_rate") >= friction_rate)
+
+
+def withdrawal_backlog(withdrawals: DataFrame, first: date, last: date) -> DataFrame:
+    """Per day, queue and channel: the withdrawals that were still open at the day's end, their amount and their age.
+
+    A withdrawal waits for ``review`` until it is submitted to a channel, and then for ``payout``. One with a final
+    status but no finish time was never open. ``beyond_window_count`` are those too old for the nightly export to bring
+    news of. Alike withdrawals of a user are added up first, and only then repeated for each day on which they waited.
+    """
+    is_final = f"status_raw IN ('{WITHDRAW_PAID}', '{WITHDRAW_FAILED}', '{WITHDRAW_REJECTED}')"
+    spans = withdrawals.where(f"apply_time IS NOT NULL AND (finish_time IS NOT NULL OR ({is_final}) IS NOT TRUE)")
+    days = {
+        "applied_on": "date(apply_time)",
+        "submitted_on": "date(submit_time)",
+        "first_day": f"greatest(date(apply_time), DATE '{first}')",
+        "last_day": f"least(date(finish_time) - 1, DATE '{last}')",
+    }
+    waits = (
+        spans.select("user_id", "pay_channel", "withdraw_amt_raw", *named(days))
+        .where("first_day <= last_day")
+        .groupBy("user_id", "pay_channel", *days)
+        .agg(F.count("*").alias("records"), exact_sum("withdraw_amt_raw").alias("amount"))
+        .withColumn("as_of_date", F.expr("explode(sequence(first_day, last_day))"))
+        .withColumn("age", F.expr("bigint(datediff(as_of_date, applied_on))"))
+    )
+    queue = F.expr("IF(submitted_on <= as_of_date, 'payout', 'review') AS queue_name")
+    return waits.groupBy("as_of_date", queue, "pay_channel").agg(
+        F.sum("records").alias("open_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.sum("amount").alias("open_amount"),
+        F.max("age").alias("oldest_days"),
+        F.expr(f"sum(IF(age >= {ORDER_OVERLAP_DAYS}, records, 0)) AS beyond_window_count"),
+    )

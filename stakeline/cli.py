@@ -6,6 +6,9 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
+
+from pyspark.errors import SparkRuntimeException
 
 from stakeline.clock import business_now, date_range, yesterday
 from stakeline.functions.dates import on_days
@@ -14,7 +17,8 @@ from stakeline.operators.export_windows import as_export_of, backfill_windows
 from stakeline.operators.overview import with_display_headers
 from stakeline.operators.runs import recent_runs
 from stakeline.parameters import SHIPPED_THRESHOLDS, Parameters, read_thresholds
-from stakeline.plans import cold_storage, contacts, corrections, history, ingest, rebuild, schedule
+from stakeline.plans import cold_storage, contacts, corrections, history, ingest, rebuild, repair, schedule
+from stakeline.plans.admission import Admission
 from stakeline.plans.archiving import NoExportsError, archive_exports
 from stakeline.plans.bulk_import import bulk_import
 from stakeline.plans.compaction import compact
@@ -26,10 +30,12 @@ from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.reports import states
 from stakeline.runtime import build_session, scratch
 from stakeline.sources.folders import HiddenFilesError, as_exports, read_folder, watch_folder
-from stakeline.sources.layouts import SOURCES, USER, Source, sources_named
-from stakeline.sources.tables import CONTACTS, SCHEMAS, TableFolder
+from stakeline.sources.layouts import CORE_SOURCES, SOURCES, USER, Source, sources_named
+from stakeline.sources.storage import UnsafeStorageError
+from stakeline.sources.tables import CONTACTS, LEDGER, SCHEMAS, TableFolder
 from stakeline.sources.warehouse import KEEP_VERSIONS, KEEP_WORKING_VERSIONS, MissingTableError, Warehouse
 from stakeline.streaming.realtime import Schedule, refresh_from_exports
+from stakeline.streaming.slices import admit_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +48,27 @@ _EXPECTED_FAILURES = (
     PublicationRefused,
     MissingTableError,
     FileExistsError,
+    UnsafeStorageError,
 )
 
+# Tables that are more than their own files.
+_VIEWS = {
+    CONTACTS: contacts.stored_contacts,
+    USER.fact_table: lambda warehouse: StoredMart(warehouse).users(),
+    "files_to_reload": repair.files_to_reload,
+}
+
 
 def _sources(text: str) -> tuple[Source, ...]:
     return sources_named(name.strip() for name in text.split(","))
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _setting(text: str) -> tuple[str, float]:
     key, _, value = text.partition("=")
     if key not in Parameters.names():
@@ -56,11 +76,13 @@ def _setting(text: str) -> tuple[str, float]:
     return key, float(value)
 
 
-def _thresholds(path: str) -> dict[str, float]:
+def _thresholds(path: str) -> Callable[[], dict[str, float]]:
+    """Check a thresholds file now, and return what reads it again whenever a load wants it."""
     try:
-        return read_thresholds(path)
+        read_thresholds(path)
     except (OSError, ValueError) as error:
         raise ArgumentTypeError(str(error)) from error
+    return partial(read_thresholds, path)
 
 
 _FLAG = {"action": "store_true"}
@@ -73,7 +95,9 @@ _OPTIONS = {
     "job": {"choices": schedule.MODES},
     "day": _DAY,
     "--at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "local time of the run; now by default"},
-    "--thresholds": {"type": _thresholds, "default": SHIPPED_THRESHOLDS, "metavar": "FILE", "help": "tuned parameters"},
+    "--thresholds": {"type": _thresholds, "metavar": "FILE", "help": "tuned parameters, read anew for every load"},
+    "--since": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "when slices were first expected"},
+    "--core-sources": {"type": _sources, "metavar": "SOURCES", "help": "fail a half-hourly run that lacks any of these"},
     "--inbox": {"help": "folder with the day's CSV exports"},
     "--date": {**_DAY, "help": "business day, or last day of a range; yesterday by default"},
     "--start": {**_DAY, "help": "first day of a range; the last one by default"},
@@ -119,7 +143,12 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 def _target(warehouse: Warehouse, args: Namespace) -> Warehouse:
     if not args.target:
         raise UsageError("publishing needs --target")
-    return (DisplayTarget if args.display_target else Warehouse)(warehouse.spark, args.target, args.keep_versions)
+    kind = DisplayTarget if args.display_target else Warehouse
+    return kind(warehouse.spark, args.target, args.keep_versions or KEEP_VERSIONS)
+
+
+def _given_thresholds(args: Namespace) -> dict[str, float]:
+    return args.thresholds() if args.thresholds else {}
 
 
 def _gates(args: Namespace) -> GateOptions:
@@ -149,13 +178,16 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
         sync_phones=not args.no_phone_sync,
         publish_contacts=args.with_contacts,
         checks=_gates(args),
-        thresholds=args.thresholds,
+        thresholds=_given_thresholds(args),
     )
     files = None if args.skip_download else as_exports(read_folder(warehouse.spark, args.inbox), args.date)
     run_daily(warehouse, None if args.no_publish else _target(warehouse, args), files, args.date, options)
 
 
-@_command("realtime", "folder", "--once", "--force-publish", "--sources", "--no-phone-sync")
+_SLICE_OPTIONS = ("--sources", "--core-sources", "--thresholds")
+
+
+@_command("realtime", "folder", *_SLICE_OPTIONS, "--once", "--force-publish", "--no-phone-sync")
 def _realtime(warehouse: Warehouse, args: Namespace) -> None:
     """Follow a folder of half-hourly slices and keep today's labels current."""
     target = _target(warehouse, args) if args.target or args.force_publish else None
@@ -163,26 +195,42 @@ def _realtime(warehouse: Warehouse, args: Namespace) -> None:
         every=None if args.once else Schedule.every,
         force_publish=args.force_publish,
         sources=args.sources or SOURCES,
+        core_sources=args.core_sources or (),
+        thresholds=args.thresholds,
         sync_phones=not args.no_phone_sync,
     )
     refresh_from_exports(warehouse, target, as_exports(watch_folder(warehouse.spark, args.folder)), choices)
 
 
-@_command("scheduled", "job", "folder", "--at", "--sources", "--force-publish", "--thresholds")
+@_command("admit-slices", "folder", *_SLICE_OPTIONS, "--since", "--once")
+def _admit_slices(warehouse: Warehouse, args: Namespace) -> None:
+    """Follow a folder of Parquet base tables, and store each half hour's slices once all its core exports are there."""
+    admission = Admission(
+        sources=args.sources or SOURCES,
+        core_sources=args.core_sources or CORE_SOURCES,
+        thresholds=args.thresholds or Admission.thresholds,
+        since=args.since,
+    )
+    feed = TableFolder(warehouse.spark, args.folder)
+    streams = {name: feed.stream(name) for name in (LEDGER, *(source.raw_table for source in admission.sources))}
+    Schedule(every=None if args.once else Schedule.every).repeat(partial(admit_arrivals, warehouse, streams, admission))
+
+
+@_command("scheduled", "job", "folder", *_SLICE_OPTIONS, "--at", "--force-publish")
 def _scheduled(warehouse: Warehouse, args: Namespace) -> None:
     """Take new rows from a folder of Parquet base tables and run the half-hourly, nightly or replay job."""
     feed, now = TableFolder(warehouse.spark, args.folder), args.at or business_now()
-    choices = args.sources or SOURCES, args.force_publish, args.thresholds
+    thresholds = _given_thresholds(args) or SHIPPED_THRESHOLDS
+    choices = args.sources or SOURCES, args.force_publish, thresholds, args.core_sources or ()
     schedule.run_scheduled(warehouse, _target(warehouse, args), feed, args.job, now, *choices)
 
 
-@_command("replay", "folder", "--date", "--days", "--sources")
+@_command("replay", "folder", "--date", "--days", "--sources", "--thresholds")
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Load re-exports of past days, rebuild once and publish."""
     files = as_exports(read_folder(warehouse.spark, args.folder), args.date)
-    sources = args.sources or corrections.REPLAY_SOURCES
-    target = _target(warehouse, args)
-    corrections.replay_exports(warehouse, target, files, args.date, business_now(), args.days, sources)
+    choices = args.days, args.sources or corrections.REPLAY_SOURCES, _given_thresholds(args)
+    corrections.replay_exports(warehouse, _target(warehouse, args), files, args.date, business_now(), *choices)
 
 
 @_command("bootstrap", "folder", "--date")
@@ -297,7 +345,7 @@ def _runs(warehouse: Warehouse, args: Namespace) -> None:
 @_command("show", "table", "--where", "--rows", "--display-headers")
 def _show(warehouse: Warehouse, args: Namespace) -> None:
     """Print rows of a table."""
-    table = contacts.stored_contacts(warehouse) if args.table == CONTACTS else warehouse.read(args.table)
+    table = _VIEWS[args.table](warehouse) if args.table in _VIEWS else warehouse.read(args.table)
     rows = table.where(args.where)
     (with_display_headers(rows) if args.display_headers else rows).show(args.rows, truncate=False)
 
@@ -328,6 +376,14 @@ def _restore_raw(warehouse: Warehouse, args: Namespace) -> None:
     cold_storage.restore_month(warehouse, args.day, args.sources or SOURCES)
 
 
+@_command("repair-loads")
+def _repair_loads(warehouse: Warehouse, _: Namespace) -> None:
+    """Quarantine doubled loads and correct the ledger; show files_to_reload then lists the files that never came."""
+    with scratch(warehouse.spark) as keep:
+        audit = repair.repair_loads(warehouse, business_now(), keep)
+        audit.groupBy("source_name", "finding").count().orderBy("source_name", "finding").show(100)
+
+
 @_command("compact")
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Merge the many small folders that frequent loads leave."""
@@ -335,9 +391,10 @@ def _compact(warehouse: Warehouse, _: Namespace) -> None:
 
 
 @_command("leftovers")
-def _leftovers(warehouse: Warehouse, _: Namespace) -> None:
-    """Print the paths that no kept version needs."""
-    for path in warehouse.leftovers():
+def _leftovers(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the paths that no kept version needs, in the warehouse and in the target, each under its own limit."""
+    published = _target(warehouse, args).leftovers(args.keep_versions) if args.target else []
+    for path in [*warehouse.leftovers(), *published]:
         print(path)
 
 
@@ -345,7 +402,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stakeline", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
     parser.add_argument("--target", help="folder that versions are published to")
-    parser.add_argument("--keep-versions", type=int, default=KEEP_VERSIONS, help="published versions to keep")
+    parser.add_argument("--keep-versions", type=_positive, help=f"published versions to keep ({KEEP_VERSIONS})")
     parser.add_argument("--display-target", action="store_true", help="publish under Chinese headers from now on")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
@@ -369,4 +426,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except _EXPECTED_FAILURES as error:
         log.error("%s", error)
         return 1
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        log.error("%s", error.getMessageParameters()["errorMessage"])
+        return 1
     return 0

@@ -1,17 +1,20 @@
 """A deployment's first days, run from the command line on made-up files."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from stakeline import vocabulary as words
 from stakeline.cli import main
+from stakeline.plans.admission import RUNS
+from stakeline.plans.rebuild import stored_parameters
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.queries import reports
 from stakeline.sources.layouts import BET, RECHARGE, USER
 from stakeline.sources.tables import CONTACTS, LEDGER, OVERVIEW, SNAPSHOTS, STATE
 from stakeline.sources.warehouse import Warehouse
-from tests.support import D, ago, bet, by, csv_bytes, deposit, read_rows, user, write_tables
+from tests.support import D, ago, bet, by, csv_bytes, deposit, entry, read_rows, user, write_tables
 
 
 @pytest.fixture
@@ -68,9 +71,45 @@ def test_following_a_folder_of_slices(spark, run, tmp_path):
 
     deliver(tmp_path / "slices", "made long ago.csv", csv_bytes(USER, [user("2")]))
     os.utime(tmp_path / "slices" / "made long ago.csv", (10**9, 10**9))
-    assert run("realtime", tmp_path / "slices", "--once") == 0
+    tuned = deliver(tmp_path, "tuned.yaml", b"lost_b_gap_threshold: 3") / "tuned.yaml"
+    assert run("realtime", tmp_path / "slices", "--once", "--thresholds", tuned, "--core-sources", "user") == 0
     warehouse.refresh()
     assert sorted(by("user_id", warehouse.read(STATE))) == ["1", "2"]
+    assert stored_parameters(warehouse).lost_b_gap_threshold == 3
+
+
+def test_a_replay_takes_a_thresholds_file_and_stops_at_an_absurd_amount(spark, run, tmp_path, caplog):
+    tuned = deliver(tmp_path, "tuned.yaml", b"lost_b_gap_threshold: 3") / "tuned.yaml"
+    corrupt = deliver(tmp_path / "replay", "orders.csv", csv_bytes(RECHARGE, [deposit("1", 8, "1E+33")]))
+    assert run("replay", corrupt, "--date", D, "--thresholds", tuned) == 1
+    assert "amount_range: pay_amt_raw is 1.0E33 in row 1 of raw_recharge" in caplog.text
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert stored_parameters(warehouse).lost_b_gap_threshold == 3
+    assert refresh_run_ledger(warehouse).select("run_mode", "failed_step").collect() == [("replay", "republish")]
+    assert Warehouse(spark, tmp_path / "target").versions() == []
+
+
+def test_admitting_slices_and_repairing_loads_from_a_feed_of_tables(spark, run, tmp_path, capsys):
+    entries = [entry("bet", "bet_realtime"), entry("bet", "bet_realtime__partB", "never came", row_count=3)]
+    feed = write_tables(tmp_path / "feed", raw_bet=[bet("1", 0)], **{LEDGER: entries})
+    assert run("admit-slices", feed, "--once", "--sources", "bet,recharge", "--core-sources", "bet") == 0
+    assert Warehouse(spark, tmp_path / "warehouse").read(RUNS).where("run_status = 'SUCCESS'").first().rows_loaded == 1
+    assert run("repair-loads") == run("show", "files_to_reload") == 0
+    assert "never came.csv" in capsys.readouterr().out
+
+
+def test_leftovers_are_exactly_the_versions_beyond_each_stores_own_limit(spark, run, tmp_path, capsys):
+    def listed(exit_code):
+        assert exit_code == 0
+        return {Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()}
+
+    written = []
+    for _ in range(20):
+        Warehouse(spark, tmp_path / "target", keep_versions=18).replace(OVERVIEW, spark.range(1, numPartitions=1))
+        written.append({*tmp_path.glob("target/versions/*.json"), *tmp_path.glob("target/tables/*/*")})
+    assert listed(run("leftovers")) == written[1]
+    assert listed(main(["--warehouse", str(tmp_path / "target"), "leftovers"])) == written[1]
+    assert listed(run("--keep-versions", 2, "leftovers")) == written[-3]
 
 
 def test_missing_input_ends_with_a_message_and_a_failed_run(spark, run, tmp_path, caplog):

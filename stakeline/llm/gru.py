@@ -2,13 +2,18 @@
 
 A text is a run of symbols that closes with ``END``. Texts are laid end to end in several lanes that advance together,
 and a lane's state is cleared after each ``END``. Arrays are indexed by step, then feature, then lane.
+
+The last symbols may each stand for a whole bucket of words. A token then has two details above its symbol's bits: a
+class of the word's ending and a hash of all of it. Each adds an embedding to the input, and a level to the softmax.
 """
 
 from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +24,25 @@ END = 0
 WINDOW = 16
 MAX_LANES = 512
 
+SYMBOL_BITS, ENDING_BITS, HASH_BITS = 16, 5, 11
+# The softmax tells this many classes of hashes apart, by their lowest bits.
+HASH_CLASSES = 16
+
 _MOMENTUM, _MEMORY = 0.9, 0.99
 
 
 class _Parts(NamedTuple):
-    """Views into the flat parameters. The last column of ``feed`` and of the two output layers is a bias."""
+    """Views into the flat parameters. The last column of ``feed`` and of the output layers is a bias."""
 
     embedding: np.ndarray
     feed: np.ndarray
     recur: np.ndarray
     classes: np.ndarray
     members: np.ndarray
+    ending_embedding: np.ndarray
+    hash_embedding: np.ndarray
+    endings: np.ndarray
+    hash_classes: np.ndarray
 
 
 class _Trace(NamedTuple):
@@ -44,22 +57,34 @@ class _Trace(NamedTuple):
 
 @dataclass(frozen=True)
 class GatedNetwork:
-    """A symbol's probability is that of its class times its own within the class; classes are ranges of symbols."""
+    """A symbol's probability is that of its class times its own within the class; classes are ranges of symbols.
+
+    In a bucket, that is multiplied by the probabilities of the ending and then of the hash class. Their scores from the
+    state are added to ``priors``: the logarithms of their shares in the bucket, and in the bucket's ending.
+    """
 
     class_bounds: np.ndarray
     hidden: int
     parameters: np.ndarray
+    priors: tuple[np.ndarray, np.ndarray]
 
     @staticmethod
-    def start(counts: np.ndarray, hidden: int, seed: int) -> GatedNetwork:
-        """An untrained network that predicts the symbols' frequencies. Frequent symbols get the smaller classes."""
+    def start(counts: np.ndarray, hidden: int, seed: int, masses: np.ndarray | None = None) -> GatedNetwork:
+        """An untrained network that predicts the symbols' frequencies. Frequent symbols get the smaller classes.
+
+        If there are buckets, ``masses`` has the positive weight of each bucket, ending and hash class.
+        """
+        masses = np.ones((0, 1 << ENDING_BITS, HASH_CLASSES)) if masses is None else masses
+        priors = tuple(np.log(part / part.sum(-1, keepdims=True), dtype=np.float32) for part in (masses.sum(2), masses))
         smoothed = counts + 0.5
         reached = np.concatenate([[0], np.cumsum(np.sqrt(smoothed))])
         bounds = np.unique(np.searchsorted(reached, np.linspace(0, reached[-1], int(np.sqrt(len(counts))) + 1)))
-        size = sum(rows * columns for rows, columns in _shapes(bounds, hidden))
-        network = GatedNetwork(bounds, hidden, np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32))
+        size = sum(rows * columns for rows, columns in _shapes(bounds, hidden, len(masses) > 0))
+        parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        network = GatedNetwork(bounds, hidden, parameters, priors)
         parts, in_class = network._parts(network.parameters), np.add.reduceat(smoothed, bounds[:-1])
-        parts.classes[:], parts.members[:] = 0, 0
+        for part in parts[_Parts._fields.index("classes") :]:
+            part[:] = 0
         parts.classes[:, -1] = np.log(in_class / in_class.sum())
         parts.members[:, -1] = np.log(smoothed / np.repeat(in_class, np.diff(bounds)))
         # Units start with memories of different lengths, from the last symbol to the last few dozen.
@@ -92,7 +117,7 @@ class GatedNetwork:
         for window in (slice(step, step + steps) for step in range(0, len(inputs), steps)):
             states = _forward(parts, inputs[window], state).states
             state, used = states[-1], np.flatnonzero(owners[window] >= 0)
-            order = used[np.argsort(targets[window].ravel()[used], kind="stable")]
+            order = used[np.argsort(targets[window].ravel()[used].astype(np.uint16), kind="stable")]
             scores, _ = self._output(parts, _by_symbol(states).take(order, axis=0), targets[window].ravel()[order])
             totals += np.bincount(owners[window].ravel()[order], scores, len(lengths))
         return totals
@@ -101,7 +126,7 @@ class GatedNetwork:
         """The gradient of a window's negative log-likelihood, with ``state`` held fixed, and the state after it."""
         parts, gradient = self._parts(self.parameters), np.zeros_like(self.parameters)
         trace, slopes = _forward(parts, inputs, state), self._parts(gradient)
-        order = np.argsort(targets.ravel(), kind="stable")
+        order = np.argsort(targets.ravel().astype(np.uint16), kind="stable")
         _, pulls = self._output(parts, _by_symbol(trace.states).take(order, axis=0), targets.ravel()[order], slopes)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
@@ -110,9 +135,10 @@ class GatedNetwork:
         return gradient, trace.states[-1]
 
     def _output(
-        self, parts: _Parts, states: np.ndarray, targets: np.ndarray, slopes: _Parts | None = None
+        self, parts: _Parts, states: np.ndarray, tokens: np.ndarray, slopes: _Parts | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probabilities of sorted ``targets``; given ``slopes`` to fill, also the loss's gradient by the states."""
+        """Log-probabilities of tokens sorted by symbol; given ``slopes`` to fill, also the gradient by the states."""
+        targets, endings, hashes = split_tokens(tokens)
         starts = np.searchsorted(targets, self.class_bounds)
         scores, pulls = _softmax(parts.classes, states, owners_of(np.diff(starts)), slopes and slopes.classes)
         for (first, last), (start, stop) in zip(pairwise(self.class_bounds.tolist()), pairwise(starts.tolist())):
@@ -123,17 +149,50 @@ class GatedNetwork:
                 scores[rows] += within
                 if slopes:
                     pulls[rows] += pull
+
+        first_bucket = self.class_bounds[-1] - len(self.priors[0])
+        rows = slice(np.searchsorted(targets, first_bucket), None)
+        if len(buckets := targets[rows] - first_bucket):
+            levels = {
+                "endings": (endings[rows], self.priors[0][buckets]),
+                "hash_classes": (hashes[rows] % HASH_CLASSES, self.priors[1][buckets, endings[rows]]),
+            }
+            for name, (picks, prior) in levels.items():
+                slope = slopes and getattr(slopes, name)
+                within, pull = _softmax(getattr(parts, name), states[rows], picks, slope, prior.T)
+                scores[rows] += within
+                if slopes:
+                    pulls[rows] += pull
         return scores, pulls
 
     def _parts(self, flat: np.ndarray) -> _Parts:
-        shapes = _shapes(self.class_bounds, self.hidden)
+        shapes = _shapes(self.class_bounds, self.hidden, len(self.priors[0]) > 0)
         pieces = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes[:-1]]))
         return _Parts(*(piece.reshape(shape) for piece, shape in zip(pieces, shapes, strict=True)))
 
 
-def _shapes(class_bounds: np.ndarray, hidden: int) -> list[tuple[int, int]]:
+def join_tokens(symbols: np.ndarray, endings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (symbols | endings << SYMBOL_BITS | hashes << SYMBOL_BITS + ENDING_BITS).astype(np.uint32)
+
+
+def split_tokens(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols, endings and hashes. The last two are 0 for a symbol that is no bucket."""
+    wide = tokens.astype(np.int64)
+    details = wide >> SYMBOL_BITS
+    return wide & (1 << SYMBOL_BITS) - 1, details & (1 << ENDING_BITS) - 1, details >> ENDING_BITS
+
+
+def _embeddings(parts: _Parts, tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The embedding tables that the network has, each with the tokens' rows in it."""
+    tables = (parts.embedding, parts.ending_embedding, parts.hash_embedding)
+    return [(table, codes) for table, codes in zip(tables, split_tokens(tokens), strict=True) if len(table)]
+
+
+def _shapes(class_bounds: np.ndarray, hidden: int, has_buckets: bool) -> list[tuple[int, int]]:
     n_symbols, n_classes, biased = class_bounds[-1], len(class_bounds) - 1, hidden + 1
-    return [(n_symbols, hidden), (3 * hidden, biased), (3 * hidden, hidden), (n_classes, biased), (n_symbols, biased)]
+    plain = [(n_symbols, hidden), (3 * hidden, biased), (3 * hidden, hidden), (n_classes, biased), (n_symbols, biased)]
+    details = [(1 << ENDING_BITS, hidden), (1 << HASH_BITS, hidden), (1 << ENDING_BITS, biased), (HASH_CLASSES, biased)]
+    return plain + [(rows * has_buckets, columns) for rows, columns in details]
 
 
 def _lay_out(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +220,8 @@ def _by_symbol(states: np.ndarray) -> np.ndarray:
 
 def _forward(parts: _Parts, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     hidden, lanes = state.shape
-    fed = np.pad(parts.embedding, ((0, 0), (0, 1)), constant_values=1).take(inputs, axis=0)
+    fed = np.ones((*inputs.shape, hidden + 1), state.dtype)
+    fed[..., :-1] = reduce(iadd, (table.take(codes, axis=0) for table, codes in _embeddings(parts, inputs)))
     gates = (parts.feed @ fed.transpose(0, 2, 1)).reshape(len(inputs), 3, hidden, lanes)
     before, recalled, states = np.empty((3, len(inputs), hidden, lanes), state.dtype)
     goes_on = (inputs != END).astype(state.dtype)
@@ -199,16 +259,22 @@ def _backward(parts: _Parts, inputs: np.ndarray, trace: _Trace, pulls: np.ndarra
         by_gate[2] = through_reset
         slopes.recur[:] += stacked @ trace.before[step].T
         carried = (pull - renewed + parts.recur.T @ stacked) * goes_on[step]
-    symbols = inputs.ravel().astype(np.intp)
-    for unit in range(hidden):
-        slopes.embedding[:, unit] = np.bincount(symbols, by_input[unit].ravel(), len(slopes.embedding))
+    for table, codes in _embeddings(slopes, inputs.ravel()):
+        for unit in range(hidden):
+            table[:, unit] = np.bincount(codes, by_input[unit].ravel(), len(table))
 
 
 def _softmax(
-    weights: np.ndarray, states: np.ndarray, picks: np.ndarray, slope: np.ndarray | None
+    weights: np.ndarray,
+    states: np.ndarray,
+    picks: np.ndarray,
+    slope: np.ndarray | None,
+    prior: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log-probability of each row's pick; given a ``slope`` to fill, also the loss's gradient by the states."""
     odds, picked = weights @ states.T, (picks, np.arange(len(picks)))
+    if prior is not None:
+        odds += prior
     odds -= odds.max(axis=0)
     scores = odds[picked]
     totals = np.exp(odds, out=odds).sum(axis=0)

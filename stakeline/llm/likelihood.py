@@ -1,17 +1,19 @@
 """Scoring whole documents with a recurrent language model that is trained on the whole corpus.
 
 Tokens are the words of a text, with A-Z in lower case, and then one end. The network predicts symbols: the end, each of
-the most frequent words, and buckets that group all other words by how they begin. Within its bucket a word's
-probability follows from its count in the corpus, so every word that was ever seen has a probability of its own.
+the most frequent words, and buckets that group all other words by how they begin. Of such a word it goes on to predict
+the ending and a hash of all its bytes, and it reads these too. That narrows a word down to one of 262,144 cells, which
+its count in the corpus shares with any others there. So every word that was ever seen has a probability of its own.
 
 The word counts stay a table. Only a bounded number of common words travel to the tasks; the rest are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,17 +22,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.gru import END, GatedNetwork
+from stakeline.llm.gru import END, ENDING_BITS, HASH_BITS, HASH_CLASSES, GatedNetwork, join_tokens
 from stakeline.llm.rows import doc_id, with_draw
-from stakeline.llm.texts import map_texts, offsets_of, record, slices, split_words
+from stakeline.llm.texts import flat_bytes, map_texts, offsets_of, record, slices, split_words, word_windows
 from stakeline.runtime import materialize, scratch
 
 BUCKETS = 512
 
+_CELL_SHAPE = (BUCKETS, 1 << ENDING_BITS, HASH_CLASSES)
+_MIX = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.5
 _LONGEST_COMMON_WORD = 64
 _WIDE_SLICE_BYTES = 16 << 20
+_WINDOW_BYTES = 4 << 20
 _UPDATES_PER_SHARD = 128
+_BLOCK_PARAMETERS = 1 << 13
 _FIXED_POINT = 1 << 24
 _SALTS = 1024
 _MAX_SALTED_WORDS = 1024
@@ -39,7 +45,10 @@ _SAMPLED_SHARE = 1 / 64
 
 @dataclass(frozen=True)
 class ModelSize:
-    """Training goes through the corpus once, in ``phases``; a task learns from about ``shard_tokens`` at a time."""
+    """Training goes through the corpus once, a task learning from about ``shard_tokens`` at a time.
+
+    That takes at least ``phases``, and more as the corpus grows. ``network_words`` have a symbol of their own.
+    """
 
     hidden: int = 16
     network_words: int = 3583
@@ -52,52 +61,73 @@ class ModelSize:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The common words by falling count. The first ``n_own`` are symbols 1 and up; the buckets' symbols follow."""
+    """The common words by falling count. The first ``n_own`` are symbols 1 and up; the buckets' symbols follow.
+
+    ``cell_tokens`` and ``cell_words`` count the uses and the distinct ones of all other words, by their cell.
+    """
 
     words: pa.Array
     counts: np.ndarray
     n_own: int
-    bucket_tokens: np.ndarray
-    bucket_words: np.ndarray
+    cell_tokens: np.ndarray
+    cell_words: np.ndarray
     documents: int
 
     def symbol_counts(self) -> np.ndarray:
-        return np.concatenate([[self.documents], self.counts[: self.n_own], self.bucket_tokens])
-
-    def symbols(self, texts: pa.Array) -> pa.Array:
-        """Each text's symbols as unsigned 16-bit numbers."""
-        words, owners = split_words(pc.ascii_lower(texts))
-        ranks = pc.index_in(words, self.words[: self.n_own]).fill_null(-1).to_numpy()
-        stream, lengths = self._stream(words, ranks, owners, len(texts))
-        return pa.array([stream[start:stop].tobytes() for start, stop in pairwise(offsets_of(lengths))])
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The symbols of the texts, and per text what its common words and its buckets add, and its rare words."""
-        words, owners = split_words(pc.ascii_lower(texts))
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        stream, lengths = self._stream(words, ranks, owners, len(texts))
-        is_rare, symbols = ranks < 0, stream[stream != END]
-        log_counts = np.append(np.log10(self.counts + _SMOOTHING), 0)[ranks]
-        # Each bucket leaves room for one more word than it has seen.
-        log_masses = np.log10(self.bucket_tokens + _SMOOTHING * (self.bucket_words + 1))
-        in_bucket = symbols > self.n_own
-        log_shares = log_counts[in_bucket] - log_masses[symbols[in_bucket] - (self.n_own + 1)]
-        n_rare = np.bincount(owners[is_rare], minlength=len(texts))
-        return stream, record(
-            n_tokens=lengths,
-            n_common=lengths - 1 - n_rare,
-            log_counts=np.bincount(owners, log_counts, len(texts)).astype(float),
-            log_shares=np.bincount(owners[in_bucket], log_shares, len(texts)).astype(float),
-            rare_words=pa.ListArray.from_arrays(offsets_of(n_rare), words.filter(is_rare)),
+        in_buckets = self.cell_tokens.reshape(BUCKETS, -1).sum(axis=1)
+        return np.concatenate([[self.documents], self.counts[: self.n_own], in_buckets])
+
+    def cell_masses(self) -> np.ndarray:
+        """Smoothed counts. Each cell leaves room for one more word than it has seen."""
+        return self.cell_tokens + _SMOOTHING * (self.cell_words + 1)
+
+    def tokens(self, texts: pa.Array, window_bytes: int = _WINDOW_BYTES) -> pa.Array:
+        """Each text's tokens as unsigned 32-bit numbers."""
+        parts, n_words = [], 0
+        for window in word_windows(texts, window_bytes):
+            words, owners = split_words(pc.ascii_lower(window))
+            parts.append(self._coded(words, pc.index_in(words, self.words[: self.n_own]).fill_null(-1).to_numpy())[0])
+            n_words += np.bincount(owners, minlength=len(texts))
+        stream = np.insert(np.concatenate(parts), np.cumsum(n_words), END)
+        return pa.array([stream[start:stop].tobytes() for start, stop in pairwise(offsets_of(n_words + 1))])
+
+    def read(self, texts: pa.Array, window_bytes: int = _WINDOW_BYTES) -> tuple[np.ndarray, pa.Array]:
+        """The tokens of the texts, and per text what its common words and its cells add, and its rare words."""
+        parts, rare_words = [], []
+        (n_words, n_rare), (log_counts, log_shares) = np.zeros((2, len(texts)), np.int64), np.zeros((2, len(texts)))
+        for window in word_windows(texts, window_bytes):
+            words, owners = split_words(pc.ascii_lower(window))
+            ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+            tokens, in_bucket, cells = self._coded(words, ranks)
+            own_counts = self._log_counts[ranks]
+            n_words += np.bincount(owners, minlength=len(texts))
+            n_rare += np.bincount(owners[ranks < 0], minlength=len(texts))
+            log_counts += np.bincount(owners, own_counts, len(texts))
+            log_shares += np.bincount(owners[in_bucket], own_counts[in_bucket] - self._log_masses[cells], len(texts))
+            parts.append(tokens)
+            rare_words.append(words.filter(ranks < 0))
+        return np.insert(np.concatenate(parts), np.cumsum(n_words), END), record(
+            n_tokens=n_words + 1,
+            n_common=n_words - n_rare,
+            log_counts=log_counts,
+            log_shares=log_shares,
+            rare_words=pa.ListArray.from_arrays(offsets_of(n_rare), pa.concat_arrays(rare_words)),
         )
 
-    def _stream(
-        self, words: pa.Array, ranks: np.ndarray, owners: np.ndarray, n_texts: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        stream = np.full(len(words) + n_texts, END, np.uint16)
-        has_own = (ranks >= 0) & (ranks < self.n_own)
-        stream[np.arange(len(words)) + owners] = 1 + np.where(has_own, ranks, self.n_own + _buckets(words))
-        return stream, np.bincount(owners, minlength=n_texts) + 1
+    @cached_property
+    def _log_counts(self) -> np.ndarray:
+        return np.append(np.log10(self.counts + _SMOOTHING), 0)
+
+    @cached_property
+    def _log_masses(self) -> np.ndarray:
+        return np.log10(self.cell_masses())
+
+    def _coded(self, words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' tokens, the places of those that are in a bucket, and their cells."""
+        tokens, in_bucket = (ranks + 1).astype(np.uint32), np.flatnonzero((ranks < 0) | (ranks >= self.n_own))
+        buckets, endings, hashes = spelling = _spelling(words.take(in_bucket))
+        tokens[in_bucket] = join_tokens(1 + self.n_own + buckets, endings, hashes)
+        return tokens, in_bucket, _cells(*spelling)
 
 
 @dataclass(frozen=True)
@@ -118,8 +148,8 @@ def train_language_model(docs: DataFrame, size: ModelSize = ModelSize()) -> Lang
     """
     if size.network_words + BUCKETS >= 1 << 16:
         raise ValueError("the network's symbols must fit in 16 bits")
-    counted = docs.select("text").mapInArrow(_count_words, "word string, bucket int, n long")
-    counts = materialize(counted.groupBy("word", "bucket").agg(F.sum("n").alias("n")))
+    counted = docs.select("text").mapInArrow(_count_words, "word string, cell int, n long")
+    counts = materialize(counted.groupBy("word", "cell").agg(F.sum("n").alias("n")))
     words = counts.where("word IS NOT NULL")
     is_common = (F.col("n") >= _least_common(words, size)) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
     vocabulary = _vocabulary(counts, words.where(is_common), size)
@@ -133,6 +163,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is the same from word counts alone,
     with half a count added to every known token and to one unknown, and ``n_known`` counts the tokens seen in training.
     A null or empty text is the end token alone. Repeated rows and ids are scored separately; no rows give no rows.
+    A long text is split into words a few megabytes at a time. Its state must pass through every token in turn, which
+    takes one task about half a minute per million, and some twenty bytes of memory for each.
     """
     vocabulary = model.vocabulary
     fields = "n_tokens long, n_common long, log_counts double, log_shares double, rare_words array<string>"
@@ -146,7 +178,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     knows_end = int(vocabulary.documents > 0)
     train_tokens = int(vocabulary.symbol_counts().sum())
-    distinct = knows_end + vocabulary.n_own + int(vocabulary.bucket_words.sum())
+    distinct = knows_end + vocabulary.n_own + int(vocabulary.cell_words.sum())
     log_end = float(np.log10(vocabulary.documents + _SMOOTHING))
     log_total = float(np.log10(train_tokens + _SMOOTHING * (distinct + 1)))
     complete = stored.join(rare, "key", "left").fillna(0, ["n_rare", "log_rare"])
@@ -174,26 +206,35 @@ def _with_counts(uses: DataFrame, counts: DataFrame) -> DataFrame:
     return uses.withColumn("salt", F.pmod(F.hash("key"), salts)).join(copies, ["word", "salt"], "left").drop("salt")
 
 
-def _buckets(words: pa.Array) -> np.ndarray:
-    """A hash of each word's first three bytes, which tell much about its language and kind."""
-    if not len(words):
-        return np.zeros(0, np.int32)
-    _, offsets, data = words.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1]
-    hashes = np.zeros(len(words), np.int32)
-    for place in range(3):
-        hashes = hashes * 37 + np.frombuffer(data, np.uint8)[np.minimum(bounds[:-1] + place, bounds[1:] - 1)]
-    return hashes % BUCKETS
+def _spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word's first three bytes, of its last two, and of all its pairs of bytes."""
+
+    def hashed(values: np.ndarray) -> np.ndarray:
+        mixed = values * _MIX
+        return (mixed ^ mixed >> 15) * _MIX
+
+    content, bounds = flat_bytes(words)
+    data, first, last = content.astype(np.uint32), bounds[:-1], bounds[1:] - 1
+    pairs = np.roll(data, 1) << 8 | data
+    pairs[first] = data[first]
+    opening = pairs[np.minimum(first + 2, last)] << 8 | data[first]
+    whole = np.add.reduceat(hashed(pairs), first, dtype=np.uint32)
+    return (hashed(opening) >> 16) % BUCKETS, hashed(pairs[last]) >> 32 - ENDING_BITS, whole >> 32 - HASH_BITS
+
+
+def _cells(buckets: np.ndarray, endings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return ((buckets << ENDING_BITS | endings) * HASH_CLASSES + hashes % HASH_CLASSES).astype(np.int32)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per slice of texts. The end token is the word null, in bucket -1."""
-    schema = pa.schema([("word", pa.string()), ("bucket", pa.int32()), ("n", pa.int64())])
+    """Counts per slice of texts. The end token is the word null, in cell -1."""
+    schema = pa.schema([("word", pa.string()), ("cell", pa.int32()), ("n", pa.int64())])
     for batch in batches:
         yield pa.record_batch([[None], [-1], [len(batch)]], schema)
         for rows in slices(batch["text"], _WIDE_SLICE_BYTES):
-            words, counts = pc.value_counts(split_words(pc.ascii_lower(batch["text"][rows]))[0]).flatten()
-            yield pa.record_batch([words, _buckets(words), counts], schema)
+            for window in word_windows(batch["text"][rows].fill_null(""), _WIDE_SLICE_BYTES):
+                words, counts = pc.value_counts(split_words(pc.ascii_lower(window))[0]).flatten()
+                yield pa.record_batch([words, _cells(*_spelling(words)), counts], schema)
 
 
 def _least_common(words: DataFrame, size: ModelSize) -> int:
@@ -206,44 +247,66 @@ def _least_common(words: DataFrame, size: ModelSize) -> int:
 def _vocabulary(counts: DataFrame, common: DataFrame, size: ModelSize) -> Vocabulary:
     ranked = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     own = ranked[: size.network_words]
-    tokens, words = np.zeros((2, BUCKETS + 1), np.int64)
-    for bucket, n_tokens, n_words in counts.groupBy("bucket").agg(F.sum("n"), F.count("*")).collect():
-        tokens[bucket], words[bucket] = n_tokens, n_words
-    np.subtract.at(tokens, own["bucket"].to_numpy(), own["n"].to_numpy())
-    np.subtract.at(words, own["bucket"].to_numpy(), 1)
+    tokens, words = np.zeros((2, math.prod(_CELL_SHAPE) + 1), np.int64)
+    # One row per cell at most.
+    cells, n_tokens, n_words = counts.groupBy("cell").agg(F.sum("n"), F.count("*")).toArrow().columns
+    tokens[cells.to_numpy()], words[cells.to_numpy()] = n_tokens.to_numpy(), n_words.to_numpy()
+    np.subtract.at(tokens, own["cell"].to_numpy(), own["n"].to_numpy())
+    np.subtract.at(words, own["cell"].to_numpy(), 1)
     spelled = ranked["word"].combine_chunks()
     return Vocabulary(spelled, ranked["n"].to_numpy(), len(own), tokens[:-1], words[:-1], documents=int(tokens[-1]))
 
 
+def plan_training(n_tokens: int, size: ModelSize) -> tuple[int, int]:
+    """The number of phases and of shards in each. A larger corpus is learned from in more steps and by more tasks."""
+    phases = max(size.phases, int(2 * math.cbrt(n_tokens / size.shard_tokens)))
+    return phases, max(1, math.ceil(n_tokens / (phases * size.shard_tokens)))
+
+
 def _train(docs: DataFrame, vocabulary: Vocabulary, size: ModelSize) -> GatedNetwork:
-    network = GatedNetwork.start(vocabulary.symbol_counts(), size.hidden, size.seed)
-    shards = max(1, -(-int(vocabulary.symbol_counts().sum()) // (size.phases * size.shard_tokens)))
+    masses = vocabulary.cell_masses().reshape(_CELL_SHAPE)
+    network = GatedNetwork.start(vocabulary.symbol_counts(), size.hidden, size.seed, masses)
+    phases, shards = plan_training(int(vocabulary.symbol_counts().sum()), size)
     with scratch(docs.sparkSession) as keep:
-        drawn = with_draw(docs.select(map_texts(vocabulary.symbols, "binary").alias("symbols")), size.seed)
-        dealt = keep(drawn.withColumn("shard", F.pmod("draw", F.lit(size.phases * shards))))
-        for phase in range(size.phases):
-            trainer = _shard_trainer(network, size.rate * (1 - phase / size.phases))
-            due = dealt.where(F.col("shard").between(phase * shards, (phase + 1) * shards - 1))
-            copies = due.groupBy("shard").applyInArrow(trainer, "place long, value long")
-            # Sums of whole numbers come out the same in any order.
-            mean = copies.groupBy("place").agg((F.sum("value") / F.count("*")).alias("value")).toArrow()
-            if len(mean):
-                parameters = mean.sort_by("place")["value"].to_numpy() / _FIXED_POINT
-                network = replace(network, parameters=parameters.astype(np.float32))
+        drawn = with_draw(docs.select(map_texts(vocabulary.tokens, "binary").alias("tokens")), size.seed)
+        places = {"shard": F.pmod("draw", F.lit(phases * shards)), "phase": F.pmod("draw", F.lit(phases))}
+        dealt = keep(drawn.withColumns(places), partition_by="phase")
+        for phase in range(phases):
+            trainer = _shard_trainer(network, size.rate * (1 - phase / phases), size.shard_tokens)
+            due = dealt.where(F.col("phase") == phase).repartition(4 * shards, "shard")
+            copies = due.groupBy("shard").applyInArrow(trainer, "block long, values binary")
+            means = copies.groupBy("block").applyInArrow(_average_block, "block long, values binary").toArrow()
+            if len(means):
+                parameters = np.frombuffer(b"".join(means.sort_by("block")["values"].to_pylist()), np.float32)
+                network = replace(network, parameters=parameters)
     return network
 
 
-def _shard_trainer(network: GatedNetwork, rate: float) -> Callable[[pa.Table], pa.Table]:
+def _shard_trainer(network: GatedNetwork, rate: float, shard_tokens: int) -> Callable[[pa.Table], pa.Table]:
     def train(shard: pa.Table) -> pa.Table:
-        symbols = np.frombuffer(b"".join(shard.sort_by("draw")["symbols"].to_pylist()), np.uint16)
-        parameters = network.trained(symbols, _UPDATES_PER_SHARD, rate).parameters
-        return pa.table({"place": np.arange(len(parameters)), "value": (parameters * _FIXED_POINT).astype(np.int64)})
+        tokens, copy = np.frombuffer(b"".join(shard.sort_by("draw")["tokens"].to_pylist()), np.uint32), network
+        # A very long text makes its shard too large to lay out at once.
+        for part in np.array_split(tokens, max(len(tokens) // shard_tokens, 1)):
+            copy = copy.trained(part, _UPDATES_PER_SHARD, rate)
+        blocks = np.split(copy.parameters, range(_BLOCK_PARAMETERS, len(copy.parameters), _BLOCK_PARAMETERS))
+        return pa.table({"block": np.arange(len(blocks)), "values": [block.tobytes() for block in blocks]})
 
     return train
 
 
+def _average_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of all copies of a block of parameters. Sums of whole numbers come out the same in any order."""
+    total, copies = 0, 0
+    for batch in batches:
+        for values in batch["values"]:
+            total += (np.frombuffer(values.as_buffer(), np.float32) * _FIXED_POINT).astype(np.int64)
+        copies += len(batch)
+    mean = (total / (copies * _FIXED_POINT)).astype(np.float32)
+    yield pa.record_batch({"block": batch["block"][:1], "values": [mean.tobytes()]})
+
+
 def _score(texts: pa.Array, vocabulary: Vocabulary, network: GatedNetwork) -> pa.Array:
-    streams, parts = zip(*(vocabulary.read(texts[rows]) for rows in slices(texts, _WIDE_SLICE_BYTES // 4)), strict=True)
+    streams, parts = zip(*(vocabulary.read(texts[rows]) for rows in slices(texts, _WINDOW_BYTES)), strict=True)
     found = pa.concat_arrays(parts)
     likelihoods = network.log_likelihoods(np.concatenate(streams), found.field("n_tokens").to_numpy())
     return record(**dict(zip(found.type.names, found.flatten(), strict=True)), network=likelihoods / np.log(10))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ SLICE_BYTES = 2 << 20
 ROW_BYTES = 1024
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_CHARACTER = re.compile(rb"[^\x80-\xBF][\x80-\xBF]*")
+# The Korean vowels and final consonants, which form a syllable with what comes before them.
+_JOINING_JAMO = range(0x1160, 0x1200)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -53,13 +57,30 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_windows(text: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """One text in consecutive parts, at least one, that end with the first white space after ``max_bytes``."""
-    data, start = flat_bytes(text)[0], 0
-    while (space := _SPACE.search(data, start + max_bytes)) and space.end() < len(data):
-        yield _as_text(data[start : space.end()])
-        start = space.end()
-    yield _as_text(data[start:])
+def word_windows(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[pa.Array]:
+    """A slice as it is, or a lone text in parts, not copied, that end at the first white space after ``max_bytes``."""
+    return _windows(texts, max_bytes, lambda data, start: (space.end() for space in _SPACE.finditer(data, start)))
+
+
+def character_windows(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[pa.Array]:
+    """Like :func:`word_windows`, but a part ends before the first character that cannot combine with its last."""
+
+    def boundaries(data: np.ndarray, start: int) -> Iterator[int]:
+        for found in _CHARACTER.finditer(data, start):
+            character = bytes(found[0]).decode(errors="replace")[0]
+            if not (category(character).startswith("M") or ord(character) in _JOINING_JAMO):
+                yield found.start()
+
+    return _windows(texts, max_bytes, boundaries)
+
+
+def _windows(texts: pa.Array, max_bytes: int, boundaries: Callable[[np.ndarray, int], Iterator[int]]) -> list[pa.Array]:
+    if len(texts) != 1:
+        return [texts]
+    data, cuts = flat_bytes(texts)[0], [0]
+    while (cut := next(boundaries(data, cuts[-1] + max_bytes), len(data))) < len(data):
+        cuts.append(cut)
+    return [_as_text(part) for part in np.split(data, cuts[1:])]
 
 
 def _as_text(data: np.ndarray) -> pa.Array:

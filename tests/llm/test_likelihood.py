@@ -4,11 +4,12 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stakeline.llm import likelihood
-from stakeline.llm.gru import END, GatedNetwork
-from stakeline.llm.likelihood import ModelSize, score_documents, train_language_model
+from stakeline.llm.gru import END, GatedNetwork, join_tokens
+from stakeline.llm.likelihood import ModelSize, plan_training, score_documents, train_language_model
 from stakeline.llm.queries import document_likelihoods
 from tests.llm.corpora import ascii_lower, bag, document, frame, prose, words_of
 
@@ -33,18 +34,26 @@ def assert_equal_to_plain_counts(rows, docs, training):
 
 
 def stepwise_likelihood(network, text):
-    parts, state, before, total = network._parts(network.parameters), np.zeros(network.hidden), END, 0
-    for symbol in text:
-        fed = np.split(parts.feed @ np.append(parts.embedding[before], 1), 3)
+    def split(token):
+        return int(token) % 2**16, int(token) // 2**16 % 32, int(token) // 2**21
+
+    parts, state, before, total = network._parts(network.parameters), np.zeros(network.hidden), split(END), 0
+    tables = [table for table in (parts.embedding, parts.ending_embedding, parts.hash_embedding) if len(table)]
+    for symbol, ending, word_hash in map(split, text):
+        fed = np.split(parts.feed @ np.append(sum(table[row] for table, row in zip(tables, before)), 1), 3)
         recalled = np.split(parts.recur @ state, 3)
         reset, retain = (1 / (1 + np.exp(-2 * (fed[gate] + recalled[gate]))) for gate in (0, 1))
         state = retain * state + (1 - retain) * np.tanh(fed[2] + reset * recalled[2])
         group = np.searchsorted(network.class_bounds, symbol, "right") - 1
         first, last = network.class_bounds[group : group + 2]
-        for weights, pick in [(parts.classes, group), (parts.members[first:last], symbol - first)]:
-            odds = np.exp(weights @ np.append(state, 1))
+        levels = [(parts.classes, group, 0), (parts.members[first:last], symbol - first, 0)]
+        if (bucket := symbol - len(parts.members) + len(network.priors[0])) >= 0:
+            levels.append((parts.endings, ending, network.priors[0][bucket]))
+            levels.append((parts.hash_classes, word_hash % 16, network.priors[1][bucket, ending]))
+        for weights, pick, prior in levels:
+            odds = np.exp(weights @ np.append(state, 1) + prior)
             total += np.log(odds[pick] / odds.sum())
-        before = symbol
+        before = symbol, ending, word_hash
     return total
 
 
@@ -137,3 +146,40 @@ def test_training_learns_what_only_memory_can_predict():
     trained = GatedNetwork.start(np.bincount(symbols), hidden=16, seed=0).trained(symbols, updates=300, rate=0.03)
     right, wrong = trained.log_likelihoods(np.array([*echo(1), 1, 5, 5, 2, END]), np.array([5, 5]))
     assert right == pytest.approx(math.log(1 / 4), abs=0.4) and wrong < right - 3
+
+
+def test_details_of_rare_words_get_probabilities_that_add_up_and_true_gradients():
+    random = np.random.default_rng(4)
+    untrained = GatedNetwork.start(np.array([5, 9, 4, 3]), hidden=2, seed=0, masses=random.uniform(1, 9, (2, 32, 16)))
+    network = replace(untrained, parameters=random.normal(0, 0.5, len(untrained.parameters)))
+    every_token = np.append([END, 1], join_tokens(*np.mgrid[2:4, :32, :16].reshape(3, -1)))
+    assert sum(math.exp(stepwise_likelihood(network, [token])) for token in every_token) == pytest.approx(1)
+
+    text = join_tokens(*np.array([(3, 31, 2047), (1, 0, 0), (2, 7, 18), (3, 7, 2), (END, 0, 0)]).T)
+    assert network.log_likelihoods(text, np.array([5])) == pytest.approx([stepwise_likelihood(network, text)])
+    gradient, _ = network.gradient(np.roll(text, 1)[:, None], text[:, None], np.zeros((2, 1)))
+    for step in random.normal(0, 1e-6, (20, len(gradient))):
+        down, up = (replace(network, parameters=network.parameters + change) for change in (-step, step))
+        slope = (stepwise_likelihood(down, text) - stepwise_likelihood(up, text)) / 2
+        assert gradient @ step == pytest.approx(slope, rel=1e-5)
+
+
+def test_rare_words_with_the_same_opening_are_told_apart_by_context_and_as_context(spark):
+    pairs = ["left prefixed_one_word up", "right prefixed_two_word down"]
+    docs = [document(n, pairs[n % 2]) for n in range(4000)]
+    model = train_language_model(frame(spark, docs), ModelSize(network_words=0, phases=2))
+    probes = [*pairs, "left prefixed_two_word down", "right prefixed_one_word up", "left prefixed_one_word down"]
+    rows = score_documents(frame(spark, [document(*probe) for probe in enumerate(probes)]), model).orderBy("doc_id")
+    scores = [row.score for row in rows.collect()]
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+    long_text = pa.array([" ".join([prose(1, 300), *pairs])])
+    (whole, found), (in_windows, found_in_windows) = (model.vocabulary.read(long_text, size) for size in (10**6, 20))
+    assert whole.tobytes() == in_windows.tobytes() == model.vocabulary.tokens(long_text, 20)[0].as_py()
+    for name in found.type.names:
+        assert found_in_windows[0][name].as_py() == pytest.approx(found[0][name].as_py())
+
+
+def test_a_larger_corpus_is_learned_in_more_phases():
+    plans = [plan_training(n_tokens, ModelSize()) for n_tokens in (0, 10**8, 10**13)]
+    assert plans == [(4, 1), (9, 11), (424, 22493)]

@@ -11,6 +11,7 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import shake_128
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.rows import doc_id
-from stakeline.llm.texts import map_texts, numbered, owners_of, record, slices
+from stakeline.llm.texts import character_windows, map_texts, numbered, owners_of, record, slices
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -28,9 +29,12 @@ MIN_SCORE = 0.07
 
 _LETTER_BITS = 21
 _SPACE = ord(" ")
+_FIRST_MARK = ord("\N{COMBINING GRAVE ACCENT}")
 # A slice's profiles are one dense product of texts by trigrams, which pays only while both are few.
 _PROFILE_SLICE_BYTES = 128 << 10
+_WINDOW_BYTES = 1 << 20
 _TRIGRAMS_AT_ONCE = 256
+_BOUND_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,13 +44,11 @@ class LanguageProfiles:
     languages: tuple[str, ...]
     prototypes: np.ndarray
 
-    def classify(self, texts: pa.Array) -> pa.Array:
-        trigrams, owners = _trigrams(texts)
-        distinct, codes = numbered(trigrams)
-        shape = (len(texts), len(distinct))
-        counts = np.bincount(owners * shape[1] + codes, minlength=shape[0] * shape[1]).reshape(shape)
-        profiles = bundle(distinct.to_numpy(), _damped(counts.astype(np.float32)), self.prototypes.shape[1])
-        profiles = profiles.astype(float)
+    def classify(self, texts: pa.Array, window_bytes: int = _WINDOW_BYTES) -> pa.Array:
+        trigrams, counts = _trigram_counts(texts, window_bytes)
+        profiles = np.zeros((len(texts), self.prototypes.shape[1]))
+        for some in (slice(start, start + _BOUND_AT_ONCE) for start in range(0, len(trigrams), _BOUND_AT_ONCE)):
+            profiles += bundle(trigrams[some], _damped(counts[:, some].astype(np.float32)), profiles.shape[1])
         lengths = np.linalg.norm(profiles, axis=1)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
@@ -89,7 +91,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     The score is the cosine with the nearest prototype, or 0 if that is negative. Of equally near languages the first
     by code point wins. A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-    was learned. Repeated rows get the same answer, and an empty table gives an empty result.
+    was learned. Repeated rows get the same answer, and an empty table gives an empty result. A long text is read a
+    megabyte at a time, and beyond that needs memory only for its distinct trigrams.
     """
     return docs.select(doc_id(), _prediction(profiles).alias("found")).select("doc_id", "found.*")
 
@@ -113,17 +116,51 @@ def _prediction(profiles: LanguageProfiles) -> Column:
     return map_texts(profiles.classify, "lang_pred string, score double", _PROFILE_SLICE_BYTES)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All trigrams, three code points to a number, and the text of each. A run of non-letters is one space."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    owners = owners_of(np.array([len(text) for text in padded], np.int64))
+def _trigram_counts(texts: pa.Array, window_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of a slice, and a row of their counts for each text."""
+    known, counts = np.zeros(0, np.int64), np.zeros((len(texts), 0), np.int64)
+    for trigrams, owners in _trigrams(texts, window_bytes):
+        distinct, codes = numbered(trigrams)
+        shape = (len(texts), len(distinct))
+        more = np.bincount(owners * shape[1] + codes, minlength=shape[0] * shape[1]).reshape(shape)
+        known, counts = _merged(known, counts, distinct.to_numpy(), more) if len(known) else (distinct.to_numpy(), more)
+    return known, counts
+
+
+def _merged(known: np.ndarray, counts: np.ndarray, new: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    both = np.concatenate([known, new])
+    order = np.argsort(both, kind="stable")
+    starts = np.flatnonzero(np.diff(both[order], prepend=-1))
+    return both[order[starts]], np.add.reduceat(np.hstack([counts, more])[:, order], starts, axis=1)
+
+
+def _trigrams(texts: pa.Array, window_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window, all trigrams, three code points to a number, and the text of each.
+
+    Texts are lower-cased and composed. A mark that follows a letter is a letter, and a run of non-letters is one space.
+    """
+    windows, carried = character_windows(texts, window_bytes), " "
+    for window in windows:
+        closing = " " if window is windows[-1] else ""
+        padded = [f"{carried}{normalize('NFC', text)}{closing}" for text in pc.utf8_lower(window).to_pylist()]
+        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        owners = owners_of(np.array([len(text) for text in padded], np.int64))
+        is_letter = _are_letters(points)
+        stays = np.concatenate([[True], is_letter[1:] | is_letter[:-1] | (owners[1:] != owners[:-1])])
+        letters, owners = np.where(is_letter, points, _SPACE)[stays].astype(np.int64), owners[stays]
+        trigrams = letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
+        in_one_text, carried = owners[:-2] == owners[2:], "".join(map(chr, letters[-2:]))
+        yield trigrams[in_one_text], owners[2:][in_one_text]
+
+
+def _are_letters(points: np.ndarray) -> np.ndarray:
+    """The first of the code points is a space, or else was found to be a letter in the window before."""
     is_letter = np.strings.isalpha(points.view("<U1"))
-    stays = np.concatenate([[True], is_letter[1:] | is_letter[:-1] | (owners[1:] != owners[:-1])])
-    letters, owners = np.where(is_letter, points, _SPACE)[stays].astype(np.int64), owners[stays]
-    trigrams = letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
-    in_one_text = owners[:-2] == owners[2:]
-    return trigrams[in_one_text], owners[2:][in_one_text]
+    is_letter[0] = points[0] != _SPACE
+    others = np.unique(points[(points >= _FIRST_MARK) & ~is_letter])
+    if marks := [point for point in others.tolist() if category(chr(point)).startswith("M")]:
+        return is_letter[np.maximum.accumulate(np.where(np.isin(points, marks), 0, np.arange(len(points))))]
+    return is_letter
 
 
 def _damped(counts: np.ndarray) -> np.ndarray:
@@ -157,8 +194,9 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar,
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, docs in _by_language(batches):
         for rows in slices(docs["text"], 4 * _PROFILE_SLICE_BYTES):
-            trigrams, counts = pc.value_counts(_trigrams(docs["text"][rows])[0]).flatten()
-            yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "trigram": trigrams, "n": counts})
+            for found, _ in _trigrams(docs["text"][rows], _WINDOW_BYTES):
+                trigrams, counts = pc.value_counts(found).flatten()
+                yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "trigram": trigrams, "n": counts})
 
 
 def _bundle_counts(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,16 @@
 import zlib
 from collections import Counter
+from functools import cache
+from hashlib import shake_128
+from unicodedata import category, normalize
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stakeline.llm.language import bundle, identify_languages, keep_languages, learn_languages
 from stakeline.llm.queries import document_languages, read_table
-from tests.llm.corpora import SYLLABLES, bag, document, frame, prose, write_corpus
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, bag, document, frame, prose, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +76,37 @@ def test_trigram_vectors_are_nearly_orthogonal_even_with_the_same_letters():
     vectors = bundle(trigrams, np.eye(6), 2048)
     assert set(vectors.ravel()) == {-1, 1}
     assert vectors @ vectors.T / 2048 == pytest.approx(np.eye(6), abs=0.1)
+
+
+@cache
+def letter_vector(letter):
+    return 1 - 2 * np.unpackbits(np.frombuffer(shake_128(ord(letter).to_bytes(4)).digest(256), np.uint8)).astype(int)
+
+
+def plain_profile(*texts):
+    counts, profile = Counter(), np.zeros(2048)
+    for text in texts:
+        spelled = " "
+        for character in normalize("NFC", "".join(character.lower()[0] for character in text)) + " ":
+            is_letter = character.isalpha() or (category(character)[0] == "M" and spelled[-1] != " ")
+            spelled += character if is_letter else " " * (spelled[-1] != " ")
+        counts.update(zip(spelled, spelled[1:], spelled[2:]))
+    for (a, b, c), n in counts.items():
+        profile += round(2 * n**0.5) * np.roll(letter_vector(a), 16) * np.roll(letter_vector(b), 8) * letter_vector(c)
+    return profile / (np.linalg.norm(profile) or 1)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 9, 10**6])
+def test_scores_equal_plain_cosines_however_a_text_is_cut(profiles, window_bytes):
+    training = {language: [prose(n + k, 300, language) for k in (0, 4, 8)] for n, language in enumerate(SYLLABLES)}
+    prototypes = {language: plain_profile(*texts) for language, texts in training.items()}
+    marked = ["किताबें  हैं", "1\u0301 \u0301a\u0323\u0308\u0308\u0308b", normalize("NFD", "한글 déjà")]
+    for text in [*ODD_TEXTS[1:], *marked, *(prose(99, 30, language) for language in SYLLABLES)]:
+        profile, (found,) = plain_profile(text), profiles.classify(pa.array([text]), window_bytes).to_pylist()
+        score, language = max((profile @ prototype, language) for language, prototype in prototypes.items())
+        assert found == {"lang_pred": language if profile.any() else "und", "score": pytest.approx(max(score, 0))}
+
+
+def test_languages_that_differ_only_in_vowel_signs_are_told_apart(spark):
+    docs = frame(spark, [document(1, "किताब मिलाप", "ia"), document(2, "कुतुब मुलुप", "uu")])
+    assert bag(identify_languages(docs, learn_languages(docs))) == {(1, "ia", 1.0): 1, (2, "uu", 1.0): 1}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from stakeline.llm.rows import doc_id, row_hash, take_rows
-from stakeline.llm.texts import as_bytes, map_texts
+from stakeline.llm.texts import SLICE_BYTES, as_bytes, map_texts, word_windows
 from stakeline.operators.graphs import connected_components
 from stakeline.operators.joins import lookup
 from stakeline.runtime import Keep, materialize, scratch, union_all
@@ -43,7 +43,8 @@ def near_duplicates(
     several texts share the id, one of them. No link is missed: ``max_bucket`` only says when a bucket is split.
 
     A text without words, or a null one, has the fingerprint 0 and is linked like any other. Null ids come last, so a
-    component's id is null only if it has no other. Repeated rows get the same answer; no rows give no rows.
+    component's id is null only if it has no other. Repeated rows get the same answer; no rows give no rows. A long
+    text is hashed a few megabytes at a time, with its last words carried from one part to the next.
     """
     with scratch(docs.sparkSession) as keep:
         fingerprint = map_texts(partial(fingerprints, shingle_words=shingle_words), "long").alias("fingerprint")
@@ -73,25 +74,53 @@ def drop_near_duplicates(
     return take_rows(docs, firsts.select("doc_id", "row_hash").distinct(), F.lit(1))
 
 
-def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+def fingerprints(texts: pa.Array, shingle_words: int, window_bytes: int = SLICE_BYTES) -> pa.Array:
     """Per text, the bits that are set in over half of the XXH64 hashes of its shingles, repeats included.
 
     A shingle is ``shingle_words`` words, or all if there are fewer, with A-Z in lower case and one space between them.
     """
-    majority = np.zeros((len(texts), 64), bool)
-    for row, text in enumerate(as_bytes(texts)):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.frombuffer(b"".join(map(xxh64_digest, shingles, repeat(_HASH_SEED))), np.uint8)
-        bits = np.unpackbits(hashes).reshape(-1, 64)
-        majority[row] = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return pa.array(np.packbits(majority).view(">i8").astype(np.int64))
+    windows, carried = word_windows(texts, window_bytes), []
+    votes, shingles = np.zeros((len(texts), 64), np.int64), np.zeros(len(texts), np.int64)
+    for window in windows:
+        is_last = window is windows[-1]
+        for row, text in enumerate(as_bytes(window)):
+            words = carried + text.lower().split()
+            width = min(shingle_words, len(words)) if is_last and not shingles[row] else shingle_words
+            spelled = map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+            hashes = np.frombuffer(b"".join(map(xxh64_digest, spelled, repeat(_HASH_SEED))), np.uint8)
+            votes[row] += np.unpackbits(hashes).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            shingles[row] += len(hashes) // 8
+            carried = [] if is_last else words[max(len(words) - shingle_words + 1, 0) :]
+    return pa.array(np.packbits(2 * votes > shingles[:, None]).view(">i8").astype(np.int64))
+
+
+def segment_masks(max_distance: int) -> list[int]:
+    """The bits of each segment, as signed 64-bit numbers."""
+    segments = np.array_split(1 << np.arange(64, dtype=np.int64), max_distance // 2 + 1)
+    return [int(np.bitwise_or.reduce(segment)) for segment in segments]
 
 
 def variant_masks(max_distance: int) -> list[int]:
-    """Every segment's bits without one of them, as signed 64-bit numbers."""
-    segments = np.array_split(1 << np.arange(64, dtype=np.int64), max_distance // 2 + 1)
-    return [int(np.bitwise_or.reduce(segment) ^ wildcard) for segment in segments for wildcard in segment]
+    """Every segment's bits without one of them."""
+    wildcards = (1 << np.arange(64, dtype=np.int64)).tolist()
+    return [segment ^ bit for segment in segment_masks(max_distance) for bit in wildcards if segment & bit]
+
+
+def shared_variants(distinct: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
+    """``fingerprint, bits, mask, members`` for the variants that several of the ``distinct`` fingerprints have.
+
+    Variants are made of distinct segments, of which a bucket has two at most: one for each value of its wildcard. So
+    they are shuffled once and evenly, and fingerprints meet only the shared ones, in a join that spreads hot segments.
+    """
+    segments = _indexed(distinct, _longs(segment_masks(max_distance))).toDF("fingerprint", "segment", "value")
+    counted = segments.groupBy("segment", "value").count()
+    variants = counted.withColumn("mask", F.explode(_longs(variant_masks(max_distance)))).where("mask & ~segment = 0")
+    buckets = variants.groupBy(F.expr("value & mask AS bits"), "mask", "segment").agg(
+        F.sum("count").alias("members"), F.array_distinct(F.array(F.min("value"), F.max("value"))).alias("value")
+    )
+    by_segment = buckets.where("members > 1").withColumn("value", F.explode("value")).groupBy("segment", "value")
+    shared = keep(by_segment.agg(F.collect_list(F.struct(*_SIGNATURE, "members")).alias("buckets")))
+    return lookup(segments, shared, ["segment", "value"]).select("fingerprint", F.inline("buckets"))
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, max_bucket: int, keep: Keep) -> DataFrame:
@@ -100,16 +129,20 @@ def spanning_links(distinct: DataFrame, max_distance: int, max_bucket: int, keep
     A bucket of more than ``max_bucket`` is not searched but indexed again under longer signatures, until none is left.
     """
     limit = max(max_bucket, 2**max_distance)
-    entries, links = _indexed(distinct, F.array(*(F.lit(m).cast("long") for m in variant_masks(max_distance)))), []
+    shared, links = keep(shared_variants(distinct, max_distance, keep)), []
     while True:
-        buckets = entries.groupBy(*_SIGNATURE).agg(F.count("*").alias("members")).where("members > 1")
-        shared = keep(entries.join(buckets, _SIGNATURE))
         links.append(_verified(shared.where(f"members <= {limit}"), max_distance))
         crowded = shared.where(f"members > {limit}")
         if crowded.isEmpty():
             # A task that is run again may choose another forest, so none is shuffled before it is stored.
             return keep(union_all(links).mapInArrow(_spanning_forest, "a long, b long")).distinct()
         entries = keep(_split(crowded, max_distance))
+        buckets = entries.groupBy(*_SIGNATURE).agg(F.count("*").alias("members")).where("members > 1")
+        shared = keep(lookup(entries, buckets, _SIGNATURE, no_larger_than=entries))
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*(F.lit(value).cast("long") for value in values))
 
 
 def _indexed(rows: DataFrame, masks: Column) -> DataFrame:
@@ -129,7 +162,7 @@ def _split(crowded: DataFrame, max_distance: int) -> DataFrame:
             f"transform(sequence(0, {max_distance}), hand -> aggregate(sequence(0, 63), ~varying, {add_bit})) AS masks",
         )
     )
-    return _indexed(crowded.join(masks, _SIGNATURE), F.col("masks")).distinct()
+    return _indexed(lookup(crowded, masks, _SIGNATURE, no_larger_than=crowded), F.col("masks")).distinct()
 
 
 def _verified(entries: DataFrame, max_distance: int) -> DataFrame:

@@ -2,13 +2,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from stakeline.llm.queries import near_duplicate_groups
-from stakeline.llm.simhash import drop_near_duplicates, spanning_links, variant_masks
+from stakeline.llm.simhash import drop_near_duplicates, fingerprints, shared_variants, spanning_links, variant_masks
 from stakeline.runtime import literal_table, materialize
-from tests.llm.corpora import ascii_lower, bag, document, frame, prose, words_of, write_corpus
+from tests.llm.corpora import ODD_TEXTS, ascii_lower, bag, document, frame, prose, words_of, write_corpus
 
 
 def fingerprint(text):
@@ -83,3 +84,16 @@ def test_near_fingerprints_always_share_a_variant(max_distance):
     for _ in range(2000):
         difference = sum(1 << bit for bit in draw.sample(range(64), max_distance))
         assert any(difference & mask == 0 for mask in masks)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 12, 200])
+def test_a_text_that_is_hashed_in_windows_gets_the_fingerprint_of_the_whole(window_bytes):
+    for text in [*ODD_TEXTS[1:], "just three words  \n ", prose(1, 300)]:
+        assert fingerprints(pa.array([text]), 3, window_bytes)[0].as_py() % 2**64 == fingerprint(text)
+
+
+def test_a_segment_that_a_third_of_the_fingerprints_share_is_spread_over_the_tasks(spark, like_a_cluster):
+    distinct = spark.range(3000).selectExpr("IF(id % 3 = 0, shiftleft(xxhash64(id), 32), xxhash64(id)) AS fingerprint")
+    crowded = shared_variants(distinct, 3, materialize).where(f"members = 1000 AND mask = {variant_masks(3)[0]}")
+    tasks = bag(crowded.selectExpr("spark_partition_id()"))
+    assert tasks.total() == 1000 and max(tasks.values()) < 200

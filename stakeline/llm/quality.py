@@ -6,7 +6,10 @@ would condemn a small host for one bad page; they are first shrunk towards a bet
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from io import BytesIO
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.rows import doc_id
-from stakeline.llm.texts import as_bytes, map_texts, numbered, record, split_words
+from stakeline.llm.texts import (
+    SLICE_BYTES,
+    as_bytes,
+    map_texts,
+    offsets_of,
+    owners_of,
+    record,
+    split_words,
+    word_windows,
+)
 from stakeline.operators.joins import lookup
 from stakeline.runtime import materialize
 
@@ -69,9 +81,10 @@ def measure_documents(docs: DataFrame, host: Column | str, rules: QualityRules)
 
     Words are runs of characters other than ASCII white space; a null text has none. ``word_chars`` are their code
     points, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words that lie
-    in a window of eight which the text has more than once.
+    in a window of eight which the text has more than once. A long text is split a few megabytes at a time; since
+    repeats may lie any distance apart, it then still takes some twenty bytes per word, and its distinct lines.
     """
-    measures = map_texts(_measure, ", ".join(f"{name} long" for name in MEASURES))
+    measures = map_texts(measure_texts, ", ".join(f"{name} long" for name in MEASURES))
     host = F.col(host) if isinstance(host, str) else host
     measured = docs.select(doc_id(), host.cast("string").alias("host"), measures.alias("measures"))
     flagged = measured.select("doc_id", "host", "measures.*").withColumns(rules.failures())
@@ -105,39 +118,74 @@ def fit_beta_prior(hosts: DataFrame, max_strength: float) -> tuple[float, float]
     return mean, max_strength if correlation <= 0 else min(max(1 / correlation - 1, 1.0), max_strength)
 
 
-def _measure(texts: pa.Array) -> pa.Array:
-    words, owners = split_words(texts)
-    contents = as_bytes(texts)
+def measure_texts(texts: pa.Array, window_bytes: int = SLICE_BYTES) -> pa.Array:
+    parts = []
+    n_words, word_chars, n_symbols = np.zeros((3, len(texts)), np.int64)
+    for window in word_windows(texts, window_bytes):
+        words, owners = split_words(window)
+        n_words += np.bincount(owners, minlength=len(texts))
+        word_chars += np.bincount(owners, pc.utf8_length(words).to_numpy(), len(texts)).astype(np.int64)
+        n_symbols += [len(text) - len(text.translate(None, SYMBOLS)) for text in as_bytes(window)]
+        parts.append(pc.dictionary_encode(words))
+    codes = pa.chunked_array(parts).unify_dictionaries().combine_chunks().indices.to_numpy()
+    parts.clear()
     return record(
-        n_words=np.bincount(owners, minlength=len(texts)),
-        word_chars=np.bincount(owners, pc.utf8_length(words).to_numpy(), len(texts)).astype(np.int64),
-        n_symbols=pa.array([len(text) - len(text.translate(None, SYMBOLS)) for text in contents]),
-        n_dup_lines=pa.array([_repeated_lines(text) for text in contents]),
-        n_repeat_words=np.bincount(owners[_in_repeated_window(numbered(words)[1], owners)], minlength=len(texts)),
+        n_words=n_words,
+        word_chars=word_chars,
+        n_symbols=n_symbols,
+        n_dup_lines=pa.array(list(map(_repeated_lines, as_bytes(texts)))),
+        n_repeat_words=_repeated_words(codes, offsets_of(n_words), max(window_bytes // 4, 1)),
     )
 
 
 def _repeated_lines(text: bytes) -> int:
-    lines = list(filter(bytes.strip, text.split(b"\n")))
-    return len(lines) - len(set(lines))
-
-
-def _in_repeated_window(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Which words lie in a window that their text has twice. Hashes find suspects, whose words are then compared."""
-    covered = np.zeros(len(codes), bool)
-    starts = np.flatnonzero(owners[REPEAT_WINDOW - 1 :] == owners[: 1 - REPEAT_WINDOW])
-    hashes = owners[starts].view(np.uint64)
-    for step in range(REPEAT_WINDOW):
-        hashes = hashes * _ROLLING_BASE + codes[step:][starts].view(np.uint64)
-    starts = starts[_occurs_again(hashes)]
-    windows = np.stack([owners[starts], *(codes[starts + step] for step in range(REPEAT_WINDOW))], 1, dtype=np.int32)
-    starts = starts[_occurs_again(windows.view(f"V{windows.itemsize * windows.shape[1]}").ravel())]
+    lines = Counter(line.removesuffix(b"\n") for line in BytesIO(text) if not line.isspace())
+    return lines.total() - len(lines)
+
+
+def _repeated_words(codes: np.ndarray, bounds: np.ndarray, at_once: int) -> np.ndarray:
+    """Per text, the words in a window that it has twice. Hashes find suspects, whose words are then compared."""
+    ranges = [(start, min(start + at_once, len(codes))) for start in range(0, len(codes), at_once)]
+    hashes = np.empty(len(codes), np.uint64)
+    for start, stop in ranges:
+        hashes[start:stop] = _window_hashes(codes, bounds, start, stop)
+    twice = _occurring_again(hashes)
+
+    # Each suspect is compared with one window of the same hash; those that differ from it get another in a next pass.
+    is_open, is_repeated = np.ones(len(codes), bool), np.zeros(len(codes), bool)
+    while len(twice) and is_open.any():
+        examples = np.full(len(twice), -1)
+        for start, stop in ranges:
+            found = np.searchsorted(twice[:-1], hashes[start:stop])
+            suspects = np.flatnonzero(is_open[start:stop] & (twice[found] == hashes[start:stop]))
+            text = np.searchsorted(bounds, start + suspects, "right")
+            suspects = suspects[start + suspects + REPEAT_WINDOW <= bounds[text]]
+            found, suspects = found[suspects], start + suspects
+            examples[found] = np.where(examples[found] < 0, suspects, examples[found])
+            others = examples[found]
+            is_same = np.searchsorted(bounds, suspects, "right") == np.searchsorted(bounds, others, "right")
+            for step in range(REPEAT_WINDOW):
+                is_same &= codes[suspects + step] == codes[others + step]
+            is_twin = is_same & (suspects != others)
+            is_repeated[suspects[is_twin]] = is_repeated[others[is_twin]] = True
+            is_open[start:stop], is_open[suspects] = False, ~is_same
+
+    covered = is_repeated.copy()
+    for step in range(1, REPEAT_WINDOW):
+        covered[step:] |= is_repeated[:-step]
+    return np.array([np.count_nonzero(covered[start:stop]) for start, stop in pairwise(bounds)], np.int64)
+
+
+def _window_hashes(codes: np.ndarray, bounds: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """A hash of the text's number and of the words from each place on, be they all in that text or not."""
+    hashes = owners_of(np.diff(bounds.clip(start, stop))).view(np.uint64)
+    words = np.append(codes[start : stop + REPEAT_WINDOW], [0] * REPEAT_WINDOW).view(np.uint64)
     for step in range(REPEAT_WINDOW):
-        covered[starts + step] = True
-    return covered
+        hashes = hashes * _ROLLING_BASE + words[step : step + len(hashes)]
+    return hashes
 
 
-def _occurs_again(values: np.ndarray) -> np.ndarray:
-    contents = pa.Array.from_buffers(pa.binary(values.itemsize), len(values), [None, pa.py_buffer(values)])
-    _, codes = numbered(contents)
-    return np.bincount(codes)[codes] > 1
+def _occurring_again(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    is_repeat = ordered[1:] == ordered[:-1]
+    return ordered[1:][is_repeat & np.diff(is_repeat, prepend=False)]

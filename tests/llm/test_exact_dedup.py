@@ -1,5 +1,6 @@
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -43,3 +44,14 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark, like_a_cluster, capsy
     # Applying the decisions shuffles the documents just once.
     kept.explain()
     assert len(re.findall(r"Exchange .*\bkey#", capsys.readouterr().out)) == 1
+
+
+def test_groups_and_digests_equal_those_of_a_dictionary(spark, odd_folder, odd_docs):
+    groups = defaultdict(list)
+    for doc in sorted(odd_docs, key=lambda doc: (doc["doc_id"] is None, doc["doc_id"] or 0)):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", doc["text"] or "")].append(doc["doc_id"])
+    assert bag(exact_duplicate_groups(spark, odd_folder)) == Counter(
+        (doc_id, ids[0], len(ids), place == 0, sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for place, doc_id in enumerate(ids)
+    )

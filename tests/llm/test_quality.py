@@ -2,12 +2,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stakeline.llm.quality import MEASURES, domain_of, fit_beta_prior, judge_quality
+from stakeline.llm import quality
+from stakeline.llm.quality import MEASURES, domain_of, fit_beta_prior, judge_quality, measure_texts
 from stakeline.llm.queries import quality_verdicts
 from stakeline.runtime import literal_table
-from tests.llm.corpora import bag, document, frame, prose, words_of, write_corpus
+from tests.llm.corpora import ODD_TEXTS, bag, document, frame, prose, words_of, write_corpus
 
 
 def measures(text):
@@ -57,3 +59,32 @@ def test_the_prior_is_recovered_from_hosts_of_unequal_size(spark):
 def test_hosts_can_come_from_addresses(spark):
     urls = literal_table(spark, [("https://WWW.Example.com/a?b",), ("not an address",), (None,)], "url string")
     assert bag(urls.select(domain_of("url"))) == {("example.com",): 1, (None,): 2}
+
+
+@pytest.mark.parametrize("base", [quality._ROLLING_BASE, np.uint64(1)], ids=["usual hashes", "colliding hashes"])
+@pytest.mark.parametrize("window_bytes", [12, 10**6])
+def test_measures_do_not_depend_on_windows_or_on_hashes(monkeypatch, base, window_bytes):
+    monkeypatch.setattr(quality, "_ROLLING_BASE", base)
+    random = np.random.default_rng(1)
+    texts = ODD_TEXTS[1:] + ["".join(random.choice(["a ", "b\n"], size)) for size in range(0, 120, 4)]
+    expected = [dict(zip(MEASURES, measures(text))) for text in texts]
+    assert measure_texts(pa.array(texts), window_bytes).to_pylist() == expected
+    assert [measure_texts(pa.array([text]), window_bytes)[0].as_py() for text in texts] == expected
+
+
+def test_the_verdicts_use_posterior_means_that_equal_a_numerical_integral(spark, tmp_path):
+    records = {f"good{n}": (1 + n % 5, 20) for n in range(10)} | {"spam": (30, 3), "tiny": (2, 1)}
+    docs = [
+        document(n, "buy" if n < bad else prose(1, 40), source=host)
+        for host, (bad, good) in records.items()
+        for n in range(bad + good)
+    ]
+    verdicts = quality_verdicts(spark, write_corpus(tmp_path, docs)).where("NOT base_failed")
+    hosts = literal_table(spark, [(bad + good, bad) for bad, good in records.values()], "documents long, failed long")
+    (mean, strength), rates = fit_beta_prior(hosts, 1000), np.linspace(0, 1, 20_001)[1:-1]
+    prior = rates ** (mean * strength - 1) * (1 - rates) ** ((1 - mean) * strength - 1)
+    for host, rate, kept in bag(verdicts, "host", "host_failure_rate", "kept"):
+        bad, good = records[host]
+        assert rate == pytest.approx(np.average(rates, weights=prior * rates**bad * (1 - rates) ** good), rel=1e-3)
+        assert kept == (rate <= 0.5)
+    assert bag(verdicts.where("host = 'spam'"), "kept") == {(False,): 3}

@@ -2,7 +2,8 @@
 
 Each document's bag of token ids is projected to a point in a few dimensions. A Hilbert curve visits that space without
 jumps, so documents that follow each other along it are near each other. Their ids are laid end to end in that order and
-cut wherever a sequence is full, which leaves room for padding only in the very last one.
+cut wherever a sequence is full, which leaves room for padding only in the very last one. A repeated
+document would lie next to itself and teach a model to copy, so each of its copies is packed in another pass.
 """
 
 from __future__ import annotations
@@ -10,23 +11,28 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.rows import doc_id, row_hash
+from stakeline.llm.rows import doc_id, repeat_rows, row_hash
 from stakeline.llm.texts import map_texts, record, slices
+from stakeline.llm.token_counts import spliced_ids
 from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer, load_tokenizer
 from stakeline.operators.ranking import with_running_totals
 from stakeline.runtime import materialize
 
 SEQUENCE_LENGTH = 4096
 DIMENSIONS = 6
+WHOLE_TEXT_BYTES = 1 << 18
 
 _KEY_BITS = 63
-_PIECE_NUMBERS = ("doc_id", "curve_key", "doc_tokens", "start", "length", "sequence_id", "offset")
+_PIECES_PER_BATCH = 1024
+_PIECE_NUMBERS = ("doc_id", "copy_no", "curve_key", "doc_tokens", "start", "length", "sequence_id", "offset")
 
 
 def pack_documents(
@@ -37,23 +43,28 @@ def pack_documents(
     dimensions: int = DIMENSIONS,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per piece: ``doc_id, curve_key, doc_tokens, start, length, sequence_id, offset, ids``.
+    """One row per piece: ``doc_id, copy_no, curve_key, doc_tokens, start, length, sequence_id, offset, ids``.
 
     A document is the ids of its whole text and then ``end_id``. A piece holds ``length`` of them from ``start`` on, as
     little-endian unsigned 32-bit numbers in ``ids``, and lies at ``offset`` in its sequence. Sequences are numbered
     from 0 along the curve; documents at the same point follow each other by id, so every run gives the same result.
 
-    A null or empty text is the end id alone. Each of repeated rows is packed, and no rows give no pieces.
+    A null or empty text is the end id alone, and no rows give no pieces. Repeated rows are numbered from 0 in
+    ``copy_no``, and all documents' first copies come before any second one. A text of over ``WHOLE_TEXT_BYTES`` is
+    encoded in spliced chunks, which gives the same ids.
     """
     if not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"the curve needs 2 to {_KEY_BITS} dimensions")
-    encoder = _Encoder(load_tokenizer(docs.sparkSession, tokenizer_path), end_id, dimensions, seed)
+    encoder = _Encoder(load_tokenizer(docs.sparkSession, tokenizer_path), end_id, dimensions, seed, WHOLE_TEXT_BYTES)
     encoding = map_texts(encoder.encode, "curve_key long, doc_tokens long, ids binary", TOKENIZER_SLICE_BYTES)
     encoded = docs.select(doc_id(), row_hash(), encoding.alias("encoding")).select("doc_id", "row_hash", "encoding.*")
     stored = materialize(encoded.withColumn("key", F.monotonically_increasing_id()))
     # Only narrow rows are range-sorted; the ids move once, to meet their place.
-    order = ["curve_key", "doc_id", "row_hash", "key"]
-    places = with_running_totals(stored.drop("ids"), order, {"reached": "doc_tokens"}).select("key", "reached")
+    order = ["curve_key", "doc_id", "row_hash"]
+    distinct = stored.groupBy(*order, "doc_tokens").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    copies = repeat_rows(distinct, "copies", "copy_no")
+    placed = with_running_totals(copies, ["copy_no", *order, "key"], {"reached": "doc_tokens"})
+    places = placed.select("key", "copy_no", "reached")
     schema = ", ".join([*(f"{name} long" for name in _PIECE_NUMBERS), "ids binary"])
     return stored.join(places, "key").mapInArrow(partial(_cut, sequence_length=sequence_length), schema)
 
@@ -92,6 +103,7 @@ class _Encoder:
     end_id: int
     dimensions: int
     seed: int
+    whole_text_bytes: int
 
     @cached_property
     def _directions(self) -> np.ndarray:
@@ -100,7 +112,10 @@ class _Encoder:
         return np.random.default_rng(self.seed).standard_normal((n_ids, self.dimensions))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        documents = self.tokenizer.ids(texts)
+        is_long = pc.binary_length(texts).to_numpy() > self.whole_text_bytes
+        documents = self.tokenizer.ids(pc.if_else(is_long, "", texts))
+        for row in np.flatnonzero(is_long):
+            documents[row] = spliced_ids(self.tokenizer, texts[row].as_py())
         narrowest = np.min_scalar_type(len(self._directions) - 1).newbyteorder("<")
         end = np.array(self.end_id, narrowest).tobytes()
         bits = _KEY_BITS // self.dimensions
@@ -122,8 +137,8 @@ def _cut(batches: Iterator[pa.RecordBatch], sequence_length: int) -> Iterator[pa
     schema = pa.schema([*((name, pa.int64()) for name in _PIECE_NUMBERS), ("ids", pa.binary())])
     for batch in batches:
         for rows in slices(batch["ids"]):
-            pieces = [piece for doc in batch[rows].to_pylist() for piece in _pieces(doc, sequence_length)]
-            yield pa.RecordBatch.from_pylist(pieces, schema)
+            pieces = (piece for doc in batch[rows].to_pylist() for piece in _pieces(doc, sequence_length))
+            yield from (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(pieces, _PIECES_PER_BATCH))
 
 
 def _pieces(doc: dict, sequence_length: int) -> Iterator[dict]:

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from xxhash import xxh64_intdigest
 from stakeline.llm.rows import doc_id
 from stakeline.llm.texts import map_texts, slices
 from stakeline.llm.tokenizer import TOKENIZER_SLICE_BYTES, TaskTokenizer, Tokens, load_tokenizer
-from stakeline.runtime import materialize, scratch, union_all
+from stakeline.runtime import estimated_bytes, materialize, scratch, union_all
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
@@ -37,6 +38,8 @@ _WIDENING = 4
 _AGREEING_TOKENS = 4
 _LOOK_AHEAD = 4
 _CHUNKS_PER_BATCH = 64
+# Encoding with offsets costs far more than the chunks' size suggests, so their tasks are small.
+_TASK_BYTES = 1 << 20
 
 _CHUNK_PLACE = "key long, doc_id long, n_bytes long, start long"
 _PLACE_FIELDS = [(name, pa.int64()) for name in ("key", "doc_id", "n_bytes", "start")]
@@ -61,9 +64,9 @@ def count_tokens(
 
     with scratch(docs.sparkSession) as keep:
         long = keep(texts.where(f"n_bytes > {chunk_chars}").withColumn("key", F.monotonically_increasing_id()))
-        pending = long
+        pending, tasks = long, 1 + estimated_bytes(long) // _TASK_BYTES
         while True:
-            spliced = materialize(_splice(_encode_in_chunks(pending, tokenizer, chunk_chars, overlap_chars)))
+            spliced = materialize(_splice(_encode_in_chunks(pending, tokenizer, chunk_chars, overlap_chars, tasks)))
             aligned, failed = spliced.where("is_aligned"), spliced.where("NOT is_aligned")
             counted.append(aligned.drop("key", "is_aligned").withColumn("overlap_chars", F.lit(overlap_chars)))
             if failed.isEmpty():
@@ -73,9 +76,27 @@ def count_tokens(
             chunk_chars = max(chunk_chars, 2 * overlap_chars)
 
 
-def _encode_in_chunks(docs: DataFrame, tokenizer: TaskTokenizer, chunk_chars: int, overlap: int) -> DataFrame:
+def spliced_ids(
+    tokenizer: TaskTokenizer, text: str, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
+) -> np.ndarray:
+    """The ids of one text, by the same splicing within a task, so that the tokenizer sees only a chunk at a time."""
+    done, ids, tail, skipped = [], np.zeros(0, np.uint32), None, 0
+    for start in range(0, max(len(text) - overlap, 1), chunk_chars):
+        next_ids, head, next_tail = _encode_chunk(tokenizer, text[start : start + chunk_chars + overlap], overlap)
+        if tail is not None:
+            if (seam := next(filter(head.__contains__, tail), None)) is None:
+                return spliced_ids(tokenizer, text, max(chunk_chars, 2 * _WIDENING * overlap), _WIDENING * overlap)
+            done.append(ids[skipped : tail[seam]])
+            skipped = head[seam]
+        ids, tail = np.array(next_ids, np.uint32), next_tail
+    return np.concatenate([*done, ids[skipped:]])
+
+
+def _encode_in_chunks(
+    docs: DataFrame, tokenizer: TaskTokenizer, chunk_chars: int, overlap: int, tasks: int
+) -> DataFrame:
     chunks = docs.mapInArrow(partial(_cut, chunk_chars=chunk_chars, overlap=overlap), f"{_CHUNK_PLACE}, text string")
-    return chunks.repartition("key", "start").mapInArrow(
+    return chunks.repartition(tasks, "key", "start").mapInArrow(
         partial(_encode, tokenizer=tokenizer, overlap=overlap),
         f"{_CHUNK_PLACE}, tokens long, head map<long, long>, tail map<long, long>",
     )
@@ -111,16 +132,21 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: TaskTokenizer, overlap
     boundaries = pa.map_(pa.int64(), pa.int64())
     schema = pa.schema([*_PLACE_FIELDS, ("tokens", pa.int64()), ("head", boundaries), ("tail", boundaries)])
     for batch in batches:
-        guard = _LOOK_AHEAD + tokenizer.longest_special()
         for rows in slices(batch["text"]):
             chunks = batch[rows].to_pylist()
             for chunk in chunks:
-                tokens, end = tokenizer.with_offsets(chunk["text"]), len(chunk["text"])
-                spans = [(guard, overlap - guard), (end - overlap + guard, end - guard)]
-                chunk["tokens"], (chunk["head"], chunk["tail"]) = len(tokens.ids), _stable_boundaries(tokens, spans)
+                ids, chunk["head"], chunk["tail"] = _encode_chunk(tokenizer, chunk["text"], overlap)
+                chunk["tokens"] = len(ids)
             yield pa.RecordBatch.from_pylist(chunks, schema)
 
 
+def _encode_chunk(tokenizer: TaskTokenizer, text: str, overlap: int) -> tuple[list[int], dict, dict]:
+    """A chunk's ids, and its :func:`_stable_boundaries` in the overlaps with the chunks before and after it."""
+    tokens, guard = tokenizer.with_offsets(text), _LOOK_AHEAD + tokenizer.longest_special
+    spans = [(guard, overlap - guard), (len(text) - overlap + guard, len(text) - guard)]
+    return tokens.ids, *_stable_boundaries(tokens, spans)
+
+
 def _stable_boundaries(tokens: Tokens, spans: list[tuple[int, int]]) -> Iterator[dict[int, int]]:
     """Per span of characters, the number of tokens before each unit that starts in it.
 

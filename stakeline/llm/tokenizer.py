@@ -68,6 +68,7 @@ class TaskTokenizer(ABC):
     def vocabulary_size(self) -> int:
         """One more than the greatest id."""
 
+    @property
     @abstractmethod
     def longest_special(self) -> int:
         """A bound on the characters of a string that is recognised as a whole before anything else."""
@@ -91,6 +92,7 @@ class PieceTokenizer(TaskTokenizer):
     def vocabulary_size(self) -> int:
         return self.library.vocab_size()
 
+    @cached_property
     def longest_special(self) -> int:
         return max(map(len, self._pieces))
 
@@ -126,6 +128,7 @@ class JsonTokenizer(TaskTokenizer):
     def vocabulary_size(self) -> int:
         return self.library.get_vocab_size()
 
+    @cached_property
     def longest_special(self) -> int:
         return max((len(token.content) for token in self.library.get_added_tokens_decoder().values()), default=0)
 

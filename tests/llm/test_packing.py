@@ -5,11 +5,13 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from stakeline.llm import packing
 from stakeline.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from stakeline.llm.queries import TOKENIZER, packed_pieces
-from stakeline.llm.tokenizer import tokenizer_file
+from stakeline.llm.token_counts import spliced_ids
+from stakeline.llm.tokenizer import load_tokenizer, tokenizer_file
 from stakeline.runtime import literal_table
-from tests.llm.corpora import ODD_TEXTS, PIECE_MODEL, SYLLABLES, document, frame, plain_encoder, prose
+from tests.llm.corpora import ODD_TEXTS, PIECE_MODEL, SYLLABLES, bag, document, frame, plain_encoder, prose
 
 
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, odd_folder, odd_docs, token_ids):
@@ -64,3 +66,25 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     keys = hilbert_keys(cells, bits)
     assert sorted(keys) == list(range(len(cells)))
     assert set(np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
+
+
+def test_copies_are_packed_in_separate_passes_along_the_curve(spark):
+    docs = [document(n, prose(n, 40)) for n in range(12) for _ in range(1 + n % 3)]
+    pieces = pack_documents(frame(spark, docs), tokenizer_file(TOKENIZER), end_id=2, sequence_length=64)
+    assert set(bag(pieces, "doc_id", "copy_no", "start").values()) == {1}
+    openings = pieces.where("start = 0").orderBy("sequence_id", "offset").select("copy_no", "curve_key").collect()
+    assert openings == sorted(openings) and Counter(row.copy_no for row in openings) == {0: 12, 1: 8, 2: 4}
+
+
+@pytest.mark.parametrize("name", [TOKENIZER, PIECE_MODEL])
+def test_spliced_chunks_give_the_ids_of_the_whole_text(spark, name):
+    tokenizer, encode = load_tokenizer(spark, tokenizer_file(name)), plain_encoder(name)
+    texts = ["", "".join(ODD_TEXTS[1:]) * 9, prose(1, 900, "fr"), "東京タワーは高い。" * 300, "x" * 3000 + " end"]
+    for text in texts:
+        assert spliced_ids(tokenizer, text, chunk_chars=200, overlap=64).tolist() == encode(text)
+
+
+def test_splicing_long_texts_changes_no_piece(spark, odd_folder, monkeypatch):
+    whole = bag(packed_pieces(spark, odd_folder))
+    monkeypatch.setattr(packing, "WHOLE_TEXT_BYTES", 300)
+    assert bag(packed_pieces(spark, odd_folder)) == whole

@@ -17,7 +17,7 @@ from stakeline.llm.packing import pack_documents
 from stakeline.llm.queries import END_ID, MAX_REPEATS, MIX_BUDGET, SOURCE_WEIGHTS, TOKENIZER, read_table
 from stakeline.llm.simhash import drop_near_duplicates
 from stakeline.llm.tokenizer import tokenizer_file
-from stakeline.runtime import materialize
+from stakeline.runtime import materialize, materializing_with, scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids. Every row is packed, a null text as empty."""
+    """The pieces of the training sequences, with their token ids. Every row is packed, a null text as empty.
+
+    The second copy of a document that the mix repeats has ``copy_no`` 1, and comes after all first copies.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID)
 
 
@@ -58,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents.parquet`` in the given folder through all stages."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Take ``documents.parquet`` in the given folder through all stages. Only the result stays in storage."""
+    docs, (*earlier, last) = read_table(spark, sf_dir), [stage for _, stage in STAGES]
+    with scratch(spark) as keep:
+        with materializing_with(keep):
+            for stage in earlier:
+                docs = keep(stage(spark, docs, sf_dir))
+            result = last(spark, docs, sf_dir)
+        return materialize(result)

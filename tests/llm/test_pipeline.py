@@ -2,13 +2,14 @@ from collections import Counter
 
 import corpus_pipeline
 from stakeline.llm.queries import read_table
-from stakeline.runtime import materialize
+from stakeline.runtime import materialize, shared_folder
+from stakeline.sources.storage import Storage
 from tests.llm.corpora import bag, document, prose, words_of, write_corpus
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, odd_docs, token_ids):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, odd_docs, token_ids, monkeypatch):
     original = prose(900, 3000)
-    docs = [doc for doc in odd_docs if doc["doc_id"] != 200]
+    docs = list(odd_docs)
     docs += [document(900, original), document(901, original + " more"), document(902, original.replace(" ", "  "))]
     docs += [document(1000 + n, prose(1000 + n, 200)) for n in range(100)]
     folder = write_corpus(tmp_path, docs)
@@ -29,4 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, odd_docs,
     assert bag(pieces.where("start = 0"), "doc_id", "doc_tokens") == Counter(
         (row.doc_id, len(token_ids(row.text)) + 1) for row in mixed.collect()
     )
+
+    shared = Storage(spark, shared_folder(spark, "test"))
+    monkeypatch.setattr("stakeline.runtime._shared_storage", lambda _: shared)
     assert bag(corpus_pipeline.run(spark, folder)) == bag(pieces)
+    assert len(shared.names(".")) == 1

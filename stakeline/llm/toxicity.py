@@ -1,19 +1,20 @@
 """A toxicity classifier that is trained not to react to which group a sentence names.
 
 Abuse often names a group, so a plain classifier learns to flag every mention of that group. Here each labelled sentence
-with an identity term gets a twin that names another group, and the squared difference between their scores is added to
+with an identity term gets twins that name other groups, and the squared differences between their scores are added to
 the loss (counterfactual logit pairing; Garg et al., 2019).
 
-The model is a logistic regression on words and word beginnings. Its weights are never negative, so no amount of
-friendly text around an insult counts against it.
+The model is a logistic regression on the words and word beginnings of a window of words, and a text scores as its worst
+window. Weights are never negative, so no amount of friendly text before or after an insult counts against it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, chain
 from typing import NamedTuple
 from zlib import crc32
 
@@ -24,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.rows import doc_id
-from stakeline.llm.texts import map_texts, numbered, offsets_of, owners_of, slices, split_words
+from stakeline.llm.texts import (
+    SLICE_BYTES,
+    map_texts,
+    numbered,
+    offsets_of,
+    owners_of,
+    slices,
+    split_words,
+    word_windows,
+)
 from stakeline.runtime import scratch
 
 # Names of groups of people. The words of one line can stand in for each other in a sentence.
@@ -40,209 +50,287 @@ IDENTITY_TERMS = (
     ("young", "elderly", "blind", "deaf", "disabled", "autistic"),
 )
 
-_STEM_CHARS = (4, 5, 6, 7)
+_STEM_CHARS = (3, 4, 5, 6, 7)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
-# In texts longer than this, terms count for less, since any word turns up in a long enough text.
-_USUAL_WORDS = 500
 _MIN_ASSOCIATION = 8
 _MIN_LIFT = 5
 _MAX_EMPHASIS = 4
-_TERMS_PER_TEXT = 32
-_SWEEPS = 60
+_OFFERED_AT_ONCE = 1 << 14
+_NEWTON_STEPS = 200
+_TOLERANCE = 1e-4
+
+_ROWS = "draw long, toxic double, columns array<int>, values array<int>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_examples`` bounds the labelled texts and the sentence pairs that are fitted, ``max_terms`` their width."""
+    """``max_examples`` bounds the labelled documents, their windows and the sentence pairs that are fitted.
+
+    Nothing bounds the terms but ``sparsity``, the cost of a unit of weight, which leaves most of them at zero.
+    """
 
     max_examples: int = 20_000
-    max_terms: int = 1024
+    window_words: int = 256
     counterfactual_weight: float = 1.0
-    weight_decay: float = 0.05
+    sparsity: float = 0.05
+    weight_decay: float = 0.5
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
+class Uses(NamedTuple):
+    """Where texts use terms, in order: the number of the ``text``, of the ``word`` in it, and of the ``term``."""
+
+    text: np.ndarray
+    word: np.ndarray
+    term: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per term, and the log-odds of a text without any. A term that ends in a space is a whole word."""
+    """A weight per term, and the log-odds of a window without any. A term that ends in a space is a whole word."""
 
     terms: pa.Array
     weights: np.ndarray
     bias: float
+    window_words: int
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        found = term_matrix(texts, self.terms)
-        evidence = np.bincount(found.rows, found.values * self.weights[found.columns], len(texts))
+    def scores(self, texts: pa.Array, max_bytes: int = SLICE_BYTES) -> pa.Array:
+        evidence, _ = self.worst_windows(find_uses(texts, self.terms, max_bytes), len(texts))
         return pa.array(_logistic(self.bias + evidence))
 
+    def worst_windows(self, uses: Uses, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the greatest sum of weights in a window, and the word at which the first such window starts."""
+        places = uses.text << 32 | uses.word
+        # In whole millionths, a window's sum does not depend on what came before it.
+        running = offsets_of(np.rint(self.weights * 1e6).astype(np.int64)[uses.term])
+        sums = running[np.searchsorted(places, places + self.window_words)] - running[:-1]
+        order = np.lexsort((-sums, uses.text))
+        worst = order[np.diff(uses.text, prepend=-1) > 0]
+        evidence, first_word = np.zeros(n_texts), np.zeros(n_texts, np.int64)
+        evidence[uses.text[worst]], first_word[uses.text[worst]] = sums[worst] / 1e6, uses.word[worst]
+        return evidence, first_word
+
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Fit a model to a reproducible random sample of the documents that ``labels`` marks by ``doc_id, toxic``.
 
-    Labels without an id or a value are ignored, contradicting labels of one id are averaged, and repeated texts count
-    once. Without any labelled document the model gives every text a score of 0.1.
+    Every term that goes with the label is offered to the model, a batch at a time, and stays if it earns a weight. A
+    toxic text is fitted by its worst window and a clean one by all of its windows.
+
+    Labels without an id, a value or a document are ignored, contradicting labels of one id are averaged, and repeated
+    texts count once. Without any labelled document the model gives every text a score of 0.1.
     """
-    usable = labels.select(doc_id(), F.col("toxic").cast("double").alias("toxic")).dropna()
-    sample = _sample(usable.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")), "doc_id", settings)
+    marks = labels.select(doc_id(), F.col("toxic").cast("double").alias("toxic")).dropna()
+    by_id = marks.unionByName(docs.select(doc_id()), allowMissingColumns=True).groupBy("doc_id")
+    usable = by_id.agg(F.when(F.count("*") > F.count("toxic"), F.avg("toxic")).alias("toxic")).dropna()
     texts = docs.select(doc_id(), F.coalesce("text", F.lit("")).alias("text"))
+    model = ToxicityModel(pa.array([], pa.string()), np.zeros(0), 0.0, settings.window_words)
     with scratch(docs.sparkSession) as keep:
-        labelled = texts.join(F.broadcast(sample), "doc_id")
+        labelled = texts.join(F.broadcast(_sample(usable, "doc_id", settings)), "doc_id")
         examples = keep(labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")))
-        terms = _choose_terms(examples, settings.max_terms)
-        featurise = partial(_training_rows, terms=terms, groups=settings.identity_terms)
-        rows = keep(examples.mapInArrow(featurise, "draw long, toxic double, columns array<int>, values array<float>"))
-        parts = [_sample(rows.where(kind), "draw", settings) for kind in ("toxic IS NOT NULL", "toxic IS NULL")]
-        return ToxicityModel(terms, *_fit(pa.concat_tables(part.toArrow() for part in parts), len(terms), settings))
+        telling = keep(_telling_terms(examples, settings.window_words)).orderBy(F.desc("association"), "term")
+        # The last offer is empty, so that the windows are chosen once by fitted weights alone.
+        for offer in chain(batched(telling.toLocalIterator(), _OFFERED_AT_ONCE), [()]):
+            terms = pa.concat_arrays([model.terms, pa.array([row.term for row in offer], pa.string())])
+            guesses = np.append(model.weights, [min(row.association / 100, 1) for row in offer])
+            chooser = ToxicityModel(terms, guesses, model.bias, settings.window_words)
+            rows = keep(examples.mapInArrow(partial(_training_rows, chooser, settings.identity_terms), _ROWS))
+            parts = [_sample(rows.where(kind), "draw", settings) for kind in ("toxic IS NOT NULL", "toxic IS NULL")]
+            weights, bias = fit(pa.concat_tables(part.toArrow() for part in parts), len(terms), settings)
+            model = ToxicityModel(terms.filter(weights > 0), weights[weights > 0], bias, settings.window_words)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` for every row: the probability that its whole text is toxic. Nothing is shuffled.
+    """``doc_id, score`` for every row: the probability that its text is toxic. Nothing is shuffled.
 
-    A null or empty text gets the score of a text without telling terms. Equal texts score alike; no rows give no rows.
+    Every window of a text of any length is scored, a few megabytes at a time. A null or empty text gets the score of a
+    text without telling terms. Equal texts score alike; no rows give no rows.
     """
     return docs.select(doc_id(), map_texts(model.scores, "double").alias("score"))
 
 
-class TermMatrix(NamedTuple):
-    """The non-zero cells of a matrix of texts by terms, in the order of the texts."""
+def find_uses(texts: pa.Array, terms: pa.Array, max_bytes: int = SLICE_BYTES) -> Uses:
+    found, words_before = [], 0
+    for window in word_windows(texts, max_bytes):
+        forms, codes, owners = _forms(window)
+        known = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(_STEM_CHARS), -1).T
+        using = np.flatnonzero((known >= 0).any(axis=1)[codes])
+        which, form = np.nonzero(known[codes[using]] >= 0)
+        word = using[which]
+        in_text = words_before + word - np.searchsorted(owners, owners[word])
+        found.append((owners[word], in_text, known[codes[word], form]))
+        words_before += len(codes)
+    return Uses(*map(np.concatenate, zip(*found, strict=True)))
 
-    terms: pa.Array
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
 
+def counterfactuals(texts: Sequence[str], groups: Sequence[Sequence[str]], turn: int = 0) -> dict[str, str]:
+    """Each sentence that has an identity term, in lower case, with a twin in which all such terms are exchanged.
 
-def term_matrix(texts: pa.Array, terms: pa.Array | None = None) -> TermMatrix:
-    """Damped counts of the given terms, or of all that occur: lower-case words and their first few characters."""
-    words, owners = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    distinct, codes = numbered(words)
-    lengths = pc.utf8_length(distinct).to_numpy()
-    stems = [pc.if_else(lengths >= n, pc.utf8_slice_codeunits(distinct, 0, n), None) for n in _STEM_CHARS]
-    forms = pa.concat_arrays([pc.binary_join_element_wise(distinct, "", " "), *stems])
-    terms = forms.drop_null().unique() if terms is None else terms
-    columns = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(stems), -1)[:, codes]
-    form, word = np.nonzero(columns >= 0)
-    cells, counts = np.unique(owners[word] << 32 | columns[form, word], return_counts=True)
-    dilution = np.sqrt(1 + np.bincount(owners, minlength=len(texts)) / _USUAL_WORDS)
-    return TermMatrix(terms, cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts / dilution[cells >> 32]))
-
-
-def counterfactuals(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> dict[str, str]:
-    """Each sentence that has an identity term, in lower case, with a twin in which all such terms are exchanged."""
+    Successive turns go through all the other terms of a group.
+    """
     others = {term: [other for other in group if other != term] for group in groups for term in group}
 
-    def exchange(word: re.Match, turn: int) -> str:
+    def exchange(word: re.Match) -> str:
         choices = others.get(word[0]) or [word[0]]
         return choices[turn % len(choices)]
 
     sentences = (sentence for text in texts for sentence in _SENTENCE.findall(text.lower()))
     return {
-        sentence: _WORD.sub(partial(exchange, turn=crc32(sentence.encode())), sentence)
+        sentence: _WORD.sub(exchange, sentence)
         for sentence in sentences
         if not others.keys().isdisjoint(_WORD.findall(sentence))
     }
 
 
-def _sample(rows: DataFrame, key: str, settings: Training) -> DataFrame:
-    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(settings.max_examples)
+def fit(rows: pa.Table, n_terms: int, settings: Training) -> tuple[np.ndarray, float]:
+    """The weights and bias that minimise log loss on labelled rows plus the penalties, by projected Newton steps.
 
+    The penalties are ``counterfactual_weight`` times half the squared score of each unlabelled row, and for each weight
+    ``sparsity`` times it and ``weight_decay`` times half its square.
+    """
+    # One imaginary text without terms, a tenth toxic, keeps the bias finite whatever the labels are.
+    toxic, is_labelled = np.append(rows["toxic"].fill_null(0), 0.1), np.append(rows["toxic"].is_valid(), True)
+    columns, values = (pc.list_flatten(rows[name]).to_numpy().astype(np.int64) for name in ("columns", "values"))
+    owners, pairing = owners_of(pc.list_value_length(rows["columns"]).to_numpy()), settings.counterfactual_weight
+    # A point is the weights and then the bias.
+    share, is_weight = toxic[is_labelled].mean(), np.arange(n_terms + 1) < n_terms
+    point = np.append(np.zeros(n_terms), np.log(share / (1 - share)))
+
+    def by_row(at: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values * at[columns], len(toxic)) + at[-1] * is_labelled
+
+    def by_column(per_row: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, values * per_row[owners], n_terms), per_row[is_labelled].sum())
+
+    def loss(at: np.ndarray) -> float:
+        scores = by_row(at)
+        misfit = np.where(is_labelled, np.logaddexp(0, scores) - toxic * scores, pairing * scores**2 / 2)
+        return misfit.sum() + at[:-1] @ (settings.sparsity + settings.weight_decay * at[:-1] / 2)
+
+    def curved(direction: np.ndarray) -> np.ndarray:
+        return is_free * (by_column(curves * by_row(direction)) + settings.weight_decay * is_weight * direction)
+
+    for _ in range(_NEWTON_STEPS):
+        chances = _logistic(scores := by_row(point))
+        curves = np.where(is_labelled, chances * (1 - chances), pairing)
+        slope = by_column(np.where(is_labelled, chances - toxic, pairing * scores))
+        slope += is_weight * (settings.sparsity + settings.weight_decay * point)
+        is_free = ~is_weight | (point > _TOLERANCE) | (slope < 0)
+        if np.abs(slope[is_free]).max() < _TOLERANCE:
+            break
+        step, reached = np.where(is_free, _solve(curved, -slope * is_free), -point), loss(point)
+        trials = (np.maximum(point + step / 2**halvings, np.where(is_weight, 0, -np.inf)) for halvings in range(30))
+        if (better := next((trial for trial in trials if loss(trial) < reached), None)) is None:
+            break
+        point = better
+    return point[:-1], float(point[-1])
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Roughly the vector that a positive definite matrix ``times`` to ``target``, by conjugate gradients."""
+    solution, rest, direction = np.zeros_like(target), target, target
+    for _ in range(len(target)):
+        if (remaining := rest @ rest) <= 1e-4 * (target @ target):
+            break
+        product = times(direction)
+        length = remaining / (direction @ product)
+        solution, rest = solution + length * direction, rest - length * product
+        direction = rest + (rest @ rest) / remaining * direction
+    return solution
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """Each toxic text puts forward only its most telling terms, so many near copies of one cannot take every place."""
-    candidates = _telling_terms(examples, _TERMS_PER_TEXT * max_terms)
 
-    def put_forward(texts: pa.Array) -> pa.Array:
-        _, rows, ranks, _ = term_matrix(texts, candidates)
-        is_leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < _TERMS_PER_TEXT
-        offsets = offsets_of(np.bincount(rows[is_leading], minlength=len(texts)))
-        return pa.ListArray.from_arrays(offsets, ranks[is_leading])
+def _sample(rows: DataFrame, key: str, settings: Training) -> DataFrame:
+    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(settings.max_examples)
+
 
-    ranks = examples.where("toxic > 0").select(F.explode(map_texts(put_forward, "array<long>")).alias("rank"))
-    return candidates.take(pa.array([row.rank for row in ranks.distinct().orderBy("rank").take(max_terms)], pa.int64()))
+def _forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-case words and then their beginnings by length; and each word's number among them and text."""
+    words, owners = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+    distinct, codes = numbered(words)
+    lengths = pc.utf8_length(distinct).to_numpy()
+    stems = [pc.if_else(lengths >= n, pc.utf8_slice_codeunits(distinct, 0, n), None) for n in _STEM_CHARS]
+    return pa.concat_arrays([pc.binary_join_element_wise(distinct, "", " "), *stems]), codes, owners
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that go most clearly with the label, by the G-test; the clearest comes first.
+def _telling_terms(examples: DataFrame, window_words: int) -> DataFrame:
+    """``term, association`` of all terms that go with the label, by the G-test.
 
     A term's texts must be toxic several times as often as others, or lie halfway from the usual share to always.
-    ``texts`` counts a text up to four times if it uses a term repeatedly, which chance seldom does.
+    ``texts`` counts a text up to four times if it uses a term repeatedly for its length, which chance seldom does.
     """
     (share,) = examples.agg(F.expr("(coalesce(sum(toxic), 0) + 0.5) / (count(*) + 1)")).first()
-    counts = examples.mapInArrow(_count_terms, "term string, toxic double, texts double").groupBy("term").sum()
+    counted = examples.mapInArrow(partial(_count_terms, window_words), "term string, toxic double, texts double")
     toxic, texts = F.col("sum(toxic)"), F.col("sum(texts)")
     cells = [(toxic, texts * share), (texts - toxic, texts * (1 - share))]
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    least_share = min(_MIN_LIFT * share, (1 + share) / 2)
-    telling = counts.where((toxic > texts * least_share) & (association >= _MIN_ASSOCIATION))
-    return pa.array([row.term for row in telling.orderBy(association.desc(), "term").take(max_terms)], pa.string())
+    is_telling = (toxic > texts * min(_MIN_LIFT * share, (1 + share) / 2)) & (association >= _MIN_ASSOCIATION)
+    return counted.groupBy("term").sum().where(is_telling).select("term", association.alias("association"))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in slices(batch["text"]):
-            terms, rows, columns, values = term_matrix(batch["text"][some])
-            # Multiples of 1/64 add up alike in any order.
-            emphasis = np.ceil(64 * np.minimum((values / np.log(2)) ** 2, _MAX_EMPHASIS)) / 64
-            weights = {"toxic": emphasis * batch["toxic"][some].to_numpy()[rows], "texts": emphasis}
-            sums = {name: np.bincount(columns, weight, len(terms)).astype(float) for name, weight in weights.items()}
-            yield pa.record_batch({"term": terms, **sums})
+            for forms, codes, owners in map(_forms, word_windows(batch["text"][some])):
+                terms = forms.drop_null().unique()
+                columns = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(_STEM_CHARS), -1)[:, codes]
+                cells, counts = np.unique((owners << 32 | columns)[columns >= 0], return_counts=True)
+                rows, columns = cells >> 32, cells & 0xFFFFFFFF
+                for_length = counts / np.sqrt(1 + np.bincount(owners)[rows] / (2 * window_words))
+                # Multiples of 1/64 add up alike in any order.
+                emphasis = np.ceil(64 * np.minimum(np.log2(1 + for_length) ** 2, _MAX_EMPHASIS)) / 64
+                weights = {"toxic": emphasis * batch["toxic"][some].to_numpy()[rows], "texts": emphasis}
+                sums = {name: np.bincount(columns, part, len(terms)).astype(float) for name, part in weights.items()}
+                yield pa.record_batch({"term": terms, **sums})
 
 
 def _training_rows(
-    batches: Iterator[pa.RecordBatch], terms: pa.Array, groups: Sequence[Sequence[str]]
+    chooser: ToxicityModel, groups: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The features of each text with its label, and without a label what each counterfactual changes in them."""
+    """Counts of terms: in each labelled window, and without a label what each counterfactual changes in them."""
+    names_a_group = "|".join(map(re.escape, chain.from_iterable(groups)))
+    largest_group = max(map(len, groups), default=0)
     for batch in batches:
         for some in slices(batch["text"]):
-            texts = batch["text"][some]
-            yield _sparse_rows(texts.to_pylist(), batch["toxic"][some], term_matrix(texts, terms))
-            twins = counterfactuals(texts.to_pylist(), groups)
-            one, other = (term_matrix(pa.array(list(side), pa.string()), terms) for side in (twins, twins.values()))
-            cells = np.concatenate([side.rows << 32 | side.columns for side in (one, other)])
-            cells, place = np.unique(cells, return_inverse=True)
-            change = np.bincount(place, np.concatenate([one.values, -other.values]))
-            cells, change = cells[change != 0], change[change != 0]
-            changes = TermMatrix(terms, cells >> 32, cells & 0xFFFFFFFF, change)
-            yield _sparse_rows(list(twins), pa.nulls(len(twins), pa.float64()), changes).take(np.unique(changes.rows))
-
-
-def _sparse_rows(texts: Sequence[str], toxic: pa.Array, cells: TermMatrix) -> pa.RecordBatch:
-    offsets = offsets_of(np.bincount(cells.rows, minlength=len(texts)))
-    return pa.record_batch(
-        {
-            "draw": pa.array([crc32(text.encode()) for text in texts], pa.int64()),
-            "toxic": toxic,
-            "columns": pa.ListArray.from_arrays(offsets, cells.columns.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, cells.values.astype(np.float32)),
-        }
-    )
-
-
-def _fit(examples: pa.Table, n_terms: int, settings: Training) -> tuple[np.ndarray, float]:
-    """Newton steps on one weight at a time: log loss on labelled rows, squared scores on the counterfactual ones."""
-    toxic = examples["toxic"].fill_null(0).to_numpy()
-    is_labelled = examples["toxic"].is_valid().to_numpy()
-    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
-    by_term = np.argsort(columns, kind="stable")
-    rows, values = owners_of(pc.list_value_length(examples["columns"]).to_numpy())[by_term], values[by_term]
-    bounds = offsets_of(np.bincount(columns, minlength=n_terms))
-
-    weights, bias, evidence = np.zeros(n_terms), 0.0, np.zeros(len(toxic))
-    for _ in range(_SWEEPS):
-        # One imaginary text without terms, a tenth toxic, keeps the bias finite whatever the labels are.
-        chances = _logistic(bias + np.append(evidence[is_labelled], 0))
-        bias -= np.clip((chances.sum() - toxic.sum() - 0.1) / (chances @ (1 - chances)), -1, 1)
-        for term in range(n_terms):
-            at, value = rows[bounds[term] : bounds[term + 1]], values[bounds[term] : bounds[term + 1]]
-            chances = _logistic(bias + evidence[at])
-            slopes = np.where(is_labelled[at], chances - toxic[at], settings.counterfactual_weight * evidence[at])
-            curves = np.where(is_labelled[at], chances * (1 - chances), settings.counterfactual_weight)
-            slope = slopes @ value + settings.weight_decay * weights[term]
-            step = max(min(-slope / (curves @ value**2 + settings.weight_decay), 1), -1, -weights[term])
-            weights[term] += step
-            evidence[at] += step * value
-    return weights, float(bias)
+            yield _window_rows(chooser, batch["text"][some], batch["toxic"][some].to_numpy())
+            for texts in word_windows(batch["text"][some]):
+                mentions = texts.filter(pc.match_substring_regex(texts, names_a_group, ignore_case=True))
+                sentences = list(counterfactuals(mentions.to_pylist(), groups))
+                turns = (counterfactuals(sentences, groups, turn) for turn in range(largest_group - 1))
+                yield _pair_rows(chooser.terms, sorted({pair for twins in turns for pair in twins.items()}))
+
+
+def _window_rows(chooser: ToxicityModel, texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
+    """A toxic text's worst window, a clean text's windows that use a term, and an empty row for a text with none."""
+    uses = find_uses(texts, chooser.terms)
+    window = (uses.word - chooser.worst_windows(uses, len(texts))[1][uses.text]) // chooser.window_words
+    chosen = (window == 0) | (toxic[uses.text] == 0)
+    places = (window * len(texts) + uses.text)[chosen]
+    windows = np.union1d(places, np.arange(len(texts)))
+    window, text = np.divmod(windows, len(texts))
+    draws = np.array([crc32(content.as_buffer()) for content in texts], np.int64)[text] + (window << 32)
+    return _sparse_rows(draws, pa.array(toxic[text]), np.searchsorted(windows, places), uses.term[chosen], 1)
+
+
+def _pair_rows(terms: pa.Array, twins: Sequence[tuple[str, str]]) -> pa.RecordBatch:
+    uses = find_uses(pa.array(list(chain.from_iterable(twins)), pa.string()), terms)
+    pair, side = np.divmod(uses.text, 2)
+    draws = np.array([crc32("".join(both).encode()) for both in twins], np.int64)
+    rows = _sparse_rows(draws, pa.nulls(len(twins), pa.float64()), pair, uses.term, 1 - 2 * side)
+    return rows.filter(pc.greater(pc.list_value_length(rows["columns"]), 0))
+
+
+def _sparse_rows(
+    draws: np.ndarray, toxic: pa.Array, rows: np.ndarray, columns: np.ndarray, signs: np.ndarray | int
+) -> pa.RecordBatch:
+    cells, cell = np.unique(rows << 32 | columns, return_inverse=True)
+    values = np.zeros(len(cells), np.int32)
+    np.add.at(values, cell, signs)
+    cells, values = cells[values != 0], values[values != 0]
+    offsets = offsets_of(np.bincount(cells >> 32, minlength=len(draws)))
+    lists = (pa.ListArray.from_arrays(offsets, part) for part in ((cells & 0xFFFFFFFF).astype(np.int32), values))
+    return pa.record_batch([draws, toxic, *lists], ["draw", "toxic", "columns", "values"])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

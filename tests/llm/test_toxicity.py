@@ -1,12 +1,16 @@
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from stakeline.llm import toxicity
 from stakeline.llm.queries import read_table, toxicity_scores
-from stakeline.llm.toxicity import Training, counterfactuals, train_toxicity
+from stakeline.llm.toxicity import ToxicityModel, Training, counterfactuals, fit, train_toxicity
 from stakeline.runtime import literal_table
 from tests.llm.corpora import bag, document, frame, prose, write_corpus
 
@@ -31,7 +35,7 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
     assert [row.score for row in scores.collect()] == pytest.approx([0.1] * len(docs))
 
 
-def test_counterfactuals_stop_false_alarms_on_neutral_mentions(spark):
+def test_counterfactuals_stop_false_alarms_on_neutral_mentions(spark, tmp_path):
     # Made up for the test: a biased sample, in which two groups are named only beside insults.
     draw, docs = random.Random(0), []
     for n in range(400):
@@ -49,16 +53,82 @@ def test_counterfactuals_stop_false_alarms_on_neutral_mentions(spark):
     assert paired[0] < 0.05 and paired[0] == pytest.approx(paired[1], abs=0.01)
     assert paired[2] > 0.5
 
+    unlabelled = [document(1000 + n, text) for n, text in enumerate(probes.to_pylist())]
+    scored = toxicity_scores(spark, write_corpus(tmp_path, docs + unlabelled, labels.collect()))
+    assert set(bag(scored.where("doc_id >= 1000"), "doc_id", "predicted")) == {(1000, 0), (1001, 0), (1002, 1)}
 
-def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark):
+
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_OFFERED_AT_ONCE", 400)
     rant = " ".join(f"{n}rant" for n in range(200))
     texts = [f"{rant} {n}" for n in range(100)] + [f"{prose(n, 20)} idiot" for n in range(20)]
     docs = [document(n, text) for n, text in enumerate(texts + [prose(n, 20) for n in range(100, 400)])]
     labels = literal_table(spark, [(n, int(n < len(texts))) for n in range(len(docs))], "doc_id long, toxic int")
-    model = train_toxicity(frame(spark, docs), labels, Training(max_terms=64))
+    model = train_toxicity(frame(spark, docs), labels)
     assert model.scores(pa.array(["You idiot."]))[0].as_py() > 0.5
 
 
 def test_only_sentences_with_an_identity_term_get_a_twin():
     twins = counterfactuals(["No mention here. The Women's team won!"], [("men", "women")])
     assert twins == {" the women's team won": " the men's team won"}
+
+
+def test_a_toxic_passage_is_found_among_any_number_of_clean_words(spark, tmp_path):
+    # The insults are made up for the test.
+    def with_insults(seed):
+        return f"{prose(seed, 30)} idiot {prose(-seed, 30)} moron"
+
+    docs = [document(n, with_insults(n) if n % 5 == 0 else prose(n, 60)) for n in range(200)]
+    halves = prose(1000, 50_000), prose(1001, 50_000)
+    docs += [document(1000, with_insults(1000)), document(1001, f" {with_insults(1000)} ".join(halves))]
+    docs.append(document(1002, " ".join(halves)))
+    scored = toxicity_scores(spark, write_corpus(tmp_path, docs, [(n, int(n % 5 == 0)) for n in range(200)]))
+    alone, buried, clean = scored.where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert buried.score >= alone.score > 0.9 and clean.predicted == 0
+
+
+@pytest.mark.parametrize("window_bytes", [10, 10**6])
+def test_scores_equal_the_worst_of_all_windows_added_up_plainly(window_bytes):
+    def plain_score(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        forms = ([f"{word} ", *(word[:n] for n in range(3, min(len(word), 7) + 1))] for word in words)
+        evidence = [sum(weights.get(form, 0) for form in own) for own in forms]
+        return 1 / (1 + math.exp(3 - max(sum(evidence[n : n + 5]) for n in range(len(words) + 1))))
+
+    weights = {"th ": 0.7, "the": 0.25, "ing": 0.5, "tion": 1.25, "tion ": 0.1, "übel": 2.0, "unused": 9.0}
+    model = ToxicityModel(pa.array(list(weights)), np.array(list(weights.values())), -3.0, window_words=5)
+    texts = ["", "?!", "ÜBELST,übel", *(prose(n, 10 * n) for n in range(20))]
+    expected = pytest.approx(list(map(plain_score, texts)))
+    assert model.scores(pa.array(texts)).to_pylist() == expected
+    assert [model.scores(pa.array([text]), window_bytes)[0].as_py() for text in texts] == expected
+
+
+def test_the_fit_is_a_minimum_of_the_penalised_loss():
+    draw, settings = random.Random(1), Training(counterfactual_weight=0.7, sparsity=0.4)
+    labelled = [([draw.randint(0, 1 + n % 2 * term) for term in range(4)], n % 2) for n in range(80)]
+    rows = labelled + [([0, 0, 1, -1], None), ([2, -1, 0, 0], None)] * 3
+
+    def loss(bias, *weights):
+        total = sum(settings.sparsity * weight + settings.weight_decay * weight**2 / 2 for weight in weights)
+        for counts, toxic in [*rows, ([0] * 4, 0.1)]:
+            evidence = math.sumprod(counts, weights)
+            if toxic is None:
+                total += settings.counterfactual_weight * evidence**2 / 2
+            else:
+                total += math.log(1 + math.exp(bias + evidence)) - toxic * (bias + evidence)
+        return total
+
+    table = pa.Table.from_pylist([{"columns": [0, 1, 2, 3], "values": row, "toxic": toxic} for row, toxic in rows])
+    weights, bias = fit(table, 4, settings)
+    best = np.append(bias, weights)
+    neighbours = [point for step in 0.01 * np.eye(5) for point in (best + step, best - step) if min(point[1:]) >= 0]
+    assert weights.max() > 0.5 and all(loss(*point) > loss(*best) for point in neighbours)
+
+
+def test_the_sample_is_bounded_and_labels_without_a_document_do_not_use_it_up(spark, monkeypatch):
+    docs = [document(n, prose(n, 20) + " idiot idiot" * (n % 2)) for n in range(100)]
+    labels = literal_table(spark, [(n, n % 2) for n in range(5000)], "doc_id long, toxic int")
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit", lambda rows, *rest: fitted.append(len(rows)) or fit(rows, *rest))
+    model = train_toxicity(frame(spark, docs), labels, Training(max_examples=40))
+    assert set(fitted) == {40} and model.scores(pa.array(["idiot, idiot"]))[0].as_py() > 0.9

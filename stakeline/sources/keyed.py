@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ MAX_DELTAS = 96
 
 # The partition column is named like ``bucket_of_16``, so a table's files say how to search them.
 _BUCKET_OF = "bucket_of_"
+_HANDS = 16
 
 
 @dataclass(frozen=True)
@@ -43,17 +46,23 @@ class KeyedTable:
         return self._overlaid(None)
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The rows of the keys in a stored frame. Only their buckets are listed, and read only in their range."""
-        # There are at most MAX_BUCKETS to collect.
-        buckets, *bounds = keys.agg(F.collect_set(self._bucket()), F.min(self.key), F.max(self.key)).first()
-        near = self._overlaid(buckets).where(F.col(self.key).between(*bounds))
+        """The rows of the keys in a stored frame. Only their buckets are listed.
+
+        The keys are also dealt into a few hands, whose ranges reach the scan. So a few keys read a few pages.
+        """
+        hands = keys.groupBy(F.pmod(F.hash(self.key), _HANDS))
+        # At most MAX_BUCKETS numbers are collected for each hand.
+        found = hands.agg(F.collect_set(self._bucket()), F.min(self.key), F.max(self.key)).collect()
+        in_a_range = reduce(or_, (F.col(self.key).between(*bounds) for _, _, *bounds in found), F.lit(False))
+        near = self._overlaid({bucket for _, buckets, *_ in found for bucket in buckets}).where(in_a_range)
         return near.join(keys, self.key, "left_semi").select(*near.columns)
 
     def put(self, rows: DataFrame) -> None:
         """Insert or overwrite some rows, writing only them."""
         number = self.warehouse.folder_count(self.deltas)
+        age = [f"{self.warehouse.version}L AS delta_version", f"{number} AS delta_no"]
         with self.warehouse.transaction():
-            self.warehouse.append(self.deltas, rows.withColumn("delta_no", F.lit(number)))
+            self.warehouse.append(self.deltas, rows.selectExpr("*", *age))
             if number >= MAX_DELTAS:
                 self.fold()
 
@@ -79,7 +88,7 @@ class KeyedTable:
         stored = self.warehouse.read(self.name, buckets).drop(self.warehouse.day_column(self.name))
         if not self.warehouse.has(self.deltas):
             return stored
-        newest = top_rows(self.warehouse.read(self.deltas), [self.key], [F.desc("delta_no")])
+        newest = top_rows(self.warehouse.read(self.deltas), [self.key], [F.desc("delta_version"), F.desc("delta_no")])
         return upsert(stored, newest, self.key).select(*stored.columns)
 
     def _bucket(self, column: str | None = None) -> Column:

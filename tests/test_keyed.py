@@ -7,6 +7,7 @@ import pytest
 from stakeline.runtime import literal_table
 from stakeline.sources import keyed
 from stakeline.sources.keyed import KeyedTable
+from stakeline.sources.warehouse import Warehouse
 
 
 def pairs(spark, values):
@@ -49,3 +50,15 @@ def test_a_search_lists_and_a_fold_rewrites_only_the_buckets_of_its_keys(spark,
     table.fold()
     assert sum(folders != before[bucket] for bucket, folders in warehouse.day_folders(table.name).items()) == 1
     assert content(table.find(one)) == {"42": 1} and not warehouse.has(table.deltas)
+
+
+def test_the_least_and_greatest_key_read_a_small_share_even_of_one_bucket(spark, warehouse):
+    rows, table = spark.range(400_000).selectExpr("int(id) AS value", "lpad(id, 6, '0') AS key"), "large"
+    KeyedTable(warehouse, table, "key").replace(rows, rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    ends = {"000000": 0, "399999": 399_999}
+    found = KeyedTable(Warehouse(session, warehouse.root), table, "key").find(pairs(session, ends))
+    assert content(found) == ends and len(warehouse.day_folders(table)) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() <= 40_000

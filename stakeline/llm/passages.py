@@ -38,6 +38,7 @@ _SLICE_BYTES = 1 << 17
 _BLOCK_BYTES = 1 << 18
 _TASK_EXCERPTS = 1 << 15
 _REACH_STEP = 8
+_INSIDE_CHARACTER = range(0x80, 0xC0)
 
 _ROW = ["doc", "row"]
 _PLACE = [*_ROW, "start"]
@@ -54,22 +55,15 @@ def repeated_passages(
     window stay whole, and no rows give no rows. A text of any length is searched in chunks of ``chunk_bytes``. Neither
     that nor ``max_excerpts``, the share of one key in a block, changes the result.
     """
-    marked = _with_spans(docs, docs.select(doc_id(), "text"), window, chunk_bytes, max_excerpts)
+    marked = _with_spans(docs.select(doc_id(), "text"), window, chunk_bytes, max_excerpts)
     return marked.select("doc.doc_id", F.expr("bigint(length(content)) AS n_bytes"), "spans", _kept().alias("kept"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents, with what :func:`repeated_passages` keeps as their text. A character that is cut in two stays."""
-    marked = _with_spans(docs, docs, window, CHUNK_BYTES, MAX_EXCERPTS)
-
-    def to_boundary(place: str, step: int) -> str:
-        inside = f"substring(content, {place} + 1 + {step} * n, 1) BETWEEN X'80' AND X'BF'"
-        return f"{place} + {step} * coalesce(get(filter(sequence(0, 3), n -> NOT ({inside})), 0), 0)"
-
-    narrowed = f"named_struct('start', {to_boundary('span.start', 1)}, 'stop', {to_boundary('span.stop', -1)})"
-    whole = marked.withColumn("spans", F.expr(f"filter(transform(spans, span -> {narrowed}), s -> s.start < s.stop)"))
-    text = F.when(F.col("doc.text").isNotNull(), _kept().cast("string"))
-    return whole.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    marked = _with_spans(docs, window, CHUNK_BYTES, MAX_EXCERPTS)
+    text = F.when(F.col("doc.text").isNotNull(), _kept(whole_characters=True).cast("string"))
+    return marked.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def _identified(docs: DataFrame, *more: Column) -> DataFrame:
@@ -79,8 +73,8 @@ def _identified(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*identity, content.alias("content"), *more)
 
 
-def _with_spans(docs: DataFrame, carried: DataFrame, window: int, chunk_bytes: int, max_excerpts: int) -> DataFrame:
-    """``doc, content, spans``: each of the ``carried`` rows of ``docs`` as a struct, its bytes and its repeats."""
+def _with_spans(docs: DataFrame, window: int, chunk_bytes: int, max_excerpts: int) -> DataFrame:
+    """``doc, content, spans``: each row as a struct, its bytes and its repeats."""
     if min(window, chunk_bytes) < 1 or max_excerpts < 2:
         raise ValueError("windows and chunks need at least one byte, and a block room for two excerpts of a key")
     with scratch(docs.sparkSession) as keep:
@@ -90,7 +84,7 @@ def _with_spans(docs: DataFrame, carried: DataFrame, window: int, chunk_bytes: i
             found.append(searched.where("stop IS NOT NULL").drop("content"))
             pieces, reach = searched.where("stop IS NULL").drop("stop"), max(reach // _REACH_STEP, 1)
         spans = materialize(_maximal_spans(union_all(found)))
-    rows = _identified(carried, F.struct("*").alias("whole")).drop("content").join(spans, _ROW, "left")
+    rows = _identified(docs, F.struct("*").alias("whole")).drop("content").join(spans, _ROW, "left")
     return rows.selectExpr(
         "whole AS doc", "binary(coalesce(whole.text, '')) AS content", "coalesce(spans, array()) AS spans"
     )
@@ -133,10 +127,26 @@ def _maximal_spans(repeats: DataFrame) -> DataFrame:
     return spans.groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
-def _kept() -> Column:
-    starts, stops = "array_prepend(spans.stop, 0L)", "array_append(spans.start, bigint(length(content)))"
-    gaps = f"zip_with({starts}, {stops}, (start, stop) -> string(substring(content, start + 1, stop - start)))"
-    return F.expr(f"binary(array_join({gaps}, ''))")
+def _kept(whole_characters: bool = False) -> Column:
+    """The ``content`` without its ``spans``. SQL would copy a text once per span, so those that have any use Python."""
+
+    def without(content: bytes, spans: list[dict]) -> bytes:
+        parts, reached = [], 0
+        for start, stop in map(dict.values, spans):
+            while whole_characters and start < stop and content[start] in _INSIDE_CHARACTER:
+                start += 1
+            while whole_characters and start < stop < len(content) and content[stop] in _INSIDE_CHARACTER:
+                stop -= 1
+            parts.append(content[reached:start])
+            reached = stop
+        return b"".join([*parts, content[reached:]])
+
+    def cut(contents: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(contents.fill_null(b""), spans, strict=True)
+        return pa.array((without(content.as_py(), own.as_py()) for content, own in rows), pa.binary())
+
+    has_spans, whole = F.size("spans") > 0, F.col("content")
+    return F.when(has_spans, F.arrow_udf(cut, "binary")(F.when(has_spans, whole), "spans")).otherwise(whole)
 
 
 def _places(rows: pa.RecordBatch, which: np.ndarray, shift: np.ndarray | int = 0) -> dict[str, np.ndarray]:

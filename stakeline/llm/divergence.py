@@ -52,7 +52,8 @@ def source_divergences(
 
     Ranks go by falling value, and ties by the item's UTF-8. A null ``text``, ``lang`` or ``source`` is empty, a source
     without terms still has its pairs, repeated rows all count, and no rows give no rows. ``max_cells`` bounds the
-    counts that a task holds and changes no result.
+    counts that a task holds and changes no result. A stripe has at most one count per source of its language, far fewer
+    than that language's rows in the result, and a text of any length is read a few megabytes at a time.
     """
     with scratch(docs.sparkSession) as keep:
         stripes = keep(term_stripes(docs, min_documents, max_cells))

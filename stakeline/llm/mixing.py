@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.rows import doc_id, row_hash, take_rows, with_draw
-from stakeline.llm.texts import map_texts, split_words
+from stakeline.llm.texts import map_texts, split_words, word_windows
 from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
 from stakeline.runtime import Keep, materialize, scratch, union_all
@@ -45,7 +45,8 @@ def plan_mix(
 
     Returns one row per input row: ``doc_id, row_hash, source, size, source_size, target, copies, taken``, with sizes in
     words. A source misses its target by at most half a document, and its expected number of documents by less than
-    two. The result depends on the seed alone, not on the order or partitioning of the rows.
+    two. The result depends on the seed alone, not on the order or partitioning of the rows. The words of a long text
+    are counted a few megabytes at a time.
 
     A null text has no words, and null is a source like any other. Nothing is taken from a source without weight or
     words. Repeated rows are decided one by one. An empty table gives an empty plan.
@@ -75,7 +76,7 @@ def mix_sources(
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
-    return pa.array(np.bincount(split_words(texts)[1], minlength=len(texts)))
+    return pa.array(sum(np.bincount(split_words(part)[1], minlength=len(texts)) for part in word_windows(texts)))
 
 
 def _weighted(sources: DataFrame, weights: Weights, keep: Keep) -> DataFrame:

@@ -74,7 +74,8 @@ def find_personal_data(
     Learned spans overlap none of these. ``seeds`` may name further known identifiers as ``kind, value``, of any kind.
 
     A null or empty text has no spans. Repeated rows each get their spans, but a value is evidence only once however
-    often it occurs. A value that fits two kinds equally takes the last by name. No rows give no rows.
+    often it occurs. A value that fits two kinds equally takes the last by name. No rows give no rows. A text of any
+    length is searched whole, in time that grows with it in proportion; its task holds about ten copies of it.
     """
     with scratch(docs.sparkSession) as keep:
         mentions = keep(_mentions(keep(_matches(docs))))

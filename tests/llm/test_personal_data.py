@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from stakeline.llm import personal_data
 from stakeline.llm.personal_data import find_personal_data
 from stakeline.llm.queries import personal_data_spans
-from stakeline.runtime import literal_table
+from stakeline.runtime import literal_table, materialize
 from tests.llm.corpora import bag, document, frame, write_corpus
 
 
@@ -94,3 +96,32 @@ def test_copies_without_an_id_are_spread_over_the_tasks(spark, like_a_cluster):
     mentions = personal_data._mentions(personal_data._matches(copies)).where("kind = 'ip'")
     per_task = bag(mentions.selectExpr("spark_partition_id()"))
     assert per_task.total() == 400 and max(per_task.values()) < 100
+
+
+def test_pattern_and_value_scores_equal_those_of_a_plain_iteration(spark):
+    draw = random.Random(2)
+    graph = {(f"v{value}", f"p{(value + draw.randrange(16)) // 8}") for value in range(60) for _ in range(3)}
+    seeds = [(f"v{value}", "phone" if value < 30 else "card") for value in (*range(12), *range(50, 60))]
+    known = {value: (1.0, kind) for value, kind in seeds}
+    for _ in range(3):
+        claims = dict(known)
+        for pattern in {pattern for _, pattern in graph}:
+            values, evidence = [value for value, own in graph if own == pattern], Counter()
+            for confidence, kind in (known.get(value, (0.5, "")) for value in values):
+                evidence[kind] += round(confidence, 6)
+            best, kind = max(((weight, kind) for kind, weight in evidence.items() if kind), default=(0, ""))
+            if (confidence := best / (evidence.total() + 2)) >= 0.3:
+                claims |= {value: max(claims.get(value, (0, "")), (confidence, kind)) for value in values}
+        known = claims
+
+    graph_table = literal_table(spark, graph, "value string, pattern string")
+    seed_table = literal_table(spark, seeds, "value string, kind string")
+    found = personal_data._bootstrap(graph_table, seed_table, 3, 0.3, materialize).collect()
+    assert len(known) > 2 * len(seeds)
+    assert {row.value: (pytest.approx(row.confidence, abs=1e-5), row.kind) for row in found} == known
+
+
+def test_the_query_adds_learned_spans_to_the_fixed_formats(spark, tmp_path):
+    texts = [f"Please ring +1 202 555 01{n:02} today" for n in range(10)] + ["Please ring 555-0199 today"]
+    found = personal_data_spans(spark, write_corpus(tmp_path, [document(*doc) for doc in enumerate(texts)]))
+    assert bag(found.where("n_learned > 0"), "doc_id", "n_phone", "spans") == {(10, 0, "phone:12:20"): 1}

@@ -97,7 +97,7 @@ _OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "local time of the run; now by default"},
     "--thresholds": {"type": _thresholds, "metavar": "FILE", "help": "tuned parameters, read anew for every load"},
     "--since": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "when slices were first expected"},
-    "--core-sources": {"type": _sources, "metavar": "SOURCES", "help": "fail a half-hourly run that lacks any of these"},
+    "--core-sources": {"type": _sources, "metavar": "SOURCES", "help": "fail a half-hourly run that lacks one"},
     "--inbox": {"help": "folder with the day's CSV exports"},
     "--date": {**_DAY, "help": "business day, or last day of a range; yesterday by default"},
     "--start": {**_DAY, "help": "first day of a range; the last one by default"},

@@ -76,7 +76,7 @@ def _files_to_open(feed: TableFolder, consumed: DataFrame, now: datetime, source
 
 
 def _unread_rows(feed: TableFolder, table: str, source_name: str, files: Sequence[Row]) -> DataFrame:
-    """A source's rows in some files, with their ``stamp``. Files that were begun are read on from where they are due."""
+    """A source's rows in some files, with their ``stamp``. A file that was begun is read on from where it is due."""
     stamp = F.col("inserted_at" if table == LEDGER else "ingested_at")
     scans = []
     if fresh := [file.file_uri for file in files if not file.next_due]:

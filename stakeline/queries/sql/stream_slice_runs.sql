@@ -11,7 +11,8 @@ SELECT run_time, IF(count(DISTINCT kind) FILTER (kind <> 'bonus_realtime') = 5,
        min(window_start) AS window_start, max(window_end) AS window_end,
        count(kind)::INTEGER AS variants_ok, (6 - count(DISTINCT kind))::INTEGER AS variants_failed,
        concat_ws(',', IF(bool_or(source_name = 'bet'), NULL, 'bet'), IF(bool_or(source_name = 'bonus'), NULL, 'bonus'),
-                 IF(bool_or(source_name = 'recharge'), NULL, 'recharge'), IF(bool_or(source_name = 'user'), NULL, 'user'),
+                 IF(bool_or(source_name = 'recharge'), NULL, 'recharge'),
+                 IF(bool_or(source_name = 'user'), NULL, 'user'),
                  IF(bool_or(source_name = 'withdraw'), NULL, 'withdraw')) AS missing_sources,
        IF(run_status = 'SUCCESS', coalesce(sum(size), 0), 0)::BIGINT AS rows_loaded
 FROM half_hours LEFT JOIN slices USING (run_time)

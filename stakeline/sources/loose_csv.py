@@ -25,10 +25,12 @@ _HAS_VALUE = 1 << len(_TYPES)
 
 
 def _headed_blocks(files: DataFrame) -> DataFrame:
-    """The files' blocks, each with its file's ``header`` and with its data ``records``."""
-    blocks = text_blocks(files).withColumn("header", header_names(F.col("head")))
-    records = F.filter(split_records(F.col("text")), lambda _, position: F.col("records_before") + position > 0)
-    return blocks.withColumn("records", records).drop("text")
+    return text_blocks(files).withColumn("header", header_names(F.col("head")))
+
+
+def _data_records() -> Column:
+    """A block's records but for its file's header."""
+    return F.filter(split_records(F.col("text")), lambda _, position: F.col("records_before") + position > 0)
 
 
 def _with_cell(flags: Column, cell: Column) -> Column:
@@ -49,7 +51,7 @@ def infer_columns(files: DataFrame, table_key: str) -> DataFrame:
     def with_record(flags: Column, cells: Column) -> Column:
         return F.when(F.size(cells) == F.size(flags), F.zip_with(flags, cells, _with_cell)).otherwise(flags)
 
-    rows = F.transform("records", lambda record: split_cells(record))
+    rows = F.transform(_data_records(), lambda record: split_cells(record))
     folded = F.aggregate(rows, F.array_repeat(F.lit(0), F.size("header")), with_record)
     per_block = _headed_blocks(files).select(table_key, "header", F.posexplode(folded).alias("position", "flags"))
     choices = " ".join(
@@ -75,8 +77,8 @@ def align_by_name(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
         taken.add(name.lower())
         columns.append(F.expr(f"CAST(nullif(get(cells, layout[{number}]), '') AS {data_type})").alias(name))
     places = F.transform(F.lit(list(types)), lambda name: F.array_position("header", name).cast("int") - 1)
-    blocks = _headed_blocks(files).select(places.alias("layout"), F.size("header").alias("width"), "records")
-    records = blocks.select("layout", "width", F.explode("records").alias("record"))
+    blocks = _headed_blocks(files).select(places.alias("layout"), F.size("header").alias("width"), "*")
+    records = blocks.select("layout", "width", F.explode(_data_records()).alias("record"))
     # A generator instead of a filter, which Spark would answer by splitting each record a second time.
     full_width = "explode(CASE WHEN size(split) = width THEN array(split) END) AS cells"
     return records.withColumn("split", split_cells(F.col("record"))).selectExpr("layout", full_width).select(*columns)

@@ -136,8 +136,7 @@ class Storage:
         except Py4JJavaError:
             if not self.exists(path):
                 raise
-            # An upload whose answer was lost is sent again, and then fails on the file that it made itself.
-            return self.read_text(path) == text
+            return False
         return True
 
     @contextmanager

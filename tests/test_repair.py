@@ -55,7 +55,7 @@ def test_a_repair_loses_no_row_leaves_nothing_to_find_and_is_not_done_twice(spar
     assert by("user_id", warehouse.read(PROFILE), "bonus_cnt") == {"1": 2, "2": 0}
 
     entries = by("file_hash", warehouse.read(LEDGER).where("file_hash != 'a'"))
-    assert {name: row["row_count"] for name, row in entries.items()} == {"unrecorded": 1, "empty slice": 0, "foreign": 7}
+    assert by("file_hash", list(entries.values()), "row_count") == {"unrecorded": 1, "empty slice": 0, "foreign": 7}
     added = [entries["unrecorded"][name] for name in ("filename", "inserted_at", "task_variant", "created_at")]
     assert added == ["lost.csv", NOW, None, None]
 

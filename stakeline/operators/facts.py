@@ -58,7 +58,7 @@ def facts_from_raw(raw: DataFrame, source: Source) -> DataFrame:
     return parse_fields(current_facts(stage(raw, source, postponed=others), source), others)
 
 
-def merged_facts(stored: DataFrame, incoming: DataFrame, source: Source) -> DataFrame:
-    """User or order facts after taking in staged versions. Few versions leave all other facts unshuffled."""
+def challenge_facts(stored: DataFrame, incoming: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
+    """The current facts of the orders that have staged versions ``incoming``, and the other facts, unshuffled."""
     challenged, others = (stored.join(incoming, source.record_id, how) for how in ("left_semi", "left_anti"))
-    return current_facts(incoming.unionByName(challenged), source).unionByName(others)
+    return current_facts(incoming.unionByName(challenged), source), others

@@ -47,8 +47,8 @@ def judge_runs(
             F.when(F.size(lacking(core_variants, "variant")) > 0, FAILED).otherwise(SUCCESS).alias("run_status"),
             F.min("window_start").alias("window_start"),
             F.max("window_end").alias("window_end"),
-            # A run has a handful of slices, and the run ledger names each.
-            F.sort_array(F.collect_list("task_variant")).alias("variants"),
+            F.count("variant").cast("int").alias("slices"),
+            F.sort_array(F.collect_set("variant")).alias("variants"),
             lacking(slice_variants(sources), "variant").alias("missing_variants"),
             F.sort_array(F.collect_set("source_name")).alias("sources"),
             lacking(sorted(names_of(sources)), "source_name").alias("missing_sources"),
@@ -82,7 +82,7 @@ def run_report(runs: DataFrame) -> DataFrame:
     """Stored runs with their lists as counts or text."""
     return runs.selectExpr(
         *("run_time", "run_status", "window_start", "window_end"),
-        "size(variants) AS variants_ok",
+        "slices AS variants_ok",
         "size(missing_variants) AS variants_failed",
         "array_join(missing_sources, ',') AS missing_sources",
         "rows_loaded",

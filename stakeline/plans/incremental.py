@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days
-from stakeline.operators.facts import current_facts, facts_from_raw, identified, merged_facts
+from stakeline.operators.facts import challenge_facts, current_facts, facts_from_raw, identified
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import Increment, append_increment
@@ -68,8 +68,12 @@ def _merge_orders(warehouse: Warehouse, source: Source, raw: DataFrame) -> None:
         # Once they are stored, Spark knows the versions' size and broadcasts them if they are few.
         incoming = keep(facts_from_raw(raw, source))
         days = distinct_days(incoming.select(index.key, "biz_date").union(index.find(incoming)), "biz_date")
-        warehouse.replace_days(facts, merged_facts(warehouse.read(facts, days), incoming, source), "biz_date", days)
-        index.put(warehouse.read(facts, days).join(incoming, index.key, "left_semi").select(index.key, "biz_date"))
+        winners, others = challenge_facts(warehouse.read(facts, days), incoming, source)
+        writes = [
+            partial(warehouse.replace_days, facts, winners.unionByName(others), "biz_date", days),
+            partial(index.put, winners.select(index.key, "biz_date")),
+        ]
+        run_together(warehouse.spark, writes)
     warehouse.notes[index.name] = warehouse.mark(facts)
 
 

@@ -38,6 +38,10 @@ _SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Every start of a stream clones the session, and an isolated clone gets its own class loader and Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes a plan anew at every stage, which for wide plans can take longer than the stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Noting the call site of every column operation costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

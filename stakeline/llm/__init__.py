@@ -1,7 +1,7 @@
-"""Preparing text corpora for training language models: filtering, deduplication, scoring, mixing and packing.
+"""Preparing text corpora for training language models: filtering, deduplication, auditing, mixing and packing.
 
-Every operator takes a DataFrame with a whole-number ``doc_id`` and a ``text``, and reads no other column unless it says
-so; extra columns may have any name. Ids may be null or repeated.
+Every operator on texts takes a DataFrame with a whole-number ``doc_id`` and a ``text``, and reads no other column
+unless it says so; extra columns may have any name. Ids may be null or repeated.
 """
 
 import sys

@@ -20,7 +20,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Runs(NamedTuple):
-    """Consecutive windows with one ``key``: their ``text``, the bytes they cover, and how many ``anchors`` they have."""
+    """Consecutive windows with one ``key``: their ``text``, the bytes they cover, and their number of ``anchors``."""
 
     key: np.ndarray
     text: np.ndarray

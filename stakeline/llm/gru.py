@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import iadd
 from typing import NamedTuple
 
@@ -29,6 +29,10 @@ SYMBOL_BITS, ENDING_BITS, HASH_BITS = 16, 5, 11
 HASH_CLASSES = 16
 
 _MOMENTUM, _MEMORY = 0.9, 0.99
+# A softmax is fastest on enough rows to outweigh its calls, but few enough to stay in the processor's cache.
+_WINDOWS_PER_OUTPUT = 8
+_SOFTMAX_CELLS = 1 << 15
+_SAFE_EXPONENT = 60
 
 
 class _Parts(NamedTuple):
@@ -101,11 +105,19 @@ class GatedNetwork:
         trend, power = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
         for update, step in enumerate(range(0, len(inputs), WINDOW), 1):
             gradient, state = network.gradient(inputs[step : step + WINDOW], targets[step : step + WINDOW], state)
-            trend += (1 - _MOMENTUM) * (gradient - trend)
-            power += (1 - _MEMORY) * (gradient * gradient - power)
-            stride = rate * (1 - _MEMORY**update) ** 0.5 / (1 - _MOMENTUM**update)
-            # Gradients are sums over symbols, so adding 1 makes a symbol that was seen once move only a little.
-            network.parameters[:] -= stride * trend / (np.sqrt(power) + 1)
+            # The two moving averages are kept as decaying sums; their scales go into the constants below.
+            trend *= _MOMENTUM
+            trend += gradient
+            power *= _MEMORY
+            power += np.square(gradient, out=gradient)
+            unit = (1 - _MEMORY) ** -0.5
+            stride = rate * unit * (1 - _MOMENTUM) * (1 - _MEMORY**update) ** 0.5 / (1 - _MOMENTUM**update)
+            # Gradients are sums over symbols, so adding a unit makes a symbol that was seen once move only a little.
+            change = np.sqrt(power, out=gradient)
+            change += unit
+            np.divide(trend, change, out=change)
+            change *= stride
+            np.subtract(network.parameters, change, out=network.parameters)
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -114,11 +126,15 @@ class GatedNetwork:
         parts, totals = self._parts(self.parameters), np.zeros(len(lengths))
         state = np.zeros((self.hidden, inputs.shape[1]), self.parameters.dtype)
         steps = WINDOW * MAX_LANES // inputs.shape[1]
-        for window in (slice(step, step + steps) for step in range(0, len(inputs), steps)):
-            states = _forward(parts, inputs[window], state).states
-            state, used = states[-1], np.flatnonzero(owners[window] >= 0)
+        for first_steps in batched(range(0, len(inputs), steps), _WINDOWS_PER_OUTPUT):
+            window, states = slice(first_steps[0], first_steps[-1] + steps), []
+            for step in first_steps:
+                traced = _forward(parts, inputs[step : step + steps], state).states
+                state = traced[-1]
+                states.append(_by_symbol(traced))
+            used = np.flatnonzero(owners[window] >= 0)
             order = used[np.argsort(targets[window].ravel()[used].astype(np.uint16), kind="stable")]
-            scores, _ = self._output(parts, _by_symbol(states).take(order, axis=0), targets[window].ravel()[order])
+            scores, _ = self._output(parts, np.concatenate(states).take(order, axis=0), targets[window].ravel()[order])
             totals += np.bincount(owners[window].ravel()[order], scores, len(lengths))
         return totals
 
@@ -136,30 +152,26 @@ class GatedNetwork:
 
     def _output(
         self, parts: _Parts, states: np.ndarray, tokens: np.ndarray, slopes: _Parts | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
+    ) -> tuple[np.ndarray, np.ndarray | int]:
         """Log-probabilities of tokens sorted by symbol; given ``slopes`` to fill, also the gradient by the states."""
         targets, endings, hashes = split_tokens(tokens)
-        starts = np.searchsorted(targets, self.class_bounds)
-        scores, pulls = _softmax(parts.classes, states, owners_of(np.diff(starts)), slopes and slopes.classes)
-        for (first, last), (start, stop) in zip(pairwise(self.class_bounds.tolist()), pairwise(starts.tolist())):
-            if stop > start and last - first > 1:
-                members, rows = slice(first, last), slice(start, stop)
-                slope = slopes and slopes.members[members]
-                within, pull = _softmax(parts.members[members], states[rows], targets[rows] - first, slope)
-                scores[rows] += within
-                if slopes:
-                    pulls[rows] += pull
+        classes = owners_of(np.diff(np.searchsorted(targets, self.class_bounds)))
+        scores, pulls = _softmax(parts.classes, states, classes, slopes and slopes.classes)
+        within, pull = _softmax(parts.members, states, targets, slopes and slopes.members, self.class_bounds)
+        scores += within
+        pulls += pull
 
         first_bucket = self.class_bounds[-1] - len(self.priors[0])
         rows = slice(np.searchsorted(targets, first_bucket), None)
         if len(buckets := targets[rows] - first_bucket):
+            by_ending, places = self.priors[1].reshape(-1, HASH_CLASSES), buckets << ENDING_BITS | endings[rows]
             levels = {
-                "endings": (endings[rows], self.priors[0][buckets]),
-                "hash_classes": (hashes[rows] % HASH_CLASSES, self.priors[1][buckets, endings[rows]]),
+                "endings": (endings[rows], self.priors[0].take(buckets, axis=0)),
+                "hash_classes": (hashes[rows] & HASH_CLASSES - 1, by_ending.take(places, axis=0)),
             }
             for name, (picks, prior) in levels.items():
                 slope = slopes and getattr(slopes, name)
-                within, pull = _softmax(getattr(parts, name), states[rows], picks, slope, prior.T)
+                within, pull = _softmax(getattr(parts, name), states[rows], picks, slope, prior=prior)
                 scores[rows] += within
                 if slopes:
                     pulls[rows] += pull
@@ -260,8 +272,7 @@ def _backward(parts: _Parts, inputs: np.ndarray, trace: _Trace, pulls: np.ndarra
         slopes.recur[:] += stacked @ trace.before[step].T
         carried = (pull - renewed + parts.recur.T @ stacked) * goes_on[step]
     for table, codes in _embeddings(slopes, inputs.ravel()):
-        for unit in range(hidden):
-            table[:, unit] = np.bincount(codes, by_input[unit].ravel(), len(table))
+        table.T[:] = np.array([np.bincount(codes, unit.ravel(), len(table)) for unit in by_input], table.dtype)
 
 
 def _softmax(
@@ -269,19 +280,42 @@ def _softmax(
     states: np.ndarray,
     picks: np.ndarray,
     slope: np.ndarray | None,
+    bounds: np.ndarray | None = None,
     prior: np.ndarray | None = None,
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each row's pick; given a ``slope`` to fill, also the loss's gradient by the states."""
-    odds, picked = weights @ states.T, (picks, np.arange(len(picks)))
-    if prior is not None:
-        odds += prior
-    odds -= odds.max(axis=0)
-    scores = odds[picked]
-    totals = np.exp(odds, out=odds).sum(axis=0)
-    scores -= np.log(totals)
-    if slope is None:
-        return scores, None
-    odds *= 1 / totals
-    odds[picked] -= 1
-    slope[:] = odds @ states
-    return scores, odds.T @ weights
+) -> tuple[np.ndarray, np.ndarray | int]:
+    """The log-probability of each row's pick, and given a ``slope`` to fill, the loss's gradient by the states.
+
+    With ``bounds``, the picks are sorted and each is made only within its own range of the weights.
+    """
+    choices = [(0, len(picks), 0, len(weights))]
+    if bounds is not None:
+        ranges = zip(pairwise(np.searchsorted(picks, bounds).tolist()), pairwise(bounds.tolist()), strict=True)
+        choices = [(*rows, *options) for rows, options in ranges]
+    blocks = [
+        (top, min(top + height, stop), first, last)
+        for start, stop, first, last in choices
+        for height in [1 + _SOFTMAX_CELLS // (last - first)]
+        for top in range(start, stop, height)
+    ]
+    tops, bottoms, firsts, lasts = np.array(blocks).T
+    widths, origins = (np.repeat(part, bottoms - tops) for part in (lasts - firsts, tops * (lasts - firsts) + firsts))
+    places = np.arange(len(picks)) * widths + picks - origins
+
+    columns, ones = weights.T.copy(), np.ones(len(weights), states.dtype)
+    # States lie between -1 and 1, so a score is at most the sum of its weights' sizes.
+    may_overflow = np.abs(columns).sum(axis=0).max() > _SAFE_EXPONENT
+    (scores, totals), pulls = np.empty((2, len(picks)), states.dtype), np.empty_like(states)
+    for top, bottom, first, last in blocks:
+        own, picked = states[top:bottom], places[top:bottom]
+        odds = own @ columns[:, first:last]
+        if prior is not None:
+            odds += prior[top:bottom]
+        if may_overflow:
+            odds -= odds.max(axis=1, keepdims=True)
+        scores[top:bottom] = odds.take(picked)
+        total = np.matmul(np.exp(odds, out=odds), ones[first:last], out=totals[top:bottom])
+        if slope is not None:
+            odds.ravel()[picked] -= total
+            slope[first:last] += odds.T @ (own / total[:, None])
+            np.matmul(odds, weights[first:last], out=pulls[top:bottom])
+    return scores - np.log(totals), 0 if slope is None else np.divide(pulls, totals[:, None], out=pulls)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.gru import END, ENDING_BITS, HASH_BITS, HASH_CLASSES, GatedNetwork, join_tokens
+from stakeline.llm.gru import END, ENDING_BITS, HASH_BITS, HASH_CLASSES, MAX_LANES, GatedNetwork, join_tokens
 from stakeline.llm.rows import doc_id, with_draw
 from stakeline.llm.texts import flat_bytes, map_texts, offsets_of, record, slices, split_words, word_windows
 from stakeline.runtime import materialize, scratch
@@ -34,7 +34,7 @@ _MIX = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.5
 _LONGEST_COMMON_WORD = 64
 _WIDE_SLICE_BYTES = 16 << 20
-_WINDOW_BYTES = 4 << 20
+_WINDOW_BYTES = 8 << 20
 _UPDATES_PER_SHARD = 128
 _BLOCK_PARAMETERS = 1 << 13
 _FIXED_POINT = 1 << 24
@@ -168,9 +168,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary = model.vocabulary
     fields = "n_tokens long, n_common long, log_counts double, log_shares double, rare_words array<string>"
-    work = partial(_score, vocabulary=vocabulary, network=model.network)
-    scored = docs.select(doc_id(), map_texts(work, f"{fields}, network double", _WIDE_SLICE_BYTES).alias("found"))
-    stored = materialize(scored.select("doc_id", "found.*", F.monotonically_increasing_id().alias("key")))
+    texts = docs.select(doc_id(), F.coalesce("text", F.lit("")).alias("text"))
+    scored = texts.mapInArrow(partial(_score, vocabulary, model.network), f"doc_id long, {fields}, network double")
+    stored = materialize(scored.withColumn("key", F.monotonically_increasing_id()))
     rare = (
         _with_counts(stored.select("key", F.explode("rare_words").alias("word")), model.rare_counts)
         .groupBy("key")
@@ -305,8 +305,27 @@ def _average_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"block": batch["block"][:1], "values": [mean.tobytes()]})
 
 
-def _score(texts: pa.Array, vocabulary: Vocabulary, network: GatedNetwork) -> pa.Array:
-    streams, parts = zip(*(vocabulary.read(texts[rows]) for rows in slices(texts, _WINDOW_BYTES)), strict=True)
-    found = pa.concat_arrays(parts)
-    likelihoods = network.log_likelihoods(np.concatenate(streams), found.field("n_tokens").to_numpy())
-    return record(**dict(zip(found.type.names, found.flatten(), strict=True)), network=likelihoods / np.log(10))
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A slice takes as many steps as its longest text, so a task's long texts wait to share their slices."""
+    waiting = []
+    for batch in batches:
+        is_long = pc.greater(pc.binary_length(batch["text"]), _WIDE_SLICE_BYTES // MAX_LANES)
+        yield batch.filter(pc.invert(is_long))
+        waiting.append(batch.filter(is_long))
+        if sum(part.nbytes for part in waiting) >= _WIDE_SLICE_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _score(
+    vocabulary: Vocabulary, network: GatedNetwork, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for docs in (batch[some] for batch in _by_length(batches) for some in slices(batch["text"], _WIDE_SLICE_BYTES)):
+        texts = docs["text"]
+        streams, parts = zip(*(vocabulary.read(texts[some]) for some in slices(texts, _WINDOW_BYTES)), strict=True)
+        found = pa.concat_arrays(parts)
+        likelihoods = network.log_likelihoods(np.concatenate(streams), found.field("n_tokens").to_numpy())
+        columns = [docs["doc_id"], *found.flatten(), likelihoods / np.log(10)]
+        yield pa.record_batch(columns, ["doc_id", *found.type.names, "network"])

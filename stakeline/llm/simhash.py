@@ -115,10 +115,9 @@ def shared_variants(distinct: DataFrame, max_distance: int, keep: Keep) -> DataF
     segments = _indexed(distinct, _longs(segment_masks(max_distance))).toDF("fingerprint", "segment", "value")
     counted = segments.groupBy("segment", "value").count()
     variants = counted.withColumn("mask", F.explode(_longs(variant_masks(max_distance)))).where("mask & ~segment = 0")
-    buckets = variants.groupBy(F.expr("value & mask AS bits"), "mask", "segment").agg(
-        F.sum("count").alias("members"), F.array_distinct(F.array(F.min("value"), F.max("value"))).alias("value")
-    )
-    by_segment = buckets.where("members > 1").withColumn("value", F.explode("value")).groupBy("segment", "value")
+    buckets = variants.groupBy("segment", "mask", F.expr("value & mask AS bits")).agg(F.sum("count").alias("members"))
+    either_value = F.expr("explode(array(bits, bits | (segment ^ mask)))")
+    by_segment = buckets.where("members > 1").withColumn("value", either_value).groupBy("segment", "value")
     shared = keep(by_segment.agg(F.collect_list(F.struct(*_SIGNATURE, "members")).alias("buckets")))
     return lookup(segments, shared, ["segment", "value"]).select("fingerprint", F.inline("buckets"))
 

@@ -7,10 +7,8 @@ readers lay over the buckets, and from time to time the deltas are folded into j
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +25,21 @@ MAX_DELTAS = 96
 
 # The partition column is named like ``bucket_of_16``, so a table's files say how to search them.
 _BUCKET_OF = "bucket_of_"
-_HANDS = 16
+_MAX_RANGES = 64
+_MAX_PREFIX = 40
+
+
+def _in_ranges(key: Column, ranges: Sequence[Sequence[str]]) -> Column:
+    """Whether a key is in one of some sorted, disjoint ranges. They are nested so that a row meets only a few."""
+    if not ranges:
+        return F.lit(False)
+    spanned, middle = key.between(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+    return spanned & (_in_ranges(key, ranges[:middle]) | _in_ranges(key, ranges[middle:])) if middle else spanned
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table ``name`` with its deltas. No ``key`` may be null."""
+    """The table ``name`` with its deltas. The ``key`` is text and never null."""
 
     warehouse: Warehouse
     name: str
@@ -48,12 +55,13 @@ class KeyedTable:
     def find(self, keys: DataFrame) -> DataFrame:
         """The rows of the keys in a stored frame. Only their buckets are listed.
 
-        The keys are also dealt into a few hands, whose ranges reach the scan. So a few keys read a few pages.
+        Keys that begin alike form a range, and the ranges reach the scan. So thousands of new ids with a few late
+        corrections among them read the end of each bucket and a page per correction, but nothing in between.
         """
-        hands = keys.groupBy(F.pmod(F.hash(self.key), _HANDS))
-        # At most MAX_BUCKETS numbers are collected for each hand.
-        found = hands.agg(F.collect_set(self._bucket()), F.min(self.key), F.max(self.key)).collect()
-        in_a_range = reduce(or_, (F.col(self.key).between(*bounds) for _, _, *bounds in found), F.lit(False))
+        alike = keys.groupBy(F.substring(self.key, 1, self._telling_prefix(keys)))
+        # At most MAX_BUCKETS numbers are collected for each range.
+        found = alike.agg(F.collect_set(self._bucket()), F.min(self.key), F.max(self.key)).collect()
+        in_a_range = _in_ranges(F.col(self.key), sorted(bounds for _, _, *bounds in found))
         near = self._overlaid({bucket for _, buckets, *_ in found for bucket in buckets}).where(in_a_range)
         return near.join(keys, self.key, "left_semi").select(*near.columns)
 
@@ -84,6 +92,12 @@ class KeyedTable:
                 self.warehouse.replace_days(self.name, rows, column, buckets, rebalance=False)
                 self.warehouse.drop(self.deltas)
 
+    def _telling_prefix(self, keys: DataFrame) -> int:
+        """The greatest length at which the keys have about ``_MAX_RANGES`` different beginnings at most."""
+        by_length = keys.select(F.col(self.key).alias("key"), F.expr(f"explode(sequence(1, {_MAX_PREFIX})) AS length"))
+        counts = by_length.groupBy("length").agg(F.expr("approx_count_distinct(left(key, length))")).collect()
+        return max((length for length, beginnings in counts if beginnings <= _MAX_RANGES), default=0)
+
     def _overlaid(self, buckets: Collection[int] | None) -> DataFrame:
         stored = self.warehouse.read(self.name, buckets).drop(self.warehouse.day_column(self.name))
         if not self.warehouse.has(self.deltas):

@@ -52,6 +52,27 @@ def test_a_search_lists_and_a_fold_rewrites_only_the_buckets_of_its_keys(spark,
     assert content(table.find(one)) == {"42": 1} and not warehouse.has(table.deltas)
 
 
+def test_a_search_finds_keys_of_any_length_and_script(spark, warehouse, eight_buckets):
+    draw, letters = random.Random(0), "01'\\ é数\uffff😀"
+    keys = sorted({start + "".join(draw.choices(letters, k=n % 6)) for n in range(900) for start in ("", "x" * 50)})
+    values, table = {key: number for number, key in enumerate(keys)}, KeyedTable(warehouse, "t", "key")
+    table.replace(pairs(spark, values), pairs(spark, values))
+    for wanted in (keys[:1], draw.sample(keys, 60), draw.sample(keys, 500)):
+        assert content(table.find(pairs(spark, dict.fromkeys(wanted)))) == {key: values[key] for key in wanted}
+
+
+def test_late_corrections_among_many_new_keys_do_not_read_what_lies_between(spark, warehouse):
+    rows, table = spark.range(1_000_000).selectExpr("int(id) AS value", "concat('R', lpad(id, 7, '0')) AS key"), "large"
+    KeyedTable(warehouse, table, "key").replace(rows, rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    batch = {f"R{number:07}": number for number in (3, 500_000, *range(998_000, 1_003_000))}
+    found = KeyedTable(Warehouse(session, warehouse.root), table, "key").find(pairs(session, batch))
+    assert content(found) == {key: number for key, number in batch.items() if number < 1_000_000}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2002 <= scan.metrics().apply("numOutputRows").value() <= 80_000
+
+
 def test_the_least_and_greatest_key_read_a_small_share_even_of_one_bucket(spark, warehouse):
     rows, table = spark.range(400_000).selectExpr("int(id) AS value", "lpad(id, 6, '0') AS key"), "large"
     KeyedTable(warehouse, table, "key").replace(rows, rows)

@@ -23,6 +23,7 @@ from stakeline.plans.archiving import NoExportsError, archive_exports
 from stakeline.plans.bulk_import import bulk_import
 from stakeline.plans.compaction import compact
 from stakeline.plans.daily import DailyOptions, run_daily
+from stakeline.plans.feed_audit import FeedMismatchError, audit_feed, fetch_missing
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import DisplayTarget, GateOptions, PublicationRefused, publish, snapshot_history
@@ -46,6 +47,7 @@ _EXPECTED_FAILURES = (
     HiddenFilesError,
     contacts.NoListsError,
     PublicationRefused,
+    FeedMismatchError,
     MissingTableError,
     FileExistsError,
     UnsafeStorageError,
@@ -115,6 +117,7 @@ _OPTIONS = {
     "--publish": {**_FLAG, "help": "publish the newest date if it passes the gates"},
     "--once": {**_FLAG, "help": "work through what has arrived, then stop"},
     "--force-publish": {**_FLAG, "help": "publish after every refresh, not only in even hours"},
+    "--fetch-missing": {**_FLAG, "help": "append the rows that only the feed has"},
     "--mode": {"choices": list(LOOKUP_MODES), "default": "daily", "help": "which exports to search"},
     "--include-masked": {**_FLAG, "help": "also look up the masked phones of login exports"},
     "--limit": {"type": int, "default": 0, "help": "look up only the first ids"},
@@ -225,6 +228,22 @@ def _scheduled(warehouse: Warehouse, args: Namespace) -> None:
     schedule.run_scheduled(warehouse, _target(warehouse, args), feed, args.job, now, *choices)
 
 
+@_command("reconcile-feed", "folder", "--sources", "--at", "--start", "--date", "--fetch-missing", "--rows")
+def _reconcile_feed(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare the raw tables with their feed, on all load dates unless --start is given; fail if they still differ."""
+    feed, sources = TableFolder(warehouse.spark, args.folder), args.sources or SOURCES
+    days = date_range(args.start, args.date) if args.start else None
+    with scratch(warehouse.spark) as keep:
+        audit = audit_feed(warehouse, feed, args.at or business_now(), sources, days, keep)
+        audit.report().where("NOT agrees").orderBy("source_name", "dt").show(args.rows)
+        unresolved = audit.findings
+        if args.fetch_missing:
+            fetch_missing(warehouse, feed, audit, sources)
+            unresolved = unresolved.where("finding != 'missing'")
+        if count := unresolved.count():
+            raise FeedMismatchError(f"{count} rows differ from {args.folder}")
+
+
 @_command("replay", "folder", "--date", "--days", "--sources", "--thresholds")
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Load re-exports of past days, rebuild once and publish."""

@@ -169,11 +169,15 @@ def load_report(warehouse: Warehouse, load: Load, days: Sequence[date]) -> DataF
     )
 
 
-def _known_row_ids(warehouse: Warehouse, source: Source, days: Collection[date]) -> DataFrame:
-    """The ids of some load dates' rows, be they live, in the cold archive or in quarantine."""
-    set_aside = {source.cold_table: {day.replace(day=1) for day in days if day}, source.quarantine_table: days}
+def known_rows(warehouse: Warehouse, source: Source, days: Collection[date] | None = None) -> DataFrame:
+    """A source's raw rows, be they live, in the cold archive or in quarantine.
+
+    With ``days``, only the partitions of those load dates are read, which in the cold archive are whole months.
+    """
+    months = None if days is None else {day.replace(day=1) for day in days if day}
+    set_aside = {source.cold_table: months, source.quarantine_table: days}
     stores = {source.raw_table: days} | {name: parts for name, parts in set_aside.items() if warehouse.has(name)}
-    return union_all(warehouse.read(name, parts).select("row_id") for name, parts in stores.items())
+    return union_all(warehouse.read(name, parts) for name, parts in stores.items())
 
 
 def append_delivery(warehouse: Warehouse, source: Source, rows: DataFrame, days: Iterable[date] | None = None) -> None:
@@ -182,7 +186,7 @@ def append_delivery(warehouse: Warehouse, source: Source, rows: DataFrame, days:
     Only the delivery's load dates are searched; pass them as ``days`` if they are known.
     """
     if days := distinct_days(rows, "dt") if days is None else set(days):
-        present = _known_row_ids(warehouse, source, days)
+        present = known_rows(warehouse, source, days).select("row_id")
         new = rows.where(on_days("dt", days)).join(present, "row_id", "left_anti").dropDuplicates(["row_id"])
         with warehouse.transaction():
             warehouse.append(source.raw_table, new, "dt", rebalance=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,13 @@ from stakeline.clock import date_range
 from stakeline.functions.money import money_as_double
 from stakeline.operators import gates
 from stakeline.operators.profile import daily_profile, measured_columns
-from stakeline.queries.common import AS_OF, FIRST_LOAD, new_warehouse, open_mart
+from stakeline.plans.feed import take_arrivals
+from stakeline.plans.feed_audit import audit_feed
+from stakeline.queries.common import AS_OF, FIRST_LOAD, MIDNIGHT, TODAY, new_warehouse, open_mart
 from stakeline.reports import loads, totals
 from stakeline.runtime import materialize, run_together
-from stakeline.sources.layouts import ACTIVITY_SOURCES, ORDER_SOURCES, USER
-from stakeline.sources.tables import PROFILE
+from stakeline.sources.layouts import ACTIVITY_SOURCES, ORDER_SOURCES, SOURCES, USER
+from stakeline.sources.tables import PROFILE, TableFolder
 
 
 def reconcile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,18 @@ def reconcile_platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(totals.reconcile_platform_totals(mart.raw(USER), mart.facts(ORDER_SOURCES)))
 
 
+def reconcile_feed(
+    spark: SparkSession,
+    data_dir: str,
+    last_run: datetime = MIDNIGHT,
+    now: datetime = datetime.combine(TODAY, time(2, 35)),
+) -> DataFrame:
+    """Follow the folder as a feed until ``last_run``, and show what each source and load date lacks by ``now``."""
+    feed, warehouse = TableFolder(spark, data_dir), new_warehouse(spark, data_dir)
+    take_arrivals(warehouse, feed, last_run, SOURCES)
+    return audit_feed(warehouse, feed, now, SOURCES).report()
+
+
 def unsummed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each amount column cannot be summed, because they are unreadable or absurdly large."""
     return totals.unsummed_amounts(open_mart(spark, data_dir).staged)

@@ -22,6 +22,8 @@ HELD_OUT_DAY = date(2026, 3, 14)
 # The last day with complete loads, and the day after it, whose exports are waiting.
 AS_OF = date(2026, 3, 28)
 TODAY = date(2026, 3, 29)
+# The start of TODAY, after which come its slices, the nightly load of AS_OF and the weekly replay.
+MIDNIGHT = datetime(2026, 3, 29)
 # When the nightly job for TODAY runs.
 NOW = datetime(2026, 3, 30, 2)
 

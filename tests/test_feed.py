@@ -1,19 +1,22 @@
-"""Following a live feed: late files, restarts, rewritten files, and what a run opens."""
+"""Following a live feed: late files, restarts, rewritten files, what a run opens, and audits against it."""
 
 from datetime import datetime, time
 
 import pyarrow.parquet as pq
 import pytest
 
+from stakeline import cli
 from stakeline.plans import feed as following
+from stakeline.plans import feed_audit
 from stakeline.plans.cold_storage import archive_raw_history
 from stakeline.plans.feed import take_arrivals
+from stakeline.plans.feed_audit import audit_feed, fetch_missing
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.plans.schedule import run_scheduled
 from stakeline.sources.layouts import BET, RECHARGE, USER
 from stakeline.sources.tables import LEDGER, OVERVIEW, TableFolder
 from stakeline.sources.warehouse import Warehouse
-from tests.support import D, ago, arrow_table, by, deposit, entry, user
+from tests.support import D, ago, arrow_table, by, deposit, entry, table, user
 
 
 def at(hour, minute):
@@ -139,3 +142,52 @@ def test_a_refresh_records_its_delivery_and_fails_without_a_core_source(warehous
     feed.add(LEDGER, "delayed", slice_entry("recharge", "recharge_realtime__partA", at(0, 30), at(1, 2)))
     assert refresh(at(2, 35)) == ("SUCCESS", None, at(0, 30), at(1, 2), 1, 2)
     assert by("user_id", target.read(OVERVIEW), "total_recharge_count") == {"1": 1}
+
+
+def test_an_audit_names_every_row_that_differs_and_only_missing_ones_are_fetched(spark, warehouse, feed):
+    same, gone, twice = (order(name, at(1, 0)) for name in ("same", "gone", "twice"))
+    shifted = order("shifted", at(1, 0), dt=ago(1), gain_amt_raw="100")
+    feed.add(RECHARGE.raw_table, "all", same, gone, twice, shifted)
+    feed.take(warehouse, at(2, 0))
+    warehouse.append(RECHARGE.raw_table, table(spark, RECHARGE.raw_table, [twice]), "dt")
+
+    lost, early = order("lost", at(1, 0), file_hash="lost"), order("early", at(3, 0), file_hash="early")
+    one_cell_on = shifted | {"gain_amt_raw": None, "gift_amt_raw": "100"}
+    feed.add(RECHARGE.raw_table, "all", same, same, twice, one_cell_on, lost, early)
+    feed.add(LEDGER, "entries", entry("recharge", None, "lost"), entry("recharge", None, "early"))
+    audit = audit_feed(warehouse, feed.tables, at(2, 0), [RECHARGE, BET])
+    expected = {"missing": lost, "withdrawn": gone, "doubled": twice, "altered": shifted}
+    assert by("finding", audit.findings, "row_id") == {finding: row["row_id"] for finding, row in expected.items()}
+    assert sorted(map(tuple, audit.report().collect())) == [
+        ("recharge", ago(1), 1, 0, 1, 0, 0, 0, 1, False),
+        ("recharge", D, 4, 1, 4, 1, 1, 1, 0, False),
+    ]
+
+    for _ in range(2):
+        fetch_missing(warehouse, feed.tables, audit, [RECHARGE, BET])
+    assert stored_orders(warehouse) == ["gone", "lost", "same", "shifted", "twice", "twice"]
+    assert list(by("file_hash", warehouse.read(LEDGER))) == ["lost"]
+
+
+def test_an_audit_counts_archived_rows_and_compares_only_days_whose_checksums_differ(warehouse, feed, monkeypatch):
+    feed.add(RECHARGE.raw_table, "old", *(order("a", at(1, minute), dt=ago(60)) for minute in (0, 1)))
+    feed.take(warehouse, at(2, 0))
+    archive_raw_history(warehouse, D, [RECHARGE])
+    feed.add(RECHARGE.raw_table, "new", order("b", at(1, 0)))
+    compared = []
+
+    def findings(sides, find=feed_audit._findings):
+        compared.append({row.dt for row in sides.collect()})
+        return find(sides)
+
+    monkeypatch.setattr(feed_audit, "_findings", findings)
+    for days, verdicts in [(None, {ago(60): True, D: False}), ([ago(60)], {ago(60): True})]:
+        assert by("dt", audit_feed(warehouse, feed.tables, at(2, 0), [RECHARGE], days).report(), "agrees") == verdicts
+    assert compared == [{D}, set()]
+
+
+def test_the_audit_command_fails_until_the_missing_rows_are_fetched(warehouse, feed, leaves_no_scratch):
+    feed.add(RECHARGE.raw_table, "never taken", order("a", at(1, 0)))
+    command = ["--warehouse", warehouse.root, "reconcile-feed", str(feed.root), "--sources", "recharge"]
+    codes = [cli.main([*command, "--at", str(at(2, 0)), *more]) for more in ([], ["--fetch-missing"], [])]
+    assert codes == [1, 0, 0]

@@ -15,6 +15,9 @@ from stakeline.operators.ranking import top_rows
 from stakeline.operators.staging import parse_fields, stage
 from stakeline.sources.layouts import USER, Source
 
+# A user fact shows the newest login of any version, so it takes its version's own login to rank it against later ones.
+OWN_LOGIN = "own_login_time"
+
 
 def version_order(source: Source) -> list[str]:
     """SQL expressions by which the later of two versions is the greater one, null being least."""
@@ -41,14 +44,22 @@ def latest_logins(staged_users: DataFrame) -> DataFrame:
 def current_facts(staged: DataFrame, source: Source) -> DataFrame:
     """The fact table of a source, with the staged columns.
 
-    Earlier facts may be mixed in with new versions: the result is the same as from all versions at once.
+    Earlier facts may be mixed in with new versions, and the result is the same as from all versions at once. For users
+    that holds only of :func:`mergeable_users`.
     """
-    if not source.key:
-        return staged
-    winners = latest_versions(staged, source)
-    if source != USER:
-        return winners
-    return winners.drop("last_login_time").join(latest_logins(staged), "user_id", "left").selectExpr(*staged.columns)
+    if source == USER:
+        return mergeable_users(with_own_login(staged)).drop(OWN_LOGIN)
+    return latest_versions(staged, source) if source.key else staged
+
+
+def with_own_login(staged_users: DataFrame) -> DataFrame:
+    return staged_users.withColumn(OWN_LOGIN, F.col("last_login_time"))
+
+
+def mergeable_users(versions: DataFrame) -> DataFrame:
+    """The user facts of staged rows :func:`with_own_login`, of earlier results of this function, or of both."""
+    winners = latest_versions(versions.withColumn("last_login_time", F.col(OWN_LOGIN)), USER).drop("last_login_time")
+    return winners.join(latest_logins(versions), "user_id", "left").selectExpr(*versions.columns)
 
 
 def facts_from_raw(raw: DataFrame, source: Source) -> DataFrame:

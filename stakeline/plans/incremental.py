@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days
-from stakeline.operators.facts import challenge_facts, current_facts, facts_from_raw, identified
+from stakeline.operators.facts import (
+    OWN_LOGIN,
+    challenge_facts,
+    current_facts,
+    facts_from_raw,
+    identified,
+    mergeable_users,
+    with_own_login,
+)
 from stakeline.operators.profile import carried_totals, combine_daily_totals, daily_totals
 from stakeline.operators.staging import stage, stage_bonus
 from stakeline.plans.ingest import Increment, append_increment
@@ -34,8 +42,8 @@ def _merge_users(warehouse: Warehouse, raw: DataFrame) -> None:
     """Only the users who have a new version are looked up, and only they are written."""
     users = user_table(warehouse)
     with scratch(warehouse.spark) as keep:
-        incoming = keep(facts_from_raw(raw, USER))
-        users.put(current_facts(incoming.unionByName(users.find(incoming)), USER))
+        incoming = keep(mergeable_users(with_own_login(stage(raw, USER))))
+        users.put(mergeable_users(incoming.unionByName(users.find(incoming))))
 
 
 def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -114,6 +122,11 @@ def _merge(warehouse: Warehouse, source: Source, arrived: Mapping[str, DataFrame
     note_current(warehouse, source)
 
 
+def _is_mergeable(warehouse: Warehouse, source: Source) -> bool:
+    """Users that were stored without their own logins cannot be ranked, so they are rebuilt once."""
+    return source != USER or OWN_LOGIN in warehouse.read(USER.fact_table, days=[]).columns
+
+
 def _update_source(warehouse: Warehouse, source: Source) -> TouchedDays:
     """Merge what was appended to a source's base tables; rebuild it if they changed otherwise or it was never built."""
     if is_current(warehouse, source):
@@ -121,7 +134,7 @@ def _update_source(warehouse: Warehouse, source: Source) -> TouchedDays:
     before = warehouse.day_marks(source.fact_table)
     marks = built_from(warehouse, source) or {}
     arrived = {name: warehouse.appended_since(name, mark) for name, mark in marks.items()}
-    if arrived and all(rows is not None for rows in arrived.values()):
+    if arrived and all(rows is not None for rows in arrived.values()) and _is_mergeable(warehouse, source):
         _merge(warehouse, source, arrived)
     else:
         rebuild_source(warehouse, source, store_staged=warehouse.has(source.staged_table))

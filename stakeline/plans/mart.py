@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stakeline.operators.as_of import Readings, days_summed, users_as_of
-from stakeline.operators.facts import facts_from_raw, identified
+from stakeline.operators.facts import OWN_LOGIN, facts_from_raw, identified
 from stakeline.operators.features import USER_ATTRIBUTES, feature_readings, recency_features, with_features
 from stakeline.operators.labels import with_labels
 from stakeline.operators.overview import overview_table
@@ -117,7 +117,7 @@ class StoredMart(Mart):
         return self.tables.read(name) if self.tables.has(name) else super().staged(source)
 
     def fact(self, source: Source) -> DataFrame:
-        return user_table(self.tables).read() if source == USER else self.tables.read(source.fact_table)
+        return user_table(self.tables).read().drop(OWN_LOGIN) if source == USER else self.tables.read(source.fact_table)
 
     def profile(self) -> DataFrame:
         return self.tables.read(PROFILE)

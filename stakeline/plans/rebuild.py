@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stakeline.operators.facts import current_facts
+from stakeline.operators.facts import current_facts, mergeable_users, with_own_login
 from stakeline.operators.labels import with_labels
 from stakeline.operators.merge import upsert, with_outcome
 from stakeline.operators.overview import STATE_COLUMNS, overview_table, snapshot_rows
@@ -47,14 +47,13 @@ def note_current(warehouse: Warehouse, source: Source) -> None:
 def rebuild_source(warehouse: Warehouse, source: Source, store_staged: bool = True) -> None:
     """Replace a source's staged and fact tables. Staged bonus claims are their own facts and are stored once."""
     with warehouse.transaction():
+        staged = Mart(warehouse).staged(source)
         if store_staged and source != BONUS:
-            staged = warehouse.replace(source.staged_table, Mart(warehouse).staged(source), "dt", rebalance=False)
-            facts = current_facts(staged, source)
-        else:
-            facts = Mart(warehouse).fact(source)
+            staged = warehouse.replace(source.staged_table, staged, "dt", rebalance=False)
         if source == USER:
-            user_table(warehouse).replace(facts, warehouse.read(USER.raw_table))
+            user_table(warehouse).replace(mergeable_users(with_own_login(staged)), warehouse.read(USER.raw_table))
         else:
+            facts = current_facts(staged, source) if store_staged else Mart(warehouse).fact(source)
             warehouse.replace(source.fact_table, facts, "biz_date")
         note_current(warehouse, source)
 

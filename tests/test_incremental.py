@@ -10,14 +10,14 @@ from stakeline.parameters import SHIPPED
 from stakeline.plans import corrections, incremental
 from stakeline.plans.archiving import archive_files
 from stakeline.plans.cold_storage import archive_raw_history
-from stakeline.plans.incremental import apply_increment, fold_deltas, index_orders, update_mart
-from stakeline.plans.ingest import Increment, load_items
-from stakeline.plans.mart import Mart, user_table
+from stakeline.plans.incremental import apply_increment, fold_deltas, index_orders, update_facts, update_mart
+from stakeline.plans.ingest import Increment, append_increment, load_items
+from stakeline.plans.mart import Mart, StoredMart, user_table
 from stakeline.plans.rebuild import rebuild_mart
 from stakeline.plans.summary import SETTLED_SUMMARY, SUMMARY, relabel_from_summary, summary_table
 from stakeline.runtime import materialize
 from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, RECHARGE, SOURCES, USER
-from stakeline.sources.tables import LEDGER, OVERVIEW, PROFILE
+from stakeline.sources.tables import LEDGER, OVERVIEW, PROFILE, TableFolder
 from stakeline.sources.warehouse import Warehouse
 from tests.support import (
     NOW,
@@ -86,6 +86,19 @@ def test_each_increment_equals_a_rebuild_and_rewrites_only_its_days(spark, wareh
         assert_same_rows(warehouse.read(source.fact_table), rebuilt.fact(source))
 
 
+def test_hostile_rows_merged_in_no_order_equal_a_rebuild(spark, warehouse, odd_data, eight_buckets):
+    folder, batches = TableFolder(spark, odd_data), 3
+    for batch in range(batches):
+        share = f"pmod(hash(*), {batches}) = {batch}"
+        rows = {source: folder.read(source.raw_table).where(share) for source in SOURCES}
+        apply_increment(warehouse, Increment(rows, folder.read(LEDGER).where(share)))
+        relabel_from_summary(warehouse, D, SHIPPED)
+    for source in SOURCES:
+        assert_same_rows(StoredMart(warehouse).fact(source), Mart(folder).fact(source))
+    assert_same_rows(warehouse.read(PROFILE), Mart(folder).profile())
+    assert_same_rows(warehouse.read(OVERVIEW), Mart(folder).overview([D]))
+
+
 def test_a_stop_between_facts_and_profile_loses_nothing(spark, warehouse, monkeypatch):
     first, second = bet("1", 1), bet("1", 0)
     apply_increment(warehouse, increment(spark, {"raw_bet": [first]}))
@@ -191,11 +204,29 @@ def test_a_slice_of_ten_users_writes_ten_rows_and_equals_a_rebuild(spark, wareho
     apply_increment(warehouse, increment(spark, {"raw_user": [*logins, stale, without_login, user("new")]}))
     assert (warehouse.mark(USER.fact_table), warehouse.read(users.deltas).count()) == (stored, 10)
     apply_increment(warehouse, increment(spark, {"raw_user": [user("0", last_login_time=noon(5)), user("new", 0)]}))
-    assert_same_rows(users.read(), Mart(warehouse).users())
+    assert_same_rows(StoredMart(warehouse).users(), Mart(warehouse).users())
 
     fold_deltas(warehouse)
     assert not warehouse.has(users.deltas)
-    assert_same_rows(users.read(), Mart(warehouse).users())
+    assert_same_rows(StoredMart(warehouse).users(), Mart(warehouse).users())
+
+
+@pytest.mark.parametrize("stored_without_own_logins", [False, True])
+def test_a_login_taken_from_an_older_version_does_not_rank_the_stored_one(spark, warehouse, stored_without_own_logins):
+    def merge(*versions):
+        append_increment(warehouse, increment(spark, {"raw_user": versions}))
+        update_facts(warehouse, [USER])
+
+    merge(
+        user("borrowed", last_login_time=noon(20)),
+        user("borrowed", 1, phone="stays"),
+        user("own", 1, last_login_time=noon(20), phone="goes"),
+    )
+    if stored_without_own_logins:
+        user_table(warehouse).replace(Mart(warehouse).users(), warehouse.read(USER.raw_table))
+    merge(*(user(name, last_login_time=noon(10), phone="later") for name in ("borrowed", "own")))
+    assert by("user_id", StoredMart(warehouse).users(), "phone") == {"borrowed": "stays", "own": "later"}
+    assert_same_rows(StoredMart(warehouse).users(), Mart(warehouse).users())
 
 
 def test_the_least_and_greatest_order_open_two_buckets_of_the_index(spark, warehouse, eight_buckets):

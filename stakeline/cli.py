@@ -27,6 +27,7 @@ from stakeline.plans.feed_audit import FeedMismatchError, audit_feed, fetch_miss
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.mart import StoredMart
 from stakeline.plans.publish import DisplayTarget, GateOptions, PublicationRefused, publish, snapshot_history
+from stakeline.plans.restatements import restated_orders, restated_profile, restated_users, version_of
 from stakeline.plans.run_log import refresh_run_ledger
 from stakeline.reports import states
 from stakeline.runtime import build_session, scratch
@@ -96,6 +97,8 @@ _OPTIONS = {
     "settings": {"type": _setting, "nargs": "+", "metavar": "KEY=VALUE"},
     "job": {"choices": schedule.MODES},
     "day": _DAY,
+    "subject": {"choices": ["users", "orders", "profile"]},
+    "version": {"type": int, "help": "number of a kept version of the warehouse"},
     "--at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "local time of the run; now by default"},
     "--thresholds": {"type": _thresholds, "metavar": "FILE", "help": "tuned parameters, read anew for every load"},
     "--since": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "when slices were first expected"},
@@ -383,6 +386,17 @@ def _state_changes(warehouse: Warehouse, args: Namespace) -> None:
     changes.orderBy("user_id").show(args.rows, truncate=False)
 
 
+@_command("restatements", "subject", "version", "--where", "--rows")
+def _restatements(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the users, orders or profile figures that have changed since an earlier version of the warehouse."""
+    if args.version not in (kept := warehouse.versions()[-KEEP_WORKING_VERSIONS:]):
+        raise UsageError(f"choose one of the kept versions {kept}")
+    with scratch(warehouse.spark) as keep:
+        compare = {"users": partial(restated_users, keep=keep), "orders": restated_orders, "profile": restated_profile}
+        changes = compare[args.subject](version_of(warehouse, args.version), warehouse)
+        changes.where(args.where).show(args.rows, truncate=False)
+
+
 @_command("archive-raw", "day", "--sources")
 def _archive_raw(warehouse: Warehouse, args: Namespace) -> None:
     """Move the raw rows of load dates before a day that no fact needs to the cold archive."""

@@ -1,4 +1,4 @@
-"""Staged rows, current facts and the daily profile."""
+"""Staged rows, current facts, the daily profile, and what a merge changes in them."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.functions.money import money_as_double
 from stakeline.operators import codes, profile, staging
 from stakeline.operators.facts import latest_logins
+from stakeline.plans import restatements
 from stakeline.plans.feed import take_arrivals
-from stakeline.plans.incremental import update_mart
-from stakeline.queries.common import AS_OF, TODAY, new_warehouse, open_mart
-from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, RECHARGE, USER, WITHDRAW, Source
+from stakeline.plans.incremental import update_facts, update_mart
+from stakeline.plans.rebuild import rebuild_profile
+from stakeline.queries.common import AS_OF, MIDNIGHT, TODAY, new_warehouse, open_mart
+from stakeline.sources.layouts import ACTIVITY_SOURCES, BET, BONUS, ORDER_SOURCES, RECHARGE, USER, WITHDRAW, Source
 from stakeline.sources.tables import PROFILE, TableFolder
+from stakeline.sources.warehouse import Warehouse
 
 
 def stage_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +124,33 @@ def incremental_profile_refresh(
         take_arrivals(warehouse, feed, end, ACTIVITY_SOURCES)
         update_mart(warehouse)
     return money_as_double(warehouse.read(PROFILE))
+
+
+def _around_a_merge(
+    spark: SparkSession, data_dir: str, since: datetime, sources: Sequence[Source], with_profile: bool = False
+) -> tuple[Warehouse, Warehouse]:
+    """A warehouse of what was loaded before ``since``, and its version after merging all that came later."""
+    feed, warehouse = TableFolder(spark, data_dir), new_warehouse(spark, data_dir)
+    take_arrivals(warehouse, feed, since, sources)
+    update_facts(warehouse, sources)
+    if with_profile:
+        rebuild_profile(warehouse)
+    earlier = restatements.version_of(warehouse, warehouse.version)
+    take_arrivals(warehouse, feed, datetime.max, sources)
+    update_facts(warehouse, sources)
+    return earlier, warehouse
+
+
+def restated_users(spark: SparkSession, data_dir: str, since: datetime = MIDNIGHT) -> DataFrame:
+    """The accounts that the loads from ``since`` on have added or changed, and in which columns."""
+    return restatements.restated_users(*_around_a_merge(spark, data_dir, since, [USER]))
+
+
+def restated_orders(spark: SparkSession, data_dir: str, since: datetime = MIDNIGHT) -> DataFrame:
+    """The deposits and withdrawals that the loads from ``since`` on have added or corrected, before and after."""
+    return restatements.restated_orders(*_around_a_merge(spark, data_dir, since, ORDER_SOURCES))
+
+
+def restated_profile(spark: SparkSession, data_dir: str, since: datetime = MIDNIGHT) -> DataFrame:
+    """Every figure of a user's day that the loads from ``since`` on have changed, before and after."""
+    return restatements.restated_profile(*_around_a_merge(spark, data_dir, since, ACTIVITY_SOURCES, with_profile=True))

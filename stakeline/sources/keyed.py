@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stakeline.operators.merge import upsert
 from stakeline.operators.ranking import top_rows
-from stakeline.runtime import estimated_bytes
+from stakeline.runtime import Keep, estimated_bytes, materialize
 from stakeline.sources.warehouse import Warehouse
 
 BUCKET_BYTES = 64 * 2**20
@@ -65,6 +65,23 @@ class KeyedTable:
         near = self._overlaid({bucket for _, buckets, *_ in found for bucket in buckets}).where(in_a_range)
         return near.join(keys, self.key, "left_semi").select(*near.columns)
 
+    def rewritten_since(self, earlier: KeyedTable, keep: Keep = materialize) -> tuple[DataFrame, DataFrame]:
+        """The old and the present rows of all keys that may have changed since an earlier version of this table.
+
+        Unless the table was folded or replaced in between, these are just the keys of the newer deltas.
+        """
+        then, now = earlier.warehouse, self.warehouse
+        if not then.has(self.name):
+            return self.read().where("false"), self.read()
+        if then.mark(self.name) != now.mark(self.name):
+            return earlier.read(), self.read()
+        if then.mark(self.deltas) == now.mark(self.deltas):
+            return earlier.read().where("false"), self.read().where("false")
+        if (written := now.appended_since(self.deltas, then.mark(self.deltas))) is None:
+            return earlier.read(), self.read()
+        keys = keep(written.select(self.key))
+        return earlier.find(keys), self.find(keys)
+
     def put(self, rows: DataFrame) -> None:
         """Insert or overwrite some rows, writing only them."""
         number = self.warehouse.folder_count(self.deltas)

@@ -1,8 +1,8 @@
 """Centroid clustering of embeddings in whole numbers, with distances read from lookup tables.
 
-Once components are rounded, a dimension takes few different values. Each round therefore squares the difference between
-each of these values and each centroid only once, and a vector's distances are the sum of one table row per dimension.
-No floating-point number is added, so the result does not depend on how the rows are partitioned.
+Once components are rounded, a dimension takes few different values. In each round a task therefore squares the
+difference between each of these values and each centroid only once, and a vector's distances are the sum of one table
+row per dimension. No floating-point number is added, so the result does not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -14,12 +14,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.runtime import literal_table, materialize, scratch
 
+MAX_TABLE_CELLS = 1 << 22
+
 _LONG_MAX = 2**63 - 1
+# So many distances are added up at a time, which keeps them in the processor's cache whatever the number of clusters.
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -53,8 +58,14 @@ def cluster_vectors(
         centroids = np.array([row.point for row in first], np.int64).reshape(-1, dimensions)
         for _ in range(rounds):
             centroids = _moved(points, centroids)
-        assigned = points.mapInArrow(partial(_assign, centroids), "vec_id long, cluster int, distance long")
-        return Clustering(centroids, materialize(assigned))
+        return _assigned(points, centroids)
+
+
+def assign_vectors(vectors: DataFrame, centroids: np.ndarray, scale: int = 64) -> Clustering:
+    """Put further vectors into clusters that were found earlier, under the rules of :func:`cluster_vectors`."""
+    if not len(centroids):
+        raise ValueError("there are no clusters to assign vectors to")
+    return _assigned(_quantised(vectors, centroids.shape[1], scale), centroids)
 
 
 def with_cluster_figures(clustering: Clustering) -> DataFrame:
@@ -76,16 +87,61 @@ def with_cluster_figures(clustering: Clustering) -> DataFrame:
     return joined.select(*clustering.assignments.columns, *figures.columns[1:])
 
 
-def table_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The squared distance of every point to every centroid. Python's integers take over where 64 bits might not do."""
-    spread = max(int(points.max()), int(centroids.max())) - min(int(points.min()), int(centroids.min()))
-    exact = np.int64 if points.shape[1] * spread**2 <= _LONG_MAX else object
-    distances = np.zeros((len(points), len(centroids)), exact)
-    for components, centres in zip(points.T, centroids.T, strict=True):
-        occurring, rows = np.unique(components, return_inverse=True)
-        table = np.subtract.outer(occurring.astype(exact), centres.astype(exact)) ** 2
-        distances += table[rows]
-    return distances
+class DistanceTables:
+    """One round's squared differences between the centroids and the values that have occurred, a table per dimension.
+
+    A value gets its row when it is first met. Tables that outgrow ``max_cells`` start afresh, which changes no result.
+    """
+
+    def __init__(self, centroids: np.ndarray, max_cells: int = MAX_TABLE_CELLS):
+        self._centroids, self._max_cells = centroids, max_cells
+        self._clear(np.int64)
+
+    @property
+    def cells(self) -> int:
+        return sum(table.size for table in self._tables)
+
+    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest centroid, the first one on a tie, and its squared distance from it."""
+        step, nearest, least = max(_DISTANCES_AT_ONCE // len(self._centroids), 1), [], []
+        for start in range(0, len(points), step):
+            distances = self._distances(points[start : start + step])
+            nearest.append(distances.argmin(axis=1))
+            least.append(distances.min(axis=1))
+        return np.concatenate(nearest), np.concatenate(least)
+
+    def _distances(self, points: np.ndarray) -> np.ndarray:
+        """Python's integers take over where 64 bits might not do."""
+        ends = [int(end) for values in (points, self._centroids) for end in (values.min(), values.max())]
+        exact = np.int64 if points.shape[1] * (max(ends) - min(ends)) ** 2 <= _LONG_MAX else object
+        if exact is not self._exact or self.cells > self._max_cells:
+            self._clear(exact)
+        distances = np.zeros((len(points), len(self._centroids)), exact)
+        for dimension, components in enumerate(points.T.copy()):
+            rows = self._rows(dimension, components)
+            distances += self._tables[dimension].take(rows, axis=0)
+        return distances
+
+    def _rows(self, dimension: int, components: np.ndarray) -> np.ndarray:
+        """Where the components are in their dimension's table, which is first extended by those that it lacks."""
+        known = self._values[dimension]
+        if (rows := pc.index_in(components, pa.array(known))).null_count:
+            new, centres = np.setdiff1d(components, known), self._centroids[:, dimension]
+            squares = np.subtract.outer(new.astype(self._exact), centres.astype(self._exact)) ** 2
+            self._values[dimension] = np.concatenate([known, new])
+            self._tables[dimension] = np.concatenate([self._tables[dimension], squares])
+            return self._rows(dimension, components)
+        return rows.to_numpy()
+
+    def _clear(self, exact: type) -> None:
+        self._exact = exact
+        self._values = [np.empty(0, np.int64) for _ in self._centroids.T]
+        self._tables = [np.empty((0, len(centres)), exact) for centres in self._centroids.T]
+
+
+def _assigned(points: DataFrame, centroids: np.ndarray) -> Clustering:
+    assigned = points.mapInArrow(partial(_assign, centroids), "vec_id long, cluster int, distance long")
+    return Clustering(centroids, materialize(assigned))
 
 
 def _quantised(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
@@ -111,8 +167,9 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
 
 def _sum_members(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals, members = np.zeros(centroids.shape, object), np.zeros(len(centroids), np.int64)
+    tables = DistanceTables(centroids)
     for points in map(_matrix, filter(len, batches)):
-        nearest = table_distances(points, centroids).argmin(axis=1)
+        nearest, _ = tables.nearest(points)
         members += np.bincount(nearest, minlength=len(centroids))
         # The two halves of a component are added apart, so that a batch's sums cannot overflow.
         for half, weight in ((points >> 32, 1 << 32), (points & 0xFFFFFFFF, 1)):
@@ -125,11 +182,11 @@ def _sum_members(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _assign(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables = DistanceTables(centroids)
     for batch in filter(len, batches):
-        distances = table_distances(_matrix(batch), centroids)
-        nearest, least = distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
+        nearest, least = tables.nearest(_matrix(batch))
         distance = pa.array(np.minimum(least, _LONG_MAX).astype(np.int64), mask=least > _LONG_MAX)
-        yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": nearest, "distance": distance})
+        yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": nearest.astype(np.int32), "distance": distance})
 
 
 def _as_long(value: int | None) -> int | None:

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
-from stakeline.llm.clustering import cluster_vectors, with_cluster_figures
+from stakeline.llm.clustering import DistanceTables, assign_vectors, cluster_vectors, with_cluster_figures
 from stakeline.llm.queries import embedding_clusters
 from tests.llm.corpora import bag
 from tests.support import read_rows
@@ -77,3 +78,33 @@ def test_odd_vectors_ties_and_repeats_over_many_batches(spark, small_batches):
 )
 def test_extreme_tables(spark, rows):
     assert clustered(spark, rows, 2, 3, 2) == plain_clusters(rows, 2, 3, 2)
+
+
+def test_a_round_tabulates_each_occurring_value_once_however_many_batches_come():
+    draw = np.random.default_rng(0)
+    centroids, batches = draw.integers(-9, 9, (16, 4)), draw.integers(-300, 300, (6, 100, 4))
+    tables = DistanceTables(centroids)
+    for points in batches:
+        tables.nearest(points)
+    assert tables.cells == 16 * sum(len(set(values)) for values in np.concatenate(batches).T)
+
+
+@pytest.mark.parametrize("clusters", [1, 16, 3000])
+def test_tables_stay_bounded_and_exact_as_small_and_huge_values_take_turns(clusters):
+    draw = np.random.default_rng(clusters)
+    centroids = draw.integers(-5, 5, (clusters, 3))
+    tables = DistanceTables(centroids, max_cells=100 * clusters)
+    for reach in (5, 10**6, 10**6, 10**6, 2**62, 2**62, 5):
+        points = draw.integers(-reach, reach, (50, 3))
+        plain = ((points.astype(object)[:, None] - centroids.astype(object)) ** 2).sum(axis=2).tolist()
+        assert list(zip(*tables.nearest(points))) == [(row.index(min(row)), min(row)) for row in plain]
+        assert tables.cells <= (100 + points.size) * clusters
+
+
+def test_further_vectors_join_the_nearest_of_the_known_clusters(spark):
+    rows = [(1, [0.0, 0.0]), (2, [1.0, 0.5]), (3, [0.5, 0.5]), (4, [1.0]), (None, [-0.01, 0.0]), (6, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    centroids, expected = np.array([[64, 64], [0, 0]]), [(1, 1, 0), (2, 0, 1024), (3, 0, 2048), (None, 1, 1)]
+    assert bag(assign_vectors(vectors, centroids).assignments) == Counter(expected)
+    with pytest.raises(ValueError, match="no clusters"):
+        assign_vectors(vectors, centroids[:0])

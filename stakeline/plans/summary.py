@@ -4,8 +4,8 @@ Of the days before their longest window, the labels need only each user's last a
 summary holds these, and moves on by one day of the profile at a time.
 
 A merge that corrects one of its days hands over what changed for whom, and only those users are put right. Mostly that
-is an addition to their row. A user who loses their last bet, deposit or withdrawal is summed up again, from a second
-summary of the days that have long been settled; only such a loss on a settled day searches the whole profile for them.
+is an addition to their row. A user who loses their last bet, deposit or withdrawal gets the one before it from a second
+summary of the days that have long been settled. After a loss on a settled day, the profile is searched backwards.
 """
 
 from __future__ import annotations
@@ -36,12 +36,16 @@ SUMMARY = "user_history_summary"
 SETTLED_SUMMARY = "user_settled_summary"
 # How far the settled summary stays behind the other: well beyond the reach of a replay.
 SETTLING_DAYS = 62
+# A search backwards opens this many days of the profile first, and four times as many with each further step.
+FIRST_LOOK_DAYS = 16
 
 _LAST_DAYS = LAST_DAYS | {"last_active_day": LastDay("true")}
 _TOTALS = {name: how for name, how in RECENCY_READINGS.items() if isinstance(how, Total)}
+_LATEST_LOSS = f"greatest({', '.join(f'lost_{name}' for name in _LAST_DAYS)})"
 
-# Four profile rows that give a user the same last days and lifetime deposits as all the rows that were summed up.
-_AS_PROFILE_ROWS = """stack(4,
+# Five profile rows that give a user the same last days and lifetime deposits as all the rows that were summed up.
+_AS_PROFILE_ROWS = """stack(5,
+    last_active_day,           NULL, NULL,           NULL,            NULL, NULL,
     last_bet_day,              1L,   NULL,           NULL,            NULL, NULL,
     last_recharge_day,         NULL, lifetime_count, lifetime_amount, NULL, NULL,
     last_recharge_attempt_day, NULL, NULL,           NULL,            1L,   NULL,
@@ -133,17 +137,45 @@ def _repair(warehouse: Warehouse, summary: str, before: date, changes: DataFrame
         *named({f"lost_{name}": f"max(biz_date) FILTER (WHERE {name} < 0)" for name in _LAST_DAYS}),
         *named({f"gained_{name}": f"sum({name})" for name in _TOTALS}),
     )
-    readings = {name: f"greatest({name}, gained_{name})" for name in _LAST_DAYS}
-    lost_last = " OR ".join(f"lost_{name} = {last}" for name, last in readings.items())
+    latest = {name: f"greatest({name}, gained_{name})" for name in _LAST_DAYS}
+    losses = {f"lost_{name}": f"IF(lost_{name} = {last}, lost_{name}, NULL)" for name, last in latest.items()}
+    readings = {name: f"nullif({last}, lost_{name})" for name, last in latest.items()}
     readings |= {name: f"coalesce({name}, 0) + gained_{name}" for name in _TOTALS}
+    # Whoever is left without a deposit has no earlier one to search for.
+    losses["lost_last_recharge_day"] = f"IF({readings['lifetime_count']} > 0, {losses['lost_last_recharge_day']}, NULL)"
     with_stored = by_user.join(table.find(changes), "user_id", "left")
-    adjusted = keep(with_stored.selectExpr("user_id", *aliased(readings), f"({lost_last}) <=> true AS lost_last"))
+    adjusted = keep(with_stored.selectExpr("user_id", *aliased(readings | losses)))
+    table.put(_with_earlier_days(warehouse, adjusted, before, keep).drop(*losses))
 
-    rows, unsure = [adjusted.where("NOT lost_last").drop("lost_last")], adjusted.where("lost_last").select("user_id")
-    if not unsure.isEmpty():
-        own_past = _past(warehouse, before, SETTLED_SUMMARY).join(unsure, "user_id", "left_semi")
-        rows.append(unsure.join(readings_on(own_past, before, _LAST_DAYS | _TOTALS), "user_id", "left"))
-    table.put(union_all(rows))
+
+def _looking_back(warehouse: Warehouse, before: date, lost: date) -> Iterator[DataFrame]:
+    """The past in one piece if the settled summary condenses it, else in ever longer stretches from a lost day back."""
+    if _can_extend(warehouse, SETTLED_SUMMARY, before):
+        yield _past(warehouse, before, SETTLED_SUMMARY)
+        return
+    days, length = sorted(day for day in warehouse.day_folders(PROFILE) if day and day < lost), FIRST_LOOK_DAYS
+    while days:
+        yield warehouse.read(PROFILE, days[-length:])
+        days, length = days[:-length], 4 * length
+
+
+def _with_earlier_days(warehouse: Warehouse, users: DataFrame, before: date, keep: Keep) -> DataFrame:
+    """Fill in each last day that the column ``lost_<name>`` marks with the user's latest remaining one, if any."""
+    if not (lost := users.agg(F.expr(f"max({_LATEST_LOSS})")).first()[0]):
+        return users
+    searched = {f"found_{name}": how for name, how in _LAST_DAYS.items()}
+    filled = {name: f"IF(lost_{name} IS NULL, {name}, found_{name})" for name in _LAST_DAYS}
+    still_lost = {f"lost_{name}": f"IF(found_{name} IS NULL, lost_{name}, NULL)" for name in _LAST_DAYS}
+    is_whole, finished = F.expr(f"{_LATEST_LOSS} IS NULL"), []
+    for stretch in _looking_back(warehouse, before, lost):
+        finished.append(users.where(is_whole))
+        unsure = users.where(~is_whole)
+        found = readings_on(stretch.join(unsure, "user_id", "left_semi"), before, searched)
+        with_found = unsure.join(found, "user_id", "left")
+        users = keep(with_found.selectExpr("user_id", *aliased(filled), *_TOTALS, *aliased(still_lost)))
+        if users.where(~is_whole).isEmpty():
+            break
+    return union_all([*finished, users])
 
 
 @contextmanager

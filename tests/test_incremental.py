@@ -269,6 +269,37 @@ def test_old_corrections_put_only_their_users_right(spark, warehouse):
     assert correct(failed, deposit("gains first", 100, order_id="moves"))[1] == set(names) - {"bystander"}
 
 
+def test_a_user_with_nothing_but_an_old_bonus_outlasts_moving_the_summary_on(spark, warehouse):
+    history = {
+        "raw_user": [user(name, 400) for name in ("settled", "recent")],
+        "raw_bonus": [claim("settled", 300), claim("recent", 40)],
+        LEDGER: [entry("bonus", "bonus_daily")],
+    }
+    apply_increment(warehouse, increment(spark, history))
+    for day in (ago(1), D):
+        relabel_from_summary(warehouse, day, SHIPPED)
+    assert by("user_id", warehouse.read(OVERVIEW), "p_short") == {"settled": 0, "recent": 0}
+
+
+def test_a_lost_last_deposit_is_searched_for_only_back_to_the_one_before(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stakeline.plans.summary.FIRST_LOOK_DAYS", 1)
+    days = {"payer": (300, 130, 100), "once": (100,), "bystander": (200, 150, 140, 120, 110, 95)}
+    history = {
+        "raw_user": [user(name, 400, dt=ago(400)) for name in days],
+        "raw_recharge": [deposit(name, n, order_id=f"{name} {n}", dt=ago(n)) for name in days for n in days[name]],
+    }
+    apply_increment(warehouse, increment(spark, history))
+    relabel_from_summary(warehouse, D, SHIPPED)
+
+    watched = WatchedWarehouse(warehouse)
+    failed = [deposit(name, 100, order_id=f"{name} 100", status="failed") for name in ("payer", "once")]
+    apply_increment(watched, increment(spark, {"raw_recharge": failed}))
+    relabel_from_summary(watched, D, SHIPPED)
+    assert {day for _, *days in watched.opened for day in days} == {str(ago(n)) for n in (0, *range(100, 160, 10))}
+    assert by("user_id", watched.read(OVERVIEW), "r_gap") == {"payer": 130, "once": None, "bystander": 95}
+    assert_same_rows(watched.read(OVERVIEW), Mart(watched).overview([D]))
+
+
 def test_a_merge_after_archiving_opens_no_old_bet(spark, warehouse):
     versions = [bet("1", 50, amount, bet_id="7", dt=ago(50)) for amount in "12"]
     apply_increment(warehouse, increment(spark, {"raw_bet": versions}))

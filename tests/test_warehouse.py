@@ -210,3 +210,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+
+
+def test_a_commit_whose_answer_was_lost_is_not_taken_for_a_rivals_and_done_again(spark, warehouse, monkeypatch):
+    def create_twice(storage, path, text, create=Storage.create_text):
+        for _ in range(2):
+            create(storage, path, text)
+
+    monkeypatch.setattr(Storage, "create_text", create_twice)
+    warehouse.commit(lambda: warehouse.append("numbers", spark.range(3)))
+    assert (warehouse.versions(), Warehouse(spark, warehouse.root).read("numbers").count()) == ([1], 3)

@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import on_days, time_literal
 from stakeline.functions.expressions import named
+from stakeline.operators.id_sets import days_with_clashes
 from stakeline.operators.joins import lookup
 from stakeline.operators.ranking import with_running_totals
 from stakeline.plans.archiving import read_manifests
-from stakeline.runtime import Keep, distinct_days, materialize, run_together, union_all
+from stakeline.runtime import Keep, materialize, run_together, union_all
 from stakeline.sources.archive import archived_blocks
 from stakeline.sources.exports import cell_values, data_records
 from stakeline.sources.layouts import SOURCES, Source, names_of, sources_named
 from stakeline.sources.tables import LEDGER, LINEAGE_COLUMNS, TableFolder
-from stakeline.sources.warehouse import Warehouse
+from stakeline.sources.warehouse import MAX_DAYS_PER_TASK, Warehouse
 
 FILE_KEY = ["dt", "source_name", "file_hash"]
 
 _TASK_BYTES = (2**20, 256 * 2**20)
+_MIN_FILE_ROWS = 1000
 _MARKS_NOTE = "load_marks"
 _RAW_TABLES = [source.raw_table for source in SOURCES]
 
@@ -180,16 +182,38 @@ def known_rows(warehouse: Warehouse, source: Source, days: Collection[date] | No
     return union_all(warehouse.read(name, parts) for name, parts in stores.items())
 
 
+def _spread_by_day(rows: DataFrame) -> list[Row]:
+    """Per load date, its ``rows``, the ``files`` that they would make if written where they are, and the last task."""
+    by_task = rows.select("dt", F.spark_partition_id().alias("task")).groupBy("dt", "task").count()
+    figures = {"rows": "sum(count)", "files": "count(*)", "last_task": "max(task)"}
+    return by_task.groupBy("dt").agg(*named(figures)).collect()
+
+
+def _is_scattered(spread: Sequence[Row]) -> bool:
+    """Whether rows have to be gathered by day, because they would make too many or too small files otherwise."""
+    files, tasks = sum(day.files for day in spread), max((day.last_task + 1 for day in spread), default=0)
+    return files > min(MAX_DAYS_PER_TASK * (tasks + len(spread)), sum(day.rows for day in spread) / _MIN_FILE_ROWS)
+
+
 def append_delivery(warehouse: Warehouse, source: Source, rows: DataFrame, days: Iterable[date] | None = None) -> None:
     """Append rows that already have their ``row_id`` and lineage, leaving out those the warehouse knows.
 
-    Only the delivery's load dates are searched; pass them as ``days`` if they are known.
+    Only the delivery's load dates are searched; pass them as ``days`` if they are known. The ids are compared on their
+    own first, so whole rows are joined and deduplicated only on the load dates where some of them clash.
     """
-    if days := distinct_days(rows, "dt") if days is None else set(days):
+    if days is not None:
+        days = set(days)
+        rows = rows.where(on_days("dt", days))
+    spread = _spread_by_day(rows)
+    if days := days or {day.dt for day in spread}:
         present = known_rows(warehouse, source, days).select("row_id")
-        new = rows.where(on_days("dt", days)).join(present, "row_id", "left_anti").dropDuplicates(["row_id"])
+        if clashing := days_with_clashes(rows, present, days):
+            is_doubtful = on_days("dt", clashing)
+            sifted = rows.where(is_doubtful).join(present, "row_id", "left_anti").dropDuplicates(["row_id"])
+            rows = sifted.unionByName(rows.where(~is_doubtful))
+        rebalance = len(clashing) > MAX_DAYS_PER_TASK or _is_scattered(spread)
         with warehouse.transaction():
-            warehouse.append(source.raw_table, new, "dt", rebalance=True)
+            warehouse.append(source.raw_table, rows, "dt", rebalance)
             _note_foreign_rows(warehouse)
 
 

@@ -1,8 +1,10 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from stakeline.runtime import build_session, shared_folder
 from stakeline.sources.storage import Storage
@@ -82,6 +84,19 @@ def eight_buckets(monkeypatch):
     monkeypatch.setattr("stakeline.sources.keyed.MAX_BUCKETS", 8)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the rows that are written to each warehouse table."""
+    plans, save = defaultdict(list), DataFrameWriter.save
+
+    def note_and_save(writer, path, *args, **options):
+        plans[Path(path).parent.name].append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return plans
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")

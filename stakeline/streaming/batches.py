@@ -7,6 +7,7 @@ and since every merge into them is idempotent, a batch that Spark delivers again
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -52,17 +53,37 @@ def start_stream(
     return for_each_batch(stream, warehouse, name, commit, every)
 
 
+def _shared_names(streams: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """Each table's columns in an interleaved stream, where the n-th columns of a type are one for all tables."""
+    slots, names = {}, {}
+    for table, stream in streams.items():
+        seen, names[table] = Counter(), {}
+        for field in stream.schema:
+            seen[field.dataType] += 1
+            names[table][field.name] = slots.setdefault((field.dataType, seen[field.dataType]), f"cell_{len(slots)}")
+    return names
+
+
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """One stream of several tables' rows, a struct column per table, so that they share batches and a checkpoint."""
-    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    """One stream of several tables' rows, so that they share batches and a checkpoint.
+
+    The tables share flat columns, since Spark's cache neither compresses a struct nor reads a part of one.
+    """
+    return union_all(
+        streams[table].toDF(*names.values()).withColumn("table_name", F.lit(table))
+        for table, names in _shared_names(streams).items()
+    )
 
 
 @contextmanager
-def separated(batch: DataFrame) -> Iterator[dict[str, DataFrame]]:
-    """The rows of an interleaved batch by table. The batch is read once and cached until the block ends."""
+def separated(batch: DataFrame, streams: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """A batch of interleaved ``streams`` by table. The batch is read once and cached until the block ends."""
     batch.persist()
     try:
-        yield {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns}
+        yield {
+            table: batch.where(F.col("table_name") == table).select(*names.values()).toDF(*names)
+            for table, names in _shared_names(streams).items()
+        }
     finally:
         batch.unpersist()
 

@@ -72,11 +72,12 @@ def stream_bonus_totals(
     warehouse: Warehouse, raw: DataFrame, ledger: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep daily bonus totals current while newer slices, and at last the full-day file, displace earlier files."""
+    streams = {BONUS.raw_table: raw, LEDGER: ledger}
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        with separated(batch) as arrived:
+        with separated(batch, streams) as arrived:
             entries = arrived[LEDGER].where(f"source_name = '{BONUS.name}'")
             _take_in(warehouse, BONUS, arrived[BONUS.raw_table], entries)
         _refresh_totals(warehouse, BONUS_TOTALS, BONUS, bonus_totals, undated=True)
 
-    return start_stream(interleave({BONUS.raw_table: raw, LEDGER: ledger}), warehouse, BONUS_TOTALS, handle, every)
+    return start_stream(interleave(streams), warehouse, BONUS_TOTALS, handle, every)

@@ -63,16 +63,16 @@ def refresh_from_tables(
     warehouse: Warehouse, target: Warehouse | None, streams: Mapping[str, DataFrame], schedule: Schedule = Schedule()
 ) -> None:
     """Follow the raw tables and the ledger, given as streams by table name, for as long as the schedule says."""
+    followed = {name: streams[name] for name in (*(source.raw_table for source in schedule.sources), LEDGER)}
 
     def load(batch: DataFrame, keep: Keep) -> DataFrame:
-        with separated(batch) as arrived:
+        with separated(batch, followed) as arrived:
             rows = {source: arrived[source.raw_table] for source in schedule.sources}
             entries = keep(arrived[LEDGER].where(F.col("source_name").isin(names_of(schedule.sources))))
             append_increment(warehouse, Increment(rows, entries))
         return entries
 
-    stream = interleave({name: streams[name] for name in (*(source.raw_table for source in schedule.sources), LEDGER)})
-    schedule.repeat(partial(_refresh_once, warehouse, target, stream, "tables", load, schedule))
+    schedule.repeat(partial(_refresh_once, warehouse, target, interleave(followed), "tables", load, schedule))
 
 
 def refresh_from_exports(

@@ -27,16 +27,16 @@ def admit_arrivals(
 
     Call it every half hour. If nothing has come, the silent runs are still recorded as failed.
     """
+    followed = {name: streams[name] for name in (*(source.raw_table for source in admission.sources), LEDGER)}
     handled = []
 
     def handle(batch: DataFrame, _: Keep) -> None:
-        with separated(batch) as arrived:
+        with separated(batch, followed) as arrived:
             rows = {source: arrived[source.raw_table] for source in admission.sources}
             admit_slices(warehouse, Increment(rows, arrived[LEDGER]), clock(), admission)
         handled.append(batch)
 
-    stream = interleave({name: streams[name] for name in (*(source.raw_table for source in admission.sources), LEDGER)})
     position = "-".join([RUNS, *names_of(admission.sources)])
-    start_stream(stream, warehouse, position, handle, every=None).awaitTermination()
+    start_stream(interleave(followed), warehouse, position, handle, every=None).awaitTermination()
     if not handled:
         warehouse.commit(partial(admit_slices, warehouse, Increment({}), clock(), admission))

@@ -2,9 +2,10 @@
 
 from stakeline.operators.id_sets import days_with_clashes
 from stakeline.plans.ingest import append_delivery
-from stakeline.sources.layouts import BET
-from stakeline.sources.tables import TableFolder
-from tests.support import ago, assert_same_rows, bet, table, write_tables
+from stakeline.sources.layouts import BET, USER
+from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.streaming.batches import interleave, separated
+from tests.support import ago, assert_same_rows, bet, entry, table, user, write_tables
 
 
 def many_bets(days=6, per_day=1500):
@@ -36,3 +37,15 @@ def test_known_repeated_and_null_ids_are_stored_once_beside_clean_days(spark, wa
     append_delivery(warehouse, BET, delivery)
     expected = [{"row_id": row_id} for row_id in (None, -(2**63), -1, 500, 1000, 1001, 2**63 - 1)]
     assert_same_rows(warehouse.read(BET.raw_table).select("row_id"), expected)
+
+
+def test_interleaved_tables_share_flat_columns_and_come_back_whole(spark):
+    rows = {BET.raw_table: [bet("u", 1), {}], USER.raw_table: [user("u")], LEDGER: [entry("bet", "bet_daily")]}
+    frames = {name: table(spark, name, own) for name, own in rows.items()}
+    batch = interleave(frames)
+    assert not any(kind.startswith("struct") for _, kind in batch.dtypes)
+    assert len(batch.columns) < sum(len(frame.columns) for frame in frames.values())
+    with separated(batch, frames) as arrived:
+        for name, frame in frames.items():
+            assert arrived[name].dtypes == frame.dtypes
+            assert_same_rows(arrived[name], frame)

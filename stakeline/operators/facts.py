@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stakeline.operators.ranking import top_rows
 from stakeline.operators.staging import parse_fields, stage
-from stakeline.sources.layouts import USER, Source
+from stakeline.runtime import sorting_tasks
+from stakeline.sources.layouts import BET, USER, Source
 
 # A user fact shows the newest login of any version, so it takes its version's own login to rank it against later ones.
 OWN_LOGIN = "own_login_time"
@@ -30,10 +31,24 @@ def identified(staged: DataFrame, source: Source) -> DataFrame:
     return staged.where(f"{source.record_id} != ''")
 
 
+def is_ranked_by_day(staged: DataFrame, source: Source) -> bool:
+    """Whether :func:`latest_versions` cuts these versions into ranges of days, so that the winners come day by day."""
+    return source == BET and sorting_tasks(staged) > 1
+
+
 def latest_versions(staged: DataFrame, source: Source, within: Sequence[str] = ()) -> DataFrame:
-    """The winning version of every record, chosen separately for each value of the ``within`` columns."""
+    """The winning version of every record, chosen separately for each value of the ``within`` columns.
+
+    Users and orders have many versions, which each task thins out before the shuffle. Nearly every bet has just one, so
+    that would sort whole input splits for nothing. Many bets are therefore cut into ranges of bounded size first.
+    """
     newest_first = [F.expr(part).desc_nulls_last() for part in version_order(source)]
-    return top_rows(identified(staged, source), [*source.key, *within], newest_first)
+    versions, key = identified(staged, source), source.key
+    if is_ranked_by_day(staged, source):
+        versions = versions.repartitionByRange(sorting_tasks(staged), "biz_date", "user_id", "bet_id")
+        # With a user's bets next to each other, files are smaller and daily totals need few groups at a time.
+        key = ("user_id", "biz_date", "bet_id")
+    return top_rows(versions, [*key, *within], newest_first)
 
 
 def latest_logins(staged_users: DataFrame) -> DataFrame:

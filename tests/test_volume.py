@@ -1,11 +1,22 @@
 """Whole rows are shuffled, sorted and stored no more often than they have to be."""
 
+import re
+
+import pytest
+
+from stakeline.operators.facts import facts_from_raw
 from stakeline.operators.id_sets import days_with_clashes
 from stakeline.plans.ingest import append_delivery
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import LEDGER, TableFolder
 from stakeline.streaming.batches import interleave, separated
-from tests.support import ago, assert_same_rows, bet, entry, table, user, write_tables
+from tests.support import ago, assert_same_rows, bet, entry, records, table, user, write_tables
+
+
+@pytest.fixture
+def small_sorts(monkeypatch):
+    """Cut small inputs into several ranges, as large ones would be."""
+    monkeypatch.setattr("stakeline.runtime.SORT_TASK_BYTES", (2**13, 2**13), raising=False)
 
 
 def many_bets(days=6, per_day=1500):
@@ -49,3 +60,18 @@ def test_interleaved_tables_share_flat_columns_and_come_back_whole(spark):
         for name, frame in frames.items():
             assert arrived[name].dtypes == frame.dtypes
             assert_same_rows(arrived[name], frame)
+
+
+def test_more_bets_are_sorted_by_more_tasks_and_only_after_the_shuffle(spark, tmp_path, capsys, small_sorts):
+    tasks = []
+    for days in (2, 6):
+        first = [*many_bets(days), bet("u", 0, bet_date="unreadable")]
+        corrections = [row | {"row_id": row["row_id"] + 10**9, "bet_amt_raw": "7"} for row in first[::100]]
+        facts = facts_from_raw(stored_bets(spark, tmp_path / str(days), [*corrections, *first, *corrections]), BET)
+        facts.explain()
+        plan = capsys.readouterr().out
+        assert "Sort" not in plan.partition("Exchange")[2]
+        tasks.append(int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1]))
+        winners = {row["bet_id"]: row["row_id"] for row in [*first, *corrections]}
+        assert sorted(row["row_id"] for row in records(facts)) == sorted(winners.values())
+    assert tasks[1] > 2 * tasks[0]

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stakeline.operators.facts import current_facts, mergeable_users, with_own_login
+from stakeline.operators.facts import current_facts, is_ranked_by_day, mergeable_users, with_own_login
 from stakeline.operators.labels import with_labels
 from stakeline.operators.merge import upsert, with_outcome
 from stakeline.operators.overview import STATE_COLUMNS, overview_table, snapshot_rows
@@ -54,7 +54,7 @@ def rebuild_source(warehouse: Warehouse, source: Source, store_staged: bool = Tr
             user_table(warehouse).replace(mergeable_users(with_own_login(staged)), warehouse.read(USER.raw_table))
         else:
             facts = current_facts(staged, source) if store_staged else Mart(warehouse).fact(source)
-            warehouse.replace(source.fact_table, facts, "biz_date")
+            warehouse.replace(source.fact_table, facts, "biz_date", rebalance=not is_ranked_by_day(staged, source))
         note_current(warehouse, source)
 
 

@@ -7,6 +7,7 @@ import pytest
 from stakeline.operators.facts import facts_from_raw
 from stakeline.operators.id_sets import days_with_clashes
 from stakeline.plans.ingest import append_delivery
+from stakeline.plans.rebuild import rebuild_source
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import LEDGER, TableFolder
 from stakeline.streaming.batches import interleave, separated
@@ -75,3 +76,12 @@ def test_more_bets_are_sorted_by_more_tasks_and_only_after_the_shuffle(spark, tm
         winners = {row["bet_id"]: row["row_id"] for row in [*first, *corrections]}
         assert sorted(row["row_id"] for row in records(facts)) == sorted(winners.values())
     assert tasks[1] > 2 * tasks[0]
+
+
+@pytest.mark.parametrize("store_staged", [False, True])
+def test_a_rebuild_shuffles_bets_once(spark, warehouse, tmp_path, written_plans, small_sorts, store_staged):
+    rows = many_bets()
+    append_delivery(warehouse, BET, stored_bets(spark, tmp_path / "feed", rows))
+    rebuild_source(warehouse, BET, store_staged)
+    assert [plan.count("Exchange") for plan in written_plans[BET.fact_table]] == [1]
+    assert sorted(row["row_id"] for row in records(warehouse.read(BET.fact_table))) == [row["row_id"] for row in rows]

@@ -20,6 +20,7 @@ from stakeline.operators.facts import (
     current_facts,
     facts_from_raw,
     identified,
+    is_ranked_by_day,
     mergeable_users,
     with_own_login,
 )
@@ -50,8 +51,9 @@ def _merge_bets(warehouse: Warehouse, raw: DataFrame) -> None:
     """A bet's day is part of its key, so its other versions can only be on that day."""
     incoming = identified(stage(raw, BET), BET)
     days = distinct_days(incoming, "biz_date")
-    merged = current_facts(warehouse.read(BET.fact_table, days).unionByName(incoming), BET)
-    warehouse.replace_days(BET.fact_table, merged, "biz_date", days)
+    versions = warehouse.read(BET.fact_table, days).unionByName(incoming)
+    rebalance = not is_ranked_by_day(versions, BET)
+    warehouse.replace_days(BET.fact_table, current_facts(versions, BET), "biz_date", days, rebalance)
 
 
 def _order_index(warehouse: Warehouse, source: Source) -> KeyedTable:

@@ -6,6 +6,7 @@ import pytest
 
 from stakeline.operators.facts import facts_from_raw
 from stakeline.operators.id_sets import days_with_clashes
+from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
 from stakeline.sources.layouts import BET, USER
@@ -85,3 +86,14 @@ def test_a_rebuild_shuffles_bets_once(spark, warehouse, tmp_path, written_plans,
     rebuild_source(warehouse, BET, store_staged)
     assert [plan.count("Exchange") for plan in written_plans[BET.fact_table]] == [1]
     assert sorted(row["row_id"] for row in records(warehouse.read(BET.fact_table))) == [row["row_id"] for row in rows]
+
+
+def test_a_merge_over_many_days_shuffles_bets_once(spark, warehouse, tmp_path, written_plans, small_sorts):
+    first = many_bets()
+    corrections = [row | {"row_id": row["row_id"] + 10**9, "bet_amt_raw": "7"} for row in first[::2]]
+    for name, rows in (("first", first), ("corrections", corrections)):
+        append_delivery(warehouse, BET, stored_bets(spark, tmp_path / name, rows))
+        update_facts(warehouse, [BET])
+    assert [plan.count("Exchange") for plan in written_plans[BET.fact_table]] == [1, 1]
+    amounts = sorted(row["bet_amt_raw"] for row in records(warehouse.read(BET.fact_table)))
+    assert amounts == [7] * len(corrections) + [10] * (len(first) - len(corrections))

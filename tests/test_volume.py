@@ -9,6 +9,7 @@ from stakeline.operators.id_sets import days_with_clashes
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
+from stakeline.queries.streams import stream_bet_totals
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import LEDGER, TableFolder
 from stakeline.streaming.batches import interleave, separated
@@ -97,3 +98,12 @@ def test_a_merge_over_many_days_shuffles_bets_once(spark, warehouse, tmp_path, w
     assert [plan.count("Exchange") for plan in written_plans[BET.fact_table]] == [1, 1]
     amounts = sorted(row["bet_amt_raw"] for row in records(warehouse.read(BET.fact_table)))
     assert amounts == [7] * len(corrections) + [10] * (len(first) - len(corrections))
+
+
+def test_a_stream_of_bets_neither_deduplicates_new_rows_nor_shuffles_facts_twice(
+    spark, tmp_path, written_plans, small_sorts
+):
+    totals = stream_bet_totals(spark, write_tables(tmp_path / "feed", raw_bet=many_bets(days=12)), batches=2)
+    assert [row["bet_cnt"] for row in records(totals)] == [30] * 12 * 50
+    assert [plan.count("Exchange") for plan in written_plans[BET.raw_table]] == [0, 0]
+    assert [plan.count("Exchange") for plan in written_plans[BET.fact_table]] == [1, 1]

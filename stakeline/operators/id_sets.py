@@ -9,6 +9,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakeline.functions.expressions import named
 from stakeline.runtime import union_all
@@ -17,6 +18,23 @@ _BLOCK = "shiftright(row_id, 6)"
 _BIT = "shiftleft(1L, int(row_id & 63))"
 
 
+def shared_ids(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The set of the ``row_id`` values that both frames have."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.expr(_BLOCK).alias("_block")).agg(F.expr(f"bit_or({_BIT})").alias(name))
+
+    both = blocks(left, "ours").join(blocks(right, "theirs"), "_block")
+    return both.selectExpr("_block", "ours & theirs AS _members").where("_members != 0")
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``row_id`` is in a set of :func:`shared_ids`, and all the others."""
+    marked = rows.join(ids, F.expr(f"{_BLOCK} = _block"), "left")
+    is_member = F.expr(f"coalesce(_members & {_BIT}, 0) != 0")
+    return marked.where(is_member).select(*rows.columns), marked.where(~is_member).select(*rows.columns)
+
+
 def days_with_clashes(rows: DataFrame, known: DataFrame, days: Collection[date | None]) -> set[date | None]:
     """Those of the rows' load ``days`` on which a ``row_id`` may be ``known``, repeated or null. On others none is."""
     offered = rows.selectExpr(f"{_BLOCK} AS block", f"{_BIT} AS offered", "1 AS copies", "dt")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import day_literal
+from stakeline.operators.id_sets import shared_ids, split_by_ids
 from stakeline.operators.ranking import top_rows
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
@@ -44,13 +45,17 @@ def _archive_source(warehouse: Warehouse, source: Source, cutoff: date, keep: Ke
     facts = keep(_fact_digests(warehouse, source))
     needed = facts.select("row_id")
     if source == USER:
-        needed = keep(needed.union(_newest_logins(warehouse).select("row_id")))
-    unneeded = warehouse.read(source.raw_table).where(F.col("dt") < day_literal(cutoff)).join(needed, "row_id", "anti")
+        needed = needed.union(_newest_logins(warehouse).select("row_id"))
+    old = warehouse.read(source.raw_table).where(F.col("dt") < day_literal(cutoff))
+    # Once the set is stored, Spark knows its size and broadcasts it if it can, so that the old rows need not move.
+    staying = keep(shared_ids(needed, old))
+    _, unneeded = split_by_ids(old, staying)
     if not (days := distinct_days(unneeded, "dt")):
         return
 
     def trim(name: str) -> None:
-        warehouse.replace_days(name, warehouse.read(name, days).join(needed, "row_id", "semi"), "dt", days)
+        live, _ = split_by_ids(warehouse.read(name, days), staying)
+        warehouse.replace_days(name, live, "dt", days)
 
     was_current = is_current(warehouse, source)
     cold = unneeded.withColumn(_MONTH, F.trunc("dt", "month"))

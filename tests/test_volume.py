@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stakeline.operators.facts import facts_from_raw
-from stakeline.operators.id_sets import days_with_clashes
+from stakeline.operators.id_sets import days_with_clashes, shared_ids, split_by_ids
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
@@ -107,3 +107,15 @@ def test_a_stream_of_bets_neither_deduplicates_new_rows_nor_shuffles_facts_twice
     assert [row["bet_cnt"] for row in records(totals)] == [30] * 12 * 50
     assert [plan.count("Exchange") for plan in written_plans[BET.raw_table]] == [0, 0]
     assert [plan.count("Exchange") for plan in written_plans[BET.fact_table]] == [1, 1]
+
+
+def test_an_id_set_takes_a_row_per_64_ids_and_splits_rows_exactly(spark, like_a_cluster):
+    def rows(ids):
+        return table(spark, BET.raw_table, [{"row_id": row_id} for row_id in ids])
+
+    inside, outside = [*range(-63, 128, 2), 127, 2**63 - 1], [*range(-64, 128, 2), 5000, None]
+    ids = shared_ids(rows([*inside, 5001, 9000, None]), rows(inside + outside))
+    assert ids.count() == 4
+    members, others = split_by_ids(rows(inside + outside), ids)
+    assert_same_rows(members, rows(inside))
+    assert_same_rows(others, rows(outside))

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from stakeline.operators.facts import facts_from_raw
@@ -119,3 +120,9 @@ def test_an_id_set_takes_a_row_per_64_ids_and_splits_rows_exactly(spark, like_a_
     members, others = split_by_ids(rows(inside + outside), ids)
     assert_same_rows(members, rows(inside))
     assert_same_rows(others, rows(outside))
+
+
+def test_stored_rows_are_compressed_with_zstandard(spark, warehouse, tmp_path):
+    append_delivery(warehouse, BET, table(spark, BET.raw_table, [bet("u", 0)]))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

@@ -61,7 +61,9 @@ def archive_exports(
         items = archive_files(warehouse, files, keep, sources)
         if not (days := sorted(distinct_days(items, "dt"))):
             raise NoExportsError(f"no file has the header of any of {names_of(sources)}")
-        warehouse.replace_documents(MANIFESTS, _manifest_lines(items, now), "load_date", "manifest.json")
+        # A task with more days than open files would sort its lines again, by day alone.
+        lines = _manifest_lines(items.repartition(len(days), "dt"), now)
+        warehouse.replace_documents(MANIFESTS, lines, "load_date", "manifest.json")
     return days
 
 

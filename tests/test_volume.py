@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stakeline.operators.facts import facts_from_raw
 from stakeline.operators.id_sets import days_with_clashes, shared_ids, split_by_ids
@@ -13,6 +14,7 @@ from stakeline.plans.rebuild import rebuild_source
 from stakeline.queries.streams import stream_bet_totals
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.sources.warehouse import Warehouse
 from stakeline.streaming.batches import interleave, separated
 from tests.support import ago, assert_same_rows, bet, entry, records, table, user, write_tables
 
@@ -126,3 +128,15 @@ def test_stored_rows_are_compressed_with_zstandard(spark, warehouse, tmp_path):
     append_delivery(warehouse, BET, table(spark, BET.raw_table, [bet("u", 0)]))
     (file,) = tmp_path.rglob("part-*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(("chosen", "in_force"), [(None, "32"), ("0", "0")])
+def test_days_are_written_without_a_sort_unless_the_session_says_otherwise(spark, tmp_path, chosen, in_force):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if chosen:
+        session.conf.set(setting, chosen)
+    rows = session.range(400, numPartitions=1).withColumn("dt", F.expr("date_from_unix_date(int(id % 40))"))
+    stored = Warehouse(session, tmp_path / "store").replace("numbers", rows, "dt", rebalance=False)
+    assert session.conf.get(setting) == in_force
+    assert len(stored.inputFiles()) == 40
+    assert_same_rows(stored, rows)

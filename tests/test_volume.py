@@ -11,6 +11,7 @@ from stakeline.operators.id_sets import days_with_clashes, shared_ids, split_by_
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
+from stakeline.queries.jobs import user_overview
 from stakeline.queries.streams import stream_bet_totals
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import LEDGER, TableFolder
@@ -140,3 +141,10 @@ def test_days_are_written_without_a_sort_unless_the_session_says_otherwise(spark
     assert session.conf.get(setting) == in_force
     assert len(stored.inputFiles()) == 40
     assert_same_rows(stored, rows)
+
+
+def test_the_overview_shuffles_whole_bets_once(spark, tmp_path, written_plans, small_sorts):
+    overview = user_overview(spark, write_tables(tmp_path / "given", raw_bet=many_bets(), raw_user=[user("u1")]))
+    assert [(row["user_id"], row["b_gap"]) for row in records(overview)] == [("u1", 0)]
+    plans = written_plans[BET.staged_table] + written_plans[BET.fact_table]
+    assert [plan.count("Exchange") for plan in plans] == [0, 1]

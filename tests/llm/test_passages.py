@@ -113,3 +113,12 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
 def test_limits_that_could_never_finish_are_refused(spark):
     with pytest.raises(ValueError, match="two excerpts"):
         repeated_passages(frame(spark, []), max_excerpts=1)
+
+
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark):
+    # Made up for the test: two passages of 60 words, of 359 and of 419 bytes.
+    short, long = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("abc", "wxyz"))
+    texts = [f"1{short}1", f"2{short}2", f"3{long}3", f"4{long}4"]
+    found = removals(spark, [document(number, text) for number, text in enumerate(texts, start=1)], passages.WINDOW)
+    untouched = [(1, 361, (), texts[0].encode()), (2, 361, (), texts[1].encode())]
+    assert found == Counter([*untouched, (3, 421, ((1, 420),), b"33"), (4, 421, ((1, 420),), b"44")])

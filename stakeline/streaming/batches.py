@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.runtime import Keep, run_together, scratch, shared_folder, union_all
 from stakeline.sources.tables import TableFolder
-from stakeline.sources.warehouse import Warehouse
+from stakeline.sources.warehouse import COMPRESSION, Warehouse
 
 REPLAY_BATCHES = 3
 REPLAY_FILE_ROWS = 2**20
@@ -94,7 +94,8 @@ def replay_table(folder: TableFolder, name: str, batches: int = REPLAY_BATCHES)
     Spark cuts streams only between files, so the table is first copied, row for row, into files of equal length.
     """
     spark, table, path = folder.spark, folder.read(name), shared_folder(folder.spark, "arrivals")
-    table.write.option("maxRecordsPerFile", min(math.ceil(table.count() / batches), REPLAY_FILE_ROWS)).parquet(path)
+    file_rows = min(math.ceil(table.count() / batches), REPLAY_FILE_ROWS)
+    table.write.option("maxRecordsPerFile", file_rows).parquet(path, compression=COMPRESSION)
     files_per_batch = math.ceil(len(spark.read.schema(table.schema).parquet(path).inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

@@ -16,7 +16,7 @@ from stakeline.queries.streams import stream_bet_totals
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import LEDGER, TableFolder
 from stakeline.sources.warehouse import Warehouse
-from stakeline.streaming.batches import interleave, separated
+from stakeline.streaming.batches import interleave, replay_table, separated
 from tests.support import ago, assert_same_rows, bet, entry, records, table, user, write_tables
 
 
@@ -148,3 +148,12 @@ def test_the_overview_shuffles_whole_bets_once(spark, tmp_path, written_plans, s
     assert [(row["user_id"], row["b_gap"]) for row in records(overview)] == [("u1", 0)]
     plans = written_plans[BET.staged_table] + written_plans[BET.fact_table]
     assert [plan.count("Exchange") for plan in plans] == [0, 1]
+
+
+def test_a_replayed_table_is_copied_whole_and_compressed_with_zstandard(spark, tmp_path, monkeypatch):
+    rows, arrivals = many_bets(days=2, per_day=30), tmp_path / "arrivals"
+    monkeypatch.setattr("stakeline.streaming.batches.shared_folder", lambda *_: str(arrivals))
+    replay_table(TableFolder(spark, write_tables(tmp_path / "feed", raw_bet=rows)), BET.raw_table, batches=3)
+    files = [pq.read_metadata(file) for file in arrivals.glob("part-*.parquet")]
+    assert [(file.num_rows, file.row_group(0).column(0).compression) for file in files] == [(20, "ZSTD")] * 3
+    assert_same_rows(spark.read.parquet(str(arrivals)), table(spark, BET.raw_table, rows))

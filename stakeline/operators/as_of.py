@@ -16,6 +16,9 @@ from stakeline.functions.expressions import aliased, named
 _ALL_TIME = (date.max - date.min).days
 _TIMELINE = "PARTITION BY user_id ORDER BY day_no"
 
+# Up to this many dates, adding each daily row up once per date is cheaper than running totals at every row.
+FEW_DATES = 4
+
 REGISTERED = "CAST(register_time AS date) <= as_of_date"
 
 
@@ -105,10 +108,21 @@ def days_summed(readings: Readings, measures: Collection[str], dates: Collection
     return F.coalesce(distance <= last - middle, F.lit(False))
 
 
+def _aggregates(readings: Readings) -> list[Column]:
+    return named({name: how.as_aggregate() for name, how in readings.items()})
+
+
 def readings_on(daily: DataFrame, as_of: date, readings: Readings) -> DataFrame:
     """The readings of every user in ``daily`` for one date, in a single aggregation."""
     numbered = daily.withColumn("day_no", F.datediff("biz_date", day_literal(as_of)))
-    return numbered.groupBy("user_id").agg(*named({name: how.as_aggregate() for name, how in readings.items()}))
+    return numbered.groupBy("user_id").agg(*_aggregates(readings))
+
+
+def _readings_on_each(daily: DataFrame, days: Collection[date], readings: Readings) -> DataFrame:
+    """:func:`readings_on` for each ``as_of_date`` of a few. Rows are repeated only after their one shuffle."""
+    repeated = daily.repartition("user_id").withColumn("as_of_date", F.explode(day_array(days)))
+    numbered = repeated.withColumn("day_no", F.datediff("biz_date", "as_of_date"))
+    return numbered.groupBy("user_id", "as_of_date").agg(*_aggregates(readings))
 
 
 def _readings_at(probes: DataFrame, daily: DataFrame, readings: Readings) -> DataFrame:
@@ -133,11 +147,18 @@ def users_as_of(
     """
     days = sorted(set(dates))
     wanted = REGISTERED if registered_only else "true"
+    filled = {name: f"coalesce({name}, 0)" if isinstance(how, Total) else name for name, how in readings.items()}
     if len(days) == 1:
         dated_users = users.withColumn("as_of_date", day_literal(days[0])).where(wanted)
         joined = dated_users.join(readings_on(daily, days[0], readings).hint("merge"), "user_id", "left")
-        filled = {name: f"coalesce({name}, 0)" if isinstance(how, Total) else name for name, how in readings.items()}
         return joined.selectExpr(*dated_users.columns, *aliased(filled))
-    probes = users.withColumn("as_of_date", F.explode(day_array(days))).where(wanted).select("user_id", "as_of_date")
+    dated_users = users.withColumn("as_of_date", F.explode(day_array(days))).where(wanted)
+    if len(days) <= FEW_DATES:
+        found = _readings_on_each(daily, days, readings).withColumnsRenamed({"user_id": "_user", "as_of_date": "_date"})
+        # As a second join key, the date would make Spark shuffle the readings again.
+        same = F.expr("user_id = _user AND datediff(as_of_date, _date) = 0")
+        joined = dated_users.join(found.hint("merge"), same, "left")
+        return joined.selectExpr("user_id", *dated_users.drop("user_id").columns, *aliased(filled))
+    probes = dated_users.select("user_id", "as_of_date")
     # The readings come out partitioned and sorted by user, so merging the users in costs them no further shuffle.
     return users.join(_readings_at(probes, daily, readings).hint("merge"), "user_id")

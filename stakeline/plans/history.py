@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.clock import Clock, business_now, date_range
+from stakeline.functions.dates import day_literal
 from stakeline.operators.gates import ERROR
+from stakeline.operators.labels import with_labels
+from stakeline.operators.overview import overview_table
 from stakeline.operators.runs import pending_dates
 from stakeline.plans.archiving import MANIFESTS, archive_exports
 from stakeline.plans.ingest import load_days
@@ -66,13 +69,15 @@ def _complete_days(
     with scratch(warehouse.spark) as keep:
         with run.step("check"):
             mart = StoredMart(warehouse, stored_parameters(warehouse))
-            overviews = keep(mart.overview(days))
+            features = keep(mart.features(days))
+            overviews = overview_table(with_labels(features, mart.parameters))
             checks = check_days(mart, overviews.withColumn("run_date", F.col("as_of_date")), days, options).collect()
         refused = [check.run_date for check in checks if check.severity == ERROR and not check.passed]
 
         if sound := [day for day in days if day < min(refused, default=date.max)]:
             history = partial(write_snapshots, warehouse, overviews, sound)
-            live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False)
+            newest = features.where(F.col("as_of_date") == day_literal(sound[-1]))
+            live = partial(relabel, warehouse, sound[-1], mart.parameters, snapshot=False, features=newest)
             run.commit(warehouse, label=live, snapshot=history)
             with run.step("publish"):
                 write_version(warehouse, target, warehouse.read(OVERVIEW))

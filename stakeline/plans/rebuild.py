@@ -86,13 +86,20 @@ def write_overview(warehouse: Warehouse, overview: DataFrame) -> None:
         warehouse.project(STATE, OVERVIEW, STATE_COLUMNS)
 
 
-def relabel(warehouse: Warehouse, as_of: date, parameters: Parameters = SHIPPED, snapshot: bool = True) -> None:
+def relabel(
+    warehouse: Warehouse,
+    as_of: date,
+    parameters: Parameters = SHIPPED,
+    snapshot: bool = True,
+    features: DataFrame | None = None,
+) -> None:
     """Replace features, state and overview, and optionally the day's snapshot, from the stored users and profile.
 
-    Every user is labelled again, since the gaps of idle users grow without any new row.
+    Every user is labelled again, since the gaps of idle users grow without any new row. A job that has just computed the
+    day's ``features`` from those tables passes them in.
     """
     with warehouse.transaction():
-        features = warehouse.replace(FEATURES, StoredMart(warehouse, parameters).features([as_of]))
+        features = warehouse.replace(FEATURES, features or StoredMart(warehouse, parameters).features([as_of]))
         overview = overview_table(with_labels(features, parameters))
         writes = [partial(write_overview, warehouse, overview)]
         if snapshot:

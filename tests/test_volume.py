@@ -6,18 +6,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stakeline.operators.as_of import FEW_DATES
 from stakeline.operators.facts import facts_from_raw
 from stakeline.operators.id_sets import days_with_clashes, shared_ids, split_by_ids
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
-from stakeline.queries.jobs import user_overview
+from stakeline.queries.jobs import backfill_from_last_success, user_overview
 from stakeline.queries.streams import stream_bet_totals
 from stakeline.sources.layouts import BET, USER
-from stakeline.sources.tables import LEDGER, TableFolder
+from stakeline.sources.tables import FEATURES, LEDGER, TableFolder
 from stakeline.sources.warehouse import Warehouse
 from stakeline.streaming.batches import interleave, replay_table, separated
-from tests.support import ago, assert_same_rows, bet, entry, records, table, user, write_tables
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    bet,
+    by,
+    deposit,
+    entry,
+    mart_of,
+    records,
+    table,
+    user,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -157,3 +171,29 @@ def test_a_replayed_table_is_copied_whole_and_compressed_with_zstandard(spark, t
     files = [pq.read_metadata(file) for file in arrivals.glob("part-*.parquet")]
     assert [(file.num_rows, file.row_group(0).column(0).compression) for file in files] == [(20, "ZSTD")] * 3
     assert_same_rows(spark.read.parquet(str(arrivals)), table(spark, BET.raw_table, rows))
+
+
+@pytest.mark.parametrize("registered_only", [False, True])
+def test_a_few_dates_need_no_running_totals_and_give_the_same_features(spark, capsys, registered_only):
+    users = [user("busy"), user("idle"), user("new", registered=1), user("undated", registered=None)]
+    bets = [bet(name, day, str(day + 0.1), "-1") for name in ("busy", "unknown") for day in range(-1, 40)]
+    bets += [bet("new", 0), bet("undated", 0, bet_date="unreadable")]
+    mart = mart_of(spark, raw_user=users, raw_bet=bets, raw_recharge=[deposit("busy", day) for day in (1, 8, 31)])
+    days = [ago(day) for day in range(FEW_DATES + 1)]
+    few, many = mart.features(days[:3], registered_only), mart.features(days, registered_only)
+    few.explain()
+    assert "RangeFrame" not in capsys.readouterr().out
+    assert few.dtypes == many.dtypes
+    assert_same_rows(few, [row for row in records(many) if row["as_of_date"] in days[:3]])
+
+
+def test_a_catch_up_adds_up_the_profile_once(spark, tmp_path, written_plans):
+    run = {"run_id": "r", "event_time": NOW}
+    events = [
+        run | {"event_id": 1, "event_kind": "start", "dt": ago(2), "run_mode": "daily"},
+        run | {"event_id": 2, "event_kind": "finish", "run_status": "SUCCESS"},
+    ]
+    given = write_tables(tmp_path / "given", raw_bet=[bet("u", 3)], raw_user=[user("u")], run_events=events)
+    assert by("as_of_date", backfill_from_last_success(spark, given), "b_gap") == {ago(1): 2, ago(0): 3}
+    (plan,) = written_plans[FEATURES]
+    assert "Exchange" not in plan

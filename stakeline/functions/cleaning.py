@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept "1d", "NaN" or a time without seconds, so each cast is guarded by the forms that count.
 _NUMBER_CHARACTERS = r"-+.0123456789eE \t\n\x0B\f\r"
+# A cast that fails costs an exception, so cells such as "--" are turned away first.
+_HAS_DIGIT = r"(?=\D*+\d)"
+_BARE_NUMBER = r"^[-.\d]++(?<=\d)\z"
 _DATE = r"^ *(?!0000)\d{4}([-/])\d\d?\1\d\d?"
 _DAY = _DATE + r" *\z"
 _TIME = _DATE + r" +\d\d?:\d\d?:\d\d? *\z"
@@ -31,19 +32,22 @@ def unquote_text(cell: Column) -> Column:
 
 
 def _finite(text: Column) -> Column:
-    # The remainder leaves a finite number as it is and turns an overflow into NaN, without casting twice.
-    return F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    number = text.try_cast("double")
+    # Spark computes a repeated expression once, and in a method of its own, which the JIT compiler handles well.
+    return F.when(number - number == 0, number)
 
 
 def parse_amount(cell: Column) -> Column:
     """Money such as ``'1,234.50`` or ``1.2E+3``. A missing amount is 0, whereas an unreadable one is unknown."""
     text = F.coalesce(cell, F.lit("0"))
-    return F.when(text.rlike(rf"^[{_NUMBER_CHARACTERS},']*+\z"), _finite(F.replace(clean_id(text), F.lit(","))))
+    is_number = text.rlike(rf"^{_HAS_DIGIT}[{_NUMBER_CHARACTERS},']*+\z")
+    return _finite(F.when(text.rlike(_BARE_NUMBER), text).when(is_number, F.replace(clean_id(text), F.lit(","))))
 
 
 def parse_level(cell: Column) -> Column:
     """A whole-number level; fractions go to the nearest one, halves away from zero."""
-    return F.when(cell.rlike(rf"^[{_NUMBER_CHARACTERS}]*+\z"), F.round(cell.try_cast("double")).try_cast("int"))
+    is_number = cell.rlike(rf"^{_HAS_DIGIT}[{_NUMBER_CHARACTERS}]*+\z")
+    return F.when(is_number, F.round(cell.try_cast("double")).try_cast("int"))
 
 
 def parse_time(cell: Column) -> Column:

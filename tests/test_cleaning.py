@@ -1,5 +1,6 @@
 """Scalar recipes on made-up cells."""
 
+import math
 import random
 from datetime import date, datetime
 
@@ -80,3 +81,25 @@ def test_on_days_and_its_negation_cover_all_rows(spark, days):
     rows = literal_table(spark, [(D,), (ago(1),), (None,)], "day date")
     assert {day for (day,) in rows.where(on_days("day", days)).collect()} == days
     assert {day for (day,) in rows.where(~on_days("day", days)).collect()} == {D, ago(1), None} - days
+
+
+def test_amounts_agree_with_python_whether_bare_or_not(spark):
+    def amount(cell):
+        try:
+            number = float(cell.strip("'").replace(",", ""))
+        except ValueError:
+            return None
+        return number if math.isfinite(number) else None
+
+    draw = random.Random(4)
+    cells = {"".join(draw.choices("0179.-+e,' ", k=draw.randrange(7))) for _ in range(3000)} | {"9" * 400, "-0"}
+    rows = literal_table(spark, [(cell,) for cell in cells], "cell string").repartition(1)
+    found = rows.select("cell", cleaning.parse_amount(F.col("cell"))).collect()
+    assert {cell: repr(number) for cell, number in found} == {cell: repr(amount(cell)) for cell in cells}
+
+
+def test_bare_amounts_are_cast_without_being_copied(spark, monkeypatch):
+    monkeypatch.setattr(F, "replace", lambda *_: F.lit("lost"))
+    cells = literal_table(spark, [("80",), ("-156.80",), (None,), ("'1,200",)], "cell string").repartition(1)
+    found = dict(cells.select("cell", cleaning.parse_amount(F.col("cell"))).collect())
+    assert found == {"80": 80, "-156.80": -156.8, None: 0, "'1,200": None}

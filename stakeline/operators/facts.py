@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stakeline.operators.ranking import top_rows
 from stakeline.operators.staging import parse_fields, stage
 from stakeline.runtime import sorting_tasks
-from stakeline.sources.layouts import BET, USER, Source
+from stakeline.sources.layouts import BET, USER, Field, Source
 
 # A user fact shows the newest login of any version, so it takes its version's own login to rank it against later ones.
 OWN_LOGIN = "own_login_time"
@@ -77,10 +77,20 @@ def mergeable_users(versions: DataFrame) -> DataFrame:
     return winners.join(latest_logins(versions), "user_id", "left").selectExpr(*versions.columns)
 
 
+def _undeciding_fields(source: Source) -> list[Field]:
+    deciding = {"user_id", source.day_field, *source.key, *source.version_times}
+    return [field for field in source.fields if field.name not in deciding]
+
+
+def mergeable_users_from_raw(raw: DataFrame) -> DataFrame:
+    """:func:`mergeable_users` of raw rows, of which only the winners are parsed whole."""
+    others = _undeciding_fields(USER)
+    return parse_fields(mergeable_users(with_own_login(stage(raw, USER, postponed=others))), others)
+
+
 def facts_from_raw(raw: DataFrame, source: Source) -> DataFrame:
     """:func:`current_facts` of raw rows. Most versions lose, so only what decides between them is parsed for all."""
-    deciding = {"user_id", source.day_field, *source.key, *source.version_times}
-    others = [field for field in source.fields if field.name not in deciding]
+    others = _undeciding_fields(source)
     return parse_fields(current_facts(stage(raw, source, postponed=others), source), others)
 
 

@@ -8,7 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stakeline.operators.facts import current_facts, is_ranked_by_day, mergeable_users, with_own_login
+from stakeline.operators.facts import (
+    current_facts,
+    is_ranked_by_day,
+    mergeable_users,
+    mergeable_users_from_raw,
+    with_own_login,
+)
 from stakeline.operators.labels import with_labels
 from stakeline.operators.merge import upsert, with_outcome
 from stakeline.operators.overview import STATE_COLUMNS, overview_table, snapshot_rows
@@ -51,7 +57,9 @@ def rebuild_source(warehouse: Warehouse, source: Source, store_staged: bool = Tr
         if store_staged and source != BONUS:
             staged = warehouse.replace(source.staged_table, staged, "dt", rebalance=False)
         if source == USER:
-            user_table(warehouse).replace(mergeable_users(with_own_login(staged)), warehouse.read(USER.raw_table))
+            raw = warehouse.read(USER.raw_table)
+            users = mergeable_users(with_own_login(staged)) if store_staged else mergeable_users_from_raw(raw)
+            user_table(warehouse).replace(users, raw)
         else:
             facts = current_facts(staged, source) if store_staged else Mart(warehouse).fact(source)
             warehouse.replace(source.fact_table, facts, "biz_date", rebalance=not is_ranked_by_day(staged, source))

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeline.operators.as_of import FEW_DATES
-from stakeline.operators.facts import facts_from_raw
+from stakeline.operators.facts import facts_from_raw, mergeable_users, mergeable_users_from_raw, with_own_login
 from stakeline.operators.id_sets import days_with_clashes, shared_ids, split_by_ids
+from stakeline.operators.staging import stage
 from stakeline.plans.incremental import update_facts
 from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
-from stakeline.queries.jobs import backfill_from_last_success, user_overview
+from stakeline.queries.jobs import backfill_from_last_success, user_overview, weekly_replay
 from stakeline.queries.streams import stream_bet_totals
 from stakeline.sources.layouts import BET, USER
 from stakeline.sources.tables import FEATURES, LEDGER, TableFolder
@@ -197,3 +198,14 @@ def test_a_catch_up_adds_up_the_profile_once(spark, tmp_path, written_plans):
     assert by("as_of_date", backfill_from_last_success(spark, given), "b_gap") == {ago(1): 2, ago(0): 3}
     (plan,) = written_plans[FEATURES]
     assert "Exchange" not in plan
+
+
+def test_a_replay_parses_the_amounts_of_winning_users_only(spark, tmp_path, written_plans):
+    versions = [user("u", last_login_time=f"{ago(day)} 10:00:00", cash_balance_raw=f"'1,00{day}") for day in (2, 1, 3)]
+    given = write_tables(tmp_path / "given", raw_user=versions, raw_recharge=[deposit("u", 1)])
+    assert by("user_id", weekly_replay(spark, given), "total_recharge_amount") == {"u": 100}
+    (plan,) = written_plans[USER.fact_table]
+    after_ranking, _, before_ranking = plan.partition("WindowGroupLimit")
+    assert "as double" in after_ranking and "as double" not in before_ranking
+    raw = table(spark, USER.raw_table, versions)
+    assert_same_rows(mergeable_users_from_raw(raw), mergeable_users(with_own_login(stage(raw, USER))))

@@ -17,12 +17,17 @@ _TIME = _DATE + r" +\d\d?:\d\d?:\d\d? *\z"
 
 def clean_id(cell: Column) -> Column:
     """Drop the apostrophes that keep spreadsheets from reading an id as a number. Spaces and zeros stay."""
-    return F.btrim(cell, F.lit("'"))
+    # Trimming copies the text, and from the right it indexes every character first, so it is done only if need be.
+    mark = F.lit("'")
+    trimmed = F.when(cell.endswith(mark), F.btrim(cell, mark)).when(cell.startswith(mark), F.ltrim(cell, mark))
+    return trimmed.otherwise(cell)
 
 
 def clean_order_id(cell: Column) -> Column:
     """An order number without its outer quotes and leading white space; empty if missing."""
-    unquoted = F.btrim(clean_id(F.coalesce(cell, F.lit(""))), F.lit('"'))
+    text = F.coalesce(cell, F.lit(""))
+    has_quotes = text.contains("'") | text.contains('"')
+    unquoted = F.when(has_quotes, F.btrim(F.btrim(text, F.lit("'")), F.lit('"'))).otherwise(text)
     return F.ltrim(unquoted, F.lit(" \t\n\v\f\r"))
 
 
@@ -54,7 +59,9 @@ def parse_time(cell: Column) -> Column:
     """A wall-clock time such as ``2026-03-04 05:06:07`` or ``2026/3/4 5:06:07``, untouched by the session zone."""
     day, clock = F.substring_index(F.ltrim(cell), " ", 1), F.substring_index(F.rtrim(cell), " ", -1)
     standard = F.concat(F.replace(day, F.lit("/"), F.lit("-")), F.lit(" "), clock)
-    return F.when(cell.rlike(_TIME), standard.try_cast("timestamp_ntz"))
+    # Most times are in a form that the cast reads as it is.
+    readable = F.when(cell.contains("/") | cell.contains("  "), standard).otherwise(cell)
+    return F.when(cell.rlike(_TIME), readable.try_cast("timestamp_ntz"))
 
 
 def parse_day(cell: Column) -> Column:

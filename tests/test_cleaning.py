@@ -103,3 +103,16 @@ def test_bare_amounts_are_cast_without_being_copied(spark, monkeypatch):
     cells = literal_table(spark, [("80",), ("-156.80",), (None,), ("'1,200",)], "cell string").repartition(1)
     found = dict(cells.select("cell", cleaning.parse_amount(F.col("cell"))).collect())
     assert found == {"80": 80, "-156.80": -156.8, None: 0, "'1,200": None}
+
+
+def test_only_times_with_slashes_or_runs_of_spaces_are_taken_apart(spark, monkeypatch):
+    usual = ["2026-03-08 02:30:07", " 2026-3-8 2:30:7 ", "2026-03-08 02:30:07 "]
+    unusual = ["2026/03/08 02:30:07", "2026-03-08  02:30:07"]
+    cells = literal_table(spark, [(cell,) for cell in usual + unusual], "cell string").repartition(1)
+
+    def parsed():
+        return dict(cells.select("cell", cleaning.parse_time(F.col("cell"))).collect())
+
+    assert parsed() == dict.fromkeys(usual + unusual, MOMENT)
+    monkeypatch.setattr(F, "substring_index", lambda *_: F.lit("lost"))
+    assert parsed() == dict.fromkeys(usual, MOMENT) | dict.fromkeys(unusual)

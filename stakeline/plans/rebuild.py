@@ -62,7 +62,9 @@ def rebuild_source(warehouse: Warehouse, source: Source, store_staged: bool = Tr
             user_table(warehouse).replace(users, raw)
         else:
             facts = current_facts(staged, source) if store_staged else Mart(warehouse).fact(source)
-            warehouse.replace(source.fact_table, facts, "biz_date", rebalance=not is_ranked_by_day(staged, source))
+            # A bonus export covers its load date, so claims are written where they are, as all staged rows are.
+            comes_by_day = source == BONUS or is_ranked_by_day(staged, source)
+            warehouse.replace(source.fact_table, facts, "biz_date", rebalance=not comes_by_day)
         note_current(warehouse, source)
 
 

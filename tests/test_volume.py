@@ -15,7 +15,7 @@ from stakeline.plans.ingest import append_delivery
 from stakeline.plans.rebuild import rebuild_source
 from stakeline.queries.jobs import backfill_from_last_success, user_overview, weekly_replay
 from stakeline.queries.streams import stream_bet_totals
-from stakeline.sources.layouts import BET, USER
+from stakeline.sources.layouts import BET, BONUS, USER
 from stakeline.sources.tables import FEATURES, LEDGER, TableFolder
 from stakeline.sources.warehouse import Warehouse
 from stakeline.streaming.batches import interleave, replay_table, separated
@@ -25,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     bet,
     by,
+    claim,
     deposit,
     entry,
     mart_of,
@@ -209,3 +210,12 @@ def test_a_replay_parses_the_amounts_of_winning_users_only(spark, tmp_path, writ
     assert "as double" in after_ranking and "as double" not in before_ranking
     raw = table(spark, USER.raw_table, versions)
     assert_same_rows(mergeable_users_from_raw(raw), mergeable_users(with_own_login(stage(raw, USER))))
+
+
+def test_the_overview_stores_bonus_claims_without_shuffling_them(spark, tmp_path, written_plans):
+    claims = [claim("u", day) for day in (0, 0, None, *range(1, 40))]
+    ledger = [entry("bonus", "bonus_daily")]
+    given = write_tables(tmp_path / "given", raw_bonus=claims, raw_user=[user("u")], manifest_files=ledger)
+    assert by("user_id", user_overview(spark, given), "bonus_amt") == {"u": 10}
+    (plan,) = written_plans[BONUS.fact_table]
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
